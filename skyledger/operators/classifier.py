@@ -71,6 +71,10 @@ class NetworkSettings:
     tolerance: float = 1e-6
     seed: int = 42
 
+    def passes_for(self, training_rows: int) -> int:
+        """Stop sooner on a small table, which the network would otherwise learn by heart: one pass per ten rows."""
+        return min(self.max_passes, max(20, training_rows // 10))
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -82,12 +86,13 @@ class Classifier:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], label: str, settings: NetworkSettings) -> Classifier:
         """Fit both parts to ``rows``, whose ``label`` is 0 or 1, and log the training loss."""
-        scaling = Scaling.fit(rows, features)
-        if None in scaling.means:
+        training_rows = rows.count()
+        if training_rows == 0:
             raise ValueError("there are no complete rows to train on")
+        scaling = Scaling.fit(rows, features)
         trainer = MultilayerPerceptronClassifier(
             layers=[len(features), *settings.hidden_layers, 2],
-            maxIter=settings.max_passes,
+            maxIter=settings.passes_for(training_rows),
             tol=settings.tolerance,
             seed=settings.seed,
             featuresCol="network_input",

@@ -21,17 +21,20 @@ _CHUNK_WINDOWS = 1024
 
 @dataclass(frozen=True)
 class Network:
-    """``layers`` LSTM layers of ``units`` cells that read ``inputs`` values and predict the next one."""
+    """``layers`` LSTM layers of ``units`` cells that read ``inputs`` values and predict the next one.
+
+    The head gives the change from the last input, so training starts from "nothing changes" and improves on that.
+    """
 
     inputs: int
     units: int
     layers: int
 
     def initial_weights(self, seed: int) -> np.ndarray:
-        """Small random weights, with the output starting in the middle of the scaled range."""
+        """Small random weights for the layers, and zeros for the head."""
         size = sum(rows * columns for rows, columns in self._shapes())
         weights = np.random.default_rng(seed).uniform(-1, 1, size) / np.sqrt(self.units)
-        weights[-1] = 0.5
+        weights[-self.units - 1 :] = 0
         return weights.astype(np.float32)
 
     def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -84,7 +87,7 @@ class Network:
                 tape.append((stacked, gates, candidate, earlier_cell, squashed))
             signals = outputs
             tapes.append(tape)
-        return head[0, :-1] @ signals[-1] + head[0, -1], signals[-1], tapes
+        return windows[:, -1] + head[0, :-1] @ signals[-1] + head[0, -1], signals[-1], tapes
 
     def _backward(
         self, matrices: list[np.ndarray], gradients: list[np.ndarray], d_output: np.ndarray, top: np.ndarray, tapes: list

@@ -78,6 +78,12 @@ class Dimension:
         present = rows.where(f"{next(iter(self.key))} IS NOT NULL") if self.optional else rows
         return present.selectExpr("*", *aliased(added))
 
+    def upsert(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Load this dimension alone into ``folder`` and return the stored table."""
+        table = self.open(rows.sparkSession, folder)
+        table.upsert(self.members(rows))
+        return table.read()
+
 
 TIME = Dimension("dim_time", "time_id", {"minute_ts": "TIMESTAMP"}, optional=True, derived=calendar_fields("minute_ts"))
 

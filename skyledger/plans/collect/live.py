@@ -1,113 +1,79 @@
 """Collect straight from the three web services.
 
-Each function takes a table of runs, derives the requests from it, fetches them in parallel, and hands the responses
-to the matching collector. It returns every attempt, labelled with its ``service``, for :func:`request_summary`.
-Addresses are templates, so that keys and hosts come from the caller and never from this code.
+Each function takes a table of runs, derives the requests from it, fetches them in parallel, hands the responses to
+the matching collector, and returns one row that sums up the requests and what they landed. Addresses are templates
+in which ``{name}`` stands for a column of the request, so hosts and keys come from the caller, never from this code.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Mapping
+from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import hour_label, lookback_cutoff
 from skyledger.plans.collect import neo, news, weather
-from skyledger.session import run_together
 from skyledger.sources.web import WebService
 
 NEWS_CATEGORIES = ("articles", "blogs", "reports")
 
 
-@dataclass(frozen=True)
-class LiveFeeds:
-    """Where the services are and how to talk to them.
+def collect_asteroids(
+    service: WebService, url: str, runs: DataFrame, landing: str, backfill: bool = False
+) -> DataFrame:
+    """For each ``run_id`` and ``run_at``: learn the page count from page 0, then fetch the other pages in parallel.
 
-    ``neo_url`` holds ``{page}``. ``news_url`` holds ``{category}`` and may hold ``{since}``, which passes the start
-    of the look-back period on to the service. ``weather_urls`` has one address per feed, which may hold ``{station}``.
+    ``url`` holds ``{page_no}``. Without a page count, a daily run tries all its pages and a backfill none.
     """
 
-    neo_url: str
-    news_url: str
-    weather_urls: Mapping[str, str]
-    neo_service: WebService = WebService(requests_per_hour=1000)
-    news_service: WebService = WebService()
-    weather_service: WebService = WebService()
-    news_categories: Sequence[str] = NEWS_CATEGORIES
-
-
-def collect_asteroids(feeds: LiveFeeds, runs: DataFrame, landing: str, backfill: bool = False) -> DataFrame:
-    """For each ``run_id`` and ``run_at``: learn the page count from page 0, then fetch the other pages in parallel."""
-
     def fetch(pages: DataFrame) -> DataFrame:
-        return feeds.neo_service.fetch(pages.withColumn("url", _fill(feeds.neo_url, page="page_no")), dict)
+        return service.fetch(pages.withColumn("url", _fill(url)), dict)
 
-    runs = runs.select("run_id", "run_at")
     first_pages = fetch(runs.selectExpr("*", "0 AS page_no"))
     wanted = "total_pages" if backfill else f"least(total_pages, {neo.DAILY_PAGES.stop})"
-    totals = runs.join(neo.page_totals(first_pages), "run_id").where("total_pages > 1")
-    others = totals.selectExpr("run_id", "run_at", f"explode(sequence(1, CAST({wanted} AS INT) - 1)) AS page_no")
+    totals = runs.join(neo.page_totals(first_pages), "run_id", "left").where(f"{wanted} > 1")
+    others = totals.selectExpr(*runs.columns, f"explode(sequence(1, CAST({wanted} AS INT) - 1)) AS page_no")
     responses = first_pages.unionByName(fetch(others))
-    (neo.collect_backfill if backfill else neo.collect_daily)(responses, landing)
-    return _attempts(responses, "neo")
+    collector = neo.collect_backfill if backfill else neo.collect_daily
+    return _summary("neo", responses, collector(responses, landing))
 
 
-def collect_news(feeds: LiveFeeds, runs: DataFrame, landing: str, backfill: bool = False) -> DataFrame:
-    """For each ``run_id`` and ``run_at``: follow the pages of every category, the categories in parallel."""
+def collect_news(service: WebService, url: str, runs: DataFrame, landing: str, backfill: bool = False) -> DataFrame:
+    """For each ``run_id``, ``run_at`` and ``category``: follow the pages from ``url``, all categories in parallel.
+
+    ``url`` may hold ``{since}``, which passes the start of the look-back period on to the service.
+    """
     cutoff = lookback_cutoff("run_at", news.LOOKBACK_HOURS)
-    since = "''" if backfill else f"concat({hour_label(cutoff)}, date_format({cutoff}, ':mm'))"
-    chains = runs.select("run_id", "run_at", F.explode(F.lit(list(feeds.news_categories))).alias("category"))
-    requests = chains.withColumn("url", _fill(feeds.news_url, category="category", since=since))
-    responses = feeds.news_service.fetch(requests, dict, follow_next=True)
+    dated = runs.selectExpr("*", f"concat({hour_label(cutoff)}, date_format({cutoff}, ':mm')) AS since")
+    responses = service.fetch(dated.withColumn("url", _fill(url)), dict, follow_next=True)
     pages = responses.selectExpr("* EXCEPT (url, hop)", "url AS page_url", "hop = 0 AS is_first")
-    (news.collect_backfill if backfill else news.collect_recent)(pages, landing)
-    return _attempts(responses, "news")
-
-
-def collect_weather(feeds: LiveFeeds, runs: DataFrame, landing: str) -> DataFrame:
-    """For each ``station_id`` and ``run_at``: fetch the four feeds in parallel."""
-    addresses = (
-        F.struct(F.lit(feed).alias("feed"), _fill(template, station="station_id").alias("url"))
-        for feed, template in feeds.weather_urls.items()
+    collector = news.collect_backfill if backfill else news.collect_recent
+    return _summary("news", responses, sum(collector(pages, landing).values()))
+
+
+def collect_weather(service: WebService, urls: Mapping[str, str], runs: DataFrame, landing: str) -> DataFrame:
+    """For each ``station_id`` and ``run_at``: fetch the four feeds, whose addresses ``urls`` gives, in parallel."""
+    addresses = (F.struct(F.lit(feed).alias("feed"), _fill(url).alias("url")) for feed, url in urls.items())
+    responses = service.fetch(runs.select("*", F.inline(F.array(*addresses))), list)
+    return _summary("weather", responses, sum(weather.collect_snapshots(responses, landing).values()))
+
+
+def _summary(service: str, responses: DataFrame, landed: int) -> DataFrame:
+    return responses.selectExpr(
+        f"'{service}' AS service",
+        "count_if(attempt = 0) AS requests",
+        "count_if(is_good) AS received",
+        "count_if(attempt = 0) - count_if(is_good) AS given_up",
+        "count_if(attempt > 0) AS retries",
+        "count_if(http_status = 429) AS throttled",
+        f"{landed}L AS landed",
     )
-    responses = feeds.weather_service.fetch(runs.select("station_id", "run_at", F.inline(F.array(*addresses))), list)
-    weather.collect_snapshots(responses, landing)
-    return _attempts(responses, "weather")
-
-
-def collect_all(
-    feeds: LiveFeeds, neo_runs: DataFrame, news_runs: DataFrame, weather_runs: DataFrame, landing: str
-) -> DataFrame:
-    """Run the three regular collectors side by side and return the summary of their requests."""
-    collectors = [
-        partial(collect_asteroids, feeds, neo_runs, landing),
-        partial(collect_news, feeds, news_runs, landing),
-        partial(collect_weather, feeds, weather_runs, landing),
-    ]
-    return request_summary(reduce(DataFrame.union, run_together(neo_runs.sparkSession, collectors)))
-
-
-def request_summary(attempts: DataFrame) -> DataFrame:
-    """Per service and run date: the pages asked for, those received, those given up, and the retries spent."""
-    return attempts.groupBy("service", F.expr("to_date(run_at) AS run_date")).agg(
-        F.expr("count_if(attempt = 0) AS requests"),
-        F.expr("count_if(is_good) AS received"),
-        F.expr("count_if(attempt = 0) - count_if(is_good) AS given_up"),
-        F.expr("count_if(attempt > 0) AS retries"),
-        F.expr("count_if(http_status = 429) AS throttled"),
-    )
-
-
-def _attempts(responses: DataFrame, service: str) -> DataFrame:
-    return responses.selectExpr(f"'{service}' AS service", "run_at", "attempt", "http_status", "is_good")
 
 
-def _fill(template: str, **values: str) -> Column:
-    """``template`` with each ``{name}`` replaced by the URL-encoded value of an expression."""
-    url = F.lit(template)
-    for name, value in values.items():
-        url = F.replace(url, F.lit(f"{{{name}}}"), F.expr(f"url_encode(CAST({value} AS STRING))"))
-    return url
+def _fill(template: str) -> Column:
+    parts = []
+    for text, column, _, _ in Formatter().parse(template):
+        parts += [F.lit(text), F.col(column).cast("string")] if column else [F.lit(text)]
+    return F.concat(*parts)

@@ -7,8 +7,9 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.quarantine import split_rejected
+from skyledger.operators.star import Dimension
 from skyledger.plans.neo import catalogue, positions, reports, star
-from skyledger.plans.neo.records import with_record_arrival, with_verdict
+from skyledger.plans.neo.records import accepted_records, with_record_arrival, with_verdict
 from skyledger.session import scratch_folder
 from skyledger.sources.tables import read_spread, read_table
 
@@ -33,6 +34,21 @@ def orbit_type_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.upsert_orbit_types(read_spread(spark, data_dir, "neo_records"), scratch_folder(spark, "orbit-types"))
 
 
+def dim_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the magnitude dimension alone: the distinct absolute magnitudes, compared by value."""
+    return _load_dimension(spark, data_dir, star.MAGNITUDE)
+
+
+def dim_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the diameter dimension alone: the distinct diameter midpoints in four units."""
+    return _load_dimension(spark, data_dir, star.DIAMETER)
+
+
+def dim_asteroid_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the detail dimension alone: the distinct flags and orbits, so that a refitted orbit is a new row."""
+    return _load_dimension(spark, data_dir, star.DETAIL)
+
+
 def neo_current_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the backfill and the daily changes into a stored catalogue with one current row per asteroid."""
     stored = catalogue.StoredCatalogue(spark, scratch_folder(spark, "catalogue"))
@@ -95,3 +111,8 @@ def neo_daily_ephemeris(
 ) -> DataFrame:
     """Tabulate every asteroid's position and distance from the Sun for each day of a period."""
     return positions.daily_ephemeris(read_table(spark, data_dir, "neo_records"), first_day, last_day)
+
+
+def _load_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    accepted = accepted_records(read_spread(spark, data_dir, "neo_records"))
+    return dimension.upsert(accepted, scratch_folder(spark, "dimension")).selectExpr(*dimension.key)

@@ -70,9 +70,7 @@ def asteroid_facts(star: Star) -> DataFrame:
 
 def upsert_orbit_types(records: DataFrame, folder: str) -> DataFrame:
     """Merge a batch of ``neo_records`` into the orbit class dimension in ``folder`` and return the dimension."""
-    table = ORBIT_TYPE.open(records.sparkSession, folder)
-    table.upsert(ORBIT_TYPE.members(accepted_records(records)))
-    return table.read().selectExpr(
+    return ORBIT_TYPE.upsert(accepted_records(records), folder).selectExpr(
         "class_range",
         "hex(type_id) AS type_id",
         "type_name",

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.quarantine import split_rejected
 from skyledger.operators.sentiment import SentimentScorer
+from skyledger.operators.star import Dimension
 from skyledger.plans.news import numbered_warehouse, reports, star
-from skyledger.plans.news.entries import with_entry_arrival, with_verdict
+from skyledger.plans.news.entries import accepted_entries, with_entry_arrival, with_verdict
 from skyledger.session import scratch_folder
 from skyledger.sources.tables import read_spread, read_table
 
@@ -30,6 +31,27 @@ def news_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.selectExpr("entry_id", "category", "news_site", "published_at", "reason")
 
 
+def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the category dimension alone: the categories that have an accepted entry."""
+    return _load_dimension(accepted_entries(read_table(spark, data_dir, "news_items")), star.CATEGORY)
+
+
+def dim_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the source dimension alone: the distinct news sites, compared exactly."""
+    return _load_dimension(accepted_entries(read_table(spark, data_dir, "news_items")), star.SOURCE)
+
+
+def dim_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sentiment dimension alone: the distinct scores of the accepted entries."""
+    entries = accepted_entries(read_spread(spark, data_dir, "news_items"))
+    return _load_dimension(read_scorer(spark, data_dir).with_sentiment(entries, "summary", "score"), star.SENTIMENT)
+
+
+def dim_news_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the story dimension alone: one row per title and summary, with the links that arrived last."""
+    return _load_dimension(accepted_entries(read_table(spark, data_dir, "news_items")), star.STORY)
+
+
 def news_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every summary and list the scores against publication time."""
     return reports.sentiment_trend(read_spread(spark, data_dir, "news_items"), read_scorer(spark, data_dir))
@@ -88,3 +110,8 @@ def news_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "stored_sources"),
         scratch_folder(spark, "numbered-warehouse"),
     )
+
+
+def _load_dimension(entries: DataFrame, dimension: Dimension) -> DataFrame:
+    stored = dimension.upsert(entries, scratch_folder(entries.sparkSession, "dimension"))
+    return stored.selectExpr(*dimension.key, *dimension.last_wins)

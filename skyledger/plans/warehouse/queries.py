@@ -14,20 +14,20 @@ from skyledger.session import scratch_folder
 from skyledger.sources.database import Database
 from skyledger.sources.tables import read_spread, read_table
 
-_STAR_INPUTS = ("neo_records", "news_items", "weather_snapshots")
-_RESPONSE_LOGS = ("neo_pages", "news_pages", "weather_responses")
-_STORED_NEWS = ("stored_news_facts", "stored_news_details", "stored_sources")
+STAR_INPUTS = {"neo": "neo_records", "news": "news_items", "weather": "weather_snapshots"}
+RESPONSE_LOGS = ("neo_pages", "news_pages", "weather_responses")
+STORED_NEWS = ("stored_news_facts", "stored_news_details", "stored_sources")
 
 
 def warehouse_refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and verify all 18 warehouse tables in one run, and report their sizes."""
-    inputs = (read_spread(spark, data_dir, name) for name in _STAR_INPUTS)
+    inputs = (read_spread(spark, data_dir, name) for name in STAR_INPUTS.values())
     return refresh.refresh(*inputs, read_scorer(spark, data_dir), scratch_folder(spark, "warehouse"))
 
 
 def collect_and_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the three sources into a landing folder, then load the stars from those files."""
-    logs = (read_spread(spark, data_dir, name) for name in _RESPONSE_LOGS)
+    logs = (read_spread(spark, data_dir, name) for name in RESPONSE_LOGS)
     landing, warehouse = scratch_folder(spark, "landing"), scratch_folder(spark, "warehouse")
     return refresh.collect_and_load(*logs, read_scorer(spark, data_dir), landing, warehouse)
 
@@ -47,20 +47,20 @@ def warehouse_database_publish(spark: SparkSession, data_dir: str, database: Dat
 
 def warehouse_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored facts whose story or source id points to no dimension row."""
-    return audits.orphan_facts(*(read_table(spark, data_dir, name) for name in _STORED_NEWS))
+    return audits.orphan_facts(*(read_table(spark, data_dir, name) for name in STORED_NEWS))
 
 
 def warehouse_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ids and natural keys that occur more than once in the stored news warehouse."""
-    return audits.duplicates(*(read_table(spark, data_dir, name) for name in _STORED_NEWS))
+    return audits.duplicates(*(read_table(spark, data_dir, name) for name in STORED_NEWS))
 
 
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each star's time dimension: the observed minutes with their calendar fields."""
-    return reports.time_dimensions(*(read_table(spark, data_dir, name) for name in _STAR_INPUTS))
+    return reports.time_dimensions(*(read_table(spark, data_dir, name) for name in STAR_INPUTS.values()))
 
 
 def daily_space_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put news mood, solar wind and asteroid approaches side by side for each day."""
-    inputs = (read_table(spark, data_dir, name) for name in _STAR_INPUTS)
+    inputs = (read_table(spark, data_dir, name) for name in STAR_INPUTS.values())
     return reports.daily_briefing(*inputs, read_scorer(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.star import Dimension
 from skyledger.plans.weather import alignment, feeds, reports, series, star
 from skyledger.session import materialize, scratch_folder
 from skyledger.sources.tables import read_spread, read_table
@@ -15,6 +16,26 @@ def weather_star_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.weather_facts(star.load_snapshots(snapshots, scratch_folder(spark, "warehouse")))
 
 
+def dim_mag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dimension of distinct solar-wind field vectors alone."""
+    return _load_sensor(spark, data_dir, star.MAG_SENSOR)
+
+
+def dim_plasma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dimension of distinct plasma readings alone."""
+    return _load_sensor(spark, data_dir, star.PLASMA_SENSOR)
+
+
+def dim_magnetometer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dimension of distinct magnetometer readings alone."""
+    return _load_sensor(spark, data_dir, star.MAGNETOMETER_SENSOR)
+
+
+def dim_proton(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dimension of distinct proton fluxes and energy bands alone."""
+    return _load_sensor(spark, data_dir, star.PROTON_SENSOR)
+
+
 def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the entries dropped for their time tag and the readings blanked as junk to a table, and list them."""
     faults = feeds.feed_faults(read_table(spark, data_dir, "weather_snapshots"))
@@ -84,3 +105,8 @@ def weather_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def proton_storm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect radiation storms: stretches in which a station's 10 MeV proton flux stays high."""
     return reports.storm_episodes(read_table(spark, data_dir, "weather_snapshots"))
+
+
+def _load_sensor(spark: SparkSession, data_dir: str, sensor: Dimension) -> DataFrame:
+    snapshots = read_table(spark, data_dir, "weather_snapshots")
+    return star.upsert_sensor(snapshots, sensor, scratch_folder(spark, "dimension")).selectExpr(*sensor.key)

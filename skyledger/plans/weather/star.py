@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from skyledger.operators.star import TIME, Dimension, Period, Star, StarSchema
 from skyledger.plans.weather.alignment import align_on_minute
-from skyledger.plans.weather.feeds import FEEDS, ROUNDED, ReadingRules, dropped_entries
+from skyledger.plans.weather.feeds import FEEDS, ROUNDED, ReadingRules, clean_readings, dropped_entries, feeds_of
 from skyledger.session import cached
 
 # A sensor is absent when its first field is missing; the fact then has a null id for it.
-SENSORS = (
-    Dimension("dim_mag", "mag_id", dict.fromkeys(("bx_gsm", "by_gsm", "bz_gsm"), "DOUBLE"), optional=True),
-    Dimension(
-        "dim_plasma", "plasma_id", {"density": "DOUBLE", "speed": "DOUBLE", "temperature": "BIGINT"}, optional=True
-    ),
-    Dimension(
-        "dim_magnetometer", "magnetometer_id", dict.fromkeys(("he", "hp", "hn", "total"), "DOUBLE"), optional=True
-    ),
-    Dimension("dim_proton", "proton_id", {"flux": "DOUBLE", "energy": "DOUBLE"}, optional=True),
+MAG_SENSOR = Dimension("dim_mag", "mag_id", dict.fromkeys(("bx_gsm", "by_gsm", "bz_gsm"), "DOUBLE"), optional=True)
+PLASMA_SENSOR = Dimension(
+    "dim_plasma", "plasma_id", {"density": "DOUBLE", "speed": "DOUBLE", "temperature": "BIGINT"}, optional=True
+)
+MAGNETOMETER_SENSOR = Dimension(
+    "dim_magnetometer", "magnetometer_id", dict.fromkeys(("he", "hp", "hn", "total"), "DOUBLE"), optional=True
 )
+PROTON_SENSOR = Dimension("dim_proton", "proton_id", {"flux": "DOUBLE", "energy": "DOUBLE"}, optional=True)
+SENSORS = (MAG_SENSOR, PLASMA_SENSOR, MAGNETOMETER_SENSOR, PROTON_SENSOR)
 WEATHER_STAR = StarSchema(
     name="weather",
     fact_table="fact_weather",
@@ -30,15 +31,20 @@ WEATHER_STAR = StarSchema(
 
 _STORED_READINGS = [name for sensor in SENSORS for name in sensor.key]
 
+# Temperatures are stored whole, with halves rounded away from zero.
+_WHOLE_TEMPERATURE = "CAST(round(temperature) AS BIGINT) AS temperature"
+
 
 def stage_snapshots(snapshots: DataFrame, rules: ReadingRules = ROUNDED) -> DataFrame:
-    """The aligned rows with the readings that the star stores. Temperatures are made whole, halves away from zero."""
+    """The aligned rows with the readings that the star stores."""
     aligned = align_on_minute(snapshots, [feed.only(*_STORED_READINGS) for feed in FEEDS], rules)
-    return aligned.selectExpr(
-        "* EXCEPT (snapshot_id, time_tag, temperature)",
-        "time_tag AS minute_ts",
-        "CAST(round(temperature) AS BIGINT) AS temperature",
-    )
+    return aligned.selectExpr("station_id", "time_tag AS minute_ts", *_as_stored(_STORED_READINGS))
+
+
+def upsert_sensor(snapshots: DataFrame, sensor: Dimension, folder: str) -> DataFrame:
+    """Load one sensor's dimension alone into ``folder`` and return it. Only that sensor's feed is read."""
+    readings = clean_readings(snapshots, feeds_of(list(sensor.key)))
+    return sensor.upsert(readings.selectExpr(*_as_stored(sensor.key)), folder)
 
 
 def load_snapshots(snapshots: DataFrame, warehouse: str, rules: ReadingRules = ROUNDED) -> Star:
@@ -52,3 +58,7 @@ def load_snapshots(snapshots: DataFrame, warehouse: str, rules: ReadingRules = R
 def weather_facts(star: Star) -> DataFrame:
     """The stored facts with their dimension values and without ids."""
     return star.view().selectExpr("station_id", "minute_ts AS time_tag", *_STORED_READINGS)
+
+
+def _as_stored(readings: Iterable[str]) -> list[str]:
+    return [_WHOLE_TEMPERATURE if name == "temperature" else name for name in readings]

@@ -79,7 +79,8 @@ class WebService:
             while chunk := list(islice(responses, _RESPONSES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-        responses = requests.repartition(self.connections).mapInArrow(fetch_partition, schema)
+        queues = requests.repartition(self.connections).sortWithinPartitions(*requests.columns)
+        responses = queues.mapInArrow(fetch_partition, schema)
         response_id = f"xxhash64({', '.join(requests.columns)}, attempt) AS response_id"
         return materialize(responses.selectExpr(response_id, "*"), "responses")
 
