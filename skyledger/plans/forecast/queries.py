@@ -15,7 +15,7 @@ from skyledger.sources.tables import read_table
 
 # A station's series has a few hundred points, which a small network with larger steps learns at a fraction of the
 # cost of the full-size ``ForecastSettings()``.
-STATION_SETTINGS = ForecastSettings(units=4, layers=1, epochs=40, learning_rate=0.05)
+STATION_SETTINGS = ForecastSettings(units=4, layers=1, epochs=20, learning_rate=0.02)
 HORIZON = 50
 FIELD_COMPONENTS = ("bx_gsm", "by_gsm", "bz_gsm")
 
