@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from importlib import import_module
 from pathlib import Path
 from typing import Any
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import timestamp_literal
 from skyledger.operators import forecasting
 from skyledger.operators.classifier import NetworkSettings
+from skyledger.operators.series_training import ForecastSettings
 from skyledger.operators.star import Star
 from skyledger.plans.collect import live, neo, news, weather
 from skyledger.plans.neo.catalogue import StoredCatalogue
@@ -119,6 +120,7 @@ _WAREHOUSE = _option("--warehouse", required=True, help="folder for the stars")
 _FOLDER = _option("--folder", required=True, help="folder for the job's own tables")
 _MODEL = _option("--model", required=True, help="folder for the saved model")
 _OUTPUT = _option("--output", help="new Parquet folder for the result")
+_SINCE = _option("--since", type=date.fromisoformat, help="load only the snapshots of this date and later")
 _STAR = _option("star", choices=list(refresh.STARS))
 _BACKFILL = _option("--backfill", action="store_true", help="land everything, not only what is recent")
 _SERVICE = (
@@ -171,7 +173,8 @@ def _collect_weather(spark: SparkSession, options: argparse.Namespace) -> None:
 @_command("fetch-neo", _option("--url", required=True, help="address with {page_no}"), _LANDING, _BACKFILL, *_SERVICE)
 def _fetch_neo(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Land asteroid records from the live catalogue."""
-    return live.collect_asteroids(_service(options), options.url, _run(spark, options), options.landing, options.backfill)
+    runs = _run(spark, options)
+    return live.collect_asteroids(_service(options), options.url, runs, options.landing, options.backfill)
 
 
 @_command(
@@ -217,7 +220,7 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the raw documents that are waiting into a star and show the sizes of its tables."""
     if options.raw_files:
-        files = stream_raw_files(spark, options.raw_files)
+        files = stream_raw_files(spark, f"{options.raw_files}/dataset={options.star}")
     else:
         files = stream_table(spark, options.data, "lake_files")
     if options.star == "neo":
@@ -234,11 +237,19 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return refresh.refresh(*inputs, read_scorer(spark, options.data), options.warehouse)
 
 
-@_command("collect-and-load", _DATA, _LANDING, _WAREHOUSE)
+@_command("load-landed", _DATA, _LANDING, _WAREHOUSE, _SINCE)
+def _load_landed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the stars from the snapshots that the collectors have landed."""
+    scorer = read_scorer(spark, options.data)
+    return refresh.load_landed(spark, scorer, options.landing, options.warehouse, options.since)
+
+
+@_command("collect-and-load", _DATA, _LANDING, _WAREHOUSE, _SINCE)
 def _collect_and_load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Collect from the three response logs and load the stars from the landed snapshots."""
     logs = (read_spread(spark, options.data, name) for name in RESPONSE_LOGS)
-    return refresh.collect_and_load(*logs, read_scorer(spark, options.data), options.landing, options.warehouse)
+    scorer = read_scorer(spark, options.data)
+    return refresh.collect_and_load(*logs, scorer, options.landing, options.warehouse, options.since)
 
 
 @_command("verify", _STAR, _WAREHOUSE)
@@ -338,14 +349,14 @@ def _positions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     _option("--horizon", type=int, default=50),
     *(
         _option(f"--{setting.name.replace('_', '-')}", type=type(setting.default), default=setting.default)
-        for setting in fields(forecasting.ForecastSettings)
+        for setting in fields(ForecastSettings)
     ),
 )
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fit and save one model per station and weather series, and forecast with them."""
-    chosen = {setting.name: getattr(options, setting.name) for setting in fields(forecasting.ForecastSettings)}
+    chosen = {setting.name: getattr(options, setting.name) for setting in fields(ForecastSettings)}
     points = long_series(read_table(spark, options.data, "weather_snapshots"))
-    models = forecasting.fit_models(points, SERIES_KEY, forecasting.ForecastSettings(**chosen), options.model)
+    models = forecasting.fit_models(points, SERIES_KEY, ForecastSettings(**chosen), options.model)
     return forecasting.forecast(models, SERIES_KEY, options.horizon)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructT
 _END_MARKER = "end of document 5d1c0b7e"
 
 # VARIANT keeps bare numbers of up to 38 digits exactly but turns longer ones, and those with an exponent, into
-# doubles. Such numbers are put in quotes first whenever a double could not hold their digits.
+# doubles, which hold 15. The last pattern skips strings and short numbers, then captures one such number.
 _TOO_LONG = r"[0-9.]{16,38}+[0-9.eE]"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
@@ -24,10 +24,14 @@ _NEXT_LONG_NUMBER = (
 )
 
 
+def with_exact_numbers(body: str) -> str:
+    """``body`` with quotes around each bare number whose digits parsing would otherwise lose."""
+    return f"""IF({body} RLIKE r'{_TOO_LONG}', regexp_replace({body}, r'{_NEXT_LONG_NUMBER}', '$1"$2"'), {body})"""
+
+
 def read_shape(body: str, shape: str) -> str:
     """Parse ``body`` into ``shape``; null unless it is one complete JSON value with the shape's top level."""
-    exact = f"""IF({body} RLIKE r'{_TOO_LONG}', regexp_replace({body}, r'{_NEXT_LONG_NUMBER}', '$1"$2"'), {body})"""
-    marked = f"""try_parse_json(concat('[', {exact}, ',"{_END_MARKER}"]'))"""
+    marked = f"""try_parse_json(concat('[', {body}, ',"{_END_MARKER}"]'))"""
     complete = f"filter(array({marked}), parsed -> try_variant_get(parsed, '$[1]', 'STRING') = '{_END_MARKER}')"
     return f"try_variant_get(get({complete}, 0), '$[0]', '{shape}')"
 

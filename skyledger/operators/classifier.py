@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import double_literal
+from skyledger.operators.frames import shuffle_width
 from skyledger.session import run_together
 from skyledger.sources.folders import latest_version, new_version
 
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 
 _SCALING_SCHEMA = "place INT, feature STRING, mean DOUBLE, scale DOUBLE"
 _REPORT_EVERY = 100
+_MIN_ROWS_PER_TASK = 1200
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,8 @@ class Scaling:
             f"({place}, '{name}', {double_literal(mean)}, {double_literal(scale)})"
             for place, (name, mean, scale) in enumerate(zip(self.features, self.means, self.scales))
         )
-        spark.sql(f"SELECT * FROM VALUES {values} AS scaling(place, feature, mean, scale)").coalesce(1).write.parquet(path)
+        table = spark.range(1).selectExpr(f"inline(array({values})) AS (place, feature, mean, scale)")
+        table.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scaling:
@@ -85,11 +88,17 @@ class Classifier:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], label: str, settings: NetworkSettings) -> Classifier:
-        """Fit both parts to ``rows``, whose ``label`` is 0 or 1, and log the training loss."""
-        training_rows = rows.count()
-        if training_rows == 0:
-            raise ValueError("there are no complete rows to train on")
+        """Fit both parts to ``rows``, whose ``label`` is 0 or 1, and log the training loss.
+
+        Without any rows the result is undecided: it gives every input the probability 0.5.
+        """
+        spark, training_rows = rows.sparkSession, rows.count()
         scaling = Scaling.fit(rows, features)
+        if training_rows == 0:
+            log.warning("there are no rows to train on")
+            rows = spark.range(2).selectExpr(f"id AS {label}", *(f"0D AS {name}" for name in features))
+        # A pass is bound by arithmetic, not by bytes, so rows are dealt to more cores than their size would get.
+        tasks = min(training_rows // _MIN_ROWS_PER_TASK + 1, shuffle_width(rows))
         trainer = MultilayerPerceptronClassifier(
             layers=[len(features), *settings.hidden_layers, 2],
             maxIter=settings.passes_for(training_rows),
@@ -99,10 +108,10 @@ class Classifier:
             labelCol=label,
             probabilityCol="network_output",
         )
-        network = trainer.fit(rows.select(scaling.vector().alias("network_input"), label))
+        network = trainer.fit(rows.repartition(tasks).select(scaling.vector().alias("network_input"), label))
         losses = network.summary().objectiveHistory
         for done, loss in enumerate(losses):
-            if done and done % _REPORT_EVERY == 0 or done == len(losses) - 1:
+            if done % _REPORT_EVERY == 0 or done == len(losses) - 1:
                 log.info("training loss after %d passes: %.4f", done, loss)
         return cls(scaling, network.setRawPredictionCol("").setPredictionCol(""))
 
@@ -116,12 +125,12 @@ class Classifier:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store both parts as a new version in ``folder``."""
         with new_version(spark, folder) as path:
-            run_together(
-                spark, [lambda: self.scaling.save(spark, f"{path}/scaling"), lambda: self.network.save(f"{path}/network")]
-            )
+            parts = [lambda: self.scaling.save(spark, f"{path}/scaling"), lambda: self.network.save(f"{path}/network")]
+            run_together(spark, parts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
         """Read the newest version in ``folder``."""
         path = latest_version(spark, folder)
-        return cls(Scaling.load(spark, f"{path}/scaling"), MultilayerPerceptronClassificationModel.load(f"{path}/network"))
+        network = MultilayerPerceptronClassificationModel.load(f"{path}/network")
+        return cls(Scaling.load(spark, f"{path}/scaling"), network)

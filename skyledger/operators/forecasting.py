@@ -1,15 +1,9 @@
-"""Fit one recurrent next-value model per series, forecast with it, and test it on held-out points.
-
-A series that fits one shard is trained within a task. A longer one is trained on all its shards in parallel, with
-one Spark job per epoch that sums their gradients. Both ways take the same full-batch steps, so they give the same
-model, and no point is ever left out.
-"""
+"""Fit one recurrent next-value model per series, forecast with it, and test it on held-out points."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -18,39 +12,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import shuffle_width
-from skyledger.operators.lstm import Network, adam_step, initial_state
+from skyledger.operators.lstm import Network
+from skyledger.operators.series_training import REPORT_EVERY, ForecastSettings, train_networks
 from skyledger.operators.timeseries import cut_into_shards, number_points, scaled, unscaled
-from skyledger.session import cached, materialize
-from skyledger.sources.folders import latest_version, new_version
+from skyledger.session import materialize
+from skyledger.sources.folders import latest_version, write_version
 
 log = logging.getLogger(__name__)
 
-_REPORT_EVERY = 10
-# The shards of a long series are dealt to this many lanes, each of which gets a copy of the weights every epoch.
-_LANES = 256
-
-
-@dataclass(frozen=True)
-class ForecastSettings:
-    """A ``window`` is the inputs and their target. A task holds at most ``shard_windows`` windows of one series."""
-
-    window: int = 10
-    units: int = 64
-    layers: int = 2
-    epochs: int = 100
-    learning_rate: float = 0.001
-    seed: int = 42
-    shard_windows: int = 50_000
-
-    def __post_init__(self) -> None:
-        if self.window < 2 or min(self.units, self.layers, self.epochs, self.shard_windows) < 1:
-            raise ValueError("window must be at least 2, and units, layers, epochs and shard_windows at least 1")
-
-    @property
-    def network(self) -> Network:
-        """The shape of each model."""
-        return Network(self.window - 1, self.units, self.layers)
-
 
 def fit_models(points: DataFrame, keys: Sequence[str], settings: ForecastSettings, folder: str) -> DataFrame:
     """Fit every series, store the models as a new version in ``folder``, log how training went, and return them.
@@ -58,21 +27,12 @@ def fit_models(points: DataFrame, keys: Sequence[str], settings: ForecastSetting
     There is one row per series with its scaling, ``weights``, final ``loss``, the ``loss_history`` of every tenth
     epoch, and what :func:`forecast` starts from. A series without a window has ``status`` ``too_short``.
     """
-    spark, keys, window = points.sparkSession, list(keys), settings.window
+    keys, window = list(keys), settings.window
     shards = materialize(cut_into_shards(points, keys, window, settings.shard_windows), "series-shards")
     shards = shards.selectExpr("*", f"greatest(length - {window}, 0) AS windows")
-
-    trained = _train_within_tasks(shards.where("windows > 0 AND last_shard = 0"), keys, settings)
-    long_shards = shards.where("last_shard > 0")
-    if not long_shards.isEmpty():
-        trained = trained.unionByName(_train_across_tasks(long_shards, keys, settings))
-
-    targets = f"slice(values, {window}, greatest(array_size(values) - {window}, 0))"
-    baselines = (
-        shards.selectExpr(*keys, f"explode({targets}) AS target")
-        .groupBy(*keys)
-        .agg(F.expr("var_pop(target) AS baseline_loss"))
-    )
+    trained = train_networks(shards.where("windows > 0"), keys, settings)
+    targets = f"explode(slice(values, {window}, greatest(array_size(values) - {window}, 0))) AS target"
+    baselines = shards.selectExpr(*keys, targets).groupBy(*keys).agg(F.expr("var_pop(target) AS baseline_loss"))
     series = shards.where("shard = last_shard").selectExpr(
         *keys,
         "windows",
@@ -85,23 +45,9 @@ def fit_models(points: DataFrame, keys: Sequence[str], settings: ForecastSetting
         "unix_seconds(element_at(times, -1)) - unix_seconds(try_element_at(times, -2)) AS last_gap_seconds",
         "last_value",
     )
-    models = series.join(baselines, keys, "left").join(trained, keys, "left")
-
-    progress = Observation()
-    reported_epochs = range(_REPORT_EVERY, settings.epochs + 1, _REPORT_EVERY)
-    observed = models.observe(
-        progress,
-        F.expr("count_if(windows > 0) AS fitted"),
-        F.expr("count_if(windows = 0) AS too_short"),
-        *(F.expr(f"coalesce(avg(loss_history[{at}]), 0) AS `{epoch}`") for at, epoch in enumerate(reported_epochs)),
-    )
-    with new_version(spark, folder) as path:
-        observed.write.parquet(path)
-    report = progress.get
-    log.info("fitted %d series and skipped %d as too short", report["fitted"], report["too_short"])
-    for epoch in reported_epochs:
-        log.info("mean training loss in epoch %d: %.5f", epoch, report[str(epoch)])
-    return spark.read.schema(models.schema).parquet(path)
+    # Weights can be far larger than the points that Spark estimates their size from, so they are never broadcast.
+    models = series.join(baselines, keys, "left").join(trained.hint("merge"), keys, "left")
+    return _store_and_report(models, folder, settings.epochs)
 
 
 def load_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,69 +128,28 @@ def backtest(
     )
 
 
-def _train_within_tasks(shards: DataFrame, keys: list[str], settings: ForecastSettings) -> DataFrame:
-    network, epochs, rate, seed = settings.network, settings.epochs, settings.learning_rate, settings.seed
-
-    def train_one(values: np.ndarray, windows: int) -> tuple[np.ndarray, float, list[float]]:
-        state, losses = initial_state(network, seed), []
-        for epoch in range(1, epochs + 1):
-            error, gradient = network.error_and_gradient(state[0], values)
-            state = adam_step(state, gradient / windows, epoch, rate)
-            losses.append(error / windows)
-        final_loss = network.error_and_gradient(state[0], values)[0] / windows
-        return state[0], final_loss, losses[_REPORT_EVERY - 1 :: _REPORT_EVERY]
-
-    @F.pandas_udf("weights array<float>, loss double, loss_history array<double>")
-    def train(values: pd.Series, windows: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(train_one, values, windows), columns=["weights", "loss", "loss_history"])
-
-    dealt = shards.select(*keys, "values", "windows").repartition(shuffle_width(shards))
-    return dealt.withColumn("model", train("values", "windows")).selectExpr(*keys, "model.*")
-
-
-def _train_across_tasks(shards: DataFrame, keys: list[str], settings: ForecastSettings) -> DataFrame:
-    network, rate, seed = settings.network, settings.learning_rate, settings.seed
-    size = len(network.initial_weights(seed))
+def skill(tested: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The mean absolute error of a :func:`backtest` per ``by``, beside those of the last value and of the mean."""
+    return tested.groupBy(*by).agg(
+        F.expr("count(*) AS predictions"),
+        F.expr("avg(abs(predicted - actual)) AS model_error"),
+        F.expr("avg(abs(previous - actual)) AS last_value_error"),
+        F.expr("avg(abs(train_mean - actual)) AS mean_error"),
+    )
 
-    @F.pandas_udf("array<float>")
-    def start(windows: pd.Series) -> pd.Series:
-        return pd.Series([initial_state(network, seed).ravel()] * len(windows), dtype=object)
 
-    @F.pandas_udf("array<double>")
-    def measure(weights: pd.Series, values: pd.Series) -> pd.Series:
-        return pd.Series((np.append(*pair) for pair in map(network.error_and_gradient, weights, values)), dtype=object)
-
-    @F.pandas_udf("array<float>")
-    def descend(states: pd.Series, gradients: pd.Series, epochs: pd.Series) -> pd.Series:
-        stepped = (
-            adam_step(state.reshape(3, -1), gradient.astype(np.float32), epoch, rate).ravel()
-            for state, gradient, epoch in zip(states, gradients, epochs)
-        )
-        return pd.Series(stepped, dtype=object)
-
-    def with_loss_and_gradient(models: DataFrame, lanes: DataFrame) -> DataFrame:
-        copies = models.selectExpr(*keys, f"slice(state, 1, {size}) AS weights", "explode(sequence(0, last_lane)) AS lane")
-        measured = lanes.join(copies, [*keys, "lane"]).withColumn("sums", measure("weights", "values"))
-        means = (
-            measured.selectExpr(*keys, "windows", "posexplode(sums)")
-            .groupBy(*keys, "pos")
-            .agg(F.expr("sum(col / windows) AS mean"))
-            .groupBy(*keys)
-            .agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS means"))
-        )
-        return models.join(means.selectExpr(*keys, "means[0] AS loss", f"slice(means, 2, {size}) AS gradient"), keys)
-
-    models = shards.where("shard = 0").withColumn("state", start("windows"))
-    models = models.selectExpr(
-        *keys, f"least(last_shard, {_LANES - 1}) AS last_lane", "state", "CAST(array() AS ARRAY<DOUBLE>) AS loss_history"
+def _store_and_report(models: DataFrame, folder: str, epochs: int) -> DataFrame:
+    reported = range(REPORT_EVERY, epochs + 1, REPORT_EVERY)
+    progress = Observation()
+    observed = models.observe(
+        progress,
+        F.expr("count_if(windows > 0) AS fitted"),
+        F.expr("count_if(windows = 0) AS too_short"),
+        *(F.expr(f"coalesce(avg(loss_history[{at}]), 0) AS epoch_{epoch}") for at, epoch in enumerate(reported)),
     )
-    dealt = shards.selectExpr(*keys, f"shard % {_LANES} AS lane", "windows", "values")
-    with cached(dealt.repartition(shuffle_width(shards), *keys, "lane")) as lanes:
-        for epoch in range(1, settings.epochs + 1):
-            stepped = with_loss_and_gradient(models, lanes).withColumn("state", descend("state", "gradient", F.lit(epoch)))
-            if epoch % _REPORT_EVERY == 0:
-                stepped = stepped.withColumn("loss_history", F.expr("array_append(loss_history, loss)"))
-            models = materialize(stepped.drop("loss", "gradient"), "series-weights")
-        final = with_loss_and_gradient(models, lanes)
-        trained = final.selectExpr(*keys, f"slice(state, 1, {size}) AS weights", "loss", "loss_history")
-        return materialize(trained, "series-weights")
+    stored = write_version(observed, folder)
+    report = progress.get
+    log.info("fitted %(fitted)d series and skipped %(too_short)d as too short", report)
+    for epoch in reported:
+        log.info("mean training loss in epoch %d: %.5f", epoch, report[f"epoch_{epoch}"])
+    return stored

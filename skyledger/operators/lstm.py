@@ -90,8 +90,14 @@ class Network:
         return windows[:, -1] + head[0, :-1] @ signals[-1] + head[0, -1], signals[-1], tapes
 
     def _backward(
-        self, matrices: list[np.ndarray], gradients: list[np.ndarray], d_output: np.ndarray, top: np.ndarray, tapes: list
+        self,
+        matrices: list[np.ndarray],
+        gradients: list[np.ndarray],
+        d_output: np.ndarray,
+        top: np.ndarray,
+        tapes: list,
     ) -> None:
+        """Add to ``gradients`` what the derivative ``d_output`` of the predictions gives, back through time."""
         gradients[-1][0] += np.append(top @ d_output, d_output.sum())
         from_above = [0.0] * (self.inputs - 1) + [np.outer(matrices[-1][0, :-1], d_output)]
         for layer in reversed(range(self.layers)):
@@ -111,7 +117,7 @@ class Network:
 
 
 def adam_step(state: np.ndarray, gradient: np.ndarray, epoch: int, learning_rate: float) -> np.ndarray:
-    """Update ``state``, whose rows are the weights and Adam's two moments (Kingma and Ba, 2015). Epochs count from 1."""
+    """Update ``state``, whose rows are the weights and Adam's two moments. Epochs count from 1."""
     weights, mean, square = state
     mean = 0.9 * mean + 0.1 * gradient
     square = 0.999 * square + 0.001 * gradient * gradient

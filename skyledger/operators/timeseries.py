@@ -47,9 +47,8 @@ def cut_into_shards(points: DataFrame, keys: Sequence[str], window: int, shard_w
     Consecutive shards share ``window`` points, so this also holds for each shard. A short series has one shard.
     """
     last_shard = f"greatest(length - {window} - 1, 0) DIV {shard_windows}"
-    shards = f"""
-        sequence(greatest(place - 1 - {window}, 0) DIV {shard_windows}, least((place - 1) DIV {shard_windows}, {last_shard}))
-    """
+    earliest = f"greatest(place - 1 - {window}, 0) DIV {shard_windows}"
+    shards = f"sequence({earliest}, least((place - 1) DIV {shard_windows}, {last_shard}))"
     return (
         number_points(points, keys)
         .selectExpr("*", f"explode({shards}) AS shard")

@@ -45,9 +45,10 @@ NEO_BACKFILL_COLLECT = f"""
     WHERE page_no BETWEEN 0 AND total_pages - 1 AND json_type(record, '$.orbital_data') = 'OBJECT'
 """
 
+_NEWS_PAGES = _first_good("news_pages", "run_id, category, page_url", "OBJECT")
+
 _REACHED_PAGES = f"""
-    WITH RECURSIVE pages AS MATERIALIZED (
-        SELECT *, nullif(body ->> 'next', '') AS link FROM ({_first_good("news_pages", "run_id, category, page_url", "OBJECT")})),
+    WITH RECURSIVE pages AS MATERIALIZED (SELECT *, nullif(body ->> 'next', '') AS link FROM ({_NEWS_PAGES})),
     walk AS (
         (SELECT run_id, category, response_id, link, [page_url] AS seen FROM pages WHERE is_first
          QUALIFY row_number() OVER (PARTITION BY run_id, category ORDER BY fetched_at, response_id) = 1)
@@ -97,3 +98,35 @@ WEATHER_SNAPSHOT_COLLECT = f"""
             ELSE [entry.time_tag FOR entry IN from_json(body, '[{{"time_tag": "VARCHAR"}}]')] END AS tags
         FROM (SELECT *, from_json(body, '[["VARCHAR"]]') AS matrix FROM ({SURVIVING_FEEDS})))
 """
+
+NEO_CRAWL_COMPLETENESS = f"""
+    SELECT run_id, total_pages, count(DISTINCT page_no) AS pages_asked,
+        count(DISTINCT page_no) FILTER (good) AS pages_received,
+        total_pages - count(DISTINCT page_no) FILTER (good AND page_no BETWEEN 0 AND total_pages - 1) AS missing_pages,
+        count(*) FILTER (good IS NOT TRUE) AS failed_responses
+    FROM (SELECT *, http_status = 200 AND {TOP_LEVEL} = 'OBJECT' AS good FROM neo_pages)
+    LEFT JOIN ({_PAGE_TOTALS}) USING (run_id) GROUP BY run_id, total_pages
+"""
+
+NEWS_CHAIN_HEALTH = f"""
+    SELECT run_id, category, coalesce(len(seen), 0) AS pages_reached, coalesce(good, 0) - pages_reached AS pages_unreached,
+        CASE WHEN seen IS NULL THEN 'no_start' WHEN link IS NULL THEN 'complete' WHEN link IN seen THEN 'loop'
+            ELSE 'broken' END AS ending
+    FROM (SELECT DISTINCT run_id, category FROM news_pages)
+    LEFT JOIN (SELECT run_id, category, count(*) AS good FROM ({_NEWS_PAGES}) GROUP BY ALL) USING (run_id, category)
+    LEFT JOIN (SELECT DISTINCT ON (run_id, category) * FROM ({_REACHED_PAGES}) ORDER BY hop DESC) USING (run_id, category)
+"""
+
+WEATHER_RUN_OUTCOMES = f"""
+    WITH runs AS (
+        SELECT station_id, {utc("run_at")} AS started,
+            coalesce(list(DISTINCT feed) FILTER (http_status = 200 AND {TOP_LEVEL} = 'ARRAY'), []) AS answered
+        FROM weather_responses WHERE feed IN ('mag', 'plasma', 'magnetometers', 'protons') GROUP BY ALL)
+    SELECT station_id, started::DATE AS snapshot_date, count(*) AS runs,
+        count(*) FILTER (len(answered) = 4) AS complete_runs, max(started) FILTER (len(answered) = 4) AS landed_run_at,
+        count(*) FILTER ('mag' NOT IN answered) AS runs_without_mag,
+        count(*) FILTER ('plasma' NOT IN answered) AS runs_without_plasma,
+        count(*) FILTER ('magnetometers' NOT IN answered) AS runs_without_magnetometers,
+        count(*) FILTER ('protons' NOT IN answered) AS runs_without_protons
+    FROM runs GROUP BY ALL
+"""

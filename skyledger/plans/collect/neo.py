@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from skyledger.functions.documents import decode, text_of
-from skyledger.functions.keys import arrival
+from skyledger.functions.documents import text_of, with_exact_numbers
 from skyledger.functions.numbers import to_decimal, whole
 from skyledger.functions.times import observation_day
 from skyledger.operators.joins import join_lookup
-from skyledger.plans.collect.responses import KEPT_ELEMENTS_TYPE, PAGES_PER_FILE, first_good_responses, kept_elements
+from skyledger.plans.collect.responses import (
+    KEPT_ELEMENTS_TYPE,
+    PAGES_PER_FILE,
+    first_good_responses,
+    kept_elements,
+    unnest_kept,
+)
 from skyledger.schemas import NEO_RECORD
 from skyledger.sources.landing import SnapshotKind
 
@@ -62,17 +67,14 @@ def page_totals(responses: DataFrame) -> DataFrame:
     return first_pages.selectExpr("run_id", f"{whole(to_decimal('total'), 'BIGINT')} AS total_pages")
 
 
-def landed_records(spark: SparkSession, landing: str, kind: SnapshotKind, schema: str = NEO_RECORD) -> DataFrame:
-    """One row per landed record: its snapshot and page columns, ``pos``, ``arrival``, and the fields of ``schema``."""
-    records = kind.read(spark, landing).selectExpr("* EXCEPT (records)", "inline(records)")
-    return records.selectExpr(
-        "* EXCEPT (value)", f"{arrival('response_id', 'pos')} AS arrival", f"inline(array({decode('value', schema)}))"
-    )
+def landed_records(lines: DataFrame, schema: str = NEO_RECORD) -> DataFrame:
+    """One row per record in the ``lines`` of asteroid snapshots, with the fields of ``schema``."""
+    return unnest_kept(lines, "records", schema)
 
 
 def _page_lines(responses: DataFrame, keep: str) -> DataFrame:
     return first_good_responses(
-        responses,
+        responses.selectExpr("* EXCEPT (body)", f"{with_exact_numbers('body')} AS body"),
         ["run_id", "page_no"],
         "STRUCT<near_earth_objects ARRAY<VARIANT>>",
         run_date="to_date(run_at)",

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.documents import decode, read_shape, text_of
-from skyledger.functions.keys import arrival
+from skyledger.functions.documents import read_shape, text_of
 from skyledger.functions.times import hour_label, lookback_cutoff, publication_time
 from skyledger.operators.chains import follow_chains
 from skyledger.plans.collect.responses import (
@@ -17,6 +16,7 @@ from skyledger.plans.collect.responses import (
     RESPONSE_ORDER,
     first_good_responses,
     kept_elements,
+    unnest_kept,
 )
 from skyledger.schemas import NEWS_ITEM
 from skyledger.session import cached, materialize
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 LOOKBACK_HOURS = 12
 
-_CHAIN = ("run_id", "category")
+CHAIN_KEY = ("run_id", "category")
 _RUN = {"snapshot_label": "STRING", "run_id": "BIGINT"}
 _PAGE = {
     "category": "STRING",
@@ -51,29 +51,28 @@ def collect_recent(responses: DataFrame, landing: str, lookback_hours: int = LOO
     return _land(pages, f"{published} >= cutoff", RECENT, landing)
 
 
-def reached_pages(responses: DataFrame) -> DataFrame:
-    """The responses that following ``next`` from each category's first page reaches, with their ``hop``.
-
-    Links are followed on a table without the bodies, which are joined back only for the pages that were reached.
-    """
-    pages = first_good_responses(responses, [*_CHAIN, "page_url"], "STRUCT<next VARIANT>", next=text_of("reply.next"))
-    links = pages.selectExpr(
-        *_CHAIN,
+def page_links(responses: DataFrame) -> DataFrame:
+    """A stored table of each page's first good response and its ``next`` link, without the bodies."""
+    request = [*CHAIN_KEY, "page_url"]
+    links = first_good_responses(responses, request, "STRUCT<next VARIANT>", next=text_of("reply.next")).selectExpr(
+        *CHAIN_KEY,
         "response_id",
         "page_url AS node",
         "nullif(next, '') AS next_node",
         f"IF(is_first, {RESPONSE_ORDER}, NULL) AS start_order",
     )
-    reached = follow_chains(materialize(links, "news-links"), _CHAIN).selectExpr(*_CHAIN, "response_id", "hop")
-    return responses.where("http_status = 200").join(reached, [*_CHAIN, "response_id"])
+    return materialize(links, "news-links")
 
 
-def landed_items(spark: SparkSession, landing: str, kind: SnapshotKind) -> DataFrame:
-    """One row per landed item: its snapshot and page columns, ``pos``, ``arrival``, and the item's fields."""
-    items = kind.read(spark, landing).selectExpr("* EXCEPT (items)", "inline(items)")
-    return items.selectExpr(
-        "* EXCEPT (value)", f"{arrival('response_id', 'pos')} AS arrival", f"inline(array({decode('value', NEWS_ITEM)}))"
-    )
+def reached_pages(responses: DataFrame) -> DataFrame:
+    """The responses that following ``next`` from each category's first page reaches, with their ``hop``."""
+    reached = follow_chains(page_links(responses), CHAIN_KEY).selectExpr(*CHAIN_KEY, "response_id", "hop")
+    return responses.where("http_status = 200").join(reached, [*CHAIN_KEY, "response_id"])
+
+
+def landed_items(lines: DataFrame) -> DataFrame:
+    """One row per item in the ``lines`` of news snapshots, with the item's fields."""
+    return unnest_kept(lines, "items", NEWS_ITEM)
 
 
 def _land(pages: DataFrame, keep: str, kind: SnapshotKind, landing: str) -> dict[str, int]:

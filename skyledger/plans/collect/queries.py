@@ -1,4 +1,4 @@
-"""Run a collector on the response log of a data folder, landing in a new scratch folder, and list what it landed."""
+"""Jobs on the response logs of a data folder. Collectors land in a new scratch folder and list what they landed."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.documents import list_length
 from skyledger.functions.times import publication_time
-from skyledger.plans.collect import neo, news, weather
+from skyledger.plans.collect import health, neo, news, weather
 from skyledger.session import scratch_folder
 from skyledger.sources.tables import read_spread, read_table
 
@@ -18,7 +18,7 @@ def neo_daily_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the catalogue pages in two shards and land the records last observed two days before the run."""
     landing = scratch_folder(spark, "landing")
     neo.collect_daily(read_spread(spark, data_dir, "neo_pages"), landing)
-    landed = neo.landed_records(spark, landing, neo.DAILY, _RECORD_OUTLINE)
+    landed = neo.landed_records(neo.DAILY.read(spark, landing), _RECORD_OUTLINE)
     return landed.selectExpr("run_id", "page_no", "pos", "shard", "run_date", "name", _APPROACHES)
 
 
@@ -26,7 +26,7 @@ def neo_backfill_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the page count from page 0, scan every page and land all records that have an orbit."""
     landing = scratch_folder(spark, "landing")
     neo.collect_backfill(read_spread(spark, data_dir, "neo_pages"), landing)
-    landed = neo.landed_records(spark, landing, neo.BACKFILL, _RECORD_OUTLINE)
+    landed = neo.landed_records(neo.BACKFILL.read(spark, landing), _RECORD_OUTLINE)
     return landed.selectExpr(
         "run_id", "page_no", "pos", "total_pages", "name", "orbital_data.last_observation_date", _APPROACHES
     )
@@ -36,7 +36,7 @@ def news_backfill_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each category's links from its first page to the end and land every item."""
     landing = scratch_folder(spark, "landing")
     news.collect_backfill(read_table(spark, data_dir, "news_pages"), landing)
-    return news.landed_items(spark, landing, news.BACKFILL).selectExpr(
+    return news.landed_items(news.BACKFILL.read(spark, landing)).selectExpr(
         "run_id", "category", "hop", "pos", "snapshot_label", "title", "url", "news_site", "published_at"
     )
 
@@ -46,7 +46,7 @@ def news_recent_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = scratch_folder(spark, "landing")
     news.collect_recent(read_table(spark, data_dir, "news_pages"), landing)
     published = f"{publication_time('published_at')} AS published_ts"
-    return news.landed_items(spark, landing, news.RECENT).selectExpr(
+    return news.landed_items(news.RECENT.read(spark, landing)).selectExpr(
         "run_id", "category", "hop", "pos", "cutoff", published, "title", "url", "news_site"
     )
 
@@ -55,4 +55,19 @@ def weather_snapshot_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundle a run's four feeds into one dated snapshot, which a later run of the same day replaces."""
     landing = scratch_folder(spark, "landing")
     weather.collect_snapshots(read_table(spark, data_dir, "weather_responses"), landing)
-    return weather.feed_extents(weather.landed_snapshots(spark, landing))
+    return weather.feed_extents(weather.landed_snapshots(weather.DAILY.read(spark, landing)))
+
+
+def neo_crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of its announced catalogue pages each asteroid run is missing."""
+    return health.crawl_completeness(read_table(spark, data_dir, "neo_pages"))
+
+
+def news_chain_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each news run and category whether its chain of pages ended, broke, looped or never started."""
+    return health.chain_health(read_table(spark, data_dir, "news_pages"))
+
+
+def weather_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which weather run each station's day was landed from, and which feeds spoiled the others."""
+    return health.weather_run_outcomes(read_table(spark, data_dir, "weather_responses"))

@@ -1,4 +1,4 @@
-"""Choose one response per request from a log that also holds failures and retries."""
+"""Choose one response per request from a log that also holds failures and retries, and keep elements of its page."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.documents import read_shape
+from skyledger.functions.documents import decode, read_shape
+from skyledger.functions.keys import arrival
 from skyledger.operators.arrival import first_per_key
 from skyledger.operators.frames import aliased, evaluate_once
 
@@ -15,6 +16,13 @@ RESPONSE_ORDER = "struct(fetched_at, response_id)"
 # A snapshot of a paged service gets one file for this many consecutive pages.
 PAGES_PER_FILE = 1000
 
+KEPT_ELEMENTS_TYPE = "ARRAY<STRUCT<pos INT, value VARIANT>>"
+
+
+def with_goodness(responses: DataFrame, shape: str) -> DataFrame:
+    """Add ``good``: whether the status is 200 and the body can be read as ``shape``."""
+    return evaluate_once(responses, good=f"http_status = 200 AND {read_shape('body', shape)} IS NOT NULL")
+
 
 def first_good_responses(responses: DataFrame, request: Sequence[str], shape: str, **picked: str) -> DataFrame:
     """Per ``request``, the first response with status 200 whose body can be read as ``shape``.
@@ -32,4 +40,8 @@ def kept_elements(elements: str, keep: str) -> str:
     return f"filter({numbered}, kept -> {keep})"
 
 
-KEPT_ELEMENTS_TYPE = "ARRAY<STRUCT<pos INT, value VARIANT>>"
+def unnest_kept(lines: DataFrame, column: str, schema: str) -> DataFrame:
+    """One row per kept element in ``column``: the line's columns, ``pos``, ``arrival`` and the fields of ``schema``."""
+    elements = lines.selectExpr(f"* EXCEPT ({column})", f"inline({column})")
+    fields = f"inline(array({decode('value', schema)}))"
+    return elements.selectExpr("* EXCEPT (value)", f"{arrival('response_id', 'pos')} AS arrival", fields)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.documents import decode
 from skyledger.operators.arrival import last_per_key
 from skyledger.operators.frames import named_struct
 from skyledger.plans.collect.responses import first_good_responses
-from skyledger.plans.weather.feeds import FEEDS
+from skyledger.plans.weather.feeds import FEED_NAMES, FEEDS
 from skyledger.schemas import WEATHER_FEEDS, WEATHER_FEEDS_JSON
 from skyledger.sources.landing import SnapshotKind
 
@@ -25,11 +25,12 @@ DAILY = SnapshotKind(
 
 
 def collect_snapshots(responses: DataFrame, landing: str) -> dict[str, int]:
-    """Land each station's last run of a day in which all four feeds answered. Returns the entries per feed."""
-    names = ", ".join(f"'{feed.name}'" for feed in FEEDS)
-    answers = first_good_responses(
-        responses.where(f"feed IN ({names})"), ["station_id", "run_at", "feed"], "ARRAY<VARIANT>", entries="reply"
-    )
+    """Land each station's last run of a day in which all four feeds answered. Returns the entries per feed.
+
+    A snapshot that is already there is replaced, unless it comes from a later run.
+    """
+    wanted = responses.where(f"feed IN ({FEED_NAMES})")
+    answers = first_good_responses(wanted, ["station_id", "run_at", "feed"], "ARRAY<VARIANT>", entries="reply")
     bundle = named_struct({feed.name: f"first(entries) FILTER (WHERE feed = '{feed.name}')" for feed in FEEDS})
     runs = answers.groupBy("station_id", "run_at").agg(
         F.expr("count(*) AS answered"),
@@ -39,16 +40,18 @@ def collect_snapshots(responses: DataFrame, landing: str) -> dict[str, int]:
     )
     complete = runs.where(f"answered = {len(FEEDS)}").selectExpr("*", "to_date(run_at) AS snapshot_date")
     latest = last_per_key(complete, list(DAILY.name_columns), "run_at")
+    if DAILY.has_landed(responses.sparkSession, landing):
+        latest = _not_superseded(latest, responses, landing)
     totals = DAILY.write(latest, landing, **{feed.name: feed.entry_count(f"feeds.{feed.name}") for feed in FEEDS})
     landed = {feed.name: totals[feed.name] for feed in FEEDS}
     log.info("landed %d weather snapshots in %s/%s: %s", totals["lines"], landing, DAILY.sub_folder, landed)
     return landed
 
 
-def landed_snapshots(spark: SparkSession, landing: str) -> DataFrame:
-    """The landed snapshots as rows of ``weather_snapshots``, with their ``snapshot_date`` and ``run_at``."""
+def landed_snapshots(lines: DataFrame) -> DataFrame:
+    """The landed ``lines`` as rows of ``weather_snapshots``, with their ``snapshot_date`` and ``run_at``."""
     feeds = f"CAST({decode('feeds', WEATHER_FEEDS_JSON)} AS STRUCT<{WEATHER_FEEDS}>)"
-    return DAILY.read(spark, landing).selectExpr("* EXCEPT (feeds)", f"inline(array({feeds}))")
+    return lines.selectExpr("* EXCEPT (feeds)", f"inline(array({feeds}))")
 
 
 def feed_extents(snapshots: DataFrame) -> DataFrame:
@@ -67,3 +70,9 @@ def feed_extents(snapshots: DataFrame) -> DataFrame:
         for feed in FEEDS
     )
     return bound.selectExpr("station_id", "snapshot_date", f"inline(array({', '.join(extents)}))")
+
+
+def _not_superseded(runs: DataFrame, responses: DataFrame, landing: str) -> DataFrame:
+    (first_day,) = responses.selectExpr("to_date(min(run_at))").first()
+    landed = DAILY.read(runs.sparkSession, landing, first_day).selectExpr(*DAILY.name_columns, "run_at AS landed_run")
+    return runs.join(landed, list(DAILY.name_columns), "left").where("landed_run IS NULL OR landed_run <= run_at")

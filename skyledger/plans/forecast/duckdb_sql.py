@@ -19,7 +19,8 @@ FORECAST_TRAINING_WINDOWS = f"""
 
 SERIES_CADENCE = f"""
     WITH gaps AS (
-        SELECT *, date_diff('minute', lag(time_tag) OVER (PARTITION BY station_id, series ORDER BY time_tag), time_tag) AS gap
+        SELECT *,
+            date_diff('minute', lag(time_tag) OVER (PARTITION BY station_id, series ORDER BY time_tag), time_tag) AS gap
         FROM ({WEATHER_LONG_SERIES}))
     SELECT station_id, series, count(*) AS points, max(time_tag) AS last_time,
         last(gap ORDER BY time_tag) AS last_gap_minutes, first(gap ORDER BY uses DESC, gap) AS usual_gap_minutes,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import forecasting, timeseries
-from skyledger.operators.forecasting import ForecastSettings
+from skyledger.operators.series_training import ForecastSettings
 from skyledger.plans.weather.feeds import SERIES
 from skyledger.plans.weather.series import SERIES_KEY, long_series
 from skyledger.session import materialize, scratch_folder
@@ -62,6 +62,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str, settings: ForecastSett
     return forecasting.backtest(_points(spark, data_dir), SERIES_KEY, settings, folder, holdout=50, min_points=150)
 
 
+def forecast_skill(spark: SparkSession, data_dir: str, settings: ForecastSettings = STATION_SETTINGS) -> DataFrame:
+    """Show for which of the 13 series the forecaster beats the last value and the mean on held-out readings."""
+    return forecasting.skill(forecast_backtest(spark, data_dir, settings), ["series"])
+
+
 def _points(spark: SparkSession, data_dir: str, series: Sequence[str] = SERIES) -> DataFrame:
     return long_series(read_table(spark, data_dir, "weather_snapshots"), series)
 

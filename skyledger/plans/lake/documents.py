@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.documents import field_names, read_shape, read_typed, shape_of, text_of
+from skyledger.functions.documents import field_names, read_shape, read_typed, shape_of, text_of, with_exact_numbers
 from skyledger.functions.keys import arrival
 from skyledger.functions.numbers import decimal_midpoint, to_decimal
 from skyledger.operators.frames import aliased, evaluate_once, named_struct
@@ -65,7 +65,7 @@ def exact_decimals(records: DataFrame) -> DataFrame:
 
 
 def _neo_document() -> str:
-    return read_typed("body", f"ARRAY<STRUCT<{NEO_RECORD}>>")
+    return read_typed(with_exact_numbers("body"), f"ARRAY<STRUCT<{NEO_RECORD}>>")
 
 
 def _weather_document() -> str:

@@ -40,8 +40,8 @@ QUOTED_BODY = r"""regexp_replace(body, '(": *)(-?[0-9][0-9.eE+-]*)', '\1"\2"', '
 
 _FILES = f"""
     SELECT * REPLACE ({utc("fetched_at")} AS fetched_at),
-        coalesce({TOP_LEVEL} = CASE dataset WHEN 'neo' THEN 'ARRAY' WHEN 'news' THEN 'OBJECT' WHEN 'weather' THEN 'OBJECT' END,
-                 false) AS readable
+        (dataset = 'neo' AND {TOP_LEVEL} = 'ARRAY' OR dataset IN ('news', 'weather') AND {TOP_LEVEL} = 'OBJECT')
+            IS TRUE AS readable
     FROM lake_files
 """
 

@@ -9,12 +9,11 @@ from skyledger.functions.documents import read_shape
 from skyledger.operators.frames import evaluate_once
 from skyledger.operators.quarantine import split_rejected
 from skyledger.plans.lake.documents import unreadable_columns
-from skyledger.plans.weather.feeds import FEEDS
+from skyledger.plans.weather.feeds import FEED_NAMES, FEEDS
 
 
 def with_sections(files: DataFrame) -> DataFrame:
-    """Add ``sections``: the ``section`` name and number of ``records`` of each list in a document; null if unreadable."""
-    feeds = ", ".join(f"'{feed.name}'" for feed in FEEDS)
+    """Add ``sections``: the name, ``section``, and the ``records`` of each list in a document; null if unreadable."""
     matrices = ", ".join(f"'{feed.name}'" for feed in FEEDS if feed.is_matrix)
     lists = f"""
         CASE WHEN dataset = 'neo'
@@ -24,9 +23,10 @@ def with_sections(files: DataFrame) -> DataFrame:
         END
     """
     header_rows = f"IF(dataset = 'weather' AND list.key IN ({matrices}), 1, 0)"
+    is_section = f"list.value IS NOT NULL AND (dataset != 'weather' OR list.key IN ({FEED_NAMES}))"
     sections = f"""
         transform(
-            filter(map_entries({lists}), list -> list.value IS NOT NULL AND (dataset != 'weather' OR list.key IN ({feeds}))),
+            filter(map_entries({lists}), list -> {is_section}),
             list -> named_struct('section', list.key, 'records', greatest(array_size(list.value) - {header_rows}, 0)))
     """
     return evaluate_once(files, sections=sections)

@@ -1,4 +1,4 @@
-"""The catalogue over time. An asteroid is identified by its exact name, and its current record is the last to arrive."""
+"""The catalogue over time. An asteroid is its exact name, and its current record is the last to arrive."""
 
 from __future__ import annotations
 
@@ -44,7 +44,8 @@ def current_approach_lists(records: DataFrame) -> DataFrame:
     """
     distinct = """
         transform(
-            filter(in_order, (entry, index) -> entry.approach_time IS DISTINCT FROM get(in_order, index - 1).approach_time),
+            filter(in_order,
+                   (entry, index) -> entry.approach_time IS DISTINCT FROM get(in_order, index - 1).approach_time),
             entry -> named_struct(
                 'approach_time', entry.approach_time,
                 'miss_km', IF(entry.miss_km < double('Infinity'), entry.miss_km, NULL)))
@@ -157,8 +158,8 @@ class StoredCatalogue:
         named = records.where("name IS NOT NULL")
         self._ledger.upsert(named)
         fields = f"""
-            struct(record_id, {HAZARDOUS} AS hazardous, absolute_magnitude_h,
-                   struct(estimated_diameter.kilometers) AS estimated_diameter, {CLASS_FIELDS["type_name"]} AS class_type)
+            struct(record_id, {HAZARDOUS} AS hazardous, absolute_magnitude_h, {CLASS_FIELDS["type_name"]} AS class_type,
+                   struct(estimated_diameter.kilometers) AS estimated_diameter)
         """
         batch = named.groupBy("name").agg(
             F.expr("min(fetched_at) AS first_seen"),
@@ -172,7 +173,4 @@ class StoredCatalogue:
 
     def read(self) -> DataFrame:
         """The current row of every asteroid."""
-        return self._table.read().selectExpr(
-            "name", "record_id", "first_seen", "last_seen", "records", "hazardous", "magnitude", "diameter_km",
-            "class_type",
-        )
+        return self._table.read().selectExpr("name", "record_id", "* EXCEPT (name, record_id)")

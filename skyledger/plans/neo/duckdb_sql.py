@@ -12,7 +12,9 @@ _ALL_BOUNDS = [bound for pair in _BOUNDS.values() for bound in pair]
 _ARC = "orbital_data.data_arc_in_days"
 _DETERMINED = "orbital_data.orbit_determination_date"
 _CLASS = "orbital_data.orbit_class.orbit_class"
-_DETAIL = f"is_potentially_hazardous, is_sentry_object, arc_in_days, {', '.join(ORBITAL_NUMBERS)}, orbit_determination_date"
+_DETAIL = ", ".join(
+    ("is_potentially_hazardous", "is_sentry_object", "arc_in_days", *ORBITAL_NUMBERS, "orbit_determination_date")
+)
 
 
 def checked_records(records: str, scheduled: bool = False) -> str:
@@ -210,3 +212,16 @@ NEO_POSITIONS_EARTH_CENTRED = f"""
     SELECT name, elapsed_seconds, x_km, y_km, z_km
     FROM ({_located(_ELEMENTS, f"{_START} - e * sin({_START}) + sqrt(398600.4418 / a ** 3) * elapsed_seconds")})
 """
+
+_EARTH = """
+    SELECT 1.00000261::DOUBLE * 149597870.7 AS a, 0.01671123::DOUBLE AS e, 0 AS tilt, 0 AS node,
+        radians(102.93768193) AS argument, radians(-2.47311027) AS anomaly, 2451545 AS epoch, unnest(range(31)) AS days
+"""
+
+NEO_NEAREST_TO_EARTH = f"""
+    SELECT day, row_number() OVER (PARTITION BY day ORDER BY earth_km, name)::INT AS place, name, earth_km FROM (
+        SELECT day, name, sqrt((body.x_km - earth.x_km) ** 2 + (body.y_km - earth.y_km) ** 2 + body.z_km ** 2) AS earth_km
+        FROM ({NEO_DAILY_EPHEMERIS}) AS body
+        JOIN ({_located(_EARTH, _SOLAR_ANOMALY)}) AS earth ON earth.days = body.day - DATE '2025-01-01')
+    QUALIFY place <= 10
+"""

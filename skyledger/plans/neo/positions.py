@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import to_double
 from skyledger.functions.times import determination_time, julian_date, timestamp_literal
@@ -22,6 +23,17 @@ _ELEMENTS = (
     "epoch_osculation",
 )
 
+# The mean orbit of the Earth-Moon barycentre at the epoch J2000, in the units of the catalogue.
+_EARTH_ELEMENTS = {
+    "semi_major_axis": 1.00000261,
+    "eccentricity": 0.01671123,
+    "inclination": 0.0,
+    "ascending_node_longitude": 0.0,
+    "perihelion_argument": 102.93768193,
+    "mean_anomaly": -2.47311027,
+    "epoch_osculation": 2451545.0,
+}
+
 
 def solar_positions(records: DataFrame, at: datetime) -> DataFrame:
     """Each asteroid's position around the Sun at ``at``, in km. It is null for open or incomplete orbits."""
@@ -31,14 +43,27 @@ def solar_positions(records: DataFrame, at: datetime) -> DataFrame:
 
 def daily_ephemeris(records: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The position and distance from the Sun at the start of each day, for every asteroid that has a position."""
-    orbits = with_ellipse(_current_elements(records), SUN_MU)
-    known = orbits.where("ellipse IS NOT NULL AND mean_anomaly IS NOT NULL AND epoch_osculation IS NOT NULL")
-    days = known.selectExpr("*", f"explode(sequence(DATE '{first_day}', DATE '{last_day}', INTERVAL 1 DAY)) AS day")
-    return _at_time(days, "CAST(day AS TIMESTAMP)").selectExpr(
+    return _each_day(_current_elements(records), first_day, last_day).selectExpr(
         "name", "day", "x_km", "y_km", "z_km", "sqrt(x_km * x_km + y_km * y_km + z_km * z_km) AS sun_km"
     )
 
 
+def nearest_to_earth(records: DataFrame, first_day: date, last_day: date, places: int = 10) -> DataFrame:
+    """The asteroids that are closest to the Earth on each day.
+
+    Both move on undisturbed ellipses, which puts the Earth within about 100,000 km of its true place in this
+    century: good for choosing what to look at, not for judging an impact.
+    """
+    constants = (f"{value}D AS {name}" for name, value in _EARTH_ELEMENTS.items())
+    earth = records.sparkSession.range(1).selectExpr(*constants)
+    earth_days = _each_day(earth, first_day, last_day).selectExpr("day", "x_km AS earth_x", "y_km AS earth_y")
+    # One row per day of the period, whatever the size of the catalogue.
+    pairs = daily_ephemeris(records, first_day, last_day).join(F.broadcast(earth_days), "day")
+    distances = pairs.selectExpr("day", "name", "hypot(hypot(x_km - earth_x, y_km - earth_y), z_km) AS earth_km")
+    place = "row_number() OVER (PARTITION BY day ORDER BY earth_km, name) AS place"
+    return distances.selectExpr("day", place, "name", "earth_km").where(f"place <= {places}")
+
+
 def earth_centred_positions(records: DataFrame, at: datetime) -> DataFrame:
     """Positions under the convention of older reports, for comparison with them; they are not physical.
 
@@ -58,5 +83,12 @@ def _current_elements(records: DataFrame, **fields: str) -> DataFrame:
     return evaluate_once(current, **{name: to_double(f"texts.{name}") for name in _ELEMENTS}).drop("texts")
 
 
+def _each_day(elements: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    orbits = with_ellipse(elements, SUN_MU)
+    known = orbits.where("ellipse IS NOT NULL AND mean_anomaly IS NOT NULL AND epoch_osculation IS NOT NULL")
+    days = known.selectExpr("*", f"explode(sequence(DATE '{first_day}', DATE '{last_day}', INTERVAL 1 DAY)) AS day")
+    return _at_time(days, "CAST(day AS TIMESTAMP)")
+
+
 def _at_time(orbits: DataFrame, moment: str) -> DataFrame:
     return with_position(orbits, "radians(mean_anomaly)", f"(({julian_date(moment)} - epoch_osculation) * 86400D)")

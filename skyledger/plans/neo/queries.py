@@ -14,6 +14,7 @@ from skyledger.session import scratch_folder
 from skyledger.sources.tables import read_spread, read_table
 
 AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
+AS_OF_MONTH = (date(2025, 1, 1), date(2025, 1, 31))
 
 
 def neo_star_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +107,14 @@ def neo_positions_earth_centred(spark: SparkSession, data_dir: str, as_of: datet
     return positions.earth_centred_positions(read_table(spark, data_dir, "neo_records"), as_of)
 
 
-def neo_daily_ephemeris(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 1), last_day: date = date(2025, 1, 31)
-) -> DataFrame:
+def neo_daily_ephemeris(spark: SparkSession, data_dir: str, days: tuple[date, date] = AS_OF_MONTH) -> DataFrame:
     """Tabulate every asteroid's position and distance from the Sun for each day of a period."""
-    return positions.daily_ephemeris(read_table(spark, data_dir, "neo_records"), first_day, last_day)
+    return positions.daily_ephemeris(read_table(spark, data_dir, "neo_records"), *days)
+
+
+def neo_nearest_to_earth(spark: SparkSession, data_dir: str, days: tuple[date, date] = AS_OF_MONTH) -> DataFrame:
+    """Rank the ten asteroids that are closest to the Earth on each day of a period."""
+    return positions.nearest_to_earth(read_table(spark, data_dir, "neo_records"), *days)
 
 
 def _load_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:

@@ -124,7 +124,7 @@ def size_hazard_profile(records: DataFrame) -> DataFrame:
     """
     cube = current.selectExpr("*", f"{size_band} AS size_band").cube("class_range", "size_band")
     return cube.agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'cell' WHEN 1 THEN 'class' WHEN 2 THEN 'band' ELSE 'total' END AS level"),
+        F.expr("array('cell', 'class', 'band', 'total')[grouping_id()] AS level"),
         F.expr("count(*) AS asteroids"),
         F.expr("count_if(is_hazardous) AS hazardous"),
         F.expr("avg(magnitude) AS mean_magnitude"),

@@ -5,7 +5,8 @@ from skyledger.functions.duckdb_sql import publication_time, utc
 
 def valid_entries(items: str) -> str:
     """Those of ``items`` that have a valid publication time, with empty text for null."""
-    texts = ", ".join(f"coalesce({name}, '') AS {name}" for name in ("title", "summary", "url", "image_url", "news_site"))
+    names = ("title", "summary", "url", "image_url", "news_site")
+    texts = ", ".join(f"coalesce({name}, '') AS {name}" for name in names)
     return f"""
         SELECT * REPLACE ({texts}), {publication_time("published_at")} AS published_ts,
             date_trunc('minute', published_ts) AS published_minute

@@ -17,7 +17,7 @@ from skyledger.operators.joins import join_lookup
 from skyledger.operators.sentiment import SentimentScorer
 from skyledger.plans.news.entries import STORY_KEY, accepted_entries
 from skyledger.session import materialize, run_together
-from skyledger.sources.folders import new_version
+from skyledger.sources.folders import write_version
 
 _FACT_KEY = ["story_key", "source_name", "category_name", "published_minute"]
 
@@ -44,7 +44,7 @@ def merge_stories(items: DataFrame, stored_details: DataFrame, folder: str) -> D
     )
     unseen = with_unused_ids(stories.where("news_id IS NULL").drop("news_id"), "story_key", stored, "news_id")
     inserted = unseen.selectExpr("news_id", "title", "summary", "url", "img_url", "'inserted' AS action")
-    return _store(earlier.unionByName(inserted, allowMissingColumns=True), f"{folder}/dim_news_detail")
+    return write_version(earlier.unionByName(inserted, allowMissingColumns=True), f"{folder}/dim_news_detail")
 
 
 def register_sources(items: DataFrame, stored_sources: DataFrame, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def register_sources(items: DataFrame, stored_sources: DataFrame, folder: str) -
     names = accepted_entries(items).select("source_name").distinct()
     unknown = names.join(_source_ids(stored), "source_name", "left_anti")
     added = with_unused_ids(unknown, "source_name", stored, "source_id")
-    return _store(stored.unionByName(added, allowMissingColumns=True), f"{folder}/dim_source")
+    return write_version(stored.unionByName(added, allowMissingColumns=True), f"{folder}/dim_source")
 
 
 def with_source_ids(items: DataFrame, stored_sources: DataFrame, folder: str) -> DataFrame:
@@ -99,7 +99,7 @@ def append_facts(
     linked = join_lookup(added, _story_ids(details), ["story_key"], "entry_id")
     linked = join_lookup(linked, _source_ids(sources), ["source_name"], "entry_id", key_source=added)
     numbered = with_unused_ids(linked, "entry_id", stored_facts, "fact_sheet_id")
-    _store(stored_facts.unionByName(numbered.selectExpr(*stored_facts.columns)), f"{folder}/fact_news")
+    write_version(stored_facts.unionByName(numbered.selectExpr(*stored_facts.columns)), f"{folder}/fact_news")
     return added.selectExpr("entry_id", "title", "source_name", "category_name", "published_minute", "score")
 
 
@@ -121,10 +121,3 @@ def _source_ids(sources: DataFrame) -> DataFrame:
     return sources.groupBy(F.expr("coalesce(source_name, '') AS source_name")).agg(
         F.expr("min(source_id) AS source_id"), F.expr("min(stored_id) AS stored_id")
     )
-
-
-def _store(table: DataFrame, folder: str) -> DataFrame:
-    spark = table.sparkSession
-    with new_version(spark, folder) as path:
-        table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)

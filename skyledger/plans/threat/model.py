@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import double_literal
 from skyledger.operators.classifier import Classifier, NetworkSettings, Scaling
+from skyledger.operators.sequences import scan_in_blocks, with_balanced_blocks
 from skyledger.plans.threat.features import FEATURES, LABEL, fold_examples, record_features, split_examples
 from skyledger.session import materialize, run_together
-from skyledger.sources.folders import new_version
+from skyledger.sources.folders import committed_versions, new_version
 
 log = logging.getLogger(__name__)
 
@@ -41,22 +42,43 @@ def standardize(records: DataFrame, folder: str) -> DataFrame:
 def train(records: DataFrame, model_folder: str, settings: NetworkSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit the classifier to the training asteroids, save it, and log its accuracy on the test asteroids.
 
-    Returns every complete asteroid with its ``split``, ``probability`` and ``predicted`` label.
+    Returns every complete asteroid with its ``split``, ``probability`` and ``predicted`` label. A saved model is
+    never superseded by one that had nothing to learn from.
     """
+    spark = records.sparkSession
     examples = materialize(split_examples(records), "threat-examples")
-    classifier = Classifier.fit(examples.where("split = 'train'"), list(FEATURES), LABEL, settings)
-    classifier.save(records.sparkSession, model_folder)
+    training = examples.where("split = 'train'")
+    if committed_versions(spark, model_folder) and training.isEmpty():
+        raise ValueError(f"there are no complete asteroids to train on; keeping the model in {model_folder}")
+    classifier = Classifier.fit(training, list(FEATURES), LABEL, settings)
+    classifier.save(spark, model_folder)
     scored = classifier.with_probability(examples).selectExpr(
         "name", LABEL, "split", "probability", f"CAST({_IS_THREAT} AS INT) AS predicted"
     )
-    tested, share_right = accuracy(scored).first()
+    tested, share_right = scored.where("split = 'test'").selectExpr("count(*)", f"avg({_IS_RIGHT})").first()
     log.info("accuracy on %d test asteroids: %s", tested, share_right)
     return scored
 
 
-def accuracy(scored: DataFrame) -> DataFrame:
-    """One row: the number of ``test_asteroids`` and the share of them that is labelled right."""
-    return scored.where("split = 'test'").selectExpr("count(*) AS test_asteroids", f"avg({_IS_RIGHT}) AS accuracy")
+def accuracy_by_split(scored: DataFrame) -> DataFrame:
+    """Per split: the accuracy, that of always giving the commoner label, and the exact area under the ROC curve.
+
+    The area is the chance that a threat scores above a harmless asteroid, a tie counting half. It is summed along
+    the distinct probabilities, so no pairs are formed.
+    """
+    levels = scored.groupBy("split", "probability").agg(
+        F.expr(f"count_if({LABEL} = 1) AS threats"),
+        F.expr(f"count_if({LABEL} = 0) AS harmless"),
+        F.expr(f"sum({_IS_RIGHT}) AS labelled_right"),
+    )
+    blocks = with_balanced_blocks(levels, ["split", "probability"])
+    ranked = scan_in_blocks(blocks, ["split"], ["probability"], "block", running={"harmless_so_far": "harmless"})
+    return ranked.groupBy("split").agg(
+        F.expr("sum(threats + harmless) AS asteroids"),
+        F.expr("sum(labelled_right) / sum(threats + harmless) AS accuracy"),
+        F.expr("greatest(sum(threats), sum(harmless)) / sum(threats + harmless) AS majority_accuracy"),
+        F.expr("try_divide(sum(threats * (harmless_so_far - harmless / 2)), 1D * sum(threats) * sum(harmless)) AS auc"),
+    )
 
 
 def threshold_table(scored: DataFrame, percentages: Sequence[int] = range(10, 100, 10)) -> DataFrame:
@@ -76,9 +98,9 @@ def threshold_table(scored: DataFrame, percentages: Sequence[int] = range(10, 10
         f"count_if({LABEL} = 1) AS threats",
         f"array({', '.join(map(confusion, percentages))}) AS thresholds",
     )
-    return totals.selectExpr("*", "inline(thresholds)").selectExpr(
-        "threshold_pct", "asteroids", "threats", "tp", "fp", "tn", "fn", "try_divide(tp + tn, tp + fp + tn + fn) AS accuracy"
-    )
+    accuracy = "try_divide(tp + tn, tp + fp + tn + fn) AS accuracy"
+    unnested = totals.selectExpr("*", "inline(thresholds)")
+    return unnested.selectExpr("threshold_pct", "asteroids", "threats", "tp", "fp", "tn", "fn", accuracy)
 
 
 def cross_validate(records: DataFrame, folds: int = 5, settings: NetworkSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -93,10 +115,10 @@ def cross_validate(records: DataFrame, folds: int = 5, settings: NetworkSettings
         return classifier.with_probability(examples.where(f"fold = {fold}"))
 
     parts = run_together(records.sparkSession, (partial(score_fold, fold) for fold in range(folds)))
-    scored = reduce(DataFrame.union, parts).selectExpr("name", LABEL, "fold", "probability", f"{_IS_RIGHT} = 0 AS disagrees")
+    scored = reduce(DataFrame.union, parts)
     for fold, share_right in sorted(scored.groupBy("fold").agg(F.expr(f"avg({_IS_RIGHT})")).collect()):
         log.info("accuracy of fold %d: %.4f", fold, share_right)
-    return scored
+    return scored.selectExpr("name", LABEL, "fold", "probability", f"{_IS_RIGHT} = 0 AS disagrees")
 
 
 def with_threat_label(features: DataFrame, classifier: Classifier) -> DataFrame:

@@ -16,7 +16,8 @@ def threat_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threat_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the complete asteroids repeatably into 80% training and 20% test rows."""
-    return features.split_examples(read_table(spark, data_dir, "neo_records")).selectExpr("name", features.LABEL, "split")
+    examples = features.split_examples(read_table(spark, data_dir, "neo_records"))
+    return examples.selectExpr("name", features.LABEL, "split")
 
 
 def threat_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,11 @@ def threat_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.train(read_table(spark, data_dir, "neo_records"), scratch_folder(spark, "threat-model"))
 
 
+def threat_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the classifier's accuracy and ROC area on training and test asteroids, which shows any overfitting."""
+    return model.accuracy_by_split(threat_model_train(spark, data_dir))
+
+
 def threat_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the classifier on the held-out asteroids at nine thresholds."""
     return model.threshold_table(threat_model_train(spark, data_dir))

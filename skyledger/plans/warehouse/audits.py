@@ -1,12 +1,15 @@
-"""Audit the export of a news warehouse for broken links and repeated keys. A sound one gives no rows."""
+"""Audit the export of a news warehouse for broken links, repeated keys and outdated scores."""
 
 from __future__ import annotations
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.operators.audit import orphans, repeated_keys
+from skyledger.operators.joins import join_lookup
+from skyledger.operators.sentiment import SentimentScorer
 from skyledger.operators.star import FACT_ID
 from skyledger.session import run_together
 
@@ -16,7 +19,8 @@ _FACT_KEY = ("news_id", "source_id", "published_minute", "category_name")
 def orphan_facts(facts: DataFrame, details: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per distinct fact and link that points to no dimension row."""
     links = facts.select(FACT_ID, "news_id", "source_id").distinct()
-    checks = [partial(orphans, links, FACT_ID, details, "news_id"), partial(orphans, links, FACT_ID, sources, "source_id")]
+    dimensions = {"news_id": details, "source_id": sources}
+    checks = (partial(orphans, links, FACT_ID, dimension, link) for link, dimension in dimensions.items())
     return reduce(DataFrame.union, run_together(facts.sparkSession, checks))
 
 
@@ -29,3 +33,23 @@ def duplicates(facts: DataFrame, details: DataFrame, sources: DataFrame) -> Data
         "source_key": repeated_keys(sources, ["source_name"], "source_id"),
     }
     return reduce(DataFrame.union, (rows.selectExpr(f"'{rule}' AS rule", "*") for rule, rows in groups.items()))
+
+
+def score_drift(facts: DataFrame, details: DataFrame, scorer: SentimentScorer) -> DataFrame:
+    """How far stored scores are from today's, per category and month.
+
+    A stored fact keeps its score, so a change of lexicon shows in trends as a step. This tells how large it is.
+    Facts without a score or without a story are left out.
+    """
+    rescored = scorer.with_sentiment(details, "summary", "current").select("news_id", "current")
+    stored = facts.where("score IS NOT NULL").selectExpr(
+        FACT_ID, "news_id", "category_name", "trunc(published_minute, 'MONTH') AS month", "score"
+    )
+    compared = join_lookup(stored.distinct(), rescored, ["news_id"], FACT_ID, "inner", key_source=stored)
+    return compared.groupBy("category_name", "month").agg(
+        F.expr("count(*) AS facts"),
+        F.expr("avg(score) AS stored_mean"),
+        F.expr("avg(current) AS current_mean"),
+        F.expr("avg(abs(current - score)) AS mean_change"),
+        F.expr("count_if(current * score < 0) AS sign_changes"),
+    )

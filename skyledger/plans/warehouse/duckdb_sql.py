@@ -1,6 +1,6 @@
 """What the warehouse-wide queries return, stated in DuckDB SQL over the input tables."""
 
-from skyledger.functions.duckdb_sql import tag_minute
+from skyledger.functions.duckdb_sql import tag_minute, utc
 from skyledger.plans.collect import duckdb_sql as collect
 from skyledger.plans.lake.duckdb_sql import NEO_RECORD_STRUCTURE, WEATHER_STRUCTURE
 from skyledger.plans.neo import duckdb_sql as neo
@@ -71,7 +71,8 @@ COLLECT_AND_LOAD_ALL = f"""
         min(minute), max(minute)
     FROM (SELECT *, date_trunc('minute', published_ts) AS minute FROM ({collect.RECENT_ITEMS}))
     UNION ALL
-    SELECT 'weather', (SELECT count(*) FROM entries), (SELECT count(*) FROM entries WHERE {tag_minute("time_tag")} IS NULL),
+    SELECT 'weather', (SELECT count(*) FROM entries),
+        (SELECT count(*) FROM entries WHERE {tag_minute("time_tag")} IS NULL),
         count(*), min(time_tag), max(time_tag)
     FROM ({weather.star_facts(weather.readings(_LANDED_SNAPSHOTS))})
 """
@@ -98,11 +99,22 @@ WAREHOUSE_DUPLICATE_AUDIT = """
         FROM stored_news_facts GROUP BY fact_sheet_id
         UNION ALL SELECT 'fact_key', min(fact_sheet_id), max(fact_sheet_id), count(DISTINCT fact_sheet_id)
         FROM stored_news_facts GROUP BY news_id, source_id, published_minute, category_name
-        UNION ALL SELECT 'story_key', min(news_id), max(news_id), count(*) FROM stored_news_details GROUP BY title, summary
-        UNION ALL SELECT 'source_key', min(source_id), max(source_id), count(*) FROM stored_sources GROUP BY source_name)
+        UNION ALL SELECT 'story_key', min(news_id), max(news_id), count(*) FROM stored_news_details
+        GROUP BY title, summary
+        UNION ALL SELECT 'source_key', min(source_id), max(source_id), count(*) FROM stored_sources
+        GROUP BY source_name)
     WHERE copies > 1
 """
 
+NEWS_SCORE_DRIFT = f"""
+    SELECT category_name, date_trunc('month', {utc("published_minute")})::DATE AS month, count(*) AS facts,
+        avg(stored.score) AS stored_mean, avg(today.score) AS current_mean,
+        avg(abs(today.score - stored.score)) AS mean_change,
+        count(*) FILTER (sign(today.score) * sign(stored.score) = -1) AS sign_changes
+    FROM (SELECT DISTINCT * FROM stored_news_facts WHERE score IS NOT NULL) AS stored
+    JOIN ({news.with_scores("FROM stored_news_details")}) AS today USING (news_id) GROUP BY ALL
+"""
+
 TIME_DIMENSION = f"""
     SELECT *, year(minute_ts)::INT AS year, quarter(minute_ts)::INT AS quarter, month(minute_ts)::INT AS month,
         week(minute_ts)::INT AS week, day(minute_ts)::INT AS day, hour(minute_ts)::INT AS hour,

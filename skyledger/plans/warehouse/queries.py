@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.news.entries import with_entry_arrival
@@ -37,7 +35,7 @@ def warehouse_database_publish(spark: SparkSession, data_dir: str, database: Dat
 
     Without ``database`` an in-memory one inside the Spark process is used, which works in local mode only.
     """
-    database = database or Database(spark, f"jdbc:derby:memory:news-{uuid.uuid4().hex};create=true", connections=4)
+    database = database or Database.in_memory(spark)
     items = with_entry_arrival(read_spread(spark, data_dir, "news_items"))
     star = load_items(items, read_scorer(spark, data_dir), scratch_folder(spark, "warehouse"))
     publish.publish_star(star, database)
@@ -55,6 +53,12 @@ def warehouse_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicates(*(read_table(spark, data_dir, name) for name in STORED_NEWS))
 
 
+def news_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the scores of the stored news facts with what the current lexicon gives, per category and month."""
+    facts, details = (read_table(spark, data_dir, name) for name in ("stored_news_facts", "stored_news_details"))
+    return audits.score_drift(facts, details, read_scorer(spark, data_dir))
+
+
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each star's time dimension: the observed minutes with their calendar fields."""
     return reports.time_dimensions(*(read_table(spark, data_dir, name) for name in STAR_INPUTS.values()))

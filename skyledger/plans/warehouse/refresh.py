@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.sentiment import SentimentScorer
@@ -17,6 +18,7 @@ from skyledger.plans.news.star import NEWS_STAR, load_items
 from skyledger.plans.weather.feeds import FEEDS
 from skyledger.plans.weather.star import WEATHER_STAR, load_snapshots
 from skyledger.session import cached, run_together
+from skyledger.sources.landing import SnapshotKind
 
 STARS = {schema.name: schema for schema in (NEO_STAR, NEWS_STAR, WEATHER_STAR)}
 
@@ -55,26 +57,42 @@ def collect_and_load(
     scorer: SentimentScorer,
     landing: str,
     warehouse: str,
+    since: date | None = None,
 ) -> DataFrame:
-    """Run the three regular collectors, then load each star from all snapshots that its landing folder holds.
+    """Run the three regular collectors side by side, then :func:`load_landed`."""
+    spark = neo_pages.sparkSession
+    collectors = [
+        lambda: neo.collect_daily(neo_pages, landing),
+        lambda: news.collect_recent(news_pages, landing),
+        lambda: weather.collect_snapshots(weather_responses, landing),
+    ]
+    run_together(spark, collectors)
+    return load_landed(spark, scorer, landing, warehouse, since)
 
-    Returns per star the rows ``landed`` and ``rejected``, the stored ``facts``, and their first and last minute.
+
+def load_landed(
+    spark: SparkSession, scorer: SentimentScorer, landing: str, warehouse: str, since: date | None = None
+) -> DataFrame:
+    """Load the stars from the snapshots that a listing of ``landing`` finds, or from those dated ``since`` or later.
+
+    Returns per star the rows ``landed`` in these snapshots, the ``rejected`` rows in its quarantine, its ``facts``,
+    and their first and last minute.
     """
-    spark = neo_pages.sparkSession
+
+    def lines_of(*kinds: SnapshotKind) -> DataFrame:
+        listed = (kind.read(spark, landing, since) for kind in kinds)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), listed)
 
     def asteroids() -> DataFrame:
-        neo.collect_daily(neo_pages, landing)
-        star = load_records(neo.landed_records(spark, landing, neo.DAILY), warehouse)
-        return _load_figures(star, neo.DAILY.read(spark, landing), "array_size(records)")
+        lines = lines_of(neo.DAILY, neo.BACKFILL)
+        return _load_figures(load_records(neo.landed_records(lines), warehouse), lines, "array_size(records.pos)")
 
     def stories() -> DataFrame:
-        news.collect_recent(news_pages, landing)
-        star = load_items(news.landed_items(spark, landing, news.RECENT), scorer, warehouse)
-        return _load_figures(star, news.RECENT.read(spark, landing), "array_size(items)")
+        lines = lines_of(news.RECENT, news.BACKFILL)
+        return _load_figures(load_items(news.landed_items(lines), scorer, warehouse), lines, "array_size(items.pos)")
 
     def readings() -> DataFrame:
-        weather.collect_snapshots(weather_responses, landing)
-        with cached(weather.landed_snapshots(spark, landing)) as snapshots:
+        with cached(weather.landed_snapshots(lines_of(weather.DAILY))) as snapshots:
             star = load_snapshots(snapshots, warehouse)
         return _load_figures(star, snapshots, " + ".join(feed.entry_count() for feed in FEEDS))
 

@@ -28,7 +28,8 @@ def align_on_minute(snapshots: DataFrame, feeds: Sequence[Feed] = FEEDS, rules:
                index -> get(timeline, index).time_tag IS DISTINCT FROM get(timeline, index - 1).time_tag)
     """
     minutes = """
-        transform(slice(cuts, 2, array_size(cuts)), (stop, index) -> slice(timeline, cuts[index] + 1, stop - cuts[index]))
+        transform(slice(cuts, 2, array_size(cuts)),
+                  (stop, index) -> slice(timeline, cuts[index] + 1, stop - cuts[index]))
     """
     rows = (
         evaluate_once(bound, timeline=timeline)
@@ -77,7 +78,8 @@ def align_by_position(snapshots: DataFrame) -> DataFrame:
 
 def _tagged_entries(feed: Feed, feeds: Sequence[Feed], rules: ReadingRules) -> str:
     """The feed's entries as structs of the minute and one slot per feed, of which only its own is filled."""
-    readings = named_struct({"pos": "pos", **{name: rules.value(name, feed.text("entry", name)) for name in feed.fields}})
+    values = {name: rules.value(name, feed.text("entry", name)) for name in feed.fields}
+    readings = named_struct({"pos": "pos", **values})
     slots = {other.name: readings if other is feed else "NULL" for other in feeds}
     tagged = named_struct({"time_tag": tag_minute(feed.text("entry", "time_tag")), **slots})
     return f"transform({feed.entries()}, (entry, pos) -> {tagged})"

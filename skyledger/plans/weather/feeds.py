@@ -18,6 +18,7 @@ from skyledger.functions.keys import arrival
 from skyledger.functions.numbers import is_junk, round_reading, to_double
 from skyledger.functions.times import tag_minute
 from skyledger.operators.frames import aliased, evaluate_once
+from skyledger.sources.folders import write_version
 
 SNAPSHOT_COLUMNS = ("snapshot_id", "station_id", "fetched_at")
 
@@ -64,6 +65,7 @@ PLASMA = Feed("plasma", ("density", "speed", "temperature"), is_matrix=True)
 MAGNETOMETERS = Feed("magnetometers", ("he", "hp", "hn", "total"), is_matrix=False)
 PROTONS = Feed("protons", ("flux", "energy"), is_matrix=False)
 FEEDS = (MAG, PLASMA, MAGNETOMETERS, PROTONS)
+FEED_NAMES = ", ".join(f"'{feed.name}'" for feed in FEEDS)
 
 # The 13 quantities that are sampled every minute. Protons come every five minutes, in several energy bands.
 SERIES = (*MAG.fields, *PLASMA.fields, *MAGNETOMETERS.fields)
@@ -91,7 +93,7 @@ def feeds_of(series: Sequence[str]) -> list[Feed]:
 
 
 def raw_entries(snapshots: DataFrame, feed: Feed) -> DataFrame:
-    """One row per entry: ``pos``, the whole ``entry``, its ``tag_text``, the minute ``time_tag`` and its field texts."""
+    """One row per entry: ``pos``, the whole ``entry``, ``tag_text``, the minute ``time_tag`` and the field texts."""
     listed = snapshots.selectExpr(*SNAPSHOT_COLUMNS, feed.name, *feed.header_columns())
     unnested = listed.selectExpr(f"* EXCEPT ({feed.name})", f"posexplode({feed.entries()}) AS (pos, entry)")
     texts = {"tag_text": feed.text("entry", "time_tag"), **{name: feed.text("entry", name) for name in feed.fields}}
@@ -127,8 +129,12 @@ def dropped_entries(snapshots: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, map(dropped, FEEDS))
 
 
-def feed_faults(snapshots: DataFrame) -> DataFrame:
-    """One row per entry dropped for its time tag, with the whole ``entry`` as JSON, and per reading blanked as junk."""
+def quarantine_faults(snapshots: DataFrame, folder: str) -> DataFrame:
+    """Write a quarantine table to ``folder`` and return it.
+
+    It has one row per entry dropped for its time tag, with the whole ``entry`` as JSON, and one per reading blanked
+    as junk.
+    """
 
     def faults(feed: Feed) -> DataFrame:
         numeric = [name for name in feed.fields if name != "energy"]
@@ -148,4 +154,4 @@ def feed_faults(snapshots: DataFrame) -> DataFrame:
             )
         )
 
-    return reduce(DataFrame.union, map(faults, FEEDS))
+    return write_version(reduce(DataFrame.union, map(faults, FEEDS)), folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.star import Dimension
 from skyledger.plans.weather import alignment, feeds, reports, series, star
-from skyledger.session import materialize, scratch_folder
+from skyledger.session import scratch_folder
 from skyledger.sources.tables import read_spread, read_table
 
 
@@ -38,8 +38,8 @@ def dim_proton(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the entries dropped for their time tag and the readings blanked as junk to a table, and list them."""
-    faults = feeds.feed_faults(read_table(spark, data_dir, "weather_snapshots"))
-    return materialize(faults, "weather-quarantine").drop("entry")
+    snapshots = read_table(spark, data_dir, "weather_snapshots")
+    return feeds.quarantine_faults(snapshots, scratch_folder(spark, "weather-quarantine")).drop("entry")
 
 
 def weather_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:

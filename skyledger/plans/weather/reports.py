@@ -12,7 +12,17 @@ from skyledger.functions.numbers import to_double
 from skyledger.functions.times import minutes_between
 from skyledger.operators.sequences import scan_in_blocks
 from skyledger.plans.weather.alignment import align_on_minute
-from skyledger.plans.weather.feeds import FEEDS, MAG, MAGNETOMETERS, PLASMA, PROTONS, Feed, clean_readings, raw_entries
+from skyledger.plans.weather.feeds import (
+    FEEDS,
+    MAG,
+    MAGNETOMETERS,
+    PLASMA,
+    PROTONS,
+    SNAPSHOT_COLUMNS,
+    Feed,
+    clean_readings,
+    raw_entries,
+)
 from skyledger.plans.weather.series import to_long
 
 CHARTS = {
@@ -35,13 +45,11 @@ def chart_series(snapshots: DataFrame, charts: Mapping[str, Feed] = CHARTS) -> D
     """The distinct values of each chart's series, from the entries in which none of them is missing."""
 
     def values(chart: str, feed: Feed) -> DataFrame:
-        complete = clean_readings(snapshots, [feed]).selectExpr(
-            "station_id", f"'{chart}' AS chart", "time_tag", *feed.fields, f"{' + '.join(feed.fields)} AS all_fields"
-        )
-        masked = complete.selectExpr(
-            "station_id", "chart", "time_tag", *(f"IF(all_fields IS NULL, NULL, {name}) AS {name}" for name in feed.fields)
-        )
-        return to_long(masked, ["station_id", "chart", "time_tag"], feed.fields)
+        is_complete = " AND ".join(f"{name} IS NOT NULL" for name in feed.fields)
+        # A filter would be pushed down and parse every reading twice; blanked values drop out when unpivoted.
+        blanked = (f"IF({is_complete}, {name}, NULL) AS {name}" for name in feed.fields)
+        readings = clean_readings(snapshots, [feed]).selectExpr("station_id", "time_tag", *blanked)
+        return to_long(readings, ["station_id", f"'{chart}' AS chart", "time_tag"], feed.fields)
 
     rows = reduce(DataFrame.union, (values(chart, feed) for chart, feed in charts.items()))
     return rows.selectExpr("station_id", "chart", "series", "time_tag", "value").distinct()
@@ -99,8 +107,8 @@ def feed_gaps(snapshots: DataFrame) -> DataFrame:
 def storm_band_readings(snapshots: DataFrame) -> DataFrame:
     """Every unrounded ``flux`` of the storm band with its minute and arrival, repeats included."""
     entries = raw_entries(snapshots, PROTONS).where(f"energy = '{STORM_BAND}' AND time_tag IS NOT NULL")
-    flux = f"{to_double('flux')} AS flux"
-    return entries.selectExpr("station_id", "time_tag", "fetched_at", "snapshot_id", "pos", flux).where("flux IS NOT NULL")
+    readings = entries.selectExpr(*SNAPSHOT_COLUMNS, "pos", "time_tag", f"{to_double('flux')} AS flux")
+    return readings.where("flux IS NOT NULL")
 
 
 def storm_episodes(snapshots: DataFrame, min_flux: float = STORM_FLUX, max_gap_minutes: int = 30) -> DataFrame:

@@ -94,7 +94,8 @@ def lag_correlation(
     blocks = f"sequence(floor((unix_seconds(time_tag) - {reach}) / 86400), {own_block})"
     ahead = f"""
         collect_list(IF({follower} IS NULL, NULL, struct(time_tag AS later, {follower} AS y))) OVER (
-            PARTITION BY station_id, block ORDER BY unix_seconds(time_tag) RANGE BETWEEN CURRENT ROW AND {reach} FOLLOWING)
+            PARTITION BY station_id, block ORDER BY unix_seconds(time_tag)
+            RANGE BETWEEN CURRENT ROW AND {reach} FOLLOWING)
     """
     pairs = (
         minute_readings(snapshots, list(dict.fromkeys([leader, follower])))
@@ -104,7 +105,8 @@ def lag_correlation(
         .selectExpr("station_id", "time_tag", "x", "inline(ahead)")
     )
     is_defined = "count(*) >= 3 AND min(x) < max(x) AND min(y) < max(y)"
-    return pairs.groupBy("station_id", F.expr(f"CAST({minutes_between('time_tag', 'later')} AS INT) AS lag_minutes")).agg(
+    lag = f"CAST({minutes_between('time_tag', 'later')} AS INT) AS lag_minutes"
+    return pairs.groupBy("station_id", F.expr(lag)).agg(
         F.expr("count(*) AS pairs"),
         F.expr(f"IF({is_defined}, try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))), NULL) AS correlation"),
     )

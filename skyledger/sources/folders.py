@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
 _DIGITS = 10
@@ -50,6 +50,14 @@ def new_version(spark: SparkSession, folder: str, label: str = "full") -> Iterat
     file_system.create(marker, False).close()
 
 
+def write_version(table: DataFrame, folder: str) -> DataFrame:
+    """Write ``table`` as the next version in ``folder`` and read it back."""
+    spark = table.sparkSession
+    with new_version(spark, folder) as path:
+        table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,10 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 @dataclass(frozen=True)
 class SnapshotKind:
-    """The snapshots of one collector: their sub-folder, the columns that name one, and the columns of a line."""
+    """The snapshots of one collector: their sub-folder, the columns that name one, and the columns of a line.
+
+    The first name column is a date, or text that begins with one.
+    """
 
     sub_folder: str
     name_columns: Mapping[str, str]
@@ -43,9 +47,15 @@ class SnapshotKind:
         )
         return observation.get
 
-    def read(self, spark: SparkSession, landing: str) -> DataFrame:
-        """The lines of all snapshots that a listing of the folder finds, with their name columns."""
-        path, columns = f"{landing}/{self.sub_folder}", {**self.line_columns, **self.name_columns}
-        if not exists(spark, path):
+    def has_landed(self, spark: SparkSession, landing: str) -> bool:
+        """Whether this collector has written to ``landing`` before."""
+        return exists(spark, f"{landing}/{self.sub_folder}")
+
+    def read(self, spark: SparkSession, landing: str, since: date | None = None) -> DataFrame:
+        """The lines, with their name columns, of all snapshots in the folder or of those dated ``since`` or later."""
+        columns = {**self.line_columns, **self.name_columns}
+        if not self.has_landed(spark, landing):
             return empty_frame(spark, columns)
-        return spark.read.schema(to_ddl(columns)).json(path, timestampFormat=_TIME_FORMAT, mode="FAILFAST")
+        reader = spark.read.schema(to_ddl(columns))
+        lines = reader.json(f"{landing}/{self.sub_folder}", timestampFormat=_TIME_FORMAT, mode="FAILFAST")
+        return lines if since is None else lines.where(f"{next(iter(self.name_columns))} >= '{since}'")

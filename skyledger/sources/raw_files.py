@@ -1,7 +1,7 @@
 """Read folders of raw JSON documents, one document per file, as rows shaped like ``lake_files``.
 
-The layout is ``<folder>/dataset=<dataset>/collector_id=<id>/<file>``. Files are found by listing, so any name will
-do, and a job that wants one dataset reads only its folder.
+A file's path ends in ``dataset=<dataset>/collector_id=<id>/<name>``. Files are found by listing, so any name will
+do. To read one dataset only, pass its folder.
 """
 
 from __future__ import annotations
@@ -11,27 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.session import configure
 from skyledger.sources.tables import DEFAULT_BATCH_BYTES
 
-_FILE_SCHEMA = """
-    path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, dataset STRING, collector_id BIGINT
-"""
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per non-empty file. Its modification time is its ``fetched_at``, and invalid UTF-8 is a null body."""
-    return _as_lake_files(configure(spark).read.format("binaryFile").schema(_FILE_SCHEMA).load(folder))
+    return _as_lake_files(configure(spark).read.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True))
 
 
 def stream_raw_files(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """The same rows as a stream. It reads each name once, so writers must not reuse names."""
-    reader = configure(spark).readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_lake_files(reader.option("maxBytesPerTrigger", batch_bytes).load(folder))
+    reader = configure(spark).readStream.option("maxBytesPerTrigger", batch_bytes)
+    return _as_lake_files(reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True))
 
 
 def _as_lake_files(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
-        "collector_id",
-        "dataset",
+        "try_cast(regexp_extract(path, '/collector_id=([^/]*)/', 1) AS BIGINT) AS collector_id",
+        "regexp_extract(path, '/dataset=([^/]*)/', 1) AS dataset",
         "split_part(path, '/', -1) AS file_name",
         "modificationTime AS fetched_at",
         "try_validate_utf8(CAST(content AS STRING)) AS body",

@@ -38,7 +38,8 @@ def sentiment_windows(items: DataFrame, scorer: SentimentScorer, folder: str) ->
         placed = windowed.selectExpr("*", "window.start AS window_start", "trunc(window.start, 'QUARTER') AS window_quarter")
         with cached(placed) as entries:
             ledger.upsert(entries)
-            counts = ledger.read_periods_of(entries).groupBy(*_WINDOW).agg(
+            stored = ledger.read_periods_of(entries)
+            counts = stored.groupBy(*_WINDOW).agg(
                 F.expr("count(*) AS entries"),
                 F.expr("count_if(sentiment < 0) AS negative"),
                 F.expr("avg(sentiment) AS mean_sentiment"),

@@ -21,25 +21,35 @@ from skyledger.streaming.runner import drain
 
 def load_neo_documents(files: DataFrame, warehouse: str) -> Star:
     """Load asteroid documents. Missing values stay null, and approaches without a time are skipped."""
-    return _load(files, warehouse, NEO_STAR, lambda parsed: load_records(document_rows(parsed), warehouse, SCHEDULED_RULES))
+
+    def load(documents: DataFrame) -> Star:
+        return load_records(document_rows(documents), warehouse, SCHEDULED_RULES)
+
+    return _load_waiting(files, warehouse, NEO_STAR, load)
 
 
 def load_news_documents(files: DataFrame, scorer: SentimentScorer, warehouse: str) -> Star:
     """Score and load news bundles, whatever their names and categories."""
-    return _load(files, warehouse, NEWS_STAR, lambda parsed: load_items(document_rows(parsed), scorer, warehouse))
+
+    def load(documents: DataFrame) -> Star:
+        return load_items(document_rows(documents), scorer, warehouse)
+
+    return _load_waiting(files, warehouse, NEWS_STAR, load)
 
 
 def load_weather_documents(files: DataFrame, warehouse: str) -> Star:
     """Load weather documents at full precision. Where they overlap and agree they add nothing."""
-    return _load(
-        files, warehouse, WEATHER_STAR, lambda parsed: load_snapshots(document_snapshots(parsed), warehouse, FULL_PRECISION)
-    )
+
+    def load(documents: DataFrame) -> Star:
+        return load_snapshots(document_snapshots(documents), warehouse, FULL_PRECISION)
+
+    return _load_waiting(files, warehouse, WEATHER_STAR, load)
 
 
-def _load(files: DataFrame, warehouse: str, schema: StarSchema, load_documents: Callable[[DataFrame], Star]) -> Star:
+def _load_waiting(files: DataFrame, warehouse: str, schema: StarSchema, load: Callable[[DataFrame], Star]) -> Star:
     def load_batch(batch: DataFrame) -> None:
-        with cached(parse_documents(spread(batch), schema.name)) as parsed:
-            load_documents(parsed).set_aside(unreadable_documents(parsed))
+        with cached(parse_documents(spread(batch), schema.name)) as documents:
+            load(documents).set_aside(unreadable_documents(documents))
 
     drain(files.where(f"dataset = '{schema.name}'"), f"{warehouse}/{schema.name}/checkpoint", load_batch)
     return Star(files.sparkSession, warehouse, schema)

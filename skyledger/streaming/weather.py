@@ -28,11 +28,14 @@ def deduplicate_readings(snapshots: DataFrame, folder: str) -> DataFrame:
     No state is held between batches: a batch is compared with the stored readings of just the days that it covers.
     """
     columns = {"reading_id": "BINARY", **_READING, "reading_date": "DATE"}
-    table = InsertOnlyTable(snapshots.sparkSession, f"{folder}/readings", columns, ["reading_id"], "reading_date")
-    keyed = _recent_readings(snapshots).selectExpr(
-        f"{surrogate_key(*_READING)} AS reading_id", *_READING, "to_date(time_tag) AS reading_date"
-    )
-    drain(keyed, f"{folder}/checkpoint", table.upsert)
+    key = ["reading_id", "feed"]
+    table = InsertOnlyTable(snapshots.sparkSession, f"{folder}/readings", columns, key, partition="reading_date")
+
+    def append(batch: DataFrame) -> None:
+        reading_id = f"{surrogate_key(*_READING)} AS reading_id"
+        table.upsert(_recent_readings(batch).selectExpr("*", reading_id, "to_date(time_tag) AS reading_date"))
+
+    drain(snapshots, f"{folder}/checkpoint", append)
     return table.read().selectExpr(*_READING)
 
 
@@ -54,7 +57,8 @@ def latest_readings(snapshots: DataFrame, folder: str) -> DataFrame:
     board = MergeTable(snapshots.sparkSession, f"{folder}/board", columns, SERIES_KEY, {"newest": "max(newest)"})
     readings = clean_readings(snapshots, feeds_of(SERIES))
     points = to_long(readings, ["station_id", "time_tag", f"{arrival('snapshot_id', 'pos')} AS arrival"])
-    drain(points.selectExpr(*SERIES_KEY, "struct(time_tag, arrival, value) AS newest"), f"{folder}/checkpoint", board.upsert)
+    candidates = points.selectExpr(*SERIES_KEY, "struct(time_tag, arrival, value) AS newest")
+    drain(candidates, f"{folder}/checkpoint", board.upsert)
     return board.read().selectExpr(
         *SERIES_KEY, "newest.time_tag", "newest.value", "newest.arrival.origin_id AS snapshot_id"
     )

@@ -77,14 +77,18 @@ _NEWS_ITEMS = [
     entry(-9, published_at="2024-12-31T14:00:05.1234567Z"),
     entry(-10, "ab", summary="c", published_at="2024-12-30T12:00:00Z"),
     entry(-11, "a", summary="bc", published_at="2025-01-01T11:59:59.9Z"),
-    entry(-12, "Rules", summary="NOT very, very GOOD; wasn’t utterly bad. 'good' good's no...good2good <b>never</b> good"),
+    entry(
+        -12, "Rules", summary="NOT very, very GOOD; wasn’t utterly bad. 'good' good's no...good2good <b>never</b> good"
+    ),
     entry(-13, "Scripts \U0001f680", summary="宇宙 good NAÏVE naïve \U0001f680 " * 3000),
 ]
 
 _WEATHER_SNAPSHOTS = [
     snapshot(-1, -1),
     snapshot(-2, -1, mag=[], plasma=[PLASMA_HEADER], magnetometers=[], protons=[None]),
-    snapshot(-3, -1, mag=[None, [tag(0), "1"]], plasma=[["speed"], ["2"]], magnetometers=[None], protons=[proton(0, "1")]),
+    snapshot(
+        -3, -1, mag=[None, [tag(0), "1"]], plasma=[["speed"], ["2"]], magnetometers=[None], protons=[proton(0, "1")]
+    ),
     snapshot(
         -4,
         -1,
@@ -131,10 +135,16 @@ _LAKE_FILES = [
     lake_file(-1, "neo", "[] trailing text"),
     lake_file(-2, "neo", {"name": "Not a list"}),
     lake_file(-3, "neo", _LONG_DIGITS),
-    lake_file(-4, "neo", [None, 7, {}, asteroid(close_approach_data=[approach(""), approach(None)], is_sentry_object=None)]),
-    lake_file(-5, "neo", [asteroid(absolute_magnitude_h=None), asteroid(estimated_diameter={"feet": bounds("x", "1")})]),
+    lake_file(
+        -4, "neo", [None, 7, {}, asteroid(close_approach_data=[approach(""), approach(None)], is_sentry_object=None)]
+    ),
+    lake_file(
+        -5, "neo", [asteroid(absolute_magnitude_h=None), asteroid(estimated_diameter={"feet": bounds("x", "1")})]
+    ),
     lake_file(-6, "comets", []),
-    lake_file(-7, "news", {"zeta": [story(), None, "text"], "none": None, "count": 3, "alpha": [{"url": None}], "empty": []}),
+    lake_file(
+        -7, "news", {"zeta": [story(), None, "text"], "none": None, "count": 3, "alpha": [{"url": None}], "empty": []}
+    ),
     lake_file(-8, "news", {}, file_name="same.json"),
     lake_file(-9, "news", "[]", hour=1, file_name="same.json"),
     lake_file(-10, "weather", {**feeds([0, 1], "2.5049"), "plasma": [], "other": [1]}),
@@ -146,7 +156,9 @@ _NEO_PAGES = [
     response(-2, catalogue_page(3.0, asteroid("Kept"), None, asteroid(None, orbital_data={})), 1, run_id=-1, page_no=0),
     response(-3, catalogue_page(9, asteroid("Refused")), run_id=-1, page_no=0, http_status=429),
     response(-4, {"near_earth_objects": None}, run_id=-1, page_no=1),
-    response(-5, catalogue_page(9, asteroid(orbital_data=[]), asteroid(close_approach_data=None)), run_id=-1, page_no=2),
+    response(
+        -5, catalogue_page(9, asteroid(orbital_data=[]), asteroid(close_approach_data=None)), run_id=-1, page_no=2
+    ),
     *(
         response(-10 - index, catalogue_page(9, asteroid()), run_id=-1, page_no=page_no)
         for index, page_no in enumerate([-1, 3, 999, 1000, 1999, 2000])

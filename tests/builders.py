@@ -42,7 +42,9 @@ def tag(minute: int) -> str:
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A DataFrame of tuples."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+    )
 
 
 def table(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:

@@ -3,13 +3,18 @@
 import json
 from decimal import Decimal
 
-from skyledger.functions.documents import read_typed
+from skyledger.functions.documents import read_typed, with_exact_numbers
 from tests.functions.test_scalars import evaluate
 
 
+def exact_list():
+    return read_typed(with_exact_numbers("text"), "ARRAY<STRING>")
+
+
 def test_only_one_complete_value_with_the_right_top_level_is_readable(spark):
     readable = ["[]", ' \n["a"]\n ', '[{"a": 1, "a": 2}]']
-    unreadable = [None, "", "[", '["a"', "[1,]", "[NaN]", "[01]", "['a']", "[] x", "[] []", "[],[]", "[]]", "{}", '"[]"']
+    malformed = ["", "[", '["a"', "[1,]", "[NaN]", "[01]", "['a']", "[] x", "[] []", "[],[]", "[]]"]
+    unreadable = [*malformed, None, "{}", '"[]"']
     flags = evaluate(spark, f"{read_typed('text', 'ARRAY<STRING>')} IS NOT NULL", [*readable, *unreadable])
     assert flags == {**dict.fromkeys(readable, True), **dict.fromkeys(unreadable, False)}
 
@@ -18,14 +23,14 @@ def test_bare_numbers_keep_all_digits(spark):
     written = ["0.12345678901234567891", "-1.2345678901234567891E+3", "1." + "0123456789" * 5, "12", "1e-7"]
     in_text = 'said ": 1.2345678901234567891e3, [1.2345678901234567891e3] \\'
     body = f"[{json.dumps(in_text)}, {' , '.join(written)}]"
-    text, *parsed = evaluate(spark, read_typed("text", "ARRAY<STRING>"), [body])[body]
+    text, *parsed = evaluate(spark, exact_list(), [body])[body]
     assert text == in_text
     assert list(map(Decimal, parsed)) == list(map(Decimal, written))
 
 
 def test_a_long_number_at_the_end_of_a_large_document(spark):
     body = "[" + '"a\\"b", 1.5, ' * 50_000 + "1.2345678901234567891e0]"
-    last = f"element_at({read_typed('text', 'ARRAY<STRING>')}, -1)"
+    last = f"element_at({exact_list()}, -1)"
     assert evaluate(spark, last, [body]) == {body: "1.2345678901234567891e0"}
 
 

@@ -17,7 +17,8 @@ def evaluate(spark, expression, texts):
     return {text: value for _, text, value in rows(inputs.selectExpr("place", "text", f"{expression} AS value"))}
 
 
-JUNK = ["", " ", "NaN", "Infinity", "n/a", "1,25", "1d", "1f", "0x1p3", ".", "-", "1e", "1 2", "1\n", "\t1", "١", "1e15"]
+CASTABLE_JUNK = ["NaN", "Infinity", "1d", "1f", "0x1p3", "1\n", "\t1", "1e15"]
+JUNK = [*CASTABLE_JUNK, "", " ", "n/a", "1,25", ".", "-", "1e", "1 2", "١"]
 NUMBERS = ["1", "-1.50", "+.5", "5.", " 1e2 ", "1E-2", "0e50", "999999999999999.99", "0000000000000000001"]
 
 
@@ -91,7 +92,8 @@ def test_iso_week_goes_with_the_calendar_year(spark):
 
 def test_run_labels_and_cutoffs(spark):
     run_at = "timestamp(text)"
-    labels = f"array({times.observation_day(run_at, 2)}, {times.hour_label(run_at)}, string({times.lookback_cutoff(run_at, 12)}))"
+    cutoff = f"string({times.lookback_cutoff(run_at, 12)})"
+    labels = f"array({times.observation_day(run_at, 2)}, {times.hour_label(run_at)}, {cutoff})"
     assert evaluate(spark, labels, ["2024-03-01 07:30:59"]) == {
         "2024-03-01 07:30:59": ["2024-02-28", "2024-03-01T07", "2024-02-29 19:30:00"]
     }

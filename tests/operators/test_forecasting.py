@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from skyledger.operators import forecasting, timeseries
-from skyledger.operators.forecasting import ForecastSettings
 from skyledger.operators.lstm import Network
+from skyledger.operators.series_training import ForecastSettings
 from tests.builders import START, frame
 from tests.comparison import assert_same, at, rows
 
@@ -40,10 +40,11 @@ def test_gradient_equals_finite_differences(layers):
     weights = chance.normal(0, 0.5, len(network.initial_weights(0)))
     values = chance.random(1100)
     _, gradient = network.error_and_gradient(weights, values)
-    estimates = [
-        (network.error_and_gradient(weights + step, values)[0] - network.error_and_gradient(weights - step, values)[0]) / 2e-6
-        for step in 1e-6 * np.eye(len(weights))
-    ]
+
+    def error(changed):
+        return network.error_and_gradient(changed, values)[0]
+
+    estimates = [(error(weights + step) - error(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
     assert gradient == pytest.approx(estimates, rel=1e-4, abs=1e-5)
 
 
@@ -101,6 +102,12 @@ def test_backtest_beats_the_last_value_and_never_fits_held_out_points(spark, tmp
     assert list(other.predicted) == list(wave.predicted)
 
 
+def test_skill_compares_the_three_predictions(spark):
+    schema = "series STRING, actual DOUBLE, previous DOUBLE, train_mean DOUBLE, predicted DOUBLE"
+    tested = frame(spark, schema, [("a", 1.0, 3.0, 5.0, 1.5), ("a", 2.0, 1.0, 5.0, 1.0), ("b", 0.0, 0.0, 0.0, 0.0)])
+    assert rows(forecasting.skill(tested, KEYS)) == [("a", 2, 0.75, 1.5, 3.5), ("b", 1, 0, 0, 0)]
+
+
 def test_unusable_settings_are_refused():
     with pytest.raises(ValueError, match="window"):
         ForecastSettings(window=1)

@@ -1,10 +1,12 @@
 """What the collectors leave in the landing folder, and what a rerun does to it."""
 
 import json
+from datetime import date
+from decimal import Decimal
 
 from skyledger.plans.collect import neo, news, weather
-from skyledger.plans.warehouse.refresh import collect_and_load
-from tests.builders import asteroid, catalogue_page, feeds, news_page, orbit, response, story, table, weather_run
+from skyledger.plans.warehouse.refresh import collect_and_load, load_landed
+from tests.builders import asteroid, catalogue_page, feeds, hours, news_page, orbit, response, story, table, weather_run
 from tests.comparison import at, rows
 
 
@@ -26,7 +28,8 @@ def test_asteroid_snapshots_hold_whole_records_and_a_rerun_replaces_only_its_own
     unchanged = catalogue_page(2000, asteroid(orbital_data=orbit(last_observation_date="2020-01-01")))
     rerun = [response(4, unchanged, run_id=1, page_no=0), response(5, unchanged, run_id=1, page_no=1000)]
     assert neo.collect_daily(table(spark, "neo_pages", rerun), str(tmp_path), pages=range(1000)) == 0
-    assert rows(neo.landed_records(spark, str(tmp_path), neo.DAILY).select("name")) == [("Other run",), ("Second shard",)]
+    landed = neo.landed_records(neo.DAILY.read(spark, str(tmp_path)))
+    assert rows(landed.select("name")) == [("Other run",), ("Second shard",)]
 
 
 def test_a_news_snapshot_holds_all_categories_of_its_run(spark, tmp_path):
@@ -38,25 +41,27 @@ def test_a_news_snapshot_holds_all_categories_of_its_run(spark, tmp_path):
     landed = news.collect_recent(table(spark, "news_pages", pages), str(tmp_path), lookback_hours=2)
     assert landed == {"articles": 1, "blogs": 0}
     written = lines(tmp_path / "news_recent" / "snapshot_label=2025-01-01T00" / "run_id=1")
-    assert sorted((line["category"], line["hop"]) for line in written) == [("articles", 0), ("articles", 1), ("blogs", 0)]
+    assert sorted(line["category"] for line in written) == ["articles", "articles", "blogs"]
+    assert sorted(line["hop"] for line in written if line["category"] == "articles") == [0, 1]
     assert [item["value"]["featured"] for line in written for item in line["items"]] == [True]
 
 
-def test_a_later_weather_run_replaces_only_the_snapshot_of_its_station_and_day(spark, tmp_path):
+def test_only_a_later_weather_run_replaces_the_snapshot_of_its_station_and_day(spark, tmp_path):
     morning = [*weather_run(10, 1, 0, feeds([0])), *weather_run(20, 2, 0, feeds([0]))]
     landed = weather.collect_snapshots(table(spark, "weather_responses", morning), str(tmp_path))
     assert landed == {"mag": 2, "plasma": 2, "magnetometers": 2, "protons": 2}
     noon = [*weather_run(30, 1, 12, feeds([1, 2])), *weather_run(40, 2, 12, {"mag": []})]
     weather.collect_snapshots(table(spark, "weather_responses", noon), str(tmp_path))
-    snapshots = weather.landed_snapshots(spark, str(tmp_path)).select("station_id", "run_at", *feeds([]))
-    assert rows(snapshots) == [
+    weather.collect_snapshots(table(spark, "weather_responses", morning), str(tmp_path))
+    snapshots = weather.landed_snapshots(weather.DAILY.read(spark, str(tmp_path)))
+    assert rows(snapshots.select("station_id", "run_at", *feeds([]))) == [
         (1, at("2025-01-01 12:00"), *feeds([1, 2]).values()),
         (2, at("2025-01-01 00:00"), *feeds([0]).values()),
     ]
 
 
 def test_collecting_and_loading_twice_changes_nothing_and_empty_sources_count_zero(spark, tmp_path, scorer):
-    page = catalogue_page(1, asteroid(), asteroid(), asteroid(absolute_magnitude_h="?"), asteroid(absolute_magnitude_h="?"))
+    page = catalogue_page(1, *[asteroid(), asteroid(absolute_magnitude_h="?")] * 2)
     logs = (
         table(spark, "neo_pages", [response(1, page, run_id=1, page_no=0)]),
         table(spark, "news_pages", []),
@@ -69,3 +74,17 @@ def test_collecting_and_loading_twice_changes_nothing_and_empty_sources_count_ze
             ("weather", 0, 0, 0, None, None),
         ]
     assert len([path for path in (tmp_path / "warehouse").glob("*/*") if path.name != "quarantine"]) == 18
+
+
+def test_backfills_are_loaded_with_all_digits_from_a_given_date_on(spark, tmp_path, scorer):
+    body = json.dumps(catalogue_page(1, asteroid())).replace('"19.5"', "1.2345678901234567891e1")
+    pages = [
+        response(1, body, run_id=1, page_no=0),
+        response(2, catalogue_page(1, asteroid("Earlier")), run_id=2, page_no=0, run_at=hours(-1)),
+    ]
+    neo.collect_backfill(table(spark, "neo_pages", pages), str(tmp_path))
+    news.collect_backfill(table(spark, "news_pages", [news_page(1, "first", None, story(), None)]), str(tmp_path))
+    figures = load_landed(spark, scorer, str(tmp_path), str(tmp_path / "stars"), since=date(2025, 1, 1))
+    assert [row[:4] for row in rows(figures)] == [("neo", 1, 0, 2), ("news", 2, 1, 1), ("weather", 0, 0, 0)]
+    magnitudes = spark.read.parquet(str(tmp_path / "stars" / "neo" / "dim_magnitude"))
+    assert rows(magnitudes.select("magnitude")) == [(Decimal("12.345678901234567891"),)]

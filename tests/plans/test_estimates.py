@@ -90,5 +90,7 @@ def test_held_out_readings_are_predicted_better_than_by_the_mean(spark, sample_d
     tested = with_series_facts(forecast.forecast_backtest(spark, sample_dir), sample_dir)
     assert len(tested) == 50 * run_sql(sample_dir, f"FROM ({SERIES_CADENCE}) WHERE points >= 150").num_rows
     varied = tested[tested.span > 0]
-    model_error, mean_error = (((varied[name] - varied.actual).abs() / varied.span).mean() for name in ("predicted", "train_mean"))
+    model_error, mean_error = (
+        ((varied[name] - varied.actual).abs() / varied.span).mean() for name in ("predicted", "train_mean")
+    )
     assert model_error < 0.8 * mean_error

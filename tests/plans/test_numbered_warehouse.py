@@ -9,14 +9,22 @@ from tests.builders import entry, hours, table
 from tests.comparison import rows
 
 ENTRIES = [entry(1, url="new"), entry(2, news_site="Site B"), entry(3, "Landing", news_site=None), entry(4, "Landing")]
-STORED_FACT = {"fact_sheet_id": 8, "news_id": 5, "source_id": 3, "published_minute": hours(-10), "category_name": "articles"}
+STORED_FACT = {
+    "fact_sheet_id": 8,
+    "news_id": 5,
+    "source_id": 3,
+    "published_minute": hours(-10),
+    "category_name": "articles",
+}
 
 
 @pytest.fixture
 def stored(spark):
     return {
         "fact_news": table(spark, "stored_news_facts", [{**STORED_FACT, "score": 0.125}]),
-        "dim_news_detail": table(spark, "stored_news_details", [{"news_id": 5, "title": "Launch", "summary": "A good flight."}]),
+        "dim_news_detail": table(
+            spark, "stored_news_details", [{"news_id": 5, "title": "Launch", "summary": "A good flight."}]
+        ),
         "dim_source": table(spark, "stored_sources", [{"source_id": 3, "source_name": "Site A"}]),
     }
 
@@ -43,7 +51,9 @@ def test_appending_twice_adds_nothing_and_changes_no_id(spark, tmp_path, scorer,
 
 
 def test_equal_site_names_share_an_id_and_new_ones_avoid_stored_ids(spark, tmp_path, stored):
-    linked = numbered_warehouse.with_source_ids(table(spark, "news_items", ENTRIES), stored["dim_source"], str(tmp_path))
+    linked = numbered_warehouse.with_source_ids(
+        table(spark, "news_items", ENTRIES), stored["dim_source"], str(tmp_path)
+    )
     ids = dict(rows(linked.select("entry_id", "source_id")))
     assert ids[1] == ids[4] == 3
     assert len({ids[1], ids[2], ids[3]} - {None}) == 3

@@ -37,7 +37,8 @@ def test_asteroid_star_is_unchanged_by_a_reload_and_keeps_rejected_records_out(s
     ]
     load_neo(spark, tmp_path, records)
     star = verify(load_neo(spark, tmp_path, records))
-    assert rows(asteroid_facts(star).select("asteroid_name", "approach_time", "class_range", "miles", "arc_in_days")) == [
+    facts = asteroid_facts(star).select("asteroid_name", "approach_time", "class_range", "miles", "arc_in_days")
+    assert rows(facts) == [
         ("Bare", None, None, Decimal("0.248"), 0),
         ("Sample", at("1900-06-01 00:15"), "a > 1", Decimal("0.248"), 400),
         ("Sample", at("2031-11-15 10:30"), "a > 1", Decimal("0.248"), 400),
@@ -111,7 +112,9 @@ def test_verification_finds_planted_faults(spark, tmp_path):
 
 def test_orbit_types_keep_id_and_first_description_whatever_the_batch_order(spark, tmp_path):
     def merge(number):
-        classed = record(number, hour=number, orbital_data=orbit(orbit_class=orbit_class(f"name {number}", f"text {number}")))
+        classed = record(
+            number, hour=number, orbital_data=orbit(orbit_class=orbit_class(f"name {number}", f"text {number}"))
+        )
         return rows(upsert_orbit_types(table(spark, "neo_records", [classed]), str(tmp_path)))
 
     [(_, type_id, *_)] = merge(2)
@@ -120,7 +123,9 @@ def test_orbit_types_keep_id_and_first_description_whatever_the_batch_order(spar
 
 
 def test_catalogue_merges_overlapping_batches_in_any_order(spark, tmp_path):
-    old, middle, new = (record(9 - hour, hour=hour, absolute_magnitude_h=text) for hour, text in enumerate(["1", "2", None]))
+    old, middle, new = (
+        record(9 - hour, hour=hour, absolute_magnitude_h=text) for hour, text in enumerate(["1", "2", None])
+    )
     stored = StoredCatalogue(spark, str(tmp_path))
     for batch in ([new, middle], [middle, old, old], [new]):
         stored.merge(table(spark, "neo_records", batch))

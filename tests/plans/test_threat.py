@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from skyledger.operators.classifier import Classifier, NetworkSettings, Scaling
+from skyledger.operators.classifier import Scaling
 from skyledger.plans.threat import features, model, queries
 from skyledger.sources.tables import read_table, stream_table
 from skyledger.streaming.neo import score_documents
@@ -32,7 +32,7 @@ def trained(records, tmp_path_factory):
 
 def test_split_is_a_fifth_and_ignores_layout_and_copies(spark, sample_dir, records):
     split = queries.threat_split(spark, sample_dir).toPandas()
-    for group in (split, *(rows for _, rows in split.groupby("threat_level"))):
+    for group in (split, *(level for _, level in split.groupby("threat_level"))):
         assert abs((group.split == "test").sum() - len(group) / 5) <= 2 * math.sqrt(len(group))
     again = features.split_examples(records.union(records).repartition(3)).select("name", "split")
     assert rows(again) == sorted(zip(split.name, split.split))
@@ -47,10 +47,30 @@ def test_scaling_is_fitted_on_training_rows_only(spark, data_dir):
 
 def test_scaling_of_a_constant_feature_and_of_no_rows(spark):
     values = frame(spark, "constant DOUBLE, varied DOUBLE", [(0.1, 1.0), (0.1, 5.0), (0.1, 1.0), (0.1, 5.0)])
-    assert rows(values.selectExpr(*Scaling.fit(values, values.columns).z_scores()).distinct()) == [(0, -1), (0, 1)]
-    assert rows(values.selectExpr(*Scaling.fit(values.limit(0), values.columns).z_scores()).distinct()) == [(None, None)]
-    with pytest.raises(ValueError, match="no complete rows"):
-        Classifier.fit(values.limit(0), ["varied"], "constant", NetworkSettings())
+    for training, expected in ((values, [(0, -1), (0, 1)]), (values.limit(0), [(None, None)])):
+        assert rows(values.selectExpr(*Scaling.fit(training, values.columns).z_scores()).distinct()) == expected
+
+
+def test_training_on_nothing_is_undecided_and_never_supersedes_a_saved_model(spark, tmp_path):
+    incomplete = table(spark, "neo_records", [record(1, orbital_data=None)])
+    assert rows(model.train(incomplete, str(tmp_path))) == []
+    labelled = model.label_records(table(spark, "neo_records", [record(2)]), str(tmp_path))
+    assert labelled.first().probability == pytest.approx(0.5, abs=1e-3)
+    with pytest.raises(ValueError, match="no complete asteroids"):
+        model.train(incomplete, str(tmp_path))
+
+
+def test_accuracy_and_area_under_the_curve_with_ties_and_one_label(spark):
+    cases = [
+        ("test", 1, 0.9),
+        ("test", 1, 0.5),
+        ("test", 0, 0.5),
+        ("test", 0, 0.1),
+        ("test", 0, 0.7),
+        ("train", 0, 0.2),
+    ]
+    scored = frame(spark, "split STRING, threat_level INT, probability DOUBLE", cases)
+    assert rows(model.accuracy_by_split(scored)) == [("test", 5, 0.6, 0.6, 0.75), ("train", 1, 1, 1, None)]
 
 
 def test_held_out_asteroids_are_separated(trained):
@@ -66,7 +86,7 @@ def test_threshold_table_equals_counting_by_hand(trained):
     expected = []
     for percent in range(10, 100, 10):
         flagged, threat = tested.probability > percent / 100, tested.threat_level == 1
-        cells = [(flagged & threat).sum(), (flagged & ~threat).sum(), (~flagged & ~threat).sum(), (~flagged & threat).sum()]
+        cells = [cell.sum() for cell in (flagged & threat, flagged & ~threat, ~flagged & ~threat, ~flagged & threat)]
         expected.append((percent, len(scored), scored.threat_level.sum(), *cells, (flagged == threat).mean()))
     assert rows(model.threshold_table(trained[1])) == expected
 
@@ -87,7 +107,9 @@ def test_streamed_documents_are_scored_once_and_like_stored_records(spark, tmp_p
 
     add_file(tmp_path, "lake_files", [lake_file(1, "neo", [asteroid()]), lake_file(2, "neo", "[{")])
     score()
-    add_file(tmp_path, "lake_files", [lake_file(3, "neo", [asteroid(orbital_data=orbit(inclination=None)), asteroid()])])
+    add_file(
+        tmp_path, "lake_files", [lake_file(3, "neo", [asteroid(orbital_data=orbit(inclination=None)), asteroid()])]
+    )
     expected = model.label_records(table(spark, "neo_records", [record(1)]), trained[0]).first().probability
     assert rows(score().select("file_id", "pos", "probability")) == [(1, 0, expected), (3, 0, None), (3, 1, expected)]
 

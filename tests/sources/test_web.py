@@ -111,7 +111,8 @@ def test_live_backfill_fetches_the_pages_that_page_zero_announces(spark, tmp_pat
     runs = frame(spark, "run_id BIGINT, run_at TIMESTAMP", [(1, START)])
     summary = live.collect_asteroids(catalogue, HOST + "/{page_no}", runs, str(tmp_path), backfill=True)
     assert rows(summary) == [("neo", 4, 3, 1, 3, 3, 3)]
-    assert rows(neo.landed_records(spark, str(tmp_path), neo.BACKFILL).select("name")) == [("On 0",), ("On 1",), ("On 3",)]
+    landed = neo.landed_records(neo.BACKFILL.read(spark, str(tmp_path)))
+    assert rows(landed.select("name")) == [("On 0",), ("On 1",), ("On 3",)]
 
 
 def test_live_news_passes_the_cutoff_on_and_follows_the_cursor(spark, tmp_path):
@@ -121,7 +122,8 @@ def test_live_news_passes_the_cutoff_on_and_follows_the_cursor(spark, tmp_path):
     }
     runs = frame(spark, "run_id BIGINT, run_at TIMESTAMP, category STRING", [(1, START, "blogs")])
     live.collect_news(service(pages), HOST + "/{category}?since={since}", runs, str(tmp_path))
-    assert rows(news.landed_items(spark, str(tmp_path), news.RECENT).select("hop", "title")) == [(0, "One"), (1, "Two")]
+    landed = news.landed_items(news.RECENT.read(spark, str(tmp_path)))
+    assert rows(landed.select("hop", "title")) == [(0, "One"), (1, "Two")]
 
 
 def test_live_weather_lands_only_stations_whose_feeds_all_answer(spark, tmp_path):
@@ -130,4 +132,4 @@ def test_live_weather_lands_only_stations_whose_feeds_all_answer(spark, tmp_path
     urls = {feed: f"{HOST}/{{station_id}}/{feed}" for feed in feeds([])}
     runs = frame(spark, "station_id BIGINT, run_at TIMESTAMP", [(1, START), (2, START)])
     assert rows(live.collect_weather(service(pages), urls, runs, str(tmp_path))) == [("weather", 8, 7, 1, 7, 7, 8)]
-    assert rows(weather.landed_snapshots(spark, str(tmp_path)).select("station_id")) == [(1,)]
+    assert rows(weather.landed_snapshots(weather.DAILY.read(spark, str(tmp_path))).select("station_id")) == [(1,)]

@@ -115,8 +115,13 @@ def test_json_files_of_any_name_are_loaded_and_unreadable_ones_quarantined(spark
     (folder / "news-2025-01-01.json").write_text('{"articles": [')
 
     assert rows(read_raw_files(spark, str(tmp_path / "raw")).select("dataset", "collector_id")) == [("news", 7)] * 3
-    star = star_loads.load_news_documents(stream_raw_files(spark, str(tmp_path / "raw")), scorer, str(tmp_path / "stars"))
-    assert rows(news_facts(star).select("category_name", "title")) == [("articles", "Without hour"), ("briefs", "With hour")]
+    star = star_loads.load_news_documents(
+        stream_raw_files(spark, str(tmp_path / "raw")), scorer, str(tmp_path / "stars")
+    )
+    assert rows(news_facts(star).select("category_name", "title")) == [
+        ("articles", "Without hour"),
+        ("briefs", "With hour"),
+    ]
     refused = dict(rows(star.quarantine.read().select("reason", "payload")))
     assert refused.keys() == {"missing", "unreadable"}
     assert refused["unreadable"] == '{"articles": ['

@@ -10,7 +10,9 @@ from tests.comparison import assert_same, run_sql
 QUERIES = named_queries()
 
 # Distances of hundreds of millions of kilometres are compared to ten metres.
-TOLERANCES = {"neo_positions": 0.01, "neo_positions_earth_centred": 0.01, "neo_daily_ephemeris": 0.01}
+TOLERANCES = dict.fromkeys(
+    ("neo_positions", "neo_positions_earth_centred", "neo_daily_ephemeris", "neo_nearest_to_earth"), 0.01
+)
 
 # For these queries SQL states all columns but the freely chosen or learned ones, or is shared with another query.
 OTHER_STATEMENTS = {
