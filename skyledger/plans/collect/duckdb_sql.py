@@ -25,7 +25,8 @@ _LISTED_RECORDS = f"""
 
 _PAGE_TOTALS = f"""
     SELECT run_id, total::BIGINT AS total_pages
-    FROM (SELECT run_id, {decimal("(body ->> '$.page.total_pages')")} AS total FROM ({_CATALOGUE_PAGES}) WHERE page_no = 0)
+    FROM (SELECT run_id, {decimal("(body ->> '$.page.total_pages')")} AS total FROM ({_CATALOGUE_PAGES})
+        WHERE page_no = 0)
     WHERE total = trunc(total)
 """
 
@@ -84,7 +85,8 @@ NEWS_RECENT_COLLECT = f"""
 
 SURVIVING_FEEDS = f"""
     SELECT * FROM (
-        SELECT *, run_at::DATE AS snapshot_date FROM ({_first_good("weather_responses", "station_id, run_at, feed", "ARRAY")})
+        SELECT *, run_at::DATE AS snapshot_date
+        FROM ({_first_good("weather_responses", "station_id, run_at, feed", "ARRAY")})
         WHERE feed IN ('mag', 'plasma', 'magnetometers', 'protons')
         QUALIFY count(*) OVER (PARTITION BY station_id, run_at) = 4)
     QUALIFY run_at = max(run_at) OVER (PARTITION BY station_id, snapshot_date)
@@ -109,12 +111,14 @@ NEO_CRAWL_COMPLETENESS = f"""
 """
 
 NEWS_CHAIN_HEALTH = f"""
-    SELECT run_id, category, coalesce(len(seen), 0) AS pages_reached, coalesce(good, 0) - pages_reached AS pages_unreached,
+    SELECT run_id, category, coalesce(len(seen), 0) AS pages_reached,
+        coalesce(good, 0) - pages_reached AS pages_unreached,
         CASE WHEN seen IS NULL THEN 'no_start' WHEN link IS NULL THEN 'complete' WHEN link IN seen THEN 'loop'
             ELSE 'broken' END AS ending
     FROM (SELECT DISTINCT run_id, category FROM news_pages)
     LEFT JOIN (SELECT run_id, category, count(*) AS good FROM ({_NEWS_PAGES}) GROUP BY ALL) USING (run_id, category)
-    LEFT JOIN (SELECT DISTINCT ON (run_id, category) * FROM ({_REACHED_PAGES}) ORDER BY hop DESC) USING (run_id, category)
+    LEFT JOIN (SELECT DISTINCT ON (run_id, category) * FROM ({_REACHED_PAGES}) ORDER BY hop DESC)
+        USING (run_id, category)
 """
 
 WEATHER_RUN_OUTCOMES = f"""

@@ -25,7 +25,8 @@ SERIES_CADENCE = f"""
     SELECT station_id, series, count(*) AS points, max(time_tag) AS last_time,
         last(gap ORDER BY time_tag) AS last_gap_minutes, first(gap ORDER BY uses DESC, gap) AS usual_gap_minutes,
         last_time + to_minutes(last_gap_minutes) AS next_time
-    FROM (SELECT *, count(gap) OVER (PARTITION BY station_id, series, gap) AS uses FROM gaps) GROUP BY station_id, series
+    FROM (SELECT *, count(gap) OVER (PARTITION BY station_id, series, gap) AS uses FROM gaps)
+    GROUP BY station_id, series
 """
 
 MODELS_WITHOUT_LOSS = f"""

@@ -63,7 +63,8 @@ def _member_lists(dataset: str) -> str:
 _SECTIONS = f"""
     SELECT file_id, dataset, fetched_at, 'asteroids' AS section, json_array_length(body)::BIGINT AS size
     FROM ({_readable("neo")})
-    UNION ALL SELECT file_id, dataset, fetched_at, section, json_array_length(list)::BIGINT FROM ({_member_lists("news")})
+    UNION ALL SELECT file_id, dataset, fetched_at, section, json_array_length(list)::BIGINT
+    FROM ({_member_lists("news")})
     UNION ALL SELECT file_id, dataset, fetched_at, section,
         greatest(0, json_array_length(list)::BIGINT - (section IN ('mag', 'plasma'))::INT)
     FROM ({_member_lists("weather")}) WHERE section IN ('mag', 'plasma', 'magnetometers', 'protons')
@@ -88,13 +89,15 @@ DOCUMENT_ITEMS = f"""
 """
 
 DOCUMENT_SNAPSHOTS = f"""
-    SELECT file_id AS snapshot_id, collector_id AS station_id, fetched_at, unnest(from_json(body, '{WEATHER_STRUCTURE}'))
+    SELECT file_id AS snapshot_id, collector_id AS station_id, fetched_at,
+        unnest(from_json(body, '{WEATHER_STRUCTURE}'))
     FROM ({_readable("weather")})
 """
 
 LAKE_FILE_INVENTORY = f"""
     SELECT file_id, dataset, readable, coalesce(size, 0)::BIGINT AS records,
-        row_number() OVER (PARTITION BY collector_id, file_name ORDER BY fetched_at DESC, file_id DESC) = 1 AS is_current
+        row_number() OVER (PARTITION BY collector_id, file_name ORDER BY fetched_at DESC,
+            file_id DESC) = 1 AS is_current
     FROM ({_FILES}) LEFT JOIN (SELECT file_id, sum(size) AS size FROM ({_SECTIONS}) GROUP BY file_id) USING (file_id)
 """
 

@@ -181,7 +181,8 @@ _ELEMENTS = f"""
 def _located(orbits: str, mean_anomaly: str) -> str:
     """Solve Kepler's equation by Newton's method from pi, then turn the point three times."""
     return f"""
-        WITH timed AS (SELECT *, {mean_anomaly} AS angle, angle - 2 * pi() * floor(angle / (2 * pi())) AS m FROM ({orbits})),
+        WITH timed AS (SELECT *, {mean_anomaly} AS angle, angle - 2 * pi() * floor(angle / (2 * pi())) AS m
+            FROM ({orbits})),
         solved AS (
             SELECT *, list_reduce([pi() FOR step IN range(40)],
                 lambda guess, unused: guess - (guess - e * sin(guess) - m) / (1 - e * cos(guess))) AS eccentric
@@ -200,7 +201,8 @@ _SOLAR_ANOMALY = "anomaly + sqrt(1.32712442099e11 / a ** 3) * (2460676.5 + days
 _START = "2 * atan(sqrt((1 - e) / (1 + e)) * tan(anomaly / 2))"
 
 NEO_POSITIONS = f"""
-    SELECT name, record_id, x_km, y_km, z_km FROM ({_located(f"SELECT *, 0 AS days FROM ({_ELEMENTS})", _SOLAR_ANOMALY)})
+    SELECT name, record_id, x_km, y_km, z_km
+    FROM ({_located(f"SELECT *, 0 AS days FROM ({_ELEMENTS})", _SOLAR_ANOMALY)})
 """
 
 NEO_DAILY_EPHEMERIS = f"""

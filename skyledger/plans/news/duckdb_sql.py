@@ -18,7 +18,8 @@ def scored_words(entries: str) -> str:
     """One row per scored word of each distinct summary in ``entries``."""
     return rf"""
         WITH texts AS (
-            SELECT md5(summary) AS text_id, regexp_extract_all(replace(lower(summary), '’', ''''), '\pL+(''\pL+)*') AS words
+            SELECT md5(summary) AS text_id,
+                regexp_extract_all(replace(lower(summary), '’', ''''), '\pL+(''\pL+)*') AS words
             FROM (SELECT DISTINCT summary FROM ({entries}))),
         tokens AS (
             SELECT text_id, word, lag(word, 1, '') OVER text AS before, lag(word, 2, '') OVER text AS two_before
@@ -110,7 +111,8 @@ NEWS_SYNDICATED_STORIES = f"""
 """
 
 EXACT_DIMENSION_GROWTH = f"""
-    SELECT DISTINCT fetch_date, count(*) OVER today AS delivered, count(DISTINCT (title, summary)) OVER today AS stories,
+    SELECT DISTINCT fetch_date, count(*) OVER today AS delivered,
+        count(DISTINCT (title, summary)) OVER today AS stories,
         count(DISTINCT (title, summary)) OVER so_far AS stories_to_date,
         count(DISTINCT news_site) OVER so_far AS sources_to_date
     FROM (SELECT *, fetched_at::DATE AS fetch_date FROM ({valid_entries(_ITEMS)}))
@@ -121,7 +123,8 @@ MERGED_STORIES_WITHOUT_NEW_IDS = f"""
     WITH stories AS (
         SELECT title, summary, arg_max(url, arrival) AS url, arg_max(image_url, arrival) AS img_url,
             (SELECT min(news_id) FROM stored_news_details AS stored
-             WHERE coalesce(stored.title, '') = entries.title AND coalesce(stored.summary, '') = entries.summary) AS news_id
+             WHERE coalesce(stored.title, '') = entries.title
+                 AND coalesce(stored.summary, '') = entries.summary) AS news_id
         FROM ({VALID_ENTRIES}) AS entries GROUP BY title, summary)
     SELECT news_id AS stored_id, stored.title, stored.summary, stories.url, stories.img_url, 'matched' AS action
     FROM stored_news_details AS stored JOIN stories USING (news_id)
@@ -131,7 +134,8 @@ MERGED_STORIES_WITHOUT_NEW_IDS = f"""
 
 STORED_SOURCE_IDS = f"""
     SELECT entry_id, news_site AS source_name,
-        (SELECT min(source_id) FROM stored_sources AS stored WHERE coalesce(stored.source_name, '') = news_site) AS stored_id
+        (SELECT min(source_id) FROM stored_sources AS stored
+            WHERE coalesce(stored.source_name, '') = news_site) AS stored_id
     FROM ({VALID_ENTRIES})
 """
 

@@ -12,7 +12,13 @@ from skyledger.operators.sentiment import SentimentScorer
 from skyledger.schemas import NEWS_ITEM
 
 # The item member behind each text column of the warehouse.
-TEXT_COLUMNS = {"title": "title", "summary": "summary", "url": "url", "img_url": "image_url", "source_name": "news_site"}
+TEXT_COLUMNS = {
+    "title": "title",
+    "summary": "summary",
+    "url": "url",
+    "img_url": "image_url",
+    "source_name": "news_site",
+}
 
 # A story is an exact title and summary. Shuffles carry this key in place of the text.
 STORY_KEY = surrogate_key("coalesce(title, '')", "coalesce(summary, '')")

@@ -109,7 +109,8 @@ WEATHER_POSITIONAL_ALIGN = f"""
         SELECT snapshot_id, unnest(range(size))::INT AS pos, unnest(mag[2:size + 1]) AS m,
             unnest(plasma[2:size + 1]) AS p, unnest(magnetometers[:size]) AS g, unnest(protons[:size]) AS f
         FROM (SELECT *, least(coalesce(len(mag), 0) - 1, coalesce(len(plasma), 0) - 1,
-                              coalesce(len(magnetometers), 0), coalesce(len(protons), 0)) AS size FROM weather_snapshots)
+                              coalesce(len(magnetometers), 0), coalesce(len(protons), 0)) AS size
+                              FROM weather_snapshots)
         WHERE size > 0)
     SELECT snapshot_id, pos, {tag_minute("m[1]")} AS time_tag,
         coalesce({" AND ".join(f"time_tag = {tag_minute(tag)}" for tag in ("p[1]", "g.time_tag", "f.time_tag"))}, false)
@@ -170,7 +171,8 @@ WEATHER_CHART_SERIES = " UNION ".join(
 )
 
 PROTON_BAND_SERIES = f"""
-    SELECT snapshot_id, energy, row_number() OVER (PARTITION BY snapshot_id, energy ORDER BY time_tag, flux)::INT AS seq,
+    SELECT snapshot_id, energy,
+        row_number() OVER (PARTITION BY snapshot_id, energy ORDER BY time_tag, flux)::INT AS seq,
         station_id, time_tag, flux, count(*) OVER (PARTITION BY snapshot_id, energy) AS band_rows
     FROM ({WEATHER_ALIGN}) WHERE energy IS NOT NULL AND flux IS NOT NULL QUALIFY band_rows > 2
 """

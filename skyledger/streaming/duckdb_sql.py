@@ -32,15 +32,18 @@ PROTON_STREAM_ALERTS = f"""
 """
 
 NEWS_STREAM_SENTIMENT = f"""
-    SELECT time_bucket(INTERVAL 12 HOURS, published_ts) - to_hours(shift) AS window_start, category, count(*) AS entries,
+    SELECT time_bucket(INTERVAL 12 HOURS, published_ts) - to_hours(shift) AS window_start, category,
+        count(*) AS entries,
         count(*) FILTER (sentiment < 0) AS negative, avg(sentiment) AS mean_sentiment
     FROM (SELECT *, unnest([0, 12]) AS shift FROM ({news.NEWS_SENTIMENT_TREND})) GROUP BY ALL
 """
 
 NEO_STREAM_HAZARD_CHANGES = f"""
-    SELECT name, first(flag ORDER BY seen, record_id) AS first_flag, last(flag ORDER BY seen, record_id) AS current_flag,
+    SELECT name, first(flag ORDER BY seen, record_id) AS first_flag,
+        last(flag ORDER BY seen, record_id) AS current_flag,
         last(record_id ORDER BY seen, record_id) AS record_id, max(seen) FILTER (flag) AS last_hazardous_at,
         max(seen) FILTER (NOT flag) AS last_harmless_at
-    FROM (SELECT name, record_id, {utc("fetched_at")} AS seen, is_potentially_hazardous_asteroid AS flag FROM neo_records)
+    FROM (SELECT name, record_id, {utc("fetched_at")} AS seen, is_potentially_hazardous_asteroid AS flag
+        FROM neo_records)
     WHERE name IS NOT NULL AND flag IS NOT NULL GROUP BY name HAVING count(DISTINCT flag) = 2
 """

@@ -35,7 +35,9 @@ def sentiment_windows(items: DataFrame, scorer: SentimentScorer, folder: str) ->
 
     def update(batch: DataFrame) -> None:
         windowed = scored_entries(spread(batch), scorer).selectExpr("*", "window(published_ts, '24 hours', '12 hours')")
-        placed = windowed.selectExpr("*", "window.start AS window_start", "trunc(window.start, 'QUARTER') AS window_quarter")
+        placed = windowed.selectExpr(
+            "*", "window.start AS window_start", "trunc(window.start, 'QUARTER') AS window_quarter"
+        )
         with cached(placed) as entries:
             ledger.upsert(entries)
             stored = ledger.read_periods_of(entries)
