@@ -11,7 +11,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import shuffle_width
 from skyledger.operators.lstm import Network
 from skyledger.operators.series_training import REPORT_EVERY, ForecastSettings, train_networks
 from skyledger.operators.timeseries import cut_into_shards, number_points, scaled, unscaled
@@ -63,18 +62,13 @@ def forecast(models: DataFrame, keys: Sequence[str], horizon: int, seed_lag: int
     if seed_lag not in (0, 1, 2):
         raise ValueError("seed_lag must be 0, 1 or 2")
 
-    def extend(shape: np.ndarray, weights: np.ndarray, recent: np.ndarray) -> np.ndarray:
-        network = Network(*shape)
-        path = np.concatenate([recent[2 - seed_lag : len(recent) - seed_lag], np.zeros(horizon)])
-        for step in range(horizon):
-            path[step + network.inputs] = network.predict(weights, path[None, step : step + network.inputs])[0]
-        return path[network.inputs :]
-
     @F.pandas_udf("array<double>")
     def predict(shapes: pd.Series, weights: pd.Series, recents: pd.Series) -> pd.Series:
-        return pd.Series(map(extend, shapes, weights, recents), dtype=object)
+        network = Network(*shapes.iloc[0])
+        starts = np.stack(recents)[:, 2 - seed_lag :][:, : network.inputs]
+        return pd.Series(list(network.extend(np.stack(weights), starts, horizon)))
 
-    fitted = models.where("status = 'fitted'").repartition(shuffle_width(models))
+    fitted = models.where("status = 'fitted'")
     steps = fitted.withColumn("path", predict("shape", "weights", "recent")).selectExpr("*", "posexplode(path)")
     return steps.selectExpr(
         *keys,

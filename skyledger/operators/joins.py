@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay cheap when one key holds a large share of the rows, or one side is a long history."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from skyledger.operators.frames import estimated_bytes
 HOT_KEYS = 1000
 # A hot key is cut into slices of about this many rows.
 ROWS_PER_SLICE = 50_000
+# A key filter has at most this many 64-bit words, which bounds its broadcast whatever the size of the batch.
+FILTER_WORDS = 2**21
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -42,7 +44,7 @@ def join_lookup(
 
 def hot_key_slices(rows: DataFrame, on: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The hashes of the most frequent keys, null included, with the number of slices that each needs."""
-    counts = rows.groupBy(F.expr(_key_hash(on))).count().where(f"count > {rows_per_slice}")
+    counts = rows.groupBy(F.expr(f"{_key_hash(on)} AS key_hash")).count().where(f"count > {rows_per_slice}")
     hottest = counts.orderBy(F.desc("count"), "key_hash").limit(HOT_KEYS)
     return hottest.selectExpr("key_hash", f"ceil(count / {rows_per_slice}) AS slices")
 
@@ -53,7 +55,8 @@ def salted_join(
     """Shuffle join in which each hot key's rows are dealt to its slices and its lookup row is copied to all."""
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
-        with_slices = frame.selectExpr("*", _key_hash(on)).join(F.broadcast(slices), "key_hash", "left")
+        hashed = frame.selectExpr("*", f"{_key_hash(on)} AS key_hash")
+        with_slices = hashed.join(F.broadcast(slices), "key_hash", "left")
         return with_slices.selectExpr("* EXCEPT (key_hash, slices)", f"{salt} AS salt")
 
     left = salted(rows, f"pmod(xxhash64({row_id}), coalesce(slices, 1))")
@@ -61,5 +64,20 @@ def salted_join(
     return left.join(right, [*on, "salt"], how).drop("salt")
 
 
+def narrow_to_batch(history: DataFrame, batch: DataFrame, on: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """Drop, as they are scanned, most rows of a large ``history`` whose key is not in ``batch``.
+
+    Joining a day's batch with years of history would shuffle the history. Here the batch's keys set bits in a Bloom
+    filter, which lets every matching row pass and few others, so the join that follows shuffles little.
+    """
+    if fits_broadcast(history):
+        return history
+    word = f"pmod(shiftright({_key_hash(on)}, 6), {words}) AS filter_word"
+    bit = f"shiftleft(1L, CAST({_key_hash(on)} & 63 AS INT))"
+    bits = batch.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS filter_bits"))
+    probed = history.selectExpr("*", word).join(F.broadcast(bits), "filter_word")
+    return probed.where(f"(filter_bits & {bit}) != 0").drop("filter_word", "filter_bits")
+
+
 def _key_hash(on: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(on)}) AS key_hash"
+    return f"xxhash64({', '.join(on)})"

@@ -1,6 +1,7 @@
 """The arithmetic of a small stacked LSTM with a linear head, for use inside Spark tasks.
 
-All weights are one flat float32 vector. Arrays are laid out as (units, windows), so that each gate is contiguous.
+All weights are one flat float32 vector. Arrays are laid out as (units, windows), so that each gate is contiguous;
+``gates`` are the input, forget and output gate.
 """
 
 from __future__ import annotations
@@ -38,9 +39,16 @@ class Network:
         return weights.astype(np.float32)
 
     def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """The next value after each row of ``windows``."""
+        """The next value after each row of ``windows``. Both may have a leading axis, to run many models at once."""
         return self._forward(self._matrices(weights), windows)[0]
 
+    def extend(self, weights: np.ndarray, starts: np.ndarray, steps: int) -> np.ndarray:
+        """For each row of ``weights``, the ``steps`` values after its row of ``starts``, each fed back as an input."""
+        paths = np.concatenate([starts, np.zeros((len(starts), steps))], axis=1)
+        for step in range(steps):
+            paths[:, step + self.inputs] = self.predict(weights, paths[:, None, step : step + self.inputs])[:, 0]
+        return paths[:, self.inputs :]
+
     def error_and_gradient(self, weights: np.ndarray, values: np.ndarray) -> tuple[float, np.ndarray]:
         """The summed squared error over the windows of ``values`` but the last, and its gradient."""
         windows = sliding_window_view(values.astype(weights.dtype), self.inputs + 1)[:-1]
@@ -63,22 +71,22 @@ class Network:
         """Views of ``flat``: per layer, the four gates over (state, input, 1); then the head over (state, 1)."""
         views, start = [], 0
         for rows, columns in self._shapes():
-            views.append(flat[start : start + rows * columns].reshape(rows, columns))
+            views.append(flat[..., start : start + rows * columns].reshape(*flat.shape[:-1], rows, columns))
             start += rows * columns
         return views
 
     def _forward(self, matrices: list[np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+        """The predictions, the top layer's last state, and per layer and step what :meth:`_backward` needs."""
         *layers, head = matrices
-        ones = np.ones((1, len(windows)), head.dtype)
         # Scaled values lie in [0, 1]; centring and stretching them lets the gates learn in far fewer epochs.
-        signals = (4 * windows.T[:, None, :] - 2).astype(head.dtype)
-        tapes = []
+        signals = [(4 * windows[..., None, :, step] - 2).astype(head.dtype) for step in range(self.inputs)]
+        ones, tapes = np.ones_like(signals[0]), []
         for matrix in layers:
-            state = cell = np.zeros((self.units, len(windows)), head.dtype)
+            state = cell = np.zeros_like(ones).repeat(self.units, axis=-2)
             outputs, tape = [], []
             for signal in signals:
-                stacked = np.concatenate([state, signal, ones])
-                sums = (matrix @ stacked).reshape(4, self.units, -1)
+                stacked = np.concatenate([state, signal, ones], axis=-2)
+                sums = (matrix @ stacked).reshape(*state.shape[:-2], 4, self.units, -1).swapaxes(0, -3)
                 gates, candidate = 0.5 + 0.5 * np.tanh(0.5 * sums[:3]), np.tanh(sums[3])
                 earlier_cell, cell = cell, gates[0] * candidate + gates[1] * cell
                 squashed = np.tanh(cell)
@@ -87,7 +95,8 @@ class Network:
                 tape.append((stacked, gates, candidate, earlier_cell, squashed))
             signals = outputs
             tapes.append(tape)
-        return windows[:, -1] + head[0, :-1] @ signals[-1] + head[0, -1], signals[-1], tapes
+        change = head @ np.concatenate([signals[-1], ones], axis=-2)
+        return windows[..., -1] + change[..., 0, :], signals[-1], tapes
 
     def _backward(
         self,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.frames import aliased
 from skyledger.session import materialize
 
+_TOP_ROWS = 10_000
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -80,6 +81,21 @@ def with_balanced_blocks(rows: DataFrame, sort_columns: Sequence[str]) -> DataFr
     return materialize(ranges.withColumn("block", F.spark_partition_id()), "blocks")
 
 
+def slice_in_order(rows: DataFrame, order: str, start: int, size: int, top_rows: int = _TOP_ROWS) -> DataFrame:
+    """``size`` rows from ``ordinal`` ``start`` on, counted from 0 along the unique column ``order``.
+
+    Near the beginning each task keeps its own top rows. Further in these would be too many, and all are numbered.
+    """
+    if start + size <= top_rows:
+        chosen = rows.orderBy(order).offset(start).limit(size)
+        listed = chosen.selectExpr(f"sort_array(collect_list(struct({order}, * EXCEPT ({order})))) AS chosen")
+        return listed.selectExpr("posexplode(chosen)").selectExpr(f"{start}L + pos AS ordinal", "col.*")
+    blocks = with_balanced_blocks(rows, [order]).selectExpr("*", "0 AS sequence")
+    numbered = scan_in_blocks(blocks, ["sequence"], [order], "block", running={"place": "1L"})
+    chosen = numbered.where(f"place > {start} AND place <= {start + size}")
+    return chosen.selectExpr("place - 1 AS ordinal", *rows.columns).orderBy("ordinal")
+
+
 def _sort_key(order: Sequence[str]) -> str:
     """One sortable value. A lone column is left bare, which lets Spark aggregate by hashing."""
     return order[0] if len(order) == 1 else f"struct({', '.join(order)})"

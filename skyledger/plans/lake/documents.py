@@ -50,11 +50,10 @@ def document_snapshots(documents: DataFrame) -> DataFrame:
 
 def exact_decimals(records: DataFrame) -> DataFrame:
     """Each record's magnitude, eccentricity and diameter midpoints with all written digits. A missing bound is 0."""
-    midpoints = {
-        MIDPOINT_COLUMNS[unit]: decimal_midpoint(*(f"IF({bound} IS NULL, 0, {to_decimal(bound)})" for bound in bounds))
-        for unit, bounds in DIAMETER_BOUNDS.items()
-    }
-    return records.selectExpr(
+    parse = f"text -> IF(text IS NULL, 0, {to_decimal('text')})"
+    bounds = {unit: f"transform(array({low}, {high}), {parse})" for unit, (low, high) in DIAMETER_BOUNDS.items()}
+    midpoints = {MIDPOINT_COLUMNS[unit]: decimal_midpoint(f"{unit}[0]", f"{unit}[1]") for unit in bounds}
+    return evaluate_once(records, **bounds).selectExpr(
         "file_id",
         "pos",
         "name",

@@ -96,8 +96,8 @@ DOCUMENT_SNAPSHOTS = f"""
 
 LAKE_FILE_INVENTORY = f"""
     SELECT file_id, dataset, readable, coalesce(size, 0)::BIGINT AS records,
-        row_number() OVER (PARTITION BY collector_id, file_name ORDER BY fetched_at DESC,
-            file_id DESC) = 1 AS is_current
+        row_number() OVER (PARTITION BY collector_id, file_name ORDER BY fetched_at DESC, file_id DESC) = 1
+            AS is_current
     FROM ({_FILES}) LEFT JOIN (SELECT file_id, sum(size) AS size FROM ({_SECTIONS}) GROUP BY file_id) USING (file_id)
 """
 

@@ -9,7 +9,8 @@ from skyledger.functions.numbers import to_double
 from skyledger.functions.times import approach_time
 from skyledger.operators.arrival import last_per_key
 from skyledger.operators.frames import aliased
-from skyledger.operators.sequences import scan_in_blocks, with_balanced_blocks
+from skyledger.operators.joins import narrow_to_batch
+from skyledger.operators.sequences import scan_in_blocks, slice_in_order, with_balanced_blocks
 from skyledger.plans.neo.records import CLASS_FIELDS, DIAMETER_BOUNDS, accepted_records
 from skyledger.plans.neo.star import DETAIL
 from skyledger.sources.stored import InsertOnlyTable, MergeTable
@@ -61,21 +62,11 @@ def close_approaches(records: DataFrame) -> DataFrame:
 
 
 def catalogue_page(records: DataFrame, page: int, size: int) -> DataFrame:
-    """Page ``page``, from 0, of the asteroids in name order. Each task keeps only the rows up to the page's end."""
+    """Page ``page``, from 0, of the asteroids in name order, with each one's ``ordinal`` in the whole catalogue."""
     if page < 0 or size < 1:
         raise ValueError("page must be at least 0 and size at least 1")
-    current = current_records(records, magnitude="absolute_magnitude_h")
-    chosen = current.orderBy("name").offset(page * size).limit(size)
-    return (
-        chosen.agg(F.expr("sort_array(collect_list(struct(name, record_id, magnitude))) AS page"))
-        .selectExpr("posexplode(page) AS (place, asteroid)")
-        .selectExpr(
-            f"{page * size}L + place AS ordinal",
-            "asteroid.name",
-            "asteroid.record_id",
-            f"{to_double('asteroid.magnitude')} AS magnitude",
-        )
-    )
+    chosen = slice_in_order(current_records(records, magnitude="absolute_magnitude_h"), "name", page * size, size)
+    return chosen.selectExpr("ordinal", "name", "record_id", f"{to_double('magnitude')} AS magnitude")
 
 
 def orbit_history(records: DataFrame) -> DataFrame:
@@ -166,7 +157,8 @@ class StoredCatalogue:
             F.expr("max(fetched_at) AS last_seen"),
             F.expr(f"max_by({fields}, struct(fetched_at, record_id)) AS newest"),
         )
-        counts = self._ledger.read().groupBy("name").agg(F.expr("count(*) AS records"))
+        known = narrow_to_batch(self._ledger.read(), named, ["name"])
+        counts = known.groupBy("name").agg(F.expr("count(*) AS records"))
         rows = batch.join(counts, "name").selectExpr("* EXCEPT (newest)", "newest.*")
         numbers = {"magnitude": to_double("absolute_magnitude_h"), "diameter_km": diameter_midpoint("kilometers")}
         self._table.upsert(rows.selectExpr("*", *aliased(numbers)))

@@ -222,7 +222,8 @@ _EARTH = """
 
 NEO_NEAREST_TO_EARTH = f"""
     SELECT day, row_number() OVER (PARTITION BY day ORDER BY earth_km, name)::INT AS place, name, earth_km FROM (
-        SELECT day, name, sqrt((body.x_km - earth.x_km) ** 2 + (body.y_km - earth.y_km) ** 2 + body.z_km ** 2) AS earth_km
+        SELECT day, name,
+            sqrt((body.x_km - earth.x_km) ** 2 + (body.y_km - earth.y_km) ** 2 + body.z_km ** 2) AS earth_km
         FROM ({NEO_DAILY_EPHEMERIS}) AS body
         JOIN ({_located(_EARTH, _SOLAR_ANOMALY)}) AS earth ON earth.days = body.day - DATE '2025-01-01')
     QUALIFY place <= 10

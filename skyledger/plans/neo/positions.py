@@ -78,9 +78,11 @@ def earth_centred_positions(records: DataFrame, at: datetime) -> DataFrame:
 
 
 def _current_elements(records: DataFrame, **fields: str) -> DataFrame:
-    texts = f"struct({', '.join(f'orbital_data.{name}' for name in _ELEMENTS)})"
+    texts = f"array({', '.join(f'orbital_data.{name}' for name in _ELEMENTS)})"
     current = current_records(records, texts=texts, **fields)
-    return evaluate_once(current, **{name: to_double(f"texts.{name}") for name in _ELEMENTS}).drop("texts")
+    parsed = evaluate_once(current, numbers=f"transform(texts, text -> {to_double('text')})")
+    elements = (f"numbers[{index}] AS {name}" for index, name in enumerate(_ELEMENTS))
+    return parsed.selectExpr("* EXCEPT (texts, numbers)", *elements)
 
 
 def _each_day(elements: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -22,7 +22,9 @@ from skyledger.sources.folders import write_version
 _FACT_KEY = ["story_key", "source_name", "category_name", "published_minute"]
 
 
-def merge_stories(items: DataFrame, stored_details: DataFrame, folder: str) -> DataFrame:
+def merge_stories(
+    items: DataFrame, stored_details: DataFrame, folder: str, stored_facts: DataFrame | None = None
+) -> DataFrame:
     """Refresh the links of stored stories and add unseen ones.
 
     Returns the merged dimension with each row's earlier id, ``stored_id``, and the ``action`` taken on it.
@@ -42,17 +44,20 @@ def merge_stories(items: DataFrame, stored_details: DataFrame, folder: str) -> D
         "coalesce(new_img_url, img_url) AS img_url",
         "IF(new_url IS NULL, 'kept', 'matched') AS action",
     )
-    unseen = with_unused_ids(stories.where("news_id IS NULL").drop("news_id"), "story_key", stored, "news_id")
+    taken = _taken_ids("news_id", stored, stored_facts)
+    unseen = with_unused_ids(stories.where("news_id IS NULL").drop("news_id"), "story_key", taken, "news_id")
     inserted = unseen.selectExpr("news_id", "title", "summary", "url", "img_url", "'inserted' AS action")
     return write_version(earlier.unionByName(inserted, allowMissingColumns=True), f"{folder}/dim_news_detail")
 
 
-def register_sources(items: DataFrame, stored_sources: DataFrame, folder: str) -> DataFrame:
+def register_sources(
+    items: DataFrame, stored_sources: DataFrame, folder: str, stored_facts: DataFrame | None = None
+) -> DataFrame:
     """Add unknown sites. Returns the extended dimension, where ``stored_id`` is null for the added rows."""
     stored = stored_sources.selectExpr("source_id", "source_id AS stored_id", "source_name")
     names = accepted_entries(items).select("source_name").distinct()
     unknown = names.join(_source_ids(stored), "source_name", "left_anti")
-    added = with_unused_ids(unknown, "source_name", stored, "source_id")
+    added = with_unused_ids(unknown, "source_name", _taken_ids("source_id", stored, stored_facts), "source_id")
     return write_version(stored.unionByName(added, allowMissingColumns=True), f"{folder}/dim_source")
 
 
@@ -92,8 +97,8 @@ def append_facts(
         items.sparkSession,
         [
             partial(materialize, scorer.with_sentiment(absent, "summary", "score").drop("summary"), "new-facts"),
-            partial(merge_stories, items, stored_details, folder),
-            partial(register_sources, items, stored_sources, folder),
+            partial(merge_stories, items, stored_details, folder, stored_facts),
+            partial(register_sources, items, stored_sources, folder, stored_facts),
         ],
     )
     linked = join_lookup(added, _story_ids(details), ["story_key"], "entry_id")
@@ -113,6 +118,12 @@ def _stored_fact_keys(facts: DataFrame, details: DataFrame, sources: DataFrame)
     return resolved.selectExpr(*_FACT_KEY).distinct()
 
 
+def _taken_ids(id_column: str, dimension: DataFrame, facts: DataFrame | None) -> DataFrame:
+    """An id that only a fact still points to is taken as well: a new row under it would adopt that fact."""
+    ids = dimension.select(id_column)
+    return ids if facts is None else ids.union(facts.select(id_column))
+
+
 def _story_ids(details: DataFrame) -> DataFrame:
     return details.groupBy(F.expr(f"{STORY_KEY} AS story_key")).agg(F.expr("min(news_id) AS news_id"))
 

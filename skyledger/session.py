@@ -20,10 +20,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# These only save time, and most of them can be chosen only when the session starts.
+# These only save time. The last one keeps wide projections below the method size that the JVM still compiles.
 STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -67,9 +68,13 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached for the actions of a ``with`` block. Lost partitions are recomputed."""
+    """Keep ``frame`` cached for the actions of a ``with`` block. Lost partitions are recomputed.
+
+    The cache is filled first, because actions that start together would each compute it on different executors.
+    """
     frame.persist()
     try:
+        frame.count()
         yield frame
     finally:
         frame.unpersist()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import aliased, empty_frame, shuffle_width, to_ddl
-from skyledger.sources.folders import exists
+from skyledger.sources.folders import exists, glob
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -54,8 +54,9 @@ class SnapshotKind:
     def read(self, spark: SparkSession, landing: str, since: date | None = None) -> DataFrame:
         """The lines, with their name columns, of all snapshots in the folder or of those dated ``since`` or later."""
         columns = {**self.line_columns, **self.name_columns}
-        if not self.has_landed(spark, landing):
+        folder = f"{landing}/{self.sub_folder}"
+        days = [path for path in glob(spark, f"{folder}/*=*") if since is None or path.rpartition("=")[2] >= str(since)]
+        if not days:
             return empty_frame(spark, columns)
-        reader = spark.read.schema(to_ddl(columns))
-        lines = reader.json(f"{landing}/{self.sub_folder}", timestampFormat=_TIME_FORMAT, mode="FAILFAST")
-        return lines if since is None else lines.where(f"{next(iter(self.name_columns))} >= '{since}'")
+        reader = spark.read.schema(to_ddl(columns)).option("basePath", folder)
+        return reader.json(days, timestampFormat=_TIME_FORMAT, mode="FAILFAST")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import aliased, empty_frame, to_ddl
+from skyledger.operators.joins import narrow_to_batch
 from skyledger.sources.folders import committed_versions, exists, new_version
 
 
@@ -59,7 +60,8 @@ class InsertOnlyTable(_TypedTable):
         rows = self._conform(rows)
         absent = rows.dropDuplicates(list(self.key))
         if exists(self.spark, self.path):
-            absent = absent.join(self.read_periods_of(rows).select(*self.key), list(self.key), "left_anti")
+            stored_keys = narrow_to_batch(self.read_periods_of(rows).select(*self.key), rows, self.key)
+            absent = absent.join(stored_keys, list(self.key), "left_anti")
         if self.partition is None:
             absent.write.parquet(self.path, mode="append")
         else:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import spread
+from skyledger.operators.joins import narrow_to_batch
 from skyledger.operators.sentiment import SentimentScorer
 from skyledger.plans.news.entries import scored_entries
 from skyledger.session import cached
@@ -40,7 +41,7 @@ def sentiment_windows(items: DataFrame, scorer: SentimentScorer, folder: str) ->
         )
         with cached(placed) as entries:
             ledger.upsert(entries)
-            stored = ledger.read_periods_of(entries)
+            stored = narrow_to_batch(ledger.read_periods_of(entries), entries, list(_WINDOW))
             counts = stored.groupBy(*_WINDOW).agg(
                 F.expr("count(*) AS entries"),
                 F.expr("count_if(sentiment < 0) AS negative"),

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from skyledger.operators.sequences import scan_in_blocks, with_balanced_blocks
+from skyledger.operators.sequences import scan_in_blocks, slice_in_order, with_balanced_blocks
 from tests.builders import frame
 from tests.comparison import assert_same, rows
 
@@ -48,3 +48,10 @@ def test_balanced_blocks_split_a_hot_key(spark, sequences):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(size for _, size in rows(blocked.groupBy("block").count())) < 150
     assert_same(scan(blocked, "block").drop("block"), plain_windows(sequences))
+
+
+@pytest.mark.parametrize("top_rows", [1000, 0], ids=["top rows", "numbering all"])
+def test_a_slice_is_in_order_and_stops_at_the_last_row(spark, top_rows):
+    shuffled = spark.range(100).selectExpr("id * 37 % 100 * 2 AS step", "id * 37 % 100 AS expected")
+    chosen = slice_in_order(shuffled, "step", start=95, size=10, top_rows=top_rows)
+    assert list(map(tuple, chosen.collect())) == [(ordinal, 2 * ordinal, ordinal) for ordinal in range(95, 100)]

@@ -57,3 +57,10 @@ def test_equal_site_names_share_an_id_and_new_ones_avoid_stored_ids(spark, tmp_p
     ids = dict(rows(linked.select("entry_id", "source_id")))
     assert ids[1] == ids[4] == 3
     assert len({ids[1], ids[2], ids[3]} - {None}) == 3
+
+
+def test_a_new_story_never_takes_an_id_that_an_orphaned_fact_points_to(spark, tmp_path, stored):
+    orphans = spark.range(6, 5000).selectExpr("id AS news_id")
+    items = table(spark, "news_items", ENTRIES)
+    merged = numbered_warehouse.merge_stories(items, stored["dim_news_detail"], str(tmp_path), orphans)
+    assert rows(merged.selectExpr("action", "news_id >= 5000")) == [("inserted", True), ("matched", False)]
