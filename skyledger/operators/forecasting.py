@@ -30,8 +30,6 @@ def fit_models(points: DataFrame, keys: Sequence[str], settings: ForecastSetting
     shards = materialize(cut_into_shards(points, keys, window, settings.shard_windows), "series-shards")
     shards = shards.selectExpr("*", f"greatest(length - {window}, 0) AS windows")
     trained = train_networks(shards.where("windows > 0"), keys, settings)
-    targets = f"explode(slice(values, {window}, greatest(array_size(values) - {window}, 0))) AS target"
-    baselines = shards.selectExpr(*keys, targets).groupBy(*keys).agg(F.expr("var_pop(target) AS baseline_loss"))
     series = shards.where("shard = last_shard").selectExpr(
         *keys,
         "windows",
@@ -45,7 +43,7 @@ def fit_models(points: DataFrame, keys: Sequence[str], settings: ForecastSetting
         "last_value",
     )
     # Weights can be far larger than the points that Spark estimates their size from, so they are never broadcast.
-    models = series.join(baselines, keys, "left").join(trained.hint("merge"), keys, "left")
+    models = series.join(trained.hint("merge"), keys, "left")
     return _store_and_report(models, folder, settings.epochs)
 
 

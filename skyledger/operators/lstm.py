@@ -24,18 +24,21 @@ _CHUNK_WINDOWS = 1024
 class Network:
     """``layers`` LSTM layers of ``units`` cells that read ``inputs`` values and predict the next one.
 
-    The head gives the change from the last input, so training starts from "nothing changes" and improves on that.
+    The head also sees the last input, so training can start from the best straight line through it and improve on that.
     """
 
     inputs: int
     units: int
     layers: int
 
-    def initial_weights(self, seed: int) -> np.ndarray:
-        """Small random weights for the layers, and zeros for the head."""
+    def initial_weights(self, seed: int, slope: float = 1.0, intercept: float = 0.0) -> np.ndarray:
+        """Small random weights, with a head that is close to the given line through the last input.
+
+        Exactly on the best line the gradient would be rounding noise, which Adam scales up to a full step.
+        """
         size = sum(rows * columns for rows, columns in self._shapes())
         weights = np.random.default_rng(seed).uniform(-1, 1, size) / np.sqrt(self.units)
-        weights[-self.units - 1 :] = 0
+        weights[-self.units - 2 :] = [*weights[-self.units - 2 : -2] / 20, slope, intercept]
         return weights.astype(np.float32)
 
     def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -65,10 +68,10 @@ class Network:
 
     def _shapes(self) -> list[tuple[int, int]]:
         widths = [1] + [self.units] * (self.layers - 1)
-        return [*((4 * self.units, self.units + width + 1) for width in widths), (1, self.units + 1)]
+        return [*((4 * self.units, self.units + width + 1) for width in widths), (1, self.units + 2)]
 
     def _matrices(self, flat: np.ndarray) -> list[np.ndarray]:
-        """Views of ``flat``: per layer, the four gates over (state, input, 1); then the head over (state, 1)."""
+        """Views of ``flat``: per layer, the four gates over (state, input, 1); then the head over the same."""
         views, start = [], 0
         for rows, columns in self._shapes():
             views.append(flat[..., start : start + rows * columns].reshape(*flat.shape[:-1], rows, columns))
@@ -76,7 +79,7 @@ class Network:
         return views
 
     def _forward(self, matrices: list[np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-        """The predictions, the top layer's last state, and per layer and step what :meth:`_backward` needs."""
+        """The predictions, the input of the head, and per layer and step what :meth:`_backward` needs."""
         *layers, head = matrices
         # Scaled values lie in [0, 1]; centring and stretching them lets the gates learn in far fewer epochs.
         signals = [(4 * windows[..., None, :, step] - 2).astype(head.dtype) for step in range(self.inputs)]
@@ -95,8 +98,8 @@ class Network:
                 tape.append((stacked, gates, candidate, earlier_cell, squashed))
             signals = outputs
             tapes.append(tape)
-        change = head @ np.concatenate([signals[-1], ones], axis=-2)
-        return windows[..., -1] + change[..., 0, :], signals[-1], tapes
+        top = np.concatenate([signals[-1], windows[..., None, :, -1], ones], axis=-2)
+        return (head @ top)[..., 0, :], top, tapes
 
     def _backward(
         self,
@@ -107,8 +110,8 @@ class Network:
         tapes: list,
     ) -> None:
         """Add to ``gradients`` what the derivative ``d_output`` of the predictions gives, back through time."""
-        gradients[-1][0] += np.append(top @ d_output, d_output.sum())
-        from_above = [0.0] * (self.inputs - 1) + [np.outer(matrices[-1][0, :-1], d_output)]
+        gradients[-1][0] += top @ d_output
+        from_above = [0.0] * (self.inputs - 1) + [np.outer(matrices[-1][0, : self.units], d_output)]
         for layer in reversed(range(self.layers)):
             d_state = d_cell = 0.0
             for step in reversed(range(self.inputs)):
@@ -134,7 +137,6 @@ def adam_step(state: np.ndarray, gradient: np.ndarray, epoch: int, learning_rate
     return np.stack([weights - learning_rate * step, mean, square])
 
 
-def initial_state(network: Network, seed: int) -> np.ndarray:
+def initial_state(weights: np.ndarray) -> np.ndarray:
     """The ``state`` that :func:`adam_step` starts from."""
-    weights = network.initial_weights(seed)
     return np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])

@@ -47,22 +47,38 @@ class ForecastSettings:
 
 
 def train_networks(shards: DataFrame, keys: list[str], settings: ForecastSettings) -> DataFrame:
-    """Per series: the ``weights``, their ``loss``, and the ``loss_history`` of every tenth epoch.
+    """Per series: ``weights``, their ``loss``, the ``loss_history`` of every tenth epoch, and ``baseline_loss``.
 
-    ``shards`` is a stored table of the series that have ``windows``.
+    ``shards`` is a stored table of the series that have ``windows``. The baseline is to predict the mean target.
     """
-    trained = _train_within_tasks(shards.where("last_shard = 0"), keys, settings)
+    first_shards = shards.where("shard = 0").join(_straight_lines(shards, keys, settings.window), keys)
+    trained = _train_within_tasks(first_shards.where("last_shard = 0"), keys, settings)
     long_shards = shards.where("last_shard > 0")
     if long_shards.isEmpty():
         return trained
-    return trained.unionByName(_train_across_tasks(long_shards, keys, settings))
+    return trained.unionByName(_train_across_tasks(first_shards.where("last_shard > 0"), long_shards, keys, settings))
+
+
+def _straight_lines(shards: DataFrame, keys: list[str], window: int) -> DataFrame:
+    """Each series' ``line``: the least-squares slope, kept within [0, 1], and intercept from last input to target."""
+    count = f"array_size(values) - {window}"
+    pairs = f"inline(arrays_zip(slice(values, {window - 1}, {count}), slice(values, {window}, {count})))"
+    slope = "least(greatest(regr_slope(target, previous), 0D), 1D)"
+    return (
+        shards.selectExpr(*keys, f"{pairs} AS (previous, target)")
+        .groupBy(*keys)
+        .agg(
+            F.expr("var_pop(target) AS baseline_loss"),
+            F.expr(f"array({slope}, avg(target) - {slope} * avg(previous)) AS line"),
+        )
+    )
 
 
 def _train_within_tasks(shards: DataFrame, keys: list[str], settings: ForecastSettings) -> DataFrame:
     network, epochs, rate, seed = settings.network, settings.epochs, settings.learning_rate, settings.seed
 
-    def train_one(values: np.ndarray, windows: int) -> tuple[np.ndarray, float, list[float]]:
-        state, losses = initial_state(network, seed), []
+    def train_one(values: np.ndarray, windows: int, line: np.ndarray) -> tuple[np.ndarray, float, list[float]]:
+        state, losses = initial_state(network.initial_weights(seed, *line)), []
         for epoch in range(1, epochs + 1):
             error, gradient = network.error_and_gradient(state[0], values)
             state = adam_step(state, gradient / windows, epoch, rate)
@@ -71,20 +87,22 @@ def _train_within_tasks(shards: DataFrame, keys: list[str], settings: ForecastSe
         return state[0], final_loss, losses[REPORT_EVERY - 1 :: REPORT_EVERY]
 
     @F.pandas_udf("weights array<float>, loss double, loss_history array<double>")
-    def train(values: pd.Series, windows: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(train_one, values, windows), columns=["weights", "loss", "loss_history"])
+    def train(values: pd.Series, windows: pd.Series, lines: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(train_one, values, windows, lines), columns=["weights", "loss", "loss_history"])
 
-    dealt = shards.select(*keys, "values", "windows").repartition(shuffle_width(shards))
-    return dealt.withColumn("model", train("values", "windows")).selectExpr(*keys, "model.*")
+    dealt = shards.repartition(shuffle_width(shards))
+    return dealt.withColumn("model", train("values", "windows", "line")).selectExpr(*keys, "baseline_loss", "model.*")
 
 
-def _train_across_tasks(shards: DataFrame, keys: list[str], settings: ForecastSettings) -> DataFrame:
+def _train_across_tasks(
+    first_shards: DataFrame, shards: DataFrame, keys: list[str], settings: ForecastSettings
+) -> DataFrame:
     """Each epoch's ``state``, the weights and Adam's moments, is stored, so a lost executor costs part of one epoch."""
     network, rate, seed = settings.network, settings.learning_rate, settings.seed
 
     @F.pandas_udf("array<array<float>>")
-    def start(windows: pd.Series) -> pd.Series:
-        return pd.Series([list(initial_state(network, seed))] * len(windows), dtype=object)
+    def start(lines: pd.Series) -> pd.Series:
+        return pd.Series((list(initial_state(network.initial_weights(seed, *line))) for line in lines), dtype=object)
 
     @F.pandas_udf("array<array<float>>")
     def descend(states: pd.Series, gradients: pd.Series, epochs: pd.Series) -> pd.Series:
@@ -94,11 +112,12 @@ def _train_across_tasks(shards: DataFrame, keys: list[str], settings: ForecastSe
         )
         return pd.Series(stepped, dtype=object)
 
-    models = shards.where("shard = 0").select(
+    models = first_shards.select(
         *keys,
+        "baseline_loss",
         F.expr(f"least(last_shard, {_LANES - 1}) AS last_lane"),
         F.expr("CAST(array() AS ARRAY<DOUBLE>) AS loss_history"),
-        start("windows").alias("state"),
+        start("line").alias("state"),
     )
     dealt = shards.selectExpr(*keys, f"shard % {_LANES} AS lane", "windows", "values")
     with cached(dealt.repartition(shuffle_width(shards), *keys, "lane")) as lanes:
@@ -109,7 +128,8 @@ def _train_across_tasks(shards: DataFrame, keys: list[str], settings: ForecastSe
                 stepped = stepped.withColumn("loss_history", F.expr("array_append(loss_history, loss)"))
             models = materialize(stepped.drop("loss", "gradient"), "series-weights")
         final = _with_loss_and_gradient(models, lanes, keys, network)
-        return materialize(final.selectExpr(*keys, "state[0] AS weights", "loss", "loss_history"), "series-weights")
+        trained = final.selectExpr(*keys, "baseline_loss", "state[0] AS weights", "loss", "loss_history")
+        return materialize(trained, "series-weights")
 
 
 def _with_loss_and_gradient(models: DataFrame, lanes: DataFrame, keys: list[str], network: Network) -> DataFrame:

@@ -29,7 +29,9 @@ def points(spark, **series):
 @pytest.fixture(scope="module")
 def models(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("models"))
-    series = points(spark, wave=5 + 3 * WAVE[:240], constant=[2.5] * 30, eleven=range(11), ten=range(10), one=[4])
+    short = {"eleven": range(11), "ten": range(10), "one": [4]}
+    noise = np.random.default_rng(0).normal(size=300)
+    series = points(spark, wave=5 + 3 * WAVE[:240], constant=[2.5] * 30, noise=noise, **short)
     forecasting.fit_models(series, KEYS, SETTINGS, folder)
     return forecasting.load_models(spark, folder)
 
@@ -58,6 +60,7 @@ def test_series_without_a_window_are_reported_as_too_short(models):
     assert rows(models.selectExpr("series", "windows", "status", "loss IS NULL")) == [
         ("constant", 20, "fitted", False),
         ("eleven", 1, "fitted", False),
+        ("noise", 290, "fitted", False),
         ("one", 0, "too_short", True),
         ("ten", 0, "too_short", True),
         ("wave", 230, "fitted", False),
@@ -66,13 +69,18 @@ def test_series_without_a_window_are_reported_as_too_short(models):
 
 def test_forecast_continues_a_wave_and_keeps_a_constant(models):
     steps = forecasting.forecast(models, KEYS, horizon=20).toPandas().sort_values("step")
-    assert set(steps.series) == {"wave", "constant", "eleven"}
+    assert set(steps.series) == {"wave", "constant", "eleven", "noise"}
     assert set(steps[steps.series == "constant"].forecast) == {2.5}
     wave = steps[steps.series == "wave"]
     assert wave.forecast.to_numpy() == pytest.approx(5 + 3 * WAVE[240:], abs=0.5)
     assert list(wave.time_tag) == [at("2025-01-01") + timedelta(minutes=10 * place) for place in range(240, 260)]
 
 
+def test_pure_noise_is_forecast_as_its_mean(models):
+    steps = forecasting.forecast(models, KEYS, horizon=50).where("series = 'noise' AND step > 20").toPandas()
+    assert abs(steps.forecast.mean()) < 0.5
+
+
 def test_a_seed_lag_predicts_points_already_seen(models):
     first = forecasting.forecast(models, KEYS, horizon=1, seed_lag=2).where("series = 'wave'").first()
     assert first.forecast == pytest.approx(5 + 3 * WAVE[238], abs=0.1)
