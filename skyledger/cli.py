@@ -27,25 +27,24 @@ from skyledger.plans.neo.records import with_record_arrival
 from skyledger.plans.neo.star import load_records
 from skyledger.plans.news.entries import with_entry_arrival
 from skyledger.plans.news.numbered_warehouse import append_facts
-from skyledger.plans.news.queries import read_scorer
 from skyledger.plans.news.star import load_items
 from skyledger.plans.threat import model
 from skyledger.plans.warehouse import publish, refresh
-from skyledger.plans.warehouse.queries import RESPONSE_LOGS, STAR_INPUTS, STORED_NEWS
 from skyledger.plans.weather.feeds import FEEDS
 from skyledger.plans.weather.series import SERIES_KEY, long_series
 from skyledger.plans.weather.star import load_snapshots
+from skyledger.schemas import RESPONSE_LOGS, STAR_INPUTS, STORED_NEWS
 from skyledger.session import build_session
 from skyledger.sources.database import Database
 from skyledger.sources.raw_files import stream_raw_files
-from skyledger.sources.tables import read_spread, read_table, stream_table
+from skyledger.sources.tables import read_scorer, read_spread, read_table, stream_table
 from skyledger.sources.web import WebService
 from skyledger.streaming import neo as neo_streams
 from skyledger.streaming import news as news_streams
 from skyledger.streaming import star_loads
 from skyledger.streaming import weather as weather_streams
 
-Job = Callable[[SparkSession, argparse.Namespace], "DataFrame | None"]
+Job = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 Option = tuple[str, dict[str, Any]]
 
 _COMMANDS: dict[str, tuple[Job, Sequence[Option]]] = {}
@@ -96,9 +95,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and function.__annotations__["return"] == "DataFrame"
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 _SCALING_SCHEMA = "place INT, feature STRING, mean DOUBLE, scale DOUBLE"
 _REPORT_EVERY = 100
-_MIN_ROWS_PER_TASK = 1200
+_MIN_ROWS_PER_TASK = 8000
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,7 @@ class Scaling:
             f"({place}, '{name}', {double_literal(mean)}, {double_literal(scale)})"
             for place, (name, mean, scale) in enumerate(zip(self.features, self.means, self.scales))
         )
-        table = spark.range(1).selectExpr(f"inline(array({values})) AS (place, feature, mean, scale)")
-        table.write.parquet(path)
+        spark.sql(f"SELECT inline(array({values})) AS (place, feature, mean, scale)").write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scaling:

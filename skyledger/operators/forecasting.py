@@ -39,7 +39,7 @@ def fit_models(points: DataFrame, keys: Sequence[str], settings: ForecastSetting
         f"array({window - 1}, {settings.units}, {settings.layers}) AS shape",
         f"slice(values, {-window - 1}, {window + 1}) AS recent",
         "element_at(times, -1) AS last_time",
-        "unix_seconds(element_at(times, -1)) - unix_seconds(try_element_at(times, -2)) AS last_gap_seconds",
+        "element_at(times, -1) - try_element_at(times, -2) AS last_gap",
         "last_value",
     )
     # Weights can be far larger than the points that Spark estimates their size from, so they are never broadcast.
@@ -55,7 +55,8 @@ def load_models(spark: SparkSession, folder: str) -> DataFrame:
 def forecast(models: DataFrame, keys: Sequence[str], horizon: int, seed_lag: int = 0) -> DataFrame:
     """Predict ``horizon`` steps per fitted series, feeding each prediction back, spaced by the series' last gap.
 
-    The first inputs are the latest points, or with ``seed_lag`` 1 or 2 those that end so many points earlier.
+    The first inputs are the latest points, or with ``seed_lag`` 1 or 2 those that end so many points earlier. A time
+    beyond what a timestamp holds, which one absurd time tag can cause, is null and does not stop the other series.
     """
     if seed_lag not in (0, 1, 2):
         raise ValueError("seed_lag must be 0, 1 or 2")
@@ -71,7 +72,7 @@ def forecast(models: DataFrame, keys: Sequence[str], horizon: int, seed_lag: int
     return steps.selectExpr(
         *keys,
         "pos + 1 AS step",
-        "timestampadd(SECOND, (pos + 1) * last_gap_seconds, last_time) AS time_tag",
+        "try_add(last_time, try_multiply(last_gap, pos + 1)) AS time_tag",
         "last_value",
         f"{unscaled('col')} AS forecast",
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import estimated_bytes
+from skyledger.operators.frames import estimated_bytes, shuffle_width
 
 # Only this many of the most frequent keys are salted. Any other key holds at most 1/HOT_KEYS of the rows.
 HOT_KEYS = 1000
@@ -46,7 +46,9 @@ def hot_key_slices(rows: DataFrame, on: Sequence[str], rows_per_slice: int = ROW
     """The hashes of the most frequent keys, null included, with the number of slices that each needs."""
     counts = rows.groupBy(F.expr(f"{_key_hash(on)} AS key_hash")).count().where(f"count > {rows_per_slice}")
     hottest = counts.orderBy(F.desc("count"), "key_hash").limit(HOT_KEYS)
-    return hottest.selectExpr("key_hash", f"ceil(count / {rows_per_slice}) AS slices")
+    # With several slices in every shuffle partition a key is spread evenly; more would only add lookup copies.
+    slices = f"least(ceil(count / {rows_per_slice}), {8 * shuffle_width(rows)}) AS slices"
+    return hottest.selectExpr("key_hash", slices)
 
 
 def salted_join(
@@ -64,18 +66,17 @@ def salted_join(
     return left.join(right, [*on, "salt"], how).drop("salt")
 
 
-def narrow_to_batch(history: DataFrame, batch: DataFrame, on: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
-    """Drop, as they are scanned, most rows of a large ``history`` whose key is not in ``batch``.
+def narrow_to_batch(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Prepare ``history`` for a join with ``batch``, so that years of it are not shuffled to meet one day's rows."""
+    return history if fits_broadcast(history) else keep_likely_matches(history, batch, on)
 
-    Joining a day's batch with years of history would shuffle the history. Here the batch's keys set bits in a Bloom
-    filter, which lets every matching row pass and few others, so the join that follows shuffles little.
-    """
-    if fits_broadcast(history):
-        return history
+
+def keep_likely_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """Without shuffling ``rows``, keep all whose key is in ``wanted`` and few others: a Bloom filter of fixed size."""
     word = f"pmod(shiftright({_key_hash(on)}, 6), {words}) AS filter_word"
     bit = f"shiftleft(1L, CAST({_key_hash(on)} & 63 AS INT))"
-    bits = batch.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS filter_bits"))
-    probed = history.selectExpr("*", word).join(F.broadcast(bits), "filter_word")
+    bits = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS filter_bits"))
+    probed = rows.selectExpr("*", word).join(F.broadcast(bits), "filter_word")
     return probed.where(f"(filter_bits & {bit}) != 0").drop("filter_word", "filter_bits")
 
 

@@ -1,4 +1,4 @@
-"""Scaling, windowing and cadence of many minute series at once.
+"""Scaling, windowing, runs and cadence of many minute series at once.
 
 ``points`` has the columns in ``keys``, ``time_tag`` and ``value``, with one row per series and minute. Series are
 scanned a day at a time, so their length does not matter.
@@ -15,7 +15,6 @@ from skyledger.functions.times import minutes_between
 from skyledger.operators.sequences import scan_in_blocks
 
 _DAY = "to_date(time_tag)"
-_EXTREMES = {"min_value": ("min", "value"), "max_value": ("max", "value")}
 
 
 def scaled(value: str) -> str:
@@ -30,14 +29,14 @@ def unscaled(value: str) -> str:
 
 def minmax_scale(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each series' ``min_value`` and ``max_value``, and the point's ``scaled`` value in [0, 1]."""
-    bounded = scan_in_blocks(points, keys, ["time_tag"], _DAY, totals=_EXTREMES)
+    extremes = {"min_value": ("min", "value"), "max_value": ("max", "value")}
+    bounded = scan_in_blocks(points, keys, ["time_tag"], _DAY, totals=extremes)
     return bounded.selectExpr("*", f"{scaled('value')} AS scaled")
 
 
 def number_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each point's ``place`` in time order, from 1, and its series' ``length``, ``min_value`` and ``max_value``."""
-    totals = {"length": ("sum", "1L"), **_EXTREMES}
-    return scan_in_blocks(points, keys, ["time_tag"], _DAY, running={"place": "1L"}, totals=totals)
+    """Add each point's ``place`` in time order, from 1, and its series' ``length``."""
+    return scan_in_blocks(points, keys, ["time_tag"], _DAY, running={"place": "1L"}, totals={"length": ("sum", "1L")})
 
 
 def cut_into_shards(points: DataFrame, keys: Sequence[str], window: int, shard_windows: int) -> DataFrame:
@@ -46,14 +45,31 @@ def cut_into_shards(points: DataFrame, keys: Sequence[str], window: int, shard_w
     Window k holds points k to k + ``window`` - 1, and the one that ends at a series' last point is not used.
     Consecutive shards share ``window`` points, so this also holds for each shard. A short series has one shard.
     """
+    days = points.groupBy(*keys, F.expr(f"{_DAY} AS day")).agg(
+        F.expr("sort_array(collect_list(struct(time_tag, value))) AS points")
+    )
+    placed = scan_in_blocks(
+        days,
+        keys,
+        ["day"],
+        "trunc(day, 'MONTH')",
+        running={"stop": "array_size(points)"},
+        totals={
+            "length": ("sum", "array_size(points)"),
+            "min_value": ("min", "array_min(points.value)"),
+            "max_value": ("max", "array_max(points.value)"),
+        },
+    )
+    # A day holds the points from ``start`` to before ``stop`` of its series, and gives a piece to each shard there.
     last_shard = f"greatest(length - {window} - 1, 0) DIV {shard_windows}"
-    earliest = f"greatest(place - 1 - {window}, 0) DIV {shard_windows}"
-    shards = f"sequence({earliest}, least((place - 1) DIV {shard_windows}, {last_shard}))"
+    earliest, latest = f"greatest(start - {window}, 0) DIV {shard_windows}", f"(stop - 1) DIV {shard_windows}"
+    in_shard = f"start + index - shard * {shard_windows} BETWEEN 0 AND {shard_windows + window - 1}"
     return (
-        number_points(points, keys)
-        .selectExpr("*", f"explode({shards}) AS shard")
+        placed.selectExpr("*", "stop - array_size(points) AS start")
+        .selectExpr("*", f"explode(sequence({earliest}, least({latest}, {last_shard}))) AS shard")
+        .selectExpr("*", f"filter(points, (point, index) -> {in_shard}) AS piece")
         .groupBy(*keys, "length", "min_value", "max_value", "shard")
-        .agg(F.expr("sort_array(collect_list(struct(time_tag, value))) AS points"))
+        .agg(F.expr("flatten(sort_array(collect_list(struct(day, piece))).piece) AS points"))
         .selectExpr(
             "* EXCEPT (points)",
             f"{last_shard} AS last_shard",
@@ -76,6 +92,16 @@ def training_windows(points: DataFrame, keys: Sequence[str], window: int = 10, s
     return cut_into_shards(points, keys, window, shard_windows).selectExpr(*keys, f"inline({windows})")
 
 
+def constant_runs(points: DataFrame, keys: Sequence[str], min_points: int) -> DataFrame:
+    """The maximal runs of at least ``min_points`` consecutive points that all have the same ``value``."""
+    compared = scan_in_blocks(points, keys, ["time_tag"], _DAY, previous={"before": "value"})
+    numbered = scan_in_blocks(compared, keys, ["time_tag"], _DAY, running={"run": "IF(value = before, 0L, 1L)"})
+    runs = numbered.groupBy(*keys, "run", "value").agg(
+        F.expr("min(time_tag) AS start_time"), F.expr("max(time_tag) AS end_time"), F.expr("count(*) AS points")
+    )
+    return runs.where(f"points >= {min_points}").drop("run")
+
+
 def cadence(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each series' last gap between points, which stamps its forecasts, beside its most frequent gap."""
     steps = scan_in_blocks(points, keys, ["time_tag"], _DAY, previous={"earlier": "time_tag"})

@@ -103,6 +103,14 @@ NEWS_SOURCE_SCORECARD = f"""
     FROM facts GROUP BY news_site
 """
 
+NEWS_SOURCE_ALIASES = rf"""
+    SELECT site, count(*) AS spellings, first(news_site ORDER BY uses DESC, news_site) AS usual_name,
+        sum(uses)::BIGINT AS entries, max(uses) / sum(uses) AS usual_share
+    FROM (SELECT news_site, array_to_string(regexp_extract_all(lower(news_site), '\S+'), ' ') AS site, count(*) AS uses
+          FROM ({VALID_ENTRIES}) GROUP BY news_site)
+    GROUP BY site HAVING spellings > 1
+"""
+
 NEWS_SYNDICATED_STORIES = f"""
     SELECT title, summary, count(DISTINCT news_site) AS sources, count(*) AS entries,
         first(news_site ORDER BY published_ts, news_site) AS first_source,

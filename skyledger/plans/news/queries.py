@@ -5,17 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.quarantine import split_rejected
-from skyledger.operators.sentiment import SentimentScorer
 from skyledger.operators.star import Dimension
 from skyledger.plans.news import numbered_warehouse, reports, star
 from skyledger.plans.news.entries import accepted_entries, with_entry_arrival, with_verdict
 from skyledger.session import scratch_folder
-from skyledger.sources.tables import read_spread, read_table
-
-
-def read_scorer(spark: SparkSession, data_dir: str) -> SentimentScorer:
-    """The sentiment scorer for the data folder's lexicon."""
-    return SentimentScorer(read_table(spark, data_dir, "sentiment_lexicon"))
+from skyledger.sources.tables import read_scorer, read_spread, read_table
 
 
 def news_star_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +66,11 @@ def news_source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.source_scorecard(read_spread(spark, data_dir, "news_items"), read_scorer(spark, data_dir))
 
 
+def news_source_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sites that the warehouse counts as several sources because their names differ in case or spacing."""
+    return reports.source_aliases(read_table(spark, data_dir, "news_items"))
+
+
 def news_syndicated_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stories that several sites carried, and who published first."""
     return reports.syndicated_stories(read_table(spark, data_dir, "news_items"))

@@ -54,9 +54,8 @@ def weekly_word_contributions(items: DataFrame, scorer: SentimentScorer) -> Data
         .selectExpr("entry_id", "trunc(published_ts, 'WEEK') AS week_start", "scored_words")
         .dropDuplicates(["entry_id"])
     )
-    occurrences = entries.selectExpr(
-        "entry_id", "week_start", "array_size(scored_words) AS in_entry", "inline(scored_words)"
-    )
+    counted = entries.selectExpr("*", "array_size(scored_words) AS in_entry")
+    occurrences = counted.selectExpr("* EXCEPT (scored_words)", "inline(scored_words)")
     per_entry = occurrences.groupBy("entry_id", "week_start", "word").agg(
         F.expr("count(*) AS occurrences"),
         F.expr("count_if(negated) AS negated"),
@@ -94,6 +93,19 @@ def source_scorecard(items: DataFrame, scorer: SentimentScorer) -> DataFrame:
     )
 
 
+def source_aliases(items: DataFrame) -> DataFrame:
+    """Per site name, ignoring case and spacing, that is spelled in several ways: the usual spelling and its share."""
+    spellings = accepted_entries(items).groupBy("source_name").agg(F.expr("count(DISTINCT entry_id) AS uses"))
+    site = r"lower(trim(regexp_replace(source_name, r'\s+', ' '))) AS site"
+    sites = spellings.groupBy(F.expr(site)).agg(
+        F.expr("count(*) AS spellings"),
+        F.expr("min_by(source_name, struct(-uses, source_name)) AS usual_name"),
+        F.expr("sum(uses) AS entries"),
+        F.expr("max(uses) / sum(uses) AS usual_share"),
+    )
+    return sites.where("spellings > 1")
+
+
 def syndicated_stories(items: DataFrame) -> DataFrame:
     """Stories that at least two sites carried, with the site that published first."""
     per_site = (

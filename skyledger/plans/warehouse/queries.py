@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.news.entries import with_entry_arrival
-from skyledger.plans.news.queries import read_scorer
 from skyledger.plans.news.star import load_items
 from skyledger.plans.warehouse import audits, publish, refresh, reports
+from skyledger.schemas import RESPONSE_LOGS, STAR_INPUTS, STORED_NEWS
 from skyledger.session import scratch_folder
 from skyledger.sources.database import Database
-from skyledger.sources.tables import read_spread, read_table
-
-STAR_INPUTS = {"neo": "neo_records", "news": "news_items", "weather": "weather_snapshots"}
-RESPONSE_LOGS = ("neo_pages", "news_pages", "weather_responses")
-STORED_NEWS = ("stored_news_facts", "stored_news_details", "stored_sources")
+from skyledger.sources.tables import read_scorer, read_spread, read_table
 
 
 def warehouse_refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:

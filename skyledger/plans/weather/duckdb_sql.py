@@ -185,6 +185,14 @@ WEATHER_SENSOR_COVERAGE = f"""
     GROUP BY ALL
 """
 
+WEATHER_STUCK_SENSORS = f"""
+    SELECT station_id, series, value, min(time_tag) AS start_time, max(time_tag) AS end_time, count(*) AS points
+    FROM (SELECT *, row_number() OVER (PARTITION BY station_id, series ORDER BY time_tag)
+              - row_number() OVER (PARTITION BY station_id, series, value ORDER BY time_tag) AS run
+          FROM ({WEATHER_LONG_SERIES}))
+    GROUP BY station_id, series, value, run HAVING points >= 30
+"""
+
 WEATHER_FEED_GAPS = f"""
     SELECT station_id, feed, lag(time_tag) OVER (PARTITION BY station_id, feed ORDER BY time_tag) AS last_before,
         time_tag AS first_after, date_diff('minute', last_before, time_tag) AS gap_minutes

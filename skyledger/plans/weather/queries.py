@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.star import Dimension
+from skyledger.operators.timeseries import constant_runs
 from skyledger.plans.weather import alignment, feeds, reports, series, star
 from skyledger.session import scratch_folder
 from skyledger.sources.tables import read_spread, read_table
@@ -97,6 +98,11 @@ def weather_sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sensor_coverage(read_table(spark, data_dir, "weather_snapshots"))
 
 
+def weather_stuck_sensors(spark: SparkSession, data_dir: str, min_points: int = 30) -> DataFrame:
+    """Find stretches in which a series repeats one value, which looks like data but means a stuck sensor."""
+    return constant_runs(weather_long_series(spark, data_dir), series.SERIES_KEY, min_points)
+
+
 def weather_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the outages of each station's feeds that no snapshot fills."""
     return reports.feed_gaps(read_table(spark, data_dir, "weather_snapshots"))

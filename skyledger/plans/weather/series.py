@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import minutes_between
+from skyledger.operators.joins import keep_likely_matches
 from skyledger.plans.weather.feeds import SERIES, clean_readings, feeds_of
 
 SERIES_KEY = ("station_id", "series")
@@ -65,8 +66,12 @@ def reading_revisions(snapshots: DataFrame) -> DataFrame:
         .groupBy("station_id", "time_tag", "fetched_at", "snapshot_id")
         .agg(*last_in_snapshot)
     )
+    # Revisions are rare, so a cheap aggregation finds them first and only their values are put in order.
+    spreads = (F.expr(f"nullif(max({name}) - min({name}), 0) AS {name}") for name in SERIES)
+    revised = to_long(per_snapshot.groupBy("station_id", "time_tag").agg(*spreads), ["station_id", "time_tag"])
+    given = to_long(per_snapshot, ["station_id", "time_tag", "struct(fetched_at, snapshot_id) AS arrival"])
     versions = (
-        to_long(per_snapshot, ["station_id", "time_tag", "struct(fetched_at, snapshot_id) AS arrival"])
+        keep_likely_matches(given, revised, point)
         .groupBy(*point, "value")
         .agg(F.expr("count(*) AS snapshots"), F.expr("min(arrival) AS since"), F.expr("max(arrival) AS until"))
         .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(point)} ORDER BY since) AS version")

@@ -77,3 +77,8 @@ TABLES = {
         score DOUBLE
     """,
 }
+
+# Tables that jobs read together, in the order in which the jobs take them.
+STAR_INPUTS = {"neo": "neo_records", "news": "news_items", "weather": "weather_snapshots"}
+RESPONSE_LOGS = ("neo_pages", "news_pages", "weather_responses")
+STORED_NEWS = ("stored_news_facts", "stored_news_details", "stored_sources")

@@ -28,7 +28,7 @@ from skyledger.session import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A transport takes an address and the request row that led to it, and returns the status and the body.
-Transport = Callable[[str, Mapping[str, Any]], tuple[int, "str | None"]]
+Transport = Callable[[str, Mapping[str, Any]], tuple[int, str | None]]
 
 # The status that is recorded when no reply came at all.
 NO_REPLY = 0

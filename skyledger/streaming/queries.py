@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.neo.star import asteroid_facts
-from skyledger.plans.news.queries import read_scorer
 from skyledger.plans.news.star import news_facts
 from skyledger.plans.threat.model import train
 from skyledger.plans.weather.star import weather_facts
 from skyledger.session import scratch_folder
-from skyledger.sources.tables import read_table, stream_table
+from skyledger.sources.tables import read_scorer, read_table, stream_table
 from skyledger.streaming import neo, news, star_loads, weather
 
 

@@ -81,6 +81,11 @@ def test_pure_noise_is_forecast_as_its_mean(models):
     assert abs(steps.forecast.mean()) < 0.5
 
 
+def test_an_absurd_gap_costs_time_stamps_but_not_the_job(models):
+    far_apart = models.selectExpr("* EXCEPT (last_gap)", "INTERVAL 3000000 DAYS AS last_gap").where("series = 'wave'")
+    assert rows(forecasting.forecast(far_apart, KEYS, 50).selectExpr("count(*)", "count(time_tag)")) == [(50, 35)]
+
+
 def test_a_seed_lag_predicts_points_already_seen(models):
     first = forecasting.forecast(models, KEYS, horizon=1, seed_lag=2).where("series = 'wave'").first()
     assert first.forecast == pytest.approx(5 + 3 * WAVE[238], abs=0.1)

@@ -3,7 +3,7 @@
 import pytest
 
 from skyledger.operators.identifiers import with_unused_ids
-from skyledger.operators.joins import fits_broadcast, hot_key_slices, narrow_to_batch, salted_join
+from skyledger.operators.joins import fits_broadcast, hot_key_slices, keep_likely_matches, salted_join
 from tests.builders import frame
 from tests.comparison import assert_same, rows
 
@@ -26,11 +26,10 @@ def test_only_hot_keys_are_sliced_in_proportion_to_their_rows(skewed):
     assert rows(hot_key_slices(skewed, ["key"], rows_per_slice=100).select("slices")) == [(10,), (11,)]
 
 
-@pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("words", [2**21, 64, 1])
-def test_narrowing_keeps_every_match_and_the_others_at_a_bloom_filters_rate(spark, words):
+def test_the_key_filter_keeps_every_match_and_the_others_at_a_bloom_filters_rate(spark, words):
     batch = spark.range(0, 40_000, 200)
-    kept = rows(narrow_to_batch(spark.range(20_000), batch, ["id"], words))
+    kept = rows(keep_likely_matches(spark.range(20_000), batch, ["id"], words))
     assert set(kept) >= {(key,) for key in range(0, 20_000, 200)}
     assert len(set(kept)) == len(kept)
     false_positive_rate = 1 - (1 - 1 / (64 * words)) ** batch.count()
