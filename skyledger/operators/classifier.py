@@ -86,16 +86,19 @@ class Classifier:
     network: MultilayerPerceptronClassificationModel
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], label: str, settings: NetworkSettings) -> Classifier:
+    def fit(
+        cls, rows: DataFrame, key: str, features: Sequence[str], label: str, settings: NetworkSettings
+    ) -> Classifier:
         """Fit both parts to ``rows``, whose ``label`` is 0 or 1, and log the training loss.
 
-        Without any rows the result is undecided: it gives every input the probability 0.5.
+        Rows are arranged by their unique ``key``, so the input's order and layout do not shape the model. Without
+        any rows the result is undecided: it gives every input the probability 0.5.
         """
         spark, training_rows = rows.sparkSession, rows.count()
         scaling = Scaling.fit(rows, features)
         if training_rows == 0:
             log.warning("there are no rows to train on")
-            rows = spark.range(2).selectExpr(f"id AS {label}", *(f"0D AS {name}" for name in features))
+            rows = spark.range(2).selectExpr(f"id AS {key}", f"id AS {label}", *(f"0D AS {name}" for name in features))
         # A pass is bound by arithmetic, not by bytes, so rows are dealt to more cores than their size would get.
         tasks = min(training_rows // _MIN_ROWS_PER_TASK + 1, shuffle_width(rows))
         trainer = MultilayerPerceptronClassifier(
@@ -107,7 +110,8 @@ class Classifier:
             labelCol=label,
             probabilityCol="network_output",
         )
-        network = trainer.fit(rows.repartition(tasks).select(scaling.vector().alias("network_input"), label))
+        arranged = rows.repartition(tasks, key).sortWithinPartitions(key)
+        network = trainer.fit(arranged.select(scaling.vector().alias("network_input"), label))
         losses = network.summary().objectiveHistory
         for done, loss in enumerate(losses):
             if done % _REPORT_EVERY == 0 or done == len(losses) - 1:

@@ -142,7 +142,7 @@ def _store_and_report(models: DataFrame, folder: str, epochs: int) -> DataFrame:
     )
     stored = write_version(observed, folder)
     report = progress.get
-    log.info("fitted %(fitted)d series and skipped %(too_short)d as too short", report)
+    log.info("fitted %d series; %d more are marked too_short in %s", report["fitted"], report["too_short"], folder)
     for epoch in reported:
         log.info("mean training loss in epoch %d: %.5f", epoch, report[f"epoch_{epoch}"])
     return stored

@@ -86,7 +86,8 @@ class SentimentScorer:
             .groupBy("text_key")
             .agg(F.expr("sort_array(collect_list(struct(pos, polarity, intensity))) AS hits"))
         )
-        matched = join_lookup(keyed, hits, ["text_key"], ", ".join(rows.columns))
+        # Copies of one row differ in no column, so they are told apart by the partition that they come from.
+        matched = join_lookup(keyed, hits, ["text_key"], "spark_partition_id()")
         return matched.selectExpr("* EXCEPT (text_key)", f"{_words(text)} AS words")
 
 

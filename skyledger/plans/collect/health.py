@@ -18,8 +18,8 @@ def crawl_completeness(responses: DataFrame) -> DataFrame:
 
     ``total_pages`` and ``missing_pages`` are null if the run never learned its page count.
     """
-    judged = with_goodness(responses, "STRUCT<>")
-    pages = judged.groupBy("run_id", "page_no").agg(
+    rated = with_goodness(responses, "STRUCT<>")
+    pages = rated.groupBy("run_id", "page_no").agg(
         F.expr("bool_or(good) AS received"), F.expr("count_if(NOT good) AS failures")
     )
     counted = join_lookup(pages, page_totals(responses), ["run_id"], "page_no", key_source=responses)
@@ -59,8 +59,8 @@ def chain_health(responses: DataFrame) -> DataFrame:
 
 def weather_run_outcomes(responses: DataFrame) -> DataFrame:
     """Per station and day: its runs, the complete ones, the one that was landed, and how often each feed failed."""
-    judged = with_goodness(responses.where(f"feed IN ({FEED_NAMES})"), "ARRAY<STRUCT<>>")
-    runs = judged.groupBy("station_id", "run_at").agg(
+    rated = with_goodness(responses.where(f"feed IN ({FEED_NAMES})"), "ARRAY<STRUCT<>>")
+    runs = rated.groupBy("station_id", "run_at").agg(
         *(F.expr(f"bool_or(good AND feed = '{feed.name}') AS {feed.name}") for feed in FEEDS)
     )
     complete = " AND ".join(feed.name for feed in FEEDS)

@@ -14,8 +14,8 @@ from skyledger.session import materialize, scratch_folder
 from skyledger.sources.tables import read_table
 
 # A station's series has a few hundred points. On held-out readings this small network predicts them as well as the
-# full-size ``ForecastSettings()`` does, at under a hundredth of the cost.
-STATION_SETTINGS = ForecastSettings(units=4, layers=1, epochs=20, learning_rate=0.01)
+# full-size ``ForecastSettings()`` does, at under a hundredth of the cost; so a task can also take longer shards.
+STATION_SETTINGS = ForecastSettings(units=4, layers=1, epochs=20, learning_rate=0.01, shard_windows=250_000)
 HORIZON = 50
 FIELD_COMPONENTS = ("bx_gsm", "by_gsm", "bz_gsm")
 

@@ -50,7 +50,7 @@ def train(records: DataFrame, model_folder: str, settings: NetworkSettings = DEF
     training = examples.where("split = 'train'")
     if committed_versions(spark, model_folder) and training.isEmpty():
         raise ValueError(f"there are no complete asteroids to train on; keeping the model in {model_folder}")
-    classifier = Classifier.fit(training, list(FEATURES), LABEL, settings)
+    classifier = Classifier.fit(training, "name", list(FEATURES), LABEL, settings)
     classifier.save(spark, model_folder)
     scored = classifier.with_probability(examples).selectExpr(
         "name", LABEL, "split", "probability", f"CAST({_IS_THREAT} AS INT) AS predicted"
@@ -111,7 +111,7 @@ def cross_validate(records: DataFrame, folds: int = 5, settings: NetworkSettings
     examples = materialize(fold_examples(records, folds), "threat-examples")
 
     def score_fold(fold: int) -> DataFrame:
-        classifier = Classifier.fit(examples.where(f"fold != {fold}"), list(FEATURES), LABEL, settings)
+        classifier = Classifier.fit(examples.where(f"fold != {fold}"), "name", list(FEATURES), LABEL, settings)
         return classifier.with_probability(examples.where(f"fold = {fold}"))
 
     parts = run_together(records.sparkSession, (partial(score_fold, fold) for fold in range(folds)))

@@ -14,7 +14,6 @@ from skyledger.plans.neo.catalogue import close_approaches
 from skyledger.plans.neo.records import accepted_records
 from skyledger.plans.news.entries import accepted_entries
 from skyledger.plans.news.reports import scored_facts
-from skyledger.plans.weather.feeds import SERIES
 from skyledger.plans.weather.reports import feed_minutes
 from skyledger.plans.weather.series import minute_readings
 
@@ -41,7 +40,7 @@ def daily_briefing(records: DataFrame, items: DataFrame, snapshots: DataFrame, s
     )
     weather = (
         minute_readings(snapshots)
-        .where(f"coalesce({', '.join(SERIES)}) IS NOT NULL")
+        .where("has_number")
         .groupBy(F.expr("to_date(time_tag) AS day"))
         .agg(
             F.expr("count(DISTINCT station_id) AS stations"),

@@ -17,10 +17,15 @@ _ARRIVAL = "struct(fetched_at, snapshot_id, pos)"
 
 
 def minute_readings(snapshots: DataFrame, series: Sequence[str] = SERIES) -> DataFrame:
-    """One row per station and minute with the last-arrived number of each series. A later null erases nothing."""
-    readings = clean_readings(snapshots, feeds_of(series)).selectExpr("*", f"{_ARRIVAL} AS arrival")
+    """One row per station and minute with the last-arrived number of each series. A later null erases nothing.
+
+    ``has_number`` tells whether any series has one, without the cost of finding the last.
+    """
+    readings = clean_readings(snapshots, feeds_of(series)).selectExpr(
+        "*", f"{_ARRIVAL} AS arrival", f"coalesce({', '.join(series)}) IS NOT NULL AS has_number"
+    )
     latest = (F.expr(f"max_by({name}, arrival) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in series)
-    return readings.groupBy("station_id", "time_tag").agg(*latest)
+    return readings.groupBy("station_id", "time_tag").agg(*latest, F.expr("bool_or(has_number) AS has_number"))
 
 
 def to_long(wide: DataFrame, kept: Sequence[str], series: Sequence[str] = SERIES) -> DataFrame:

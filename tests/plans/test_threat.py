@@ -1,4 +1,4 @@
-"""The threat classifier is judged on asteroids that it has not seen."""
+"""The threat classifier is measured on asteroids that it has not seen."""
 
 import math
 
@@ -9,7 +9,7 @@ from skyledger.plans.threat import features, model, queries
 from skyledger.sources.tables import read_table, stream_table
 from skyledger.streaming.neo import score_documents
 from tests.builders import add_file, asteroid, frame, lake_file, orbit, record, table
-from tests.comparison import rows
+from tests.comparison import assert_same, rows
 
 
 def area_under_curve(scored):
@@ -80,6 +80,16 @@ def test_held_out_asteroids_are_separated(trained):
     assert (scored.predicted == (scored.probability > 0.5)).all()
 
 
+def test_neither_test_labels_nor_row_order_shape_the_model(records, trained, tmp_path):
+    flag = "is_potentially_hazardous_asteroid"
+    flipped = records.join(trained[1].select("name", "split"), "name", "left").selectExpr(
+        f"* EXCEPT ({flag}, split)", f"IF(split = 'test', {flag} IS NOT TRUE, {flag}) AS {flag}"
+    )
+    retrained = model.train(flipped.repartition(5), str(tmp_path))
+    assert rows(retrained.select("name", "threat_level")) != rows(trained[1].select("name", "threat_level"))
+    assert_same(retrained.select("name", "probability"), trained[1].select("name", "probability"), tolerance=1e-6)
+
+
 def test_threshold_table_equals_counting_by_hand(trained):
     scored = trained[1].toPandas()
     tested = scored[scored.split == "test"]

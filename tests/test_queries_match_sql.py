@@ -5,6 +5,8 @@ from importlib import import_module
 import pytest
 
 from skyledger.cli import named_queries
+from skyledger.schemas import TABLES
+from tests.builders import add_file
 from tests.comparison import assert_same, run_sql
 
 QUERIES = named_queries()
@@ -49,3 +51,21 @@ def test_query_matches_sql(spark, data_dir, name):
 )
 def test_query_matches_sql_when_no_table_is_small_enough_to_broadcast(spark, data_dir, name):
     check(spark, data_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "neo_quarantine",
+        "neo_size_hazard_profile",
+        "neo_orbit_history",
+        "news_source_scorecard",
+        "news_fact_append",
+        "weather_forecast",
+        "overlap_dedup",
+    ],
+)
+def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
+    for table in TABLES:
+        add_file(tmp_path, table, [])
+    assert QUERIES[name](spark, str(tmp_path)).count() == 0
