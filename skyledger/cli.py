@@ -21,6 +21,7 @@ from skyledger.operators.classifier import NetworkSettings
 from skyledger.operators.series_training import ForecastSettings
 from skyledger.operators.star import Star
 from skyledger.plans.collect import live, neo, news, weather
+from skyledger.plans.lake.backfill import import_neo_documents
 from skyledger.plans.neo.catalogue import StoredCatalogue
 from skyledger.plans.neo.positions import earth_centred_positions, solar_positions
 from skyledger.plans.neo.records import with_record_arrival
@@ -36,7 +37,7 @@ from skyledger.plans.weather.star import load_snapshots
 from skyledger.schemas import RESPONSE_LOGS, STAR_INPUTS, STORED_NEWS
 from skyledger.session import build_session
 from skyledger.sources.database import Database
-from skyledger.sources.raw_files import stream_raw_files
+from skyledger.sources.raw_files import read_large_lists, stream_raw_files
 from skyledger.sources.tables import read_scorer, read_spread, read_table, stream_table
 from skyledger.sources.web import WebService
 from skyledger.streaming import neo as neo_streams
@@ -213,6 +214,12 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return load_snapshots(rows, options.warehouse).row_counts()
 
 
+@_command("import-dump", _option("path", help="JSON file, folder or pattern"), _WAREHOUSE)
+def _import_dump(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Import JSON lists of asteroid records, of any size, and show the sizes of the star's tables."""
+    return import_neo_documents(read_large_lists(spark, options.path, "neo"), options.warehouse).row_counts()
+
+
 @_command("load", _STAR, _DATA, _WAREHOUSE, _option("--raw-files", help="folder of JSON files to use for lake_files"))
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the raw documents that are waiting into a star and show the sizes of its tables."""

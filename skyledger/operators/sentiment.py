@@ -17,6 +17,7 @@ from skyledger.functions.numbers import double_literal
 from skyledger.operators.joins import join_lookup
 from skyledger.session import materialize
 
+# What a word is (\x27 is the apostrophe), which words negate, and what a negation does to a score.
 WORD_PATTERN = r"\p{L}++(?:\x27\p{L}++)*+"
 NEGATIONS = ("no", "not", "never")
 NEGATION_SUFFIX = "n't"

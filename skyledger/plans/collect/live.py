@@ -17,6 +17,7 @@ from skyledger.functions.times import hour_label, lookback_cutoff
 from skyledger.plans.collect import neo, news, weather
 from skyledger.sources.web import WebService
 
+# The categories that the news service offers.
 NEWS_CATEGORIES = ("articles", "blogs", "reports")
 
 

@@ -22,6 +22,7 @@ from skyledger.sources.landing import SnapshotKind
 
 log = logging.getLogger(__name__)
 
+# A daily run scans these pages, in shards, for records whose last observation was this many days ago.
 DAILY_PAGES = range(2000)
 PAGES_PER_SHARD = 1000
 OBSERVATION_LAG_DAYS = 2

@@ -24,6 +24,7 @@ from skyledger.sources.landing import SnapshotKind
 
 log = logging.getLogger(__name__)
 
+# Runs are this far apart, so each looks back as far.
 LOOKBACK_HOURS = 12
 
 CHAIN_KEY = ("run_id", "category")

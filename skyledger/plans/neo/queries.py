@@ -13,6 +13,7 @@ from skyledger.plans.neo.records import accepted_records, with_record_arrival, w
 from skyledger.session import scratch_folder
 from skyledger.sources.tables import read_spread, read_table
 
+# The moment and the month that reports describe unless they are given others.
 AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 AS_OF_MONTH = (date(2025, 1, 1), date(2025, 1, 31))
 

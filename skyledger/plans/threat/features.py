@@ -9,6 +9,7 @@ from skyledger.functions.numbers import to_double
 from skyledger.operators.frames import aliased
 from skyledger.plans.neo.catalogue import HAZARDOUS, current_records
 
+# The seed and the test share of the split, and the label column: 1 for a hazardous asteroid.
 SEED = 42
 TEST_SHARE = 0.2
 LABEL = "threat_level"

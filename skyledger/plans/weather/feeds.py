@@ -60,6 +60,7 @@ class Feed:
         return f"get({entry}, {self.name}_cells[{('time_tag', *self.fields).index(name)}])"
 
 
+# The four feeds of the weather service and their fields, in the order in which the service lists them.
 MAG = Feed("mag", ("bx_gsm", "by_gsm", "bz_gsm", "lon_gsm", "lat_gsm", "bt"), is_matrix=True)
 PLASMA = Feed("plasma", ("density", "speed", "temperature"), is_matrix=True)
 MAGNETOMETERS = Feed("magnetometers", ("he", "hp", "hn", "total"), is_matrix=False)

@@ -25,6 +25,7 @@ from skyledger.plans.weather.feeds import (
 )
 from skyledger.plans.weather.series import to_long
 
+# The series that each of the three standard charts shows.
 CHARTS = {
     "magnetic_field": MAG.only("bx_gsm", "by_gsm", "bz_gsm"),
     "plasma": PLASMA.only("density", "speed"),

@@ -4,8 +4,10 @@ Numbers and times are declared as text. They are parsed later, so that one bad v
 reading and never a whole document.
 """
 
+# The units in which an asteroid record gives its estimated diameter.
 DIAMETER_UNITS = ("kilometers", "meters", "miles", "feet")
 
+# The decimal members of a record's orbital data that the warehouse stores.
 ORBITAL_NUMBERS = (
     "minimum_orbit_intersection",
     "epoch_osculation",

@@ -38,12 +38,14 @@ class SnapshotKind:
         grouped = lines.repartition(shuffle_width(lines), *self.name_columns, F.expr(f"CAST({part} AS BIGINT)"))
         sums = {"lines": "count(*)", **{name: f"coalesce(sum({of}), 0)" for name, of in totals.items()}}
         observation = Observation()
+        # Replacing moves every snapshot into place one by one, which a first landing can do without.
+        mode = "overwrite" if self.has_landed(lines.sparkSession, landing) else "append"
         (
             grouped.observe(observation, *map(F.expr, aliased(sums)))
             .selectExpr(*self.line_columns, *self.name_columns)
             .write.option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.name_columns)
-            .json(f"{landing}/{self.sub_folder}", mode="overwrite", timestampFormat=_TIME_FORMAT)
+            .json(f"{landing}/{self.sub_folder}", mode=mode, timestampFormat=_TIME_FORMAT)
         )
         return observation.get
 

@@ -1,0 +1,44 @@
+"""A large JSON list is read by many tasks, with the same result however it is split."""
+
+import json
+
+import pytest
+
+from skyledger.plans.lake.backfill import import_neo_documents
+from skyledger.plans.neo.star import asteroid_facts
+from skyledger.sources.raw_files import read_large_lists
+from tests.builders import asteroid, orbit, orbit_class
+from tests.comparison import rows
+
+ELEMENTS = [{"number": number, "nested": [{"text": "],\n  {"}]} for number in range(200)] + [{}, None]
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.usefixtures("tiny_splits")
+@pytest.mark.parametrize(
+    ("indent", "newline", "pieces"), [(2, "\n", 202), (2, "\r\n", 202), (4, "\n", 1), (None, "\n", 1)]
+)
+def test_the_pieces_hold_every_element_in_order(spark, tmp_path, indent, newline, pieces):
+    (tmp_path / "dump.json").write_text(json.dumps(ELEMENTS, indent=indent) + "\n", newline=newline)
+    bodies = rows(read_large_lists(spark, str(tmp_path), "neo").select("file_id", "body"))
+    assert len(bodies) == pieces
+    assert [element for _, body in bodies for element in json.loads(body)] == ELEMENTS
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_a_cut_off_dump_is_imported_up_to_the_cut(spark, tmp_path):
+    records = [
+        asteroid(name, absolute_magnitude_h=None, orbital_data=orbit(orbit_class=orbit_class(name))) for name in "abcd"
+    ]
+    # This dump is cut off on purpose, inside its last record.
+    (tmp_path / "dump.json").write_text(json.dumps(records, indent=2)[:-100])
+    star = import_neo_documents(read_large_lists(spark, str(tmp_path / "dump.json"), "neo"), str(tmp_path / "stars"))
+    facts = asteroid_facts(star).select("asteroid_name", "type_name", "magnitude").distinct()
+    assert rows(facts) == [("a", "c", 0), ("b", "c", 0), ("c", "c", 0)]
+    assert rows(star.quarantine.read().select("reason")) == [("unreadable",)]

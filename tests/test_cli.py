@@ -25,6 +25,7 @@ FEED_URLS = "--mag-url m --plasma-url p --magnetometers-url g --protons-url f"
         (f"fetch-weather --landing L --stations 1 2 {FEED_URLS}", cli.live, "collect_weather", "L"),
         ("import news --warehouse W --data {data}", cli, "load_items", "W"),
         ("import weather --warehouse W --data {data}", cli, "load_snapshots", "W"),
+        ("import-dump {data} --warehouse W", cli, "import_neo_documents", "W"),
         ("load neo --warehouse W --data {data}", cli.star_loads, "load_neo_documents", "W"),
         ("load news --warehouse W --data {data}", cli.star_loads, "load_news_documents", "W"),
         ("load weather --warehouse W --data {data}", cli.star_loads, "load_weather_documents", "W"),
