@@ -38,6 +38,7 @@ def daily_sentiment(items: DataFrame, scorer: SentimentScorer) -> DataFrame:
             F.expr("sum(score) AS total"),
         )
     )
+    # The window runs over one row per day, so a large category costs no more than a small one.
     week = "(PARTITION BY category ORDER BY unix_date(day) RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"
     return days.selectExpr(
         "* EXCEPT (total)",

@@ -59,6 +59,7 @@ def chart_series(snapshots: DataFrame, charts: Mapping[str, Feed] = CHARTS) -> D
 def proton_band_series(snapshots: DataFrame, min_rows: int = 3) -> DataFrame:
     """Flux over time for each energy band with at least ``min_rows`` aligned rows in its snapshot."""
     aligned = align_on_minute(snapshots, [feed.only(*PROTONS.fields) for feed in FEEDS])
+    # A window covers a part of one input row, however many snapshots a station has.
     band = "PARTITION BY snapshot_id, energy ORDER BY time_tag, flux"
     numbered = aligned.where("energy IS NOT NULL AND flux IS NOT NULL").selectExpr(
         "snapshot_id",

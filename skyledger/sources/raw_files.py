@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.sequences import scan_in_blocks
 from skyledger.session import configure
-from skyledger.sources.tables import DEFAULT_BATCH_BYTES
+from skyledger.sources.tables import DEFAULT_BATCH_BYTES, file_stream
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -22,7 +22,7 @@ def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_raw_files(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """The same rows as a stream. It reads each name once, so writers must not reuse names."""
-    reader = configure(spark).readStream.option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream(spark, batch_bytes)
     return _as_lake_files(reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True))
 
 

@@ -5,6 +5,7 @@ A table has one writer at a time. Nothing here deletes or overwrites a file.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -62,11 +63,12 @@ class InsertOnlyTable(_TypedTable):
         if exists(self.spark, self.path):
             stored_keys = narrow_to_batch(self.read_periods_of(rows).select(*self.key), rows, self.key)
             absent = absent.join(stored_keys, list(self.key), "left_anti")
-        if self.partition is None:
-            absent.write.parquet(self.path, mode="append")
-        else:
+        if self.partition is not None:
             # Rebalancing splits a busy period over many tasks and gives a quiet one a single file.
-            absent.hint("rebalance", self.partition).write.parquet(self.path, "append", self.partition)
+            absent = absent.hint("rebalance", self.partition)
+        # By default all writes stage their files in one place, and a commit also publishes those of a killed job.
+        writer = absent.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.path, mode="append", partitionBy=self.partition)
 
 
 @dataclass(frozen=True)

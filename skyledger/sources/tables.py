@@ -6,6 +6,7 @@ Table ``name`` is ``<data_dir>/<name>.parquet``, which may be one file or a fold
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.operators.frames import spread
 from skyledger.operators.sentiment import SentimentScorer
@@ -32,7 +33,11 @@ def read_scorer(spark: SparkSession, data_dir: str) -> SentimentScorer:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """Read one input table as a stream of its files. A batch holds at least one file."""
-    reader = configure(spark).readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    """Read one input table as a stream of its files."""
     # A file stream takes a plain path only if it is a folder; a pattern may match a folder or a file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, batch_bytes).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader whose batches hold at least one file. Unlike Spark's default, it skips no file for being old."""
+    return configure(spark).readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

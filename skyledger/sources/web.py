@@ -82,7 +82,8 @@ class WebService:
         queues = requests.repartition(self.connections).sortWithinPartitions(*requests.columns)
         responses = queues.mapInArrow(fetch_partition, schema)
         response_id = f"xxhash64({', '.join(requests.columns)}, attempt) AS response_id"
-        return materialize(responses.selectExpr(response_id, "*"), "responses")
+        # An address may hold a key, so it is stored only where it identifies the page.
+        return materialize(responses.selectExpr(response_id, "*" if follow_next else "* EXCEPT (url)"), "responses")
 
 
 @dataclass
@@ -131,12 +132,16 @@ class Connection:
 
     def _parse(self, body: str | None) -> Any:
         try:
-            document = json.loads(body or "")
+            document = json.loads(body or "", parse_constant=_refuse_constant)
         except ValueError:
             return None
         return document if isinstance(document, self.top_level) else None
 
 
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
 def _next_link(url: str, document: Mapping[str, Any]) -> str | None:
     """The page's ``next`` link, unless it leads to another host or is no web address: replies are not trusted."""
     link = document.get("next")

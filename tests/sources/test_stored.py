@@ -34,6 +34,14 @@ def test_an_insert_reads_only_the_periods_that_it_touches(spark, tmp_path):
     assert rows(stored.read_periods_of(added)) == [(3, "new", 20)]
 
 
+def test_files_that_a_killed_write_left_behind_are_never_published(spark, tmp_path):
+    added = batch(spark, (1, "once", 10))
+    added.write.parquet(str(tmp_path / "_temporary" / "0" / "task_of_a_killed_job"))
+    stored = InsertOnlyTable(spark, str(tmp_path), COLUMNS, ["id"])
+    stored.upsert(added)
+    assert rows(stored.read()) == [(1, "once", 10)]
+
+
 def test_merges_survive_disorder_replays_and_compaction(spark, tmp_path):
     rules = {"value": "max_by(value, period)", "period": "max(period)"}
     stored = MergeTable(spark, str(tmp_path), COLUMNS, ["id"], rules, compact_after=2)

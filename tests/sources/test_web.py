@@ -67,9 +67,9 @@ def test_failures_are_retried_with_doubling_pauses(crawl):
     assert sent == [0, 5, 15, 35, 75]
 
 
-@pytest.mark.parametrize(("status", "tries"), [(503, 5), (404, 1)])
-def test_a_request_is_given_up(crawl, status, tries):
-    assert len(crawl([(status, None)] * 9)[0]) == tries
+@pytest.mark.parametrize(("reply", "tries"), [((503, None), 5), ((200, '{"next": NaN}'), 5), ((404, None), 1)])
+def test_a_request_is_given_up(crawl, reply, tries):
+    assert len(crawl([reply] * 9)[0]) == tries
 
 
 def test_links_are_followed_at_the_allowed_pace_until_they_loop(crawl):

@@ -1,5 +1,7 @@
 """However a stream is cut, ordered, replayed or stopped, its final table is what SQL gives for the whole input."""
 
+import os
+
 import pytest
 
 from skyledger.plans.neo.star import asteroid_facts
@@ -106,6 +108,18 @@ def test_a_snapshot_stored_a_year_late_loses_no_reading(spark, tmp_path):
     assert (tmp_path / "job" / "checkpoint" / "commits" / "1").exists()
 
 
+def test_a_file_copied_in_with_an_old_modification_time_is_still_read(spark, tmp_path):
+    def stations():
+        board = weather.latest_readings(stream_table(spark, str(tmp_path), "weather_snapshots"), str(tmp_path / "job"))
+        return rows(board.select("station_id").distinct())
+
+    add_file(tmp_path, "weather_snapshots", [snapshot(1, station_id=1, **feeds([0]))])
+    assert stations() == [(1,)]
+    add_file(tmp_path, "weather_snapshots", [snapshot(2, station_id=2, **feeds([0]))])
+    os.utime(tmp_path / "weather_snapshots.parquet" / "delivery-1.parquet", (86400, 86400))
+    assert stations() == [(1,), (2,)]
+
+
 def test_json_files_of_any_name_are_loaded_and_unreadable_ones_quarantined(spark, tmp_path, scorer):
     folder = tmp_path / "raw" / "dataset=news" / "collector_id=7"
     folder.mkdir(parents=True)
