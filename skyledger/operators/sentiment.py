@@ -7,6 +7,7 @@ modifier, multiplies that by -0.5. A text's sentiment is the mean over its score
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ NEGATION_SUFFIX = "n't"
 NEGATION_FACTOR = -0.5
 
 # A lexicon of up to this many words becomes part of the plan, and scoring needs neither a join nor a shuffle.
-INLINE_LEXICON_WORDS = 5000
+INLINE_LEXICON_WORDS = 10_000
 
 
 class SentimentScorer:
@@ -60,7 +61,7 @@ class SentimentScorer:
         """Add ``words`` and ``hits``: each scored word's position and polarity, and its modifier's intensity."""
         polarities = {entry.word: entry.polarity for entry in self._entries if not entry.is_modifier}
         intensities = {entry.word: entry.intensity for entry in self._entries if entry.is_modifier}
-        # IN is a hash lookup and a map is searched in sequence, so only words that passed IN are looked up.
+        # IN is a hash lookup and cheaper than a map, so only the words that pass it are looked up.
         is_scored = f"word IN ({', '.join(map(_quoted, polarities))})" if polarities else "false"
         hits = f"""
             transform(array_compact(transform(words, (word, pos) -> IF({is_scored}, pos, NULL))), pos -> named_struct(
@@ -101,7 +102,11 @@ def _quoted(word: str) -> str:
 
 
 def _look_up(numbers: Mapping[str, float], word: str) -> str:
+    """Spark searches a map in sequence, so there is one small map per first letter."""
     if not numbers:
         return "CAST(NULL AS DOUBLE)"
-    entries = ", ".join(f"{_quoted(key)}, {double_literal(number)}" for key, number in numbers.items())
-    return f"try_element_at(map({entries}), {word})"
+    by_letter = defaultdict(list)
+    for key, number in numbers.items():
+        by_letter[key[0]] += [_quoted(key), double_literal(number)]
+    maps = ", ".join(f"{_quoted(letter)}, map({', '.join(entries)})" for letter, entries in by_letter.items())
+    return f"try_element_at(try_element_at(map({maps}), left({word}, 1)), {word})"

@@ -181,12 +181,13 @@ class Star:
         self.quarantine.upsert(rejects.selectExpr("*", f"{reject_id} AS reject_id"))
 
     def tables(self) -> dict[str, DataFrame]:
-        """The six tables by name, dimensions first."""
+        """The six tables by name. Facts are listed first, so a load that runs meanwhile makes none an orphan."""
+        facts = self.facts.read()
         dimensions = {
             dimension.table: self.dimensions[dimension.table].read().selectExpr(*dimension.columns)
             for dimension in self.schema.dimensions
         }
-        return {**dimensions, self.schema.fact_table: self.facts.read()}
+        return {**dimensions, self.schema.fact_table: facts}
 
     def view(self) -> DataFrame:
         """Every stored fact with the values of its dimensions."""

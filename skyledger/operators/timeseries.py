@@ -93,11 +93,13 @@ def training_windows(points: DataFrame, keys: Sequence[str], window: int = 10, s
 
 
 def constant_runs(points: DataFrame, keys: Sequence[str], min_points: int) -> DataFrame:
-    """The maximal runs of at least ``min_points`` consecutive points that all have the same ``value``."""
-    compared = scan_in_blocks(points, keys, ["time_tag"], _DAY, previous={"before": "value"})
-    numbered = scan_in_blocks(compared, keys, ["time_tag"], _DAY, running={"run": "IF(value = before, 0L, 1L)"})
-    runs = numbered.groupBy(*keys, "run", "value").agg(
-        F.expr("min(time_tag) AS start_time"), F.expr("max(time_tag) AS end_time"), F.expr("count(*) AS points")
+    """The maximal runs of at least ``min_points``, and at least two, consecutive points with the same ``value``."""
+    earlier = {"before": "value", "before_time": "time_tag"}
+    compared = scan_in_blocks(points, keys, ["time_tag"], _DAY, previous=earlier, running={"place": "1L"})
+    # Only the few repeats are scanned again. Within a run, their number and their place advance together.
+    repeats = scan_in_blocks(compared.where("value = before"), keys, ["time_tag"], _DAY, running={"repeat": "1L"})
+    runs = repeats.groupBy(*keys, F.expr("place - repeat AS run"), "value").agg(
+        F.expr("min(before_time) AS start_time"), F.expr("max(time_tag) AS end_time"), F.expr("count(*) + 1 AS points")
     )
     return runs.where(f"points >= {min_points}").drop("run")
 

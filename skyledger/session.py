@@ -20,12 +20,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# These change no result. They keep planning quick, generated methods small enough for the JVM to compile, and
-# stream state off the heap.
+# These change no result, and some can be chosen only when the session starts.
 STARTUP_SETTINGS = {
+    # Plans are built without recording a Python call site for each expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is kept between batches, and stays below the method size that the JVM compiles.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # An input row can be a whole snapshot or document, so fewer are decoded at a time than by default.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Stream state stays off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
