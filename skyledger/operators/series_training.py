@@ -90,7 +90,7 @@ def _train_within_tasks(shards: DataFrame, keys: list[str], settings: ForecastSe
     def train(values: pd.Series, windows: pd.Series, lines: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(train_one, values, windows, lines), columns=["weights", "loss", "loss_history"])
 
-    dealt = shards.repartition(shuffle_width(shards))
+    dealt = shards.repartition(shuffle_width(shards), *keys)
     return dealt.withColumn("model", train("values", "windows", "line")).selectExpr(*keys, "baseline_loss", "model.*")
 
 
