@@ -216,7 +216,7 @@ NEO_POSITIONS_EARTH_CENTRED = f"""
 """
 
 _EARTH = """
-    SELECT 1.00000261::DOUBLE * 149597870.7 AS a, 0.01671123::DOUBLE AS e, 0 AS tilt, 0 AS node,
+    SELECT 0.99999903::DOUBLE * 149597870.7 AS a, 0.01671123::DOUBLE AS e, 0 AS tilt, 0 AS node,
         radians(102.93768193) AS argument, radians(-2.47311027) AS anomaly, 2451545 AS epoch, unnest(range(31)) AS days
 """
 

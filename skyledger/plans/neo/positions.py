@@ -23,9 +23,10 @@ _ELEMENTS = (
     "epoch_osculation",
 )
 
-# The mean orbit of the Earth-Moon barycentre at the epoch J2000, in the units of the catalogue.
+# The mean orbit of the Earth-Moon barycentre at the epoch J2000, in the units of the catalogue. The axis is the one
+# that gives a sidereal year under the Sun's mass alone, so the position does not drift from year to year.
 _EARTH_ELEMENTS = {
-    "semi_major_axis": 1.00000261,
+    "semi_major_axis": 0.99999903,
     "eccentricity": 0.01671123,
     "inclination": 0.0,
     "ascending_node_longitude": 0.0,

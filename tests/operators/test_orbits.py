@@ -1,12 +1,14 @@
 """Positions on an ellipse against bisection and known values."""
 
 import math
+from datetime import date
 
 import numpy as np
 import pytest
 
 from skyledger.operators.orbits import AU_KM, SUN_MU, mean_from_true_anomaly, with_ellipse, with_position
-from tests.builders import frame
+from skyledger.plans.neo.positions import nearest_to_earth
+from tests.builders import frame, orbit, record, table
 from tests.comparison import rows
 
 
@@ -49,3 +51,12 @@ def test_a_true_anomaly_is_the_angle_from_the_focus(spark):
 def test_open_and_incomplete_orbits_have_no_position(spark):
     located = locate(spark, [(1.0, 1.0), (-1.0, 1.0), (None, 1.0), (0.5, None)])
     assert {row[2:] for row in located} == {(None, None)}
+
+
+def test_the_earth_is_in_its_place_on_the_day_of_an_equinox(spark):
+    # Nine hours before the March equinox of 2025, the Earth was 0.9958 AU from the Sun at J2000 longitude 179.28.
+    flat_circle = dict.fromkeys(("eccentricity", "inclination", "ascending_node_longitude", "perihelion_argument"), "0")
+    there = orbit(**flat_circle, semi_major_axis="0.9958", mean_anomaly="179.28", epoch_osculation="2460754.5")
+    day = date(2025, 3, 20)
+    nearest = nearest_to_earth(table(spark, "neo_records", [record(1, orbital_data=there)]), day, day)
+    assert nearest.first().earth_km < 40_000
