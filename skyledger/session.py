@@ -29,6 +29,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # An input row can be a whole snapshot or document, so fewer are decoded at a time than by default.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A bucket that is one sorted file enters a merge join without being sorted again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Stream state stays off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
