@@ -18,6 +18,8 @@ def blocks(length: int, size: int) -> list[slice]:
 
 def slices_by_weight(weights: np.ndarray, limit: int) -> list[slice]:
     """Cut a sequence into slices that weigh less than ``limit`` without their last element."""
+    if weights.sum() < limit:
+        return [slice(0, len(weights))]
     cuts = np.flatnonzero(np.diff(bounds_of(weights)[:-1] // limit)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(weights)])]
 

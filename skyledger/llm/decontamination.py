@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from skyledger.llm.arrays import GOLDEN, blocks, bounds_of, ranges, scramble
+from skyledger.llm.arrays import GOLDEN, blocks, bounds_of, ranges, scramble, slices_by_weight
 from skyledger.llm.texts import fold, shared_text_function, split_words, text_function
 from skyledger.operators.joins import join_lookup
 from skyledger.session import materialize
@@ -36,6 +36,8 @@ LEAKS_TYPE = "array<struct<item_id: bigint, first_word: bigint, similarity: doub
 _MAX_WORD_WEIGHT = 7
 # Windows are fingerprinted this many at a time, which keeps their counters in the processor's cache.
 _WINDOWS_AT_ONCE = 8192
+# However many candidates there are, about this many fingerprints or shingles are compared at a time.
+_COMPARISONS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -135,17 +137,19 @@ class HammingIndex:
             listed = np.argsort(values, kind="stable") // len(flips)
             self.tables.append((counts > 0, bounds_of(counts).astype(np.int32), listed.astype(np.int32)))
 
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the query and of the stored fingerprint for each match, once per block that finds it."""
-        found = []
+    def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the numbers of queries and of the stored fingerprints that match, once per block that finds them."""
         for block, (is_used, bounds, listed) in zip(queries.view(np.uint16).reshape(-1, 4).T, self.tables):
             asking = np.flatnonzero(is_used.take(block))
             values = block[asking].astype(np.intp)
-            owners, entries = ranges(bounds[values], bounds[values + 1] - bounds[values])
-            query, stored = asking[owners], listed[entries]
-            is_near = np.bitwise_count(queries[query] ^ self.fingerprints.take(stored)) <= self.radius
-            found.append(np.stack([query[is_near], stored[is_near]]))
-        return tuple(np.concatenate(found, axis=1))
+            starts = bounds.take(values)
+            counts = bounds.take(values + 1) - starts
+            for some in slices_by_weight(counts, _COMPARISONS_AT_ONCE):
+                owners, entries = ranges(starts[some], counts[some])
+                query, stored = asking[some][owners], listed[entries]
+                is_near = np.bitwise_count(queries[query] ^ self.fingerprints.take(stored)) <= self.radius
+                if is_near.any():
+                    yield query[is_near], stored[is_near]
 
 
 class BenchmarkIndex:
@@ -173,7 +177,7 @@ class BenchmarkIndex:
         words = HashedWords.of(texts)
         text, item, start = candidates = self._candidates(words)
         similarity = np.zeros(len(text))
-        for block in blocks(len(text), _WINDOWS_AT_ONCE):
+        for block in slices_by_weight(self.lengths[item], _COMPARISONS_AT_ONCE):
             similarity[block] = self._similarities(words, *candidates[:, block]).round(9)
         leaks = np.flatnonzero(similarity >= self.rules.min_similarity)
         leaks = leaks[np.argsort(-similarity[leaks], kind="stable")]
@@ -189,13 +193,12 @@ class BenchmarkIndex:
         found = [np.zeros((3, 0), np.int64)]
         for size, first, prints in words.window_fingerprints(list(self.windows)):
             index, items, offsets = self.windows[size]
-            window, entry = index.search(prints)
-            if len(window):
-                window = window + first
-                text = np.searchsorted(words.bounds, window, side="right") - 1
-                is_inside = window + size <= words.bounds[text + 1]
-                found.append(np.stack([text, items[entry], window - offsets[entry]])[:, is_inside])
-        return np.unique(np.concatenate(found, axis=1), axis=1)
+            for window, entry in index.search(prints):
+                text = np.searchsorted(words.bounds, first + window, side="right") - 1
+                is_inside = first + window + size <= words.bounds[text + 1]
+                places = np.stack([text, items[entry], first + window - offsets[entry]])
+                found.append(_distinct_columns(places[:, is_inside]))
+        return _distinct_columns(np.concatenate(found, axis=1))
 
     def _similarities(self, words: HashedWords, text: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
         """The weight of the item's shingles that occur in the item-sized passage at ``start``, as a share of all."""
@@ -217,6 +220,11 @@ def window_size(item_words: int) -> int:
     return size
 
 
+def _distinct_columns(table: np.ndarray) -> np.ndarray:
+    ordered = table[:, np.lexsort(table[::-1])]
+    return ordered[:, np.diff(ordered, prepend=-1).any(axis=0)]
+
+
 def _item_shingle_keys(items: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return shingles ^ scramble(items.astype(np.uint64))
 
@@ -231,8 +239,9 @@ def _all_shingles(texts: pa.Array, width: int) -> pa.Array:
 def _weighted_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The distinct items that have shingles, with ``n_words`` and their ``shingles`` weighted over all items."""
     shingles = text_function(partial(_all_shingles, width=rules.shingle_words), "array<bigint>")
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct().withColumn("sequence", shingles("text"))
-    items = materialize(items.withColumn("wording", F.xxhash64("sequence")), "benchmark-shingles")
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
+    hashed = items.withColumn("sequence", shingles("text")).withColumn("wording", F.xxhash64("sequence"))
+    items = materialize(hashed, "benchmark-shingles")
     uses = items.selectExpr("wording", "explode(sequence) AS shingle").distinct()
     weights = uses.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     weighted = (
