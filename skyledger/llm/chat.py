@@ -74,22 +74,21 @@ def format_conversations(
     if part_turns < 1:
         raise ValueError("part_turns must be at least 1")
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for conv_id, rows in groupby(python_rows(batches, _ROWS_AT_ONCE), itemgetter("conv_id")):
-            history = ()
-            for part, turns in enumerate(batched((Turn(row["role"], row["text"]) for row in rows), part_turns)):
-                located = locate_turns(template, turns, history)
-                loss_spans = [turn["text_span"] for turn in located["turns"] if turn["role"] in loss_roles]
-                yield {"conv_id": conv_id, "part": part, "loss_spans": list(filter(None, loss_spans)), **located}
-                history = turns
-
-    return (
+    def parts(rows: Iterable[dict]) -> Iterator[dict]:
+        history = ()
+        for part, turns in enumerate(batched((Turn(row["role"], row["text"]) for row in rows), part_turns)):
+            located = locate_turns(template, turns, history)
+            loss_spans = [turn["text_span"] for turn in located["turns"] if turn["role"] in loss_roles]
+            yield {"part": part, "loss_spans": list(filter(None, loss_spans)), **located}
+            history = turns
+
+    in_order = (
         conversations.selectExpr("CAST(conv_id AS BIGINT)", "turn", "role", "text")
         .fillna("", ["role", "text"])
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-        .mapInArrow(lambda batches: _batches(parts(batches), FORMATTED_SCHEMA), from_arrow_schema(FORMATTED_SCHEMA))
     )
+    return _map_conversations(in_order, parts, FORMATTED_SCHEMA)
 
 
 def locate_turns(template: Template, turns: Sequence[Turn], history: Sequence[Turn] = ()) -> dict:
@@ -115,16 +114,11 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     Per conversation, ``turns_sha256`` covers role, newline, text and newline of the turn found in each span, and
     ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss mask.
     """
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for conv_id, parts in groupby(python_rows(batches, _ROWS_AT_ONCE), itemgetter("conv_id")):
-            yield {"conv_id": conv_id, **_digest(parts)}
-
     in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(lambda batches: _batches(digests(batches), DIGEST_SCHEMA), from_arrow_schema(DIGEST_SCHEMA))
+    return _map_conversations(in_order, _digest, DIGEST_SCHEMA)
 
 
-def _digest(parts: Iterable[dict]) -> dict:
+def _digest(parts: Iterable[dict]) -> Iterator[dict]:
     turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
     totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
     for part in parts:
@@ -139,7 +133,7 @@ def _digest(parts: Iterable[dict]) -> dict:
             totals["loss_chars"] += len(learned)
         totals["formatted_chars"] += len(text)
         totals["rewrites_history"] |= part["rewritten_at"] is not None
-    return {**totals, "turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
+    yield {**totals, "turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
 
 
 def _locate_in_final_text(template: Template, turns: list[Turn]) -> dict:
@@ -174,5 +168,15 @@ def _shared_length(limit: int, is_shared: Callable[[int], bool]) -> int:
     return bisect_left(range(1, min(bound, limit) + 1), True, key=lambda size: not is_shared(size))
 
 
-def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(list(some), schema) for some in batched(rows, _ROWS_AT_ONCE))
+def _map_conversations(
+    in_order: DataFrame, convert: Callable[[Iterable[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Stream the rows of each conversation through ``convert``, without ever holding them all."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby(python_rows(batches, _ROWS_AT_ONCE), itemgetter("conv_id"))
+        results = ({"conv_id": conv_id, **result} for conv_id, rows in conversations for result in convert(rows))
+        for some in batched(results, _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    return in_order.mapInArrow(run, from_arrow_schema(schema))

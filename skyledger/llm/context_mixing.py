@@ -119,7 +119,7 @@ class Mixer:
         counts = table.take(bits.slots, axis=0)
         if own:
             counts = np.maximum(counts - np.eye(2, dtype=np.float32)[bits.value], 0)
-        # A context cannot occur more often than its shorter ending, so any excess is another context's in the same slot.
+        # A context cannot occur more often than its shorter ending, so any excess is a collision.
         for order in range(1, len(counts)):
             np.minimum(counts[order], counts[order - 1], out=counts[order])
         zeros, ones, each = counts[..., 0], counts[..., 1], np.arange(counts.shape[1])

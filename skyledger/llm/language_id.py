@@ -11,7 +11,7 @@ import io
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -124,12 +124,7 @@ def train_language_model(labelled: DataFrame, settings: LanguageSettings = Langu
     )
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (
-            pair
-            for batch in batches
-            for pair in zip(batch["lang"].to_pylist(), (t for chunk in chunks(batch["text"]) for t in fold(chunk, "LM")))
-        )
-        yield pa.record_batch({"model": [fit(texts, settings).to_bytes()]})
+        yield pa.record_batch({"model": [fit(chain.from_iterable(map(_folded_pairs, batches)), settings).to_bytes()]})
 
     trained = sample.mapInArrow(train, "model binary").collect()
     return LanguageModel.from_bytes(trained[0]["model"]) if trained else fit([], settings)
@@ -201,6 +196,10 @@ def fit(texts: Iterable[tuple[str, str]], settings: LanguageSettings) -> Languag
     return _calibrate(model, held_back, settings.precision) if held_back else model
 
 
+def _folded_pairs(batch: pa.RecordBatch) -> Iterator[tuple[str, str]]:
+    return zip(batch["lang"].to_pylist(), (text for chunk in chunks(batch["text"]) for text in fold(chunk, "LM")))
+
+
 def _descend(
     examples: list[_Example], languages: list[str], settings: LanguageSettings, random: np.random.Generator
 ) -> LanguageModel:

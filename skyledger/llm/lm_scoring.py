@@ -106,7 +106,7 @@ def count_vocabulary(texts: DataFrame, frequent_bytes: int = FREQUENT_BYTES) ->
     partial_counts = texts.select("text").mapInArrow(count, "token STRING, count BIGINT")
     counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
     level = F.length(F.bin("count"))
-    totals = F.sum("count").alias("uses"), F.count("*").alias("tokens"), F.expr("sum(octet_length(token) + 12) AS bytes")
+    totals = map(F.expr, ("sum(count) AS uses", "count(*) AS tokens", "sum(octet_length(token) + 12) AS bytes"))
     levels = sorted(counts.groupBy(level.alias("level")).agg(*totals).collect(), reverse=True)
     sizes = accumulate(row.bytes for row in levels)
     is_frequent = level >= min((row.level for row, size in zip(levels, sizes) if size <= frequent_bytes), default=65)

@@ -1,6 +1,6 @@
 """Mix sources to target weights by Poisson replication.
 
-A source that should supply share ``w`` of an output of size ``B`` and holds ``S`` has the repetition rate ``w * B / S``.
+A source that should supply share ``w`` of an output of size ``B`` and holds ``S`` has the mean rate ``w * B / S``.
 Each of its documents is emitted a Poisson number of times with that mean. The draw is a hash of the document, so
 tasks need no coordination, and a task that is run again emits the same rows.
 """

@@ -164,8 +164,8 @@ def _with_repeat_words(texts: DataFrame) -> DataFrame:
             named_struct('next_single', s.next_single, 'uncovered', 1, 'covered', s.covered + least(s.uncovered, 3))
         )
     ).covered"""
-    texts = evaluate_once(texts, windows=f"transform({later_words}, (word, i) -> xxhash64(words[i], words[i + 1], word))")
-    texts = texts.withColumn("ordered", F.sort_array("windows"))
+    windows = f"transform({later_words}, (word, i) -> xxhash64(words[i], words[i + 1], word))"
+    texts = evaluate_once(texts, windows=windows).withColumn("ordered", F.sort_array("windows"))
     texts = evaluate_once(texts, singles=f"array_except(windows, {repeated})")
     return texts.withColumn("n_repeat_words", F.expr(f"IF(size(singles) = size(windows), 0, {walk})"))
 

@@ -191,7 +191,7 @@ class _ArchiveWriter:
         return pa.RecordBatch.from_pylist([{**entry, "file": name} for entry in entries], INDEX_SCHEMA)
 
     def _warcinfo(self) -> bytes:
-        """The first record. It is stored unpacked, so its length, and hence every offset, is the same in each attempt."""
+        """The first record. It is not compressed, so that offsets are the same in every attempt of a task."""
         fields = {
             "WARC-Type": "warcinfo",
             "WARC-Record-ID": f"<{uuid.uuid4().urn}>",
@@ -201,7 +201,13 @@ class _ArchiveWriter:
         return encode_record(fields, b"software: skyledger\r\nformat: WARC File Format 1.1\r\n", level=0)
 
     def _record(
-        self, page_id: int | None, url: str | None, digest: str, payload_bytes: int, payload: bytes, original: dict | None
+        self,
+        page_id: int | None,
+        url: str | None,
+        digest: str,
+        payload_bytes: int,
+        payload: bytes,
+        original: dict | None,
     ) -> tuple[dict, bytes]:
         fields = {
             "WARC-Type": "revisit" if original else "response",

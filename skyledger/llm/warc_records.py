@@ -24,8 +24,8 @@ class Record:
 
 def encode_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """A gzip member with one record. Fields that are None are left out."""
-    lines = (f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None)
-    head = "\r\n".join([_VERSION, *lines]).encode()
+    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    head = "\r\n".join([_VERSION, *lines, f"Content-Length: {len(block)}"]).encode()
     return zlib.compress(head + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP_WINDOW)
 
 

@@ -13,10 +13,10 @@ from tests.llm.corpus import prose, with_clashing_columns
 SCHEMA = "conv_id long, turn long, role string, text string"
 CHAT = [Turn("system", "Be brief."), Turn("user", "a"), Turn("assistant", "<t>hm</t>a"), Turn("user", " b ")]
 
-hostile_text = st.lists(st.sampled_from([*CONTROL_STRINGS, "\\", "<", "[", "/s>", "INST]", "a", "b", "\n", "🚀"])).map(
-    "".join
-)
-hostile_turns = st.lists(st.builds(Turn, st.sampled_from(["user", "assistant"]) | hostile_text, hostile_text), min_size=1)
+HOSTILE_PIECES = [*CONTROL_STRINGS, "\\", "<", "[", "/s>", "INST]", "a", "b", "\n", "🚀"]
+hostile_text = st.lists(st.sampled_from(HOSTILE_PIECES)).map("".join)
+hostile_role = st.sampled_from(["user", "assistant"]) | hostile_text
+hostile_turns = st.lists(st.builds(Turn, hostile_role, hostile_text), min_size=1)
 
 
 def cut(located, kind):

@@ -74,8 +74,10 @@ def test_odd_rows_and_columns(spark, model):
     found = identified.collect()
     assert len(found) == len(ODD_ROWS) + 1
     for row in found:
-        has_letter = any(map(str.isalpha, row.text or ""))
-        assert row.lang_pred in LANGUAGES if has_letter else (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
+        if any(map(str.isalpha, row.text or "")):
+            assert row.lang_pred in LANGUAGES
+        else:
+            assert (row.lang_pred, row.score, row.rejected) == ("und", 0, True)
 
 
 def test_training_ignores_layout_repeats_and_other_columns_and_keeps_rare_languages(spark):

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -24,7 +25,7 @@ def inverted(mean, fraction):
 
 
 def test_quantiles_equal_a_direct_inversion_for_small_and_large_means(spark):
-    cases = [(mean, part) for mean in (1e-6, 0.3, 1.0, 7.5, 80.0, 90.0, 5e3) for part in (1e-9, 0.2, 0.5, 0.74, 0.99999)]
+    cases = list(product((1e-6, 0.3, 1.0, 7.5, 80.0, 90.0, 5e3), (1e-9, 0.2, 0.5, 0.74, 0.99999)))
     found = spark.createDataFrame(cases, "mean double, part double").selectExpr(poisson_quantile("mean", "part"))
     assert [count for (count,) in found.collect()] == [inverted(*case) for case in cases]
 

@@ -24,7 +24,8 @@ def numbered(spark, count):
 def test_buckets_and_directory_equal_splitting_one_bucket_at_a_time(spark, no_broadcast):
     sizes = {number * 0x9E3779B97F4A7C15 % 2**HASH_BITS: number % 50 for number in range(1, 3000)}
     sizes |= {0: 150, 2**36: 150, 2**61: 999}
-    cells = spark.createDataFrame(sizes.items(), "hash long, n_bytes long").selectExpr("*", "1L AS n_rows", "0 AS place")
+    cells = spark.createDataFrame(sizes.items(), "hash long, n_bytes long")
+    cells = cells.selectExpr("*", "1L AS n_rows", "0 AS place")
     manifest = split_buckets(cells, 200)
     expected = split_one_by_one(sizes, 200)
     assert dict(assign_shards(cells, manifest).select("hash", "shard").collect()) == expected
