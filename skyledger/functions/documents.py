@@ -1,18 +1,21 @@
 """Strict, exact JSON parsing against declared schemas.
 
-``from_json`` passes bare numbers through a double, reads the start of a cut-off document, and cannot tell an
-absent member from a null one. So documents are parsed as VARIANT and cast to a *shape*: a Spark type whose leaves
-are still VARIANT. A list or object of the wrong kind becomes null there, and unknown members are ignored.
+With a plain schema, ``from_json`` passes bare numbers through a double, reads the start of a cut-off document, and
+cannot tell an absent member from a null one. So it only takes a document apart: each element of its lists becomes a
+VARIANT of its own, which is why VARIANT's size limit applies to one record and never to a document. Elements are then
+cast to a *shape*: a Spark type whose leaves are still VARIANT. A list or object of the wrong kind becomes null there,
+and unknown members are ignored.
 """
 
 from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 # Spark stops reading after the first JSON value. Finding this marker right behind it proves that nothing was left.
-_END_MARKER = "end of document 5d1c0b7e"
+_END_MARKER = "end_of_document_5d1c0b7e"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # VARIANT keeps bare numbers of up to 38 digits exactly but turns longer ones, and those with an exponent, into
 # doubles, which hold 15. The last pattern skips strings and short numbers, then captures one such number.
@@ -29,11 +32,43 @@ def with_exact_numbers(body: str) -> str:
     return f"""IF({body} RLIKE r'{_TOO_LONG}', regexp_replace({body}, r'{_NEXT_LONG_NUMBER}', '$1"$2"'), {body})"""
 
 
+def is_list(body: str) -> str:
+    """Whether ``body`` is one complete list."""
+    return f"({_list_elements(body)} IS NOT NULL)"
+
+
+def is_object(body: str) -> str:
+    """Whether ``body`` is one complete object. Its members are only skipped over."""
+    marked = _from_json(f"""concat('[', {body}, ',{{"{_END_MARKER}":1}}]')""", f"ARRAY<STRUCT<{_END_MARKER} INT>>")
+    return f"({marked} <=> array(named_struct('{_END_MARKER}', NULL), named_struct('{_END_MARKER}', 1)))"
+
+
 def read_shape(body: str, shape: str) -> str:
-    """Parse ``body`` into ``shape``; null unless it is one complete JSON value with the shape's top level."""
-    marked = f"""try_parse_json(concat('[', {body}, ',"{_END_MARKER}"]'))"""
-    complete = f"filter(array({marked}), parsed -> try_variant_get(parsed, '$[1]', 'STRING') = '{_END_MARKER}')"
-    return f"try_variant_get(get({complete}, 0), '$[0]', '{shape}')"
+    """Parse ``body`` into ``shape``, an ARRAY or a STRUCT; null unless it is one complete list or object."""
+    outline = _parse_schema(shape)
+    if isinstance(outline, ArrayType):
+        return _cast(_list_elements(body), outline)
+    kinds = {field.name: "ARRAY<VARIANT>" if isinstance(field.dataType, ArrayType) else "VARIANT" for field in outline}
+    members = _from_json(body, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+    shaped = ", ".join(f"'{field.name}', {_cast(f'members.{field.name}', field.dataType)}" for field in outline)
+    return f"IF({is_object(body)}, transform(array({members}), members -> named_struct({shaped}))[0], NULL)"
+
+
+def read_sections(body: str, element_shape: str) -> str:
+    """The ``key`` and ``value`` of each member of an object whose members, of any names, are lists.
+
+    They come in written order. A repeated member has its last value, and one that is no list has the value null. The
+    whole is null unless ``body`` is one complete object.
+    """
+    lists = _from_json(body, "MAP<STRING, ARRAY<VARIANT>>")
+    # A member that is no list spoils the map. Members are then read as text, with strings that look like lists marked.
+    opening, marked = """'"['""", f"""'"{_END_MARKER}['"""
+    texts = _from_json(f"replace({body}, {opening}, {marked})", "MAP<STRING, STRING>")
+    one_by_one = f"transform_values({texts}, (key, text) -> {_list_elements(f'replace(text, {marked}, {opening})')})"
+    last = "element_at(filter(entries, entry -> entry.key = name), -1).value"
+    section = f"named_struct('key', name, 'value', {_cast(last, _parse_schema(f'ARRAY<{element_shape}>'))})"
+    entries = f"IF({is_object(body)}, map_entries(coalesce({lists}, {one_by_one})), NULL)"
+    return f"transform(array({entries}), entries -> transform(array_distinct(entries.key), name -> {section}))[0]"
 
 
 def read_typed(body: str, schema: str) -> str:
@@ -72,13 +107,29 @@ def _parse_schema(schema: str) -> DataType:
     return DataType.fromDDL(schema)
 
 
+def _from_json(text: str, schema: str) -> str:
+    return f"from_json({text}, '{schema}', {_STRICT})"
+
+
+def _list_elements(body: str) -> str:
+    """The elements of ``body``; null unless it is one complete list."""
+    marked = _from_json(f"""concat('[', {body}, ',["{_END_MARKER}"]]')""", "ARRAY<ARRAY<VARIANT>>")
+    is_complete = f"try_cast(get(get(parsed, 1), 0) AS STRING) = '{_END_MARKER}'"
+    return f"get(get(filter(array({marked}), parsed -> {is_complete}), 0), 0)"
+
+
+def _cast(value: str, shape: DataType) -> str:
+    """Cast a VARIANT, or for an ARRAY shape each of an array of them."""
+    if isinstance(shape, ArrayType):
+        return f"transform({value}, element -> try_cast(element AS {_shape(shape.elementType)}))"
+    return f"try_cast({value} AS {_shape(shape)})"
+
+
 def _shape(data_type: DataType) -> str:
     if isinstance(data_type, StructType):
         return "STRUCT<" + ", ".join(f"{field.name} {_shape(field.dataType)}" for field in data_type) + ">"
     if isinstance(data_type, ArrayType):
         return f"ARRAY<{_shape(data_type.elementType)}>"
-    if isinstance(data_type, MapType):
-        return f"MAP<STRING, {_shape(data_type.valueType)}>"
     return "VARIANT"
 
 
@@ -94,8 +145,6 @@ def _typed(value: str, data_type: DataType, depth: int) -> str:
         return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
     if isinstance(data_type, ArrayType):
         return f"transform({value}, {inner} -> {_typed(inner, data_type.elementType, depth + 1)})"
-    if isinstance(data_type, MapType):
-        return f"transform_values({value}, (key{depth}, {inner}) -> {_typed(inner, data_type.valueType, depth + 1)})"
     if isinstance(data_type, BooleanType):
         return f"IF(schema_of_variant({value}) = 'BOOLEAN', CAST({value} AS BOOLEAN), NULL)"
     return text_of(value)

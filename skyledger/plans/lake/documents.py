@@ -8,7 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.documents import field_names, read_shape, read_typed, shape_of, text_of, with_exact_numbers
+from skyledger.functions.documents import (
+    field_names,
+    is_list,
+    is_object,
+    read_sections,
+    read_typed,
+    text_of,
+    with_exact_numbers,
+)
 from skyledger.functions.keys import arrival
 from skyledger.functions.numbers import decimal_midpoint, to_decimal
 from skyledger.operators.frames import aliased, evaluate_once, named_struct
@@ -23,7 +31,7 @@ def parse_documents(files: DataFrame, dataset: str) -> DataFrame:
     """
     parsers = {"neo": _neo_document, "news": _news_document, "weather": _weather_document}
     parsed = evaluate_once(files.where(f"dataset = '{dataset}'"), document=parsers[dataset]())
-    return parsed.selectExpr("file_id", "collector_id", "fetched_at", "document", *unreadable_columns("document"))
+    return parsed.selectExpr("* EXCEPT (dataset, body)", *unreadable_columns("document"))
 
 
 def unreadable_columns(parsed: str) -> list[str]:
@@ -31,9 +39,10 @@ def unreadable_columns(parsed: str) -> list[str]:
     return [f"IF({parsed} IS NULL, 'unreadable', NULL) AS reason", f"IF({parsed} IS NULL, body, NULL) AS payload"]
 
 
-def unreadable_documents(documents: DataFrame) -> DataFrame:
-    """The unreadable documents as quarantine rows."""
-    return documents.where("reason IS NOT NULL").selectExpr(f"{arrival('file_id')} AS arrival", "reason", "payload")
+def unreadable_documents(files: DataFrame, dataset: str) -> DataFrame:
+    """The unreadable documents among ``files``, which are all of ``dataset``, as quarantine rows."""
+    unreadable = files.where(f"NOT {is_list('body') if dataset == 'neo' else is_object('body')}")
+    return unreadable.selectExpr(f"{arrival('file_id')} AS arrival", "'unreadable' AS reason", "body AS payload")
 
 
 def document_rows(documents: DataFrame) -> DataFrame:
@@ -77,11 +86,6 @@ def _news_document() -> str:
         name: f"IF(item IS NOT NULL AND item.{name} IS NULL, '', {text_of(f'item.{name}')})"
         for name in field_names(NEWS_ITEM)
     }
-    item = named_struct({"category": "key", **members})
-    bundle = read_shape("body", shape_of(f"MAP<STRING, ARRAY<STRUCT<{NEWS_ITEM}>>>"))
-    # Parsed objects have their keys sorted, so the written order of the categories is taken from the text.
-    items = f"""
-        flatten(transform(array_distinct(json_object_keys(body)),
-                          key -> transform(coalesce(bundle[key], array()), item -> {item})))
-    """
-    return f"transform(array({bundle}), bundle -> IF(bundle IS NULL, NULL, {items}))[0]"
+    item = named_struct({"category": "section.key", **members})
+    sections = read_sections("body", f"STRUCT<{NEWS_ITEM}>")
+    return f"flatten(transform({sections}, section -> transform(coalesce(section.value, array()), item -> {item})))"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.documents import read_shape
+from skyledger.functions.documents import read_sections, read_shape
 from skyledger.operators.frames import evaluate_once
 from skyledger.operators.quarantine import split_rejected
 from skyledger.plans.lake.documents import unreadable_columns
@@ -18,15 +18,15 @@ def with_sections(files: DataFrame) -> DataFrame:
     lists = f"""
         CASE WHEN dataset = 'neo'
                  THEN transform(array({read_shape("body", "ARRAY<STRUCT<>>")}),
-                                list -> IF(list IS NULL, NULL, map('asteroids', list)))[0]
-             WHEN dataset IN ('news', 'weather') THEN {read_shape("body", "MAP<STRING, ARRAY<STRUCT<>>>")}
+                                list -> IF(list IS NULL, NULL, array(struct('asteroids' AS key, list AS value))))[0]
+             WHEN dataset IN ('news', 'weather') THEN {read_sections("body", "STRUCT<>")}
         END
     """
     header_rows = f"IF(dataset = 'weather' AND list.key IN ({matrices}), 1, 0)"
     is_section = f"list.value IS NOT NULL AND (dataset != 'weather' OR list.key IN ({FEED_NAMES}))"
     sections = f"""
         transform(
-            filter(map_entries({lists}), list -> {is_section}),
+            filter({lists}, list -> {is_section}),
             list -> named_struct('section', list.key, 'records', greatest(array_size(list.value) - {header_rows}, 0)))
     """
     return evaluate_once(files, sections=sections)

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Results depend on these: all times are UTC, and a JSON member written twice is still well-formed JSON.
+# Results depend on these: all times are UTC, and a JSON member that is written twice or wrongly shaped spoils no other.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.json.enablePartialResults": "true",
 }
 
 # These change no result, and some can be chosen only when the session starts.
@@ -31,10 +32,8 @@ STARTUP_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A bucket that is one sorted file enters a merge join without being sorted again.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
-    # Stream state stays off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Spark removes the files of a checkpoint once no plan refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -58,14 +57,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     A single-machine session without that setting gets a temporary folder; a cluster must name one.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Cut the lineage of the state of a loop. Unlike a table, it is cleared away by Spark when the loop moves on."""
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_scratch_root(frame.sparkSession))
+    return frame.checkpoint()
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -96,3 +96,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+        root = context.getCheckpointDir()
+    return root.rstrip("/")

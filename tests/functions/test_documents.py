@@ -3,7 +3,11 @@
 import json
 from decimal import Decimal
 
-from skyledger.functions.documents import read_typed, with_exact_numbers
+import pytest
+
+from skyledger.functions.documents import is_object, read_sections, read_typed, with_exact_numbers
+from skyledger.plans.lake.documents import parse_documents
+from skyledger.plans.lake.inventory import with_sections
 from tests.functions.test_scalars import evaluate
 
 
@@ -48,3 +52,35 @@ def test_wrongly_shaped_members_are_null_and_spoil_nothing_else(spark):
     }
     parsed = evaluate(spark, read_typed("text", schema), list(documents))
     assert {body: list(value.values()) for body, value in parsed.items()} == documents
+
+
+def test_only_one_complete_object_is_an_object(spark):
+    readable = ["{}", ' {"a": [1, {"b": "}"}], "a": 2} ']
+    unreadable = [None, "", "null", "[]", "1", '"{}"', "{", '{"a": [1,]}', '{"a": NaN}', '{"a": "\\x"}', "{},{}", "{}}"]
+    flags = evaluate(spark, is_object("text"), [*readable, *unreadable])
+    assert flags == {**dict.fromkeys(readable, True), **dict.fromkeys(unreadable, False)}
+
+
+def test_sections_keep_their_order_and_members_that_are_no_lists_spoil_nothing(spark):
+    documents = {
+        '{"z": [1, 2], "a": [], "z": ["[x"]}': [["z", ["[x"]], ["a", []]],
+        '{"s": "[1]", "o": {"a": [1]}, "k": ["[x", 7]}': [["s", None], ["o", None], ["k", ["[x", "7"]]],
+        '{"e": "", "n": null, "k": [1]}': [["e", None], ["n", None], ["k", ["1"]]],
+        "{}": [],
+    }
+    as_text = f"CAST({read_sections('text', 'VARIANT')} AS ARRAY<STRUCT<key STRING, value ARRAY<STRING>>>)"
+    parsed = evaluate(spark, as_text, list(documents))
+    assert {body: [list(section.values()) for section in found] for body, found in parsed.items()} == documents
+
+
+@pytest.mark.parametrize(
+    ("dataset", "start", "end"), [("neo", "[", "]"), ("news", '{"blogs": [', "]}"), ("weather", '{"protons": [', "]}")]
+)
+def test_a_document_larger_than_a_variant_gives_all_its_records(spark, dataset, start, end):
+    padded = """concat('{"padding": "', repeat('x', 100000), '"},')"""
+    files = spark.range(1400, 1401, numPartitions=1).selectExpr(
+        f"'{dataset}' AS dataset", f"concat('{start}', repeat({padded}, int(id)), '{{}}{end}') AS body"
+    )
+    records = "document.protons" if dataset == "weather" else "document"
+    assert parse_documents(files, dataset).selectExpr(f"array_size({records})").first() == (1401,)
+    assert with_sections(files).selectExpr("sections[0].records").first() == (1401,)
