@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import estimated_bytes, shuffle_width
+from skyledger.session import materialize
 
 # Only this many of the most frequent keys are salted. Any other key holds at most 1/HOT_KEYS of the rows.
 HOT_KEYS = 1000
 # A hot key is cut into slices of about this many rows.
 ROWS_PER_SLICE = 50_000
+# Hot ids of a fact table are those that turn up this often among one in so many of its rows.
+_HOT_SAMPLES, SAMPLE_EVERY = 50, 1000
 # A key filter has at most this many 64-bit words, which bounds its broadcast whatever the size of the batch.
 FILTER_WORDS = 2**21
 
@@ -42,6 +45,33 @@ def join_lookup(
     return salted_join(rows, lookup, on, row_id, how, slices)
 
 
+def join_dimensions(
+    facts: DataFrame, fact_id: str, dimensions: Mapping[str, DataFrame], sample_every: int = SAMPLE_EVERY
+) -> DataFrame:
+    """Left-join ``facts`` to each dimension on the id column under which it is given. All ids have one type.
+
+    A small dimension is broadcast. Of a large one, only the rows of its hot ids are; these come from a single sample
+    of the facts. A fact with a hot or null id then enters the shuffle under its own id, so no task is crowded, and the
+    dimension keeps any bucketing that it has.
+    """
+    large = [link for link, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    hot = materialize(_hot_ids(facts, fact_id, large, sample_every), "hot-ids") if large else None
+    for link in large:
+        values = dimensions[link].selectExpr(link, f"struct(* EXCEPT ({link})) AS cold")
+        hot_values = values.join(F.broadcast(hot.where(f"link = '{link}'").selectExpr(f"id AS {link}")), link)
+        facts = (
+            facts.join(F.broadcast(hot_values.withColumnRenamed("cold", "hot")), link, "left")
+            .selectExpr("*", f"IF({link} IS NULL OR hot IS NOT NULL, {fact_id}, {link}) AS route")
+            .join(values.withColumnRenamed(link, "route"), "route", "left")
+            .selectExpr("* EXCEPT (route, hot, cold)", f"IF(route = {link}, cold, hot) AS found")
+            .selectExpr("* EXCEPT (found)", "found.*")
+        )
+    for link, dimension in dimensions.items():
+        if link not in large:
+            facts = facts.join(F.broadcast(dimension), link, "left")
+    return facts
+
+
 def hot_key_slices(rows: DataFrame, on: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """The hashes of the most frequent keys, null included, with the number of slices that each needs."""
     counts = rows.groupBy(F.expr(f"{_key_hash(on)} AS key_hash")).count().where(f"count > {rows_per_slice}")
@@ -80,5 +110,13 @@ def keep_likely_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str], w
     return probed.where(f"(filter_bits & {bit}) != 0").drop("filter_word", "filter_bits")
 
 
+def _hot_ids(facts: DataFrame, fact_id: str, links: Sequence[str], sample_every: int) -> DataFrame:
+    """The ``link`` and ``id`` that a sample holds most often. The sample chooses a plan, never a result."""
+    ids = ", ".join(f"'{link}', {link}" for link in links)
+    sample = facts.where(f"pmod(xxhash64({fact_id}), {sample_every}) = 0")
+    counts = sample.selectExpr(f"stack({len(links)}, {ids}) AS (link, id)").dropna().groupBy("link", "id").count()
+    return counts.where(f"count >= {_HOT_SAMPLES}").orderBy(F.desc("count")).limit(HOT_KEYS)
+
+
 def _key_hash(on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(on)})"

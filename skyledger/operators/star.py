@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.keys import ARRIVAL_TYPE, surrogate_key
 from skyledger.functions.times import calendar_fields
 from skyledger.operators.frames import aliased
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import join_dimensions
 from skyledger.session import run_together
 from skyledger.sources.stored import InsertOnlyTable, MergeTable
 
@@ -30,13 +30,15 @@ class Dimension:
     """A dimension table. Column mappings go from name to type.
 
     With ``optional``, a row whose first key column is null has a null id and no dimension row. ``derived`` columns
-    are INT expressions over the key. ``first_wins`` and ``last_wins`` columns follow arrival order.
+    are INT expressions over the key. ``first_wins`` and ``last_wins`` columns follow arrival order. A ``large``
+    dimension grows with the facts and is stored in buckets, so that neither a load nor a view shuffles it.
     """
 
     table: str
     id_column: str
     key: Mapping[str, str]
     optional: bool = False
+    large: bool = False
     derived: Mapping[str, str] = field(default_factory=dict)
     first_wins: Mapping[str, str] = field(default_factory=dict)
     last_wins: Mapping[str, str] = field(default_factory=dict)
@@ -57,7 +59,7 @@ class Dimension:
         """The stored table. One whose rows change also remembers which arrivals its values came from."""
         path, key = f"{folder}/{self.table}", [self.id_column]
         if not self.first_wins and not self.last_wins:
-            return InsertOnlyTable(spark, path, self.columns, key)
+            return InsertOnlyTable(spark, path, self.columns, key, bucketed=self.large)
         rules = {
             **{name: f"first({name})" for name in self.key},
             **{name: f"min_by({name}, first_arrival)" for name in self.first_wins},
@@ -135,12 +137,8 @@ class StarSchema:
 
     def join(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """Join the facts in ``tables`` to those of their dimensions that are also there."""
-        facts = view = tables[self.fact_table]
-        for dimension in self.dimensions:
-            if dimension.table in tables:
-                values = tables[dimension.table]
-                view = join_lookup(view, values, [dimension.id_column], FACT_ID, key_source=facts)
-        return view
+        links = {dimension.id_column: dimension.table for dimension in self.dimensions if dimension.table in tables}
+        return join_dimensions(tables[self.fact_table], FACT_ID, {link: tables[name] for link, name in links.items()})
 
 
 class Star:
@@ -180,6 +178,11 @@ class Star:
         reject_id = surrogate_key("arrival", "reason", "payload")
         self.quarantine.upsert(rejects.selectExpr("*", f"{reject_id} AS reject_id"))
 
+    def compact(self) -> list[str]:
+        """Merge the small files that loads have left, and return the folders that may now be expired."""
+        compactions = (table.compact for table in (*self.dimensions.values(), self.facts, self.quarantine))
+        return [folder for superseded in run_together(self.spark, compactions) for folder in superseded]
+
     def tables(self) -> dict[str, DataFrame]:
         """The six tables by name. Facts are listed first, so a load that runs meanwhile makes none an orphan."""
         facts = self.facts.read()

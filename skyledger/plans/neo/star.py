@@ -12,7 +12,7 @@ from skyledger.schemas import ORBITAL_NUMBERS
 from skyledger.session import cached
 
 MAGNITUDE = Dimension("dim_magnitude", "magnitude_id", {"magnitude": DECIMAL})
-DIAMETER = Dimension("dim_diameter", "diameter_id", dict.fromkeys(MIDPOINT_COLUMNS.values(), DECIMAL))
+DIAMETER = Dimension("dim_diameter", "diameter_id", dict.fromkeys(MIDPOINT_COLUMNS.values(), DECIMAL), large=True)
 ORBIT_TYPE = Dimension(
     "dim_type",
     "type_id",
@@ -31,6 +31,7 @@ DETAIL = Dimension(
         **dict.fromkeys(ORBITAL_NUMBERS, DECIMAL),
         "orbit_determination_date": "TIMESTAMP",
     },
+    large=True,
 )
 NEO_STAR = StarSchema(
     name="neo",

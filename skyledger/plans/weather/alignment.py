@@ -9,8 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from skyledger.functions.keys import arrival
 from skyledger.functions.times import tag_minute
-from skyledger.operators.frames import aliased, evaluate_once, named_struct
+from skyledger.operators.frames import aliased, named_struct
 from skyledger.plans.weather.feeds import FEEDS, FULL_PRECISION, ROUNDED, Feed, ReadingRules
 
 
@@ -20,21 +21,32 @@ def align_on_minute(snapshots: DataFrame, feeds: Sequence[Feed] = FEEDS, rules:
     A minute gives one row per combination of its entries, so it repeats for each proton band, and a feed without
     an entry contributes nulls. The entries of all feeds are sorted by minute and cut where the minute changes.
     """
+    return align_or_refuse(snapshots, feeds, rules).where("reason IS NULL").drop("arrival", "reason", "payload")
+
+
+def align_or_refuse(snapshots: DataFrame, feeds: Sequence[Feed], rules: ReadingRules) -> DataFrame:
+    """The rows of :func:`align_on_minute` and, from the same pass, one for each entry without a valid time tag.
+
+    Only the latter have a ``reason``, with their ``arrival`` and the entry as JSON in ``payload``.
+    """
     bound = snapshots.selectExpr("*", *(column for feed in feeds for column in feed.header_columns()))
-    tagged = ", ".join(_tagged_entries(feed, feeds, rules) for feed in feeds)
-    timeline = f"sort_array(filter(concat({tagged}), entry -> entry.time_tag IS NOT NULL))"
+    tagged = f"concat({', '.join(_tagged_entries(feed, feeds, rules) for feed in feeds)})"
+    valid = "sort_array(filter(tagged, entry -> entry.time_tag IS NOT NULL))"
+    refused = f"transform(filter(tagged, entry -> entry.time_tag IS NULL), entry -> {_refusal(feeds)})"
+    parted = f"inline(transform(array({tagged}), tagged -> struct({valid} AS timeline, {refused} AS refused)))"
     cuts = """
         filter(sequence(0, array_size(timeline)),
                index -> get(timeline, index).time_tag IS DISTINCT FROM get(timeline, index - 1).time_tag)
     """
-    minutes = """
-        transform(slice(cuts, 2, array_size(cuts)),
-                  (stop, index) -> slice(timeline, cuts[index] + 1, stop - cuts[index]))
+    minute = "named_struct('entries', slice(timeline, cuts[index] + 1, stop - cuts[index]), 'refusal', NULL)"
+    minutes_and_refusals = f"""
+        concat(transform(slice(cuts, 2, array_size(cuts)), (stop, index) -> {minute}),
+               transform(refused, refusal -> named_struct('entries', NULL, 'refusal', refusal)))
     """
     rows = (
-        evaluate_once(bound, timeline=timeline)
-        .selectExpr("snapshot_id", "station_id", "timeline", f"{cuts} AS cuts")
-        .selectExpr("snapshot_id", "station_id", f"explode({minutes}) AS entries")
+        bound.selectExpr("snapshot_id", "station_id", parted)
+        .selectExpr("*", f"{cuts} AS cuts")
+        .selectExpr("snapshot_id", "station_id", f"inline({minutes_and_refusals})")
         .selectExpr(
             "* EXCEPT (entries)",
             "entries[0].time_tag AS time_tag",
@@ -44,7 +56,7 @@ def align_on_minute(snapshots: DataFrame, feeds: Sequence[Feed] = FEEDS, rules:
     for feed in feeds:
         rows = rows.selectExpr(f"* EXCEPT ({feed.name})", f"explode_outer({feed.name}) AS {feed.name}")
     readings = (f"{feed.name}.{name}" for feed in feeds for name in feed.fields)
-    return rows.selectExpr("snapshot_id", "station_id", "time_tag", *readings)
+    return rows.selectExpr("snapshot_id", "station_id", "time_tag", *readings, "refusal.*")
 
 
 def align_by_position(snapshots: DataFrame) -> DataFrame:
@@ -83,3 +95,15 @@ def _tagged_entries(feed: Feed, feeds: Sequence[Feed], rules: ReadingRules) -> s
     slots = {other.name: readings if other is feed else "NULL" for other in feeds}
     tagged = named_struct({"time_tag": tag_minute(feed.text("entry", "time_tag")), **slots})
     return f"transform({feed.entries()}, (entry, pos) -> {tagged})"
+
+
+def _refusal(feeds: Sequence[Feed]) -> str:
+    """The quarantine row of a tagged ``entry``, which is looked up in its feed again."""
+
+    def from_feed(feed: Feed) -> str:
+        pos = f"entry.{feed.name}.pos"
+        whole = f"struct(station_id, '{feed.name}' AS feed, {feed.name}[{pos} + {int(feed.is_matrix)}] AS entry)"
+        row = {"arrival": arrival("snapshot_id", pos), "reason": "'time_tag'", "payload": f"to_json({whole})"}
+        return f"WHEN {pos} IS NOT NULL THEN {named_struct(row)}"
+
+    return f"CASE {' '.join(map(from_feed, feeds))} END"

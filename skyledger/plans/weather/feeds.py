@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 
 from skyledger.functions.documents import list_length
 from skyledger.functions.energy import energy_code, energy_digits
-from skyledger.functions.keys import arrival
 from skyledger.functions.numbers import is_junk, round_reading, to_double
 from skyledger.functions.times import tag_minute
 from skyledger.operators.frames import aliased, evaluate_once
@@ -113,21 +112,10 @@ def clean_readings(snapshots: DataFrame, feeds: Sequence[Feed] = FEEDS, rules: R
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(typed, feeds))
 
 
-def dropped_entries(snapshots: DataFrame) -> DataFrame:
-    """The entries without a valid time tag, as quarantine rows: ``arrival``, ``reason`` and the entry as JSON."""
-
-    def dropped(feed: Feed) -> DataFrame:
-        return (
-            raw_entries(snapshots, feed.only())
-            .where("time_tag IS NULL")
-            .selectExpr(
-                f"{arrival('snapshot_id', 'pos')} AS arrival",
-                "'time_tag' AS reason",
-                "to_json(struct(station_id, feed, entry)) AS payload",
-            )
-        )
-
-    return reduce(DataFrame.union, map(dropped, FEEDS))
+def entry_verdicts(snapshots: DataFrame) -> DataFrame:
+    """One row per entry with the ``reason`` for which a load drops it, or null."""
+    reason = "IF(time_tag IS NULL, 'time_tag', NULL) AS reason"
+    return reduce(DataFrame.union, (raw_entries(snapshots, feed.only()).selectExpr(reason) for feed in FEEDS))
 
 
 def quarantine_faults(snapshots: DataFrame, folder: str) -> DataFrame:

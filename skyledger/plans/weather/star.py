@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from skyledger.operators.star import TIME, Dimension, Period, Star, StarSchema
-from skyledger.plans.weather.alignment import align_on_minute
-from skyledger.plans.weather.feeds import FEEDS, ROUNDED, ReadingRules, clean_readings, dropped_entries, feeds_of
+from skyledger.plans.weather.alignment import align_or_refuse
+from skyledger.plans.weather.feeds import FEEDS, ROUNDED, ReadingRules, clean_readings, feeds_of
 from skyledger.session import cached
 
 # A sensor is absent when its first field is missing; the fact then has a null id for it.
-MAG_SENSOR = Dimension("dim_mag", "mag_id", dict.fromkeys(("bx_gsm", "by_gsm", "bz_gsm"), "DOUBLE"), optional=True)
-PLASMA_SENSOR = Dimension(
-    "dim_plasma", "plasma_id", {"density": "DOUBLE", "speed": "DOUBLE", "temperature": "BIGINT"}, optional=True
+_sensor = partial(Dimension, optional=True, large=True)
+MAG_SENSOR = _sensor("dim_mag", "mag_id", dict.fromkeys(("bx_gsm", "by_gsm", "bz_gsm"), "DOUBLE"))
+PLASMA_SENSOR = _sensor("dim_plasma", "plasma_id", {"density": "DOUBLE", "speed": "DOUBLE", "temperature": "BIGINT"})
+MAGNETOMETER_SENSOR = _sensor(
+    "dim_magnetometer", "magnetometer_id", dict.fromkeys(("he", "hp", "hn", "total"), "DOUBLE")
 )
-MAGNETOMETER_SENSOR = Dimension(
-    "dim_magnetometer", "magnetometer_id", dict.fromkeys(("he", "hp", "hn", "total"), "DOUBLE"), optional=True
-)
-PROTON_SENSOR = Dimension("dim_proton", "proton_id", {"flux": "DOUBLE", "energy": "DOUBLE"}, optional=True)
+PROTON_SENSOR = _sensor("dim_proton", "proton_id", {"flux": "DOUBLE", "energy": "DOUBLE"})
 SENSORS = (MAG_SENSOR, PLASMA_SENSOR, MAGNETOMETER_SENSOR, PROTON_SENSOR)
 WEATHER_STAR = StarSchema(
     name="weather",
@@ -36,9 +36,10 @@ _WHOLE_TEMPERATURE = "CAST(round(temperature) AS BIGINT) AS temperature"
 
 
 def stage_snapshots(snapshots: DataFrame, rules: ReadingRules = ROUNDED) -> DataFrame:
-    """The aligned rows with the readings that the star stores."""
-    aligned = align_on_minute(snapshots, [feed.only(*_STORED_READINGS) for feed in FEEDS], rules)
-    return aligned.selectExpr("station_id", "time_tag AS minute_ts", *_as_stored(_STORED_READINGS))
+    """The aligned rows with the readings that the star stores, and the refused entries with their ``reason``."""
+    aligned = align_or_refuse(snapshots, [feed.only(*_STORED_READINGS) for feed in FEEDS], rules)
+    stored = _as_stored(_STORED_READINGS)
+    return aligned.selectExpr("station_id", "time_tag AS minute_ts", *stored, "arrival", "reason", "payload")
 
 
 def upsert_sensor(snapshots: DataFrame, sensor: Dimension, folder: str) -> DataFrame:
@@ -51,7 +52,7 @@ def load_snapshots(snapshots: DataFrame, warehouse: str, rules: ReadingRules = R
     """Load weather snapshots into the star. Entries without a valid time tag go to its quarantine."""
     star = Star(snapshots.sparkSession, warehouse, WEATHER_STAR)
     with cached(WEATHER_STAR.with_ids(stage_snapshots(snapshots, rules))) as staged:
-        star.load(staged, rejects=dropped_entries(snapshots))
+        star.load(staged.where("reason IS NULL"), rejects=staged.where("reason IS NOT NULL"))
     return star
 
 

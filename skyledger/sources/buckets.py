@@ -12,7 +12,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources.folders import qualified
+from skyledger.sources.folders import create_marker, glob, own_staging, qualified
+
+
+def declare_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    """Note in a new folder how many buckets it is to have."""
+    create_marker(spark, f"{path}/_BUCKETS_{buckets}")
+
+
+def stored_buckets(spark: SparkSession, path: str) -> int | None:
+    """The count that :func:`declare_buckets` noted, if any."""
+    return next((int(marker.rpartition("_")[2]) for marker in glob(spark, f"{path}/_BUCKETS_*")), None)
 
 
 def append_buckets(frame: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
@@ -32,8 +42,9 @@ def read_buckets(spark: SparkSession, path: str, schema: str, key: Sequence[str]
 def _catalog_entry(spark: SparkSession, path: str, schema: str, key: Sequence[str], buckets: int) -> Iterator[str]:
     name, columns = f"buckets_{uuid.uuid4().hex}", ", ".join(key)
     location = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    options = ", ".join(f"'{option}' '{value}'" for option, value in own_staging().items())
     spark.sql(
-        f"CREATE TABLE {name} ({schema}) USING parquet"
+        f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS ({options})"
         f" CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS LOCATION '{location}'"
     )
     try:

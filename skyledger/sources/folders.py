@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -52,10 +53,20 @@ def new_version(spark: SparkSession, folder: str, label: str = "full") -> Iterat
     number = int(names[-1][:_DIGITS]) + 1 if names else 0
     path = f"{folder}/{number:0{_DIGITS}d}-{label}"
     yield path
-    file_system, marker = _locate(spark, f"{path}/{_COMMIT_MARKER}")
+    create_marker(spark, f"{path}/{_COMMIT_MARKER}")
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    file_system, marker = _locate(spark, path)
     file_system.create(marker, False).close()
 
 
+def own_staging() -> dict[str, int]:
+    """Options for appending. By default all writes stage in one place, and a commit publishes a killed job's files."""
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+
+
 def write_version(table: DataFrame, folder: str) -> DataFrame:
     """Write ``table`` as the next version in ``folder`` and read it back."""
     spark = table.sparkSession

@@ -5,16 +5,18 @@ A table has one writer at a time. Nothing here deletes or overwrites a file.
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import aliased, empty_frame, to_ddl
-from skyledger.operators.joins import narrow_to_batch
-from skyledger.sources.folders import committed_versions, exists, new_version
+from skyledger.operators.frames import aliased, empty_frame, shuffle_width, to_ddl
+from skyledger.operators.joins import fits_broadcast, narrow_to_batch
+from skyledger.sources.buckets import append_buckets, declare_buckets, read_buckets, stored_buckets
+from skyledger.sources.folders import committed_versions, exists, new_version, own_staging
+
+_MAX_LISTED_PERIODS = 10_000
 
 
 @dataclass(frozen=True)
@@ -35,40 +37,90 @@ class _TypedTable:
 
 @dataclass(frozen=True)
 class InsertOnlyTable(_TypedTable):
-    """A plain Parquet folder that gains a row only if its non-null key is absent.
+    """A Parquet folder that gains a row only if its non-null key is absent.
 
-    ``partition`` may name a calendar period that the key determines. A write then compares its keys only with the
-    periods that it touches, however long the table's history is.
+    Either option spares a write the shuffle of a long history. ``partition`` names a calendar period that the key
+    determines, and keys are compared only within the periods that the write touches. A ``bucketed`` table is stored by
+    a hash of its key, in as many buckets as there were shuffle partitions when it was created or last compacted.
     """
 
     partition: str | None = None
+    bucketed: bool = False
+
+    def location(self) -> str:
+        """The folder that holds the rows: ``path``, until the table is compacted."""
+        return [self.path, *committed_versions(self.spark, f"{self.path}-compacted")][-1]
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return exists(self.spark, self.location())
 
     def read(self) -> DataFrame:
         """All stored rows; none if the table has not been written yet."""
-        return self._scan([self.path] if exists(self.spark, self.path) else [])
+        return self._read(self.location())
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
+        """The stored rows of the partitions that ``rows`` fall into, or of all if those are very many."""
         if self.partition is None:
             return self.read()
-        periods = {period for (period,) in rows.select(self.partition).distinct().collect()}
+        periods = {period for (period,) in rows.select(self.partition).distinct().take(_MAX_LISTED_PERIODS)}
+        if len(periods) == _MAX_LISTED_PERIODS:
+            return self.read()
         column = F.col(self.partition)
         wanted = column.isin(sorted(periods - {None}))
         return self.read().where(wanted | column.isNull() if None in periods else wanted)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Append one row for each key that is not stored. Rows with equal keys must be interchangeable."""
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """One of ``rows`` for each key that is not stored. Rows with equal keys must be interchangeable."""
         rows = self._conform(rows)
-        absent = rows.dropDuplicates(list(self.key))
-        if exists(self.spark, self.path):
-            stored_keys = narrow_to_batch(self.read_periods_of(rows).select(*self.key), rows, self.key)
-            absent = absent.join(stored_keys, list(self.key), "left_anti")
+        distinct = rows.dropDuplicates(list(self.key))
+        if not self.exists():
+            return distinct
+        stored_keys = self.read_periods_of(rows).select(*self.key)
+        if buckets := self._buckets(self.location()):
+            distinct = distinct.repartition(buckets, *self.key)
+        else:
+            stored_keys = narrow_to_batch(stored_keys, rows, self.key)
+        return distinct.join(stored_keys, list(self.key), "left_anti")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Append the :meth:`absent` rows."""
+        self._append(self.absent(rows), self.location())
+
+    def compact(self) -> list[str]:
+        """Rewrite the table into few files, and return the folders that are no longer read and may be expired.
+
+        The copy takes the table's place only once it is seen to hold the same rows.
+        """
+        superseded = self.location()
+        if not self.exists():
+            return []
+        with new_version(self.spark, f"{self.path}-compacted") as path:
+            self._append(self._read(superseded).hint("rebalance"), path)
+            if _checksum(self._read(path)) != _checksum(self._read(superseded)):
+                raise RuntimeError(f"{superseded} changed while it was being compacted")
+        return [superseded]
+
+    def _buckets(self, folder: str) -> int | None:
+        return stored_buckets(self.spark, folder) if self.bucketed else None
+
+    def _read(self, folder: str) -> DataFrame:
+        plain = self._scan([folder] if exists(self.spark, folder) else [])
+        buckets = self._buckets(folder)
+        if not buckets or fits_broadcast(plain):
+            return plain
+        return read_buckets(self.spark, folder, to_ddl(self.columns), self.key, buckets)
+
+    def _append(self, rows: DataFrame, folder: str) -> None:
+        if self.bucketed and not exists(self.spark, folder):
+            declare_buckets(self.spark, folder, shuffle_width(rows))
+        if buckets := self._buckets(folder):
+            append_buckets(self._conform(rows), folder, self.key, buckets)
+            return
         if self.partition is not None:
             # Rebalancing splits a busy period over many tasks and gives a quiet one a single file.
-            absent = absent.hint("rebalance", self.partition)
-        # By default all writes stage their files in one place, and a commit also publishes those of a killed job.
-        writer = absent.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.path, mode="append", partitionBy=self.partition)
+            rows = rows.hint("rebalance", self.partition)
+        rows.write.options(**own_staging()).parquet(folder, mode="append", partitionBy=self.partition)
 
 
 @dataclass(frozen=True)
@@ -99,6 +151,15 @@ class MergeTable(_TypedTable):
         with new_version(self.spark, self.path, "full" if compacting or not versions else "changes") as path:
             self._fold(rows).write.parquet(path)
 
+    def compact(self) -> list[str]:
+        """Store the whole table again, and return the folders that are no longer read and may be expired."""
+        versions = self.live_versions()
+        if len(versions) < 2:
+            return []
+        with new_version(self.spark, self.path) as path:
+            self.read().write.parquet(path)
+        return versions
+
     def live_versions(self) -> list[str]:
         """The newest full version and the changes after it. Other folders may be expired."""
         versions = committed_versions(self.spark, self.path)
@@ -107,3 +168,7 @@ class MergeTable(_TypedTable):
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(*map(F.expr, aliased(self.rules))).selectExpr(*self.columns)
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    return rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(38)))").first()

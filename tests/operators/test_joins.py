@@ -3,7 +3,7 @@
 import pytest
 
 from skyledger.operators.identifiers import with_unused_ids
-from skyledger.operators.joins import fits_broadcast, hot_key_slices, keep_likely_matches, salted_join
+from skyledger.operators.joins import fits_broadcast, hot_key_slices, join_dimensions, keep_likely_matches, salted_join
 from tests.builders import frame
 from tests.comparison import assert_same, rows
 
@@ -49,3 +49,19 @@ def test_new_ids_are_unused_and_independent_of_layout(spark, stored_ids):
     assert len(given) == 10_000
     assert given.isdisjoint(stored_ids)
     assert rows(with_unused_ids(spark.range(10_000).repartition(3), "id", stored, "number")) == numbered
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_hot_and_null_ids_are_spread_and_dimensions_join_as_plain_ones_do(spark, skewed):
+    facts = skewed.selectExpr("*", "id % 11 AS other")
+    dimensions = {
+        name: spark.range(400).selectExpr(f"id AS {name}", f"id * 2 AS {name}_value") for name in ("key", "other")
+    }
+    plain = facts.join(dimensions["key"], "key", "left").join(dimensions["other"], "other", "left")
+    assert_same(join_dimensions(facts, "id", dimensions, sample_every=2).select(plain.columns), plain)
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    joined = join_dimensions(facts, "id", {"key": dimensions["key"]}, sample_every=2)
+    loads = rows(joined.selectExpr("spark_partition_id() AS task", "key_value").groupBy("task").count().select("count"))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(loads) == 8 and max(loads) < (500,)

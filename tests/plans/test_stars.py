@@ -1,6 +1,7 @@
 """Loading in batches, again, out of order or after a crash gives the same star."""
 
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -13,7 +14,7 @@ from skyledger.plans.neo.star import asteroid_facts, load_records, upsert_orbit_
 from skyledger.plans.news.entries import with_entry_arrival
 from skyledger.plans.news.star import load_items, news_facts
 from skyledger.plans.warehouse.refresh import IntegrityError, verify
-from skyledger.plans.weather.star import load_snapshots
+from skyledger.plans.weather.star import MAG_SENSOR, load_snapshots
 from skyledger.sources.stored import InsertOnlyTable
 from tests.builders import entry, feeds, orbit, orbit_class, proton, record, snapshot, table
 from tests.comparison import at, rows
@@ -23,6 +24,13 @@ def load_neo(spark, folder, records):
     return load_records(with_record_arrival(table(spark, "neo_records", records)), str(folder))
 
 
+def shuffled_scans(frame):
+    """The first column of each stored table whose rows are hashed to other tasks before any merge join."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    same_stage = r"(?:(?!Exchange|SortMergeJoin|Range)[\s\S])*?"
+    return re.findall(rf"Exchange hashpartitioning{same_stage}FileScan parquet \S*?\[(\w+)", plan)
+
+
 def sizes(star):
     return {name: count for _, name, count in rows(star.row_counts())}
 
@@ -145,3 +153,25 @@ def test_accepted_and_rejected_records_add_up_to_the_input(spark, tmp_path):
     accepted, rejected = split_rejected(with_verdict(records), str(tmp_path))
     assert rows(rejected.select("record_id", "reason")) == [(2, "magnitude")]
     assert rows(accepted.select(records.columns).union(rejected.select(records.columns))) == rows(records)
+
+
+def test_compaction_keeps_every_row_in_fewer_files_and_later_loads_go_on_from_it(spark, tmp_path):
+    batches = [[record(n, f"Rock {n}", orbital_data=orbit(inclination=str(n)))] for n in range(3)]
+    load_neo(spark, tmp_path, batches[0])
+    star = load_neo(spark, tmp_path, batches[1])
+    before = {name: rows(stored) for name, stored in star.tables().items()}
+    files = len(star.facts.read().inputFiles())
+    superseded = star.compact()
+    assert {name: rows(stored) for name, stored in star.tables().items()} == before
+    assert len(star.facts.read().inputFiles()) < files and star.facts.path in superseded
+    assert sizes(verify(load_neo(spark, tmp_path, batches[1] + batches[2])))["fact_asteroid"] == 6
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_neither_a_later_batch_nor_the_view_shuffles_a_large_dimension(spark, tmp_path):
+    star = load_snapshots(table(spark, "weather_snapshots", [snapshot(1, **feeds([0, 1]))]), str(tmp_path))
+    batch = MAG_SENSOR.members(spark.range(9).selectExpr(*(f"id / 2 AS {name}" for name in MAG_SENSOR.key)))
+    absent = star.dimensions[MAG_SENSOR.table].absent(batch)
+    assert shuffled_scans(absent) == [] and absent.count() == 8
+    assert sorted(shuffled_scans(star.view())) == ["fact_sheet_id", "time_id"]
+    assert "Aggregate" not in star.view()._jdf.queryExecution().executedPlan().toString()
