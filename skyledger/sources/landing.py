@@ -55,10 +55,14 @@ class SnapshotKind:
 
     def read(self, spark: SparkSession, landing: str, since: date | None = None) -> DataFrame:
         """The lines, with their name columns, of all snapshots in the folder or of those dated ``since`` or later."""
+        days = glob(spark, f"{landing}/{self.sub_folder}/*=*")
+        wanted = [day for day in days if since is None or day.rpartition("=")[2] >= str(since)]
+        return self.read_paths(spark, landing, wanted)
+
+    def read_paths(self, spark: SparkSession, landing: str, paths: list[str]) -> DataFrame:
+        """The lines, with their name columns, of the given files or folders of this collector."""
         columns = {**self.line_columns, **self.name_columns}
-        folder = f"{landing}/{self.sub_folder}"
-        days = [path for path in glob(spark, f"{folder}/*=*") if since is None or path.rpartition("=")[2] >= str(since)]
-        if not days:
+        if not paths:
             return empty_frame(spark, columns)
-        reader = spark.read.schema(to_ddl(columns)).option("basePath", folder)
-        return reader.json(days, timestampFormat=_TIME_FORMAT, mode="FAILFAST")
+        reader = spark.read.schema(to_ddl(columns)).option("basePath", f"{landing}/{self.sub_folder}")
+        return reader.json(paths, timestampFormat=_TIME_FORMAT, mode="FAILFAST")

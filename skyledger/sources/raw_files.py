@@ -1,54 +1,22 @@
 """Read raw JSON documents, one document per file, as rows shaped like ``lake_files``.
 
 In a folder of raw files a path ends in ``dataset=<dataset>/collector_id=<id>/<name>``. Files are found by listing, so
-any name will do. To read one dataset only, pass its folder.
+any name will do. To read one dataset only, pass its folder. A file is one row, so at most 2 GiB; see ``json_dumps``
+for larger ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.sequences import scan_in_blocks
 from skyledger.session import configure
-from skyledger.sources.tables import DEFAULT_BATCH_BYTES, file_stream
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_raw_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per non-empty file. Its modification time is its ``fetched_at``, and invalid UTF-8 is a null body."""
-    return _as_lake_files(configure(spark).read.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True))
-
-
-def stream_raw_files(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """The same rows as a stream. It reads each name once, so writers must not reuse names."""
-    reader = file_stream(spark, batch_bytes)
-    return _as_lake_files(reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True))
-
-
-def read_large_lists(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """Read files that each hold one JSON list, of any size, as many small lists with ``file_id`` in written order.
-
-    In JSON indented by two spaces, only an element of the top-level list starts a line with two spaces and a brace.
-    So Spark can split such a file there and read it with many tasks. A file in another layout stays in one piece.
-    """
-    pieces = configure(spark).read.text(path, lineSep="\n  {")
-    located = pieces.selectExpr("value", "_metadata.*", "monotonically_increasing_id() AS in_split")
-    numbered = scan_in_blocks(
-        located, ["file_path"], ["in_split"], "file_block_start", running={"place": "1"}, totals={"last": ("sum", "1")}
-    )
-    closed = r"IF(place = last, value, concat(TRIM(TRAILING ', \r\n' FROM value), ']'))"
-    return numbered.selectExpr(
-        "shiftleft(xxhash64(file_path, file_modification_time), 32) + place AS file_id",
-        "0L AS collector_id",
-        f"'{dataset}' AS dataset",
-        "file_name",
-        "file_modification_time AS fetched_at",
-        f"concat(IF(place = 1, '', '[{{'), {closed}) AS body",
-    )
-
-
-def _as_lake_files(files: DataFrame) -> DataFrame:
+    files = configure(spark).read.load(paths, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
     return files.selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
         "try_cast(regexp_extract(path, '/collector_id=([^/]*)/', 1) AS BIGINT) AS collector_id",

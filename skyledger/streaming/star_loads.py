@@ -1,10 +1,14 @@
-"""The scheduled loads: bring newly landed documents, a stream of ``lake_files`` rows, into the stars."""
+"""The scheduled loads: bring the raw documents that are waiting into the stars.
+
+``files`` is a stream of ``lake_files`` rows, whose progress a checkpoint keeps, or the path of a folder of raw files.
+A file stream reads a name only once, so for a folder the star keeps a ledger instead and loads rewritten files too.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.frames import spread
 from skyledger.operators.sentiment import SentimentScorer
@@ -15,11 +19,12 @@ from skyledger.plans.neo.star import NEO_STAR, load_records
 from skyledger.plans.news.star import NEWS_STAR, load_items
 from skyledger.plans.weather.feeds import FULL_PRECISION
 from skyledger.plans.weather.star import WEATHER_STAR, load_snapshots
-from skyledger.session import cached
+from skyledger.sources.ledger import FileLedger
+from skyledger.sources.raw_files import read_raw_files
 from skyledger.streaming.runner import drain
 
 
-def load_neo_documents(files: DataFrame, warehouse: str) -> Star:
+def load_neo_documents(files: DataFrame | str, warehouse: str) -> Star:
     """Load asteroid documents. Missing values stay null, and approaches without a time are skipped."""
 
     def load(documents: DataFrame) -> Star:
@@ -28,7 +33,7 @@ def load_neo_documents(files: DataFrame, warehouse: str) -> Star:
     return _load_waiting(files, warehouse, NEO_STAR, load)
 
 
-def load_news_documents(files: DataFrame, scorer: SentimentScorer, warehouse: str) -> Star:
+def load_news_documents(files: DataFrame | str, scorer: SentimentScorer, warehouse: str) -> Star:
     """Score and load news bundles, whatever their names and categories."""
 
     def load(documents: DataFrame) -> Star:
@@ -37,7 +42,7 @@ def load_news_documents(files: DataFrame, scorer: SentimentScorer, warehouse: st
     return _load_waiting(files, warehouse, NEWS_STAR, load)
 
 
-def load_weather_documents(files: DataFrame, warehouse: str) -> Star:
+def load_weather_documents(files: DataFrame | str, warehouse: str) -> Star:
     """Load weather documents at full precision. Where they overlap and agree they add nothing."""
 
     def load(documents: DataFrame) -> Star:
@@ -46,10 +51,19 @@ def load_weather_documents(files: DataFrame, warehouse: str) -> Star:
     return _load_waiting(files, warehouse, WEATHER_STAR, load)
 
 
-def _load_waiting(files: DataFrame, warehouse: str, schema: StarSchema, load: Callable[[DataFrame], Star]) -> Star:
+def _load_waiting(
+    files: DataFrame | str, warehouse: str, schema: StarSchema, load: Callable[[DataFrame], Star]
+) -> Star:
     def load_batch(batch: DataFrame) -> None:
-        with cached(parse_documents(spread(batch), schema.name)) as documents:
-            load(documents).set_aside(unreadable_documents(documents))
-
-    drain(files.where(f"dataset = '{schema.name}'"), f"{warehouse}/{schema.name}/checkpoint", load_batch)
-    return Star(files.sparkSession, warehouse, schema)
+        # Only the staged rows are cached. Checking the documents again costs less than holding them parsed.
+        documents = spread(batch)
+        load(parse_documents(documents, schema.name)).set_aside(unreadable_documents(documents, schema.name))
+
+    spark = SparkSession.active() if isinstance(files, str) else files.sparkSession
+    folder = f"{warehouse}/{schema.name}"
+    if isinstance(files, str):
+        for batch in FileLedger(spark, f"{folder}/loaded_files").waiting([f"{files}/dataset={schema.name}"]):
+            load_batch(read_raw_files(spark, batch.paths))
+    else:
+        drain(files.where(f"dataset = '{schema.name}'"), f"{folder}/checkpoint", load_batch)
+    return Star(spark, warehouse, schema)

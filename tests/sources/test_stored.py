@@ -3,6 +3,7 @@
 import pytest
 
 from skyledger.sources.folders import latest_version, new_version
+from skyledger.sources.ledger import FileLedger
 from skyledger.sources.stored import InsertOnlyTable, MergeTable
 from tests.builders import frame
 from tests.comparison import rows
@@ -15,9 +16,9 @@ def batch(spark, *values):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("partition", [None, "period"])
-def test_a_stored_key_is_never_inserted_again(spark, tmp_path, partition):
-    stored = InsertOnlyTable(spark, str(tmp_path / "table"), COLUMNS, ["id"], partition)
+@pytest.mark.parametrize("layout", [{}, {"partition": "period"}, {"bucketed": True}])
+def test_a_stored_key_is_never_inserted_again(spark, tmp_path, layout):
+    stored = InsertOnlyTable(spark, str(tmp_path / "a table"), COLUMNS, ["id"], **layout)
     assert rows(stored.read()) == []
     stored.upsert(batch(spark, (1, "first", 10), (1, "first", 10), (2, "first", None)))
     stored.upsert(batch(spark, (1, "second", 10), (2, "second", None), (3, "second", 20)))
@@ -34,14 +35,27 @@ def test_an_insert_reads_only_the_periods_that_it_touches(spark, tmp_path):
     assert rows(stored.read_periods_of(added)) == [(3, "new", 20)]
 
 
-def test_files_that_a_killed_write_left_behind_are_never_published(spark, tmp_path):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_files_that_a_killed_write_left_behind_are_never_published(spark, tmp_path, bucketed):
     added = batch(spark, (1, "once", 10))
-    added.write.parquet(str(tmp_path / "_temporary" / "0" / "task_of_a_killed_job"))
-    stored = InsertOnlyTable(spark, str(tmp_path), COLUMNS, ["id"])
+    stored = InsertOnlyTable(spark, str(tmp_path / "table"), COLUMNS, ["id"], bucketed=bucketed)
+    stored.upsert(batch(spark))
+    added.write.parquet(str(tmp_path / "table" / "_temporary" / "0" / "task_of_a_killed_job"))
     stored.upsert(added)
     assert rows(stored.read()) == [(1, "once", 10)]
 
 
+def test_the_ledger_hands_out_each_file_version_until_its_load_has_succeeded(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in "abc":
+        (tmp_path / "in" / name).write_text(name)
+    ledger, folders = FileLedger(spark, str(tmp_path / "ledger")), [str(tmp_path / "in"), str(tmp_path / "absent")]
+    stopped = ledger.waiting(folders, batch_files=2)
+    assert [len(next(stopped).paths), len(next(stopped).paths)] == [2, 1]
+    assert [path[-1] for waiting in ledger.waiting(folders) for path in waiting.paths] == ["c"]
+    assert list(ledger.waiting(folders)) == []
+
+
 def test_merges_survive_disorder_replays_and_compaction(spark, tmp_path):
     rules = {"value": "max_by(value, period)", "period": "max(period)"}
     stored = MergeTable(spark, str(tmp_path), COLUMNS, ["id"], rules, compact_after=2)
