@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.operators.classifier import Classifier
-from skyledger.operators.frames import aliased
 from skyledger.plans.lake.documents import document_rows, parse_documents
 from skyledger.plans.threat.features import record_features
 from skyledger.plans.threat.model import with_threat_label
@@ -30,27 +28,23 @@ _FLAG_RULES = {
 
 
 def hazard_changes(records: DataFrame, folder: str) -> DataFrame:
-    """Keep the asteroids that have been seen both with and without the hazard flag.
+    """The asteroids that have been seen both with and without the hazard flag.
 
-    Spark's state store holds one small row per asteroid; only those with both flags reach the table.
+    No stream state is held. Each batch is reduced to one small row per asteroid and merged into a stored table, of
+    which the changed asteroids are a view.
     """
-    changed = MergeTable(records.sparkSession, f"{folder}/changed_asteroids", _FLAG_HISTORY, ["name"], _FLAG_RULES)
+    histories = MergeTable(records.sparkSession, f"{folder}/flag_histories", _FLAG_HISTORY, ["name"], _FLAG_RULES)
     sighting = "struct(fetched_at, record_id, is_potentially_hazardous_asteroid AS flag)"
-    histories = (
-        records.where("name IS NOT NULL AND is_potentially_hazardous_asteroid IS NOT NULL")
-        .selectExpr(
-            "name",
-            f"{sighting} AS earliest",
-            f"{sighting} AS latest",
-            "IF(is_potentially_hazardous_asteroid, fetched_at, NULL) AS last_hazardous_at",
-            "IF(is_potentially_hazardous_asteroid, NULL, fetched_at) AS last_harmless_at",
-        )
-        .groupBy("name")
-        .agg(*map(F.expr, aliased(_FLAG_RULES)))
+    sightings = records.where("name IS NOT NULL AND is_potentially_hazardous_asteroid IS NOT NULL").selectExpr(
+        "name",
+        f"{sighting} AS earliest",
+        f"{sighting} AS latest",
+        "IF(is_potentially_hazardous_asteroid, fetched_at, NULL) AS last_hazardous_at",
+        "IF(is_potentially_hazardous_asteroid, NULL, fetched_at) AS last_harmless_at",
     )
-    with_both = histories.where("last_hazardous_at IS NOT NULL AND last_harmless_at IS NOT NULL")
-    drain(with_both, f"{folder}/checkpoint", changed.upsert, mode="update")
-    return changed.read().selectExpr(
+    drain(sightings, f"{folder}/checkpoint", histories.upsert)
+    changed = histories.read().where("last_hazardous_at IS NOT NULL AND last_harmless_at IS NOT NULL")
+    return changed.selectExpr(
         "name",
         "earliest.flag AS first_flag",
         "latest.flag AS current_flag",

@@ -38,12 +38,6 @@ def weather_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.deduplicate_readings(snapshots, scratch_folder(spark, "readings"))
 
 
-def overlap_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the overlap of snapshots that arrive roughly in order, with state that a watermark expires."""
-    snapshots = stream_table(spark, data_dir, "weather_snapshots")
-    return weather.deduplicate_within_watermark(snapshots, scratch_folder(spark, "readings"))
-
-
 def weather_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a board of the newest reading of every series at every station."""
     return weather.latest_readings(stream_table(spark, data_dir, "weather_snapshots"), scratch_folder(spark, "board"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def drain(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame], object], mode: str = "append") -> None:
+def drain(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame], object]) -> None:
     """Pass each waiting batch to ``store``, which must be idempotent."""
-    _run(stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch)), checkpoint)
+    _run(stream.writeStream.foreachBatch(lambda batch, _: store(batch)), checkpoint)
 
 
 def drain_to_files(stream: DataFrame, checkpoint: str, path: str) -> DataFrame:

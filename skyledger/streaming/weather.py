@@ -8,8 +8,9 @@ from skyledger.functions.keys import ARRIVAL_TYPE, arrival, surrogate_key
 from skyledger.plans.weather.feeds import FEEDS, SERIES, clean_readings, feeds_of
 from skyledger.plans.weather.reports import STORM_FLUX, storm_band_readings
 from skyledger.plans.weather.series import SERIES_KEY, to_long
+from skyledger.session import cached
 from skyledger.sources.stored import InsertOnlyTable, MergeTable
-from skyledger.streaming.runner import drain, drain_to_files
+from skyledger.streaming.runner import drain
 
 # A snapshot covers the last 24 hours. Entries much older than that are corrections, which belong to the star loads.
 MAX_AGE_HOURS = 26
@@ -33,23 +34,14 @@ def deduplicate_readings(snapshots: DataFrame, folder: str) -> DataFrame:
 
     def append(batch: DataFrame) -> None:
         reading_id = f"{surrogate_key(*_READING)} AS reading_id"
-        table.upsert(_recent_readings(batch).selectExpr("*", reading_id, "to_date(time_tag) AS reading_date"))
+        keyed = _recent_readings(batch).selectExpr(*_READING, reading_id, "to_date(time_tag) AS reading_date")
+        with cached(keyed) as readings:
+            table.upsert(readings)
 
     drain(snapshots, f"{folder}/checkpoint", append)
     return table.read().selectExpr(*_READING)
 
 
-def deduplicate_within_watermark(snapshots: DataFrame, folder: str, lateness_hours: int = 24) -> DataFrame:
-    """Like :func:`deduplicate_readings`, but from Spark's state store, so the output is never read.
-
-    State expires with the watermark. A snapshot that comes more than ``lateness_hours`` after a newer one may lose
-    readings, so backfills need the other job.
-    """
-    recent = _recent_readings(snapshots).withWatermark("fetched_at", f"{MAX_AGE_HOURS + lateness_hours} hours")
-    distinct = recent.dropDuplicatesWithinWatermark(list(_READING)).selectExpr(*_READING)
-    return drain_to_files(distinct, f"{folder}/checkpoint", f"{folder}/readings")
-
-
 def latest_readings(snapshots: DataFrame, folder: str) -> DataFrame:
     """Keep the newest reading of every series at every station. A late snapshot never moves one back."""
     newest = f"STRUCT<time_tag TIMESTAMP, arrival {ARRIVAL_TYPE}, value DOUBLE>"

@@ -7,12 +7,25 @@ import pytest
 from skyledger.plans.neo.star import asteroid_facts
 from skyledger.plans.news.star import news_facts
 from skyledger.plans.weather.star import weather_facts
-from skyledger.sources.raw_files import read_raw_files, stream_raw_files
+from skyledger.sources.raw_files import read_raw_files
 from skyledger.sources.tables import stream_table
 from skyledger.streaming import duckdb_sql as sql
 from skyledger.streaming import neo, news, star_loads, weather
 from tests.awkward_rows import AWKWARD_ROWS
-from tests.builders import LEXICON, add_file, as_body, asteroid, feeds, lake_file, orbit, orbit_class, snapshot, story
+from tests.builders import (
+    LEXICON,
+    add_file,
+    as_body,
+    asteroid,
+    entry,
+    feeds,
+    lake_file,
+    orbit,
+    orbit_class,
+    record,
+    snapshot,
+    story,
+)
 from tests.comparison import assert_same, rows, run_sql
 
 DOCUMENTS = [
@@ -29,6 +42,13 @@ INPUTS = {
     "lake_files": DOCUMENTS + AWKWARD_ROWS["lake_files"],
     "weather_snapshots": STORMS + AWKWARD_ROWS["weather_snapshots"],
 }
+# The first of three batches is ten days ahead, so the other two come that much too late.
+DAYS_LATER = {
+    "lake_files": [lake_file(7, "weather", feeds([240 * 60]), hour=240)],
+    "weather_snapshots": [snapshot(3, 1, 240, **feeds([240 * 60]))],
+    "news_items": [entry(7, hour=240, published_at="2025-01-11T00:00:00Z")],
+    "neo_records": [record(7, hour=240)],
+}
 
 JOBS = {
     "asteroid load": (
@@ -51,11 +71,6 @@ JOBS = {
         lambda snapshots, _, folder: weather.deduplicate_readings(snapshots, folder),
         sql.WEATHER_STREAM_DEDUP,
     ),
-    "readings within the watermark": (
-        "weather_snapshots",
-        lambda snapshots, _, folder: weather.deduplicate_within_watermark(snapshots, folder),
-        sql.WEATHER_STREAM_DEDUP,
-    ),
     "latest readings": (
         "weather_snapshots",
         lambda snapshots, _, folder: weather.latest_readings(snapshots, folder),
@@ -86,14 +101,16 @@ def forget_last_commit(folder):
 def test_late_and_repeated_rows_and_a_replayed_batch_change_nothing(spark, tmp_path, scorer, name):
     source, job, statement = JOBS[name]
     delivered, whole, folder = tmp_path / "delivered", tmp_path / "whole", tmp_path / "job"
-    add_file(whole, source, INPUTS[source])
+    add_file(whole, source, INPUTS[source] + DAYS_LATER[source])
     add_file(whole, "sentiment_lexicon", LEXICON)
 
+    add_file(delivered, source, DAYS_LATER[source])
     add_file(delivered, source, INPUTS[source][1::2])
-    job(stream_table(spark, str(delivered), source), scorer, str(folder))
+    job(stream_table(spark, str(delivered), source, batch_bytes=1), scorer, str(folder))
     forget_last_commit(folder)
     add_file(delivered, source, INPUTS[source][::2] + INPUTS[source][1::4])
     result = job(stream_table(spark, str(delivered), source), scorer, str(folder))
+    assert list(folder.glob("**/commits/2"))
 
     expected = run_sql(str(whole), statement)
     assert expected.num_rows > 0
@@ -129,9 +146,7 @@ def test_json_files_of_any_name_are_loaded_and_unreadable_ones_quarantined(spark
     (folder / "news-2025-01-01.json").write_text('{"articles": [')
 
     assert rows(read_raw_files(spark, str(tmp_path / "raw")).select("dataset", "collector_id")) == [("news", 7)] * 3
-    star = star_loads.load_news_documents(
-        stream_raw_files(spark, str(tmp_path / "raw")), scorer, str(tmp_path / "stars")
-    )
+    star = star_loads.load_news_documents(str(tmp_path / "raw"), scorer, str(tmp_path / "stars"))
     assert rows(news_facts(star).select("category_name", "title")) == [
         ("articles", "Without hour"),
         ("briefs", "With hour"),
@@ -139,3 +154,17 @@ def test_json_files_of_any_name_are_loaded_and_unreadable_ones_quarantined(spark
     refused = dict(rows(star.quarantine.read().select("reason", "payload")))
     assert refused.keys() == {"missing", "unreadable"}
     assert refused["unreadable"] == '{"articles": ['
+
+
+def test_a_rewritten_file_adds_its_facts_and_an_unchanged_one_is_not_read_again(spark, tmp_path, monkeypatch):
+    def facts():
+        return star_loads.load_weather_documents(str(tmp_path / "raw"), str(tmp_path / "stars")).facts.read().count()
+
+    path = tmp_path / "raw" / "dataset=weather" / "collector_id=1" / "day [1] {a,b} 100%.json"
+    path.parent.mkdir(parents=True)
+    path.write_text(as_body(feeds([0, 1])))
+    assert facts() == 2
+    path.write_text(as_body(feeds([2, 3, 4])))
+    assert facts() == 5
+    monkeypatch.delattr(star_loads, "read_raw_files")
+    assert facts() == 5

@@ -16,13 +16,12 @@ TOLERANCES = dict.fromkeys(
     ("neo_positions", "neo_positions_earth_centred", "neo_daily_ephemeris", "neo_nearest_to_earth"), 0.01
 )
 
-# For these queries SQL states all columns but the freely chosen or learned ones, or is shared with another query.
+# For these queries SQL states all columns but the freely chosen or learned ones.
 OTHER_STATEMENTS = {
     "orbit_type_upsert": "ORBIT_TYPES_WITHOUT_IDS",
     "news_detail_upsert": "MERGED_STORIES_WITHOUT_NEW_IDS",
     "news_source_key_lookup": "STORED_SOURCE_IDS",
     "forecast_model_fit": "MODELS_WITHOUT_LOSS",
-    "overlap_dedup": "WEATHER_STREAM_DEDUP",
 }
 
 
@@ -62,7 +61,8 @@ def test_query_matches_sql_when_no_table_is_small_enough_to_broadcast(spark, dat
         "news_source_scorecard",
         "news_fact_append",
         "weather_forecast",
-        "overlap_dedup",
+        "weather_stream_dedup",
+        "news_warehouse_repair",
     ],
 )
 def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
