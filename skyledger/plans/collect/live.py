@@ -24,21 +24,23 @@ NEWS_CATEGORIES = ("articles", "blogs", "reports")
 def collect_asteroids(
     service: WebService, url: str, runs: DataFrame, landing: str, backfill: bool = False
 ) -> DataFrame:
-    """For each ``run_id`` and ``run_at``: learn the page count from page 0, then fetch the other pages in parallel.
+    """For each ``run_id`` and ``run_at``: fetch the catalogue's pages in parallel. ``url`` holds ``{page_no}``.
 
-    ``url`` holds ``{page_no}``. Without a page count, a daily run tries all its pages and a backfill none.
+    A backfill takes the pages that page 0 announces. A daily run asks for all of its fixed range, because the
+    catalogue can grow during the run; pages that do not exist count as ``given_up``.
     """
 
-    def fetch(pages: DataFrame) -> DataFrame:
+    def fetch(table: DataFrame, first: int, last: int | str) -> DataFrame:
+        pages = table.selectExpr(*runs.columns, f"explode(sequence({first}, CAST({last} AS INT))) AS page_no")
         return service.fetch(pages.withColumn("url", _fill(url)), dict)
 
-    first_pages = fetch(runs.selectExpr("*", "0 AS page_no"))
-    wanted = "total_pages" if backfill else f"least(total_pages, {neo.DAILY_PAGES.stop})"
-    totals = runs.join(neo.page_totals(first_pages), "run_id", "left").where(f"{wanted} > 1")
-    others = totals.selectExpr(*runs.columns, f"explode(sequence(1, CAST({wanted} AS INT) - 1)) AS page_no")
-    responses = first_pages.unionByName(fetch(others))
-    collector = neo.collect_backfill if backfill else neo.collect_daily
-    return _summary("neo", responses, collector(responses, landing))
+    if not backfill:
+        responses = fetch(runs, neo.DAILY_PAGES[0], neo.DAILY_PAGES[-1])
+        return _summary("neo", responses, neo.collect_daily(responses, landing))
+    first_pages = fetch(runs, 0, 0)
+    totals = runs.join(neo.page_totals(first_pages), "run_id").where("total_pages > 1")
+    responses = first_pages.unionByName(fetch(totals, 1, "total_pages - 1"))
+    return _summary("neo", responses, neo.collect_backfill(responses, landing))
 
 
 def collect_news(service: WebService, url: str, runs: DataFrame, landing: str, backfill: bool = False) -> DataFrame:
@@ -70,6 +72,7 @@ def _summary(service: str, responses: DataFrame, landed: int) -> DataFrame:
         "count_if(attempt > 0) AS retries",
         "count_if(http_status = 429) AS throttled",
         f"{landed}L AS landed",
+        "count_if(link_refused) AS refused_links",
     )
 
 

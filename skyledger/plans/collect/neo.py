@@ -18,6 +18,7 @@ from skyledger.plans.collect.responses import (
     unnest_kept,
 )
 from skyledger.schemas import NEO_RECORD
+from skyledger.session import materialize
 from skyledger.sources.landing import SnapshotKind
 
 log = logging.getLogger(__name__)
@@ -38,12 +39,20 @@ def collect_daily(
 ) -> int:
     """Land the records last observed ``lag_days`` before their run, as one snapshot per run and shard of pages.
 
-    Returns the number of records landed.
+    Where ``pages`` covers a shard only in part, its other pages stay as they were landed. Returns the number of
+    records landed from ``pages``.
     """
     observed = "try_variant_get(kept.value, '$.orbital_data.last_observation_date', 'STRING')"
-    in_range = responses.where(f"page_no >= {pages.start} AND page_no < {pages.stop}")
-    lines = _page_lines(in_range, keep=f"{observed} = {observation_day('run_at', lag_days)}")
-    return _land(lines.selectExpr("*", f"CAST(page_no DIV {PAGES_PER_SHARD} + 1 AS INT) AS shard"), DAILY, landing)
+    in_range = f"page_no >= {pages.start} AND page_no < {pages.stop}"
+    lines = _page_lines(responses.where(in_range), keep=f"{observed} = {observation_day('run_at', lag_days)}")
+    lines = lines.selectExpr("*", f"CAST(page_no DIV {PAGES_PER_SHARD} + 1 AS INT) AS shard")
+    if pages.start % PAGES_PER_SHARD or pages.stop % PAGES_PER_SHARD:
+        lines = materialize(lines, "scanned-pages")
+        (first_day,) = lines.selectExpr("min(run_date)").first()
+        others = DAILY.read(responses.sparkSession, landing, first_day).where(f"NOT ({in_range})")
+        kept = materialize(others.join(lines, list(DAILY.name_columns), "left_semi"), "kept-pages")
+        lines = lines.unionByName(kept, allowMissingColumns=True)
+    return _land(lines, DAILY, landing, counted=in_range)
 
 
 def collect_backfill(responses: DataFrame, landing: str) -> int:
@@ -83,7 +92,8 @@ def _page_lines(responses: DataFrame, keep: str) -> DataFrame:
     )
 
 
-def _land(lines: DataFrame, kind: SnapshotKind, landing: str) -> int:
-    landed = kind.write(lines, landing, f"page_no DIV {PAGES_PER_FILE}", landed="array_size(records)")["landed"]
+def _land(lines: DataFrame, kind: SnapshotKind, landing: str, counted: str = "true") -> int:
+    records = f"IF({counted}, array_size(records), 0)"
+    landed = kind.write(lines, landing, f"page_no DIV {PAGES_PER_FILE}", landed=records)["landed"]
     log.info("landed %d asteroid records in %s/%s", landed, landing, kind.sub_folder)
     return landed

@@ -53,9 +53,13 @@ def collect_recent(responses: DataFrame, landing: str, lookback_hours: int = LOO
 
 
 def page_links(responses: DataFrame) -> DataFrame:
-    """A stored table of each page's first good response and its ``next`` link, without the bodies."""
+    """A stored table of each page's first good response and its ``next`` link, without the bodies.
+
+    Responses that come straight from a service bring the link along as ``next_url``, resolved against their address.
+    """
     request = [*CHAIN_KEY, "page_url"]
-    links = first_good_responses(responses, request, "STRUCT<next VARIANT>", next=text_of("reply.next")).selectExpr(
+    link = "next_url" if "next_url" in responses.columns else text_of("reply.next")
+    links = first_good_responses(responses, request, "STRUCT<next VARIANT>", next=link).selectExpr(
         *CHAIN_KEY,
         "response_id",
         "page_url AS node",

@@ -14,7 +14,7 @@ from http import HTTPStatus
 from http.client import HTTPException
 from itertools import islice
 from typing import Any
-from urllib.parse import urlsplit
+from urllib.parse import urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -33,7 +33,10 @@ Transport = Callable[[str, Mapping[str, Any]], tuple[int, str | None]]
 # The status that is recorded when no reply came at all.
 NO_REPLY = 0
 
-_ATTEMPT_COLUMNS = "hop INT, attempt INT, is_good BOOLEAN, fetched_at TIMESTAMP, http_status INT, body STRING"
+_ATTEMPT_COLUMNS = """
+    hop INT, attempt INT, is_good BOOLEAN, fetched_at TIMESTAMP, http_status INT, body STRING,
+    next_url STRING, link_refused BOOLEAN
+"""
 _RESPONSES_PER_BATCH = 256
 _TIMEOUT_SECONDS = 60
 
@@ -65,8 +68,9 @@ class WebService:
         """Ask for the ``url`` of every row and return one row per attempt, with the row's other columns.
 
         An attempt ``is_good`` if its status is 200 and its body is JSON whose top level is a ``top_level``. With
-        ``follow_next``, the ``next`` member of a good reply is asked for too, as ``hop`` 1, 2 and so on. Responses
-        are stored before they are returned, so nothing done with them causes another request.
+        ``follow_next``, the ``next`` member of a good reply is asked for too, as ``hop`` 1, 2 and so on. It is
+        resolved to ``next_url``, or else ``link_refused``. Responses are stored before they are returned, so nothing
+        done with them causes another request.
         """
         schema = StructType([*requests.schema, *StructType.fromDDL(_ATTEMPT_COLUMNS)])
         arrow_schema = to_arrow_schema(schema)
@@ -101,10 +105,12 @@ class Connection:
         """Yield every attempt for ``request``. Links are followed until they end, fail, loop or leave the service."""
         url, visited = request["url"], set()
         while url is not None and url not in visited:
-            document = None
+            next_url = None
             for attempt in range(self.max_attempts):
                 status, body = self._get(url, request, self.retry_seconds * 2 ** (attempt - 1) if attempt else 0.0)
                 document = self._parse(body) if status == HTTPStatus.OK else None
+                link = document.get("next") if follow_next and document is not None else None
+                next_url = _resolve(url, link)
                 yield {
                     **request,
                     "url": url,
@@ -114,11 +120,13 @@ class Connection:
                     "fetched_at": datetime.now(timezone.utc),
                     "http_status": status,
                     "body": body,
+                    "next_url": next_url,
+                    "link_refused": link not in (None, "") and next_url is None,
                 }
                 if document is not None or status in (HTTPStatus.NOT_FOUND, HTTPStatus.GONE):
                     break
             visited.add(url)
-            url = _next_link(url, document) if follow_next and document is not None else None
+            url = next_url
 
     def _get(self, url: str, request: Mapping[str, Any], backoff_seconds: float) -> tuple[int, str | None]:
         wait = max(backoff_seconds, self._ready_at - time.monotonic())
@@ -142,13 +150,13 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _next_link(url: str, document: Mapping[str, Any]) -> str | None:
-    """The page's ``next`` link, unless it leads to another host or is no web address: replies are not trusted."""
-    link = document.get("next")
-    if not isinstance(link, str):
+def _resolve(url: str, link: object) -> str | None:
+    """Where a link on the page at ``url`` leads, unless to another host or no web address: replies are not trusted."""
+    if not link or not isinstance(link, str):
         return None
     try:
-        target = urlsplit(link)
+        address = link if urlsplit(link).scheme else urljoin(url, link)
+        target = urlsplit(address)
     except ValueError:
         return None
-    return link if target.scheme in ("http", "https") and target.netloc == urlsplit(url).netloc else None
+    return address if target.scheme in ("http", "https") and target.netloc == urlsplit(url).netloc else None

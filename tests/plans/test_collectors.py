@@ -1,12 +1,12 @@
 """What the collectors leave in the landing folder, and what a rerun does to it."""
 
 import json
-from datetime import date
 from decimal import Decimal
 
 from skyledger.plans.collect import neo, news, weather
-from skyledger.plans.warehouse.refresh import collect_and_load, load_landed
-from tests.builders import asteroid, catalogue_page, feeds, hours, news_page, orbit, response, story, table, weather_run
+from skyledger.plans.warehouse.landed import collect_all, load_landed
+from skyledger.sources.landing import SnapshotKind
+from tests.builders import asteroid, catalogue_page, feeds, news_page, orbit, response, story, table, weather_run
 from tests.comparison import at, rows
 
 
@@ -68,23 +68,45 @@ def test_collecting_and_loading_twice_changes_nothing_and_empty_sources_count_ze
         table(spark, "weather_responses", []),
     )
     for _ in range(2):
-        assert rows(collect_and_load(*logs, scorer, str(tmp_path / "landing"), str(tmp_path / "warehouse"))) == [
+        collect_all(*logs, str(tmp_path / "landing"))
+        figures = load_landed(spark, scorer, str(tmp_path / "landing"), str(tmp_path / "warehouse"))
+        assert rows(figures.drop("replaced", "facts_added")) == [
             ("neo", 4, 2, 2, at("1900-06-01 00:15"), at("2031-11-15 10:30")),
             ("news", 0, 0, 0, None, None),
             ("weather", 0, 0, 0, None, None),
         ]
-    assert len([path for path in (tmp_path / "warehouse").glob("*/*") if path.name != "quarantine"]) == 18
+    assert sum(path.name.startswith(("dim_", "fact_")) for path in (tmp_path / "warehouse").glob("*/*")) == 18
 
 
-def test_backfills_are_loaded_with_all_digits_from_a_given_date_on(spark, tmp_path, scorer):
+def test_backfills_are_loaded_with_all_digits(spark, tmp_path, scorer):
     body = json.dumps(catalogue_page(1, asteroid())).replace('"19.5"', "1.2345678901234567891e1")
-    pages = [
-        response(1, body, run_id=1, page_no=0),
-        response(2, catalogue_page(1, asteroid("Earlier")), run_id=2, page_no=0, run_at=hours(-1)),
-    ]
-    neo.collect_backfill(table(spark, "neo_pages", pages), str(tmp_path))
+    neo.collect_backfill(table(spark, "neo_pages", [response(1, body, run_id=1, page_no=0)]), str(tmp_path))
     news.collect_backfill(table(spark, "news_pages", [news_page(1, "first", None, story(), None)]), str(tmp_path))
-    figures = load_landed(spark, scorer, str(tmp_path), str(tmp_path / "stars"), since=date(2025, 1, 1))
-    assert [row[:4] for row in rows(figures)] == [("neo", 1, 0, 2), ("news", 2, 1, 1), ("weather", 0, 0, 0)]
+    figures = load_landed(spark, scorer, str(tmp_path), str(tmp_path / "stars")).select("loaded", "rejected", "facts")
+    assert rows(figures) == [(0, 0, 0), (1, 0, 2), (2, 1, 1)]
     magnitudes = spark.read.parquet(str(tmp_path / "stars" / "neo" / "dim_magnitude"))
     assert rows(magnitudes.select("magnitude")) == [(Decimal("12.345678901234567891"),)]
+
+
+def test_page_ranges_within_one_shard_add_up(spark, tmp_path):
+    def collect(label, pages):
+        replies = [response(n, catalogue_page(6, asteroid(f"{label} {n}")), run_id=1, page_no=n) for n in range(6)]
+        return neo.collect_daily(table(spark, "neo_pages", replies), str(tmp_path), pages)
+
+    assert [collect("a", range(3)), collect("b", range(3, 1000)), collect("c", range(2, 4))] == [3, 3, 2]
+    landed = neo.landed_records(neo.DAILY.read(spark, str(tmp_path)))
+    assert [name for _, name in rows(landed.select("page_no", "name"))] == ["a 0", "a 1", "c 2", "c 3", "b 4", "b 5"]
+
+
+def test_late_and_replaced_snapshots_are_loaded_and_untouched_ones_not_read(spark, tmp_path, scorer, monkeypatch):
+    def cycle(*runs):
+        if runs:
+            weather.collect_snapshots(table(spark, "weather_responses", sum(runs, [])), str(tmp_path))
+        figures = load_landed(spark, scorer, str(tmp_path), str(tmp_path / "stars")).where("star = 'weather'")
+        return tuple(figures.select("loaded", "rejected", "replaced", "facts_added", "facts").first())
+
+    assert cycle(weather_run(10, 1, 0, feeds([0])), weather_run(20, 2, 0, feeds([0]))) == (8, 0, 0, 2, 2)
+    replacing = weather_run(30, 1, 12, {**feeds([0, 1]), "protons": [*feeds([0, 1])["protons"], {"time_tag": "?"}]})
+    assert cycle(replacing, weather_run(40, 3, -500, feeds([-30_000]))) == (13, 1, 1, 2, 4)
+    monkeypatch.delattr(SnapshotKind, "read_paths")
+    assert cycle() == (0, 0, 0, 0, 4)

@@ -80,7 +80,7 @@ def test_links_are_followed_at_the_allowed_pace_until_they_loop(crawl):
 
 @pytest.mark.parametrize("link", ["", 7, "file:///etc/hostname", "https://elsewhere.example/1", "https://["])
 def test_links_that_leave_the_service_are_not_followed(crawl, link):
-    assert len(crawl([page(link)])[0]) == 1
+    assert [row["link_refused"] for row in crawl([page(link)])[0]] == [link != ""]
 
 
 def test_the_http_transport_returns_refusals(monkeypatch):
@@ -110,7 +110,7 @@ def test_live_backfill_fetches_the_pages_that_page_zero_announces(spark, tmp_pat
     catalogue = service({number: catalogue_page(4, asteroid(f"On {number}")) for number in (0, 1, 3, 4)})
     runs = frame(spark, "run_id BIGINT, run_at TIMESTAMP", [(1, START)])
     summary = live.collect_asteroids(catalogue, HOST + "/{page_no}", runs, str(tmp_path), backfill=True)
-    assert rows(summary) == [("neo", 4, 3, 1, 3, 3, 3)]
+    assert rows(summary) == [("neo", 4, 3, 1, 3, 3, 3, 0)]
     landed = neo.landed_records(neo.BACKFILL.read(spark, str(tmp_path)))
     assert rows(landed.select("name")) == [("On 0",), ("On 1",), ("On 3",)]
 
@@ -131,5 +131,20 @@ def test_live_weather_lands_only_stations_whose_feeds_all_answer(spark, tmp_path
     del pages["2/plasma"]
     urls = {feed: f"{HOST}/{{station_id}}/{feed}" for feed in feeds([])}
     runs = frame(spark, "station_id BIGINT, run_at TIMESTAMP", [(1, START), (2, START)])
-    assert rows(live.collect_weather(service(pages), urls, runs, str(tmp_path))) == [("weather", 8, 7, 1, 7, 7, 8)]
+    assert rows(live.collect_weather(service(pages), urls, runs, str(tmp_path))) == [("weather", 8, 7, 1, 7, 7, 8, 0)]
     assert rows(weather.landed_snapshots(weather.DAILY.read(spark, str(tmp_path))).select("station_id")) == [(1,)]
+
+
+def test_a_daily_run_goes_past_the_announced_pages(spark, tmp_path):
+    catalogue = service({number: catalogue_page(2, asteroid(f"On {number}")) for number in (0, 5, 1999, 2000)})
+    runs = frame(spark, "run_id BIGINT, run_at TIMESTAMP", [(1, START)])
+    live.collect_asteroids(catalogue, HOST + "/{page_no}", runs, str(tmp_path))
+    assert rows(neo.DAILY.read(spark, str(tmp_path)).select("page_no")) == [(0,), (5,), (1999,)]
+
+
+def test_relative_links_are_followed_and_a_refused_link_is_counted(spark, tmp_path):
+    links = {"v1/blogs": "/x?page=2", "x?page=2": "?page=3", "x?page=3": "//elsewhere.example/4"}
+    pages = {path: {"next": link, "results": [story(path)]} for path, link in links.items()}
+    runs = frame(spark, "run_id BIGINT, run_at TIMESTAMP, category STRING", [(1, START, "blogs")])
+    summary = live.collect_news(service(pages), HOST + "/v1/{category}", runs, str(tmp_path))
+    assert rows(summary.select("received", "landed", "refused_links")) == [(3, 3, 1)]
