@@ -17,7 +17,7 @@ from skyledger.operators.joins import join_lookup
 from skyledger.operators.sentiment import SentimentScorer
 from skyledger.plans.news.entries import STORY_KEY, accepted_entries
 from skyledger.session import materialize, run_together
-from skyledger.sources.folders import write_version
+from skyledger.sources.folders import committed_versions, write_version
 
 _FACT_KEY = ["story_key", "source_name", "category_name", "published_minute"]
 
@@ -79,8 +79,12 @@ def append_facts(
 ) -> DataFrame:
     """Store the facts whose natural key is new beside the stored ones, after their stories and sources.
 
+    The given tables are where the first batch starts; later batches go on from the newest versions in ``folder``.
     Returns the added facts, each with the ``entry_id`` that first brought it. Only these are scored.
     """
+    stored_facts = _newest(stored_facts, f"{folder}/fact_news")
+    stored_details = _newest(stored_details, f"{folder}/dim_news_detail")
+    stored_sources = _newest(stored_sources, f"{folder}/dim_source")
     candidates = accepted_entries(items).selectExpr(
         f"{STORY_KEY} AS story_key",
         "source_name",
@@ -108,6 +112,11 @@ def append_facts(
     return added.selectExpr("entry_id", "title", "source_name", "category_name", "published_minute", "score")
 
 
+def _newest(export: DataFrame, folder: str) -> DataFrame:
+    versions = committed_versions(export.sparkSession, folder)
+    return export.sparkSession.read.schema(export.schema).parquet(versions[-1]) if versions else export
+
+
 def _stored_fact_keys(facts: DataFrame, details: DataFrame, sources: DataFrame) -> DataFrame:
     links = facts.selectExpr("news_id", "source_id", "category_name", "published_minute").dropna().distinct()
     row_id = ", ".join(links.columns)

@@ -13,7 +13,7 @@ from skyledger.operators.sentiment import SentimentScorer
 from skyledger.operators.star import FACT_ID
 from skyledger.session import run_together
 
-_FACT_KEY = ("news_id", "source_id", "published_minute", "category_name")
+FACT_KEY = ("news_id", "source_id", "published_minute", "category_name")
 
 
 def orphan_facts(facts: DataFrame, details: DataFrame, sources: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def duplicates(facts: DataFrame, details: DataFrame, sources: DataFrame) -> Data
     """One row per group of rows that share a fact id or a natural key, with the ``rule`` that it breaks."""
     groups = {
         "fact_id": repeated_keys(facts, [FACT_ID], FACT_ID),
-        "fact_key": repeated_keys(facts.select(FACT_ID, *_FACT_KEY).distinct(), _FACT_KEY, FACT_ID),
+        "fact_key": repeated_keys(facts.select(FACT_ID, *FACT_KEY).distinct(), FACT_KEY, FACT_ID),
         "story_key": repeated_keys(details, ["title", "summary"], "news_id"),
         "source_key": repeated_keys(sources, ["source_name"], "source_id"),
     }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.news.entries import with_entry_arrival
 from skyledger.plans.news.star import load_items
-from skyledger.plans.warehouse import audits, publish, refresh, reports
+from skyledger.plans.warehouse import audits, landed, publish, refresh, repair, reports
 from skyledger.schemas import RESPONSE_LOGS, STAR_INPUTS, STORED_NEWS
 from skyledger.session import scratch_folder
 from skyledger.sources.database import Database
@@ -23,7 +23,9 @@ def collect_and_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the three sources into a landing folder, then load the stars from those files."""
     logs = (read_spread(spark, data_dir, name) for name in RESPONSE_LOGS)
     landing, warehouse = scratch_folder(spark, "landing"), scratch_folder(spark, "warehouse")
-    return refresh.collect_and_load(*logs, read_scorer(spark, data_dir), landing, warehouse)
+    landed.collect_all(*logs, landing)
+    figures = landed.load_landed(spark, read_scorer(spark, data_dir), landing, warehouse)
+    return figures.selectExpr("star", "loaded AS landed", "rejected", "facts", "first_time", "last_time")
 
 
 def warehouse_database_publish(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -49,6 +51,12 @@ def warehouse_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicates(*(read_table(spark, data_dir, name) for name in STORED_NEWS))
 
 
+def news_warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored news warehouse without duplicates, orphans or old scores, and say what became of each fact."""
+    stored = (read_table(spark, data_dir, name) for name in STORED_NEWS)
+    return repair.repair_warehouse(*stored, read_scorer(spark, data_dir), scratch_folder(spark, "news-warehouse"))
+
+
 def news_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the scores of the stored news facts with what the current lexicon gives, per category and month."""
     facts, details = (read_table(spark, data_dir, name) for name in ("stored_news_facts", "stored_news_details"))

@@ -4,7 +4,10 @@ import pytest
 
 from skyledger.plans.news import numbered_warehouse
 from skyledger.plans.warehouse import audits
+from skyledger.plans.warehouse.repair import repair_warehouse
+from skyledger.schemas import STORED_NEWS
 from skyledger.sources.folders import latest_version
+from skyledger.sources.tables import read_table
 from tests.builders import entry, hours, table
 from tests.comparison import rows
 
@@ -64,3 +67,45 @@ def test_a_new_story_never_takes_an_id_that_an_orphaned_fact_points_to(spark, tm
     items = table(spark, "news_items", ENTRIES)
     merged = numbered_warehouse.merge_stories(items, stored["dim_news_detail"], str(tmp_path), orphans)
     assert rows(merged.selectExpr("action", "news_id >= 5000")) == [("inserted", True), ("matched", False)]
+
+
+def test_a_second_batch_goes_on_from_the_first(spark, tmp_path, scorer, stored):
+    def append(entries):
+        numbered_warehouse.append_facts(table(spark, "news_items", entries), scorer, *stored.values(), str(tmp_path))
+        newest = (spark.read.parquet(latest_version(spark, f"{tmp_path}/{name}")) for name in stored)
+        return [set(rows(written.select(export.columns))) for written, export in zip(newest, stored.values())]
+
+    first, second = append(ENTRIES[:3]), append([entry(9, "Docking", news_site="Site C")])
+    assert [len(rows_of) for rows_of in second] == [4, 3, 4]
+    assert all(earlier < later for earlier, later in zip(first, second))
+
+
+def test_repair_merges_duplicates_sets_orphans_aside_and_rescores(spark, tmp_path, scorer):
+    stories = [(5, "Launch", "A good flight."), (6, "Launch", "A good flight."), (8, "", None), (7, None, "")]
+    links = {1: (6, 4), 2: (5, 3), 3: (8, None), 4: (99, 3), 5: (5, 99), 6: (None, None), 7: (None, None)}
+    facts = [
+        {**STORED_FACT, "fact_sheet_id": number, "news_id": news_id, "source_id": source_id, "score": number / 8}
+        for number, (news_id, source_id) in links.items()
+    ]
+    export = (
+        table(spark, "stored_news_facts", facts + facts[:1]),
+        table(spark, "stored_news_details", [dict(zip(("news_id", "title", "summary"), story)) for story in stories]),
+        table(spark, "stored_sources", [{"source_id": 4, "source_name": ""}, {"source_id": 3}]),
+    )
+    assert rows(repair_warehouse(*export, scorer, str(tmp_path))) == [
+        (1, "kept", 1, 5, 3, 0.125, 0.7),
+        (2, "merged", 1, 5, 3, 0.25, 0.7),
+        (3, "kept", 3, 7, None, 0.375, 0),
+        (4, "quarantined", None, None, None, 0.5, None),
+        (5, "quarantined", None, None, None, 0.625, None),
+        (6, "kept", 6, None, None, 0.75, 0.75),
+        (7, "merged", 6, None, None, 0.875, 0.875),
+    ]
+    quarantine = spark.read.parquet(f"{latest_version(spark, str(tmp_path))}/quarantine.parquet")
+    orphans = rows(quarantine.select("news_id", "source_id", "reason"))
+    assert orphans == [(5, 99, "unknown_source"), (99, 3, "unknown_story")]
+
+    once = [read_table(spark, latest_version(spark, str(tmp_path)), name) for name in STORED_NEWS]
+    repair_warehouse(*once, scorer, str(tmp_path))
+    twice = [read_table(spark, latest_version(spark, str(tmp_path)), name) for name in STORED_NEWS]
+    assert list(map(rows, twice)) == list(map(rows, once)) and [written.count() for written in once] == [3, 2, 1]
