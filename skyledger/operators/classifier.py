@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.keys import stable_fraction
 from skyledger.functions.numbers import double_literal
 from skyledger.operators.frames import shuffle_width
-from skyledger.session import run_together
+from skyledger.session import cached, run_together
 from skyledger.sources.folders import latest_version, new_version
 
 log = logging.getLogger(__name__)
@@ -66,17 +68,21 @@ class Scaling:
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """Sigmoid hidden layers, and when L-BFGS stops minimising the cross-entropy. A pass reads all training rows."""
+    """Sigmoid hidden layers, and when L-BFGS stops minimising the cross-entropy. One rule holds for every table size.
+
+    A pass reads all rows but the ``validation_share``. These are scored every ``passes_per_round`` passes, and training
+    ends after ``patience`` rounds that did not lower their loss, keeping the best weights. With a share of 0, all rows
+    are fitted for all ``max_passes``, or until a pass gains less than ``tolerance``.
+    """
 
     hidden_layers: tuple[int, ...] = (64, 32)
-    max_passes: int = 100
+    max_passes: int = 1000
+    validation_share: float = 0.2
+    passes_per_round: int = 25
+    patience: int = 2
     tolerance: float = 1e-6
     seed: int = 42
 
-    def passes_for(self, training_rows: int) -> int:
-        """Stop sooner on a small table, which the network would otherwise learn by heart: one pass per ten rows."""
-        return min(self.max_passes, max(20, training_rows // 10))
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -94,28 +100,24 @@ class Classifier:
         Rows are arranged by their unique ``key``, so the input's order and layout do not shape the model. Without
         any rows the result is undecided: it gives every input the probability 0.5.
         """
-        spark, training_rows = rows.sparkSession, rows.count()
-        scaling = Scaling.fit(rows, features)
-        if training_rows == 0:
+        counted = Observation()
+        scaling = Scaling.fit(rows.observe(counted, F.expr("count(*) AS rows")), features)
+        if scaling.means[0] is None:
             log.warning("there are no rows to train on")
-            rows = spark.range(2).selectExpr(f"id AS {key}", f"id AS {label}", *(f"0D AS {name}" for name in features))
-        # A pass is bound by arithmetic, not by bytes, so rows are dealt to more cores than their size would get.
-        tasks = min(training_rows // _MIN_ROWS_PER_TASK + 1, shuffle_width(rows))
-        trainer = MultilayerPerceptronClassifier(
-            layers=[len(features), *settings.hidden_layers, 2],
-            maxIter=settings.passes_for(training_rows),
-            tol=settings.tolerance,
-            seed=settings.seed,
-            featuresCol="network_input",
-            labelCol=label,
-            probabilityCol="network_output",
+            undecided = (f"id AS {key}", f"id AS {label}", *(f"0D AS {name}" for name in features))
+            rows, tasks = rows.sparkSession.range(2).selectExpr(*undecided), 1
+            settings = replace(settings, validation_share=0)
+        else:
+            # A pass is bound by arithmetic, not by bytes, so rows are dealt to more cores than their size would get.
+            tasks = min(counted.get["rows"] // _MIN_ROWS_PER_TASK + 1, shuffle_width(rows))
+        validates = F.expr(f"{stable_fraction(f'{key}, 1', settings.seed)} < {settings.validation_share}D AS validates")
+        examples = (
+            rows.repartition(tasks, key)
+            .sortWithinPartitions(key)
+            .select(scaling.vector().alias("network_input"), F.col(label).alias("label"), validates)
         )
-        arranged = rows.repartition(tasks, key).sortWithinPartitions(key)
-        network = trainer.fit(arranged.select(scaling.vector().alias("network_input"), label))
-        losses = network.summary().objectiveHistory
-        for done, loss in enumerate(losses):
-            if done % _REPORT_EVERY == 0 or done == len(losses) - 1:
-                log.info("training loss after %d passes: %.4f", done, loss)
+        with cached(examples):
+            network = _train(examples, [len(features), *settings.hidden_layers, 2], settings)
         return cls(scaling, network.setRawPredictionCol("").setPredictionCol(""))
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
@@ -137,3 +139,33 @@ class Classifier:
         path = latest_version(spark, folder)
         network = MultilayerPerceptronClassificationModel.load(f"{path}/network")
         return cls(Scaling.load(spark, f"{path}/scaling"), network)
+
+
+def _train(
+    examples: DataFrame, layers: list[int], settings: NetworkSettings
+) -> MultilayerPerceptronClassificationModel:
+    """Train in rounds, each from the weights of the one before. If either part has no rows, all are fitted in one."""
+    fitted, validation = examples.where("NOT validates"), examples.where("validates")
+    if fitted.isEmpty() or validation.isEmpty():
+        fitted, validation, settings = examples, examples, replace(settings, passes_per_round=settings.max_passes)
+    trainer = MultilayerPerceptronClassifier(
+        layers=layers,
+        tol=settings.tolerance,
+        seed=settings.seed,
+        featuresCol="network_input",
+        probabilityCol="network_output",
+    )
+    cross_entropy = F.avg(-F.log(vector_to_array("network_output")[F.col("label")] + 1e-15))
+    best, best_loss, stale_rounds = None, math.inf, 0
+    for done in range(0, settings.max_passes, settings.passes_per_round):
+        network = trainer.setMaxIter(min(settings.passes_per_round, settings.max_passes - done)).fit(fitted)
+        trainer.setInitialWeights(network.weights)
+        losses = dict(enumerate(network.summary().objectiveHistory, start=done))
+        for passes in range(_REPORT_EVERY * (done // _REPORT_EVERY + 1), max(losses) + 1, _REPORT_EVERY):
+            log.info("training loss after %d passes: %.4f", passes, losses[passes])
+        (loss,) = network.transform(validation).select(cross_entropy).first()
+        best, best_loss, stale_rounds = (network, loss, 0) if loss < best_loss else (best, best_loss, stale_rounds + 1)
+        if stale_rounds == settings.patience:
+            break
+    log.info("training loss at the end, after %d passes: %.4f", *max(losses.items()))
+    return best

@@ -1,10 +1,13 @@
 """The threat classifier is measured on asteroids that it has not seen."""
 
+import logging
 import math
+from pathlib import Path
 
 import pytest
 
-from skyledger.operators.classifier import Scaling
+from skyledger.operators.classifier import Classifier, NetworkSettings, Scaling
+from skyledger.plans.lake.documents import document_rows, parse_documents
 from skyledger.plans.threat import features, model, queries
 from skyledger.sources.tables import read_table, stream_table
 from skyledger.streaming.neo import score_documents
@@ -130,3 +133,35 @@ def test_cross_validation_scores_every_asteroid_from_other_folds(spark, sample_d
     assert (scored.fold.value_counts() - len(scored) / 5).abs().max() <= 2 * math.sqrt(len(scored))
     assert area_under_curve(scored) >= 0.8
     assert (scored.disagrees == ((scored.probability > 0.5) != (scored.threat_level == 1))).all()
+
+
+def test_stored_and_streamed_records_are_separated_by_their_flag(spark, sample_dir, records, trained, tmp_path):
+    flag = "CAST(is_potentially_hazardous_asteroid IS TRUE AS INT) AS threat_level"
+    flags = records.selectExpr("record_id", flag).distinct()
+    labelled = model.label_records(records, trained[0]).join(flags, "record_id")
+    landed = document_rows(parse_documents(read_table(spark, sample_dir, "lake_files"), "neo"))
+    streamed = score_documents(stream_table(spark, sample_dir, "lake_files"), trained[0], str(tmp_path))
+    for scored in (labelled, streamed.join(landed.selectExpr("file_id", "pos", flag), ["file_id", "pos"])):
+        assert area_under_curve(scored.where("complete").toPandas()) >= 0.8
+
+
+def test_a_larger_catalogue_gives_a_better_model_than_the_commoner_label(spark, sample_dir):
+    scored = queries.threat_model_train(spark, str(Path(sample_dir).with_name("sf0.1")))
+    assert area_under_curve(scored.where("split = 'test'").toPandas()) >= 0.82
+    half = model.threshold_table(scored).where("threshold_pct = 50").first()
+    assert half.asteroids >= 4000
+    assert half.tp + half.tn > max(half.tp + half.fn, half.tn + half.fp)
+
+
+def test_passes_are_as_asked_for_and_stop_early_only_by_validation(spark, caplog):
+    noise = spark.range(300).selectExpr("id", "sin(id) AS x", "cos(id * id) AS y", "CAST(hash(id) > 0 AS INT) AS flag")
+
+    def passes(**settings):
+        caplog.clear()
+        with caplog.at_level(logging.INFO, "skyledger"):
+            Classifier.fit(noise, "id", ["x", "y"], "flag", NetworkSettings(tolerance=0, **settings))
+        return [logged.args[0] for logged in caplog.records]
+
+    assert passes(max_passes=130, validation_share=0) == [100, 130]
+    assert passes(max_passes=12, passes_per_round=5, patience=9) == [12]
+    assert passes(passes_per_round=5)[-1] < 100
