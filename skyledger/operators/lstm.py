@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Windows are processed this many at a time, which bounds the memory for activations.
-_CHUNK_WINDOWS = 1024
+WINDOWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -52,20 +52,41 @@ class Network:
             paths[:, step + self.inputs] = self.predict(weights, paths[:, None, step : step + self.inputs])[:, 0]
         return paths[:, self.inputs :]
 
-    def error_and_gradient(self, weights: np.ndarray, values: np.ndarray) -> tuple[float, np.ndarray]:
-        """The summed squared error over the windows of ``values`` but the last, and its gradient."""
-        windows = sliding_window_view(values.astype(weights.dtype), self.inputs + 1)[:-1]
-        gradient = np.zeros_like(weights)
+    def error_and_gradient(self, weights: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The summed squared error over the windows of ``values`` but the last, and its gradient.
+
+        Both may have a leading axis, to run many models at once. Shorter series are then padded with NaN at the end.
+        """
+        counts = ~np.isnan(values[..., self.inputs + 1 :])
+        windows = sliding_window_view(np.nan_to_num(values[..., :-1]).astype(weights.dtype), self.inputs + 1, axis=-1)
+        gradient, squared_error = np.zeros_like(weights), np.zeros(weights.shape[:-1])
         matrices, gradients = self._matrices(weights), self._matrices(gradient)
-        squared_error = 0.0
-        for start in range(0, len(windows), _CHUNK_WINDOWS):
-            chunk = windows[start : start + _CHUNK_WINDOWS]
-            predicted, top, tapes = self._forward(matrices, chunk[:, :-1])
-            error = predicted - chunk[:, -1]
-            squared_error += float(error @ error)
-            self._backward(matrices, gradients, 2 * error, top, tapes)
+        for start in range(0, windows.shape[-2], WINDOWS_AT_ONCE):
+            chunk = windows[..., start : start + WINDOWS_AT_ONCE, :]
+            predicted, top, tapes = self._forward(matrices, chunk[..., :-1])
+            error = (predicted - chunk[..., -1]) * counts[..., start : start + WINDOWS_AT_ONCE]
+            squared_error += (error * error).sum(axis=-1)
+            self._backward(matrices, gradients, 2 * error[..., None, :], top, tapes)
         return squared_error, gradient
 
+    def train(
+        self, weights: np.ndarray, series: list[np.ndarray], rates: list[float]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Train one row of ``weights`` on each of ``series``, side by side, with one full-batch Adam step per rate.
+
+        Returns the weights, and per series the mean squared error before each step and after the last.
+        """
+        values = np.full((len(series), max(map(len, series))), np.nan, weights.dtype)
+        for row, own in zip(values, series):
+            row[: len(own)] = own
+        windows = np.array([len(own) - self.inputs - 1 for own in series], weights.dtype)
+        state, errors = initial_state(weights), []
+        for epoch, rate in enumerate([*rates, 0.0], start=1):
+            error, gradient = self.error_and_gradient(state[0], values)
+            state = adam_step(state, gradient / windows[:, None], epoch, rate)
+            errors.append(error)
+        return state[0], (np.stack(errors) / windows).T
+
     def _shapes(self) -> list[tuple[int, int]]:
         widths = [1] + [self.units] * (self.layers - 1)
         return [*((4 * self.units, self.units + width + 1) for width in widths), (1, self.units + 2)]
@@ -110,21 +131,20 @@ class Network:
         tapes: list,
     ) -> None:
         """Add to ``gradients`` what the derivative ``d_output`` of the predictions gives, back through time."""
-        gradients[-1][0] += top @ d_output
-        from_above = [0.0] * (self.inputs - 1) + [np.outer(matrices[-1][0, : self.units], d_output)]
+        gradients[-1] += d_output @ top.mT
+        from_above = [0.0] * (self.inputs - 1) + [matrices[-1][..., : self.units].mT * d_output]
         for layer in reversed(range(self.layers)):
             d_state = d_cell = 0.0
             for step in reversed(range(self.inputs)):
                 stacked, gates, candidate, earlier_cell, squashed = tapes[layer][step]
                 d_state = d_state + from_above[step]
                 d_cell = d_cell + d_state * gates[2] * (1 - squashed * squashed)
-                d_sums = np.stack([d_cell * candidate, d_cell * earlier_cell, d_state * squashed, d_cell * gates[0]])
-                d_sums[:3] *= gates - gates * gates
-                d_sums[3] *= 1 - candidate * candidate
-                d_sums = d_sums.reshape(4 * self.units, -1)
-                gradients[layer] += d_sums @ stacked.T
-                d_stacked = matrices[layer].T @ d_sums
-                d_state, from_above[step] = d_stacked[: self.units], d_stacked[self.units : -1]
+                d_gates = d_cell * candidate, d_cell * earlier_cell, d_state * squashed
+                by_gate = map(np.multiply, d_gates, gates - gates * gates)
+                d_sums = np.concatenate([*by_gate, d_cell * gates[0] * (1 - candidate * candidate)], axis=-2)
+                gradients[layer] += d_sums @ stacked.mT
+                d_stacked = matrices[layer].mT @ d_sums
+                d_state, from_above[step] = d_stacked[..., : self.units, :], d_stacked[..., self.units : -1, :]
                 d_cell = d_cell * gates[1]
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import shuffle_width
-from skyledger.operators.lstm import Network, adam_step, initial_state
-from skyledger.session import cached, materialize
+from skyledger.operators.lstm import WINDOWS_AT_ONCE, Network, adam_step, initial_state
+from skyledger.session import cached, checkpointed, materialize
 
 REPORT_EVERY = 10
 
@@ -26,13 +26,16 @@ _LANES = 256
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """A ``window`` is the inputs and their target. A task holds at most ``shard_windows`` windows of one series."""
+    """A ``window`` is the inputs and their target. A task holds at most ``shard_windows`` windows of one series.
+
+    The default network suits series of hundreds to thousands of points, which a larger one only learns by heart.
+    """
 
     window: int = 10
-    units: int = 64
-    layers: int = 2
+    units: int = 8
+    layers: int = 1
     epochs: int = 100
-    learning_rate: float = 0.001
+    learning_rate: float = 0.02
     seed: int = 42
     shard_windows: int = 50_000
 
@@ -45,6 +48,11 @@ class ForecastSettings:
         """The shape of each model."""
         return Network(self.window - 1, self.units, self.layers)
 
+    @property
+    def rates(self) -> list[float]:
+        """The learning rate of each epoch. It falls in the last quarter, so that the weights come to rest."""
+        return [self.learning_rate * min(1, 4 * (1 - done / self.epochs)) for done in range(self.epochs)]
+
 
 def train_networks(shards: DataFrame, keys: list[str], settings: ForecastSettings) -> DataFrame:
     """Per series: ``weights``, their ``loss``, the ``loss_history`` of every tenth epoch, and ``baseline_loss``.
@@ -75,20 +83,19 @@ def _straight_lines(shards: DataFrame, keys: list[str], window: int) -> DataFram
 
 
 def _train_within_tasks(shards: DataFrame, keys: list[str], settings: ForecastSettings) -> DataFrame:
-    network, epochs, rate, seed = settings.network, settings.epochs, settings.learning_rate, settings.seed
-
-    def train_one(values: np.ndarray, windows: int, line: np.ndarray) -> tuple[np.ndarray, float, list[float]]:
-        state, losses = initial_state(network.initial_weights(seed, *line)), []
-        for epoch in range(1, epochs + 1):
-            error, gradient = network.error_and_gradient(state[0], values)
-            state = adam_step(state, gradient / windows, epoch, rate)
-            losses.append(error / windows)
-        final_loss = network.error_and_gradient(state[0], values)[0] / windows
-        return state[0], final_loss, losses[REPORT_EVERY - 1 :: REPORT_EVERY]
+    network, rates, seed = settings.network, settings.rates, settings.seed
 
     @F.pandas_udf("weights array<float>, loss double, loss_history array<double>")
     def train(values: pd.Series, windows: pd.Series, lines: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(train_one, values, windows, lines), columns=["weights", "loss", "loss_history"])
+        models, waiting = [None] * len(values), list(np.argsort(windows.to_numpy(), kind="stable"))
+        while waiting:
+            # Series of similar length are trained side by side, so that short ones do not cost a NumPy call each.
+            size = min(max(WINDOWS_AT_ONCE // windows.iloc[waiting[-1]], 1), len(waiting))
+            group = [waiting.pop() for _ in range(size)]
+            starts = np.stack([network.initial_weights(seed, *line) for line in lines.iloc[group]])
+            for row, weights, losses in zip(group, *network.train(starts, list(values.iloc[group]), rates)):
+                models[row] = weights, losses[-1], losses[REPORT_EVERY - 1 : -1 : REPORT_EVERY]
+        return pd.DataFrame(models, columns=["weights", "loss", "loss_history"])
 
     dealt = shards.repartition(shuffle_width(shards), *keys)
     return dealt.withColumn("model", train("values", "windows", "line")).selectExpr(*keys, "baseline_loss", "model.*")
@@ -97,8 +104,8 @@ def _train_within_tasks(shards: DataFrame, keys: list[str], settings: ForecastSe
 def _train_across_tasks(
     first_shards: DataFrame, shards: DataFrame, keys: list[str], settings: ForecastSettings
 ) -> DataFrame:
-    """Each epoch's ``state``, the weights and Adam's moments, is stored, so a lost executor costs part of one epoch."""
-    network, rate, seed = settings.network, settings.learning_rate, settings.seed
+    """Each epoch's ``state``, the weights and Adam's moments, is checkpointed, so a lost executor costs little."""
+    network, rates, seed = settings.network, settings.rates, settings.seed
 
     @F.pandas_udf("array<array<float>>")
     def start(lines: pd.Series) -> pd.Series:
@@ -107,7 +114,7 @@ def _train_across_tasks(
     @F.pandas_udf("array<array<float>>")
     def descend(states: pd.Series, gradients: pd.Series, epochs: pd.Series) -> pd.Series:
         stepped = (
-            list(adam_step(np.stack(state), gradient.astype(np.float32), epoch, rate))
+            list(adam_step(np.stack(state), gradient.astype(np.float32), epoch, rates[epoch - 1]))
             for state, gradient, epoch in zip(states, gradients, epochs)
         )
         return pd.Series(stepped, dtype=object)
@@ -126,7 +133,7 @@ def _train_across_tasks(
             stepped = measured.withColumn("state", descend("state", "gradient", F.lit(epoch)))
             if epoch % REPORT_EVERY == 0:
                 stepped = stepped.withColumn("loss_history", F.expr("array_append(loss_history, loss)"))
-            models = materialize(stepped.drop("loss", "gradient"), "series-weights")
+            models = checkpointed(stepped.drop("loss", "gradient"))
         final = _with_loss_and_gradient(models, lanes, keys, network)
         trained = final.selectExpr(*keys, "baseline_loss", "state[0] AS weights", "loss", "loss_history")
         return materialize(trained, "series-weights")
@@ -140,14 +147,16 @@ def _with_loss_and_gradient(models: DataFrame, lanes: DataFrame, keys: list[str]
         return pd.Series((np.append(*pair) for pair in map(network.error_and_gradient, weights, values)), dtype=object)
 
     copies = models.selectExpr(*keys, "state[0] AS weights", "explode(sequence(0, last_lane)) AS lane")
+    nothing = "CAST(array() AS ARRAY<DOUBLE>)"
+    added = f"aggregate(collect_list(sums), {nothing}, (a, b) -> zip_with(a, b, (x, y) -> coalesce(x, 0) + y)) AS sums"
     means = (
         lanes.join(copies.hint("merge"), [*keys, "lane"])
         .withColumn("sums", measure("weights", "values"))
-        .selectExpr(*keys, "windows", "posexplode(sums)")
-        .groupBy(*keys, "pos")
-        .agg(F.expr("sum(col / windows) AS mean"))
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS means"))
+        .groupBy(*keys, "windows", "lane")
+        .agg(F.expr(added))
+        .groupBy(*keys, "windows")
+        .agg(F.expr(added))
+        .selectExpr(*keys, "transform(sums, total -> total / windows) AS means")
         .selectExpr(*keys, "means[0] AS loss", "slice(means, 2, array_size(means)) AS gradient")
     )
     return models.join(means.hint("merge"), keys)

@@ -13,9 +13,6 @@ from skyledger.plans.weather.series import SERIES_KEY, long_series
 from skyledger.session import materialize, scratch_folder
 from skyledger.sources.tables import read_table
 
-# A station's series has a few hundred points. On held-out readings this small network predicts them as well as the
-# full-size ``ForecastSettings()`` does, at under a hundredth of the cost; so a task can also take longer shards.
-STATION_SETTINGS = ForecastSettings(units=4, layers=1, epochs=20, learning_rate=0.01, shard_windows=250_000)
 HORIZON = 50
 FIELD_COMPONENTS = ("bx_gsm", "by_gsm", "bz_gsm")
 
@@ -35,34 +32,36 @@ def forecast_training_windows(spark: SparkSession, data_dir: str, window: int =
     return timeseries.training_windows(_points(spark, data_dir), SERIES_KEY, window)
 
 
-def forecast_model_fit(spark: SparkSession, data_dir: str, settings: ForecastSettings = STATION_SETTINGS) -> DataFrame:
+def forecast_model_fit(
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """Fit one next-value model per station and series, and compare its loss with that of predicting the mean."""
     models = _fit(_points(spark, data_dir), settings)
     return models.selectExpr(*SERIES_KEY, "windows", "min_value", "max_value", "status", "baseline_loss", "loss")
 
 
 def weather_forecast(
-    spark: SparkSession, data_dir: str, settings: ForecastSettings = STATION_SETTINGS, horizon: int = HORIZON
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = ForecastSettings(), horizon: int = HORIZON
 ) -> DataFrame:
     """Forecast the next readings of all 13 series at every station."""
     return forecasting.forecast(_fit(_points(spark, data_dir), settings), SERIES_KEY, horizon)
 
 
 def weather_forecast_timeline(
-    spark: SparkSession, data_dir: str, settings: ForecastSettings = STATION_SETTINGS, horizon: int = HORIZON
+    spark: SparkSession, data_dir: str, settings: ForecastSettings = ForecastSettings(), horizon: int = HORIZON
 ) -> DataFrame:
     """Join the history of the three solar-wind field components with their forecasts on one timeline."""
     points = materialize(_points(spark, data_dir, FIELD_COMPONENTS), "series-points")
     return forecasting.timeline(points, forecasting.forecast(_fit(points, settings), SERIES_KEY, horizon), SERIES_KEY)
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, settings: ForecastSettings = STATION_SETTINGS) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Test the forecaster on the last 50 readings of each series with at least 150, which it has not seen."""
     folder = scratch_folder(spark, "forecast-models")
     return forecasting.backtest(_points(spark, data_dir), SERIES_KEY, settings, folder, holdout=50, min_points=150)
 
 
-def forecast_skill(spark: SparkSession, data_dir: str, settings: ForecastSettings = STATION_SETTINGS) -> DataFrame:
+def forecast_skill(spark: SparkSession, data_dir: str, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Show for which of the 13 series the forecaster beats the last value and the mean on held-out readings."""
     return forecasting.skill(forecast_backtest(spark, data_dir, settings), ["series"])
 

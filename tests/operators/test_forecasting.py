@@ -9,11 +9,13 @@ import pytest
 from skyledger.operators import forecasting, timeseries
 from skyledger.operators.lstm import Network
 from skyledger.operators.series_training import ForecastSettings
+from skyledger.plans.weather.series import SERIES_KEY, long_series
+from skyledger.sources.tables import read_table
 from tests.builders import START, frame
 from tests.comparison import assert_same, at, rows
 
 KEYS = ["series"]
-SETTINGS = ForecastSettings(units=8, layers=1, epochs=150, learning_rate=0.02)
+SETTINGS = ForecastSettings()
 WAVE = np.sin(np.arange(260) / 4)
 
 
@@ -115,6 +117,28 @@ def test_backtest_beats_the_last_value_and_never_fits_held_out_points(spark, tmp
     assert list(other.predicted) == list(wave.predicted)
 
 
+def test_series_trained_side_by_side_get_the_models_that_they_get_alone():
+    network, series = SETTINGS.network, [WAVE[:40], WAVE[:11], WAVE[5:30] / 2]
+    starts, rates = np.stack([network.initial_weights(1)] * 3), SETTINGS.rates[:5]
+    weights, losses = network.train(starts, series, rates)
+    for row, values in enumerate(series):
+        alone = network.train(starts[:1], [values], rates)
+        assert weights[row] == pytest.approx(alone[0][0], abs=1e-4)
+        assert losses[row] == pytest.approx(alone[1][0], rel=1e-3)
+
+
+def test_the_default_model_beats_the_best_straight_line_on_the_sample_series(spark, sample_dir, tmp_path):
+    series = long_series(read_table(spark, sample_dir, "weather_snapshots"))
+    fitted = forecasting.fit_models(series, SERIES_KEY, SETTINGS, str(tmp_path)).where("baseline_loss > 0")
+    losses, wins = fitted.select(*SERIES_KEY, "loss").toPandas().set_index(list(SERIES_KEY)).loss, []
+    for key, own in series.toPandas().sort_values("time_tag").groupby(list(SERIES_KEY)).value:
+        if key in losses.index:
+            scaled = ((own - own.min()) / (own.max() - own.min())).to_numpy()
+            previous, target = scaled[8:-2], scaled[9:-1]
+            wins.append(losses[key] < np.var(target - np.polyfit(previous, target, 1)[0] * previous))
+    assert len(wins) > 50 and np.mean(wins) >= 0.9
+
+
 def test_skill_compares_the_three_predictions(spark):
     schema = "series STRING, actual DOUBLE, previous DOUBLE, train_mean DOUBLE, predicted DOUBLE"
     tested = frame(spark, schema, [("a", 1.0, 3.0, 5.0, 1.5), ("a", 2.0, 1.0, 5.0, 1.0), ("b", 0.0, 0.0, 0.0, 0.0)])
