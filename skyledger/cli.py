@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 from importlib import import_module
 from pathlib import Path
 from typing import Any
@@ -21,7 +21,7 @@ from skyledger.operators.classifier import NetworkSettings
 from skyledger.operators.series_training import ForecastSettings
 from skyledger.operators.star import Star
 from skyledger.plans.collect import live, neo, news, weather
-from skyledger.plans.lake.backfill import import_neo_documents
+from skyledger.plans.lake.backfill import import_neo_dumps, import_news_dumps
 from skyledger.plans.neo.catalogue import StoredCatalogue
 from skyledger.plans.neo.positions import earth_centred_positions, solar_positions
 from skyledger.plans.neo.records import with_record_arrival
@@ -30,14 +30,13 @@ from skyledger.plans.news.entries import with_entry_arrival
 from skyledger.plans.news.numbered_warehouse import append_facts
 from skyledger.plans.news.star import load_items
 from skyledger.plans.threat import model
-from skyledger.plans.warehouse import publish, refresh
+from skyledger.plans.warehouse import landed, publish, refresh, repair
 from skyledger.plans.weather.feeds import FEEDS
 from skyledger.plans.weather.series import SERIES_KEY, long_series
 from skyledger.plans.weather.star import load_snapshots
 from skyledger.schemas import RESPONSE_LOGS, STAR_INPUTS, STORED_NEWS
 from skyledger.session import build_session
 from skyledger.sources.database import Database
-from skyledger.sources.raw_files import read_large_lists, stream_raw_files
 from skyledger.sources.tables import read_scorer, read_spread, read_table, stream_table
 from skyledger.sources.web import WebService
 from skyledger.streaming import neo as neo_streams
@@ -118,7 +117,7 @@ _WAREHOUSE = _option("--warehouse", required=True, help="folder for the stars")
 _FOLDER = _option("--folder", required=True, help="folder for the job's own tables")
 _MODEL = _option("--model", required=True, help="folder for the saved model")
 _OUTPUT = _option("--output", help="new Parquet folder for the result")
-_SINCE = _option("--since", type=date.fromisoformat, help="load only the snapshots of this date and later")
+_DUMPS = _option("path", help="JSON file, folder or pattern")
 _STAR = _option("star", choices=list(refresh.STARS))
 _BACKFILL = _option("--backfill", action="store_true", help="land everything, not only what is recent")
 _SERVICE = (
@@ -214,19 +213,22 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return load_snapshots(rows, options.warehouse).row_counts()
 
 
-@_command("import-dump", _option("path", help="JSON file, folder or pattern"), _WAREHOUSE)
+@_command("import-dump", _DUMPS, _WAREHOUSE)
 def _import_dump(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Import JSON lists of asteroid records, of any size, and show the sizes of the star's tables."""
-    return import_neo_documents(read_large_lists(spark, options.path, "neo"), options.warehouse).row_counts()
+    return import_neo_dumps(spark, options.path, options.warehouse).row_counts()
+
+
+@_command("import-news-dump", _DUMPS, _DATA, _WAREHOUSE)
+def _import_news_dump(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Import JSON bundles of news items, of any size, and show the sizes of the star's tables."""
+    return import_news_dumps(spark, options.path, read_scorer(spark, options.data), options.warehouse).row_counts()
 
 
 @_command("load", _STAR, _DATA, _WAREHOUSE, _option("--raw-files", help="folder of JSON files to use for lake_files"))
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the raw documents that are waiting into a star and show the sizes of its tables."""
-    if options.raw_files:
-        files = stream_raw_files(spark, f"{options.raw_files}/dataset={options.star}")
-    else:
-        files = stream_table(spark, options.data, "lake_files")
+    files = options.raw_files or stream_table(spark, options.data, "lake_files")
     if options.star == "neo":
         return star_loads.load_neo_documents(files, options.warehouse).row_counts()
     if options.star == "news":
@@ -241,19 +243,23 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return refresh.refresh(*inputs, read_scorer(spark, options.data), options.warehouse)
 
 
-@_command("load-landed", _DATA, _LANDING, _WAREHOUSE, _SINCE)
+@_command("load-landed", _DATA, _LANDING, _WAREHOUSE)
 def _load_landed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load the stars from the snapshots that the collectors have landed."""
-    scorer = read_scorer(spark, options.data)
-    return refresh.load_landed(spark, scorer, options.landing, options.warehouse, options.since)
+    """Load the snapshots that the collectors have written or replaced since the last load."""
+    return landed.load_landed(spark, read_scorer(spark, options.data), options.landing, options.warehouse)
 
 
-@_command("collect-and-load", _DATA, _LANDING, _WAREHOUSE, _SINCE)
+@_command("collect-and-load", _DATA, _LANDING, _WAREHOUSE)
 def _collect_and_load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Collect from the three response logs and load the stars from the landed snapshots."""
-    logs = (read_spread(spark, options.data, name) for name in RESPONSE_LOGS)
-    scorer = read_scorer(spark, options.data)
-    return refresh.collect_and_load(*logs, scorer, options.landing, options.warehouse, options.since)
+    landed.collect_all(*(read_spread(spark, options.data, name) for name in RESPONSE_LOGS), options.landing)
+    return _load_landed(spark, options)
+
+
+@_command("compact", _STAR, _WAREHOUSE)
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite a star's tables into few files, and list the folders that may then be expired."""
+    print(*Star(spark, options.warehouse, refresh.STARS[options.star]).compact(), sep="\n")
 
 
 @_command("verify", _STAR, _WAREHOUSE)
@@ -292,6 +298,13 @@ def _append_news(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return append_facts(items, read_scorer(spark, options.data), *stored, options.folder)
 
 
+@_command("repair-news", _DATA, _FOLDER, _OUTPUT)
+def _repair_news(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rebuild the export of a news warehouse without duplicates, orphans or old scores."""
+    stored = (read_table(spark, options.data, name) for name in STORED_NEWS)
+    return repair.repair_warehouse(*stored, read_scorer(spark, options.data), options.folder)
+
+
 @_command(
     "stream",
     _option("stream", choices=["readings", "latest-readings", "radiation-alerts", "sentiment", "hazard-changes"]),
@@ -313,11 +326,18 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return weather_jobs[options.stream](stream_table(spark, options.data, "weather_snapshots"), options.folder)
 
 
-@_command("train-threat", _DATA, _MODEL, _OUTPUT, _option("--passes", type=int, default=NetworkSettings.max_passes))
+@_command(
+    "train-threat",
+    _DATA,
+    _MODEL,
+    _OUTPUT,
+    _option("--passes", type=int, help="fit all training rows for this many passes instead of stopping early"),
+)
 def _train_threat(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train and save the threat classifier, and measure it on the held-out asteroids."""
     records = read_table(spark, options.data, "neo_records")
-    return model.threshold_table(model.train(records, options.model, NetworkSettings(max_passes=options.passes)))
+    settings = NetworkSettings(max_passes=options.passes, validation_share=0) if options.passes else NetworkSettings()
+    return model.threshold_table(model.train(records, options.model, settings))
 
 
 @_command("score-threat", _DATA, _MODEL, _OUTPUT)

@@ -1,18 +1,47 @@
-"""Import asteroid documents in one go, such as a dump of the whole catalogue."""
+"""Import whole-history dumps: files of any size that each hold one asteroid list or one news bundle."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.functions.keys import arrival
+from skyledger.operators.frames import spread
+from skyledger.operators.joins import join_lookup
+from skyledger.operators.sentiment import SentimentScorer
 from skyledger.operators.star import Star
-from skyledger.plans.lake.documents import document_rows, parse_documents, unreadable_documents
+from skyledger.plans.lake.documents import document_rows, parse_documents
 from skyledger.plans.neo.star import load_records
-from skyledger.session import cached
+from skyledger.plans.news.star import load_items
+from skyledger.session import materialize
+from skyledger.sources.json_dumps import BLOCK_BYTES, read_dump_pieces
+
+log = logging.getLogger(__name__)
+
+
+def import_neo_dumps(spark: SparkSession, path: str, warehouse: str, block_bytes: int = BLOCK_BYTES) -> Star:
+    """Load the asteroid lists at ``path`` by the import rules."""
+    return _import(spark, path, "neo", block_bytes, lambda records: load_records(records, warehouse))
+
+
+def import_news_dumps(
+    spark: SparkSession, path: str, scorer: SentimentScorer, warehouse: str, block_bytes: int = BLOCK_BYTES
+) -> Star:
+    """Score and load the news bundles at ``path``. A story keeps the links that are written last."""
+    return _import(spark, path, "news", block_bytes, lambda items: load_items(items, scorer, warehouse))
 
 
-def import_neo_documents(files: DataFrame, warehouse: str) -> Star:
-    """Load rows of ``lake_files`` into the asteroid star by the import rules. Unreadable ones are quarantined."""
-    with cached(parse_documents(files, "neo")) as documents:
-        star = load_records(document_rows(documents), warehouse)
-        star.set_aside(unreadable_documents(documents))
+def _import(spark: SparkSession, path: str, dataset: str, block_bytes: int, load: Callable[[DataFrame], Star]) -> Star:
+    """A file with any unreadable piece loads nothing. It is logged, and its path goes to the quarantine."""
+    pieces = materialize(parse_documents(read_dump_pieces(spark, path, dataset, block_bytes), dataset), "parsed-pieces")
+    faults = pieces.where("reason IS NOT NULL").groupBy("file_name", "reason")
+    unreadable = materialize(faults.agg(F.expr(f"min({arrival('file_id')}) AS arrival")), "unreadable-dumps")
+    for (name,) in unreadable.select("file_name").toLocalIterator():
+        log.warning("%s is not one complete %s document; nothing of it was loaded", name, dataset)
+    sound = join_lookup(pieces, unreadable.select("file_name"), ["file_name"], "file_id", "left_anti")
+    star = load(spread(document_rows(sound)))
+    star.set_aside(unreadable.selectExpr("arrival", "reason", "file_name AS payload"))
     return star

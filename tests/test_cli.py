@@ -10,6 +10,7 @@ from tests.builders import add_file, record
 from tests.comparison import rows
 
 FEED_URLS = "--mag-url m --plasma-url p --magnetometers-url g --protons-url f"
+SEVEN_PASSES = cli.NetworkSettings(max_passes=7, validation_share=0)
 
 
 @pytest.mark.parametrize(
@@ -25,17 +26,20 @@ FEED_URLS = "--mag-url m --plasma-url p --magnetometers-url g --protons-url f"
         (f"fetch-weather --landing L --stations 1 2 {FEED_URLS}", cli.live, "collect_weather", "L"),
         ("import news --warehouse W --data {data}", cli, "load_items", "W"),
         ("import weather --warehouse W --data {data}", cli, "load_snapshots", "W"),
-        ("import-dump {data} --warehouse W", cli, "import_neo_documents", "W"),
+        ("import-dump {data} --warehouse W", cli, "import_neo_dumps", "W"),
+        ("import-news-dump P --warehouse W --data {data}", cli, "import_news_dumps", "P"),
+        ("load neo --warehouse W --raw-files R --data {data}", cli.star_loads, "load_neo_documents", "R"),
+        ("load-landed --landing L --warehouse W --data {data}", cli.landed, "load_landed", "L"),
+        ("repair-news --folder F --data {data}", cli.repair, "repair_warehouse", "F"),
         ("load neo --warehouse W --data {data}", cli.star_loads, "load_neo_documents", "W"),
         ("load news --warehouse W --data {data}", cli.star_loads, "load_news_documents", "W"),
         ("load weather --warehouse W --data {data}", cli.star_loads, "load_weather_documents", "W"),
         ("refresh --warehouse W --data {data}", cli.refresh, "refresh", "W"),
-        ("collect-and-load --landing L --warehouse W --data {data}", cli.refresh, "collect_and_load", "L"),
         ("append-news --folder F --data {data}", cli, "append_facts", "F"),
         ("stream radiation-alerts --folder F --data {data}", cli.weather_streams, "radiation_alerts", "F"),
         ("stream sentiment --folder F --data {data}", cli.news_streams, "sentiment_windows", "F"),
         ("stream hazard-changes --folder F --data {data}", cli.neo_streams, "hazard_changes", "F"),
-        ("train-threat --model M --passes 7 --data {data}", cli.model, "train", cli.NetworkSettings(max_passes=7)),
+        ("train-threat --model M --passes 7 --data {data}", cli.model, "train", SEVEN_PASSES),
         ("score-threat --model M --data {data}", cli.model, "label_records", "M"),
         ("stream-threat --model M --folder F --data {data}", cli.neo_streams, "score_documents", "M"),
     ],
@@ -50,11 +54,15 @@ def test_command_reaches_its_job(sample_dir, monkeypatch, command, owner, job, a
 
 def test_import_verify_publish_and_report_from_the_command_line(spark, tmp_path, capsys):
     add_file(tmp_path, "neo_records", [record(1)])
+    for name in (*cli.RESPONSE_LOGS, "sentiment_lexicon"):
+        add_file(tmp_path, name, [])
     settings = tmp_path / "connection.properties"
     settings.write_text("create=true\n")
     url = f"jdbc:derby:memory:{tmp_path.name}"
     for command in (
         f"import neo --data {tmp_path} --warehouse {tmp_path}/stars",
+        f"collect-and-load --data {tmp_path} --landing {tmp_path}/landing --warehouse {tmp_path}/stars",
+        f"compact neo --warehouse {tmp_path}/stars",
         f"verify neo --warehouse {tmp_path}/stars",
         f"publish neo --warehouse {tmp_path}/stars --jdbc-url {url} --properties {settings} --connections 1",
         f"merge-catalogue --data {tmp_path} --folder {tmp_path}/current",
