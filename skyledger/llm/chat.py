@@ -7,20 +7,20 @@ swapped for a probe. If an output does not begin with the one before, the templa
 
 from __future__ import annotations
 
-import hashlib
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm import chat_template
 from skyledger.llm.chat_template import Turn
-from skyledger.llm.rows import python_rows
+from skyledger.llm.rows import map_groups
+from skyledger.operators.joins import join_lookup
+from skyledger.operators.sequences import scan_in_blocks, with_balanced_blocks
+from skyledger.session import materialize
 
 Template = Callable[[Sequence[Turn]], str]
 
@@ -29,27 +29,17 @@ FORMATTED_SCHEMA = pa.schema(
     [
         ("conv_id", pa.int64()),
         ("part", pa.int64()),
+        ("whole", pa.bool_()),
         ("formatted", pa.string()),
         ("turns", pa.list_(pa.struct([("role", pa.string()), ("span", _SPAN), ("text_span", _SPAN)]))),
         ("loss_spans", pa.list_(_SPAN)),
         ("rewritten_at", pa.int64()),
     ]
 )
-DIGEST_SCHEMA = pa.schema(
-    [
-        ("conv_id", pa.int64()),
-        ("n_turns", pa.int64()),
-        ("turns_sha256", pa.string()),
-        ("loss_chars", pa.int64()),
-        ("loss_sha256", pa.string()),
-        ("formatted_chars", pa.int64()),
-        ("rewrites_history", pa.bool_()),
-    ]
-)
 
 # Two texts that no template has reason to alter, and that differ in their first and in their last character.
 _PROBES = ("a", "b")
-_ROWS_AT_ONCE = 128
+_ORDER = ("unnumbered", "turn", "role", "text")
 
 
 def format_conversations(
@@ -57,6 +47,7 @@ def format_conversations(
     template: Template = chat_template.render,
     loss_roles: Collection[str] = ("assistant",),
     part_turns: int = 128,
+    task_parts: int = 256,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, giving one row per conversation and ``part``.
 
@@ -64,31 +55,32 @@ def format_conversations(
     spans of the ``loss_roles``. ``rewritten_at`` is null, or the place of the first turn that changed earlier output;
     then ``formatted`` is the part's own final rendering, text spans are looked for in that, and ``span`` is null.
 
-    A conversation streams through its task in parts of ``part_turns`` turns, each rendered after the part before it.
-    So memory is bounded and time is linear, and the parts join up to the whole rendering for any template that looks
-    back no further. They leave the task in order.
+    A conversation is rendered in parts of ``part_turns`` turns, each after the part before it; a shorter one is
+    ``whole`` in one row. So memory is bounded and time is linear, and the parts join up to the full rendering for any
+    template that looks back no further. A conversation with more than ``task_parts`` parts is spread over several
+    tasks, with the same result.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and then text, and repeated rows are
     repeated turns. Rows with a null id are one conversation. Other columns are ignored. No rows give no rows.
     """
-    if part_turns < 1:
-        raise ValueError("part_turns must be at least 1")
-
-    def parts(rows: Iterable[dict]) -> Iterator[dict]:
-        history = ()
-        for part, turns in enumerate(batched((Turn(row["role"], row["text"]) for row in rows), part_turns)):
+    if min(part_turns, task_parts) < 1:
+        raise ValueError("part_turns and task_parts must be at least 1")
+
+    def parts(key: dict, rows: Iterable[dict]) -> Iterator[dict]:
+        given, history = batched((Turn(row["role"], row["text"]) for row in rows), part_turns), ()
+        if key["first_part"]:
+            history = next(given)
+        for part, turns in enumerate(given, start=key["first_part"]):
             located = locate_turns(template, turns, history)
-            loss_spans = [turn["text_span"] for turn in located["turns"] if turn["role"] in loss_roles]
-            yield {"part": part, "loss_spans": list(filter(None, loss_spans)), **located}
+            learned = [turn["text_span"] for turn in located["turns"] if turn["role"] in loss_roles]
+            whole = part == 0 and len(turns) < part_turns
+            yield {**key, **located, "part": part, "whole": whole, "loss_spans": list(filter(None, learned))}
             history = turns
 
-    in_order = (
-        conversations.selectExpr("CAST(conv_id AS BIGINT)", "turn", "role", "text")
-        .fillna("", ["role", "text"])
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    )
-    return _map_conversations(in_order, parts, FORMATTED_SCHEMA)
+    turns = conversations.selectExpr("CAST(conv_id AS BIGINT)", "turn IS NULL AS unnumbered", "turn", "role", "text")
+    stretches = _in_stretches(turns.fillna("", ["role", "text"]), part_turns, task_parts)
+    key = ["conv_id", "first_part"]
+    return map_groups(stretches.repartition(*key).sortWithinPartitions(*key, *_ORDER), key, parts, FORMATTED_SCHEMA)
 
 
 def locate_turns(template: Template, turns: Sequence[Turn], history: Sequence[Turn] = ()) -> dict:
@@ -108,32 +100,20 @@ def locate_turns(template: Template, turns: Sequence[Turn], history: Sequence[Tu
     return {"formatted": previous[origin:], "turns": located, "rewritten_at": None}
 
 
-def digest_conversations(formatted: DataFrame) -> DataFrame:
-    """Read the output of :func:`format_conversations` with the default template back, to compare it with its source.
-
-    Per conversation, ``turns_sha256`` covers role, newline, text and newline of the turn found in each span, and
-    ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss mask.
-    """
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return _map_conversations(in_order, _digest, DIGEST_SCHEMA)
-
-
-def _digest(parts: Iterable[dict]) -> Iterator[dict]:
-    turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
-    totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
-    for part in parts:
-        text = part["formatted"]
-        for span in map(itemgetter("span"), part["turns"]):
-            for turn in chat_template.parse(text[span["start"] : span["stop"]]):
-                turns_hash.update(f"{turn.role}\n{turn.text}\n".encode())
-                totals["n_turns"] += 1
-        for span in part["loss_spans"]:
-            learned = chat_template.unescape(text[span["start"] : span["stop"]])
-            loss_hash.update(learned.encode())
-            totals["loss_chars"] += len(learned)
-        totals["formatted_chars"] += len(text)
-        totals["rewrites_history"] |= part["rewritten_at"] is not None
-    yield {**totals, "turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
+def _in_stretches(turns: DataFrame, part_turns: int, task_parts: int) -> DataFrame:
+    """Add the ``first_part`` of each turn's stretch. A later stretch also gets the part before it, as its history."""
+    sizes = turns.groupBy(F.struct("conv_id").alias("conversation")).count()
+    long_ones = materialize(sizes.where(F.col("count") > part_turns * task_parts).drop("count"), "long-conversations")
+    if long_ones.isEmpty():
+        return turns.withColumn("first_part", F.lit(0))
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    ordinary = join_lookup(keyed, long_ones, ["conversation"], "turn, text", "left_anti")
+    long = join_lookup(keyed, long_ones, ["conversation"], "turn, text", "inner")
+    ranged = with_balanced_blocks(long, ["conv_id", *_ORDER])
+    numbered = scan_in_blocks(ranged, ["conv_id"], _ORDER, "block", running={"place": "1L"})
+    own, following = (f"((place - 1) DIV {part_turns} + {ahead}) DIV {task_parts} * {task_parts}" for ahead in (0, 1))
+    stretched = numbered.selectExpr(*turns.columns, f"explode(array_distinct(array({own}, {following}))) AS first_part")
+    return ordinary.selectExpr(*turns.columns, "0L AS first_part").union(stretched)
 
 
 def _locate_in_final_text(template: Template, turns: list[Turn]) -> dict:
@@ -166,17 +146,3 @@ def _shared_length(limit: int, is_shared: Callable[[int], bool]) -> int:
     while bound < limit and is_shared(bound):
         bound *= 2
     return bisect_left(range(1, min(bound, limit) + 1), True, key=lambda size: not is_shared(size))
-
-
-def _map_conversations(
-    in_order: DataFrame, convert: Callable[[Iterable[dict]], Iterator[dict]], schema: pa.Schema
-) -> DataFrame:
-    """Stream the rows of each conversation through ``convert``, without ever holding them all."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(python_rows(batches, _ROWS_AT_ONCE), itemgetter("conv_id"))
-        results = ({"conv_id": conv_id, **result} for conv_id, rows in conversations for result in convert(rows))
-        for some in batched(results, _ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(list(some), schema)
-
-    return in_order.mapInArrow(run, from_arrow_schema(schema))

@@ -1,17 +1,21 @@
-"""Work beside a table's own columns, whatever their names and types."""
+"""Work beside a table's own columns, whatever their names and types, and stream rows through Python."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, chain, groupby, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.operators.frames import aliased
 
 # Tells documents apart even where ids are null or repeated. Null fields of a struct are equal in joins.
 DOCUMENT_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
 
+_ROWS_AT_ONCE = 128
+
 
 def pack(frame: DataFrame, *replaced: str, **expressions: str) -> DataFrame:
     """The ``expressions``, and a struct ``row`` of the columns of ``frame`` other than those to be ``replaced``."""
@@ -30,3 +34,16 @@ def python_rows(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[dic
     for batch in batches:
         for start in range(0, batch.num_rows, at_once):
             yield from batch.slice(start, at_once).to_pylist()
+
+
+def map_groups(
+    grouped: DataFrame, key: Sequence[str], convert: Callable[[dict, Iterator[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each run of rows with equal ``key`` through ``convert``, without ever holding a whole run."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(python_rows(batches, _ROWS_AT_ONCE), lambda row: {name: row[name] for name in key})
+        for some in batched(chain.from_iterable(starmap(convert, groups)), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    return grouped.mapInArrow(run, from_arrow_schema(schema))

@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyledger.llm.chat import digest_conversations, format_conversations, locate_turns
+from skyledger.llm.chat import format_conversations, locate_turns
+from skyledger.llm.chat_digests import digest_conversations
 from skyledger.llm.chat_template import CONTROL_STRINGS, Turn, escape, parse, render, unescape
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -89,16 +90,22 @@ def test_odd_rows_by_hand(spark):
     }
 
 
-def test_a_long_conversation_is_cut_into_parts_that_join_up(spark):
-    turns = [Turn(("user", "assistant")[n % 2], f"{prose(n, 30_000 if n == 9 else 5)}</s>") for n in range(1000)]
-    table = spark.createDataFrame([(4, n, *turn) for n, turn in enumerate(turns)], SCHEMA).repartition(3)
-    formatted = format_conversations(table, part_turns=15)
-    parts = formatted.orderBy("part").collect()
-    assert len(parts) == 67 and "".join(part.formatted for part in parts) == render(turns)
-    answers, listed = "".join(turn.text for turn in turns[1::2]), "".join(f"{role}\n{text}\n" for role, text in turns)
+def plain_digest(conv_id, turns):
+    answers = "".join(text for role, text in turns if role == "assistant")
+    listed = "".join(f"{role}\n{text}\n" for role, text in turns)
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (listed, answers)]
-    expected = (4, 1000, digests[0], len(answers), digests[1], len(render(turns)), False)
-    assert digest_conversations(formatted).collect() == [expected]
+    return conv_id, len(turns), digests[0], len(answers), digests[1], len(render(turns))
+
+
+@pytest.mark.parametrize("task_parts", [256, 11, 1])
+def test_a_long_conversation_is_cut_into_parts_that_join_up_from_any_number_of_tasks(spark, task_parts):
+    turns = [Turn(("user", "assistant")[n % 2], f"{prose(n, 30_000 if n == 9 else 5)}</s>") for n in range(990)]
+    rows = [(None, n * n, *turn) for n, turn in enumerate(turns)] + [(5, n, *turn) for n, turn in enumerate(CHAT)]
+    table = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    formatted = format_conversations(table, part_turns=15, task_parts=task_parts)
+    parts = sorted((row.part, row.formatted) for row in formatted.collect() if row.conv_id is None)
+    assert [part for part, _ in parts] == list(range(66)) and "".join(text for _, text in parts) == render(turns)
+    assert set(digest_conversations(formatted).collect()) == {plain_digest(None, turns), plain_digest(5, CHAT)}
 
 
 def test_an_empty_table_stays_empty(spark):
