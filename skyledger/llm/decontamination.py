@@ -8,7 +8,8 @@
    within the radius is found.
 4. The place that a match points to is verified: which share of the item's shingles, by weight, occurs there?
 
-The benchmark goes to the executors in parts of bounded size, so documents are read in place and never shuffled.
+The benchmark's index is broadcast, so documents are searched where they lie. A benchmark above a fixed size is taken
+in parts, with one pass over the documents for each.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skyledger.llm.arrays import GOLDEN, blocks, bounds_of, ranges, scramble, slices_by_weight
+from skyledger.llm.rows import DOCUMENT_KEY, pack, unpack
 from skyledger.llm.texts import fold, shared_text_function, split_words, text_function
 from skyledger.operators.joins import join_lookup
+from skyledger.operators.sequences import scan_in_blocks
 from skyledger.session import materialize
 
 LEAKS_TYPE = "array<struct<item_id: bigint, first_word: bigint, similarity: double>>"
@@ -47,7 +50,7 @@ class LeakRules:
     Words are runs of letters and digits, with case and Unicode form folded. A shingle of ``shingle_words`` words weighs
     1 over the number of distinct items that have it, so instructions that many items share count for little. Windows
     within ``radius`` bits are candidates, and those that hold ``min_similarity`` of an item's weight are leaks.
-    ``part_words`` is the size of the benchmark parts that are indexed and broadcast; it does not change the result.
+    A broadcast part of the benchmark has at most ``part_words`` words and one item; this does not change the result.
     """
 
     shingle_words: int = 5
@@ -70,12 +73,12 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, rules: LeakRu
     with the same text are all reported, and a null ``item_id`` is reported as null. If an item occurs twice equally
     well, the earlier place is given. An empty benchmark marks nothing.
     """
-    return documents.withColumn("leaks", _leaks(benchmark, rules))
+    return unpack(_with_leaks(pack(documents, "leaks", document=DOCUMENT_KEY), benchmark, rules), "leaks")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows in which :func:`mark_contamination` finds nothing, with all their columns."""
-    return documents.where(F.size(_leaks(benchmark, rules)) == 0)
+    return unpack(_with_leaks(pack(documents, document=DOCUMENT_KEY), benchmark, rules).where("size(leaks) = 0"))
 
 
 @dataclass(frozen=True)
@@ -253,14 +256,24 @@ def _weighted_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     return items.join(weighted, "wording").selectExpr("item_id", "text", "shingles", n_words)
 
 
-def _leaks(benchmark: DataFrame, rules: LeakRules) -> Column:
-    """The leaks in the column ``text``, from one index for each part of the benchmark."""
+def _searches(benchmark: DataFrame, rules: LeakRules) -> Iterator[Column]:
+    """For each part of the benchmark, its leaks in the column ``row.text``."""
     items = materialize(_weighted_items(benchmark, rules), "benchmark-items")
-    parts = math.ceil((items.agg(F.sum("n_words")).first()[0] or 0) / rules.part_words)
-    found = [F.array().cast(LEAKS_TYPE)]
-    for part in range(parts):
-        chosen = items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").toArrow().combine_chunks()
-        if chosen.num_rows:
-            index = BenchmarkIndex(chosen.to_batches()[0], rules)
-            found.append(shared_text_function(benchmark.sparkSession, index.find, LEAKS_TYPE)("text"))
-    return F.sort_array(F.concat(*found))
+    drawn = items.selectExpr("*", "0 AS benchmark", "xxhash64(item_id, text) AS draw")
+    laid_out = scan_in_blocks(drawn, ["benchmark"], ["draw"], "shiftright(draw, 56)", running={"words": "n_words"})
+    for start in range(0, items.agg(F.sum("n_words")).first()[0] or 0, rules.part_words):
+        part = laid_out.where(f"words > {start} AND words <= {start + rules.part_words}").toArrow()
+        if part.num_rows:
+            index = BenchmarkIndex(part.combine_chunks().to_batches()[0], rules)
+            yield shared_text_function(benchmark.sparkSession, index.find, LEAKS_TYPE)("row.text")
+
+
+def _with_leaks(rows: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """The first part is searched in place. What each further one finds is stored, so no task holds two indexes."""
+    searches, nothing = _searches(benchmark, rules), F.array().cast(LEAKS_TYPE)
+    leaks = next(searches, nothing)
+    if further := [materialize(rows.select("document", F.explode(found)), "leaks") for found in searches]:
+        others = reduce(DataFrame.union, further).groupBy("document").agg(F.collect_set("col").alias("others"))
+        rows = rows.join(materialize(others, "leaks"), "document", "left")
+        leaks = F.concat(leaks, F.coalesce("others", nothing))
+    return rows.withColumn("leaks", F.array_distinct(F.sort_array(leaks)))
