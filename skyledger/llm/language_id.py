@@ -126,7 +126,7 @@ def train_language_model(labelled: DataFrame, settings: LanguageSettings = Langu
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"model": [fit(chain.from_iterable(map(_folded_pairs, batches)), settings).to_bytes()]})
 
-    trained = sample.mapInArrow(train, "model binary").collect()
+    trained = sample.coalesce(1).mapInArrow(train, "model binary").collect()
     return LanguageModel.from_bytes(trained[0]["model"]) if trained else fit([], settings)
 
 

@@ -8,7 +8,7 @@ from skyledger.llm import duckdb_sql, queries
 from skyledger.llm.line_dedup import LineIndex, deduplicate_lines
 from tests.comparison import assert_same, rows
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
-from tests.llm.reference_sql import run_on
+from tests.llm.duckdb_runner import run_on
 
 
 def cleaned(index, name, batch):

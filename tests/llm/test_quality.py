@@ -9,7 +9,7 @@ from skyledger.llm import duckdb_sql, queries
 from skyledger.llm.quality import MEASURES, assess_quality, common_words, drop_low_quality, jensen_shannon_distance
 from tests.comparison import assert_same
 from tests.llm.corpus import LANGUAGES, ODD_ROWS, documents, prose, with_clashing_columns
-from tests.llm.reference_sql import run_on
+from tests.llm.duckdb_runner import run_on
 
 CLEAN = [(n, prose(n, 50 + n * 37 % 500, lang), lang) for n, lang in enumerate(list(LANGUAGES) * 40)]
 JUNK = {

@@ -12,7 +12,7 @@ from skyledger.llm import duckdb_sql, queries
 from skyledger.llm.warc import ArchiveSettings, plan_reads, read_pages, write_archives
 from tests.comparison import assert_same, rows
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.llm.reference_sql import run_on
+from tests.llm.duckdb_runner import run_on
 
 SCHEMA = "page_id long, url string, html string"
 LOOKS_LIKE_A_RECORD = "<p>é</p>\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" + "x" * 100
