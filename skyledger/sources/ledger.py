@@ -12,7 +12,7 @@ from skyledger.session import configure, materialize
 from skyledger.sources.folders import exists
 from skyledger.sources.stored import InsertOnlyTable
 
-# A batch has at most this many files, which bounds the list of paths that the Spark driver holds.
+# A batch has at most this many files, which bounds the list of paths that is held in memory.
 BATCH_FILES = 50_000
 
 _VERSION = {"path": "STRING", "modified_at": "TIMESTAMP", "length": "BIGINT"}
