@@ -49,7 +49,7 @@ def read_shape(body: str, shape: str) -> str:
     if isinstance(outline, ArrayType):
         return _cast(_list_elements(body), outline)
     kinds = {field.name: "ARRAY<VARIANT>" if isinstance(field.dataType, ArrayType) else "VARIANT" for field in outline}
-    members = _from_json(body, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+    members = _from_json(body, "STRUCT<" + ", ".join(f"{name} {kind}" for name, kind in kinds.items()) + ">")
     shaped = ", ".join(f"'{field.name}', {_cast(f'members.{field.name}', field.dataType)}" for field in outline)
     return f"IF({is_object(body)}, transform(array({members}), members -> named_struct({shaped}))[0], NULL)"
 
