@@ -52,7 +52,7 @@ _LANDED_RECORDS = f"""
     FROM ({collect.DAILY_RECORDS})
 """
 
-_LANDED_SNAPSHOTS = f"""
+LANDED_SNAPSHOTS = f"""
     SELECT * EXCLUDE (bundle), unnest(from_json(bundle, '{WEATHER_STRUCTURE}'))
     FROM (SELECT min(response_id) AS snapshot_id, station_id, run_at AS fetched_at,
               json_group_object(feed, body::JSON) AS bundle
@@ -61,7 +61,7 @@ _LANDED_SNAPSHOTS = f"""
 
 COLLECT_AND_LOAD_ALL = f"""
     WITH records AS MATERIALIZED ({neo.checked_records(_LANDED_RECORDS)}),
-        entries AS MATERIALIZED ({weather.entry_texts(_LANDED_SNAPSHOTS)})
+        entries AS MATERIALIZED ({weather.entry_texts(LANDED_SNAPSHOTS)})
     SELECT 'neo' AS star, (SELECT count(*) FROM records) AS landed, (SELECT count(reason) FROM records) AS rejected,
         count(*) AS facts, min(approach_time) AS first_time, max(approach_time) AS last_time
     FROM ({neo.star_facts("FROM records")})
@@ -74,7 +74,7 @@ COLLECT_AND_LOAD_ALL = f"""
     SELECT 'weather', (SELECT count(*) FROM entries),
         (SELECT count(*) FROM entries WHERE {tag_minute("time_tag")} IS NULL),
         count(*), min(time_tag), max(time_tag)
-    FROM ({weather.star_facts(weather.readings(_LANDED_SNAPSHOTS))})
+    FROM ({weather.star_facts(weather.readings(LANDED_SNAPSHOTS))})
 """
 
 WAREHOUSE_DATABASE_PUBLISH = f"""
@@ -115,6 +115,24 @@ NEWS_SCORE_DRIFT = f"""
     JOIN ({news.with_scores("FROM stored_news_details")}) AS today USING (news_id) GROUP BY ALL
 """
 
+NEWS_WAREHOUSE_REPAIR = f"""
+    WITH stories AS (
+        SELECT news_id, score, min(news_id) OVER (PARTITION BY coalesce(title, ''), coalesce(summary, '')) AS story
+        FROM ({news.with_scores("FROM stored_news_details")})),
+    sites AS (
+        SELECT source_id, min(source_id) OVER (PARTITION BY coalesce(source_name, '')) AS site FROM stored_sources),
+    linked AS (
+        SELECT facts.*, story, site, stories.score AS new_score,
+            (news_id IS NULL) = (story IS NULL) AND (source_id IS NULL) = (site IS NULL) AS is_sound
+        FROM (SELECT DISTINCT * FROM stored_news_facts) AS facts
+        LEFT JOIN stories USING (news_id) LEFT JOIN sites USING (source_id))
+    SELECT fact_sheet_id, if(fact_sheet_id = min(fact_sheet_id) OVER alike, 'kept', 'merged') AS action,
+        min(fact_sheet_id) OVER alike AS kept_id, story AS news_id, site AS source_id, score AS stored_score,
+        if(story IS NULL, score, new_score) AS score
+    FROM linked WHERE is_sound WINDOW alike AS (PARTITION BY story, site, published_minute, category_name)
+    UNION ALL SELECT fact_sheet_id, 'quarantined', NULL, NULL, NULL, score, NULL FROM linked WHERE NOT is_sound
+"""
+
 TIME_DIMENSION = f"""
     SELECT *, year(minute_ts)::INT AS year, quarter(minute_ts)::INT AS quarter, month(minute_ts)::INT AS month,
         week(minute_ts)::INT AS week, day(minute_ts)::INT AS day, hour(minute_ts)::INT AS hour,
