@@ -49,10 +49,11 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 
 
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``CHUNK_BYTES``, with null as the empty text. No text is cut."""
+    """Consecutive runs of about ``CHUNK_BYTES``, with null as the empty text. No text is cut."""
     texts = texts.cast(pa.large_string()).fill_null("")
     for rows in slices_by_weight(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
-        yield texts[rows]
+        # A copy, because some of Arrow's string functions misread a slice that has been cast.
+        yield pa.concat_arrays([texts[rows]])
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
