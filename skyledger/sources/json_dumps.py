@@ -25,6 +25,8 @@ from skyledger.session import configure, materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 2**20
+# No value can hold a longer stretch without a record, such as the rest of a file after a stray quote. It is unreadable.
+_MAX_PIECE_BYTES = 2**30
 
 # Nesting is one number, in which an open bracket counts 1 and an open brace this much.
 _BRACE = 2**32
@@ -132,18 +134,21 @@ def _cuts(blocks: DataFrame, record_nesting: int) -> DataFrame:
     cuts = located.selectExpr(
         "path",
         "place",
+        "size",
         "cut",
         f"count(cut) {_EARLIER} AS piece",
         "count(cut) OVER (PARTITION BY path) AS last_piece",
         "sum(size) OVER (PARTITION BY path) = file_size AS ends_with_open_brace",
     )
-    return materialize(cuts, "dump-cuts")
+    fits = f"sum(size) OVER (PARTITION BY path, piece) <= {_MAX_PIECE_BYTES} AS fits"
+    return materialize(cuts.selectExpr("* EXCEPT (size)", fits), "dump-cuts")
 
 
 def _join_at_cuts(blocks: DataFrame, cuts: DataFrame, dataset: str) -> DataFrame:
     """Per ``place`` in a file: the ``text`` up to the next cut, closed at its end, and the ``last_key`` in it."""
+    head, tail = "IF(fits, substr(text, 1, coalesce(cut, size)), CAST('?' AS BINARY))", "substr(text, cut + 1)"
     halves = blocks.join(cuts, ["path", "place"]).selectExpr(
-        "*", "stack(2, piece, substr(text, 1, coalesce(cut, size)), piece + 1, substr(text, cut + 1)) AS (number, half)"
+        "*", f"stack(2, piece, {head}, piece + 1, {tail}) AS (number, half)"
     )
     parts = "sort_array(collect_list(struct(place, CAST(half AS STRING) AS half))).half"
     closing = "']}'" if dataset == "news" else "']'"
