@@ -11,17 +11,18 @@ Everything here is a built-in Spark function, and no text is shuffled to assess
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.rows import pack, unpack
-from skyledger.operators.frames import evaluate_once
 from skyledger.operators.joins import join_lookup
 from skyledger.session import materialize
 
-# In Java patterns, \s is the space and \x09 to \x0D.
-WORDS = r"array_remove(split(coalesce(text, ''), r'\s+'), '')"
+# Splitting at one character is several times faster than at a pattern, so all ASCII white space becomes a space first.
+_SPACED = reduce(lambda text, code: f"replace({text}, char({code}), ' ')", range(0x09, 0x0E), "coalesce(text, '')")
+WORDS = f"array_remove(split({_SPACED}, ' '), '')"
 
 # The character classes besides white space and symbols: small letters, capitals, letters without case, digits, and the
 # punctuation of prose. Whatever is in no class is a symbol.
@@ -125,22 +126,26 @@ def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
 def _profiles(documents: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> DataFrame:
     """Per row the measures and ``base_failed``, and both histograms as shares where the guards let them count."""
     texts = documents.selectExpr(f"{_CONTENT_KEY} AS content", "lang", "coalesce(text, '') AS text")
-    texts = join_lookup(texts, vocabulary, ["lang"], "content").selectExpr(
-        "*", f"{WORDS} AS words", r"filter(split(text, '\n'), line -> line RLIKE r'\S') AS lines"
+    hashed_vocabulary = vocabulary.selectExpr("lang", "transform(common, word -> xxhash64(word)) AS common")
+    texts = join_lookup(texts, hashed_vocabulary, ["lang"], "content").selectExpr(
+        "*",
+        f"{WORDS} AS words",
+        "transform(words, word -> xxhash64(word)) AS hashes",
+        r"filter(split(text, '\n'), line -> line RLIKE r'\S') AS lines",
     )
-    measured = _with_word_counts(_with_character_counts(_with_repeat_words(texts))).selectExpr(
+    measured = _with_word_counts(_with_repeat_words(_with_character_counts(texts)), rules.common_words).selectExpr(
         "content",
         "lang",
-        "CAST(size(words) AS BIGINT) AS n_words",
+        "CAST(size(hashes) AS BIGINT) AS n_words",
         "CAST(word_chars AS BIGINT)",
-        "CAST(regexp_count(text, '[#*$%&|<>]') AS BIGINT) AS n_symbols",
+        "CAST(n_symbols AS BIGINT)",
         "CAST(size(lines) - size(array_distinct(lines)) AS BIGINT) AS n_dup_lines",
         "CAST(n_repeat_words AS BIGINT)",
         "character_counts",
         "word_counts",
     )
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    return evaluate_once(measured, base_failed=failed).selectExpr(
+    return measured.withColumn("base_failed", F.expr(failed)).selectExpr(
         "* EXCEPT (character_counts, word_counts)",
         f"IF(base_failed, NULL, {_shares('character_counts')}) AS character_shares",
         f"IF(base_failed OR n_words < {rules.min_histogram_words}, NULL, {_shares('word_counts')}) AS word_shares",
@@ -153,7 +158,7 @@ def _with_repeat_words(texts: DataFrame) -> DataFrame:
     ``singles`` are the windows that occur once, in text order. Walking along all windows, one that is not the next
     single is a repeated one, and adds those of its words that the previous repeated window did not cover.
     """
-    later_words = "slice(words, 3, greatest(size(words) - 2, 0))"
+    thirds = "slice(hashes, 3, greatest(size(hashes) - 2, 0))"
     repeated = "filter(ordered, (hash, i) -> hash = get(ordered, i - 1))"
     walk = """aggregate(
         windows,
@@ -164,10 +169,14 @@ def _with_repeat_words(texts: DataFrame) -> DataFrame:
             named_struct('next_single', s.next_single, 'uncovered', 1, 'covered', s.covered + least(s.uncovered, 3))
         )
     ).covered"""
-    windows = f"transform({later_words}, (word, i) -> xxhash64(words[i], words[i + 1], word))"
-    texts = evaluate_once(texts, windows=windows).withColumn("ordered", F.sort_array("windows"))
-    texts = evaluate_once(texts, singles=f"array_except(windows, {repeated})")
-    return texts.withColumn("n_repeat_words", F.expr(f"IF(size(singles) = size(windows), 0, {walk})"))
+    # Each array is used more than once, which keeps Catalyst from moving its expression into the body of a loop.
+    return texts.selectExpr(
+        "*",
+        f"transform({thirds}, (third, i) -> xxhash64(hashes[i], hashes[i + 1], third)) AS windows",
+        "sort_array(windows) AS ordered",
+        f"array_except(windows, {repeated}) AS singles",
+        f"IF(size(singles) = size(windows), 0, {walk}) AS n_repeat_words",
+    )
 
 
 def _with_character_counts(texts: DataFrame) -> DataFrame:
@@ -179,16 +188,16 @@ def _with_character_counts(texts: DataFrame) -> DataFrame:
     return texts.withColumn("lengths", F.array(F.length("text"), *lengths)).selectExpr(
         "*",
         "lengths[1] AS word_chars",
+        "regexp_count(rest_1, '[#*$%&|<>]') AS n_symbols",
         "transform(lengths, (length, i) -> length - coalesce(get(lengths, i + 1), 0)) AS character_counts",
     )
 
 
-def _with_word_counts(texts: DataFrame) -> DataFrame:
+def _with_word_counts(texts: DataFrame, bins: int) -> DataFrame:
     """How many words are not common, followed by how often each common word occurs."""
-    ranks = "array_remove(transform(words, word -> array_position(common, word)), 0L)"
-    uses = "transform(common, (word, i) -> size(ranks) - size(array_remove(ranks, i + 1L)))"
-    counts = f"array_prepend({uses}, size(words) - size(ranks))"
-    return evaluate_once(texts, ranks=ranks).withColumn("word_counts", F.expr(counts))
+    uses = (f"coalesce(size(hashes) - array_size(array_remove(hashes, get(common, {n}))), 0)" for n in range(bins))
+    others = "aggregate(uses, size(hashes), (rest, count) -> rest - count)"
+    return texts.selectExpr("*", f"array({', '.join(uses)}) AS uses", f"array_prepend(uses, {others}) AS word_counts")
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
