@@ -41,8 +41,8 @@ _KNOTS = 2 * _MAX_LOGIT + 2
 _TABLE_SLICES = 64
 # A learner sees about this many distinct grams, this many in a step.
 _GRAMS_PER_LEARNER, _GRAMS_PER_STEP = 2**16, 256
-# A scoring task remembers the cost of up to this many grams.
-_REMEMBERED_GRAMS = 2**21
+# A scoring task looks up this many grams at a time, in a cache of costs with this many index bits.
+_GRAMS_PER_LOOKUP, _CACHE_BITS = 2**18, 22
 
 
 @dataclass(frozen=True)
@@ -159,7 +159,7 @@ def train_context_mixer(texts: DataFrame, settings: MixerSettings = MixerSetting
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                for _, grams in gram_blocks(*framed_bytes(chunk, settings), settings):
+                for _, grams in gram_blocks(framed_bytes(chunk, settings)[0], settings, 2 * CHUNK_BYTES):
                     distinct, counts = np.unique(grams[_is_coded(grams)], return_counts=True)
                     yield pa.record_batch({"gram": distinct.view(np.int64), "count": counts})
 
@@ -191,45 +191,44 @@ def framed_bytes(texts: pa.Array, settings: MixerSettings) -> tuple[bytes, np.nd
     return b"".join(framed), bounds_of([len(text) for text in framed])
 
 
-def gram_blocks(framed: bytes, bounds: np.ndarray, settings: MixerSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each block of bytes, the texts' bounds within it, and the gram that ends at each byte as an integer."""
+def gram_blocks(framed: bytes, settings: MixerSettings, size: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Each block of ``size`` bytes with the gram, as an integer, that ends at each of them."""
     windows = np.ndarray(len(framed), ">u8", bytes(7) + framed, strides=1)
     mask = np.uint64(256 ** (settings.orders[-1] + 1) - 1)
-    for block in blocks(len(framed), 2 * CHUNK_BYTES):
-        yield bounds.clip(block.start, block.stop) - block.start, windows[block] & mask
+    for block in blocks(len(framed), size):
+        yield block, windows[block] & mask
 
 
 class _Scorer:
-    """Codes texts within one task. Most grams recur, so each one's cost is worked out once and remembered."""
+    """Codes texts within one task. Most grams recur, so their costs are kept in a cache of fixed size."""
 
     def __init__(self, model: ContextMixingModel) -> None:
-        self.table, self.mixer = model.table, model.mixer
-        self.grams, self.costs = np.zeros(0, np.uint64), np.zeros(0)
+        self.table, self.mixer, self.cache = model.table, model.mixer, None
 
     def code_lengths(self, texts: pa.Array) -> pa.Array:
         settings = self.mixer.settings
         framed, bounds = framed_bytes(texts, settings)
         total_bits = np.zeros(len(texts))
-        for inner_bounds, grams in gram_blocks(framed, bounds, settings):
-            encoded = pa.array(grams).dictionary_encode()
-            costs = self._costs(encoded.dictionary.to_numpy()).take(encoded.indices.to_numpy())
+        for block, grams in gram_blocks(framed, settings, _GRAMS_PER_LOOKUP):
+            inner_bounds = bounds.clip(block.start, block.stop) - block.start
             is_inside = np.diff(inner_bounds) > 0
-            total_bits[is_inside] += np.add.reduceat(costs, inner_bounds[:-1][is_inside])
+            total_bits[is_inside] += np.add.reduceat(self._costs(grams), inner_bounds[:-1][is_inside])
         n_bytes = np.diff(bounds) - settings.orders[-1]
         return pa.StructArray.from_arrays([total_bits, n_bytes], ["total_bits", "n_bytes"])
 
-    def _costs(self, distinct: np.ndarray) -> np.ndarray:
-        if len(self.grams) > _REMEMBERED_GRAMS:
-            self.grams, self.costs = self.grams[:0], self.costs[:0]
-        wanted, inverse = np.unique(distinct, return_inverse=True)
-        places = np.searchsorted(self.grams, wanted)
-        is_new = places == np.searchsorted(self.grams, wanted, side="right")
-        new, new_costs = wanted[is_new], np.zeros(np.count_nonzero(is_new))
+    def _costs(self, grams: np.ndarray) -> np.ndarray:
+        if self.cache is None:
+            self.cache = np.array([(ord(_BEFORE), 0)], [("gram", np.uint64), ("cost", float)]).repeat(2**_CACHE_BITS)
+        places = (grams * GOLDEN >> 64 - _CACHE_BITS).view(np.int64)
+        found = self.cache.take(places)
+        missed = np.flatnonzero(found["gram"] != grams)
+        new, inverse = np.unique(grams[missed], return_inverse=True)
+        costs = np.zeros(len(new))
         for block in blocks(len(new), 4 * _GRAMS_PER_STEP):
-            new_costs[block] = self.mixer.costs(self.table.value, new[block]) * _is_coded(new[block])
-        self.grams = np.insert(self.grams, places[is_new], new)
-        self.costs = np.insert(self.costs, places[is_new], new_costs)
-        return self.costs[places + bounds_of(is_new)[:-1]][inverse]
+            costs[block] = self.mixer.costs(self.table.value, new[block]) * _is_coded(new[block])
+        found["gram"][missed], found["cost"][missed] = new[inverse], costs[inverse]
+        self.cache[places[missed]] = found[missed]
+        return found["cost"]
 
 
 def _is_coded(grams: np.ndarray) -> np.ndarray:
