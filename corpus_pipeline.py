@@ -43,7 +43,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write shards of bounded size to the scratch folder, and return their rows with the ``shard`` of each."""
+    """Write shards of bounded size to the scratch folder, and return their rows with the ``shard`` of each.
+
+    The copies that mixing made of a document share a shard, in which they keep their shuffled places.
+    """
     return write_shards(docs, scratch_folder(spark, "shards")).rows
 
 
