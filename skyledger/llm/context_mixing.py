@@ -42,7 +42,7 @@ _TABLE_SLICES = 64
 # A learner sees about this many distinct grams, this many in a step.
 _GRAMS_PER_LEARNER, _GRAMS_PER_STEP = 2**16, 256
 # A scoring task looks up this many grams at a time, in a cache of costs with this many index bits.
-_GRAMS_PER_LOOKUP, _CACHE_BITS = 2**18, 22
+_GRAMS_PER_LOOKUP, _CACHE_BITS = 2**18, 21
 
 
 @dataclass(frozen=True)

@@ -54,6 +54,8 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     for rows in slices_by_weight(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
         # A copy, because some of Arrow's string functions misread a slice that has been cast.
         yield pa.concat_arrays([texts[rows]])
+    # Python workers outlive their tasks, and Arrow would keep the most memory that any of them took.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
