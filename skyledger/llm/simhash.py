@@ -73,14 +73,17 @@ def drop_near_duplicates(
     It is the row with the smallest id, nulls last. Ties go by a hash of the text and then by the other columns.
     """
     _, components = _components(_stored_fingerprints(documents, shingle_words), max_distance, SLICE_SIZE)
+    winners = components.select("first.document")
     among_repeats = F.row_number().over(Window.partitionBy("document").orderBy("others"))
+    # With keys of exactly one type, an inner join reuses the window's partitioning, so the texts are shuffled once.
     distinct = (
         pack(documents, document=DOCUMENT_KEY)
+        .withColumn("document", F.col("document").cast(winners.schema["document"].dataType))
         .withColumn("others", F.to_json(F.col("row").dropFields("text")))
         .withColumn("repeat", among_repeats)
         .where("repeat = 1")
     )
-    return unpack(distinct.join(components.select("first.document"), "document", "left_semi"))
+    return unpack(distinct.join(winners, "document"))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

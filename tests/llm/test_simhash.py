@@ -85,11 +85,12 @@ def test_groups_of_near_copies_and_odd_rows(spark):
     assert {row.component_size for row in groups if row.fingerprint == 0} == {4}
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, no_broadcast):
     rows = near_copies() + ODD_ROWS + [(907, prose(907, 70), "de", "books")]
     table = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == len(["texts", "ids"])
     kept = kept.collect()
     expected = {(doc_id, value) for doc_id, value, first in plain_groups(rows) if doc_id == first}
     assert sorted(((row.doc_id, plain_fingerprint(row.text)) for row in kept), key=str) == sorted(expected, key=str)
