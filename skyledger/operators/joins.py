@@ -103,11 +103,32 @@ def narrow_to_batch(history: DataFrame, batch: DataFrame, on: Sequence[str]) ->
 
 def keep_likely_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
     """Without shuffling ``rows``, keep all whose key is in ``wanted`` and few others: a Bloom filter of fixed size."""
+    return _split_by_key_filter(rows, wanted, on, words)[0]
+
+
+def split_likely_matches(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str], words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may have a key of the stored table ``wanted``, and the others, which need not join it.
+
+    Neither half is shuffled, but each reads ``rows``. A filter with more keys than bits would spare too few rows to pay
+    for that, so then all rows are in the first half. The keys must have the same types on both sides.
+    """
+    if wanted.count() > 64 * words:
+        return rows, rows.limit(0)
+    return _split_by_key_filter(rows, wanted, on, words)
+
+
+def _split_by_key_filter(
+    rows: DataFrame, wanted: DataFrame, on: Sequence[str], words: int
+) -> tuple[DataFrame, DataFrame]:
     word = f"pmod(shiftright({_key_hash(on)}, 6), {words}) AS filter_word"
     bit = f"shiftleft(1L, CAST({_key_hash(on)} & 63 AS INT))"
     bits = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS filter_bits"))
-    probed = rows.selectExpr("*", word).join(F.broadcast(bits), "filter_word")
-    return probed.where(f"(filter_bits & {bit}) != 0").drop("filter_word", "filter_bits")
+    probed = rows.selectExpr("*", word).join(F.broadcast(bits), "filter_word", "left")
+    is_set = F.expr(f"filter_bits IS NOT NULL AND (filter_bits & {bit}) != 0")
+    likely, others = (probed.where(side).drop("filter_word", "filter_bits") for side in (is_set, ~is_set))
+    return likely, others
 
 
 def _hot_ids(facts: DataFrame, fact_id: str, links: Sequence[str], sample_every: int) -> DataFrame:

@@ -3,7 +3,14 @@
 import pytest
 
 from skyledger.operators.identifiers import with_unused_ids
-from skyledger.operators.joins import fits_broadcast, hot_key_slices, join_dimensions, keep_likely_matches, salted_join
+from skyledger.operators.joins import (
+    fits_broadcast,
+    hot_key_slices,
+    join_dimensions,
+    keep_likely_matches,
+    salted_join,
+    split_likely_matches,
+)
 from tests.builders import frame
 from tests.comparison import assert_same, rows
 
@@ -36,6 +43,15 @@ def test_the_key_filter_keeps_every_match_and_the_others_at_a_bloom_filters_rate
     assert len(kept) - 100 == pytest.approx(19_900 * false_positive_rate, rel=0.1, abs=1)
 
 
+@pytest.mark.parametrize(("words", "most_likely"), [(2**21, 2210), (16, 2400), (1, 3000)])
+def test_a_split_puts_every_row_into_one_half_and_every_match_into_the_first(skewed, words, most_likely):
+    is_wanted = "key IS NULL OR key < 100"
+    likely, others = split_likely_matches(skewed, skewed.where(is_wanted).select("key").distinct(), ["key"], words)
+    assert_same(likely.union(others), skewed)
+    assert others.where(is_wanted).isEmpty()
+    assert likely.count() <= most_likely
+
+
 def test_large_tables_are_not_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
