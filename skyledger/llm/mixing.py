@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.keys import stable_fraction
 from skyledger.llm.rows import pack, unpack
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import join_lookup, split_likely_matches
+from skyledger.operators.sequences import scan_in_blocks
 from skyledger.session import materialize
 
 TEXT_BYTES = "octet_length(text)"
 
+# At most this many repeats of one row are numbered in one window.
+_REPEATS_AT_ONCE = 4096
+
 
 def mix_sources(
     documents: DataFrame,
@@ -36,14 +40,15 @@ def mix_sources(
     ``shuffle_key``, by which it is sorted; these two replace input columns of the same names.
 
     A null source is a source of its own. A null or empty text has size 0 but is drawn like its source's other
-    documents. Rows with the same id and text, nulls included, get the same draw. An empty table gives an empty one.
+    documents. Rows with the same id and text, nulls included, are numbered as they are read, and then drawn and placed
+    like distinct documents. An empty table gives an empty one.
     """
     rates = repetition_rates(documents, weights, temperature=temperature, epochs=epochs, size=size)
     lookup = rates.where("rate > 0").selectExpr("struct(source) AS source", "rate")
     rows = pack(documents, "copy", "shuffle_key", source="struct(source)", identity="xxhash64(doc_id, text)")
     sources = documents.selectExpr("struct(source) AS source")
     copies = (
-        join_lookup(rows, lookup, ["source"], "identity", "inner", key_source=sources)
+        join_lookup(_tell_repeats_apart(rows), lookup, ["source"], "identity", "inner", key_source=sources)
         .selectExpr("row", "identity", f"{poisson_quantile('rate', stable_fraction('identity', seed))} AS copies")
         .selectExpr("row", "identity", "explode(IF(copies > 0, sequence(0, copies - 1), array())) AS copy")
         .withColumn("shuffle_key", F.xxhash64("identity", "copy", F.lit(seed)))
@@ -98,3 +103,20 @@ def poisson_quantile(mean: str, fraction: str) -> str:
         f" (s, k) -> IF(s.mass > s.rest, s,"
         f" named_struct('mass', s.mass * {mean} / k, 'rest', s.rest - s.mass, 'count', k))).count"
     )
+
+
+def _tell_repeats_apart(rows: DataFrame) -> DataFrame:
+    """Give each repeat of a row an ``identity`` of its own, or all would share one draw and one task of the shuffle.
+
+    Only the ids are read to find out whether there can be any.
+    """
+    keyed = rows.withColumn("id_hash", F.xxhash64("row.doc_id"))
+    repeated_ids = materialize(keyed.groupBy("id_hash").count().where("count > 1"), "repeated-ids")
+    if repeated_ids.isEmpty():
+        return rows
+    suspects, singles = split_likely_matches(keyed, repeated_ids, ["id_hash"])
+    # Places can differ when a task is run again, so they are stored before they are used.
+    placed = materialize(suspects.withColumn("place", F.monotonically_increasing_id()), "repeated-rows")
+    numbered = scan_in_blocks(placed, ["identity"], ["place"], f"place DIV {_REPEATS_AT_ONCE}", running={"nth": "1L"})
+    renamed = numbered.withColumn("identity", F.expr("IF(nth = 1, identity, xxhash64(identity, nth))"))
+    return singles.select(rows.columns).union(renamed.select(rows.columns))

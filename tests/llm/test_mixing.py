@@ -61,6 +61,16 @@ def test_the_order_is_shuffled_and_depends_on_the_seed_alone(corpus, no_broadcas
     assert sum(one == other for one, other in zip(ids, ids[1:])) < 10
 
 
+def test_a_row_that_is_a_third_of_the_table_reaches_its_weight_and_is_spread_over_the_output(spark, no_broadcast):
+    columns = "IF(id % 3 > 0, id, NULL) AS doc_id", "'x' AS text", "IF(id % 3 > 0, 'web', 'flood') AS source"
+    table = spark.range(30_000).selectExpr(*columns)
+    mixed = mix_sources(table, {"web": 1, "flood": 1}).toArrow()
+    sources = mixed["source"].to_pylist()
+    assert Counter(sources) == dict.fromkeys(("web", "flood"), pytest.approx(15_000, rel=0.03))
+    assert all(400 < sources[start : start + 1000].count("flood") < 600 for start in range(0, 28_000, 1000))
+    assert mix_sources(table.repartition(7), {"web": 1, "flood": 1}).toArrow().equals(mixed)
+
+
 def test_odd_rows_and_columns_pass_through(spark):
     table = with_clashing_columns(documents(spark, [*ODD_ROWS[:-1], (1, None, "en", "hollow")]))
     mixed = mix_sources(table.selectExpr("*", "'mine' AS COPY"), epochs=30)
