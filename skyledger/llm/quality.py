@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.rows import pack, unpack
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import join_lookup, split_likely_matches
 from skyledger.session import materialize
 
 # Splitting at one character is several times faster than at a pattern, so all ASCII white space becomes a space first.
@@ -68,9 +68,16 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
 
 
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that :func:`assess_quality` keeps, with all their columns."""
-    rejected = _verdicts(documents, rules).where("reason IS NOT NULL").select("content").distinct()
-    return unpack(pack(documents, content=_CONTENT_KEY).join(materialize(rejected, "rejected"), "content", "left_anti"))
+    """The rows that :func:`assess_quality` keeps, with all their columns.
+
+    Texts that a key filter of the rejected rows rules out stay where they are, and the others are joined exactly.
+    """
+    verdicts = _verdicts(documents, rules)
+    rejected = materialize(verdicts.where("reason IS NOT NULL").select("content").distinct(), "rejected")
+    suspects, cleared = split_likely_matches(pack(documents, content=_CONTENT_KEY), rejected, ["content"])
+    # Catalyst would move an anti join below the key filter, and shuffle all texts.
+    checked = suspects.join(rejected.withColumn("listed", F.lit(True)), "content", "left")
+    return unpack(cleared).union(unpack(checked.where("listed IS NULL")))
 
 
 def common_words(documents: DataFrame, count: int) -> DataFrame:

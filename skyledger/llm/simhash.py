@@ -28,7 +28,7 @@ from skyledger.llm.components import component_roots, spanning_stars
 from skyledger.llm.rows import DOCUMENT_KEY, pack, unpack
 from skyledger.llm.texts import join_words, split_words, text_function
 from skyledger.operators.frames import shuffle_width
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import join_lookup, split_likely_matches
 from skyledger.session import materialize
 
 SHINGLE_WORDS = 3
@@ -70,20 +70,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
 
-    It is the row with the smallest id, nulls last. Ties go by a hash of the text and then by the other columns.
+    It is the row with the smallest id, nulls last. Ties go by a hash of the text and then by the other columns. Texts
+    that a key filter of the surplus rows rules out stay where they are, and the others are joined exactly.
     """
-    _, components = _components(_stored_fingerprints(documents, shingle_words), max_distance, SLICE_SIZE)
+    prints = _stored_fingerprints(documents, shingle_words)
+    _, components = _components(prints, max_distance, SLICE_SIZE)
     winners = components.select("first.document")
+    balance = prints.selectExpr("document", "1 AS n_rows").union(winners.selectExpr("document", "-1 AS n_rows"))
+    surplus = balance.groupBy("document").agg(F.sum("n_rows").alias("n_rows")).where("n_rows > 0")
+    rows = pack(documents, document=DOCUMENT_KEY)
+    suspects, cleared = split_likely_matches(rows, materialize(surplus, "simhash-surplus"), ["document"])
     among_repeats = F.row_number().over(Window.partitionBy("document").orderBy("others"))
     # With keys of exactly one type, an inner join reuses the window's partitioning, so the texts are shuffled once.
     distinct = (
-        pack(documents, document=DOCUMENT_KEY)
-        .withColumn("document", F.col("document").cast(winners.schema["document"].dataType))
+        suspects.withColumn("document", F.col("document").cast(winners.schema["document"].dataType))
         .withColumn("others", F.to_json(F.col("row").dropFields("text")))
         .withColumn("repeat", among_repeats)
         .where("repeat = 1")
     )
-    return unpack(distinct.join(winners, "document"))
+    return unpack(cleared).union(unpack(distinct.join(winners, "document")))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

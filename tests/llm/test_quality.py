@@ -10,6 +10,7 @@ from skyledger.llm.quality import MEASURES, assess_quality, common_words, drop_l
 from tests.comparison import assert_same
 from tests.llm.corpus import LANGUAGES, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.llm.duckdb_runner import run_on
+from tests.llm.plans import shuffled_texts
 
 CLEAN = [(n, prose(n, 50 + n * 37 % 500, lang), lang) for n, lang in enumerate(list(LANGUAGES) * 40)]
 JUNK = {
@@ -75,6 +76,12 @@ def test_dropping_keeps_whole_rows(spark):
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_dropping_shuffles_only_the_rejected_texts(spark, no_broadcast):
+    kept = drop_low_quality(documents(spark, CLEAN + JUNK_ROWS))
+    assert len(kept.collect()) == len(CLEAN)
+    assert shuffled_texts(kept) == [len(JUNK_ROWS)]
+
+
 def test_a_very_long_repetitive_text_takes_linear_time(spark):
     half = "array_join(sequence(1, 300000), ' ')"
     table = spark.range(1).selectExpr("id AS doc_id", f"concat({half}, ' ', id, ' ', {half}) AS text", "'en' AS lang")

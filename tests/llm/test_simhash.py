@@ -13,6 +13,7 @@ from skyledger.llm import queries
 from skyledger.llm.components import component_roots, spanning_stars
 from skyledger.llm.simhash import drop_near_duplicates, fingerprint_links, fingerprints, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.plans import shuffled_texts
 
 
 def plain_fingerprint(text):
@@ -85,13 +86,14 @@ def test_groups_of_near_copies_and_odd_rows(spark):
     assert {row.component_size for row in groups if row.fingerprint == 0} == {4}
 
 
-def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, no_broadcast):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_contested_texts(spark, no_broadcast):
     rows = near_copies() + ODD_ROWS + [(907, prose(907, 70), "de", "books")]
     table = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
-    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == len(["texts", "ids"])
-    kept = kept.collect()
+    kept, shuffled = kept.collect(), shuffled_texts(kept)
+    # At most the rows that go are shuffled, and the one of the repeated rows that stays.
+    assert len(shuffled) == 1 and shuffled[0] <= len(rows) - len(kept) + 1
     expected = {(doc_id, value) for doc_id, value, first in plain_groups(rows) if doc_id == first}
     assert sorted(((row.doc_id, plain_fingerprint(row.text)) for row in kept), key=str) == sorted(expected, key=str)
     assert [row.lang for row in kept if row.doc_id == 907] == ["de"]
