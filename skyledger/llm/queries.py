@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import decontamination, language_id, line_dedup, lm_scoring, mixing, quality, sharding, simhash, warc
+from skyledger.llm.chat import format_conversations
 from skyledger.llm.tables import in_fold, read_corpus
 from skyledger.session import scratch_folder
 
@@ -40,6 +41,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in the default template, with the spans of its turns and its loss mask."""
+    return format_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and which, where and how closely."""
     documents, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))

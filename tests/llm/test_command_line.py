@@ -8,3 +8,13 @@ def test_a_named_query_is_written_to_the_output_folder(spark, tmp_path):
     documents(spark, [(1, "one"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
     main(["document_shards", "--data", str(tmp_path), "--output", f"{tmp_path}/listed"])
     assert sorted(spark.read.parquet(f"{tmp_path}/listed").collect()) == [(1, 1, "", 3), (2, 1, "", 0)]
+
+
+def test_conversations_are_written_with_their_loss_masks(spark, tmp_path):
+    # These turns are made up for the test.
+    turns = [(1, 1, "assistant", "Hello"), (1, 0, "user", "Hi")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    table.write.parquet(f"{tmp_path}/conversations.parquet")
+    main(["chat_transcripts", "--data", str(tmp_path), "--output", f"{tmp_path}/chats"])
+    written = spark.read.parquet(f"{tmp_path}/chats").select("formatted", "loss_spans")
+    assert written.collect() == [("<s>[INST]Hi[/INST][REPLY]Hello</s>", [(25, 30)])]
