@@ -1,7 +1,7 @@
-"""Find benchmark items inside documents by the SimHash of item-sized windows.
+"""Find benchmark items inside documents by the SimHash of sliding windows.
 
-1. Each item is fingerprinted in every window of its own size, rounded down to a ladder of sizes so that items of
-   similar length share one pass. A window covers over four fifths of its item.
+1. Each item is fingerprinted in every window of a size that a cut or edited copy must leave unbroken to count as a
+   leak. Sizes are rounded down to a ladder, so that many items share one pass.
 2. A document is fingerprinted in a window of each such size at every word.
 3. Fingerprints are cut into four 16-bit blocks. Two that differ in at most ``radius`` bits have a block that differs in
    at most ``radius // 4``, and the index lists an item's window under all such block values. So every item window
@@ -17,7 +17,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ LEAKS_TYPE = "array<struct<item_id: bigint, first_word: bigint, similarity: doub
 
 # A word weighs its length up to this, because short words are the frequent ones in any language.
 _MAX_WORD_WEIGHT = 7
+# Each window size is this many times the one before, rounded up.
+_LADDER_RATIO = 1.25
 # Windows are fingerprinted this many at a time, which keeps their counters in the processor's cache.
 _WINDOWS_AT_ONCE = 8192
 # However many candidates there are, about this many fingerprints or shingles are compared at a time.
@@ -168,7 +171,7 @@ class BenchmarkIndex:
         order = np.argsort(keys)
         self.shingle_keys, self.shingle_shares = keys[order], (weights / np.bincount(owners, weights)[owners])[order]
 
-        item_sizes = np.array([window_size(length) for length in self.lengths.tolist()])
+        item_sizes = self._window_sizes(words)
         self.windows = {}
         for size in np.unique(item_sizes).tolist():
             item, offset = ranges(np.zeros(len(item_sizes), int), (self.lengths - size + 1) * (item_sizes == size))
@@ -191,6 +194,16 @@ class BenchmarkIndex:
             pa.StructArray.from_arrays(fields, ["item_id", "first_word", "similarity"]),
         )
 
+    def _window_sizes(self, words: HashedWords) -> np.ndarray:
+        """The window size of each item. A shingle that an item repeats may be lost in one place at no cost."""
+        counts = self.lengths - self.rules.shingle_words + 1
+        item, place = ranges(words.bounds[:-1], counts)
+        keys = _item_shingle_keys(item, words.shingles(place, self.rules.shingle_words))
+        entry = np.searchsorted(self.shingle_keys, keys)
+        shares = self.shingle_shares[entry] * (np.bincount(entry)[entry] == 1)
+        size_for = cache(partial(unbroken_window_size, rules=self.rules))
+        return np.array([size_for(tuple(own.tolist())) for own in np.split(shares, bounds_of(counts)[1:-1])])
+
     def _candidates(self, words: HashedWords) -> np.ndarray:
         """The distinct (text, item, word at which the item would start) that matching windows point to."""
         found = [np.zeros((3, 0), np.int64)]
@@ -218,7 +231,30 @@ class BenchmarkIndex:
 def window_size(item_words: int) -> int:
     """The largest size on the ladder 1, 2, 3, 4, 5, 7, 9, 12, 15, 19, ... that fits into the item."""
     size = 1
-    while (larger := math.ceil(size * 1.25)) <= item_words:
+    while (larger := math.ceil(size * _LADDER_RATIO)) <= item_words:
+        size = larger
+    return size
+
+
+def unbroken_window_size(shares: tuple[float, ...], rules: LeakRules) -> int:
+    """The largest ladder size of which a leak keeps a whole window, if the item's shingles weigh ``shares`` in order.
+
+    A copy may be cut, and words replaced, deleted, doubled or inserted. Each such edit breaks it at one or more words,
+    and a break loses the shingles that have its word in their interior. A size is safe if the cheapest way to put a
+    break inside every window loses more weight than a leak may.
+    """
+    width, length = rules.shingle_words, len(shares) + rules.shingle_words - 1
+    before = list(accumulate(shares + (0,) * width, initial=0))
+    size = window_size(width)
+    while width > 2 and (larger := math.ceil(size * _LADDER_RATIO)) <= length:
+        # For each word, the least loss with a break at it and no whole window before it.
+        losses = [0.0]
+        for word in range(1, length):
+            earliest, first_lost = max(word - larger + 2, 0), max(word - width + 2, 0)
+            apart = min(losses[earliest : first_lost + 1]) - before[first_lost]
+            losses.append(before[word] + min(apart, *(losses[last] - before[last] for last in range(first_lost, word))))
+        if round(1 - losses[-1], 9) >= rules.min_similarity:
+            break
         size = larger
     return size
 
