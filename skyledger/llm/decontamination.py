@@ -1,12 +1,13 @@
 """Find benchmark items inside documents by the SimHash of sliding windows.
 
-1. Each item is fingerprinted in every window of a size that a cut or edited copy must leave unbroken to count as a
-   leak. Sizes are rounded down to a ladder, so that many items share one pass.
+1. Each item is fingerprinted in every window of the size of its shingles, rounded down to a ladder of sizes. A leak
+   holds at least one of these shingles, so it has an equal window however the copy was cut or edited.
 2. A document is fingerprinted in a window of each such size at every word.
 3. Fingerprints are cut into four 16-bit blocks. Two that differ in at most ``radius`` bits have a block that differs in
    at most ``radius // 4``, and the index lists an item's window under all such block values. So every item window
    within the radius is found.
-4. The place that a match points to is verified: which share of the item's shingles, by weight, occurs there?
+4. A match is verified: which share of the item's shingles, by weight, occurs in the document? All of it is read, so
+   words that were inserted into a copy hide none of it, however many they are.
 
 The benchmark's index is broadcast, so documents are searched where they lie. A benchmark above a fixed size is taken
 in parts, with one pass over the documents for each.
@@ -17,8 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial, reduce
-from itertools import accumulate
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +38,6 @@ LEAKS_TYPE = "array<struct<item_id: bigint, first_word: bigint, similarity: doub
 
 # A word weighs its length up to this, because short words are the frequent ones in any language.
 _MAX_WORD_WEIGHT = 7
-# Each window size is this many times the one before, rounded up.
-_LADDER_RATIO = 1.25
 # Windows are fingerprinted this many at a time, which keeps their counters in the processor's cache.
 _WINDOWS_AT_ONCE = 8192
 # However many candidates there are, about this many fingerprints or shingles are compared at a time.
@@ -52,7 +50,7 @@ class LeakRules:
 
     Words are runs of letters and digits, with case and Unicode form folded. A shingle of ``shingle_words`` words weighs
     1 over the number of distinct items that have it, so instructions that many items share count for little. Windows
-    within ``radius`` bits are candidates, and those that hold ``min_similarity`` of an item's weight are leaks.
+    within ``radius`` bits are candidates, and leaks if their text holds ``min_similarity`` of the item's weight.
     A broadcast part of the benchmark has at most ``part_words`` words and one item; this does not change the result.
     """
 
@@ -67,8 +65,9 @@ class LeakRules:
 
 
 def mark_contamination(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Add ``leaks``: by ``item_id``, the best ``similarity`` of each item found in ``text`` and its ``first_word``.
+    """Add ``leaks``: by ``item_id``, the ``similarity`` of each item found in ``text`` and its ``first_word``.
 
+    The similarity is that of the whole text, and the place that of the item-sized passage which holds most of the item.
     ``benchmark`` has ``item_id`` and ``text``. An input column called ``leaks`` is replaced; all others are kept.
 
     A null or empty text has no leaks, and each row is judged alone, whatever its id. An item that is null or shorter
@@ -166,12 +165,14 @@ class BenchmarkIndex:
         self.rules, self.item_ids, self.lengths = rules, items["item_id"], np.diff(words.bounds)
 
         shingles, owners = items["shingles"].flatten(), pc.list_parent_indices(items["shingles"]).to_numpy()
-        keys = _item_shingle_keys(owners, shingles.field("shingle").to_numpy().view(np.uint64))
         weights = shingles.field("weight").to_numpy()
+        self.shingles = shingles.field("shingle").to_numpy().view(np.uint64)
+        self.shares, self.bounds = weights / np.bincount(owners, weights)[owners], bounds_of(np.bincount(owners))
+        keys = _shingle_keys(owners, self.shingles)
         order = np.argsort(keys)
-        self.shingle_keys, self.shingle_shares = keys[order], (weights / np.bincount(owners, weights)[owners])[order]
+        self.shingle_keys, self.shingle_shares = keys[order], self.shares[order]
 
-        item_sizes = self._window_sizes(words)
+        item_sizes = np.array([window_size(rules.shingle_words)] * len(self.lengths))
         self.windows = {}
         for size in np.unique(item_sizes).tolist():
             item, offset = ranges(np.zeros(len(item_sizes), int), (self.lengths - size + 1) * (item_sizes == size))
@@ -181,47 +182,53 @@ class BenchmarkIndex:
     def find(self, texts: pa.Array) -> pa.Array:
         """The leaks in each of ``texts``."""
         words = HashedWords.of(texts)
-        text, item, start = candidates = self._candidates(words)
-        similarity = np.zeros(len(text))
-        for block in slices_by_weight(self.lengths[item], _COMPARISONS_AT_ONCE):
-            similarity[block] = self._similarities(words, *candidates[:, block]).round(9)
-        leaks = np.flatnonzero(similarity >= self.rules.min_similarity)
-        leaks = leaks[np.argsort(-similarity[leaks], kind="stable")]
-        best = leaks[np.unique(text[leaks] * len(self.lengths) + item[leaks], return_index=True)[1]]
+        text, item, start, is_inexact = candidates = self._candidates(words)
+        _, firsts, pair = np.unique(text * len(self.lengths) + item, return_index=True, return_inverse=True)
+        similarity = self._text_similarities(words, text[firsts], item[firsts]).round(9)[pair]
+        leaks = np.flatnonzero((similarity >= self.rules.min_similarity) & (is_inexact == 0))
+        fit = np.zeros(len(leaks))
+        for block in slices_by_weight(self.lengths[item[leaks]], _COMPARISONS_AT_ONCE):
+            fit[block] = self._passage_fits(words, *candidates[:3, leaks[block]]).round(9)
+        leaks = leaks[np.argsort(-fit, kind="stable")]
+        best = leaks[np.unique(pair[leaks], return_index=True)[1]]
         fields = self.item_ids.take(item[best]), np.maximum(start - words.bounds[text], 0)[best], similarity[best]
         return pa.ListArray.from_arrays(
             bounds_of(np.bincount(text[best], minlength=len(texts))),
             pa.StructArray.from_arrays(fields, ["item_id", "first_word", "similarity"]),
         )
 
-    def _window_sizes(self, words: HashedWords) -> np.ndarray:
-        """The window size of each item. A shingle that an item repeats may be lost in one place at no cost."""
-        counts = self.lengths - self.rules.shingle_words + 1
-        item, place = ranges(words.bounds[:-1], counts)
-        keys = _item_shingle_keys(item, words.shingles(place, self.rules.shingle_words))
-        entry = np.searchsorted(self.shingle_keys, keys)
-        shares = self.shingle_shares[entry] * (np.bincount(entry)[entry] == 1)
-        size_for = cache(partial(unbroken_window_size, rules=self.rules))
-        return np.array([size_for(tuple(own.tolist())) for own in np.split(shares, bounds_of(counts)[1:-1])])
-
     def _candidates(self, words: HashedWords) -> np.ndarray:
-        """The distinct (text, item, word at which the item would start) that matching windows point to."""
-        found = [np.zeros((3, 0), np.int64)]
+        """The distinct (text, item, word at which the item would start, whether bits differ) of matching windows."""
+        found = [np.zeros((4, 0), np.int64)]
         for size, first, prints in words.window_fingerprints(list(self.windows)):
             index, items, offsets = self.windows[size]
             for window, entry in index.search(prints):
                 text = np.searchsorted(words.bounds, first + window, side="right") - 1
                 is_inside = first + window + size <= words.bounds[text + 1]
-                places = np.stack([text, items[entry], first + window - offsets[entry]])
+                is_inexact = prints[window] != index.fingerprints[entry]
+                places = np.stack([text, items[entry], first + window - offsets[entry], is_inexact])
                 found.append(_distinct_columns(places[:, is_inside]))
         return _distinct_columns(np.concatenate(found, axis=1))
 
-    def _similarities(self, words: HashedWords, text: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
+    def _text_similarities(self, words: HashedWords, text: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """The weight of the item's shingles that occur anywhere in the text, as a share of all."""
+        read, width = np.unique(text), self.rules.shingle_words
+        owner, place = ranges(words.bounds[read], np.maximum(np.diff(words.bounds)[read] - width + 1, 0))
+        held = np.sort(_shingle_keys(read[owner], words.shingles(place, width)))
+        similarity, counts = np.zeros(len(text)), np.diff(self.bounds)[item]
+        for block in slices_by_weight(counts, _COMPARISONS_AT_ONCE):
+            pair, entry = ranges(self.bounds[item[block]], counts[block])
+            keys = _shingle_keys(text[block][pair], self.shingles[entry])
+            is_held = np.searchsorted(held, keys) < np.searchsorted(held, keys, side="right")
+            similarity[block] = np.bincount(pair, self.shares[entry] * is_held)
+        return similarity
+
+    def _passage_fits(self, words: HashedWords, text: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
         """The weight of the item's shingles that occur in the item-sized passage at ``start``, as a share of all."""
         first = np.maximum(start, words.bounds[text])
         stop = np.minimum(start + self.lengths[item], words.bounds[text + 1])
         candidate, place = ranges(first, np.maximum(stop - first - self.rules.shingle_words + 1, 0))
-        keys = _item_shingle_keys(item[candidate], words.shingles(place, self.rules.shingle_words))
+        keys = _shingle_keys(item[candidate], words.shingles(place, self.rules.shingle_words))
         known = len(self.shingle_keys)
         entry = np.searchsorted(self.shingle_keys, keys) % known
         candidate, entry = np.divmod(np.unique((candidate * known + entry)[self.shingle_keys[entry] == keys]), known)
@@ -231,30 +238,7 @@ class BenchmarkIndex:
 def window_size(item_words: int) -> int:
     """The largest size on the ladder 1, 2, 3, 4, 5, 7, 9, 12, 15, 19, ... that fits into the item."""
     size = 1
-    while (larger := math.ceil(size * _LADDER_RATIO)) <= item_words:
-        size = larger
-    return size
-
-
-def unbroken_window_size(shares: tuple[float, ...], rules: LeakRules) -> int:
-    """The largest ladder size of which a leak keeps a whole window, if the item's shingles weigh ``shares`` in order.
-
-    A copy may be cut, and words replaced, deleted, doubled or inserted. Each such edit breaks it at one or more words,
-    and a break loses the shingles that have its word in their interior. A size is safe if the cheapest way to put a
-    break inside every window loses more weight than a leak may.
-    """
-    width, length = rules.shingle_words, len(shares) + rules.shingle_words - 1
-    before = list(accumulate(shares + (0,) * width, initial=0))
-    size = window_size(width)
-    while width > 2 and (larger := math.ceil(size * _LADDER_RATIO)) <= length:
-        # For each word, the least loss with a break at it and no whole window before it.
-        losses = [0.0]
-        for word in range(1, length):
-            earliest, first_lost = max(word - larger + 2, 0), max(word - width + 2, 0)
-            apart = min(losses[earliest : first_lost + 1]) - before[first_lost]
-            losses.append(before[word] + min(apart, *(losses[last] - before[last] for last in range(first_lost, word))))
-        if round(1 - losses[-1], 9) >= rules.min_similarity:
-            break
+    while (larger := math.ceil(size * 1.25)) <= item_words:
         size = larger
     return size
 
@@ -264,8 +248,8 @@ def _distinct_columns(table: np.ndarray) -> np.ndarray:
     return ordered[:, np.diff(ordered, prepend=-1).any(axis=0)]
 
 
-def _item_shingle_keys(items: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    return shingles ^ scramble(items.astype(np.uint64))
+def _shingle_keys(owners: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    return shingles ^ scramble(owners.astype(np.uint64))
 
 
 def _all_shingles(texts: pa.Array, width: int) -> pa.Array:
