@@ -16,6 +16,7 @@ in parts, with one pass over the documents for each.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -38,6 +39,8 @@ LEAKS_TYPE = "array<struct<item_id: bigint, first_word: bigint, similarity: doub
 
 # A word weighs its length up to this, because short words are the frequent ones in any language.
 _MAX_WORD_WEIGHT = 7
+# These are written without spaces, so a run of them is a whole clause rather than a word.
+_IDEOGRAPH = r"\p{Han}"
 # Windows are fingerprinted this many at a time, which keeps their counters in the processor's cache.
 _WINDOWS_AT_ONCE = 8192
 # However many candidates there are, about this many fingerprints or shingles are compared at a time.
@@ -52,15 +55,20 @@ class LeakRules:
     1 over the number of distinct items that have it, so instructions that many items share count for little. Windows
     within ``radius`` bits are candidates, and leaks if their text holds ``min_similarity`` of the item's weight.
     A broadcast part of the benchmark has at most ``part_words`` words and one item; this does not change the result.
+
+    Each Han ideograph is a word of its own. An item with fewer words than a shingle is a single shingle, provided that
+    they have ``short_item_chars`` characters in all.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 7
     part_words: int = 500_000
+    short_item_chars: int = 16
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.part_words) < 1 or not (0 < self.min_similarity <= 1 and 0 <= self.radius < 16):
+        sizes = self.shingle_words, self.part_words, self.short_item_chars
+        if min(sizes) < 1 or not (0 < self.min_similarity <= 1 and 0 <= self.radius < 16):
             raise ValueError("sizes must be positive, min_similarity in (0, 1] and radius between 0 and 15")
 
 
@@ -70,10 +78,11 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, rules: LeakRu
     The similarity is that of the whole text, and the place that of the item-sized passage which holds most of the item.
     ``benchmark`` has ``item_id`` and ``text``. An input column called ``leaks`` is replaced; all others are kept.
 
-    A null or empty text has no leaks, and each row is judged alone, whatever its id. An item that is null or shorter
-    than a shingle cannot be told from ordinary prose and is never found. Repeated benchmark rows count once, items
-    with the same text are all reported, and a null ``item_id`` is reported as null. If an item occurs twice equally
-    well, the earlier place is given. An empty benchmark marks nothing.
+    A null or empty text has no leaks, and each row is judged alone, whatever its id. An item that is null or has too
+    few words and characters for the ``rules`` cannot be told from ordinary prose: it is left out, and a warning counts
+    such items. Repeated benchmark rows count once, items with the same text are all reported, and a null ``item_id`` is
+    reported as null. If an item occurs twice equally well, the earlier place is given. An empty benchmark marks
+    nothing.
     """
     return unpack(_with_leaks(pack(documents, "leaks", document=DOCUMENT_KEY), benchmark, rules), "leaks")
 
@@ -95,18 +104,23 @@ class HashedWords:
     @classmethod
     def of(cls, texts: pa.Array) -> HashedWords:
         """Take ``texts`` apart."""
-        words, bounds = split_words(pa.array(fold(texts, "LMN"), pa.large_string()))
+        folded = pa.array(fold(texts, "LMN"), pa.large_string())
+        words, bounds = split_words(folded)
         encoded = words.dictionary_encode()
+        if pc.any(pc.match_substring_regex(encoded.dictionary, _IDEOGRAPH)).as_py():
+            words, bounds = split_words(pc.replace_substring_regex(folded, _IDEOGRAPH, r" \0 "))
+            encoded = words.dictionary_encode()
         distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxh64_intdigest, distinct), "<u8", len(distinct))
         weights = np.minimum(pc.utf8_length(encoded.dictionary).to_numpy(), _MAX_WORD_WEIGHT).astype(np.uint8)
         return cls(encoded.indices.to_numpy(), bounds, hashes, weights)
 
-    def shingles(self, starts: np.ndarray, width: int) -> np.ndarray:
-        """The hashes of the shingles that begin at these words."""
+    def shingles(self, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+        """The hashes of the shingles that begin at these words and have these numbers of words."""
         combined = np.zeros(len(starts), np.uint64)
-        for offset in range(width):
-            combined = combined * GOLDEN + self.hashes[self.ids[starts + offset]]
+        for offset in range(widths.max(initial=0)):
+            longer = combined * GOLDEN + self.hashes[self.ids.take(starts + offset, mode="clip")]
+            combined = np.where(offset < widths, longer, combined)
         return combined
 
     def window_fingerprints(self, sizes: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -163,6 +177,7 @@ class BenchmarkIndex:
     def __init__(self, items: pa.RecordBatch, rules: LeakRules) -> None:
         words = HashedWords.of(items["text"])
         self.rules, self.item_ids, self.lengths = rules, items["item_id"], np.diff(words.bounds)
+        self.widths = np.minimum(self.lengths, rules.shingle_words)
 
         shingles, owners = items["shingles"].flatten(), pc.list_parent_indices(items["shingles"]).to_numpy()
         weights = shingles.field("weight").to_numpy()
@@ -172,7 +187,7 @@ class BenchmarkIndex:
         order = np.argsort(keys)
         self.shingle_keys, self.shingle_shares = keys[order], self.shares[order]
 
-        item_sizes = np.array([window_size(rules.shingle_words)] * len(self.lengths))
+        item_sizes = np.array([window_size(width) for width in self.widths.tolist()])
         self.windows = {}
         for size in np.unique(item_sizes).tolist():
             item, offset = ranges(np.zeros(len(item_sizes), int), (self.lengths - size + 1) * (item_sizes == size))
@@ -212,9 +227,9 @@ class BenchmarkIndex:
 
     def _text_similarities(self, words: HashedWords, text: np.ndarray, item: np.ndarray) -> np.ndarray:
         """The weight of the item's shingles that occur anywhere in the text, as a share of all."""
-        read, width = np.unique(text), self.rules.shingle_words
+        read, width = _distinct_columns(np.stack([text, self.widths[item]]))
         owner, place = ranges(words.bounds[read], np.maximum(np.diff(words.bounds)[read] - width + 1, 0))
-        held = np.sort(_shingle_keys(read[owner], words.shingles(place, width)))
+        held = np.sort(_shingle_keys(read[owner], words.shingles(place, width[owner])))
         similarity, counts = np.zeros(len(text)), np.diff(self.bounds)[item]
         for block in slices_by_weight(counts, _COMPARISONS_AT_ONCE):
             pair, entry = ranges(self.bounds[item[block]], counts[block])
@@ -227,8 +242,8 @@ class BenchmarkIndex:
         """The weight of the item's shingles that occur in the item-sized passage at ``start``, as a share of all."""
         first = np.maximum(start, words.bounds[text])
         stop = np.minimum(start + self.lengths[item], words.bounds[text + 1])
-        candidate, place = ranges(first, np.maximum(stop - first - self.rules.shingle_words + 1, 0))
-        keys = _shingle_keys(item[candidate], words.shingles(place, self.rules.shingle_words))
+        candidate, place = ranges(first, np.maximum(stop - first - self.widths[item] + 1, 0))
+        keys = _shingle_keys(item[candidate], words.shingles(place, self.widths[item[candidate]]))
         known = len(self.shingle_keys)
         entry = np.searchsorted(self.shingle_keys, keys) % known
         candidate, entry = np.divmod(np.unique((candidate * known + entry)[self.shingle_keys[entry] == keys]), known)
@@ -252,19 +267,25 @@ def _shingle_keys(owners: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return shingles ^ scramble(owners.astype(np.uint64))
 
 
-def _all_shingles(texts: pa.Array, width: int) -> pa.Array:
+def _all_shingles(texts: pa.Array, rules: LeakRules) -> pa.Array:
     words = HashedWords.of(texts)
-    counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
-    hashes = words.shingles(ranges(words.bounds[:-1], counts)[1], width)
+    widths = np.minimum(np.diff(words.bounds), rules.shingle_words)
+    n_chars = np.array([len(text) - text.count(" ") for text in fold(texts, "LMN")])
+    is_searched = (widths == rules.shingle_words) | (n_chars >= rules.short_item_chars)
+    counts = (np.diff(words.bounds) - widths + 1) * is_searched
+    owners, starts = ranges(words.bounds[:-1], counts)
+    hashes = words.shingles(starts, widths[owners])
     return pa.ListArray.from_arrays(bounds_of(counts), hashes.view(np.int64))
 
 
 def _weighted_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The distinct items that have shingles, with ``n_words`` and their ``shingles`` weighted over all items."""
-    shingles = text_function(partial(_all_shingles, width=rules.shingle_words), "array<bigint>")
+    shingles = text_function(partial(_all_shingles, rules=rules), "array<bigint>")
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     hashed = items.withColumn("sequence", shingles("text")).withColumn("wording", F.xxhash64("sequence"))
     items = materialize(hashed, "benchmark-shingles")
+    if left_out := items.where("size(sequence) = 0").count():
+        warnings.warn(f"benchmark items left out as too short to search for: {left_out}", stacklevel=2)
     uses = items.selectExpr("wording", "explode(sequence) AS shingle").distinct()
     weights = uses.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
     weighted = (
