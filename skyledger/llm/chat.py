@@ -48,43 +48,58 @@ def format_conversations(
     loss_roles: Collection[str] = ("assistant",),
     part_turns: int = 128,
     task_parts: int = 256,
+    look_back: int | None = None,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, giving one row per conversation and ``part``.
 
     ``turns`` has each turn's ``span`` and ``text_span`` in ``formatted``, in code points. ``loss_spans`` are the text
     spans of the ``loss_roles``. ``rewritten_at`` is null, or the place of the first turn that changed earlier output;
-    then ``formatted`` is the part's own final rendering, text spans are looked for in that, and ``span`` is null.
+    then ``formatted`` is the final rendering, text spans are looked for in that, and ``span`` is null.
 
-    A conversation is rendered in parts of ``part_turns`` turns, each after the part before it; a shorter one is
-    ``whole`` in one row. So memory is bounded and time is linear, and the parts join up to the full rendering for any
-    template that looks back no further. A conversation with more than ``task_parts`` parts is spread over several
-    tasks, with the same result.
+    ``look_back`` declares that the template only appends, and that what it adds for a turn depends on no more than so
+    many turns before it. This is known of the default template. For any other without it, each conversation is
+    ``whole`` in one row, rendered from its true prefixes in time that is quadratic in its turns.
+
+    With a look-back, a conversation is rendered in parts of ``part_turns`` turns, or of the look-back if that is more,
+    each after the part before it; a shorter one is ``whole``. So memory is bounded and time is linear, and the parts
+    join up to the full rendering. A rewrite in such a part is an error. A conversation with more than ``task_parts``
+    parts is spread over several tasks, with the same result.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and then text, and repeated rows are
     repeated turns. Rows with a null id are one conversation. Other columns are ignored. No rows give no rows.
     """
     if min(part_turns, task_parts) < 1:
         raise ValueError("part_turns and task_parts must be at least 1")
+    if look_back is None and template is chat_template.render:
+        look_back = chat_template.LOOK_BACK
+    in_parts, part_turns = look_back is not None, max(part_turns, look_back or 0)
 
     def parts(key: dict, rows: Iterable[dict]) -> Iterator[dict]:
-        given, history = batched((Turn(row["role"], row["text"]) for row in rows), part_turns), ()
+        in_order = (Turn(row["role"], row["text"]) for row in rows)
+        given, history = batched(in_order, part_turns) if in_parts else iter([tuple(in_order)]), ()
         if key["first_part"]:
             history = next(given)
         for part, turns in enumerate(given, start=key["first_part"]):
             located = locate_turns(template, turns, history)
             learned = [turn["text_span"] for turn in located["turns"] if turn["role"] in loss_roles]
-            whole = part == 0 and len(turns) < part_turns
+            whole = not in_parts or (part == 0 and len(turns) < part_turns)
+            if not whole and located["rewritten_at"] is not None:
+                raise ValueError("the template rewrites history, so it cannot be given a look_back")
             yield {**key, **located, "part": part, "whole": whole, "loss_spans": list(filter(None, learned))}
             history = turns
 
     turns = conversations.selectExpr("CAST(conv_id AS BIGINT)", "turn IS NULL AS unnumbered", "turn", "role", "text")
-    stretches = _in_stretches(turns.fillna("", ["role", "text"]), part_turns, task_parts)
+    turns = turns.fillna("", ["role", "text"])
+    stretches = _in_stretches(turns, part_turns, task_parts) if in_parts else turns.withColumn("first_part", F.lit(0))
     key = ["conv_id", "first_part"]
     return map_groups(stretches.repartition(*key).sortWithinPartitions(*key, *_ORDER), key, parts, FORMATTED_SCHEMA)
 
 
 def locate_turns(template: Template, turns: Sequence[Turn], history: Sequence[Turn] = ()) -> dict:
-    """What ``turns`` add to the rendering of ``history``: the ``formatted`` text, ``turns`` and ``rewritten_at``."""
+    """What ``turns`` add to the rendering of ``history``: the ``formatted`` text, ``turns`` and ``rewritten_at``.
+
+    After a rewrite there is no such addition, and all three are those of the history and the turns together.
+    """
     prefix, located = list(history), []
     previous = template(prefix) if prefix else ""
     origin = len(previous)
@@ -92,7 +107,7 @@ def locate_turns(template: Template, turns: Sequence[Turn], history: Sequence[Tu
         prefix.append(turn)
         current = template(prefix)
         if not current.startswith(previous):
-            return {**_locate_in_final_text(template, list(turns)), "rewritten_at": place}
+            return {**_locate_in_final_text(template, [*history, *turns]), "rewritten_at": len(history) + place}
         span = {"start": len(previous) - origin, "stop": len(current) - origin}
         text_span = _text_span(template, prefix, len(prefix) - 1, current, origin)
         located.append({"role": turn.role, "span": span, "text_span": text_span})

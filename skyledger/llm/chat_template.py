@@ -21,6 +21,9 @@ MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistan
 ROLE_START, ROLE_END, TURN_END = "[ROLE]", "[/ROLE]", "[/TURN]"
 CONTROL_STRINGS = (BEGIN, *(mark for pair in MARKS.values() for mark in pair), ROLE_START, ROLE_END, TURN_END)
 
+# What a turn adds to the text depends only on whether another comes before it.
+LOOK_BACK = 1
+
 # The backslashes, if any, between the first character of a control string and its rest.
 _INSIDE_CONTROL = re.compile(
     "|".join(rf"{re.escape(control[0])}\\*(?={re.escape(control[1:])})" for control in CONTROL_STRINGS)

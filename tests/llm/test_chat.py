@@ -5,6 +5,7 @@ import hashlib
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from skyledger.llm.chat import format_conversations, locate_turns
 from skyledger.llm.chat_digests import digest_conversations
@@ -72,6 +73,29 @@ def test_templates_that_rewrite_history_are_detected_and_their_texts_found(templ
     assert cut(located, "text_span") == ["Be brief.", "a", answer or CHAT[2].text, " b "]
 
 
+def numbers_its_turns(turns):
+    return "".join(f"{n}: {turn.text};" for n, turn in enumerate(turns))
+
+
+@pytest.mark.parametrize(("template", "place"), [(numbers_its_turns, None), (ends_with_a_footer, 1)])
+def test_a_template_without_a_look_back_sees_all_of_a_long_conversation(spark, template, place):
+    table = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(CHAT * 75)], SCHEMA)
+    rows = format_conversations(table, template, task_parts=1).collect()
+    assert [(row.whole, row.formatted, row.rewritten_at) for row in rows] == [(True, template(CHAT * 75), place)]
+    assert cut(rows[0], "text_span") == [turn.text for turn in CHAT * 75]
+
+
+def test_parts_are_as_long_as_the_declared_look_back_and_allow_no_rewrite(spark):
+    def template(turns):
+        return "".join(f"{turns[max(n - 6, 0)].role}>{turn.text};" for n, turn in enumerate(turns))
+
+    table = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(CHAT * 5)], SCHEMA)
+    parts = sorted(format_conversations(table, template, part_turns=2, look_back=6).collect())
+    assert len(parts) == 4 and "".join(row.formatted for row in parts) == template(CHAT * 5)
+    with pytest.raises(PythonException, match="rewrites history"):
+        format_conversations(table, ends_with_a_footer, part_turns=2, look_back=1).collect()
+
+
 def test_odd_rows_by_hand(spark):
     rows = [
         (1, None, "assistant", "last"),
