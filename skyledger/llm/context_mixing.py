@@ -8,19 +8,24 @@ mix. Weights and map are learned online, by predicting and then stepping along t
 A *gram* is a byte with its longest context. The training texts are reduced to the counts of their distinct grams, from
 which everything else follows, so the model depends on all texts but not on their order or partitioning. Scoring does
 not change the model: a text's score does not depend on its neighbours, and held-out texts are never learned from.
+
+The table of slots is sized to the training texts, up to a bound on what is broadcast. Beyond that it holds only the
+short orders. The long ones are then counted exactly, in shards of the grams whose contexts end alike, so the model
+grows with the corpus. The costs of the most frequent grams are broadcast, and all other grams get theirs by a join.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import GOLDEN, blocks, bounds_of, scramble
@@ -37,6 +42,10 @@ _COUNT_LEVELS = 12
 # The probability map has a knot at every whole log odds from -_MAX_LOGIT to _MAX_LOGIT.
 _MAX_LOGIT = 12
 _KNOTS = 2 * _MAX_LOGIT + 2
+# A table that is sized to the texts has at least this many slots for each context.
+_SLOTS_PER_CONTEXT = 4
+# Orders from this one on are long: the last bytes of their contexts, this many, choose a shard.
+_LONG_ORDER = 3
 # The table is summed in this many slices.
 _TABLE_SLICES = 64
 # A learner sees about this many distinct grams, this many in a step.
@@ -47,35 +56,57 @@ _GRAMS_PER_LOOKUP, _CACHE_BITS = 2**18, 21
 
 @dataclass(frozen=True)
 class MixerSettings:
-    """The ascending context ``orders`` in bytes, which share ``2 ** table_bits`` slots of 8 bytes."""
+    """The ascending context ``orders`` in bytes, and the size of their table, whose slots take 8 bytes.
+
+    The table is sized to the texts, up to ``2 ** broadcast_bits`` slots; if that is too few, as many bytes again may be
+    broadcast for the costs of frequent grams. With ``table_bits``, all orders share ``2 ** table_bits`` slots instead.
+    """
 
     orders: tuple[int, ...] = (0, 1, 2, 3, 4, 5)
-    table_bits: int = 22
+    table_bits: int | None = None
     learning_rate: float = 0.1
+    broadcast_bits: int = 22
 
     def __post_init__(self) -> None:
         ascending = list(self.orders) == sorted(set(self.orders) & set(range(8)))
-        if not (self.orders and ascending and 8 <= self.table_bits <= 27):
-            raise ValueError("orders must ascend within 0 to 7, and table_bits be between 8 and 27")
+        sizes = {self.table_bits, self.broadcast_bits} - {None}
+        if not (self.orders and ascending and all(8 <= bits <= 27 for bits in sizes)):
+            raise ValueError("orders must ascend within 0 to 7, and table_bits and broadcast_bits be between 8 and 27")
 
 
 @dataclass(frozen=True)
 class Bits:
-    """The bits of some grams: each one's ``value``, its byte so far as a ``node``, and its ``slots`` by order."""
+    """The bits of some grams: each one's ``value``, its byte so far as a ``node``, its ``hashes`` and ``slots``."""
 
     value: np.ndarray
     node: np.ndarray
+    hashes: np.ndarray
     slots: np.ndarray
 
     @classmethod
     def of(cls, grams: np.ndarray, settings: MixerSettings) -> Bits:
-        """Eight bits for each gram, the highest first."""
+        """Eight bits for each gram, the highest first, with a row of hashes and of slots for each order."""
         marked = (grams & 255 | 256).astype(np.intp)[:, None] >> np.arange(7, -1, -1)
         node = marked >> 1
         contexts = np.stack([scramble((grams >> 8 & 256**order - 1) * 8 + order) for order in settings.orders])
         hashes = (contexts[:, :, None] ^ scramble(np.arange(256, dtype=np.uint64))[node]) * GOLDEN
-        slots = (hashes >> 64 - settings.table_bits).view(np.int64)
-        return cls((marked & 1).ravel(), node.ravel(), slots.reshape(len(contexts), -1))
+        hashes = hashes.reshape(len(contexts), -1)
+        return cls((marked & 1).ravel(), node.ravel(), hashes, (hashes >> 64 - settings.table_bits).view(np.int64))
+
+
+class Shard:
+    """The zeros and ones after each long context of some grams. Contexts are told apart by their whole hash."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, settings: MixerSettings) -> None:
+        self.orders = tuple(order for order in settings.orders if order >= _LONG_ORDER)
+        bits = Bits.of(grams, replace(settings, orders=self.orders))
+        self.hashes, slots = np.unique(bits.hashes.ravel(), return_inverse=True)
+        cells, weights = 2 * slots + np.tile(bits.value, len(self.orders)), np.tile(counts.repeat(8), len(self.orders))
+        self.table = np.bincount(cells, weights, 2 * len(self.hashes)).astype(np.float32).reshape(-1, 2)
+
+    def counts(self, bits: Bits) -> np.ndarray:
+        """The counts by long order, for the bits of any of the shard's own grams."""
+        return self.table.take(np.searchsorted(self.hashes, bits.hashes[-len(self.orders) :]), axis=0)
 
 
 class Mixer:
@@ -90,13 +121,13 @@ class Mixer:
         self.weights = self.parameters[: inputs * gates].reshape(inputs, gates)
         self.corrections = self.parameters[inputs * gates :]
 
-    def costs(self, table: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """The bits needed to code the last byte of each gram."""
+    def costs(self, table: np.ndarray, grams: np.ndarray, shard: Shard | None = None) -> np.ndarray:
+        """The bits needed to code the last byte of each gram. A ``shard`` gives the counts of the long orders."""
         bits = Bits.of(grams, self.settings)
-        refined = self._refine(bits, self._mix(table, bits, own=0)[2])[2].astype(float)
+        refined = self._refine(bits, self._mix(table, bits, shard, own=0)[2])[2].astype(float)
         return np.log2(1 + np.exp(np.where(bits.value, -refined, refined))).reshape(-1, 8).sum(axis=1)
 
-    def learn(self, table: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
+    def learn(self, table: np.ndarray, grams: np.ndarray, counts: np.ndarray, shard: Shard | None = None) -> None:
         """One online pass with AdaGrad steps, in which a gram weighs its count.
 
         The occurrence that is being predicted is taken out of the table's counts, as it would be for a new text.
@@ -104,7 +135,7 @@ class Mixer:
         squares = np.full(len(self.parameters), 1.0)
         for step in blocks(len(grams), _GRAMS_PER_STEP):
             bits, weight = Bits.of(grams[step], self.settings), np.repeat(counts[step], 8)
-            inputs, gate, mixed = self._mix(table, bits, own=1)
+            inputs, gate, mixed = self._mix(table, bits, shard, own=1)
             knot, fraction, refined = self._refine(bits, mixed)
             mixed_error, refined_error = (weight * (bits.value - 1 / (1 + np.exp(-x))) for x in (mixed, refined))
             by_gate = [np.bincount(gate, mixed_error * row, self.weights.shape[1]) for row in inputs]
@@ -114,9 +145,11 @@ class Mixer:
             squares += gradient * gradient
             self.parameters += self.settings.learning_rate * gradient / np.sqrt(squares)
 
-    def _mix(self, table: np.ndarray, bits: Bits, own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _mix(self, table: np.ndarray, bits: Bits, shard: Shard | None, own: int) -> tuple[np.ndarray, ...]:
         """The predictors' log odds, the gate, and the mixed log odds of a 1."""
         counts = table.take(bits.slots, axis=0)
+        if shard:
+            counts[-len(shard.orders) :] = shard.counts(bits)
         if own:
             counts = np.maximum(counts - np.eye(2, dtype=np.float32)[bits.value], 0)
         # A context cannot occur more often than its shorter ending, so any excess is a collision.
@@ -139,14 +172,47 @@ class Mixer:
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """A trained model: the broadcast ``table`` of counts, whose size the settings fix, and the ``mixer``."""
+    """A trained model: the broadcast ``table`` of counts, the ``mixer`` and the ``count`` of all training ``grams``.
+
+    If the table lacks the long orders, ``frequent`` has the most frequent grams, sorted, and their costs.
+    """
 
     table: Broadcast
     mixer: Mixer
+    grams: DataFrame
+    frequent: Broadcast | None = None
 
-    def code_length(self, text: Column | str) -> Column:
-        """A struct of the text's ``total_bits`` and ``n_bytes``, both for its words, single spaces and one end byte."""
-        return text_function(_Scorer(self).code_lengths, "struct<total_bits: double, n_bytes: bigint>")(text)
+    def known_code_length(self, text: Column | str) -> Column:
+        """A struct of the text's ``n_bytes``, its ``rare_grams`` and the ``known_bits`` that all its other grams cost.
+
+        What is coded is its words, single spaces and one end byte.
+        """
+        result_type = "struct<known_bits: double, n_bytes: bigint, rare_grams: array<bigint>>"
+        return text_function(_Scorer(self).code_lengths, result_type)(text)
+
+    def with_total_bits(self, coded: DataFrame, key: str) -> DataFrame:
+        """Add ``total_bits`` to a stored table that has a unique ``key`` and the fields of a known code length."""
+        if not self.frequent:
+            return coded.withColumn("total_bits", F.col("known_bits"))
+        uses = coded.select(key, F.explode("rare_grams").alias("gram"))
+        costs = materialize(self.gram_costs(uses.select("gram").distinct()), "gram-costs")
+        sums = uses.join(costs, "gram").groupBy(key).agg(F.sum("cost").alias("rare_bits"))
+        return coded.join(sums, key, "left").withColumn("total_bits", F.expr("known_bits + coalesce(rare_bits, 0)"))
+
+    def gram_costs(self, asked: DataFrame) -> DataFrame:
+        """The ``cost`` of each distinct ``gram``, worked out beside the training grams that share its long contexts."""
+        table, mixer = self.table, self.mixer
+
+        def code(share: pa.Table) -> pa.Table:
+            grams, counts = share["gram"].to_numpy().view(np.uint64), share["count"].to_numpy()
+            shard, wanted = Shard(grams, counts, mixer.settings), grams[counts == 0]
+            costs = np.zeros(len(wanted))
+            for block in blocks(len(wanted), 4 * _GRAMS_PER_STEP):
+                costs[block] = mixer.costs(table.value, wanted[block], shard)
+            return pa.table({"gram": wanted.view(np.int64), "cost": costs})
+
+        both = self.grams.union(materialize(asked.selectExpr("gram", "0L AS count"), "asked-grams"))
+        return _in_shares(both, _ending(_LONG_ORDER)).applyInArrow(code, "gram BIGINT, cost DOUBLE")
 
 
 def train_context_mixer(texts: DataFrame, settings: MixerSettings = MixerSettings()) -> ContextMixingModel:
@@ -165,23 +231,26 @@ def train_context_mixer(texts: DataFrame, settings: MixerSettings = MixerSetting
 
     partial_counts = texts.select("text").mapInArrow(count, "gram BIGINT, count BIGINT")
     grams = materialize(partial_counts.groupBy("gram").agg(F.sum("count").alias("count")), "byte-grams")
-    table = texts.sparkSession.sparkContext.broadcast(_count_table(grams, settings))
+    is_sharded = False
+    if settings.table_bits is None:
+        needed = _needed_table_bits(grams, settings.orders)
+        is_sharded = needed > settings.broadcast_bits and settings.orders[-1] >= _LONG_ORDER
+        settings = replace(settings, table_bits=min(needed, settings.broadcast_bits))
+    n_orders = sum(order < _LONG_ORDER or not is_sharded for order in settings.orders)
+    broadcast = texts.sparkSession.sparkContext.broadcast
+    table = broadcast(_count_table(grams, settings, n_orders))
 
     def learn(share: pa.Table) -> pa.Table:
         mixer, own = Mixer(settings), share["gram"].to_numpy().view(np.uint64)
-        order = np.argsort(scramble(own))
-        mixer.learn(table.value, own[order], share["count"].to_numpy()[order])
+        order, counts = np.argsort(scramble(own)), share["count"].to_numpy()
+        mixer.learn(table.value, own[order], counts[order], Shard(own, counts, settings) if is_sharded else None)
         return pa.table({"place": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 
-    learners = max(math.ceil(grams.count() / _GRAMS_PER_LEARNER), 1)
-    learned = (
-        grams.withColumn("learner", F.pmod(F.xxhash64("gram"), F.lit(learners)))
-        .repartition(shuffle_width(grams), "learner")
-        .groupBy("learner")
-        .applyInArrow(learn, "place BIGINT, value FLOAT")
-    )
+    shares = _in_shares(grams, _ending(_LONG_ORDER) if is_sharded else F.col("gram"))
+    learned = shares.applyInArrow(learn, "place BIGINT, value FLOAT")
     means = learned.groupBy("place").agg(F.avg("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
-    return ContextMixingModel(table, Mixer(settings, means if len(means) else None))
+    model = ContextMixingModel(table, Mixer(settings, means if len(means) else None), grams)
+    return replace(model, frequent=broadcast(_frequent_costs(model))) if is_sharded else model
 
 
 def framed_bytes(texts: pa.Array, settings: MixerSettings) -> tuple[bytes, np.ndarray]:
@@ -203,20 +272,27 @@ class _Scorer:
     """Codes texts within one task. Most grams recur, so their costs are kept in a cache of fixed size."""
 
     def __init__(self, model: ContextMixingModel) -> None:
-        self.table, self.mixer, self.cache = model.table, model.mixer, None
+        self.table, self.mixer, self.frequent, self.cache = model.table, model.mixer, model.frequent, None
 
     def code_lengths(self, texts: pa.Array) -> pa.Array:
         settings = self.mixer.settings
         framed, bounds = framed_bytes(texts, settings)
-        total_bits = np.zeros(len(texts))
+        known_bits, n_rare, rare = np.zeros(len(texts)), np.zeros(len(texts), np.int64), [np.zeros(0, np.uint64)]
         for block, grams in gram_blocks(framed, settings, _GRAMS_PER_LOOKUP):
             inner_bounds = bounds.clip(block.start, block.stop) - block.start
             is_inside = np.diff(inner_bounds) > 0
-            total_bits[is_inside] += np.add.reduceat(self._costs(grams), inner_bounds[:-1][is_inside])
+            costs = self._costs(grams)
+            unknown = np.flatnonzero(np.isnan(costs))
+            costs[unknown] = 0
+            known_bits[is_inside] += np.add.reduceat(costs, inner_bounds[:-1][is_inside])
+            n_rare += np.diff(np.searchsorted(unknown, inner_bounds))
+            rare.append(grams[unknown])
         n_bytes = np.diff(bounds) - settings.orders[-1]
-        return pa.StructArray.from_arrays([total_bits, n_bytes], ["total_bits", "n_bytes"])
+        rare_grams = pa.ListArray.from_arrays(bounds_of(n_rare), np.concatenate(rare).view(np.int64))
+        return pa.StructArray.from_arrays([known_bits, n_bytes, rare_grams], ["known_bits", "n_bytes", "rare_grams"])
 
     def _costs(self, grams: np.ndarray) -> np.ndarray:
+        """The cost of each gram, or NaN if it is left to the join."""
         if self.cache is None:
             self.cache = np.array([(ord(_BEFORE), 0)], [("gram", np.uint64), ("cost", float)]).repeat(2**_CACHE_BITS)
         places = (grams * GOLDEN >> 64 - _CACHE_BITS).view(np.int64)
@@ -225,20 +301,67 @@ class _Scorer:
         new, inverse = np.unique(grams[missed], return_inverse=True)
         costs = np.zeros(len(new))
         for block in blocks(len(new), 4 * _GRAMS_PER_STEP):
-            costs[block] = self.mixer.costs(self.table.value, new[block]) * _is_coded(new[block])
+            costs[block] = np.where(_is_coded(new[block]), self._uncached_costs(new[block]), 0)
         found["gram"][missed], found["cost"][missed] = new[inverse], costs[inverse]
         self.cache[places[missed]] = found[missed]
         return found["cost"]
 
+    def _uncached_costs(self, grams: np.ndarray) -> np.ndarray:
+        if not self.frequent:
+            return self.mixer.costs(self.table.value, grams)
+        known, known_costs = self.frequent.value
+        places, costs = np.searchsorted(known, grams), np.full(len(grams), np.nan)
+        is_known = places < np.searchsorted(known, grams, side="right")
+        costs[is_known] = known_costs[places[is_known]]
+        return costs
+
 
 def _is_coded(grams: np.ndarray) -> np.ndarray:
     return grams & 255 != ord(_BEFORE)
 
 
-def _count_table(grams: DataFrame, settings: MixerSettings) -> np.ndarray:
-    """The zeros and ones of every slot. Tasks send only the cells that they touch, packed by slice of the table."""
+def _ending(order: int) -> Column:
+    return F.expr(f"gram & {256 ** (order + 1) - 256}")
+
+
+def _shortened(order: int) -> Column:
+    return F.expr(f"gram & shiftrightunsigned(-1L, {8 * (7 - order)})")
+
+
+def _in_shares(grams: DataFrame, key: Column) -> GroupedData:
+    """Deal the grams by a hash of ``key`` into groups of about ``_GRAMS_PER_LEARNER``."""
+    n_shares = max(math.ceil(grams.count() / _GRAMS_PER_LEARNER), 1)
+    dealt = grams.withColumn("share", F.pmod(F.xxhash64(key), F.lit(n_shares)))
+    return dealt.repartition(shuffle_width(grams), "share").groupBy("share")
+
+
+def _needed_table_bits(grams: DataFrame, orders: tuple[int, ...]) -> int:
+    """The table size with room for all orders. Each distinct byte in a context adds at most eight contexts of bits."""
+    distinct = sum(grams.agg(*(F.approx_count_distinct(_shortened(order)) for order in orders)).first())
+    return max((8 * distinct * _SLOTS_PER_CONTEXT).bit_length(), 8)
+
+
+def _frequent_costs(model: ContextMixingModel) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted grams whose count is above the lowest power of two that lets them be broadcast, and their costs."""
+    level, limit = F.length(F.bin("count")), 2**model.mixer.settings.broadcast_bits // 2
+    levels = sorted(model.grams.groupBy(level.alias("level")).count().collect(), reverse=True)
+    sizes = accumulate(row["count"] for row in levels)
+    lowest = min((row.level for row, size in zip(levels, sizes) if size <= limit), default=65)
+    costs = model.gram_costs(model.grams.where(level >= lowest)).toArrow()
+    grams = costs["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], costs["cost"].to_numpy()[order]
+
+
+def _count_table(grams: DataFrame, settings: MixerSettings, n_orders: int) -> np.ndarray:
+    """The zeros and ones of the first orders in every slot. Tasks send only the cells they touch, packed by slice."""
     table = np.zeros((_TABLE_SLICES, 2 * 2**settings.table_bits // _TABLE_SLICES), np.float32)
     slice_cells = table.shape[1]
+    if not n_orders:
+        return table.reshape(-1, 2)
+    if n_orders < len(settings.orders):
+        settings = replace(settings, orders=settings.orders[:n_orders])
+        grams = grams.groupBy(_shortened(settings.orders[-1]).alias("gram")).agg(F.sum("count").alias("count"))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,7 +379,7 @@ def _count_table(grams: DataFrame, settings: MixerSettings) -> np.ndarray:
         yield pa.record_batch({"slice": [key[0].as_py()], "sums": [total.astype(np.float32).tobytes()]})
 
     # Grams that end their contexts alike share most slots, so bringing them together shrinks what is sent.
-    endings = [F.expr(f"gram & {256 ** (order + 1) - 256}") for order in (2, 3, 4, 5)]
+    endings = [_ending(order) for order in (2, 3, 4, 5)]
     neighbours = grams.repartition(shuffle_width(grams), endings[1]).sortWithinPartitions(*endings)
     cells = neighbours.mapInArrow(scatter, "slice BIGINT, cells ARRAY<INT>, sums ARRAY<DOUBLE>")
     for number, sums in cells.groupBy("slice").applyInArrow(gather, "slice BIGINT, sums BINARY").collect():

@@ -69,7 +69,7 @@ def score_texts(documents: DataFrame, scorer: TextScorer) -> DataFrame:
     vocabulary = scorer.vocabulary
     look_up = partial(_frequent_token_sums, frequent=vocabulary.frequent)
     sums = shared_text_function(documents.sparkSession, look_up, _SUMS_TYPE)("text")
-    scored = documents.select("doc_id", sums.alias("sums"), scorer.mixing.code_length("text").alias("code"))
+    scored = documents.select("doc_id", sums.alias("sums"), scorer.mixing.known_code_length("text").alias("code"))
     # Row numbers can differ when a task is run again, so they are stored before they are used.
     scored = scored.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "sums.*", "code.*")
     scored = materialize(scored, "text-scores")
@@ -81,7 +81,7 @@ def score_texts(documents: DataFrame, scorer: TextScorer) -> DataFrame:
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("rare_gain"))
     )
     log_unknown = math.log10(SMOOTHING / (vocabulary.n_tokens + SMOOTHING * (vocabulary.n_distinct + 1)))
-    return scored.join(rare_sums, "row_no", "left").selectExpr(
+    return scorer.mixing.with_total_bits(scored, "row_no").join(rare_sums, "row_no", "left").selectExpr(
         "doc_id",
         "n_tokens",
         "n_known + coalesce(rare_known, 0) AS n_known",

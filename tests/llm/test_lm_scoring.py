@@ -77,6 +77,20 @@ def test_the_table_counts_every_training_bit_in_any_layout(spark):
     assert np.array_equal(one.mixer.parameters, other.mixer.parameters)
 
 
+def test_contexts_beyond_the_broadcast_bound_keep_their_own_counts(spark, monkeypatch):
+    monkeypatch.setattr("skyledger.llm.context_mixing._GRAMS_PER_LEARNER", 8000)
+    scorer = train_scorer(documents(spark, TRAINING), MixerSettings(orders=(0, 3, 5), broadcast_bits=14))
+    assert 0 < len(scorer.mixing.frequent.value[0]) <= 2**13 < scorer.mixing.grams.count()
+    roomy = Mixer(MixerSettings(orders=(0, 3, 5), table_bits=26), scorer.mixing.mixer.parameters)
+    bits = Bits.of(np.concatenate([plain_grams(row[1], 5) for row in TRAINING]), roomy.settings)
+    table = np.zeros((2**26, 2), np.float32)
+    np.add.at(table, (bits.slots, bits.value), 1)
+    texts = [None, prose(4242, 300), prose(4242, 300, "fr"), "unseen " * 40_000, prose(3, 200)]
+    scored = sorted(score_texts(documents(spark, enumerate(texts)), scorer).collect())
+    expected = [roomy.costs(table, plain_grams(text, 5)).sum() for text in texts]
+    assert [row.total_bits for row in scored] == pytest.approx(expected, rel=5e-3)
+
+
 def test_the_learned_mix_beats_equal_weights_and_every_single_order(scorer):
     learned, table = scorer.mixing.mixer, scorer.mixing.table.value
     grams = plain_grams(prose(4242, 3000), learned.settings.orders[-1])
