@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import decontamination, language_id, line_dedup, lm_scoring, mixing, quality, sharding, simhash, warc
 from skyledger.llm.chat import format_conversations
+from skyledger.llm.filter_audit import audit_filters
+from skyledger.llm.resampling import resample
 from skyledger.llm.tables import in_fold, read_corpus
+from skyledger.llm.winnowing import fingerprint_documents
 from skyledger.session import scratch_folder
 
 
@@ -86,3 +89,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's winnowing fingerprint: the chosen hashes of its five-word grams, with their positions."""
+    return fingerprint_documents(read_corpus(spark, data_dir, "documents")).select("doc_id", "marks")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is among the tenth that is drawn."""
+    return resample(*(read_corpus(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each language at every step of all their orders."""
+    return audit_filters(*(read_corpus(spark, data_dir, name) for name in ("documents", "labels")))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, chain, groupby, starmap
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.operators.frames import aliased
@@ -24,7 +24,7 @@ def pack(frame: DataFrame, *replaced: str, **expressions: str) -> DataFrame:
     return frame.selectExpr(f"struct({fields}) AS row", *aliased(expressions))
 
 
-def unpack(frame: DataFrame, *added: str) -> DataFrame:
+def unpack(frame: DataFrame, *added: Column | str) -> DataFrame:
     """The columns that :func:`pack` put into ``row``, followed by ``added``."""
     return frame.select("row.*", *added)
 
