@@ -1,13 +1,12 @@
 """Find benchmark items inside documents by the SimHash of sliding windows.
 
-1. Each item is fingerprinted in every window of the size of its shingles, rounded down to a ladder of sizes. A leak
-   holds at least one of these shingles, so it has an equal window however the copy was cut or edited.
+1. Each item is fingerprinted in a few windows whose sizes follow its length, rounded down to a ladder of sizes: the
+   whole item, and overlapping parts of about half of it, which find copies that were cut or edited.
 2. A document is fingerprinted in a window of each such size at every word.
 3. Fingerprints are cut into four 16-bit blocks. Two that differ in at most ``radius`` bits have a block that differs in
    at most ``radius // 4``, and the index lists an item's window under all such block values. So every item window
    within the radius is found.
-4. A match is verified: which share of the item's shingles, by weight, occurs in the document? All of it is read, so
-   words that were inserted into a copy hide none of it, however many they are.
+4. A match is verified: which share of the item's shingles, by weight, occurs in the passage around it?
 
 The benchmark's index is broadcast, so documents are searched where they lie. A benchmark above a fixed size is taken
 in parts, with one pass over the documents for each.
@@ -53,7 +52,8 @@ class LeakRules:
 
     Words are runs of letters and digits, with case and Unicode form folded. A shingle of ``shingle_words`` words weighs
     1 over the number of distinct items that have it, so instructions that many items share count for little. Windows
-    within ``radius`` bits are candidates, and leaks if their text holds ``min_similarity`` of the item's weight.
+    within ``radius`` bits are candidates. One is a leak if ``min_similarity`` of the item's weight lies within
+    ``reach`` words of the place that it gives the item, so a copy may be interrupted by about a page of other text.
     A broadcast part of the benchmark has at most ``part_words`` words and one item; this does not change the result.
 
     Each Han ideograph is a word of its own. An item with fewer words than a shingle is a single shingle, provided that
@@ -63,11 +63,12 @@ class LeakRules:
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 7
+    reach: int = 750
     part_words: int = 500_000
     short_item_chars: int = 16
 
     def __post_init__(self) -> None:
-        sizes = self.shingle_words, self.part_words, self.short_item_chars
+        sizes = self.shingle_words, self.reach, self.part_words, self.short_item_chars
         if min(sizes) < 1 or not (0 < self.min_similarity <= 1 and 0 <= self.radius < 16):
             raise ValueError("sizes must be positive, min_similarity in (0, 1] and radius between 0 and 15")
 
@@ -75,14 +76,14 @@ class LeakRules:
 def mark_contamination(documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add ``leaks``: by ``item_id``, the ``similarity`` of each item found in ``text`` and its ``first_word``.
 
-    The similarity is that of the whole text, and the place that of the item-sized passage which holds most of the item.
+    The place is that of the item-sized passage which holds most of the item, and the similarity that around it.
     ``benchmark`` has ``item_id`` and ``text``. An input column called ``leaks`` is replaced; all others are kept.
 
     A null or empty text has no leaks, and each row is judged alone, whatever its id. An item that is null or has too
     few words and characters for the ``rules`` cannot be told from ordinary prose: it is left out, and a warning counts
     such items. Repeated benchmark rows count once, items with the same text are all reported, and a null ``item_id`` is
     reported as null. If an item occurs twice equally well, the earlier place is given. An empty benchmark marks
-    nothing.
+    nothing. A very long text is searched whole, in one task's memory.
     """
     return unpack(_with_leaks(pack(documents, "leaks", document=DOCUMENT_KEY), benchmark, rules), "leaks")
 
@@ -181,73 +182,81 @@ class BenchmarkIndex:
 
         shingles, owners = items["shingles"].flatten(), pc.list_parent_indices(items["shingles"]).to_numpy()
         weights = shingles.field("weight").to_numpy()
-        self.shingles = shingles.field("shingle").to_numpy().view(np.uint64)
-        self.shares, self.bounds = weights / np.bincount(owners, weights)[owners], bounds_of(np.bincount(owners))
-        keys = _shingle_keys(owners, self.shingles)
+        keys = _shingle_keys(owners, shingles.field("shingle").to_numpy().view(np.uint64))
         order = np.argsort(keys)
-        self.shingle_keys, self.shingle_shares = keys[order], self.shares[order]
+        self.shingle_keys, self.shingle_shares = keys[order], (weights / np.bincount(owners, weights)[owners])[order]
 
-        item_sizes = np.array([window_size(width) for width in self.widths.tolist()])
+        lengths = enumerate(self.lengths.tolist())
+        windows = np.array([(item, *window) for item, length in lengths for window in item_windows(length, rules)])
         self.windows = {}
-        for size in np.unique(item_sizes).tolist():
-            item, offset = ranges(np.zeros(len(item_sizes), int), (self.lengths - size + 1) * (item_sizes == size))
+        for size in np.unique(windows[:, 1]).tolist():
+            item, _, offset = windows[windows[:, 1] == size].T
             prints = np.concatenate([block for _, _, block in words.window_fingerprints([size])])
             self.windows[size] = HammingIndex(prints[words.bounds[item] + offset], rules.radius), item, offset
 
     def find(self, texts: pa.Array) -> pa.Array:
         """The leaks in each of ``texts``."""
         words = HashedWords.of(texts)
-        text, item, start, is_inexact = candidates = self._candidates(words)
-        _, firsts, pair = np.unique(text * len(self.lengths) + item, return_index=True, return_inverse=True)
-        similarity = self._text_similarities(words, text[firsts], item[firsts]).round(9)[pair]
-        leaks = np.flatnonzero((similarity >= self.rules.min_similarity) & (is_inexact == 0))
-        fit = np.zeros(len(leaks))
-        for block in slices_by_weight(self.lengths[item[leaks]], _COMPARISONS_AT_ONCE):
-            fit[block] = self._passage_fits(words, *candidates[:3, leaks[block]]).round(9)
-        leaks = leaks[np.argsort(-fit, kind="stable")]
-        best = leaks[np.unique(pair[leaks], return_index=True)[1]]
-        fields = self.item_ids.take(item[best]), np.maximum(start - words.bounds[text], 0)[best], similarity[best]
+        candidates = self._candidates(words)
+        text, item, start = candidates = candidates[:, np.argsort(-self._shares(words, candidates, 0), kind="stable")]
+        # Of the candidates that lie within reach of each other, only the best placed one is verified.
+        text, item, start = candidates = candidates[:, np.sort(_first_columns(text, item, start // self.rules.reach))]
+        similarity = self._shares(words, candidates, self.rules.reach)
+        leaks = np.flatnonzero(similarity >= self.rules.min_similarity)
+        best = leaks[_first_columns(text[leaks], item[leaks])]
+        fields = self.item_ids.take(item[best]), np.maximum(start[best], 0), similarity[best]
         return pa.ListArray.from_arrays(
             bounds_of(np.bincount(text[best], minlength=len(texts))),
             pa.StructArray.from_arrays(fields, ["item_id", "first_word", "similarity"]),
         )
 
     def _candidates(self, words: HashedWords) -> np.ndarray:
-        """The distinct (text, item, word at which the item would start, whether bits differ) of matching windows."""
-        found = [np.zeros((4, 0), np.int64)]
+        """The distinct (text, item, word of the text at which the item would start) of matching windows."""
+        found = [np.zeros((3, 0), np.int64)]
         for size, first, prints in words.window_fingerprints(list(self.windows)):
             index, items, offsets = self.windows[size]
             for window, entry in index.search(prints):
                 text = np.searchsorted(words.bounds, first + window, side="right") - 1
                 is_inside = first + window + size <= words.bounds[text + 1]
-                is_inexact = prints[window] != index.fingerprints[entry]
-                places = np.stack([text, items[entry], first + window - offsets[entry], is_inexact])
-                found.append(_distinct_columns(places[:, is_inside]))
-        return _distinct_columns(np.concatenate(found, axis=1))
-
-    def _text_similarities(self, words: HashedWords, text: np.ndarray, item: np.ndarray) -> np.ndarray:
-        """The weight of the item's shingles that occur anywhere in the text, as a share of all."""
-        read, width = _distinct_columns(np.stack([text, self.widths[item]]))
-        owner, place = ranges(words.bounds[read], np.maximum(np.diff(words.bounds)[read] - width + 1, 0))
-        held = np.sort(_shingle_keys(read[owner], words.shingles(place, width[owner])))
-        similarity, counts = np.zeros(len(text)), np.diff(self.bounds)[item]
-        for block in slices_by_weight(counts, _COMPARISONS_AT_ONCE):
-            pair, entry = ranges(self.bounds[item[block]], counts[block])
-            keys = _shingle_keys(text[block][pair], self.shingles[entry])
-            is_held = np.searchsorted(held, keys) < np.searchsorted(held, keys, side="right")
-            similarity[block] = np.bincount(pair, self.shares[entry] * is_held)
-        return similarity
-
-    def _passage_fits(self, words: HashedWords, text: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """The weight of the item's shingles that occur in the item-sized passage at ``start``, as a share of all."""
-        first = np.maximum(start, words.bounds[text])
-        stop = np.minimum(start + self.lengths[item], words.bounds[text + 1])
+                start = first + window - offsets[entry] - words.bounds[text]
+                places = np.stack([text, items[entry], start])[:, is_inside]
+                found.append(places[:, _first_columns(*places)])
+        places = np.concatenate(found, axis=1)
+        return places[:, _first_columns(*places)]
+
+    def _shares(self, words: HashedWords, candidates: np.ndarray, reach: int) -> np.ndarray:
+        """The weight of the item's shingles that lie within ``reach`` words of each candidate, as a share of all."""
+        some = slices_by_weight(self.lengths[candidates[1]] + 2 * reach, _COMPARISONS_AT_ONCE)
+        return np.concatenate([self._passage_shares(words, *candidates[:, block], reach) for block in some]).round(9)
+
+    def _passage_shares(
+        self, words: HashedWords, text: np.ndarray, item: np.ndarray, start: np.ndarray, reach: int
+    ) -> np.ndarray:
+        first = words.bounds[text] + np.maximum(start - reach, 0)
+        stop = np.minimum(words.bounds[text] + start + self.lengths[item] + reach, words.bounds[text + 1])
         candidate, place = ranges(first, np.maximum(stop - first - self.widths[item] + 1, 0))
         keys = _shingle_keys(item[candidate], words.shingles(place, self.widths[item[candidate]]))
         known = len(self.shingle_keys)
         entry = np.searchsorted(self.shingle_keys, keys) % known
         candidate, entry = np.divmod(np.unique((candidate * known + entry)[self.shingle_keys[entry] == keys]), known)
-        return np.bincount(candidate, self.shingle_shares[entry], len(text))
+        return np.bincount(candidate, self.shingle_shares[entry], len(text)).astype(float)
+
+
+def item_windows(item_words: int, rules: LeakRules) -> list[tuple[int, int]]:
+    """The size and first word of each window of an item. Windows of one size overlap by half and reach both ends.
+
+    The smaller size fits into the longest stretch that a copy with one edit keeps intact, or with two where the
+    similarity leaves room for them. Copies with more edits are left to the radius.
+    """
+    overlap = min(item_words, rules.shingle_words) - 1
+    needed = math.ceil(rules.min_similarity * (item_words - overlap))
+    edits = 2 if item_words - overlap - needed >= 2 * overlap else 1
+    intact = math.ceil(needed / (edits + 1)) + overlap
+    return [
+        (size, first)
+        for size in sorted({window_size(intact), window_size(item_words)})
+        for first in (*range(0, item_words - size, max(size // 2, 1)), item_words - size)
+    ]
 
 
 def window_size(item_words: int) -> int:
@@ -258,9 +267,10 @@ def window_size(item_words: int) -> int:
     return size
 
 
-def _distinct_columns(table: np.ndarray) -> np.ndarray:
-    ordered = table[:, np.lexsort(table[::-1])]
-    return ordered[:, np.diff(ordered, prepend=-1).any(axis=0)]
+def _first_columns(*rows: np.ndarray) -> np.ndarray:
+    """Where each distinct column of ``rows`` first occurs, by ascending values. The first row is not negative."""
+    order = np.lexsort(rows[::-1])
+    return order[np.diff(np.stack(rows)[:, order], prepend=-1).any(axis=0)]
 
 
 def _shingle_keys(owners: np.ndarray, shingles: np.ndarray) -> np.ndarray:
