@@ -9,16 +9,16 @@ A *gram* is a byte with its longest context. The training texts are reduced to t
 which everything else follows, so the model depends on all texts but not on their order or partitioning. Scoring does
 not change the model: a text's score does not depend on its neighbours, and held-out texts are never learned from.
 
-The table of slots is sized to the training texts, up to a bound on what is broadcast. Beyond that it holds only the
-short orders. The long ones are then counted exactly, in shards of the grams whose contexts end alike, so the model
-grows with the corpus. The costs of the most frequent grams are broadcast, and all other grams get theirs by a join.
+The short orders share a table of slots, which is broadcast. The long ones are counted exactly, in shards of the grams
+whose contexts end alike, so the model grows with the corpus. The costs of the most frequent grams are broadcast, and
+all other grams get theirs by a join.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -42,8 +42,6 @@ _COUNT_LEVELS = 12
 # The probability map has a knot at every whole log odds from -_MAX_LOGIT to _MAX_LOGIT.
 _MAX_LOGIT = 12
 _KNOTS = 2 * _MAX_LOGIT + 2
-# A table that is sized to the texts has at least this many slots for each context.
-_SLOTS_PER_CONTEXT = 4
 # Orders from this one on are long: the last bytes of their contexts, this many, choose a shard.
 _LONG_ORDER = 3
 # The table is summed in this many slices.
@@ -56,22 +54,22 @@ _GRAMS_PER_LOOKUP, _CACHE_BITS = 2**18, 21
 
 @dataclass(frozen=True)
 class MixerSettings:
-    """The ascending context ``orders`` in bytes, and the size of their table, whose slots take 8 bytes.
+    """The ascending context ``orders`` in bytes, of which those below 3 share ``2 ** table_bits`` slots of 8 bytes.
 
-    The table is sized to the texts, up to ``2 ** broadcast_bits`` slots; if that is too few, as many bytes again may be
-    broadcast for the costs of frequent grams. With ``table_bits``, all orders share ``2 ** table_bits`` slots instead.
+    The costs of at most ``2 ** broadcast_bits`` grams are broadcast, with 16 bytes each. This changes no score.
     """
 
     orders: tuple[int, ...] = (0, 1, 2, 3, 4, 5)
-    table_bits: int | None = None
+    table_bits: int = 22
     learning_rate: float = 0.1
-    broadcast_bits: int = 22
+    broadcast_bits: int = 21
 
     def __post_init__(self) -> None:
         ascending = list(self.orders) == sorted(set(self.orders) & set(range(8)))
-        sizes = {self.table_bits, self.broadcast_bits} - {None}
-        if not (self.orders and ascending and all(8 <= bits <= 27 for bits in sizes)):
-            raise ValueError("orders must ascend within 0 to 7, and table_bits and broadcast_bits be between 8 and 27")
+        if not (self.orders and ascending and self.orders[0] < _LONG_ORDER <= self.orders[-1]):
+            raise ValueError(f"orders must ascend within 0 to 7, from below {_LONG_ORDER} to {_LONG_ORDER} or more")
+        if not all(8 <= bits <= 27 for bits in (self.table_bits, self.broadcast_bits)):
+            raise ValueError("table_bits and broadcast_bits must be between 8 and 27")
 
 
 @dataclass(frozen=True)
@@ -84,14 +82,14 @@ class Bits:
     slots: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, settings: MixerSettings) -> Bits:
+    def of(cls, grams: np.ndarray, orders: Sequence[int], table_bits: int) -> Bits:
         """Eight bits for each gram, the highest first, with a row of hashes and of slots for each order."""
         marked = (grams & 255 | 256).astype(np.intp)[:, None] >> np.arange(7, -1, -1)
         node = marked >> 1
-        contexts = np.stack([scramble((grams >> 8 & 256**order - 1) * 8 + order) for order in settings.orders])
+        contexts = np.stack([scramble((grams >> 8 & 256**order - 1) * 8 + order) for order in orders])
         hashes = (contexts[:, :, None] ^ scramble(np.arange(256, dtype=np.uint64))[node]) * GOLDEN
         hashes = hashes.reshape(len(contexts), -1)
-        return cls((marked & 1).ravel(), node.ravel(), hashes, (hashes >> 64 - settings.table_bits).view(np.int64))
+        return cls((marked & 1).ravel(), node.ravel(), hashes, (hashes >> 64 - table_bits).view(np.int64))
 
 
 class Shard:
@@ -99,7 +97,7 @@ class Shard:
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, settings: MixerSettings) -> None:
         self.orders = tuple(order for order in settings.orders if order >= _LONG_ORDER)
-        bits = Bits.of(grams, replace(settings, orders=self.orders))
+        bits = Bits.of(grams, self.orders, settings.table_bits)
         self.hashes, slots = np.unique(bits.hashes.ravel(), return_inverse=True)
         cells, weights = 2 * slots + np.tile(bits.value, len(self.orders)), np.tile(counts.repeat(8), len(self.orders))
         self.table = np.bincount(cells, weights, 2 * len(self.hashes)).astype(np.float32).reshape(-1, 2)
@@ -121,20 +119,20 @@ class Mixer:
         self.weights = self.parameters[: inputs * gates].reshape(inputs, gates)
         self.corrections = self.parameters[inputs * gates :]
 
-    def costs(self, table: np.ndarray, grams: np.ndarray, shard: Shard | None = None) -> np.ndarray:
-        """The bits needed to code the last byte of each gram. A ``shard`` gives the counts of the long orders."""
-        bits = Bits.of(grams, self.settings)
+    def costs(self, table: np.ndarray, grams: np.ndarray, shard: Shard) -> np.ndarray:
+        """The bits needed to code the last byte of each gram. The ``shard`` gives the counts of the long orders."""
+        bits = self._bits(grams)
         refined = self._refine(bits, self._mix(table, bits, shard, own=0)[2])[2].astype(float)
         return np.log2(1 + np.exp(np.where(bits.value, -refined, refined))).reshape(-1, 8).sum(axis=1)
 
-    def learn(self, table: np.ndarray, grams: np.ndarray, counts: np.ndarray, shard: Shard | None = None) -> None:
+    def learn(self, table: np.ndarray, grams: np.ndarray, counts: np.ndarray, shard: Shard) -> None:
         """One online pass with AdaGrad steps, in which a gram weighs its count.
 
         The occurrence that is being predicted is taken out of the table's counts, as it would be for a new text.
         """
         squares = np.full(len(self.parameters), 1.0)
         for step in blocks(len(grams), _GRAMS_PER_STEP):
-            bits, weight = Bits.of(grams[step], self.settings), np.repeat(counts[step], 8)
+            bits, weight = self._bits(grams[step]), np.repeat(counts[step], 8)
             inputs, gate, mixed = self._mix(table, bits, shard, own=1)
             knot, fraction, refined = self._refine(bits, mixed)
             mixed_error, refined_error = (weight * (bits.value - 1 / (1 + np.exp(-x))) for x in (mixed, refined))
@@ -145,11 +143,12 @@ class Mixer:
             squares += gradient * gradient
             self.parameters += self.settings.learning_rate * gradient / np.sqrt(squares)
 
-    def _mix(self, table: np.ndarray, bits: Bits, shard: Shard | None, own: int) -> tuple[np.ndarray, ...]:
+    def _bits(self, grams: np.ndarray) -> Bits:
+        return Bits.of(grams, self.settings.orders, self.settings.table_bits)
+
+    def _mix(self, table: np.ndarray, bits: Bits, shard: Shard, own: int) -> tuple[np.ndarray, ...]:
         """The predictors' log odds, the gate, and the mixed log odds of a 1."""
-        counts = table.take(bits.slots, axis=0)
-        if shard:
-            counts[-len(shard.orders) :] = shard.counts(bits)
+        counts = np.concatenate([table.take(bits.slots[: -len(shard.orders)], axis=0), shard.counts(bits)])
         if own:
             counts = np.maximum(counts - np.eye(2, dtype=np.float32)[bits.value], 0)
         # A context cannot occur more often than its shorter ending, so any excess is a collision.
@@ -174,52 +173,50 @@ class Mixer:
 class ContextMixingModel:
     """A trained model: the broadcast ``table`` of counts, the ``mixer`` and the ``count`` of all training ``grams``.
 
-    If the table lacks the long orders, ``frequent`` has the most frequent grams, sorted, and their costs.
+    ``frequent`` has the most frequent grams, sorted, and their costs.
     """
 
     table: Broadcast
     mixer: Mixer
     grams: DataFrame
-    frequent: Broadcast | None = None
+    frequent: Broadcast
 
     def known_code_length(self, text: Column | str) -> Column:
         """A struct of the text's ``n_bytes``, its ``rare_grams`` and the ``known_bits`` that all its other grams cost.
 
         What is coded is its words, single spaces and one end byte.
         """
-        result_type = "struct<known_bits: double, n_bytes: bigint, rare_grams: array<bigint>>"
+        result_type = "struct<known_bits: double, n_bytes: bigint, rare_grams: array<struct<gram: bigint, uses: int>>>"
         return text_function(_Scorer(self).code_lengths, result_type)(text)
 
     def with_total_bits(self, coded: DataFrame, key: str) -> DataFrame:
         """Add ``total_bits`` to a stored table that has a unique ``key`` and the fields of a known code length."""
-        if not self.frequent:
-            return coded.withColumn("total_bits", F.col("known_bits"))
-        uses = coded.select(key, F.explode("rare_grams").alias("gram"))
-        costs = materialize(self.gram_costs(uses.select("gram").distinct()), "gram-costs")
-        sums = uses.join(costs, "gram").groupBy(key).agg(F.sum("cost").alias("rare_bits"))
+        rare = coded.select(key, F.inline("rare_grams"))
+        asked = rare.select("gram").distinct()
+        costs = materialize(gram_costs(self.table, self.mixer, self.grams, asked), "gram-costs")
+        sums = rare.join(costs, "gram").groupBy(key).agg(F.expr("sum(uses * cost) AS rare_bits"))
         return coded.join(sums, key, "left").withColumn("total_bits", F.expr("known_bits + coalesce(rare_bits, 0)"))
 
-    def gram_costs(self, asked: DataFrame) -> DataFrame:
-        """The ``cost`` of each distinct ``gram``, worked out beside the training grams that share its long contexts."""
-        table, mixer = self.table, self.mixer
 
-        def code(share: pa.Table) -> pa.Table:
-            grams, counts = share["gram"].to_numpy().view(np.uint64), share["count"].to_numpy()
-            shard, wanted = Shard(grams, counts, mixer.settings), grams[counts == 0]
-            costs = np.zeros(len(wanted))
-            for block in blocks(len(wanted), 4 * _GRAMS_PER_STEP):
-                costs[block] = mixer.costs(table.value, wanted[block], shard)
-            return pa.table({"gram": wanted.view(np.int64), "cost": costs})
+def gram_costs(table: Broadcast, mixer: Mixer, trained: DataFrame, asked: DataFrame) -> DataFrame:
+    """The ``cost`` of each distinct ``gram``, worked out beside the ``trained`` grams that share its long contexts."""
+
+    def code(share: pa.Table) -> pa.Table:
+        grams, counts = share["gram"].to_numpy().view(np.uint64), share["count"].to_numpy()
+        shard, wanted = Shard(grams, counts, mixer.settings), grams[counts == 0]
+        costs = np.zeros(len(wanted))
+        for block in blocks(len(wanted), 4 * _GRAMS_PER_STEP):
+            costs[block] = mixer.costs(table.value, wanted[block], shard)
+        return pa.table({"gram": wanted.view(np.int64), "cost": costs})
 
-        both = self.grams.union(materialize(asked.selectExpr("gram", "0L AS count"), "asked-grams"))
-        return _in_shares(both, _ending(_LONG_ORDER)).applyInArrow(code, "gram BIGINT, cost DOUBLE")
+    both = trained.union(materialize(asked.selectExpr("gram", "0L AS count"), "asked-grams"))
+    return _in_shards(both).applyInArrow(code, "gram BIGINT, cost DOUBLE")
 
 
 def train_context_mixer(texts: DataFrame, settings: MixerSettings = MixerSettings()) -> ContextMixingModel:
     """Learn from every byte of every ``text``, with A to Z lower-cased and white space reduced to single spaces.
 
-    The grams are dealt by hash to learners of bounded size, whose parameters are averaged. Without any text, every bit
-    costs 1.
+    Every shard has a learner of its own, and their parameters are averaged. Without any text, every bit costs 1.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,26 +228,19 @@ def train_context_mixer(texts: DataFrame, settings: MixerSettings = MixerSetting
 
     partial_counts = texts.select("text").mapInArrow(count, "gram BIGINT, count BIGINT")
     grams = materialize(partial_counts.groupBy("gram").agg(F.sum("count").alias("count")), "byte-grams")
-    is_sharded = False
-    if settings.table_bits is None:
-        needed = _needed_table_bits(grams, settings.orders)
-        is_sharded = needed > settings.broadcast_bits and settings.orders[-1] >= _LONG_ORDER
-        settings = replace(settings, table_bits=min(needed, settings.broadcast_bits))
-    n_orders = sum(order < _LONG_ORDER or not is_sharded for order in settings.orders)
     broadcast = texts.sparkSession.sparkContext.broadcast
-    table = broadcast(_count_table(grams, settings, n_orders))
+    table = broadcast(_count_table(grams, settings))
 
     def learn(share: pa.Table) -> pa.Table:
         mixer, own = Mixer(settings), share["gram"].to_numpy().view(np.uint64)
         order, counts = np.argsort(scramble(own)), share["count"].to_numpy()
-        mixer.learn(table.value, own[order], counts[order], Shard(own, counts, settings) if is_sharded else None)
+        mixer.learn(table.value, own[order], counts[order], Shard(own, counts, settings))
         return pa.table({"place": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 
-    shares = _in_shares(grams, _ending(_LONG_ORDER) if is_sharded else F.col("gram"))
-    learned = shares.applyInArrow(learn, "place BIGINT, value FLOAT")
+    learned = _in_shards(grams).applyInArrow(learn, "place BIGINT, value FLOAT")
     means = learned.groupBy("place").agg(F.avg("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
-    model = ContextMixingModel(table, Mixer(settings, means if len(means) else None), grams)
-    return replace(model, frequent=broadcast(_frequent_costs(model))) if is_sharded else model
+    mixer = Mixer(settings, means if len(means) else None)
+    return ContextMixingModel(table, mixer, grams, broadcast(_frequent_costs(table, mixer, grams)))
 
 
 def framed_bytes(texts: pa.Array, settings: MixerSettings) -> tuple[bytes, np.ndarray]:
@@ -272,10 +262,10 @@ class _Scorer:
     """Codes texts within one task. Most grams recur, so their costs are kept in a cache of fixed size."""
 
     def __init__(self, model: ContextMixingModel) -> None:
-        self.table, self.mixer, self.frequent, self.cache = model.table, model.mixer, model.frequent, None
+        self.settings, self.frequent, self.cache = model.mixer.settings, model.frequent, None
 
     def code_lengths(self, texts: pa.Array) -> pa.Array:
-        settings = self.mixer.settings
+        settings = self.settings
         framed, bounds = framed_bytes(texts, settings)
         known_bits, n_rare, rare = np.zeros(len(texts)), np.zeros(len(texts), np.int64), [np.zeros(0, np.uint64)]
         for block, grams in gram_blocks(framed, settings, _GRAMS_PER_LOOKUP):
@@ -288,7 +278,7 @@ class _Scorer:
             n_rare += np.diff(np.searchsorted(unknown, inner_bounds))
             rare.append(grams[unknown])
         n_bytes = np.diff(bounds) - settings.orders[-1]
-        rare_grams = pa.ListArray.from_arrays(bounds_of(n_rare), np.concatenate(rare).view(np.int64))
+        rare_grams = _counted_by_text(np.concatenate(rare), n_rare)
         return pa.StructArray.from_arrays([known_bits, n_bytes, rare_grams], ["known_bits", "n_bytes", "rare_grams"])
 
     def _costs(self, grams: np.ndarray) -> np.ndarray:
@@ -307,8 +297,6 @@ class _Scorer:
         return found["cost"]
 
     def _uncached_costs(self, grams: np.ndarray) -> np.ndarray:
-        if not self.frequent:
-            return self.mixer.costs(self.table.value, grams)
         known, known_costs = self.frequent.value
         places, costs = np.searchsorted(known, grams), np.full(len(grams), np.nan)
         is_known = places < np.searchsorted(known, grams, side="right")
@@ -316,6 +304,16 @@ class _Scorer:
         return costs
 
 
+def _counted_by_text(grams: np.ndarray, per_text: np.ndarray) -> pa.Array:
+    """For each text, the distinct ones among its share of ``grams`` with the number of their ``uses``."""
+    owners = np.repeat(np.arange(len(per_text)), per_text)
+    grams = grams[np.lexsort((grams, owners))].view(np.int64)
+    firsts = np.flatnonzero(np.diff(np.stack([owners, grams]), prepend=-1).any(axis=0))
+    uses = np.diff(firsts, append=len(grams)).astype(np.int32)
+    counted = pa.StructArray.from_arrays([grams[firsts], uses], ["gram", "uses"])
+    return pa.ListArray.from_arrays(np.searchsorted(firsts, bounds_of(per_text)), counted)
+
+
 def _is_coded(grams: np.ndarray) -> np.ndarray:
     return grams & 255 != ord(_BEFORE)
 
@@ -328,46 +326,37 @@ def _shortened(order: int) -> Column:
     return F.expr(f"gram & shiftrightunsigned(-1L, {8 * (7 - order)})")
 
 
-def _in_shares(grams: DataFrame, key: Column) -> GroupedData:
-    """Deal the grams by a hash of ``key`` into groups of about ``_GRAMS_PER_LEARNER``."""
-    n_shares = max(math.ceil(grams.count() / _GRAMS_PER_LEARNER), 1)
-    dealt = grams.withColumn("share", F.pmod(F.xxhash64(key), F.lit(n_shares)))
-    return dealt.repartition(shuffle_width(grams), "share").groupBy("share")
-
-
-def _needed_table_bits(grams: DataFrame, orders: tuple[int, ...]) -> int:
-    """The table size with room for all orders. Each distinct byte in a context adds at most eight contexts of bits."""
-    distinct = sum(grams.agg(*(F.approx_count_distinct(_shortened(order)) for order in orders)).first())
-    return max((8 * distinct * _SLOTS_PER_CONTEXT).bit_length(), 8)
+def _in_shards(grams: DataFrame) -> GroupedData:
+    """Deal the grams by the ends of their contexts into groups of about ``_GRAMS_PER_LEARNER``."""
+    n_shards = max(math.ceil(grams.count() / _GRAMS_PER_LEARNER), 1)
+    dealt = grams.withColumn("shard", F.pmod(F.xxhash64(_ending(_LONG_ORDER)), F.lit(n_shards)))
+    return dealt.repartition(shuffle_width(grams), "shard").groupBy("shard")
 
 
-def _frequent_costs(model: ContextMixingModel) -> tuple[np.ndarray, np.ndarray]:
+def _frequent_costs(table: Broadcast, mixer: Mixer, trained: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted grams whose count is above the lowest power of two that lets them be broadcast, and their costs."""
-    level, limit = F.length(F.bin("count")), 2**model.mixer.settings.broadcast_bits // 2
-    levels = sorted(model.grams.groupBy(level.alias("level")).count().collect(), reverse=True)
+    level, limit = F.length(F.bin("count")), 2**mixer.settings.broadcast_bits
+    levels = sorted(trained.groupBy(level.alias("level")).count().collect(), reverse=True)
     sizes = accumulate(row["count"] for row in levels)
     lowest = min((row.level for row, size in zip(levels, sizes) if size <= limit), default=65)
-    costs = model.gram_costs(model.grams.where(level >= lowest)).toArrow()
+    costs = gram_costs(table, mixer, trained, trained.where(level >= lowest)).toArrow()
     grams = costs["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     return grams[order], costs["cost"].to_numpy()[order]
 
 
-def _count_table(grams: DataFrame, settings: MixerSettings, n_orders: int) -> np.ndarray:
-    """The zeros and ones of the first orders in every slot. Tasks send only the cells they touch, packed by slice."""
+def _count_table(grams: DataFrame, settings: MixerSettings) -> np.ndarray:
+    """The zeros and ones of the short orders in every slot. Tasks send only the cells they touch, packed by slice."""
     table = np.zeros((_TABLE_SLICES, 2 * 2**settings.table_bits // _TABLE_SLICES), np.float32)
     slice_cells = table.shape[1]
-    if not n_orders:
-        return table.reshape(-1, 2)
-    if n_orders < len(settings.orders):
-        settings = replace(settings, orders=settings.orders[:n_orders])
-        grams = grams.groupBy(_shortened(settings.orders[-1]).alias("gram")).agg(F.sum("count").alias("count"))
+    orders = [order for order in settings.orders if order < _LONG_ORDER]
+    grams = grams.groupBy(_shortened(orders[-1]).alias("gram")).agg(F.sum("count").alias("count"))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = Bits.of(batch["gram"].to_numpy().view(np.uint64), settings)
+            bits = Bits.of(batch["gram"].to_numpy().view(np.uint64), orders, settings.table_bits)
             cells, inverse = np.unique((2 * bits.slots + bits.value).astype(np.int32).ravel(), return_inverse=True)
-            sums = np.bincount(inverse, np.tile(np.repeat(batch["count"].to_numpy(), 8), len(settings.orders)))
+            sums = np.bincount(inverse, np.tile(np.repeat(batch["count"].to_numpy(), 8), len(orders)))
             bounds = np.searchsorted(cells, np.arange(_TABLE_SLICES + 1) * slice_cells)
             lists = [pa.ListArray.from_arrays(bounds, values) for values in (cells % slice_cells, sums)]
             yield pa.record_batch([np.arange(_TABLE_SLICES), *lists], ["slice", "cells", "sums"])

@@ -64,7 +64,7 @@ def score_texts(documents: DataFrame, scorer: TextScorer) -> DataFrame:
     ``total_bits`` and ``bits_per_byte`` come from context mixing.
 
     A null or empty text is the end token alone. Ids are only passed on, so they may be null or repeated. Other
-    columns are ignored. An empty table gives an empty one.
+    columns are ignored. A very long text is scored whole, in one task's memory. An empty table gives an empty one.
     """
     vocabulary = scorer.vocabulary
     look_up = partial(_frequent_token_sums, frequent=vocabulary.frequent)

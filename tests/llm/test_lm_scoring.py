@@ -5,13 +5,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from skyledger.llm import queries
-from skyledger.llm.context_mixing import Bits, Mixer, MixerSettings, train_context_mixer
+from skyledger.llm.context_mixing import Bits, Mixer, MixerSettings, Shard, train_context_mixer
 from skyledger.llm.lm_scoring import score_texts, train_scorer
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -40,15 +41,46 @@ def plain_grams(text, order):
     return np.array([int.from_bytes(framed[end - order : end + 1]) for end in range(order, len(framed))], np.uint64)
 
 
-def test_scores_equal_a_plain_count_and_coding_byte_by_byte(spark, scorer):
+def plain_coder(training, mixer):
+    """The cost of a gram, bit by bit, from counts in dictionaries and the learned parameters."""
+    orders, counts = mixer.settings.orders, Counter()
+
+    def bits(gram):
+        return [((gram & 255 | 256) >> shift + 1, gram >> shift & 1) for shift in range(7, -1, -1)]
+
+    for gram, uses in Counter(gram for text in training for gram in plain_grams(text, orders[-1]).tolist()).items():
+        for (node, bit), order in product(bits(gram), orders):
+            counts[order, (gram >> 8) % 256**order, node, bit] += uses
+
+    def bit_cost(gram, node, bit):
+        pairs = [[counts[order, (gram >> 8) % 256**order, node, value] for value in (0, 1)] for order in orders]
+        seen = [pair for pair in pairs if any(pair)]
+        longest = seen[-1] if seen else [0, 0]
+        gate = (len(seen) * 12 + min(sum(longest).bit_length(), 11)) * 2 + all(longest)
+        odds = [math.log((ones + 0.4) / (zeros + 0.4)) for zeros, ones in pairs]
+        mixed = min(max(math.sumprod(odds, mixer.weights[:, gate].tolist()), -12), 12)
+        refined = mixed + np.interp(mixed, range(-12, 14), mixer.corrections.reshape(256, 26)[node])
+        return math.log2(1 + math.exp(-refined if bit else refined))
+
+    return lambda gram: sum(bit_cost(gram, node, bit) for node, bit in bits(gram))
+
+
+def costs_under(mixer, scorer, grams):
+    trained = scorer.mixing.grams.toArrow()
+    every = np.concatenate([trained["gram"].to_numpy().view(np.uint64), grams])
+    shard = Shard(every, np.pad(trained["count"].to_numpy(), (0, len(grams))), mixer.settings)
+    return mixer.costs(scorer.mixing.table.value, grams, shard)
+
+
+def test_scores_equal_a_plain_count_and_coding_bit_by_bit(spark, scorer):
     texts = [row[1] for row in ODD_ROWS] + [prose(777, 300), "unseen " * 700_000]
     scored = score_texts(with_clashing_columns(documents(spark, enumerate(texts))), scorer).orderBy("doc_id").collect()
     assert scorer.vocabulary.frequent.num_rows > 5 and scorer.vocabulary.rare.count() > 1000
     assert [row[1:5] for row in scored] == list(plain_base([row[1] for row in TRAINING], texts))
-    mixer, table = scorer.mixing.mixer, scorer.mixing.table.value
+    cost = plain_coder([row[1] for row in TRAINING], scorer.mixing.mixer)
     for row, text in zip(scored, texts):
-        grams, uses = np.unique(plain_grams(text, mixer.settings.orders[-1]), return_counts=True)
-        bits = mixer.costs(table, grams) @ uses
+        grams, uses = np.unique(plain_grams(text, 5), return_counts=True)
+        bits = list(map(cost, grams.tolist())) @ uses
         expected = -bits * math.log10(2), bits, bits / uses.sum()
         assert (row.score, row.total_bits, row.bits_per_byte) == pytest.approx(expected, rel=1e-6)
 
@@ -62,13 +94,13 @@ def test_repeated_and_null_ids_are_scored_row_by_row(spark, scorer):
 def test_the_probabilities_of_all_next_bytes_sum_to_one(scorer):
     for context in (b" the ", b"\t\t\t\t\t", b"qzqzq"):
         grams = np.array([int.from_bytes(context + bytes([byte])) for byte in range(256)], np.uint64)
-        assert (2 ** -scorer.mixing.mixer.costs(scorer.mixing.table.value, grams)).sum() == pytest.approx(1)
+        assert (2 ** -costs_under(scorer.mixing.mixer, scorer, grams)).sum() == pytest.approx(1)
 
 
 def test_the_table_counts_every_training_bit_in_any_layout(spark):
     settings = MixerSettings(orders=(0, 2, 7), table_bits=12)
     texts = [row[1] for row in ODD_ROWS[:-1]]
-    bits = Bits.of(np.concatenate([plain_grams(text, 7) for text in texts]), settings)
+    bits = Bits.of(np.concatenate([plain_grams(text, 7) for text in texts]), (0, 2), 12)
     expected = np.zeros((2**12, 2))
     np.add.at(expected, (bits.slots, bits.value), 1)
     table = documents(spark, enumerate(texts))
@@ -77,27 +109,31 @@ def test_the_table_counts_every_training_bit_in_any_layout(spark):
     assert np.array_equal(one.mixer.parameters, other.mixer.parameters)
 
 
-def test_contexts_beyond_the_broadcast_bound_keep_their_own_counts(spark, monkeypatch):
+def test_the_broadcast_bound_changes_no_score(spark, scorer):
+    narrow = train_scorer(documents(spark, TRAINING), MixerSettings(broadcast_bits=10))
+    assert 0 < len(narrow.mixing.frequent.value[0]) <= 2**10 < len(scorer.mixing.frequent.value[0])
+    texts = documents(spark, enumerate([None, prose(4242, 300), prose(42, 300, "fr"), "unseen " * 40_000]))
+    one, other = ([row.score for row in sorted(score_texts(texts, chosen).collect())] for chosen in (scorer, narrow))
+    assert one == pytest.approx(other, rel=1e-9)
+
+
+def test_long_contexts_keep_their_own_counts_over_many_shards(spark, monkeypatch):
     monkeypatch.setattr("skyledger.llm.context_mixing._GRAMS_PER_LEARNER", 8000)
-    scorer = train_scorer(documents(spark, TRAINING), MixerSettings(orders=(0, 3, 5), broadcast_bits=14))
-    assert 0 < len(scorer.mixing.frequent.value[0]) <= 2**13 < scorer.mixing.grams.count()
-    roomy = Mixer(MixerSettings(orders=(0, 3, 5), table_bits=26), scorer.mixing.mixer.parameters)
-    bits = Bits.of(np.concatenate([plain_grams(row[1], 5) for row in TRAINING]), roomy.settings)
-    table = np.zeros((2**26, 2), np.float32)
-    np.add.at(table, (bits.slots, bits.value), 1)
-    texts = [None, prose(4242, 300), prose(4242, 300, "fr"), "unseen " * 40_000, prose(3, 200)]
+    scorer = train_scorer(documents(spark, TRAINING), MixerSettings(orders=(0, 3, 5), broadcast_bits=13))
+    cost = plain_coder([row[1] for row in TRAINING], scorer.mixing.mixer)
+    texts = [None, prose(4242, 300), prose(4242, 300, "fr"), prose(3, 200)]
     scored = sorted(score_texts(documents(spark, enumerate(texts)), scorer).collect())
-    expected = [roomy.costs(table, plain_grams(text, 5)).sum() for text in texts]
-    assert [row.total_bits for row in scored] == pytest.approx(expected, rel=5e-3)
+    expected = [sum(map(cost, plain_grams(text, 5).tolist())) for text in texts]
+    assert [row.total_bits for row in scored] == pytest.approx(expected, rel=1e-6)
 
 
 def test_the_learned_mix_beats_equal_weights_and_every_single_order(scorer):
-    learned, table = scorer.mixing.mixer, scorer.mixing.table.value
+    learned = scorer.mixing.mixer
     grams = plain_grams(prose(4242, 3000), learned.settings.orders[-1])
     rivals = [Mixer(learned.settings) for _ in range(len(learned.settings.orders) + 1)]
     for order, rival in enumerate(rivals[1:]):
         rival.weights[:] = (np.arange(len(rival.weights)) == order)[:, None]
-    assert learned.costs(table, grams).sum() < min(rival.costs(table, grams).sum() for rival in rivals)
+    assert costs_under(learned, scorer, grams).sum() < min(costs_under(rival, scorer, grams).sum() for rival in rivals)
     assert np.abs(learned.corrections).max() > 0
 
 
