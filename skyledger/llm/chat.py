@@ -62,8 +62,8 @@ def format_conversations(
 
     With a look-back, a conversation is rendered in parts of ``part_turns`` turns, or of the look-back if that is more,
     each after the part before it; a shorter one is ``whole``. So memory is bounded and time is linear, and the parts
-    join up to the full rendering. A rewrite in such a part is an error. A conversation with more than ``task_parts``
-    parts is spread over several tasks, with the same result.
+    join up to the full rendering. A rewrite breaks the declaration and is an error, whatever the number of turns. A
+    conversation with more than ``task_parts`` parts is spread over several tasks, with the same result.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and then text, and repeated rows are
     repeated turns. Rows with a null id are one conversation. Other columns are ignored. No rows give no rows.
@@ -83,7 +83,7 @@ def format_conversations(
             located = locate_turns(template, turns, history)
             learned = [turn["text_span"] for turn in located["turns"] if turn["role"] in loss_roles]
             whole = not in_parts or (part == 0 and len(turns) < part_turns)
-            if not whole and located["rewritten_at"] is not None:
+            if in_parts and located["rewritten_at"] is not None:
                 raise ValueError("the template rewrites history, so it cannot be given a look_back")
             yield {**key, **located, "part": part, "whole": whole, "loss_spans": list(filter(None, learned))}
             history = turns

@@ -92,8 +92,9 @@ def test_parts_are_as_long_as_the_declared_look_back_and_allow_no_rewrite(spark)
     table = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(CHAT * 5)], SCHEMA)
     parts = sorted(format_conversations(table, template, part_turns=2, look_back=6).collect())
     assert len(parts) == 4 and "".join(row.formatted for row in parts) == template(CHAT * 5)
-    with pytest.raises(PythonException, match="rewrites history"):
-        format_conversations(table, ends_with_a_footer, part_turns=2, look_back=1).collect()
+    for part_turns in (2, 20, 21):
+        with pytest.raises(PythonException, match="rewrites history"):
+            format_conversations(table, ends_with_a_footer, part_turns=part_turns, look_back=1).collect()
 
 
 def test_odd_rows_by_hand(spark):
