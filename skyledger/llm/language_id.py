@@ -8,6 +8,7 @@ back to calibrate the scores and the two thresholds below which a prediction is
 from __future__ import annotations
 
 import io
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -40,8 +41,9 @@ _CALIBRATION_EVERY = 5
 class LanguageSettings:
     """``sample_rows`` bounds the labelled rows that are learned from; each language gets an equal part of it.
 
-    Subwords of 1 to ``max_subword`` characters are hashed to ``2 ** bucket_bits`` embeddings. On the held-back sample,
-    accepted predictions are right at least ``precision`` of the time.
+    Subwords of 1 to ``max_subword`` characters are hashed to ``2 ** bucket_bits`` embeddings. Training makes whole
+    passes over all examples until it has taken at least ``steps`` steps. On the held-back sample, accepted predictions
+    are right at least ``precision`` of the time.
     """
 
     sample_rows: int = 4000
@@ -138,7 +140,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     the same names, and all others are kept.
 
     A text that is null or has no letter, and any text if the model knows no language, gets ``und`` with score 0 and is
-    rejected. A tie goes to the first language in code-point order. Each row is judged alone, on its whole text.
+    rejected. A tie goes to the first language in code-point order. Each row is judged alone, on its whole text, which
+    however long is held in one task's memory.
     """
     result_type = "struct<lang_pred: string, score: double, familiarity: double, rejected: boolean>"
     predict = shared_text_function(documents.sparkSession, model.predict, result_type)
@@ -207,9 +210,9 @@ def _descend(
     embeddings = np.zeros((2**settings.bucket_bits, settings.dimensions), np.float32)
     known = np.zeros(len(embeddings), bool)
     output = random.standard_normal((settings.dimensions, len(languages)), np.float32)
-    order = np.resize(random.permutation(len(examples)), settings.steps if examples else 0)
+    order = np.tile(random.permutation(len(examples)), math.ceil(settings.steps / max(len(examples), 1)))
     for step, chosen in enumerate(order.tolist()):
-        example, rate = examples[chosen], settings.learning_rate * (1 - step / settings.steps)
+        example, rate = examples[chosen], settings.learning_rate * (1 - step / len(order))
         rows = embeddings.take(example.buckets, axis=0)
         mean = example.shares @ rows
         error = _softmax(mean @ output)

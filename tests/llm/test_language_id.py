@@ -1,6 +1,7 @@
 """Language identification, measured on texts that it has not seen."""
 
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from skyledger.llm import queries
 from skyledger.llm.language_id import (
     LanguageModel,
     LanguageSettings,
+    fit,
     identify_languages,
     subword_buckets,
     train_language_model,
@@ -45,6 +47,37 @@ def test_new_texts_are_recognised_whatever_their_case(model):
     assert all(0.9 < row["score"] <= 1 and not row["rejected"] for row in found)
 
 
+def plain_buckets(words):
+    found = []
+    for marked in (f" {word} " for word in words):
+        for gram in (marked[start : start + size] for size in range(1, 5) for start in range(len(marked) - size + 1)):
+            hashed = reduce(lambda value, letter: (value + ord(letter)) * 0x9E3779B97F4A7C15 % 2**64, gram, 0)
+            found += [hashed >> 46] * (gram != " ")
+    return found
+
+
+def test_a_prediction_is_the_softmax_of_the_mean_embedding(model):
+    for seed, lang in enumerate(list(LANGUAGES) * 10):
+        words = prose(seed, 1 + seed % 3, lang).rstrip(".").casefold().split()
+        buckets = plain_buckets(words)
+        logits = model.embeddings[buckets].astype(float).mean(axis=0) @ model.output
+        powers = np.exp(logits * model.sharpness * model.known[buckets].sum() ** model.length_power)
+        [found] = predict(model, [" ".join(words)])
+        assert found["lang_pred"] == model.languages[powers.argmax()]
+        assert found["score"] == pytest.approx(powers.max() / powers.sum(), rel=1e-4)
+
+
+def test_every_example_is_learned_from_however_few_steps_are_asked_for():
+    words = ["alpha", "bravo", "kilo", "zulu", "quebec", "xray"]
+    trained = fit(zip("ababab", words), LanguageSettings(steps=1))
+    assert set(np.flatnonzero(trained.known)) == set(plain_buckets(words))
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    [found] = predict(replace(model, embeddings=np.zeros_like(model.embeddings)), ["any text"])
+    assert (found["lang_pred"], found["score"]) == ("de", pytest.approx(1 / 3))
+
+
 def test_the_whole_text_decides(model):
     assert predict(model, [f"{prose(1, 5000, 'fr')} {prose(2, 30_000, 'de')}"])[0]["lang_pred"] == "de"
 
