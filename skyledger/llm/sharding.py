@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.rows import pack, unpack
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import join_lookup, split_likely_matches
+from skyledger.operators.sequences import scan_in_blocks
 from skyledger.session import materialize
 
 SHARD_BYTES = 64 * 2**20
@@ -30,6 +31,8 @@ _LEVELS_PER_PASS = 8
 # Two large rows with a long common prefix would double the directory many times. It is therefore at most this many
 # bits deeper than the shallowest bucket, and an entry lists the deeper buckets below it.
 _DIRECTORY_SLACK = 4
+# At most this many rows with one key are numbered in one window.
+_REPEATS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,7 @@ def write_shards(
     *,
     key: Sequence[str] = ("doc_id", "text"),
     size: str = "octet_length(text)",
+    spread_repeats: bool = False,
 ) -> Shards:
     """Write ``<folder>/shards/shard=<n>/``, one Parquet file each, and then ``<folder>/manifest``.
 
@@ -58,13 +62,13 @@ def write_shards(
     a shard keep the order in which they were read. An input column called ``shard`` is replaced.
 
     Nulls are hashed like any value and a null size is 0. A row above the limit is alone in a shard that is marked
-    ``oversized``. Rows with equal keys share a shard, unless together they exceed the limit: then they are numbered
-    and spread like distinct rows. An empty table gives no shards.
+    ``oversized``. Rows with equal keys share a shard, unless together they exceed the limit or ``spread_repeats`` is
+    set: then they are numbered and spread like distinct rows. An empty table gives no shards.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     sized = pack(documents, "shard", hash=_hash(*key), n_bytes=f"CAST(coalesce({size}, 0) AS BIGINT)")
-    rows, cells = _separate_copies(sized, max_bytes)
+    rows, cells = _separate_copies(sized, -1 if spread_repeats else max_bytes)
     manifest = split_buckets(cells, max_bytes)
     placed = unpack(assign_shards(rows, manifest), "shard")
     placed.write.partitionBy("shard").parquet(f"{folder}/shards")
@@ -94,15 +98,21 @@ def split_buckets(cells: DataFrame, max_bytes: int) -> DataFrame:
 
 
 def assign_shards(rows: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Look each row's ``hash`` up in the directory, and bring the rows of a ``shard`` together in ``place`` order."""
-    shallowest, deepest = manifest.agg(F.min("depth"), F.max("depth")).first()
+    """Look each row's ``hash`` up in the directory, and bring the rows of a ``shard`` together in ``place`` order.
+
+    There are about as many tasks as shards, and a shard goes to the task that its first hash bits name.
+    """
+    shallowest, deepest, n_shards = manifest.agg(F.min("depth"), F.max("depth"), F.count("*")).first()
+    task_bits = max(n_shards - 1, 0).bit_length()
     depth = min(deepest or 0, (shallowest or 0) + _DIRECTORY_SLACK)
     slotted = rows.withColumn("slot", F.shiftright("hash", HASH_BITS - depth))
-    shard = f"filter(buckets, b -> b.prefix = shiftright(hash, {HASH_BITS} - b.depth))[0].shard"
+    bucket = f"filter(buckets, b -> b.prefix = shiftright(hash, {HASH_BITS} - b.depth))[0]"
+    task = f"CAST(shiftright(shiftleft(bucket.prefix, {HASH_BITS} - bucket.depth), {HASH_BITS - task_bits}) AS INT)"
     return (
         join_lookup(slotted, directory(manifest, depth), ["slot"], "hash")
-        .withColumn("shard", F.expr(shard))
-        .repartition("shard")
+        .withColumn("bucket", F.expr(bucket))
+        .selectExpr("* EXCEPT (buckets, bucket)", "bucket.shard", f"{task} AS task")
+        .repartitionById(2**task_bits, "task")
         .sortWithinPartitions("shard", "place")
     )
 
@@ -117,18 +127,27 @@ def directory(manifest: DataFrame, depth: int) -> DataFrame:
 
 
 def _separate_copies(sized: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with their ``place`` and their sizes by hash, after rehashing the copies that no bit can split."""
+    """The rows with their ``place`` and their sizes by hash, after rehashing copies above ``max_bytes`` in all."""
     rows = sized.withColumn("place", F.monotonically_increasing_id())
     cells = materialize(_cells(sized), "shard-cells")
     is_crowded = F.expr(f"n_rows > 1 AND n_bytes > {max_bytes}")
     if cells.where(is_crowded).isEmpty():
         return rows, cells
     crowded = materialize(cells.where(is_crowded).select("hash"), "shard-crowded")
-    # Places can differ when a task is run again, so hashes that depend on them are stored before they are used.
-    numbered = join_lookup(rows, crowded, ["hash"], "place", "inner").withColumn("hash", F.expr(_hash("hash", "place")))
-    copies = materialize(numbered, "shard-copies")
-    others = join_lookup(rows, crowded, ["hash"], "place", "left_anti")
-    return others.unionByName(copies), cells.where(~is_crowded).unionByName(_cells(copies))
+    suspects, others = split_likely_matches(rows, crowded, ["hash"])
+    # Places can differ when a task is run again, so they are stored before rows are numbered by them.
+    suspects = materialize(suspects, "shard-copies")
+    numbered = scan_in_blocks(
+        suspects,
+        ["hash"],
+        ["place"],
+        f"place DIV {_REPEATS_AT_ONCE}",
+        running={"nth": "1L"},
+        totals={"all_bytes": ("sum", "n_bytes")},
+    )
+    own_hash = f"IF(nth > 1 AND all_bytes > {max_bytes}, {_hash('hash', 'nth')}, hash)"
+    rows = others.unionByName(numbered.withColumn("hash", F.expr(own_hash)).select(rows.columns))
+    return rows, materialize(_cells(rows), "shard-cells")
 
 
 def _cells(rows: DataFrame) -> DataFrame:

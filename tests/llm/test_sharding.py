@@ -2,8 +2,11 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from skyledger.llm import queries
 from skyledger.llm.sharding import HASH_BITS, assign_shards, split_buckets, write_shards
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 
@@ -57,6 +60,24 @@ def test_copies_that_exceed_the_limit_together_are_spread(spark, tmp_path):
     assert Counter(shards.rows.drop("shard").collect()) == Counter(table.collect())
 
 
+def test_repeats_can_be_spread_over_independent_shards_in_the_same_way_every_time(spark, tmp_path):
+    table = numbered(spark, 400).withColumn("repeat", F.explode(F.lit([1, 2]))).drop("repeat")
+    one, other = (
+        sorted(write_shards(rows, str(tmp_path / name), 4000, spread_repeats=True).rows.drop("text").collect())
+        for name, rows in (("one", table), ("other", table.repartition(3)))
+    )
+    assert one == other and [row.doc_id for row in one] == sorted([*range(400)] * 2)
+    assert len(set(one)) > 750
+    writers = {path.name.split("-")[1] for path in tmp_path.glob("one/shards/shard=*/*.parquet")}
+    assert len(writers) == len({row.shard for row in one}) > 8
+
+
+def test_the_query_lists_every_document_with_its_size(spark, sample_dir):
+    stored = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    expected = [(row["doc_id"], 1, "", len(row["text"].encode())) for row in stored]
+    assert sorted(queries.document_shards(spark, sample_dir).collect()) == sorted(expected)
+
+
 def test_odd_rows_and_columns_are_all_stored(spark, tmp_path):
     table = with_clashing_columns(documents(spark, ODD_ROWS))
     shards = write_shards(table.selectExpr("*", "'mine' AS shard"), str(tmp_path), 2000)
