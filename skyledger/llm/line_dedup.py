@@ -66,7 +66,8 @@ class LineIndex:
 
         A null or empty text is one empty line and stays as it is; a text that loses all lines becomes empty. Rows that
         share an id, null included, count as one document, and a null id comes last. The two counts replace input
-        columns of the same names, and all others are kept. An empty batch gives an empty table.
+        columns of the same names, and all others are kept. A very long text is cleaned whole, in one task's memory. An
+        empty batch gives an empty table.
         """
         if not re.fullmatch(r"[\w.-]+", name):
             raise ValueError("a batch name consists of letters, digits, '_', '.' and '-'")

@@ -41,7 +41,8 @@ def mix_sources(
 
     A null source is a source of its own. A null or empty text has size 0 but is drawn like its source's other
     documents. Rows with the same id and text, nulls included, are numbered as they are read, and then drawn and placed
-    like distinct documents. An empty table gives an empty one.
+    like distinct documents. A very long text is copied whole. Rows whose 64-bit keys happen to be equal come in either
+    order. An empty table gives an empty one.
     """
     rates = repetition_rates(documents, weights, temperature=temperature, epochs=epochs, size=size)
     lookup = rates.where("rate > 0").selectExpr("struct(source) AS source", "rate")

@@ -61,7 +61,8 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     A null or empty text has no words and fails the base rules. A distance is null, and rejects nothing, where a
     minimum-length guard applies. If ``lang`` is null or has no reference, characters are compared with the reference
     of all languages and words are not compared. Repeated rows are all returned and all count for the references; ties
-    among common words go to the smaller word. Other columns are ignored. An empty table gives an empty one.
+    among common words go to the smaller word. Other columns are ignored. A very long text is measured whole, in one
+    task's memory. An empty table gives an empty one.
     """
     columns = (*MEASURES, "base_failed", "reason IS NULL AS kept", "character_distance", "word_distance", "reason")
     return _verdicts(documents, rules).selectExpr("content.doc_id", *columns)

@@ -72,7 +72,8 @@ def write_archives(
 
     A null ``html`` is an empty payload. A null ``url`` stays null in the index and is ``about:blank`` in the record.
     A null ``page_id`` comes last. Rows that tie for the smallest id are all responses, and wholly repeated rows share
-    their record id. Other columns are ignored. An empty table gives an empty index and no archive.
+    their record id. Other columns are ignored. A very long page is one record, which a task holds whole. An empty table
+    gives an empty index and no archive.
     """
     spark, payload = pages.sparkSession, "CAST(coalesce(html, '') AS BINARY)"
     captures = pages.selectExpr("CAST(page_id AS BIGINT)", "url", f"{payload} AS payload").selectExpr(

@@ -20,7 +20,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(n, prose(n, 900 if n == 0 else 200), "en", "books" if n % 10 == 9 else "web") for n in range(300)]
     junk, leak = prose(400, 200).upper(), f"{prose(403, 200)} {ITEM}"
     copy, near_copy = clean[1][1], f"{clean[0][1]} End."
-    rows = [*clean, *enumerate([junk, copy, near_copy, leak], start=400), *ODD_ROWS[:-1]]
+    rows = [*clean, *enumerate([junk, copy, near_copy, leak], start=400), *ODD_ROWS]
     docs = table = write_inputs(spark, tmp_path, with_clashing_columns(documents(spark, rows)))
     ids = [Counter(row[0] for row in rows)]
     for name, stage in corpus_pipeline.STAGES:
