@@ -5,7 +5,8 @@ Parquet and read again as the next stage's ``docs``, so a lost executor costs pa
 the columns that they were given.
 
 Odd rows follow the operators' rules: null and empty texts go in the first stage and repeated rows in the second, while
-null ids, languages and sources and extra columns pass through. An empty table stays empty.
+null ids, languages and sources and extra columns pass through, except that the last stage replaces one called
+``shard``. A very long text is read whole, in one task's memory. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -45,9 +46,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write shards of bounded size to the scratch folder, and return their rows with the ``shard`` of each.
 
-    The copies that mixing made of a document share a shard, in which they keep their shuffled places.
+    The copies that mixing made of a document fall into independent shards, in which they keep their shuffled places.
     """
-    return write_shards(docs, scratch_folder(spark, "shards")).rows
+    return write_shards(docs, scratch_folder(spark, "shards"), spread_repeats=True).rows
 
 
 STAGES = [
