@@ -156,7 +156,7 @@ def _train(
         probabilityCol="network_output",
     )
     cross_entropy = F.avg(-F.log(vector_to_array("network_output")[F.col("label")] + 1e-15))
-    best, best_loss, stale_rounds = None, math.inf, 0
+    best, best_loss, kept_at, stale_rounds = None, math.inf, (0, math.inf), 0
     for done in range(0, settings.max_passes, settings.passes_per_round):
         network = trainer.setMaxIter(min(settings.passes_per_round, settings.max_passes - done)).fit(fitted)
         trainer.setInitialWeights(network.weights)
@@ -164,8 +164,10 @@ def _train(
         for passes in range(_REPORT_EVERY * (done // _REPORT_EVERY + 1), max(losses) + 1, _REPORT_EVERY):
             log.info("training loss after %d passes: %.4f", passes, losses[passes])
         (loss,) = network.transform(validation).select(cross_entropy).first()
-        best, best_loss, stale_rounds = (network, loss, 0) if loss < best_loss else (best, best_loss, stale_rounds + 1)
+        stale_rounds += 1
+        if loss < best_loss:
+            best, best_loss, kept_at, stale_rounds = network, loss, max(losses.items()), 0
         if stale_rounds == settings.patience:
             break
-    log.info("training loss at the end, after %d passes: %.4f", *max(losses.items()))
+    log.info("training loss at the end, after %d passes: %.4f", *kept_at)
     return best
