@@ -22,13 +22,14 @@ from skyledger.operators.series_training import ForecastSettings
 from skyledger.operators.star import Star
 from skyledger.plans.collect import live, neo, news, weather
 from skyledger.plans.lake.backfill import import_neo_dumps, import_news_dumps
+from skyledger.plans.lake.reconciliation import reconcile
 from skyledger.plans.neo.catalogue import StoredCatalogue
 from skyledger.plans.neo.positions import earth_centred_positions, solar_positions
 from skyledger.plans.neo.records import with_record_arrival
 from skyledger.plans.neo.star import load_records
 from skyledger.plans.news.entries import with_entry_arrival
 from skyledger.plans.news.numbered_warehouse import append_facts
-from skyledger.plans.news.star import load_items
+from skyledger.plans.news.star import NEWS_STAR, STORY, load_items
 from skyledger.plans.threat import model
 from skyledger.plans.warehouse import landed, publish, refresh, repair
 from skyledger.plans.weather.feeds import FEEDS
@@ -117,6 +118,7 @@ _WAREHOUSE = _option("--warehouse", required=True, help="folder for the stars")
 _FOLDER = _option("--folder", required=True, help="folder for the job's own tables")
 _MODEL = _option("--model", required=True, help="folder for the saved model")
 _OUTPUT = _option("--output", help="new Parquet folder for the result")
+_RAW_FILES = _option("--raw-files", help="landing folder of JSON files to use for lake_files")
 _DUMPS = _option("path", help="JSON file, folder or pattern")
 _STAR = _option("star", choices=list(refresh.STARS))
 _BACKFILL = _option("--backfill", action="store_true", help="land everything, not only what is recent")
@@ -225,7 +227,7 @@ def _import_news_dump(spark: SparkSession, options: argparse.Namespace) -> DataF
     return import_news_dumps(spark, options.path, read_scorer(spark, options.data), options.warehouse).row_counts()
 
 
-@_command("load", _STAR, _DATA, _WAREHOUSE, _option("--raw-files", help="folder of JSON files to use for lake_files"))
+@_command("load", _STAR, _DATA, _WAREHOUSE, _RAW_FILES)
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the raw documents that are waiting into a star and show the sizes of its tables."""
     files = options.raw_files or stream_table(spark, options.data, "lake_files")
@@ -236,6 +238,20 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return star_loads.load_weather_documents(files, options.warehouse).row_counts()
 
 
+@_command("reconcile", _DATA, _WAREHOUSE, _RAW_FILES, _OUTPUT)
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the raw documents that are waiting, then account for every file; fail if anything is lost unreported."""
+    waiting = options.raw_files or stream_table(spark, options.data, "lake_files")
+    star_loads.load_all_documents(spark, waiting, read_scorer(spark, options.data), options.warehouse)
+    return reconcile(spark, options.raw_files or read_table(spark, options.data, "lake_files"), options.warehouse)
+
+
+@_command("news-changes", _WAREHOUSE, _option("--since", type=int, default=-1, help="last load seen, from 0"), _OUTPUT)
+def _news_changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the stories that later loads of the news star have inserted, updated or given more facts."""
+    return Star(spark, options.warehouse, NEWS_STAR).changes(STORY, options.since)
+
+
 @_command("refresh", _DATA, _WAREHOUSE)
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Import and verify all three stars."""
@@ -262,6 +278,13 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     print(*Star(spark, options.warehouse, refresh.STARS[options.star]).compact(), sep="\n")
 
 
+@_command("superseded-snapshots", _LANDING)
+def _superseded_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the collectors' folders in which every snapshot has been replaced, and which may therefore be expired."""
+    kinds = neo.DAILY, neo.BACKFILL, news.RECENT, news.BACKFILL, weather.DAILY
+    print(*(folder for kind in kinds for folder in kind.superseded(spark, options.landing)), sep="\n")
+
+
 @_command("verify", _STAR, _WAREHOUSE)
 def _verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fail unless a star's keys are unique and its links hold."""

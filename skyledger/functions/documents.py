@@ -1,8 +1,8 @@
 """Strict, exact JSON parsing against declared schemas.
 
 With a plain schema, ``from_json`` passes bare numbers through a double, reads the start of a cut-off document, and
-cannot tell an absent member from a null one. So it only takes a document apart: each element of its lists becomes a
-VARIANT of its own, which is why VARIANT's size limit applies to one record and never to a document. Elements are then
+cannot tell an absent member from a null one. So ``json_text`` takes a document apart: each element of its lists becomes
+a VARIANT of its own, which is why VARIANT's size limit applies to one record and never to a document. Elements are then
 cast to a *shape*: a Spark type whose leaves are still VARIANT. A list or object of the wrong kind becomes null there,
 and unknown members are ignored.
 """
@@ -13,67 +13,33 @@ from functools import cache
 
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
-# Spark stops reading after the first JSON value. Finding this marker right behind it proves that nothing was left.
-_END_MARKER = "end_of_document_5d1c0b7e"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-
-# VARIANT keeps bare numbers of up to 38 digits exactly but turns longer ones, and those with an exponent, into
-# doubles, which hold 15. The last pattern skips strings and short numbers, then captures one such number.
-_TOO_LONG = r"[0-9.]{16,38}+[0-9.eE]"
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_NEXT_LONG_NUMBER = (
-    rf'\G((?:{_JSON_STRING}|[^"0-9-]++|(?!-?{_TOO_LONG}){_JSON_NUMBER})*+)({_JSON_NUMBER})(?=\s*+[,\]}}])'
-)
-
-
-def with_exact_numbers(body: str) -> str:
-    """``body`` with quotes around each bare number whose digits parsing would otherwise lose."""
-    return f"""IF({body} RLIKE r'{_TOO_LONG}', regexp_replace({body}, r'{_NEXT_LONG_NUMBER}', '$1"$2"'), {body})"""
-
-
-def is_list(body: str) -> str:
-    """Whether ``body`` is one complete list."""
-    return f"({_list_elements(body)} IS NOT NULL)"
-
-
-def is_object(body: str) -> str:
-    """Whether ``body`` is one complete object. Its members are only skipped over."""
-    marked = _from_json(f"""concat('[', {body}, ',{{"{_END_MARKER}":1}}]')""", f"ARRAY<STRUCT<{_END_MARKER} INT>>")
-    return f"({marked} <=> array(named_struct('{_END_MARKER}', NULL), named_struct('{_END_MARKER}', 1)))"
+from skyledger.functions.json_text import is_object, let, member_texts, parse_elements, well_formed
 
 
 def read_shape(body: str, shape: str) -> str:
-    """Parse ``body`` into ``shape``, an ARRAY or a STRUCT; null unless it is one complete list or object."""
-    outline = _parse_schema(shape)
-    if isinstance(outline, ArrayType):
-        return _cast(_list_elements(body), outline)
-    kinds = {field.name: "ARRAY<VARIANT>" if isinstance(field.dataType, ArrayType) else "VARIANT" for field in outline}
-    members = _from_json(body, "STRUCT<" + ", ".join(f"{name} {kind}" for name, kind in kinds.items()) + ">")
-    shaped = ", ".join(f"'{field.name}', {_cast(f'members.{field.name}', field.dataType)}" for field in outline)
-    return f"IF({is_object(body)}, transform(array({members}), members -> named_struct({shaped}))[0], NULL)"
+    """Parse ``body`` into ``shape``, an ARRAY or a STRUCT.
 
-
-def read_sections(body: str, element_shape: str) -> str:
-    """The ``key`` and ``value`` of each member of an object whose members, of any names, are lists.
-
-    They come in written order. A repeated member has its last value, and one that is no list has the value null. The
-    whole is null unless ``body`` is one complete object.
+    The result is null unless ``body`` is one complete list or object and all that ``shape`` asks of it could be read.
     """
-    lists = _from_json(body, "MAP<STRING, ARRAY<VARIANT>>")
-    # A member that is no list spoils the map. Members are then read as text, with strings that look like lists marked.
-    opening, marked = """'"['""", f"""'"{_END_MARKER}['"""
-    texts = _from_json(f"replace({body}, {opening}, {marked})", "MAP<STRING, STRING>")
-    one_by_one = f"transform_values({texts}, (key, text) -> {_list_elements(f'replace(text, {marked}, {opening})')})"
-    last = "element_at(filter(entries, entry -> entry.key = name), -1).value"
-    section = f"named_struct('key', name, 'value', {_cast(last, _parse_schema(f'ARRAY<{element_shape}>'))})"
-    entries = f"IF({is_object(body)}, map_entries(coalesce({lists}, {one_by_one})), NULL)"
-    return f"transform(array({entries}), entries -> transform(array_distinct(entries.key), name -> {section}))[0]"
+    outline = _parse_schema(shape)
+    if isinstance(outline, ArrayType):
+        return let(f"IF({_has_gap('list')}, NULL, {_cast('list', outline)})", list=parse_elements(well_formed(body)))
+    lists, shaped, gaps = [], [], ["false"]
+    for field in outline:
+        text, parsed = f"texts['{field.name}']", f"lists.{field.name}"
+        gaps.append(_has_gap(parsed))
+        if not isinstance(field.dataType, ArrayType):
+            text, parsed = f"concat('[', {text}, ']')", f"{parsed}[0]"
+        lists.append(f"'{field.name}', {parse_elements(text)}")
+        shaped.append(f"'{field.name}', {_cast(parsed, field.dataType)}")
+    complete = f"IF({' OR '.join(gaps)}, NULL, named_struct({', '.join(shaped)}))"
+    members = let(complete, texts=member_texts("text"), lists=f"named_struct({', '.join(lists)})")
+    return let(f"IF({is_object('text')}, {members}, NULL)", text=well_formed(body))
 
 
-def read_typed(body: str, schema: str) -> str:
-    """Parse ``body`` into ``schema``, a type with text and boolean leaves; null if it is unreadable."""
-    return _typed_once(read_shape(body, shape_of(schema)), schema)
+def decode_each(variants: str, schema: str) -> str:
+    """Convert each of an array of parsed JSON values, so that the array has the type ``schema``."""
+    return _typed_once(_cast(variants, _parse_schema(schema)), schema)
 
 
 def decode(variant: str, schema: str) -> str:
@@ -102,20 +68,18 @@ def field_names(schema: str) -> list[str]:
     return _parse_schema(schema).fieldNames()
 
 
+def field_types(schema: str) -> dict[str, str]:
+    """The type of each top-level field of a struct schema."""
+    return {field.name: field.dataType.simpleString() for field in _parse_schema(schema)}
+
+
 @cache
 def _parse_schema(schema: str) -> DataType:
     return DataType.fromDDL(schema)
 
 
-def _from_json(text: str, schema: str) -> str:
-    return f"from_json({text}, '{schema}', {_STRICT})"
-
-
-def _list_elements(body: str) -> str:
-    """The elements of ``body``; null unless it is one complete list."""
-    marked = _from_json(f"""concat('[', {body}, ',["{_END_MARKER}"]]')""", "ARRAY<ARRAY<VARIANT>>")
-    is_complete = f"try_cast(get(get(parsed, 1), 0) AS STRING) = '{_END_MARKER}'"
-    return f"get(get(filter(array({marked}), parsed -> {is_complete}), 0), 0)"
+def _has_gap(elements: str) -> str:
+    return f"exists({elements}, element -> element IS NULL)"
 
 
 def _cast(value: str, shape: DataType) -> str:
@@ -134,8 +98,7 @@ def _shape(data_type: DataType) -> str:
 
 
 def _typed_once(shaped: str, schema: str) -> str:
-    """Type the leaves of ``shaped``, which is bound to a lambda variable so that it is evaluated only once."""
-    return f"transform(array({shaped}), shaped -> {_typed('shaped', _parse_schema(schema), 0)})[0]"
+    return let(_typed("shaped", _parse_schema(schema), 0), shaped=shaped)
 
 
 def _typed(value: str, data_type: DataType, depth: int) -> str:

@@ -1,6 +1,6 @@
 """Surrogate keys and arrival order."""
 
-ARRIVAL_TYPE = "STRUCT<fetched_at TIMESTAMP, origin_id BIGINT, pos INT>"
+ARRIVAL_TYPE = "STRUCT<fetched_at TIMESTAMP, origin_id BIGINT, pos BIGINT>"
 
 
 def surrogate_key(*values: str) -> str:

@@ -58,7 +58,8 @@ def join_dimensions(
     hot = materialize(_hot_ids(facts, fact_id, large, sample_every), "hot-ids") if large else None
     for link in large:
         values = dimensions[link].selectExpr(link, f"struct(* EXCEPT ({link})) AS cold")
-        hot_values = values.join(F.broadcast(hot.where(f"link = '{link}'").selectExpr(f"id AS {link}")), link)
+        hot_ids = hot.where(f"link = '{link}'").selectExpr(f"id AS {link}")
+        hot_values = values.join(F.broadcast(hot_ids), link, "left_semi")
         facts = (
             facts.join(F.broadcast(hot_values.withColumnRenamed("cold", "hot")), link, "left")
             .selectExpr("*", f"IF({link} IS NULL OR hot IS NOT NULL, {fact_id}, {link}) AS route")

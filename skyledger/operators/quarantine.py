@@ -1,17 +1,21 @@
-"""Separate checked rows into an accepted and a rejected table."""
+"""Keep what a job refuses: in a quarantine table that loads add to, or beside the rows that one job accepted."""
 
 from __future__ import annotations
 
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.keys import ARRIVAL_TYPE, surrogate_key
 from skyledger.sources.folders import new_version
+from skyledger.sources.stored import InsertOnlyTable
 
 log = logging.getLogger(__name__)
 
+QUARANTINE_COLUMNS = {"reject_id": "BINARY", "arrival": ARRIVAL_TYPE, "reason": "STRING", "payload": "STRING"}
+
 
 class Verdicts(NamedTuple):
     """The two written tables, which together hold every checked row exactly once."""
@@ -20,6 +24,18 @@ class Verdicts(NamedTuple):
     rejected: DataFrame
 
 
+def open_quarantine(spark: SparkSession, folder: str) -> InsertOnlyTable:
+    """The quarantine table in ``folder``."""
+    fetched = "unix_seconds(arrival.fetched_at) DIV 3600"
+    return InsertOnlyTable(spark, f"{folder}/quarantine", QUARANTINE_COLUMNS, ["reject_id"], locality=fetched)
+
+
+def set_aside(rejects: DataFrame, quarantine: InsertOnlyTable) -> None:
+    """Store rows of ``arrival``, ``reason`` and ``payload``, the refused input as text, once each."""
+    reject_id = surrogate_key(f"CAST(arrival AS {ARRIVAL_TYPE})", "reason", "payload")
+    quarantine.upsert(rejects.selectExpr("*", f"{reject_id} AS reject_id"))
+
+
 def split_rejected(checked: DataFrame, folder: str) -> Verdicts:
     """In one pass, write rows with a null ``reason`` to ``verdict=accepted`` and the others to ``verdict=rejected``."""
     spark = checked.sparkSession

@@ -2,6 +2,7 @@
 
 Ids are hashes of natural keys, so a fact gets its dimension ids without a join and a row keeps its id for ever.
 Dimensions are written before facts and every write is idempotent: running a stopped load again repairs it.
+Loads are numbered from 0, and one that was stopped keeps its number until it has succeeded.
 """
 
 from __future__ import annotations
@@ -15,15 +16,15 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.keys import ARRIVAL_TYPE, surrogate_key
 from skyledger.functions.times import calendar_fields
-from skyledger.operators.frames import aliased
+from skyledger.operators.frames import aliased, to_ddl
 from skyledger.operators.joins import join_dimensions
+from skyledger.operators.quarantine import open_quarantine, set_aside
 from skyledger.session import run_together
+from skyledger.sources.folders import create_marker, glob
 from skyledger.sources.stored import InsertOnlyTable, MergeTable
 
 FACT_ID = "fact_sheet_id"
 
-QUARANTINE_COLUMNS = {"reject_id": "BINARY", "arrival": ARRIVAL_TYPE, "reason": "STRING", "payload": "STRING"}
-
 
 @dataclass(frozen=True)
 class Dimension:
@@ -31,7 +32,8 @@ class Dimension:
 
     With ``optional``, a row whose first key column is null has a null id and no dimension row. ``derived`` columns
     are INT expressions over the key. ``first_wins`` and ``last_wins`` columns follow arrival order. A ``large``
-    dimension grows with the facts and is stored in buckets, so that neither a load nor a view shuffles it.
+    dimension grows with the facts. It is merged on reading, within buckets, so a load does not read it and a view does
+    not shuffle it. A ``tracked`` one remembers the ``last_wins`` values that each load brought.
     """
 
     table: str
@@ -39,9 +41,11 @@ class Dimension:
     key: Mapping[str, str]
     optional: bool = False
     large: bool = False
+    tracked: bool = False
     derived: Mapping[str, str] = field(default_factory=dict)
     first_wins: Mapping[str, str] = field(default_factory=dict)
     last_wins: Mapping[str, str] = field(default_factory=dict)
+    locality: str | None = None
 
     @property
     def columns(self) -> dict[str, str]:
@@ -57,26 +61,30 @@ class Dimension:
 
     def open(self, spark: SparkSession, folder: str) -> InsertOnlyTable | MergeTable:
         """The stored table. One whose rows change also remembers which arrivals its values came from."""
-        path, key = f"{folder}/{self.table}", [self.id_column]
-        if not self.first_wins and not self.last_wins:
-            return InsertOnlyTable(spark, path, self.columns, key, bucketed=self.large)
-        rules = {
-            **{name: f"first({name})" for name in self.key},
-            **{name: f"min_by({name}, first_arrival)" for name in self.first_wins},
-            **{name: f"max_by({name}, last_arrival)" for name in self.last_wins},
-            "first_arrival": "min(first_arrival)",
-            "last_arrival": "max(last_arrival)",
-        }
-        columns = {**self.columns, "first_arrival": ARRIVAL_TYPE, "last_arrival": ARRIVAL_TYPE}
-        return MergeTable(spark, path, columns, key, rules)
-
-    def members(self, rows: DataFrame) -> DataFrame:
+        path, key, columns = f"{folder}/{self.table}", [self.id_column], self.columns
+        if not (self.large or self.first_wins or self.last_wins):
+            return InsertOnlyTable(spark, path, columns, key, locality=self.locality)
+        rules, batch_rules = {name: f"first({name})" for name in (*self.key, *self.derived)}, {}
+        if self.first_wins or self.last_wins:
+            columns.update(first_arrival=ARRIVAL_TYPE, last_arrival=ARRIVAL_TYPE)
+            rules.update({name: f"min_by({name}, first_arrival)" for name in self.first_wins})
+            rules.update({name: f"max_by({name}, last_arrival)" for name in self.last_wins})
+            rules.update(first_arrival="min(first_arrival)", last_arrival="max(last_arrival)")
+        if self.tracked:
+            columns["history"] = f"ARRAY<STRUCT<arrival {ARRIVAL_TYPE}, {to_ddl(self.last_wins)}, load_no INT>>"
+            batch_rules["history"] = "max(history)"
+            rules["history"] = "array_distinct(flatten(collect_list(history)))"
+        return MergeTable(spark, path, columns, key, rules, bucketed=self.large, batch_rules=batch_rules)
+
+    def members(self, rows: DataFrame, load_no: int = 0) -> DataFrame:
         """What ``rows`` contribute to the stored table, repeats included."""
         added = dict(self.derived)
         if self.id_column not in rows.columns:
             added[self.id_column] = self.id_expression
         if self.first_wins or self.last_wins:
             added.update(first_arrival="arrival", last_arrival="arrival")
+        if self.tracked:
+            added["history"] = f"array(struct(arrival, {', '.join(self.last_wins)}, {load_no}))"
         present = rows.where(f"{next(iter(self.key))} IS NOT NULL") if self.optional else rows
         return present.selectExpr("*", *aliased(added))
 
@@ -87,7 +95,15 @@ class Dimension:
         return table.read()
 
 
-TIME = Dimension("dim_time", "time_id", {"minute_ts": "TIMESTAMP"}, optional=True, derived=calendar_fields("minute_ts"))
+EPOCH_MINUTE = "unix_seconds(minute_ts) DIV 60"
+TIME = Dimension(
+    "dim_time",
+    "time_id",
+    {"minute_ts": "TIMESTAMP"},
+    optional=True,
+    derived=calendar_fields("minute_ts"),
+    locality=EPOCH_MINUTE,
+)
 
 
 @dataclass(frozen=True)
@@ -103,13 +119,15 @@ class Period:
 class StarSchema:
     """A fact table and its dimensions.
 
-    A fact's natural key is its ``own_columns`` and its dimension ids, except those in ``outside_key``.
+    A fact's natural key is its ``own_columns`` and its dimension ids, except those in ``outside_key``. ``locality`` is
+    a number that follows from that key, and of which one batch holds few values or few ranges.
     """
 
     name: str
     fact_table: str
     dimensions: tuple[Dimension, ...]
     period: Period
+    locality: str
     own_columns: Mapping[str, str] = field(default_factory=dict)
     outside_key: tuple[str, ...] = ()
 
@@ -119,6 +137,11 @@ class StarSchema:
         links = [dimension.id_column for dimension in self.dimensions]
         return [*(link for link in links if link not in self.outside_key), *self.own_columns]
 
+    @property
+    def fact_id(self) -> str:
+        """The id of a fact that has its key columns."""
+        return surrogate_key(*self.fact_key)
+
     @property
     def fact_columns(self) -> dict[str, str]:
         """The columns of the fact table."""
@@ -149,10 +172,16 @@ class Star:
         self.spark = spark
         self.schema = schema
         self.dimensions = {dimension.table: dimension.open(spark, folder) for dimension in schema.dimensions}
+        fact_columns = {"load_no": "INT", **schema.fact_columns}
         self.facts = InsertOnlyTable(
-            spark, f"{folder}/{schema.fact_table}", schema.fact_columns, [FACT_ID], schema.period.name
+            spark, f"{folder}/{schema.fact_table}", fact_columns, [FACT_ID], schema.period.name, schema.locality
         )
-        self.quarantine = InsertOnlyTable(spark, f"{folder}/quarantine", QUARANTINE_COLUMNS, ["reject_id"])
+        self.quarantine = open_quarantine(spark, folder)
+        self._load_markers = f"{folder}/loads"
+
+    def last_load(self) -> int:
+        """The number of the last load that succeeded, or -1."""
+        return len(glob(self.spark, f"{self._load_markers}/[0-9]*")) - 1
 
     def load(self, facts: DataFrame, rejects: DataFrame, records: DataFrame | None = None) -> None:
         """Store one batch. The frames are read several times, so they should come from a cached one.
@@ -160,23 +189,55 @@ class Star:
         ``facts`` has one row per fact, repeats allowed, with all dimension values as columns. ``records`` may give
         the rows that the facts were unnested from; dimensions are then taken from these fewer rows where possible.
         """
-        facts = self.schema.with_ids(facts)
+        facts, load_no = self.schema.with_ids(facts), self.last_load() + 1
         record_columns = set() if records is None else set(records.columns)
 
         def store(dimension: Dimension) -> None:
             rows = records if record_columns >= dimension.key.keys() else facts
-            self.dimensions[dimension.table].upsert(dimension.members(rows))
+            self.dimensions[dimension.table].upsert(dimension.members(rows, load_no))
 
         writes = [partial(store, dimension) for dimension in self.schema.dimensions]
         run_together(self.spark, [*writes, partial(self.set_aside, rejects)])
         period = self.schema.period
-        keyed = aliased({FACT_ID: surrogate_key(*self.schema.fact_key), period.name: period.expression})
+        keyed = aliased({FACT_ID: self.schema.fact_id, period.name: period.expression, "load_no": str(load_no)})
         self.facts.upsert(facts.selectExpr("*", *keyed))
+        create_marker(self.spark, f"{self._load_markers}/{load_no}")
 
     def set_aside(self, rejects: DataFrame) -> None:
         """Quarantine rows of ``arrival``, ``reason`` and ``payload``, the refused input as text."""
-        reject_id = surrogate_key("arrival", "reason", "payload")
-        self.quarantine.upsert(rejects.selectExpr("*", f"{reject_id} AS reject_id"))
+        set_aside(rejects, self.quarantine)
+
+    def changes(self, dimension: Dimension, since: int = -1) -> DataFrame:
+        """One row for each successful load after ``since`` and each row of the tracked ``dimension`` that it changed.
+
+        ``action`` is ``inserted``, else ``updated`` if a value differs from its ``old_`` one, else ``extended`` if the
+        load has ``facts_added`` to the row. What is merely delivered again, or too late to win, is no change.
+        """
+        link, is_wanted = dimension.id_column, f"load_no > {since} AND load_no <= {self.last_load()}"
+        counts = self.facts.read().where(is_wanted).groupBy(link, "load_no").count()
+        # Joined by the id alone, the dimension stays in its buckets.
+        added = counts.groupBy(link).agg(F.expr("map_from_entries(collect_list(struct(load_no, count))) AS added"))
+        old, new = (f"array_max(filter(history, entry -> entry.load_no {sign} load_no))" for sign in ("<", "<="))
+        differs = " OR ".join(f"old.{name} IS DISTINCT FROM new.{name}" for name in dimension.last_wins)
+        action = f"""CASE
+            WHEN old IS NULL THEN 'inserted' WHEN {differs} THEN 'updated' WHEN facts_added > 0 THEN 'extended'
+        END"""
+        return (
+            self.dimensions[dimension.table]
+            .read()
+            .join(added, link, "left")
+            .selectExpr("*", f"explode(filter(array_distinct(history.load_no), load_no -> {is_wanted})) AS load_no")
+            .selectExpr("*", f"{old} AS old", f"{new} AS new", "coalesce(added[load_no], 0) AS facts_added")
+            .selectExpr(
+                "load_no",
+                *dimension.key,
+                f"{action} AS action",
+                *(f"old.{name} AS old_{name}" for name in dimension.last_wins),
+                *(f"new.{name}" for name in dimension.last_wins),
+                "facts_added",
+            )
+            .where("action IS NOT NULL")
+        )
 
     def compact(self) -> list[str]:
         """Merge the small files that loads have left, and return the folders that may now be expired."""
@@ -185,7 +246,7 @@ class Star:
 
     def tables(self) -> dict[str, DataFrame]:
         """The six tables by name. Facts are listed first, so a load that runs meanwhile makes none an orphan."""
-        facts = self.facts.read()
+        facts = self.facts.read().drop("load_no")
         dimensions = {
             dimension.table: self.dimensions[dimension.table].read().selectExpr(*dimension.columns)
             for dimension in self.schema.dimensions

@@ -6,7 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.documents import text_of, with_exact_numbers
+from skyledger.functions.documents import text_of
+from skyledger.functions.json_text import with_exact_numbers
 from skyledger.functions.numbers import to_decimal, whole
 from skyledger.functions.times import observation_day
 from skyledger.operators.joins import join_lookup
@@ -50,7 +51,7 @@ def collect_daily(
         lines = materialize(lines, "scanned-pages")
         (first_day,) = lines.selectExpr("min(run_date)").first()
         others = DAILY.read(responses.sparkSession, landing, first_day).where(f"NOT ({in_range})")
-        kept = materialize(others.join(lines, list(DAILY.name_columns), "left_semi"), "kept-pages")
+        kept = others.join(lines, list(DAILY.name_columns), "left_semi")
         lines = lines.unionByName(kept, allowMissingColumns=True)
     return _land(lines, DAILY, landing, counted=in_range)
 

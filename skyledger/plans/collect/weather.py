@@ -40,7 +40,7 @@ def collect_snapshots(responses: DataFrame, landing: str) -> dict[str, int]:
     )
     complete = runs.where(f"answered = {len(FEEDS)}").selectExpr("*", "to_date(run_at) AS snapshot_date")
     latest = last_per_key(complete, list(DAILY.name_columns), "run_at")
-    if DAILY.has_landed(responses.sparkSession, landing):
+    if DAILY.publications(responses.sparkSession, landing):
         latest = _not_superseded(latest, responses, landing)
     totals = DAILY.write(latest, landing, **{feed.name: feed.entry_count(f"feeds.{feed.name}") for feed in FEEDS})
     landed = {feed.name: totals[feed.name] for feed in FEEDS}

@@ -8,16 +8,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.keys import arrival
 from skyledger.operators.frames import spread
-from skyledger.operators.joins import join_lookup
 from skyledger.operators.sentiment import SentimentScorer
 from skyledger.operators.star import Star
-from skyledger.plans.lake.documents import document_rows, parse_documents
+from skyledger.plans.lake.documents import document_faults, document_rows, parse_outlines
+from skyledger.plans.lake.outlines import outline_pieces
 from skyledger.plans.neo.star import load_records
 from skyledger.plans.news.star import load_items
 from skyledger.session import materialize
+from skyledger.sources.folders import glob
 from skyledger.sources.json_dumps import BLOCK_BYTES, read_dump_pieces
+from skyledger.sources.listing import list_files
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +36,13 @@ def import_news_dumps(
 
 
 def _import(spark: SparkSession, path: str, dataset: str, block_bytes: int, load: Callable[[DataFrame], Star]) -> Star:
-    """A file with any unreadable piece loads nothing. It is logged, and its path goes to the quarantine."""
-    pieces = materialize(parse_documents(read_dump_pieces(spark, path, dataset, block_bytes), dataset), "parsed-pieces")
-    faults = pieces.where("reason IS NOT NULL").groupBy("file_name", "reason")
-    unreadable = materialize(faults.agg(F.expr(f"min({arrival('file_id')}) AS arrival")), "unreadable-dumps")
-    for (name,) in unreadable.select("file_name").toLocalIterator():
-        log.warning("%s is not one complete %s document; nothing of it was loaded", name, dataset)
-    sound = join_lookup(pieces, unreadable.select("file_name"), ["file_name"], "file_id", "left_anti")
-    star = load(spread(document_rows(sound)))
-    star.set_aside(unreadable.selectExpr("arrival", "reason", "file_name AS payload"))
+    """An unreadable file, even an empty one, loads nothing. It is logged, and its path goes to the quarantine."""
+    if not (matches := glob(spark, path)):
+        raise FileNotFoundError(f"nothing matches {path}")
+    pieces = read_dump_pieces(list_files(spark, matches), block_bytes).withColumn("dataset", F.lit(dataset))
+    documents = materialize(parse_outlines(outline_pieces(pieces), dataset), "parsed-pieces")
+    for name, reason in documents.where("reason IS NOT NULL").select("payload", "reason").toLocalIterator():
+        log.warning("nothing of %s was loaded as %s: %s", name, dataset, reason)
+    star = load(document_rows(spread(documents)))
+    star.set_aside(document_faults(documents))
     return star

@@ -1,60 +1,71 @@
-"""Parse raw documents, given as rows of ``lake_files``, into the rows that the loaders take.
+"""Parse raw documents into the rows that the loaders take, and into faults for all that they cannot take.
 
-A document is readable if it is complete JSON with its dataset's top level: a list of asteroid records (``neo``), an
-object from category to items (``news``), or an object of the four feeds (``weather``).
+One parse gives both. So every file, section and entry is either handed to a loader or named in ``document_faults``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from skyledger.functions.documents import (
-    field_names,
-    is_list,
-    is_object,
-    read_sections,
-    read_typed,
-    text_of,
-    with_exact_numbers,
-)
+from skyledger.functions.documents import decode_each, field_names, field_types, shape_of, text_of
+from skyledger.functions.json_text import is_list, let, parse_elements, with_exact_numbers
 from skyledger.functions.keys import arrival
 from skyledger.functions.numbers import decimal_midpoint, to_decimal
 from skyledger.operators.frames import aliased, evaluate_once, named_struct
+from skyledger.plans.lake.outlines import header_rows, outline_documents
 from skyledger.plans.neo.records import DIAMETER_BOUNDS, MIDPOINT_COLUMNS
 from skyledger.schemas import NEO_RECORD, NEWS_ITEM, WEATHER_FEEDS, WEATHER_FEEDS_JSON
 
+SECTION_REASONS = ("absent_section", "not_a_list")
+
 
 def parse_documents(files: DataFrame, dataset: str) -> DataFrame:
-    """One row per file of ``dataset`` with its parsed ``document``.
+    """:func:`parse_outlines` for the rows of ``lake_files`` that belong to ``dataset``."""
+    return parse_outlines(outline_documents(files.where(f"dataset = '{dataset}'")), dataset)
+
+
+def parse_outlines(outlines: DataFrame, dataset: str) -> DataFrame:
+    """Replace the sections of each outline by the parsed ``document``, the number of its ``entries``, and ``faults``.
 
-    An unreadable one has a ``reason`` in its place, and its text as ``payload``.
+    A fault has a ``pos``, a ``reason`` and a ``payload``. It is a section that is absent or no list, or a record or
+    item that is too large to parse. A weather entry of that size is null instead, and so is refused for its time tag.
     """
     parsers = {"neo": _neo_document, "news": _news_document, "weather": _weather_document}
-    parsed = evaluate_once(files.where(f"dataset = '{dataset}'"), document=parsers[dataset]())
-    return parsed.selectExpr("* EXCEPT (dataset, body)", *unreadable_columns("document"))
+    text = with_exact_numbers("section.text") if dataset == "neo" else "section.text"
+    parsed_list = f"named_struct('name', section.name, 'elements', {parse_elements(text)})"
+    lists = f"transform(filter(sections, section -> {is_list('section.text')}), section -> {parsed_list})"
+    list_entries = f"greatest(size(list.elements) - {header_rows('list.name')}, 0)"
+    entries = f"aggregate(lists, 0L, (total, list) -> total + {list_entries})"
+    faults = _section_faults()
+    if dataset != "weather":
+        faults = f"concat({faults}, {_oversized_entries(_first_pos(outlines))})"
+    columns = let(named_struct({"document": parsers[dataset](), "entries": entries, "faults": faults}), lists=lists)
+    return outlines.selectExpr("* EXCEPT (sections)", f"inline(array({columns}))")
 
 
-def unreadable_columns(parsed: str) -> list[str]:
-    """The projections ``reason`` and ``payload``, which are null unless column ``parsed`` is."""
-    return [f"IF({parsed} IS NULL, 'unreadable', NULL) AS reason", f"IF({parsed} IS NULL, body, NULL) AS payload"]
+def file_faults(outlines: DataFrame) -> DataFrame:
+    """The quarantine rows of the unreadable files."""
+    return outlines.where("reason IS NOT NULL").selectExpr(f"{arrival('file_id')} AS arrival", "reason", "payload")
 
 
-def unreadable_documents(files: DataFrame, dataset: str) -> DataFrame:
-    """The unreadable documents among ``files``, which are all of ``dataset``, as quarantine rows."""
-    unreadable = files.where(f"NOT {is_list('body') if dataset == 'neo' else is_object('body')}")
-    return unreadable.selectExpr(f"{arrival('file_id')} AS arrival", "'unreadable' AS reason", "body AS payload")
+def document_faults(documents: DataFrame) -> DataFrame:
+    """The quarantine rows of all that reaches no loader: unreadable files, and the ``faults`` of the others."""
+    faults = documents.selectExpr("file_id", "fetched_at", "inline(faults)")
+    return file_faults(documents).union(faults.selectExpr(arrival("file_id", "coalesce(pos, 0)"), "reason", "payload"))
 
 
 def document_rows(documents: DataFrame) -> DataFrame:
     """One row per asteroid record or news item, with its ``file_id``, its ``pos`` in the file and its ``arrival``."""
-    unnested = documents.selectExpr("file_id", "fetched_at", "posexplode(document) AS (pos, element)")
-    return unnested.selectExpr("file_id", "pos", f"{arrival('file_id', 'pos')} AS arrival", "element.*")
+    gaps = "array_compact(faults.pos) AS gaps"
+    unnested = documents.selectExpr("*", gaps).selectExpr("*", "posexplode(document) AS (place, element)")
+    placed = unnested.selectExpr("*", f"{_first_pos(documents)} + place AS pos").where("NOT array_contains(gaps, pos)")
+    return placed.selectExpr("file_id", "pos", f"{arrival('file_id', 'pos')} AS arrival", "element.*")
 
 
 def document_snapshots(documents: DataFrame) -> DataFrame:
-    """Weather documents as rows of ``weather_snapshots``. A weather collector is a station."""
-    readable = documents.where("reason IS NULL")
-    return readable.selectExpr("file_id AS snapshot_id", "collector_id AS station_id", "fetched_at", "document.*")
+    """Weather documents, or their parts, as rows of ``weather_snapshots``. A weather collector is a station."""
+    names = "file_id AS snapshot_id", "collector_id AS station_id", "fetched_at"
+    return documents.where("reason IS NULL").selectExpr(*names, *{"first_pos"} & set(documents.columns), "document.*")
 
 
 def exact_decimals(records: DataFrame) -> DataFrame:
@@ -72,12 +83,28 @@ def exact_decimals(records: DataFrame) -> DataFrame:
     )
 
 
+def _first_pos(documents: DataFrame) -> str:
+    return "first_pos" if "first_pos" in documents.columns else "0"
+
+
+def _section_faults() -> str:
+    reason = "IF(section.text IS NULL, 'absent_section', 'not_a_list')"
+    fault = named_struct({"pos": "int(NULL)", "reason": reason, "payload": "to_json(section)"})
+    return f"transform(filter(sections, section -> NOT {is_list('section.text')}), section -> {fault})"
+
+
+def _oversized_entries(first_pos: str) -> str:
+    fault = named_struct({"pos": f"{first_pos} + place", "reason": "'entry_too_large'", "payload": "string(NULL)"})
+    return f"array_compact(transform(flatten(lists.elements), (element, place) -> IF(element IS NULL, {fault}, NULL)))"
+
+
 def _neo_document() -> str:
-    return read_typed(with_exact_numbers("body"), f"ARRAY<STRUCT<{NEO_RECORD}>>")
+    return decode_each("flatten(lists.elements)", f"ARRAY<STRUCT<{NEO_RECORD}>>")
 
 
 def _weather_document() -> str:
-    return f"CAST({read_typed('body', WEATHER_FEEDS_JSON)} AS STRUCT<{WEATHER_FEEDS}>)"
+    feeds = {name: decode_each(f"feeds['{name}']", kind) for name, kind in field_types(WEATHER_FEEDS_JSON).items()}
+    return f"CAST({let(named_struct(feeds), feeds='map_from_entries(lists)')} AS STRUCT<{WEATHER_FEEDS}>)"
 
 
 def _news_document() -> str:
@@ -86,6 +113,6 @@ def _news_document() -> str:
         name: f"IF(item IS NOT NULL AND item.{name} IS NULL, '', {text_of(f'item.{name}')})"
         for name in field_names(NEWS_ITEM)
     }
-    item = named_struct({"category": "section.key", **members})
-    sections = read_sections("body", f"STRUCT<{NEWS_ITEM}>")
-    return f"flatten(transform({sections}, section -> transform(coalesce(section.value, array()), item -> {item})))"
+    item = named_struct({"category": "list.name", **members})
+    items = f"transform(list.elements, element -> try_cast(element AS {shape_of(NEWS_ITEM)}))"
+    return f"flatten(transform(lists, list -> transform({items}, item -> {item})))"

@@ -107,6 +107,41 @@ INGEST_COUNTS = f"""
     FROM ({_SECTIONS}) GROUP BY ALL
 """
 
+# A path is extended by one list element or by one key, in which points, brackets and backslashes are escaped.
+LAKE_SCHEMA_DRIFT = rf"""
+    WITH RECURSIVE readable AS MATERIALIZED (FROM ({_FILES}) WHERE readable),
+    nodes AS (
+        SELECT file_id, dataset, fetched_at, '$' AS path, NULL::VARCHAR AS parent, body::JSON AS value FROM readable
+        UNION ALL
+        SELECT file_id, dataset, fetched_at, path || coalesce('.' || regexp_replace(key, '[.[\\]', '\\\0', 'g'), '[]'),
+            if(key IS NULL, NULL, path), child
+        FROM (SELECT * EXCLUDE (value), unnest(json_keys(value)) AS key,
+                  unnest(if(json_type(value) = 'ARRAY', value -> '$[*]', value -> '$.*')) AS child FROM nodes)),
+    totals AS (
+        SELECT dataset, path, parent,
+            CASE coalesce(json_type(value), 'NULL') WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+                WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number'
+            END AS kind,
+            count(*) AS occurrences, count(DISTINCT file_id) AS files, min(fetched_at) AS first_seen,
+            max(fetched_at) AS last_seen
+        FROM nodes GROUP BY ALL)
+    SELECT own.* EXCLUDE (parent),
+        (above.occurrences - sum(own.occurrences) OVER (PARTITION BY own.dataset, own.path))::BIGINT AS absent
+    FROM totals AS own
+    LEFT JOIN totals AS above ON above.dataset = own.dataset AND above.path = own.parent AND above.kind = 'object'
+"""
+
+FILE_CONTENTS = f"""
+    SELECT file_id, dataset,
+        CASE WHEN coalesce(body, '') = '' THEN 'empty' WHEN NOT json_valid(body) THEN 'malformed'
+            WHEN readable THEN 'loaded' ELSE 'wrong_shape' END AS status,
+        CASE WHEN NOT readable THEN 0 WHEN dataset = 'neo' THEN 1 WHEN dataset = 'weather' THEN 4
+            ELSE len(json_keys(body)) END - coalesce(lists, 0) AS bad_sections,
+        coalesce(size, 0)::BIGINT AS entries
+    FROM ({_FILES})
+    LEFT JOIN (SELECT file_id, count(*) AS lists, sum(size) AS size FROM ({_SECTIONS}) GROUP BY ALL) USING (file_id)
+"""
+
 
 def _midpoint(unit: str) -> str:
     bounds = (decimal(f"coalesce(estimated_diameter.{unit}.estimated_diameter_{end}, '0')") for end in ("min", "max"))

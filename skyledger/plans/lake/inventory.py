@@ -5,31 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.documents import read_sections, read_shape
+from skyledger.functions.json_text import element_texts, is_list
 from skyledger.operators.frames import evaluate_once
 from skyledger.operators.quarantine import split_rejected
-from skyledger.plans.lake.documents import unreadable_columns
-from skyledger.plans.weather.feeds import FEED_NAMES, FEEDS
+from skyledger.plans.lake.outlines import header_rows, outline_documents
 
 
 def with_sections(files: DataFrame) -> DataFrame:
-    """Add ``sections``: the name, ``section``, and the ``records`` of each list in a document; null if unreadable."""
-    matrices = ", ".join(f"'{feed.name}'" for feed in FEEDS if feed.is_matrix)
-    lists = f"""
-        CASE WHEN dataset = 'neo'
-                 THEN transform(array({read_shape("body", "ARRAY<STRUCT<>>")}),
-                                list -> IF(list IS NULL, NULL, array(struct('asteroids' AS key, list AS value))))[0]
-             WHEN dataset IN ('news', 'weather') THEN {read_sections("body", "STRUCT<>")}
-        END
-    """
-    header_rows = f"IF(dataset = 'weather' AND list.key IN ({matrices}), 1, 0)"
-    is_section = f"list.value IS NOT NULL AND (dataset != 'weather' OR list.key IN ({FEED_NAMES}))"
-    sections = f"""
-        transform(
-            filter({lists}, list -> {is_section}),
-            list -> named_struct('section', list.key, 'records', greatest(array_size(list.value) - {header_rows}, 0)))
-    """
-    return evaluate_once(files, sections=sections)
+    """Outline ``files``, with ``sections`` as the name, ``section``, and the ``records`` of each that is a list."""
+    records = f"greatest(size({element_texts('list.text')}) - {header_rows('list.name')}, 0)"
+    lists = f"filter(texts, list -> {is_list('list.text')})"
+    sections = f"transform({lists}, list -> named_struct('section', list.name, 'records', {records}))"
+    outlines = outline_documents(files).withColumnRenamed("sections", "texts")
+    return evaluate_once(outlines, sections=sections).drop("texts")
 
 
 def file_inventory(files: DataFrame, folder: str) -> DataFrame:
@@ -40,9 +28,10 @@ def file_inventory(files: DataFrame, folder: str) -> DataFrame:
     counted = with_sections(files).selectExpr(
         "file_id",
         "dataset",
-        "sections IS NOT NULL AS readable",
-        "coalesce(aggregate(sections, 0L, (total, section) -> total + section.records), 0L) AS records",
-        *unreadable_columns("sections"),
+        "reason IS NULL AS readable",
+        "aggregate(sections, 0L, (total, section) -> total + section.records) AS records",
+        "reason",
+        "payload",
     )
     verdicts = split_rejected(counted, folder)
     stock = verdicts.accepted.unionByName(verdicts.rejected.drop("reason")).drop("payload")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.quarantine import split_rejected
-from skyledger.plans.lake import documents, inventory
+from skyledger.plans.lake import documents, drift, inventory
 from skyledger.plans.news.entries import TEXT_COLUMNS
 from skyledger.session import scratch_folder
 from skyledger.sources.tables import read_spread
@@ -21,6 +21,11 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.ingest_counts(read_spread(spark, data_dir, "lake_files"))
 
 
+def lake_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the structure of all documents, to reveal the members that are new, have vanished or changed kind."""
+    return drift.schema_drift(read_spread(spark, data_dir, "lake_files"))
+
+
 def neo_file_exact_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read asteroid documents without losing a digit, and give each record's diameter midpoints in four units."""
     return documents.exact_decimals(_readable_rows(spark, data_dir, "neo"))

@@ -38,6 +38,7 @@ NEO_STAR = StarSchema(
     fact_table="fact_asteroid",
     dimensions=(TIME, MAGNITUDE, ORBIT_TYPE, DIAMETER, DETAIL),
     period=Period("approach_decade", "INT", decade("minute_ts")),
+    locality="xxhash64(asteroid_name)",
     own_columns={"asteroid_name": "STRING"},
 )
 

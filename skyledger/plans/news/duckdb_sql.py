@@ -63,6 +63,26 @@ DIM_SOURCE = f"SELECT DISTINCT news_site AS source_name FROM ({VALID_ENTRIES})"
 DIM_SENTIMENT = f"SELECT DISTINCT score FROM ({NEWS_STAR_IMPORT})"
 DIM_NEWS_DETAIL = f"SELECT DISTINCT title, summary, url, img_url FROM ({NEWS_STAR_IMPORT})"
 
+NEWS_STAR_CHANGE_FEED = f"""
+    WITH entries AS MATERIALIZED (
+        SELECT *, least(greatest(fetched_at::DATE - DATE '2024-12-30', 0), 3)::INT AS load_no,
+            row_number() OVER (PARTITION BY title, summary, news_site, category, published_minute ORDER BY arrival) = 1
+                AS is_new_fact
+        FROM ({VALID_ENTRIES})),
+    after AS (
+        SELECT load_no, title, summary, arg_max(url, arrival) AS url, arg_max(image_url, arrival) AS img_url,
+            count(*) FILTER (is_new_fact) AS facts_added
+        FROM entries GROUP BY ALL),
+    compared AS (
+        SELECT *, lag(url) OVER story AS old_url, lag(img_url) OVER story AS old_img_url
+        FROM after WINDOW story AS (PARTITION BY title, summary ORDER BY load_no))
+    SELECT load_no, title, summary,
+        CASE WHEN old_url IS NULL THEN 'inserted' WHEN (url, img_url) != (old_url, old_img_url) THEN 'updated'
+            WHEN facts_added > 0 THEN 'extended' END AS action,
+        old_url, old_img_url, url, img_url, facts_added
+    FROM compared WHERE action IS NOT NULL
+"""
+
 NEWS_QUARANTINE = f"""
     SELECT DISTINCT entry_id, category, news_site, published_at,
         if(coalesce(published_at, '') = '', 'missing', 'invalid') AS reason

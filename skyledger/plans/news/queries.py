@@ -11,6 +11,9 @@ from skyledger.plans.news.entries import accepted_entries, with_entry_arrival, w
 from skyledger.session import scratch_folder
 from skyledger.sources.tables import read_scorer, read_spread, read_table
 
+# The change feed loads the history before the first of these days, and then the entries from each of them on.
+DAILY_LOADS = ("2024-12-31", "2025-01-01", "2025-01-02")
+
 
 def news_star_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the scored news entries into an empty star and return the stored facts with their dimension values."""
@@ -18,6 +21,16 @@ def news_star_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.news_facts(star.load_items(items, read_scorer(spark, data_dir), scratch_folder(spark, "warehouse")))
 
 
+def news_star_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a long history and then three daily batches, and read from the star which stories each load changed."""
+    items, scorer = with_entry_arrival(read_spread(spark, data_dir, "news_items")), read_scorer(spark, data_dir)
+    warehouse = scratch_folder(spark, "warehouse")
+    days_begun = " + ".join(f"int(fetched_at >= TIMESTAMP '{day}')" for day in DAILY_LOADS)
+    for load_no in range(len(DAILY_LOADS) + 1):
+        loaded = star.load_items(items.where(f"{days_begun} = {load_no}"), scorer, warehouse)
+    return loaded.changes(star.STORY)
+
+
 def news_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write accepted and rejected news entries to separate tables and list the rejected ones with the reason."""
     items = read_table(spark, data_dir, "news_items").distinct()

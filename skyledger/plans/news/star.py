@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skyledger.operators.sentiment import SentimentScorer
-from skyledger.operators.star import TIME, Dimension, Period, Star, StarSchema
+from skyledger.operators.star import EPOCH_MINUTE, TIME, Dimension, Period, Star, StarSchema
 from skyledger.plans.news.entries import stage_items
 from skyledger.session import cached
 
@@ -16,6 +16,8 @@ STORY = Dimension(
     "dim_news_detail",
     "news_id",
     {"title": "STRING", "summary": "STRING"},
+    large=True,
+    tracked=True,
     last_wins={"url": "STRING", "img_url": "STRING"},
 )
 # The sentiment is no part of a fact's key, so a stored fact keeps its score when the lexicon changes.
@@ -24,6 +26,7 @@ NEWS_STAR = StarSchema(
     fact_table="fact_news",
     dimensions=(TIME, CATEGORY, SENTIMENT, SOURCE, STORY),
     period=Period("published_quarter", "DATE", "trunc(minute_ts, 'QUARTER')"),
+    locality=EPOCH_MINUTE,
     outside_key=(SENTIMENT.id_column,),
 )
 

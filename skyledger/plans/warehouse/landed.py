@@ -1,7 +1,7 @@
 """Load the stars from what the collectors have landed: every new, late or replaced snapshot once, and nothing else.
 
-Each star keeps a ledger of the landed files that it has loaded. A batch enters the ledger only after its facts are
-stored, and loading is idempotent, so a run that was stopped is simply started again.
+Each star keeps a ledger of the snapshots that it has loaded, and finds new ones in the collectors' manifests. A batch
+enters the ledger only after its facts are stored, and loading is idempotent, so a stopped run is simply started again.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from skyledger.plans.news.star import NEWS_STAR, load_items
 from skyledger.plans.weather.feeds import entry_verdicts
 from skyledger.plans.weather.star import WEATHER_STAR, load_snapshots
 from skyledger.session import cached, run_together
-from skyledger.sources.landing import SnapshotKind
+from skyledger.sources.landing import SNAPSHOT_NAME, SnapshotKind
 from skyledger.sources.ledger import FileLedger
+from skyledger.sources.listing import reader_paths
 
 
 @dataclass(frozen=True)
@@ -69,14 +70,15 @@ def _load_waiting(spark: SparkSession, route: _Route, landing: str, warehouse: s
     ledger = FileLedger(spark, f"{warehouse}/{route.schema.name}/loaded_files")
     facts_before, totals = star.facts.read().count(), Counter()
     for kind in route.kinds:
-        for batch in ledger.waiting([f"{landing}/{kind.sub_folder}"]):
-            totals["replaced"] += _snapshots(batch.files).intersect(_snapshots(ledger.loaded.read())).count()
-            with cached(route.unpack(kind.read_paths(spark, landing, batch.paths))) as rows:
+        for batch in ledger.waiting_snapshots(kind, landing):
+            names, loaded_names = (folders.selectExpr(SNAPSHOT_NAME) for folders in (batch, ledger.loaded.read()))
+            totals["replaced"] += loaded_names.intersect(names).count()
+            with cached(route.unpack(kind.read_paths(spark, reader_paths(batch)))) as rows:
                 route.load(rows, warehouse=warehouse)
                 counts = route.judge(rows).selectExpr("count(*) AS loaded", "count(reason) AS rejected")
                 totals.update(counts.first().asDict())
     if not star.facts.exists():
-        route.load(route.unpack(route.kinds[0].read_paths(spark, landing, [])), warehouse=warehouse)
+        route.load(route.unpack(route.kinds[0].read_paths(spark, [])), warehouse=warehouse)
     facts = star.facts.read().count()
     totals.update(facts_added=facts - facts_before, facts=facts)
     return star.dimensions[TIME.table].read().selectExpr(
@@ -85,7 +87,3 @@ def _load_waiting(spark: SparkSession, route: _Route, landing: str, warehouse: s
         "min(minute_ts) AS first_time",
         "max(minute_ts) AS last_time",
     )
-
-
-def _snapshots(files: DataFrame) -> DataFrame:
-    return files.selectExpr("regexp_replace(path, '/[^/]*$', '') AS folder")

@@ -1,27 +1,38 @@
 """Put the four feeds of each snapshot side by side.
 
-Snapshots never mix and each is one input row, so both alignments work inside the row and need no shuffle.
+Snapshots never mix and each is usually one input row, so both alignments work inside the row and need no shuffle.
+Snapshots that are too large for that come in parts, which have a ``first_pos``, and are aligned by joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from skyledger.functions.keys import arrival
 from skyledger.functions.times import tag_minute
 from skyledger.operators.frames import aliased, named_struct
-from skyledger.plans.weather.feeds import FEEDS, FULL_PRECISION, ROUNDED, Feed, ReadingRules
+from skyledger.plans.weather.feeds import (
+    FEEDS,
+    FULL_PRECISION,
+    ROUNDED,
+    SNAPSHOT_COLUMNS,
+    Feed,
+    ReadingRules,
+    raw_entries,
+)
 
 
 def align_on_minute(snapshots: DataFrame, feeds: Sequence[Feed] = FEEDS, rules: ReadingRules = ROUNDED) -> DataFrame:
-    """The full outer join of a snapshot's feeds on the minute, in time order.
+    """The full outer join of a snapshot's feeds on the minute, in time order if the snapshot is whole.
 
     A minute gives one row per combination of its entries, so it repeats for each proton band, and a feed without
-    an entry contributes nulls. The entries of all feeds are sorted by minute and cut where the minute changes.
+    an entry contributes nulls.
     """
-    return align_or_refuse(snapshots, feeds, rules).where("reason IS NULL").drop("arrival", "reason", "payload")
+    aligned = align_or_refuse(snapshots, feeds, rules).where("reason IS NULL")
+    return aligned.drop("fetched_at", "arrival", "reason", "payload")
 
 
 def align_or_refuse(snapshots: DataFrame, feeds: Sequence[Feed], rules: ReadingRules) -> DataFrame:
@@ -29,34 +40,8 @@ def align_or_refuse(snapshots: DataFrame, feeds: Sequence[Feed], rules: ReadingR
 
     Only the latter have a ``reason``, with their ``arrival`` and the entry as JSON in ``payload``.
     """
-    bound = snapshots.selectExpr("*", *(column for feed in feeds for column in feed.header_columns()))
-    tagged = f"concat({', '.join(_tagged_entries(feed, feeds, rules) for feed in feeds)})"
-    valid = "sort_array(filter(tagged, entry -> entry.time_tag IS NOT NULL))"
-    refused = f"transform(filter(tagged, entry -> entry.time_tag IS NULL), entry -> {_refusal(feeds)})"
-    parted = f"inline(transform(array({tagged}), tagged -> struct({valid} AS timeline, {refused} AS refused)))"
-    cuts = """
-        filter(sequence(0, array_size(timeline)),
-               index -> get(timeline, index).time_tag IS DISTINCT FROM get(timeline, index - 1).time_tag)
-    """
-    minute = "named_struct('entries', slice(timeline, cuts[index] + 1, stop - cuts[index]), 'refusal', NULL)"
-    minutes_and_refusals = f"""
-        concat(transform(slice(cuts, 2, array_size(cuts)), (stop, index) -> {minute}),
-               transform(refused, refusal -> named_struct('entries', NULL, 'refusal', refusal)))
-    """
-    rows = (
-        bound.selectExpr("snapshot_id", "station_id", parted)
-        .selectExpr("*", f"{cuts} AS cuts")
-        .selectExpr("snapshot_id", "station_id", f"inline({minutes_and_refusals})")
-        .selectExpr(
-            "* EXCEPT (entries)",
-            "entries[0].time_tag AS time_tag",
-            *(f"array_compact(entries.{feed.name}) AS {feed.name}" for feed in feeds),
-        )
-    )
-    for feed in feeds:
-        rows = rows.selectExpr(f"* EXCEPT ({feed.name})", f"explode_outer({feed.name}) AS {feed.name}")
-    readings = (f"{feed.name}.{name}" for feed in feeds for name in feed.fields)
-    return rows.selectExpr("snapshot_id", "station_id", "time_tag", *readings, "refusal.*")
+    align = _join_parts if "first_pos" in snapshots.columns else _align_within_rows
+    return align(snapshots, feeds, rules)
 
 
 def align_by_position(snapshots: DataFrame) -> DataFrame:
@@ -88,6 +73,53 @@ def align_by_position(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _align_within_rows(snapshots: DataFrame, feeds: Sequence[Feed], rules: ReadingRules) -> DataFrame:
+    """The entries of all feeds are sorted by minute and cut where the minute changes."""
+    bound = snapshots.selectExpr("*", *(column for feed in feeds for column in feed.header_columns()))
+    tagged = f"concat({', '.join(_tagged_entries(feed, feeds, rules) for feed in feeds)})"
+    valid = "sort_array(filter(tagged, entry -> entry.time_tag IS NOT NULL))"
+    refused = f"transform(filter(tagged, entry -> entry.time_tag IS NULL), entry -> {_refusal(feeds)})"
+    parted = f"inline(transform(array({tagged}), tagged -> struct({valid} AS timeline, {refused} AS refused)))"
+    cuts = """
+        filter(sequence(0, array_size(timeline)),
+               index -> get(timeline, index).time_tag IS DISTINCT FROM get(timeline, index - 1).time_tag)
+    """
+    minute = "named_struct('entries', slice(timeline, cuts[index] + 1, stop - cuts[index]), 'refusal', NULL)"
+    minutes_and_refusals = f"""
+        concat(transform(slice(cuts, 2, array_size(cuts)), (stop, index) -> {minute}),
+               transform(refused, refusal -> named_struct('entries', NULL, 'refusal', refusal)))
+    """
+    rows = (
+        bound.selectExpr(*SNAPSHOT_COLUMNS, parted)
+        .selectExpr("*", f"{cuts} AS cuts")
+        .selectExpr(*SNAPSHOT_COLUMNS, f"inline({minutes_and_refusals})")
+        .selectExpr(
+            "* EXCEPT (entries)",
+            "entries[0].time_tag AS time_tag",
+            *(f"array_compact(entries.{feed.name}) AS {feed.name}" for feed in feeds),
+        )
+    )
+    for feed in feeds:
+        rows = rows.selectExpr(f"* EXCEPT ({feed.name})", f"explode_outer({feed.name}) AS {feed.name}")
+    readings = (f"{feed.name}.{name}" for feed in feeds for name in feed.fields)
+    return rows.selectExpr(*SNAPSHOT_COLUMNS, "time_tag", *readings, "refusal.*")
+
+
+def _join_parts(parts: DataFrame, feeds: Sequence[Feed], rules: ReadingRules) -> DataFrame:
+    """The key is one struct, so that a null station matches itself. Its minute spreads a snapshot over all tasks."""
+    sides, refusals = [], []
+    for feed in feeds:
+        entries = raw_entries(parts, feed, (*SNAPSHOT_COLUMNS, "first_pos"))
+        readings = aliased({name: rules.value(name, name) for name in feed.fields})
+        minute = f"struct({', '.join(SNAPSHOT_COLUMNS)}, time_tag) AS minute"
+        sides.append(entries.where("time_tag IS NOT NULL").selectExpr(minute, *readings))
+        refusal = aliased(_refused_entry(feed, "entry", "first_pos + pos"))
+        refusals.append(entries.where("time_tag IS NULL").selectExpr(*SNAPSHOT_COLUMNS, *refusal))
+    aligned = reduce(lambda joined, side: joined.join(side, "minute", "full"), sides)
+    refused = reduce(DataFrame.union, refusals)
+    return aligned.selectExpr("minute.*", "* EXCEPT (minute)").unionByName(refused, allowMissingColumns=True)
+
+
 def _tagged_entries(feed: Feed, feeds: Sequence[Feed], rules: ReadingRules) -> str:
     """The feed's entries as structs of the minute and one slot per feed, of which only its own is filled."""
     values = {name: rules.value(name, feed.text("entry", name)) for name in feed.fields}
@@ -102,8 +134,12 @@ def _refusal(feeds: Sequence[Feed]) -> str:
 
     def from_feed(feed: Feed) -> str:
         pos = f"entry.{feed.name}.pos"
-        whole = f"struct(station_id, '{feed.name}' AS feed, {feed.name}[{pos} + {int(feed.is_matrix)}] AS entry)"
-        row = {"arrival": arrival("snapshot_id", pos), "reason": "'time_tag'", "payload": f"to_json({whole})"}
+        row = _refused_entry(feed, f"{feed.name}[{pos} + {int(feed.is_matrix)}]", pos)
         return f"WHEN {pos} IS NOT NULL THEN {named_struct(row)}"
 
     return f"CASE {' '.join(map(from_feed, feeds))} END"
+
+
+def _refused_entry(feed: Feed, entry: str, pos: str) -> dict[str, str]:
+    whole = f"struct(station_id, '{feed.name}' AS feed, {entry} AS entry)"
+    return {"arrival": arrival("snapshot_id", pos), "reason": "'time_tag'", "payload": f"to_json({whole})"}

@@ -58,12 +58,12 @@ def aligned(typed: str) -> str:
     return f"WITH typed AS MATERIALIZED ({typed}) SELECT * FROM {first} {joins}"
 
 
-def star_facts(typed: str) -> str:
-    """The facts that the ``typed`` entries give."""
+def star_facts(typed: str, origin: str = "station_id") -> str:
+    """The facts that the ``typed`` entries give, once for each ``origin``."""
     sensors = [_FIELDS["mag"][:3], _FIELDS["plasma"], _FIELDS["magnetometers"], _FIELDS["protons"]]
     values = (f"CASE WHEN {sensor[0]} IS NOT NULL THEN {name} END AS {name}" for sensor in sensors for name in sensor)
     return f"""
-        SELECT DISTINCT station_id, time_tag, {", ".join(values)}
+        SELECT DISTINCT {origin}, time_tag, {", ".join(values)}
         FROM (SELECT * REPLACE (round(temperature)::BIGINT AS temperature) FROM ({aligned(typed)}))
     """
 

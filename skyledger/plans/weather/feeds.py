@@ -92,12 +92,12 @@ def feeds_of(series: Sequence[str]) -> list[Feed]:
     return [narrowed for feed in FEEDS if (narrowed := feed.only(*series)).fields]
 
 
-def raw_entries(snapshots: DataFrame, feed: Feed) -> DataFrame:
+def raw_entries(snapshots: DataFrame, feed: Feed, kept: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
     """One row per entry: ``pos``, the whole ``entry``, ``tag_text``, the minute ``time_tag`` and the field texts."""
-    listed = snapshots.selectExpr(*SNAPSHOT_COLUMNS, feed.name, *feed.header_columns())
+    listed = snapshots.selectExpr(*kept, feed.name, *feed.header_columns())
     unnested = listed.selectExpr(f"* EXCEPT ({feed.name})", f"posexplode({feed.entries()}) AS (pos, entry)")
     texts = {"tag_text": feed.text("entry", "time_tag"), **{name: feed.text("entry", name) for name in feed.fields}}
-    entries = unnested.selectExpr(*SNAPSHOT_COLUMNS, f"'{feed.name}' AS feed", "pos", "entry", *aliased(texts))
+    entries = unnested.selectExpr(*kept, f"'{feed.name}' AS feed", "pos", "entry", *aliased(texts))
     return evaluate_once(entries, time_tag=tag_minute("tag_text"))
 
 
@@ -113,9 +113,9 @@ def clean_readings(snapshots: DataFrame, feeds: Sequence[Feed] = FEEDS, rules: R
 
 
 def entry_verdicts(snapshots: DataFrame) -> DataFrame:
-    """One row per entry with the ``reason`` for which a load drops it, or null."""
-    reason = "IF(time_tag IS NULL, 'time_tag', NULL) AS reason"
-    return reduce(DataFrame.union, (raw_entries(snapshots, feed.only()).selectExpr(reason) for feed in FEEDS))
+    """One row per entry with its snapshot and the ``reason`` for which a load drops it, or null."""
+    columns = *SNAPSHOT_COLUMNS, "IF(time_tag IS NULL, 'time_tag', NULL) AS reason"
+    return reduce(DataFrame.union, (raw_entries(snapshots, feed.only()).selectExpr(*columns) for feed in FEEDS))
 
 
 def quarantine_faults(snapshots: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.operators.star import TIME, Dimension, Period, Star, StarSchema
 from skyledger.plans.weather.alignment import align_or_refuse
-from skyledger.plans.weather.feeds import FEEDS, ROUNDED, ReadingRules, clean_readings, feeds_of
+from skyledger.plans.weather.feeds import FEEDS, ROUNDED, SNAPSHOT_COLUMNS, ReadingRules, clean_readings, feeds_of
 from skyledger.session import cached
 
 # A sensor is absent when its first field is missing; the fact then has a null id for it.
@@ -26,6 +26,7 @@ WEATHER_STAR = StarSchema(
     fact_table="fact_weather",
     dimensions=(TIME, *SENSORS),
     period=Period("reading_date", "DATE", "to_date(minute_ts)"),
+    locality="station_id",
     own_columns={"station_id": "BIGINT"},
 )
 
@@ -39,7 +40,7 @@ def stage_snapshots(snapshots: DataFrame, rules: ReadingRules = ROUNDED) -> Data
     """The aligned rows with the readings that the star stores, and the refused entries with their ``reason``."""
     aligned = align_or_refuse(snapshots, [feed.only(*_STORED_READINGS) for feed in FEEDS], rules)
     stored = _as_stored(_STORED_READINGS)
-    return aligned.selectExpr("station_id", "time_tag AS minute_ts", *stored, "arrival", "reason", "payload")
+    return aligned.selectExpr(*SNAPSHOT_COLUMNS, "time_tag AS minute_ts", *stored, "arrival", "reason", "payload")
 
 
 def upsert_sensor(snapshots: DataFrame, sensor: Dimension, folder: str) -> DataFrame:

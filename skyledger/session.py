@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Results depend on these: all times are UTC, and a JSON member that is written twice or wrongly shaped spoils no other.
+# Results depend on these: all times are UTC, and a JSON member that is written twice has its last value.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.json.enablePartialResults": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 # These change no result, and some can be chosen only when the session starts.

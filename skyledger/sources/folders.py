@@ -30,6 +30,24 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The path, modification time in milliseconds and length of each file at or under ``path``, one at a time."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        if entry.isFile():
+            yield entry.getPath().toString(), entry.getModificationTime(), entry.getLen()
+        else:
+            yield from walk(spark, entry.getPath().toString())
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def committed_versions(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the finished versions in ``folder``, oldest first."""
     return [marker.rpartition("/")[0] for marker in glob(spark, f"{folder}/[0-9]*/{_COMMIT_MARKER}")]

@@ -1,177 +1,171 @@
 """Read files that each hold one JSON document, of any size and layout, as many small documents of the same form.
 
-Spark splits a file into blocks that begin at a ``{``. Whether that brace lies in a string, and how deeply it is nested,
-follows from running sums of the quotes and brackets in the blocks before it. Each block is then cut at its first
-record, and the text from one cut to the next is closed on both sides into a *piece*. The file is well-formed exactly
-if all its pieces are. Only a few numbers per block meet in one task, never the text.
+Spark splits a file into blocks that begin at a comma. Whether that comma lies in a string, and how deeply it is nested,
+follows from running sums of the quotes and brackets in the blocks before it. Each block is then cut at its first comma
+between two records, and the text from one cut to the next is closed on both sides into a *piece*. The file is
+well-formed exactly if all its pieces are. Only a few numbers per block meet in one task, never the text.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import shuffle_width
+from skyledger.operators.frames import aliased, shuffle_width
 from skyledger.session import configure, materialize
+from skyledger.sources.listing import reader_paths
+from skyledger.sources.raw_files import DOCUMENT_COLUMNS
 
 # The task code of this module travels with the tasks, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 2**20
-# No value can hold a longer stretch without a record, such as the rest of a file after a stray quote. It is unreadable.
+# No value can hold a longer stretch without a cut, such as the rest of a file after a stray quote.
 _MAX_PIECE_BYTES = 2**30
 
 # Nesting is one number, in which an open bracket counts 1 and an open brace this much.
 _BRACE = 2**32
-# The nesting of a record: in the top-level list, or in a list that is a member of the top-level object.
-_RECORD_NESTING = {"neo": 1, "news": _BRACE + 1}
+_BLOCK_KEY = ["path_hash", "split", "number"]
+_BLOCK = """
+    path_hash BIGINT, split BIGINT, number BIGINT, opens_object BOOLEAN, size BIGINT,
+    flips BIGINT, if_outside BIGINT, if_inside BIGINT, text BINARY
+"""
 
-_EARLIER = "OVER (PARTITION BY path ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_WHOLE_FILE = "OVER (PARTITION BY path_hash)"
+_EARLIER = "OVER (PARTITION BY path_hash ORDER BY split, number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
-def read_dump_pieces(spark: SparkSession, path: str, dataset: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The pieces of the ``neo`` or ``news`` documents at ``path``, as rows of ``lake_files``.
+def read_dump_pieces(batch: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The pieces of a batch of listed files, as rows of ``lake_files`` with their ``path`` and a ``piece`` from 0.
 
-    ``file_name`` is the whole path, and the pieces of a file have consecutive values of ``file_id``. A category that
-    a file names twice is read both times, unless both lie in one piece. An empty file has no pieces.
+    Records are the elements of a top-level list, or of the lists that are members of a top-level object. In the second
+    case, the first member of a later piece goes on with the last one of the piece before, and has an empty name. Every
+    file has a piece, even an empty one. A piece that no longer ``fits`` into a value has lost its text.
     """
-    fragments = configure(spark).read.text(path, lineSep="{").selectExpr(
-        "_metadata AS file",
-        "concat(X'7B', CAST(value AS BINARY)) AS text",
-        "monotonically_increasing_id() AS in_split",
-    )
-    blocks = materialize(_measured_blocks(fragments, block_bytes), "dump-blocks")
-    pieces = materialize(_join_at_cuts(blocks, _cuts(blocks, _RECORD_NESTING[dataset]), dataset), "dump-pieces")
-    opening = "'['"
-    if dataset == "news":
-        open_key = f"last(last_key, true) {_EARLIER} AS open_key"
-        pieces = pieces.join(pieces.selectExpr("path", "place", open_key), ["path", "place"])
-        opening = "concat(regexp_replace(to_json(map(coalesce(open_key, ''), 0)), '0}$', ''), '[')"
-    return pieces.selectExpr(
-        "shiftright(xxhash64(path, fetched_at), 1) + place AS file_id",
-        "0L AS collector_id",
-        f"'{dataset}' AS dataset",
-        "path AS file_name",
-        "fetched_at",
-        f"concat(IF(place = 0, '', {opening}), text) AS body",
-    )
+    files = batch.selectExpr("xxhash64(path) AS path_hash", "path", "length", *aliased(DOCUMENT_COLUMNS))
+    blocks = materialize(_measured_blocks(files, block_bytes), "dump-blocks")
+    cuts = materialize(_cuts(blocks).join(files, "path_hash"), "dump-cuts")
+    return _join_at_cuts(blocks.join(cuts, _BLOCK_KEY))
 
 
 def nesting_changes(text: bytes, in_string: bool) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Where ``text`` has brackets and braces outside strings, what each adds, and whether it ends in a string."""
+    """Where ``text`` has brackets, braces and commas outside strings, what each adds, and if it ends in a string."""
     codes = np.frombuffer(text.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
-    steps = np.zeros(256, np.int64)
-    steps[list(b"[]{}")] = 1, -1, _BRACE, -_BRACE
-    quotes, places = np.flatnonzero(codes == ord('"')), np.flatnonzero((steps != 0)[codes])
+    steps, is_mark = np.zeros(256, np.int64), np.zeros(256, bool)
+    steps[list(b"[]{}")], is_mark[list(b"[]{},")] = (1, -1, _BRACE, -_BRACE), True
+    quotes, places = np.flatnonzero(codes == ord('"')), np.flatnonzero(is_mark[codes])
     places = places[np.searchsorted(quotes, places) % 2 == in_string]
     return places, steps[codes[places]], len(quotes) % 2 != in_string
 
 
-def _measured_blocks(fragments: DataFrame, block_bytes: int) -> DataFrame:
-    """Join each split's fragments into blocks, and say what a block does if it starts outside or inside a string."""
+def _measured_blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    """Each file's blocks, after an empty one, with what they do if they start outside or inside a string."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (path_hash, split), stretches in groupby(_rejoined(batches), itemgetter(0)):
+            for number, text in enumerate(_cut_at_commas(map(itemgetter(1), stretches), block_bytes)):
+                is_first = split == number == 0
+                # Every fragment was given back its leading comma, also the file's first, which had none.
+                text = text[1:] if is_first else text
+                _, from_outside, flips = nesting_changes(text, in_string=False)
+                _, from_inside, _ = nesting_changes(text, in_string=True)
+                place = {"path_hash": path_hash, "split": split, "number": number}
+                outline = {"opens_object": is_first and text.lstrip().startswith(b"{"), "size": len(text)}
+                effect = {"flips": int(flips), "if_outside": from_outside.sum(), "if_inside": from_inside.sum()}
+                yield pa.RecordBatch.from_pylist([{**place, **outline, **effect, "text": text}])
+
+    empty = files.selectExpr("path_hash", "-1L AS split", "0L AS number", "false AS opens_object", "0L AS size")
+    empty = empty.selectExpr("*", "0L AS flips", "0L AS if_outside", "0L AS if_inside", "X'' AS text")
+    if not (paths := reader_paths(files.where("length > 0"))):
+        return empty
+    fragments = configure(files.sparkSession).read.text(paths, lineSep=",").selectExpr(
+        "xxhash64(url_decode(replace(_metadata.file_path, '+', '%2B'))) AS path_hash",
+        "_metadata.file_block_start AS split",
+        "concat(X'2C', CAST(value AS BINARY)) AS text",
+    )
+    return empty.union(fragments.mapInArrow(measure, _BLOCK))
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths = batch["file"].field("file_path").dictionary_encode().indices
-            sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // block_bytes
-            labels = np.stack([paths, batch["file"].field("file_block_start"), sizes])
-            starts = np.flatnonzero(np.diff(labels, prepend=-1).any(axis=0))
-            texts = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["text"].cast(pa.binary()))
-            yield batch.take(starts).set_column(1, "text", pc.binary_join(texts, b""))
 
-    @F.arrow_udf("STRUCT<flips BIGINT, if_outside BIGINT, if_inside BIGINT>")
-    def measure(texts: pa.Array) -> pa.Array:
-        effects = []
-        for text in texts:
-            _, from_outside, flips = nesting_changes(text.as_py(), in_string=False)
-            _, from_inside, _ = nesting_changes(text.as_py(), in_string=True)
-            effects.append({"flips": int(flips), "if_outside": from_outside.sum(), "if_inside": from_inside.sum()})
-        return pa.array(effects)
+def _rejoined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bytes]]:
+    """The file and split, and the joined text, of each batch's consecutive fragments."""
+    for batch in batches:
+        origins = np.stack([batch["path_hash"], batch["split"]])
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(origins).any(axis=0)) + 1, len(batch)]):
+            texts = pa.ListArray.from_arrays([start, stop], batch["text"].cast(pa.binary()))
+            yield tuple(origins[:, start].tolist()), pc.binary_join(texts, b"")[0].as_py()
 
-    return (
-        fragments.mapInArrow(join, fragments.schema)
-        .withColumn("effect", measure("text"))
-        .selectExpr(
-            "file.file_path AS path",
-            "struct(file.file_block_start, in_split) AS place",
-            "file.file_modification_time AS fetched_at",
-            "file.file_size",
-            "length(text) AS size",
-            "effect.*",
-            "text",
-        )
-    )
+
+def _cut_at_commas(stretches: Iterable[bytes], size: int) -> Iterator[bytes]:
+    rest = b""
+    for stretch in stretches:
+        rest, start = rest + stretch, 0
+        while (stop := rest.find(b",", start + size)) > 0:
+            yield rest[start:stop]
+            start = stop
+        rest = rest[start:]
+    yield rest
 
 
-def _cuts(blocks: DataFrame, record_nesting: int) -> DataFrame:
-    """Per block: the offset ``cut`` of its first record, if any, the ``piece`` that it starts in, and the last one."""
+def _cuts(blocks: DataFrame) -> DataFrame:
+    """Per block: the offset of its ``cut``, if any, the ``piece`` that it starts in, and totals of its file."""
 
     @F.arrow_udf("BIGINT")
-    def first_record(texts: pa.Array, in_strings: pa.Array, nestings: pa.Array) -> pa.Array:
+    def first_cut(texts: pa.Array, in_strings: pa.Array, depths: pa.Array) -> pa.Array:
         cuts = []
-        for text, in_string, nesting in zip(texts, in_strings.to_pylist(), nestings.to_pylist()):
+        for text, in_string, below_records in zip(texts, in_strings.to_pylist(), depths.to_pylist()):
             places, steps, _ = nesting_changes(text.as_py(), in_string)
-            is_record = (steps == _BRACE) & (nesting + np.cumsum(steps) == record_nesting + _BRACE)
-            cuts.append(next(iter(places[is_record]), None))
+            cuts.append(next(iter(places[(steps == 0) & (below_records + np.cumsum(steps) == 0)]), None))
         return pa.array(cuts, pa.int64())
 
-    quoted = blocks.selectExpr("* EXCEPT (text)", f"coalesce(sum(flips) {_EARLIER}, 0) % 2 = 1 AS in_string")
-    # Every fragment was given back its leading brace, also the file's first, which had none.
-    states = quoted.selectExpr(
-        "path",
-        "place",
-        "in_string",
-        f"coalesce(sum(IF(in_string, if_inside, if_outside)) {_EARLIER}, 0) - {_BRACE} AS nesting",
+    quoted = blocks.selectExpr(
+        "* EXCEPT (text)",
+        f"coalesce(sum(flips) {_EARLIER}, 0) % 2 = 1 AS in_string",
+        f"any(opens_object) {_WHOLE_FILE} AS is_object",
     )
-    located = blocks.join(states, ["path", "place"]).withColumn("cut", first_record("text", "in_string", "nesting"))
-    cuts = located.selectExpr(
-        "path",
-        "place",
+    nesting = f"coalesce(sum(IF(in_string, if_inside, if_outside)) {_EARLIER}, 0)"
+    below_records = f"{nesting} - IF(is_object, {_BRACE + 1}, 1) AS depth"
+    located = blocks.join(quoted.selectExpr(*_BLOCK_KEY, "in_string", "is_object", below_records), _BLOCK_KEY)
+    cuts = located.withColumn("cut", first_cut("text", "in_string", "depth")).selectExpr(
+        *_BLOCK_KEY,
+        "is_object",
         "size",
         "cut",
         f"count(cut) {_EARLIER} AS piece",
-        "count(cut) OVER (PARTITION BY path) AS last_piece",
-        "sum(size) OVER (PARTITION BY path) = file_size AS ends_with_open_brace",
+        f"count(cut) {_WHOLE_FILE} AS last_piece",
+        f"sum(size) {_WHOLE_FILE} AS bytes_read",
     )
-    fits = f"sum(size) OVER (PARTITION BY path, piece) <= {_MAX_PIECE_BYTES} AS fits"
-    return materialize(cuts.selectExpr("* EXCEPT (size)", fits), "dump-cuts")
+    fits = f"sum(size) OVER (PARTITION BY path_hash, piece) <= {_MAX_PIECE_BYTES} AS fits"
+    return cuts.selectExpr("* EXCEPT (size)", fits)
 
 
-def _join_at_cuts(blocks: DataFrame, cuts: DataFrame, dataset: str) -> DataFrame:
-    """Per ``place`` in a file: the ``text`` up to the next cut, closed at its end, and the ``last_key`` in it."""
-    head, tail = "IF(fits, substr(text, 1, coalesce(cut, size)), CAST('?' AS BINARY))", "substr(text, cut + 1)"
-    halves = blocks.join(cuts, ["path", "place"]).selectExpr(
-        "*", f"stack(2, piece, {head}, piece + 1, {tail}) AS (number, half)"
+def _join_at_cuts(blocks: DataFrame) -> DataFrame:
+    head, tail = "substr(text, 1, IF(fits, coalesce(cut, size), 0))", "substr(text, cut + 1)"
+    halves = blocks.selectExpr(
+        "* EXCEPT (piece, fits)", f"stack(2, piece, fits, {head}, piece + 1, true, {tail}) AS (piece, fits, half)"
     )
-    parts = "sort_array(collect_list(struct(place, CAST(half AS STRING) AS half))).half"
-    closing = "']}'" if dataset == "news" else "']'"
-    # A record follows the opening of its list, or an element and a comma. Anything else stays unclosed, so unreadable.
-    closed = rf"""CASE
-        WHEN place = last_piece THEN IF(ends_with_open_brace, concat(text, '{{'), text)
-        WHEN endswith(trimmed, '[') THEN concat(trimmed, {closing})
-        WHEN endswith(trimmed, ',') AND NOT endswith({_trimmed("shortened")}, '[') THEN concat(shortened, {closing})
-        ELSE text
+    in_order = "sort_array(collect_list(struct(split, number, CAST(half AS STRING) AS half))).half"
+    # The comma of a cut must have a record on both sides. Otherwise the piece keeps it or stays open, and is malformed.
+    opening = r"""IF(is_object, '{"":[', '['), IF(text RLIKE r'^,\s*\]', text, substr(text, 2))"""
+    # The reader drops a file's last comma and its byte order mark, with either of which it is malformed.
+    body = r"""CASE
+        WHEN piece = last_piece THEN IF(bytes_read = length, opened, concat(opened, ','))
+        WHEN opened RLIKE r'\[\s*+\z' THEN opened
+        ELSE concat(opened, IF(is_object, ']}', ']'))
     END"""
-    later_keys = """slice(json_object_keys(concat('{"":[', text)), 2, length(text))"""
-    own_keys = f"IF(place = 0, json_object_keys(text), {later_keys})"
     return (
         halves.where("half IS NOT NULL")
-        .repartition(shuffle_width(blocks), "path", "number")
-        .groupBy("path", "number", "fetched_at", "last_piece", "ends_with_open_brace")
-        .agg(F.expr(f"try_validate_utf8(array_join({parts}, '')) AS text"))
-        .selectExpr("* EXCEPT (number, text)", "number AS place", "IF(number = 0, substr(text, 2), text) AS text")
-        .selectExpr("*", f"{_trimmed('text')} AS trimmed", "left(trimmed, length(trimmed) - 1) AS shortened")
-        .selectExpr("path", "place", "fetched_at", f"{closed} AS text")
-        .withColumn("last_key", F.expr(f"try_element_at({own_keys}, -1)" if dataset == "news" else "''"))
+        .repartition(shuffle_width(blocks), "path", "piece")
+        .groupBy("path", "piece", *DOCUMENT_COLUMNS, "is_object", "last_piece", "bytes_read", "length")
+        .agg(F.expr(f"array_join({in_order}, '') AS text"), F.expr("every(fits) AS fits"))
+        .selectExpr("*", f"IF(piece = 0, text, concat({opening})) AS opened")
+        .selectExpr(*DOCUMENT_COLUMNS, "path", "piece", "fits", f"{body} AS body")
     )
-
-
-def _trimmed(text: str) -> str:
-    return rf"TRIM(TRAILING ' \t\r\n' FROM {text})"

@@ -2,21 +2,32 @@
 
 A snapshot is a directory, named by partition columns, of JSON Lines files. Unlike one indented document it can be
 written and read by many tasks.
+
+Each run of a collector writes its snapshots and a manifest of them to a new numbered folder, a *publication*, which
+counts only once it is complete. Of the snapshots with one name, that of the latest publication is the current one. So
+a stopped run leaves the earlier snapshots readable, and the manifests are a log of what has changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import secrets
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.arrival import last_per_key
 from skyledger.operators.frames import aliased, empty_frame, shuffle_width, to_ddl
-from skyledger.sources.folders import exists, glob
+from skyledger.sources.folders import committed_versions, new_version, qualified
+from skyledger.sources.listing import FILE_COLUMNS, reader_paths
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen"), 2**31 - 1)
+
+# The collector and the name of the snapshot whose folder is ``path``, which are the same in every publication.
+SNAPSHOT_NAME = "regexp_replace(path, '.*/([^/]*)/[^/]*/snapshots/', '$1/')"
 
 
 @dataclass(frozen=True)
@@ -38,31 +49,59 @@ class SnapshotKind:
         grouped = lines.repartition(shuffle_width(lines), *self.name_columns, F.expr(f"CAST({part} AS BIGINT)"))
         sums = {"lines": "count(*)", **{name: f"coalesce(sum({of}), 0)" for name, of in totals.items()}}
         observation = Observation()
-        # Replacing moves every snapshot into place one by one, which a first landing can do without.
-        mode = "overwrite" if self.has_landed(lines.sparkSession, landing) else "append"
-        (
-            grouped.observe(observation, *map(F.expr, aliased(sums)))
-            .selectExpr(*self.line_columns, *self.name_columns)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.name_columns)
-            .json(f"{landing}/{self.sub_folder}", mode=mode, timestampFormat=_TIME_FORMAT)
-        )
+        counted = grouped.observe(observation, *map(F.expr, aliased(sums)))
+        # The random label keeps the publications of collectors apart that start at the same time.
+        with new_version(lines.sparkSession, f"{landing}/{self.sub_folder}", secrets.token_hex(4)) as publication:
+            writer = counted.selectExpr(*self.line_columns, *self.name_columns).write.partitionBy(*self.name_columns)
+            writer.json(f"{publication}/snapshots", timestampFormat=_TIME_FORMAT)
+            self._manifest(lines.sparkSession, publication).write.parquet(f"{publication}/manifest")
         return observation.get
 
-    def has_landed(self, spark: SparkSession, landing: str) -> bool:
-        """Whether this collector has written to ``landing`` before."""
-        return exists(spark, f"{landing}/{self.sub_folder}")
+    def publications(self, spark: SparkSession, landing: str) -> list[str]:
+        """The names of this collector's complete publications, oldest first."""
+        return [path.rpartition("/")[2] for path in committed_versions(spark, f"{landing}/{self.sub_folder}")]
+
+    def latest_folders(self, spark: SparkSession, landing: str, publications: Sequence[str]) -> DataFrame:
+        """The ``path``, ``modified_at`` and ``length`` of each snapshot's last folder in these ``publications``."""
+        folder = qualified(spark, f"{landing}/{self.sub_folder}")
+        manifests = spark.read.schema(to_ddl(FILE_COLUMNS)).parquet(*(f"{folder}/{n}/manifest" for n in publications))
+        located = manifests.withColumn("path", F.concat(F.lit(folder), "path"))
+        return last_per_key(located.withColumn("name", F.expr(SNAPSHOT_NAME)), ["name"], "path").drop("name")
+
+    def superseded(self, spark: SparkSession, landing: str) -> list[str]:
+        """The folders of the publications that hold no current snapshot and may be expired."""
+        if not (publications := self.publications(spark, landing)):
+            return []
+        publication = f"split_part(path, '/', {-len(self.name_columns) - 2})"
+        current = self.latest_folders(spark, landing, publications).selectExpr(publication).distinct().collect()
+        return [f"{landing}/{self.sub_folder}/{name}" for name in sorted({*publications} - {n for (n,) in current})]
 
     def read(self, spark: SparkSession, landing: str, since: date | None = None) -> DataFrame:
-        """The lines, with their name columns, of all snapshots in the folder or of those dated ``since`` or later."""
-        days = glob(spark, f"{landing}/{self.sub_folder}/*=*")
-        wanted = [day for day in days if since is None or day.rpartition("=")[2] >= str(since)]
-        return self.read_paths(spark, landing, wanted)
-
-    def read_paths(self, spark: SparkSession, landing: str, paths: list[str]) -> DataFrame:
-        """The lines, with their name columns, of the given files or folders of this collector."""
-        columns = {**self.line_columns, **self.name_columns}
+        """The lines, with their name columns, of all current snapshots or of those dated ``since`` or later."""
+        if not (publications := self.publications(spark, landing)):
+            return self.read_paths(spark, [])
+        day = _name_part("path", next(iter(self.name_columns)))
+        folders = self.latest_folders(spark, landing, publications).where(f"{day} >= '{since or ''}'")
+        return self.read_paths(spark, reader_paths(folders))
+
+    def read_paths(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        """The lines, with their name columns, of the given snapshot folders of this collector."""
         if not paths:
-            return empty_frame(spark, columns)
-        reader = spark.read.schema(to_ddl(columns)).option("basePath", f"{landing}/{self.sub_folder}")
-        return reader.json(paths, timestampFormat=_TIME_FORMAT, mode="FAILFAST")
+            return empty_frame(spark, {**self.line_columns, **self.name_columns})
+        reader = spark.read.schema(to_ddl(self.line_columns)).options(recursiveFileLookup=True, **_NO_LIMITS)
+        names = {
+            name: f"try_cast({_name_part('_metadata.file_path', name)} AS {kind})"
+            for name, kind in self.name_columns.items()
+        }
+        return reader.json(paths, timestampFormat=_TIME_FORMAT, mode="FAILFAST").selectExpr("*", *aliased(names))
+
+    def _manifest(self, spark: SparkSession, publication: str) -> DataFrame:
+        """One row per snapshot. Paths start at the publication, so the landing folder can be moved."""
+        files = spark.read.load(f"{publication}/snapshots", "binaryFile", recursiveFileLookup=True)
+        folder = f"regexp_extract(path, '((?:/[^/]*){{{len(self.name_columns) + 2}}})/[^/]*$', 1) AS path"
+        totals = F.max("modificationTime").alias("modified_at"), F.sum("length").alias("length")
+        return files.groupBy(F.expr(folder)).agg(*totals)
+
+
+def _name_part(path: str, column: str) -> str:
+    return f"regexp_extract({path}, '.*/{column}=([^/]*)', 1)"

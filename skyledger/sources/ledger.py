@@ -2,57 +2,49 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import configure, materialize
-from skyledger.sources.folders import exists
+from skyledger.sources.folders import create_marker, glob
+from skyledger.sources.landing import SnapshotKind
+from skyledger.sources.listing import BATCH_FILES, FILE_COLUMNS, list_files
 from skyledger.sources.stored import InsertOnlyTable
 
-# A batch has at most this many files, which bounds the list of paths that is held in memory.
-BATCH_FILES = 50_000
-
-_VERSION = {"path": "STRING", "modified_at": "TIMESTAMP", "length": "BIGINT"}
-
-
-@dataclass(frozen=True)
-class FileBatch:
-    """Files to load: their versions as a table, and their ``paths`` escaped for a reader, which takes patterns."""
-
-    files: DataFrame
-    paths: list[str]
-
 
 class FileLedger:
-    """A version of a file is its ``path``, ``modified_at`` and ``length``. Only listings are read, never contents."""
+    """A version of a file is its ``path``, ``modified_at`` and ``length``. Only listings are read, never contents.
+
+    What is waiting comes in batches, oldest first. A batch is recorded when the next one is asked for. So if its load
+    fails, it comes again in the next run.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = configure(spark)
-        self.loaded = InsertOnlyTable(spark, path, _VERSION, list(_VERSION))
+        self.loaded = InsertOnlyTable(spark, path, FILE_COLUMNS, list(FILE_COLUMNS))
+
+    def waiting(self, folders: Sequence[str], batch_files: int = BATCH_FILES) -> Iterator[DataFrame]:
+        """The files under ``folders``, which anyone may write, whose version has not been loaded."""
+        return self._unseen(list_files(self.spark, folders), batch_files)
 
-    def waiting(self, folders: Sequence[str], batch_files: int = BATCH_FILES) -> Iterator[FileBatch]:
-        """The non-empty files under ``folders`` whose version has not been loaded, oldest first, in batches.
+    def waiting_snapshots(self, kind: SnapshotKind, landing: str) -> Iterator[DataFrame]:
+        """The snapshot folders that a collector has published since the last run, each in its latest form.
 
-        A batch is recorded when the next one is asked for. So if its load fails, it comes again in the next run.
+        They are found in the manifests of the new publications. No snapshot is listed, and if none is new no job runs.
         """
-        present = [_literal(folder) for folder in folders if exists(self.spark, folder)]
-        if not present:
-            return
-        listing = self.spark.read.load(present, "binaryFile", recursiveFileLookup=True)
-        versions = listing.selectExpr("path", "modificationTime AS modified_at", "length")
-        while True:
-            unseen = versions.join(self.loaded.read(), list(_VERSION), "left_anti")
+        markers = f"{self.loaded.path}-publications/{kind.sub_folder}"
+        finished = {path.rpartition("/")[2] for path in glob(self.spark, f"{markers}/[0-9]*")}
+        if new := [name for name in kind.publications(self.spark, landing) if name not in finished]:
+            yield from self._unseen(kind.latest_folders(self.spark, landing, new), BATCH_FILES)
+        for name in new:
+            create_marker(self.spark, f"{markers}/{name}")
+
+    def _unseen(self, versions: DataFrame, batch_files: int) -> Iterator[DataFrame]:
+        count = batch_files
+        while count == batch_files:
+            unseen = versions.join(self.loaded.read(), list(FILE_COLUMNS), "left_anti")
             files = materialize(unseen.orderBy("modified_at", "path").limit(batch_files), "waiting-files")
-            paths = [_literal(path) for (path,) in files.select("path").collect()]
-            if paths:
-                yield FileBatch(files, paths)
+            if count := files.count():
+                yield files
                 self.loaded.upsert(files)
-            if len(paths) < batch_files:
-                return
-
-
-def _literal(path: str) -> str:
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

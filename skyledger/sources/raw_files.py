@@ -1,27 +1,43 @@
 """Read raw JSON documents, one document per file, as rows shaped like ``lake_files``.
 
 In a folder of raw files a path ends in ``dataset=<dataset>/collector_id=<id>/<name>``. Files are found by listing, so
-any name will do. To read one dataset only, pass its folder. A file is one row, so at most 2 GiB; see ``json_dumps``
-for larger ones.
+any name will do. A file is one row, so at most 2 GiB; see ``json_dumps`` for larger ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.frames import aliased
 from skyledger.session import configure
+from skyledger.sources.listing import list_files, reader_paths
+
+# What a file's row of a listing says about the document in it.
+DOCUMENT_COLUMNS = {
+    "file_id": "xxhash64(path, modified_at)",
+    "collector_id": "try_cast(regexp_extract(path, '/collector_id=([^/]*)/', 1) AS BIGINT)",
+    "dataset": "regexp_extract(path, '/dataset=([^/]*)/', 1)",
+    "file_name": "split_part(path, '/', -1)",
+    "fetched_at": "modified_at",
+}
 
 _FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-def read_raw_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """One row per non-empty file. Its modification time is its ``fetched_at``, and invalid UTF-8 is a null body."""
-    files = configure(spark).read.load(paths, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(path, modificationTime) AS file_id",
-        "try_cast(regexp_extract(path, '/collector_id=([^/]*)/', 1) AS BIGINT) AS collector_id",
-        "regexp_extract(path, '/dataset=([^/]*)/', 1) AS dataset",
-        "split_part(path, '/', -1) AS file_name",
-        "modificationTime AS fetched_at",
-        "try_validate_utf8(CAST(content AS STRING)) AS body",
-    )
+def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file under ``folder``, even an empty one. Its modification time is its ``fetched_at``."""
+    return _read(list_files(spark, [folder]), [folder])
+
+
+def read_listed_files(batch: DataFrame) -> DataFrame:
+    """As :func:`read_raw_files`, for a batch of a listing."""
+    return _read(batch, reader_paths(batch.where("length > 0")))
+
+
+def _read(listing: DataFrame, paths: list[str]) -> DataFrame:
+    """Spark's reader skips empty files, so those come from the listing."""
+    files = listing.where("length = 0").selectExpr("path", "modified_at", "'' AS body")
+    if paths:
+        filled = configure(listing.sparkSession).read.load(paths, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+        files = files.union(filled.selectExpr("path", "modificationTime", "CAST(content AS STRING)"))
+    return files.selectExpr(*aliased(DOCUMENT_COLUMNS), "body")

@@ -1,22 +1,32 @@
 """Keyed Parquet tables whose writes are idempotent, so that any load can be repeated after a failure.
 
-A table has one writer at a time. Nothing here deletes or overwrites a file.
+What a write costs follows its batch, not the stored history: one kind of table reads only the stored keys near the
+batch's, and the other reads none. A table has one writer at a time. Nothing here deletes or overwrites a file.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import aliased, empty_frame, shuffle_width, to_ddl
 from skyledger.operators.joins import fits_broadcast, narrow_to_batch
 from skyledger.sources.buckets import append_buckets, declare_buckets, read_buckets, stored_buckets
-from skyledger.sources.folders import committed_versions, exists, new_version, own_staging
+from skyledger.sources.folders import committed_versions, exists, new_version, own_staging, stored_bytes
+
+# When a bucketed table is stored whole, it gets a bucket for at most this many bytes.
+BUCKET_BYTES = 128 * 2**20
 
 _MAX_LISTED_PERIODS = 10_000
+# The localities of a batch are covered by at most this many ranges, unless it has too many to list.
+_MAX_RANGES, _MAX_LISTED_LOCALITIES = 256, 2**20
+# Parquet skips whole pages, so this is the least that is read to look up one key.
+_ROWS_PER_PAGE = 1024
 
 
 @dataclass(frozen=True)
@@ -26,26 +36,27 @@ class _TypedTable:
     columns: Mapping[str, str]
     key: Sequence[str]
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*aliased({name: f"CAST(`{name}` AS {kind})" for name, kind in self.columns.items()}))
+    def _conform(self, rows: DataFrame, *added: str) -> DataFrame:
+        typed = {name: f"CAST(`{name}` AS {kind})" for name, kind in self.columns.items()}
+        return rows.selectExpr(*aliased(typed), *added)
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, self.columns)
-        return self.spark.read.schema(to_ddl(self.columns)).parquet(*paths)
+    def _scan(self, paths: Sequence[str], **added: str) -> DataFrame:
+        columns = {**self.columns, **added}
+        return self.spark.read.schema(to_ddl(columns)).parquet(*paths) if paths else empty_frame(self.spark, columns)
 
 
 @dataclass(frozen=True)
 class InsertOnlyTable(_TypedTable):
     """A Parquet folder that gains a row only if its non-null key is absent.
 
-    Either option spares a write the shuffle of a long history. ``partition`` names a calendar period that the key
-    determines, and keys are compared only within the periods that the write touches. A ``bucketed`` table is stored by
-    a hash of its key, in as many buckets as there were shuffle partitions when it was created or last compacted.
+    Both options spare a write the history, and the key must determine both. ``partition`` names a calendar period, and
+    only the periods that a write touches are read. ``locality`` is a BIGINT expression over the written rows in which
+    those of one batch lie close together. Files are sorted by it, so their minima and maxima, which Parquet keeps for
+    every page, summarize where a key can be; only such pages are read.
     """
 
     partition: str | None = None
-    bucketed: bool = False
+    locality: str | None = None
 
     def location(self) -> str:
         """The folder that holds the rows: ``path``, until the table is compacted."""
@@ -57,35 +68,32 @@ class InsertOnlyTable(_TypedTable):
 
     def read(self) -> DataFrame:
         """All stored rows; none if the table has not been written yet."""
-        return self._read(self.location())
+        return self._read(self.location()).drop("locality")
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into, or of all if those are very many."""
-        if self.partition is None:
-            return self.read()
-        periods = {period for (period,) in rows.select(self.partition).distinct().take(_MAX_LISTED_PERIODS)}
-        if len(periods) == _MAX_LISTED_PERIODS:
-            return self.read()
-        column = F.col(self.partition)
-        wanted = column.isin(sorted(periods - {None}))
-        return self.read().where(wanted | column.isNull() if None in periods else wanted)
+        return self._in_periods_of(self.read(), rows)
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """One of ``rows`` for each key that is not stored. Rows with equal keys must be interchangeable."""
-        rows = self._conform(rows)
+        rows = self._conform(rows, *aliased(self._locality(f"CAST({self.locality} AS BIGINT)")))
         distinct = rows.dropDuplicates(list(self.key))
         if not self.exists():
             return distinct
-        stored_keys = self.read_periods_of(rows).select(*self.key)
-        if buckets := self._buckets(self.location()):
-            distinct = distinct.repartition(buckets, *self.key)
-        else:
-            stored_keys = narrow_to_batch(stored_keys, rows, self.key)
-        return distinct.join(stored_keys, list(self.key), "left_anti")
+        stored = self._in_periods_of(self._read(self.location()), rows)
+        if self.locality and not fits_broadcast(stored):
+            stored = stored.where(_covering_ranges(rows))
+        return distinct.join(narrow_to_batch(stored.select(*self.key), rows, self.key), list(self.key), "left_anti")
 
     def upsert(self, rows: DataFrame) -> None:
         """Append the :meth:`absent` rows."""
-        self._append(self.absent(rows), self.location())
+        absent = self.absent(rows)
+        if self.partition:
+            # Rebalancing splits a busy period over many tasks and gives a quiet one a single file.
+            absent = absent.hint("rebalance", self.partition)
+        elif self.locality:
+            absent = absent.repartitionByRange("locality", *self.key)
+        self._append(absent, self.location())
 
     def compact(self) -> list[str]:
         """Rewrite the table into few files, and return the folders that are no longer read and may be expired.
@@ -96,79 +104,126 @@ class InsertOnlyTable(_TypedTable):
         if not self.exists():
             return []
         with new_version(self.spark, f"{self.path}-compacted") as path:
-            self._append(self._read(superseded).hint("rebalance"), path)
-            if _checksum(self._read(path)) != _checksum(self._read(superseded)):
+            self._append(self._read(superseded).repartitionByRange(*self._file_order(), *self.key), path)
+            if checksum(self._read(path)) != checksum(self._read(superseded)):
                 raise RuntimeError(f"{superseded} changed while it was being compacted")
         return [superseded]
 
-    def _buckets(self, folder: str) -> int | None:
-        return stored_buckets(self.spark, folder) if self.bucketed else None
+    def _locality(self, value: str) -> dict[str, str]:
+        return {"locality": value} if self.locality else {}
+
+    def _file_order(self) -> list[str]:
+        return [name for name in (self.partition, self.locality and "locality") if name]
 
     def _read(self, folder: str) -> DataFrame:
-        plain = self._scan([folder] if exists(self.spark, folder) else [])
-        buckets = self._buckets(folder)
-        if not buckets or fits_broadcast(plain):
-            return plain
-        return read_buckets(self.spark, folder, to_ddl(self.columns), self.key, buckets)
+        return self._scan([folder] if exists(self.spark, folder) else [], **self._locality("BIGINT"))
+
+    def _in_periods_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        if self.partition is None:
+            return stored
+        periods = {period for (period,) in rows.select(self.partition).distinct().take(_MAX_LISTED_PERIODS)}
+        if len(periods) == _MAX_LISTED_PERIODS:
+            return stored
+        column = F.col(self.partition)
+        wanted = column.isin(sorted(periods - {None}))
+        return stored.where(wanted | column.isNull() if None in periods else wanted)
 
     def _append(self, rows: DataFrame, folder: str) -> None:
-        if self.bucketed and not exists(self.spark, folder):
-            declare_buckets(self.spark, folder, shuffle_width(rows))
-        if buckets := self._buckets(folder):
-            append_buckets(self._conform(rows), folder, self.key, buckets)
-            return
-        if self.partition is not None:
-            # Rebalancing splits a busy period over many tasks and gives a quiet one a single file.
-            rows = rows.hint("rebalance", self.partition)
-        rows.write.options(**own_staging()).parquet(folder, mode="append", partitionBy=self.partition)
+        options = own_staging()
+        if self.locality:
+            rows = rows.sortWithinPartitions(*self._file_order())
+            options["parquet.page.row.count.limit"] = _ROWS_PER_PAGE
+        rows.write.options(**options).parquet(folder, mode="append", partitionBy=self.partition)
 
 
 @dataclass(frozen=True)
 class MergeTable(_TypedTable):
-    """A table whose rows change. A write stores only its own batch, and reading folds the batches together.
+    """A table that is merged on reading. A write stores only its own batch, and reading folds the batches together.
 
     ``rules`` gives the aggregate that combines each non-key column, such as ``max_by(url, arrival)``. It must not
-    depend on order or repetition; late and replayed batches are then harmless. After ``compact_after`` batches
-    the next write stores the whole table again, and older versions are no longer read.
+    depend on order or repetition; late and replayed batches are then harmless. ``batch_rules`` replace some of them
+    within a batch. All versions of a ``bucketed`` table share their buckets, so neither the fold nor a join on the key
+    shuffles it.
+
+    A write that finds more than ``compact_after`` versions also merges the youngest ones, up to the oldest that is no
+    larger than all after it. So a row is rewritten only when the version that holds it doubles.
     """
 
     rules: Mapping[str, str]
     compact_after: int = 16
+    bucketed: bool = False
+    batch_rules: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """One current row per key."""
-        versions = self.live_versions()
-        rows = self._scan(versions)
-        return self._fold(rows) if len(versions) > 1 else rows
+        return self._read(self.live_versions())
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge ``rows``, which may hold any number of rows per key."""
         versions = self.live_versions()
-        rows = self._conform(rows)
-        compacting = len(versions) > self.compact_after
-        if compacting:
-            rows = rows.unionByName(self._scan(versions))
-        with new_version(self.spark, self.path, "full" if compacting or not versions else "changes") as path:
-            self._fold(rows).write.parquet(path)
+        self._write(self._fold(self._conform(rows), {**self.rules, **self.batch_rules}), versions, [])
+        if len(versions) > self.compact_after:
+            sizes = [stored_bytes(self.spark, version) for version in self.live_versions()]
+            self._merge_from(next((age for age, size in enumerate(sizes) if size <= sum(sizes[age + 1 :])), len(sizes)))
 
     def compact(self) -> list[str]:
         """Store the whole table again, and return the folders that are no longer read and may be expired."""
-        versions = self.live_versions()
-        if len(versions) < 2:
-            return []
-        with new_version(self.spark, self.path) as path:
-            self.read().write.parquet(path)
-        return versions
+        return self._merge_from(0)
 
     def live_versions(self) -> list[str]:
-        """The newest full version and the changes after it. Other folders may be expired."""
-        versions = committed_versions(self.spark, self.path)
-        start = max((index for index, path in enumerate(versions) if path.endswith("-full")), default=0)
+        """The versions that no later one has replaced, oldest first. Other folders may be expired."""
+        live = []
+        for path in committed_versions(self.spark, self.path):
+            label = path.rpartition("-")[2]
+            kept = 0 if label == "full" else len(live) if label == "changes" else int(label.removeprefix("after"))
+            live = [*live[:kept], path]
+        return live
+
+    def _merge_from(self, start: int) -> list[str]:
+        versions = self.live_versions()
+        if len(versions) - start < 2:
+            return []
+        self._write(self._read(versions[start:]), versions[:start], versions[start:])
         return versions[start:]
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(*map(F.expr, aliased(self.rules))).selectExpr(*self.columns)
+    def _write(self, rows: DataFrame, kept: Sequence[str], replaced: Sequence[str]) -> None:
+        label = "full" if not kept else f"after{len(kept)}" if replaced else "changes"
+        with new_version(self.spark, self.path, label) as path:
+            if buckets := self.bucketed and self._buckets(rows, kept, replaced):
+                declare_buckets(self.spark, path, buckets)
+                append_buckets(rows, path, self.key, buckets)
+            else:
+                rows.write.parquet(path)
+
+    def _buckets(self, rows: DataFrame, kept: Sequence[str], replaced: Sequence[str]) -> int | None:
+        if kept:
+            return stored_buckets(self.spark, kept[0])
+        size = sum(stored_bytes(self.spark, version) for version in replaced)
+        return max(math.ceil(size / BUCKET_BYTES), shuffle_width(rows))
+
+    def _read(self, versions: Sequence[str]) -> DataFrame:
+        rows = self._scan(versions)
+        if versions and not fits_broadcast(rows) and (buckets := stored_buckets(self.spark, versions[0])):
+            names = ",".join(version.rpartition("/")[2] for version in versions)
+            rows = read_buckets(self.spark, f"{self.path}/{{{names}}}", to_ddl(self.columns), self.key, buckets)
+        return self._fold(rows, self.rules) if len(versions) > 1 else rows
 
+    def _fold(self, rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*map(F.expr, aliased(rules))).selectExpr(*self.columns)
 
-def _checksum(rows: DataFrame) -> tuple:
+
+def checksum(rows: DataFrame) -> tuple:
+    """The number of ``rows`` and a sum of their hashes, which does not depend on their order."""
     return rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(38)))").first()
+
+
+def _covering_ranges(rows: DataFrame) -> str:
+    """A condition that holds of each ``locality`` in ``rows``, and leaves out the widest gaps between them."""
+    listed = rows.select("locality").dropna().distinct().limit(_MAX_LISTED_LOCALITIES).toArrow()
+    if listed.num_rows == _MAX_LISTED_LOCALITIES:
+        return "true"
+    values = np.sort(listed["locality"].to_numpy())
+    gaps = np.diff(values).view(np.uint64)
+    widest = np.argsort(gaps)[1 - _MAX_RANGES :]
+    groups = np.split(values, np.sort(widest[gaps[widest] > 1]) + 1) if len(values) else []
+    return " OR ".join(["locality IS NULL", *(f"locality >= {own[0]} AND locality <= {own[-1]}" for own in groups)])

@@ -140,8 +140,8 @@ class Connection:
 
     def _parse(self, body: str | None) -> Any:
         try:
-            document = json.loads(body or "", parse_constant=_refuse_constant)
-        except ValueError:
+            document = json.loads(body or "", parse_int=float, parse_constant=_refuse_constant)
+        except (ValueError, RecursionError):
             return None
         return document if isinstance(document, self.top_level) else None
 

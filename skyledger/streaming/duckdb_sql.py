@@ -1,7 +1,7 @@
 """The final tables of the streaming jobs, stated in DuckDB SQL over the whole input."""
 
 from skyledger.functions.duckdb_sql import utc
-from skyledger.plans.lake.duckdb_sql import DOCUMENT_ITEMS, DOCUMENT_RECORDS, DOCUMENT_SNAPSHOTS
+from skyledger.plans.lake.duckdb_sql import DOCUMENT_ITEMS, DOCUMENT_RECORDS, DOCUMENT_SNAPSHOTS, FILE_CONTENTS
 from skyledger.plans.neo import duckdb_sql as neo
 from skyledger.plans.news import duckdb_sql as news
 from skyledger.plans.weather import duckdb_sql as weather
@@ -15,6 +15,29 @@ WEATHER_SCHEDULED_LOAD = f"""
     FROM ({weather.star_facts(weather.readings(DOCUMENT_SNAPSHOTS, full_precision=True))})
 """
 
+LAKE_LOAD_RECONCILIATION = f"""
+    WITH records AS MATERIALIZED (FROM ({neo.checked_records(DOCUMENT_RECORDS, scheduled=True)}) WHERE reason IS NULL),
+    items AS MATERIALIZED ({news.valid_entries(DOCUMENT_ITEMS)}),
+    readings AS MATERIALIZED ({weather.readings(DOCUMENT_SNAPSHOTS, full_precision=True)}),
+    accepted AS (
+        SELECT arrival[2] AS file_id FROM records UNION ALL SELECT arrival[2] FROM items
+        UNION ALL SELECT snapshot_id FROM readings),
+    facts AS (
+        SELECT arrival[2] AS file_id, * EXCLUDE (arrival, times, class_type, description),
+            unnest(if(len(times) = 0, [NULL], times)) AS approach_time
+        FROM records
+        UNION ALL BY NAME SELECT arrival[2] AS file_id, title, summary, news_site, category, published_minute FROM items
+        UNION ALL BY NAME ({weather.star_facts("FROM readings", "snapshot_id AS file_id, station_id")})),
+    first_givers AS (
+        SELECT * EXCLUDE (file_id, fetched_at), arg_min(file_id, (fetched_at, file_id)) AS giver
+        FROM (FROM facts JOIN (SELECT file_id, dataset, fetched_at FROM lake_files) USING (file_id)) GROUP BY ALL)
+    SELECT files.*, coalesce(n_accepted, 0) AS accepted, entries - coalesce(n_accepted, 0) AS rejected,
+        coalesce(n_facts, 0) AS new_facts
+    FROM ({FILE_CONTENTS}) AS files
+    LEFT JOIN (SELECT file_id, count(*) AS n_accepted FROM accepted GROUP BY ALL) USING (file_id)
+    LEFT JOIN (SELECT giver AS file_id, count(*) AS n_facts FROM first_givers GROUP BY ALL) USING (file_id)
+"""
+
 WEATHER_STREAM_DEDUP = f"""
     SELECT DISTINCT station_id, feed, time_tag, {weather.READING_COLUMNS} FROM ({weather.READINGS})
     WHERE time_tag >= fetched_at - INTERVAL 26 HOURS

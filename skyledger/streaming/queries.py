@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.plans.lake.reconciliation import reconcile
 from skyledger.plans.neo.star import asteroid_facts
 from skyledger.plans.news.star import news_facts
 from skyledger.plans.threat.model import train
@@ -32,6 +33,13 @@ def weather_scheduled_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_facts(star).withColumnRenamed("station_id", "collector_id")
 
 
+def lake_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed documents, and show for each what reached the warehouse and what was quarantined."""
+    warehouse, scorer = scratch_folder(spark, "warehouse"), read_scorer(spark, data_dir)
+    star_loads.load_all_documents(spark, stream_table(spark, data_dir, "lake_files"), scorer, warehouse)
+    return reconcile(spark, read_table(spark, data_dir, "lake_files"), warehouse, sole_source=True)
+
+
 def weather_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn overlapping one-day snapshots into a table in which each reading appears once."""
     snapshots = stream_table(spark, data_dir, "weather_snapshots")

@@ -2,68 +2,83 @@
 
 ``files`` is a stream of ``lake_files`` rows, whose progress a checkpoint keeps, or the path of a folder of raw files.
 A file stream reads a name only once, so for a folder the star keeps a ledger instead and loads rewritten files too.
+A large file is read by many tasks, in blocks of ``block_bytes``, with the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.frames import spread
 from skyledger.operators.sentiment import SentimentScorer
 from skyledger.operators.star import Star, StarSchema
-from skyledger.plans.lake.documents import document_rows, document_snapshots, parse_documents, unreadable_documents
+from skyledger.plans.lake.documents import document_faults, document_rows, document_snapshots, parse_outlines
+from skyledger.plans.lake.outlines import outline_documents, outline_files
 from skyledger.plans.neo.records import SCHEDULED_RULES
 from skyledger.plans.neo.star import NEO_STAR, load_records
 from skyledger.plans.news.star import NEWS_STAR, load_items
 from skyledger.plans.weather.feeds import FULL_PRECISION
 from skyledger.plans.weather.star import WEATHER_STAR, load_snapshots
+from skyledger.session import cached, run_together
+from skyledger.sources.json_dumps import BLOCK_BYTES
 from skyledger.sources.ledger import FileLedger
-from skyledger.sources.raw_files import read_raw_files
 from skyledger.streaming.runner import drain
 
 
-def load_neo_documents(files: DataFrame | str, warehouse: str) -> Star:
+def load_neo_documents(files: DataFrame | str, warehouse: str, block_bytes: int = BLOCK_BYTES) -> Star:
     """Load asteroid documents. Missing values stay null, and approaches without a time are skipped."""
 
     def load(documents: DataFrame) -> Star:
         return load_records(document_rows(documents), warehouse, SCHEDULED_RULES)
 
-    return _load_waiting(files, warehouse, NEO_STAR, load)
+    return _load_waiting(files, warehouse, NEO_STAR, load, block_bytes)
 
 
-def load_news_documents(files: DataFrame | str, scorer: SentimentScorer, warehouse: str) -> Star:
+def load_news_documents(
+    files: DataFrame | str, scorer: SentimentScorer, warehouse: str, block_bytes: int = BLOCK_BYTES
+) -> Star:
     """Score and load news bundles, whatever their names and categories."""
 
     def load(documents: DataFrame) -> Star:
         return load_items(document_rows(documents), scorer, warehouse)
 
-    return _load_waiting(files, warehouse, NEWS_STAR, load)
+    return _load_waiting(files, warehouse, NEWS_STAR, load, block_bytes)
 
 
-def load_weather_documents(files: DataFrame | str, warehouse: str) -> Star:
+def load_weather_documents(files: DataFrame | str, warehouse: str, block_bytes: int = BLOCK_BYTES) -> Star:
     """Load weather documents at full precision. Where they overlap and agree they add nothing."""
 
     def load(documents: DataFrame) -> Star:
         return load_snapshots(document_snapshots(documents), warehouse, FULL_PRECISION)
 
-    return _load_waiting(files, warehouse, WEATHER_STAR, load)
+    return _load_waiting(files, warehouse, WEATHER_STAR, load, block_bytes)
+
+
+def load_all_documents(
+    spark: SparkSession, files: DataFrame | str, scorer: SentimentScorer, warehouse: str, block_bytes: int = BLOCK_BYTES
+) -> None:
+    """Run the three loads side by side."""
+    loads = load_neo_documents, partial(load_news_documents, scorer=scorer), load_weather_documents
+    run_together(spark, (partial(load, files, warehouse=warehouse, block_bytes=block_bytes) for load in loads))
 
 
 def _load_waiting(
-    files: DataFrame | str, warehouse: str, schema: StarSchema, load: Callable[[DataFrame], Star]
+    files: DataFrame | str, warehouse: str, schema: StarSchema, load: Callable[[DataFrame], Star], block_bytes: int
 ) -> Star:
-    def load_batch(batch: DataFrame) -> None:
-        # Only the staged rows are cached. Checking the documents again costs less than holding them parsed.
-        documents = spread(batch)
-        load(parse_documents(documents, schema.name)).set_aside(unreadable_documents(documents, schema.name))
+    def load_outlines(outlines: DataFrame) -> None:
+        with cached(parse_outlines(outlines, schema.name)) as documents:
+            load(documents).set_aside(document_faults(documents))
 
     spark = SparkSession.active() if isinstance(files, str) else files.sparkSession
     folder = f"{warehouse}/{schema.name}"
     if isinstance(files, str):
         for batch in FileLedger(spark, f"{folder}/loaded_files").waiting([f"{files}/dataset={schema.name}"]):
-            load_batch(read_raw_files(spark, batch.paths))
+            for outlines in outline_files(batch, block_bytes):
+                load_outlines(outlines)
     else:
-        drain(files.where(f"dataset = '{schema.name}'"), f"{folder}/checkpoint", load_batch)
+        own = files.where(f"dataset = '{schema.name}'")
+        drain(own, f"{folder}/checkpoint", lambda batch: load_outlines(outline_documents(spread(batch))))
     return Star(spark, warehouse, schema)

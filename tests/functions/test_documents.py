@@ -5,21 +5,29 @@ from decimal import Decimal
 
 import pytest
 
-from skyledger.functions.documents import is_object, read_sections, read_typed, with_exact_numbers
+from skyledger.functions.documents import decode, decode_each, read_shape
+from skyledger.functions.json_text import (
+    MAX_DEPTH,
+    is_object,
+    member_texts,
+    parse_elements,
+    well_formed,
+    with_exact_numbers,
+)
 from skyledger.plans.lake.documents import parse_documents
 from skyledger.plans.lake.inventory import with_sections
 from tests.functions.test_scalars import evaluate
 
 
 def exact_list():
-    return read_typed(with_exact_numbers("text"), "ARRAY<STRING>")
+    return decode_each(parse_elements(well_formed(with_exact_numbers("text"))), "ARRAY<STRING>")
 
 
 def test_only_one_complete_value_with_the_right_top_level_is_readable(spark):
     readable = ["[]", ' \n["a"]\n ', '[{"a": 1, "a": 2}]']
     malformed = ["", "[", '["a"', "[1,]", "[NaN]", "[01]", "['a']", "[] x", "[] []", "[],[]", "[]]"]
     unreadable = [*malformed, None, "{}", '"[]"']
-    flags = evaluate(spark, f"{read_typed('text', 'ARRAY<STRING>')} IS NOT NULL", [*readable, *unreadable])
+    flags = evaluate(spark, f"{read_shape('text', 'ARRAY<STRING>')} IS NOT NULL", [*readable, *unreadable])
     assert flags == {**dict.fromkeys(readable, True), **dict.fromkeys(unreadable, False)}
 
 
@@ -50,14 +58,14 @@ def test_wrongly_shaped_members_are_null_and_spoil_nothing_else(spark):
         ],
         '{"name": "{true}", "flag": false, "Part": {"size": 1}, "unknown": 1}': ["{true}", False, None, None],
     }
-    parsed = evaluate(spark, read_typed("text", schema), list(documents))
+    parsed = evaluate(spark, decode("parse_json(text)", schema), list(documents))
     assert {body: list(value.values()) for body, value in parsed.items()} == documents
 
 
 def test_only_one_complete_object_is_an_object(spark):
     readable = ["{}", ' {"a": [1, {"b": "}"}], "a": 2} ']
     unreadable = [None, "", "null", "[]", "1", '"{}"', "{", '{"a": [1,]}', '{"a": NaN}', '{"a": "\\x"}', "{},{}", "{}}"]
-    flags = evaluate(spark, is_object("text"), [*readable, *unreadable])
+    flags = evaluate(spark, is_object(well_formed("text")), [*readable, *unreadable])
     assert flags == {**dict.fromkeys(readable, True), **dict.fromkeys(unreadable, False)}
 
 
@@ -68,11 +76,26 @@ def test_sections_keep_their_order_and_members_that_are_no_lists_spoil_nothing(s
         '{"e": "", "n": null, "k": [1]}': [["e", None], ["n", None], ["k", ["1"]]],
         "{}": [],
     }
-    as_text = f"CAST({read_sections('text', 'VARIANT')} AS ARRAY<STRUCT<key STRING, value ARRAY<STRING>>>)"
+    lists = f"transform_values({member_texts('text')}, (key, member) -> {parse_elements('member')})"
+    as_text = f"map_entries(CAST({lists} AS MAP<STRING, ARRAY<STRING>>))"
     parsed = evaluate(spark, as_text, list(documents))
     assert {body: [list(section.values()) for section in found] for body, found in parsed.items()} == documents
 
 
+def test_values_below_the_depth_limit_are_kept_as_their_text(spark):
+    deep = '{"k": ' + "[" * 100_000 + '"]"' + "]" * 100_000 + "}"
+    body = "[" * MAX_DEPTH + f"{deep}, 1, []" + "]" * MAX_DEPTH
+    kept = evaluate(spark, well_formed("text"), [body, body.replace('"]"', '"]",')])
+    assert list(kept.values()) == ["[" * MAX_DEPTH + f'{json.dumps(deep)}, 1, "[]"' + "]" * MAX_DEPTH, None]
+
+
+def test_a_page_gives_its_results_whatever_their_size_or_else_is_unreadable(spark):
+    page = """concat('{"results": 1, "results": [{"summary": "', repeat('x', size), '"}, {}]}')"""
+    pages = spark.range(1).selectExpr("explode(array(21000000, 135000000)) AS size")
+    replies = pages.selectExpr(f"{read_shape(page, 'STRUCT<results ARRAY<STRUCT<>>>')} AS reply")
+    assert [reply and len(reply.results) for (reply,) in replies.collect()] == [2, None]
+
+
 @pytest.mark.parametrize(
     ("dataset", "start", "end"), [("neo", "[", "]"), ("news", '{"blogs": [', "]}"), ("weather", '{"protons": [', "]}")]
 )

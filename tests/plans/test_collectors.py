@@ -3,6 +3,8 @@
 import json
 from decimal import Decimal
 
+import pytest
+
 from skyledger.plans.collect import neo, news, weather
 from skyledger.plans.warehouse.landed import collect_all, load_landed
 from skyledger.sources.landing import SnapshotKind
@@ -10,8 +12,9 @@ from tests.builders import asteroid, catalogue_page, feeds, news_page, orbit, re
 from tests.comparison import at, rows
 
 
-def lines(folder):
-    return [json.loads(line) for path in sorted(folder.glob("*.json")) for line in path.read_text().splitlines()]
+def lines(collector, name):
+    files = sorted(collector.glob(f"*/snapshots/{name}/*.json"))
+    return [json.loads(line) for path in files for line in path.read_text().splitlines()]
 
 
 def test_asteroid_snapshots_hold_whole_records_and_a_rerun_replaces_only_its_own(spark, tmp_path):
@@ -22,7 +25,7 @@ def test_asteroid_snapshots_hold_whole_records_and_a_rerun_replaces_only_its_own
         response(3, catalogue_page(2000, asteroid("Other run")), run_id=2, page_no=0),
     ]
     assert neo.collect_daily(table(spark, "neo_pages", pages), str(tmp_path)) == 3
-    [line] = lines(tmp_path / "neo_daily" / "run_date=2025-01-01" / "run_id=1" / "shard=1")
+    [line] = lines(tmp_path / "neo_daily", "run_date=2025-01-01/run_id=1/shard=1")
     assert line["records"] == [{"pos": 0, "value": whole}]
 
     unchanged = catalogue_page(2000, asteroid(orbital_data=orbit(last_observation_date="2020-01-01")))
@@ -40,7 +43,7 @@ def test_a_news_snapshot_holds_all_categories_of_its_run(spark, tmp_path):
     ]
     landed = news.collect_recent(table(spark, "news_pages", pages), str(tmp_path), lookback_hours=2)
     assert landed == {"articles": 1, "blogs": 0}
-    written = lines(tmp_path / "news_recent" / "snapshot_label=2025-01-01T00" / "run_id=1")
+    written = lines(tmp_path / "news_recent", "snapshot_label=2025-01-01T00/run_id=1")
     assert sorted(line["category"] for line in written) == ["articles", "articles", "blogs"]
     assert sorted(line["hop"] for line in written if line["category"] == "articles") == [0, 1]
     assert [item["value"]["featured"] for line in written for item in line["items"]] == [True]
@@ -109,4 +112,32 @@ def test_late_and_replaced_snapshots_are_loaded_and_untouched_ones_not_read(spar
     replacing = weather_run(30, 1, 12, {**feeds([0, 1]), "protons": [*feeds([0, 1])["protons"], {"time_tag": "?"}]})
     assert cycle(replacing, weather_run(40, 3, -500, feeds([-30_000]))) == (13, 1, 1, 2, 4)
     monkeypatch.delattr(SnapshotKind, "read_paths")
+    monkeypatch.delattr(SnapshotKind, "latest_folders")
     assert cycle() == (0, 0, 0, 0, 4)
+
+
+def test_a_stopped_rerun_leaves_every_old_snapshot_readable(spark, tmp_path, monkeypatch):
+    def collect(hour):
+        runs = [*weather_run(10, 1, hour, feeds([hour])), *weather_run(20, 2, hour, feeds([hour]))]
+        weather.collect_snapshots(table(spark, "weather_responses", runs), str(tmp_path))
+
+    def hours_landed():
+        return rows(weather.DAILY.read(spark, str(tmp_path)).selectExpr("station_id", "hour(run_at)"))
+
+    collect(0)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(SnapshotKind, "_manifest")
+        collect(12)
+    assert len(list(tmp_path.glob("weather/*/snapshots/*/*/*.json"))) == 4
+    assert hours_landed() == [(1, 0), (2, 0)] and weather.DAILY.superseded(spark, str(tmp_path)) == []
+    collect(12)
+    assert hours_landed() == [(1, 12), (2, 12)]
+    assert weather.DAILY.superseded(spark, str(tmp_path)) == [str(min(tmp_path.glob("weather/0*")))]
+
+
+def test_an_item_beyond_the_usual_parser_limits_is_landed_and_read_back(spark, tmp_path):
+    page = news_page(1, "first", None, story(summary="x" * 21_000_000, extra="here"))
+    page["body"] = page["body"].replace('"here"', "[" * 1100 + "9" * 1200 + "]" * 1100)
+    assert news.collect_backfill(table(spark, "news_pages", [page]), str(tmp_path)) == {"articles": 1}
+    landed = news.landed_items(news.BACKFILL.read(spark, str(tmp_path)))
+    assert rows(landed.selectExpr("length(summary)")) == [(21_000_000,)]

@@ -12,10 +12,10 @@ from skyledger.plans.neo.catalogue import StoredCatalogue, catalogue_page
 from skyledger.plans.neo.records import with_record_arrival, with_verdict
 from skyledger.plans.neo.star import asteroid_facts, load_records, upsert_orbit_types
 from skyledger.plans.news.entries import with_entry_arrival
-from skyledger.plans.news.star import load_items, news_facts
+from skyledger.plans.news.star import STORY, load_items, news_facts
 from skyledger.plans.warehouse.refresh import IntegrityError, verify
-from skyledger.plans.weather.star import MAG_SENSOR, load_snapshots
-from skyledger.sources.stored import InsertOnlyTable
+from skyledger.plans.weather.star import load_snapshots
+from skyledger.sources.stored import InsertOnlyTable, MergeTable
 from tests.builders import entry, feeds, orbit, orbit_class, proton, record, snapshot, table
 from tests.comparison import at, rows
 
@@ -31,6 +31,10 @@ def shuffled_scans(frame):
     return re.findall(rf"Exchange hashpartitioning{same_stage}FileScan parquet \S*?\[(\w+)", plan)
 
 
+def load_news(spark, folder, scorer, entries):
+    return load_items(with_entry_arrival(table(spark, "news_items", entries)), scorer, str(folder))
+
+
 def sizes(star):
     return {name: count for _, name, count in rows(star.row_counts())}
 
@@ -81,7 +85,7 @@ def test_a_stored_news_fact_keeps_its_score_and_a_late_entry_keeps_no_link(spark
 def test_a_rerun_repairs_a_load_that_stopped_between_tables(spark, tmp_path, monkeypatch):
     partial_feeds = {**feeds([0, 1]), "protons": [proton(0, "3"), proton(2, None), {"time_tag": "no signal"}]}
     snapshots = table(spark, "weather_snapshots", [snapshot(1, **partial_feeds)])
-    upsert = InsertOnlyTable.upsert
+    upsert = MergeTable.upsert
 
     def fail_at_plasma(stored, added):
         if stored.path.endswith("dim_plasma"):
@@ -89,7 +93,7 @@ def test_a_rerun_repairs_a_load_that_stopped_between_tables(spark, tmp_path, mon
         upsert(stored, added)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(InsertOnlyTable, "upsert", fail_at_plasma)
+        patch.setattr(MergeTable, "upsert", fail_at_plasma)
         load_snapshots(snapshots, str(tmp_path))
     assert (tmp_path / "weather" / "dim_mag").exists()
     assert not (tmp_path / "weather" / "fact_weather").exists()
@@ -168,10 +172,51 @@ def test_compaction_keeps_every_row_in_fewer_files_and_later_loads_go_on_from_it
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_neither_a_later_batch_nor_the_view_shuffles_a_large_dimension(spark, tmp_path):
+def test_the_view_shuffles_no_large_dimension(spark, tmp_path):
     star = load_snapshots(table(spark, "weather_snapshots", [snapshot(1, **feeds([0, 1]))]), str(tmp_path))
-    batch = MAG_SENSOR.members(spark.range(9).selectExpr(*(f"id / 2 AS {name}" for name in MAG_SENSOR.key)))
-    absent = star.dimensions[MAG_SENSOR.table].absent(batch)
-    assert shuffled_scans(absent) == [] and absent.count() == 8
     assert sorted(shuffled_scans(star.view())) == ["fact_sheet_id", "time_id"]
     assert "Aggregate" not in star.view()._jdf.queryExecution().executedPlan().toString()
+    load_snapshots(table(spark, "weather_snapshots", [snapshot(2, **feeds([1, 2]))]), str(tmp_path))
+    assert sorted(shuffled_scans(star.view())) == ["fact_sheet_id", "time_id"] and star.view().count() == 3
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_after_three_batches_neither_the_view_nor_the_changes_shuffle_stories(spark, tmp_path, scorer):
+    for batch in range(3):
+        entries = [entry(100 * batch + n, f"Story {n}", hour=batch, url=str(batch)) for n in range(10 * batch, 30)]
+        star = load_news(spark, tmp_path, scorer, entries)
+    assert "fact_sheet_id" in shuffled_scans(star.view()) and "news_id" not in shuffled_scans(star.view())
+    assert shuffled_scans(star.changes(STORY)) == ["load_no"]
+    assert rows(news_facts(star).select("title", "url")) == sorted((f"Story {n}", str(n // 10)) for n in range(30))
+
+
+def test_changes_survive_repeated_late_and_stopped_loads_and_compaction(spark, tmp_path, scorer, monkeypatch):
+    first = [entry(1, "A", hour=5, url="a"), entry(2, "B", hour=5, url="b"), entry(3, "C", hour=5, url=None)]
+    second = [
+        entry(4, "A", hour=6, url="passing"),
+        entry(5, "A", hour=7, url="new"),
+        entry(6, "B", hour=1, url="late", news_site="Site B"),
+        entry(7, "C", hour=6, url=""),
+        entry(8, "D", hour=6, url="d"),
+        entry(9, "Refused", published_at=None),
+    ]
+    load_news(spark, tmp_path, scorer, first)
+    star = load_news(spark, tmp_path, scorer, first)
+    upsert = InsertOnlyTable.upsert
+
+    def stop_after_facts(stored, added):
+        upsert(stored, added)
+        if stored.path.endswith("fact_news"):
+            raise InterruptedError
+
+    def changes(since):
+        return rows(star.changes(STORY, since).select("load_no", "title", "action", "old_url", "url", "facts_added"))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(InsertOnlyTable, "upsert", stop_after_facts)
+        load_news(spark, tmp_path, scorer, second)
+    inserted = [(0, title, "inserted", None, url, 1) for title, url in zip("ABC", ("a", "b", ""))]
+    assert changes(-1) == inserted
+    load_news(spark, tmp_path, scorer, second).compact()
+    later = [(2, "A", "updated", "a", "new", 0), (2, "B", "extended", "b", "b", 1), (2, "D", "inserted", None, "d", 1)]
+    assert changes(-1) == inserted + later and changes(0) == later and changes(2) == []

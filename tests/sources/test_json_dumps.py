@@ -4,19 +4,22 @@ import json
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans.lake.backfill import import_neo_dumps, import_news_dumps
 from skyledger.plans.lake.documents import parse_documents
+from skyledger.plans.lake.outlines import outline_pieces
 from skyledger.plans.neo.star import asteroid_facts
 from skyledger.plans.news.star import news_facts
 from skyledger.sources.json_dumps import read_dump_pieces
+from skyledger.sources.listing import list_files
 from tests.builders import asteroid, orbit, orbit_class, story
 from tests.comparison import rows
 
 TEXTS = ["],\n  {", '"}, {"', "\\", '\\"{', "é{🚀"]
 ELEMENTS = [7, *({"number": n, "nested": [{"text": TEXTS[n % 5]}]} for n in range(200)), [{}], "{", {}, None]
 BUNDLE = {"": ELEMENTS[:50], 'a "{key}" \\': ELEMENTS, "none": [], "zweiß": ELEMENTS[150:]}
-LAYOUTS = {"two": (2, "\n"), "windows": (2, "\r\n"), "four": (4, "\n"), "compact": (None, "\n")}
+LAYOUTS = {"two": (2, "\n"), "windows": (2, "\r\n"), "four": (4, "\n"), "compact [1] 100% é+": (None, "\n")}
 
 
 @pytest.fixture(autouse=True)
@@ -26,12 +29,16 @@ def tiny_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def read_pieces(spark, folder, dataset, block_bytes):
+    return read_dump_pieces(list_files(spark, [str(folder)]), block_bytes).withColumn("dataset", F.lit(dataset))
+
+
 def pieces_by_file(spark, folder, dataset, document):
     for name, (indent, newline) in LAYOUTS.items():
         (folder / name).write_text(json.dumps(document, indent=indent, ensure_ascii=False), newline=newline)
-    found, pieces = defaultdict(list), read_dump_pieces(spark, str(folder), dataset, block_bytes=300)
-    for name, _, body in rows(pieces.select("file_name", "file_id", "body")):
-        found[name].append(json.loads(body))
+    found, parts = defaultdict(list), outline_pieces(read_pieces(spark, folder, dataset, block_bytes=300))
+    for name, _, section, text in rows(parts.selectExpr("file_name", "first_pos", "inline(sections)")):
+        found[name].append(json.loads(text) if dataset == "neo" else {section: json.loads(text)})
     assert len(found) == len(LAYOUTS) and all(len(own) > 20 for own in found.values())
     return found.values()
 
@@ -54,10 +61,10 @@ def test_a_file_is_readable_exactly_if_it_is_well_formed(spark, tmp_path, datase
     sound = ["[]", "[ {} ]", '[{"a": "["} , {}]']
     # These lists, and the tails below, are corrupt on purpose.
     broken = ["[{} {}]", "[,{}]", "[{},,{}]", "[{},{},]", "[{},{}", "[{}],[{}]", '[{"a},{}]']
-    texts = [layout % text for text in sound + broken] + [layout % "[{}]" + tail for tail in ("{", "x", "[{}]")]
+    texts = [layout % text for text in sound + broken] + [layout % "[{}]" + tail for tail in ("{", ",", "x", "[{}]")]
     for number, text in enumerate(texts):
         (tmp_path / f"{number:02}.json").write_text(text)
-    parsed = parse_documents(read_dump_pieces(spark, str(tmp_path), dataset, block_bytes=1), dataset)
+    parsed = parse_documents(read_pieces(spark, tmp_path, dataset, block_bytes=1), dataset)
     faults = rows(parsed.groupBy("file_name").agg({"reason": "count"}))
     assert [count == 0 for _, count in faults] == [number < len(sound) for number in range(len(texts))]
 
@@ -70,11 +77,12 @@ def test_a_cut_off_dump_loads_nothing_and_spoils_no_other(spark, tmp_path):
     (tmp_path / "sound.json").write_text(dump("abc"))
     # This dump is cut off on purpose, inside its last record.
     (tmp_path / "cut.json").write_text(dump("wxyz")[:-100])
+    (tmp_path / "empty.json").touch()
     star = import_neo_dumps(spark, f"{tmp_path}/*.json", str(tmp_path / "stars"), block_bytes=500)
     facts = asteroid_facts(star).select("asteroid_name", "type_name", "magnitude").distinct()
     assert rows(facts) == [("a", "c", 0), ("b", "c", 0), ("c", "c", 0)]
-    [(reason, path)] = rows(star.quarantine.read().select("reason", "payload"))
-    assert reason == "unreadable" and path.endswith("/cut.json")
+    refused = rows(star.quarantine.read().select("reason", "payload"))
+    assert refused == [("empty", f"file:{tmp_path}/empty.json"), ("malformed", f"file:{tmp_path}/cut.json")]
 
 
 def test_a_news_dump_keeps_the_links_that_are_written_last(spark, tmp_path, scorer):

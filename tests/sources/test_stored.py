@@ -2,6 +2,8 @@
 
 import pytest
 
+from skyledger.sources import listing
+from skyledger.sources.buckets import stored_buckets
 from skyledger.sources.folders import latest_version, new_version
 from skyledger.sources.ledger import FileLedger
 from skyledger.sources.stored import InsertOnlyTable, MergeTable
@@ -9,6 +11,7 @@ from tests.builders import frame
 from tests.comparison import rows
 
 COLUMNS = {"id": "INT", "value": "STRING", "period": "INT"}
+RULES = {"value": "max_by(value, period)", "period": "max(period)"}
 
 
 def batch(spark, *values):
@@ -16,7 +19,7 @@ def batch(spark, *values):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("layout", [{}, {"partition": "period"}, {"bucketed": True}])
+@pytest.mark.parametrize("layout", [{}, {"partition": "period"}, {"partition": "period", "locality": "id"}])
 def test_a_stored_key_is_never_inserted_again(spark, tmp_path, layout):
     stored = InsertOnlyTable(spark, str(tmp_path / "a table"), COLUMNS, ["id"], **layout)
     assert rows(stored.read()) == []
@@ -35,10 +38,10 @@ def test_an_insert_reads_only_the_periods_that_it_touches(spark, tmp_path):
     assert rows(stored.read_periods_of(added)) == [(3, "new", 20)]
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_files_that_a_killed_write_left_behind_are_never_published(spark, tmp_path, bucketed):
+@pytest.mark.parametrize("locality", [None, "id"])
+def test_files_that_a_killed_write_left_behind_are_never_published(spark, tmp_path, locality):
     added = batch(spark, (1, "once", 10))
-    stored = InsertOnlyTable(spark, str(tmp_path / "table"), COLUMNS, ["id"], bucketed=bucketed)
+    stored = InsertOnlyTable(spark, str(tmp_path / "table"), COLUMNS, ["id"], locality=locality)
     stored.upsert(batch(spark))
     added.write.parquet(str(tmp_path / "table" / "_temporary" / "0" / "task_of_a_killed_job"))
     stored.upsert(added)
@@ -51,14 +54,15 @@ def test_the_ledger_hands_out_each_file_version_until_its_load_has_succeeded(spa
         (tmp_path / "in" / name).write_text(name)
     ledger, folders = FileLedger(spark, str(tmp_path / "ledger")), [str(tmp_path / "in"), str(tmp_path / "absent")]
     stopped = ledger.waiting(folders, batch_files=2)
-    assert [len(next(stopped).paths), len(next(stopped).paths)] == [2, 1]
-    assert [path[-1] for waiting in ledger.waiting(folders) for path in waiting.paths] == ["c"]
+    assert [next(stopped).count(), next(stopped).count()] == [2, 1]
+    assert [file.path[-1] for waiting in ledger.waiting(folders) for file in waiting.collect()] == ["c"]
     assert list(ledger.waiting(folders)) == []
 
 
-def test_merges_survive_disorder_replays_and_compaction(spark, tmp_path):
-    rules = {"value": "max_by(value, period)", "period": "max(period)"}
-    stored = MergeTable(spark, str(tmp_path), COLUMNS, ["id"], rules, compact_after=2)
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_merges_survive_disorder_replays_and_compaction(spark, tmp_path, bucketed):
+    stored = MergeTable(spark, str(tmp_path / "a table"), COLUMNS, ["id"], RULES, compact_after=2, bucketed=bucketed)
     assert rows(stored.read()) == []
     live = []
     for period in (2, 5, 1, 5, 3):
@@ -68,6 +72,48 @@ def test_merges_survive_disorder_replays_and_compaction(spark, tmp_path):
     assert rows(stored.read()) == [(0, "from 5", 5), (1, "own", 1), (2, "own", 2), (3, "own", 3), (5, "own", 5)]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_small_batches_are_merged_among_themselves_and_buckets_follow_the_size(spark, tmp_path, monkeypatch):
+    stored = MergeTable(spark, str(tmp_path), COLUMNS, ["id"], RULES, compact_after=2, bucketed=True)
+    stored.upsert(spark.range(5000).selectExpr("id", "md5(string(id)) AS value", "0 AS period"))
+    [history] = stored.live_versions()
+    for period in range(1, 4):
+        stored.upsert(batch(spark, (7, f"from {period}", period)))
+    assert len(stored.live_versions()) == 2 and stored.live_versions()[0] == history
+    before = rows(stored.read())
+    assert len(before) == 5000 and before[7] == (7, "from 3", 3)
+
+    monkeypatch.setattr("skyledger.sources.stored.BUCKET_BYTES", 10_000)
+    assert history in stored.compact() and rows(stored.read()) == before
+    assert stored_buckets(spark, history) == 8 < stored_buckets(spark, *stored.live_versions())
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_no_stored_key_is_missed_however_scattered_the_localities_are(spark, tmp_path):
+    def numbered(step):
+        return spark.range(0, 9000, step).selectExpr("id", "'' AS value", "0 AS period")
+
+    stored = InsertOnlyTable(spark, str(tmp_path / "table"), COLUMNS, ["id"], locality="IF(id = 6, NULL, xxhash64(id))")
+    stored.upsert(numbered(2))
+    assert rows(stored.absent(numbered(3)).select("id")) == [(n,) for n in range(3, 9000, 6)]
+
+
+@pytest.mark.parametrize("on_executors", [True, False])
+def test_a_listing_has_empty_and_nested_files_but_no_hidden_ones(spark, tmp_path, monkeypatch, on_executors):
+    shown = {"empty": "", "a=1/100% [x].json": "x", "a=1/_b=2/deep/file": "xy"}
+    for name, text in {**shown, "_SUCCESS": "", "a=1/.file.crc": "x", "_temporary/0/file": "x"}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    if on_executors:
+        monkeypatch.delattr(listing, "walk")
+    else:
+        monkeypatch.setattr(listing, "_tasks_reach", lambda address: False)
+    listed = listing.list_files(spark, [str(tmp_path)])
+    assert rows(listed.drop("modified_at")) == sorted((f"file:{tmp_path}/{name}", len(shown[name])) for name in shown)
+    by_spark = spark.read.load(str(tmp_path), "binaryFile", recursiveFileLookup=True).drop("content")
+    assert rows(listed.where("length > 0")) == rows(by_spark)
+
+
 def test_a_stopped_write_leaves_the_previous_version_readable(spark, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError):

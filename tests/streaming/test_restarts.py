@@ -152,8 +152,8 @@ def test_json_files_of_any_name_are_loaded_and_unreadable_ones_quarantined(spark
         ("briefs", "With hour"),
     ]
     refused = dict(rows(star.quarantine.read().select("reason", "payload")))
-    assert refused.keys() == {"missing", "unreadable"}
-    assert refused["unreadable"] == '{"articles": ['
+    assert refused.keys() == {"missing", "malformed"}
+    assert refused["malformed"] == '{"articles": ['
 
 
 def test_a_rewritten_file_adds_its_facts_and_an_unchanged_one_is_not_read_again(spark, tmp_path, monkeypatch):
@@ -166,5 +166,5 @@ def test_a_rewritten_file_adds_its_facts_and_an_unchanged_one_is_not_read_again(
     assert facts() == 2
     path.write_text(as_body(feeds([2, 3, 4])))
     assert facts() == 5
-    monkeypatch.delattr(star_loads, "read_raw_files")
+    monkeypatch.delattr(star_loads, "outline_files")
     assert facts() == 5

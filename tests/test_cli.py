@@ -34,6 +34,7 @@ SEVEN_PASSES = cli.NetworkSettings(max_passes=7, validation_share=0)
         ("load neo --warehouse W --data {data}", cli.star_loads, "load_neo_documents", "W"),
         ("load news --warehouse W --data {data}", cli.star_loads, "load_news_documents", "W"),
         ("load weather --warehouse W --data {data}", cli.star_loads, "load_weather_documents", "W"),
+        ("news-changes --warehouse W --since 3", cli.Star, "changes", 3),
         ("refresh --warehouse W --data {data}", cli.refresh, "refresh", "W"),
         ("append-news --folder F --data {data}", cli, "append_facts", "F"),
         ("stream radiation-alerts --folder F --data {data}", cli.weather_streams, "radiation_alerts", "F"),
@@ -62,6 +63,8 @@ def test_import_verify_publish_and_report_from_the_command_line(spark, tmp_path,
     for command in (
         f"import neo --data {tmp_path} --warehouse {tmp_path}/stars",
         f"collect-and-load --data {tmp_path} --landing {tmp_path}/landing --warehouse {tmp_path}/stars",
+        f"reconcile --data {tmp_path} --raw-files {tmp_path}/raw --warehouse {tmp_path}/stars",
+        f"superseded-snapshots --landing {tmp_path}/landing",
         f"compact neo --warehouse {tmp_path}/stars",
         f"verify neo --warehouse {tmp_path}/stars",
         f"publish neo --warehouse {tmp_path}/stars --jdbc-url {url} --properties {settings} --connections 1",
