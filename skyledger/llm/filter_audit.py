@@ -14,6 +14,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.quality import WORDS
 from skyledger.llm.text_tries import TRIE_BYTES, flag_copies
 
 # The conditions on which a document fails: it is short, repetitive, shouting, or has symbols.
@@ -77,7 +78,7 @@ def audit_filters(
 def _failure_masks(documents: DataFrame, conditions: list[str], part: str, trie_bytes: int) -> DataFrame:
     """``n_rows`` by ``doc_id``, ``part`` and ``mask``, in which the bit after those of the conditions marks a copy."""
     texts = documents.selectExpr("doc_id", f"coalesce(string({part}), '') AS part", "coalesce(text, '') AS text")
-    worded = texts.withColumn("words", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0))
+    worded = texts.withColumn("words", F.expr(WORDS))
     mask = " + ".join(["0", *(f"IF({condition}, {1 << bit}, 0)" for bit, condition in enumerate(conditions))])
     flagged = flag_copies(worded.selectExpr("doc_id", "text", f"struct(part, {mask} AS mask) AS tag"), trie_bytes)
     whole_mask = F.expr(f"tag.mask + IF(is_copy, {1 << len(conditions)}, 0) AS mask")
