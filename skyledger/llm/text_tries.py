@@ -27,15 +27,15 @@ from xxhash import xxh64_digest
 from skyledger.functions.keys import stable_fraction
 from skyledger.llm.ranking import choose_splitters
 from skyledger.llm.rows import python_rows
-from skyledger.operators.frames import shuffle_width
+from skyledger.operators.frames import estimated_bytes, shuffle_width
 from skyledger.session import materialize
 
 TRIE_BYTES = 32 * 2**20
 
 # A text takes about this many bytes in a trie besides its own.
 _NODE_BYTES = 600
-# A trie has room for this many cells, and a full cell has about this many texts in the sample.
-_CELLS_PER_TRIE, _SAMPLES_PER_CELL = 64, 8
+# A range has room for this many cells, and a full cell has about this many texts in the sample.
+_CELLS_PER_RANGE, _SAMPLES_PER_CELL = 4, 8
 # Only this many of the most crowded prefixes are broadcast, as 8 bytes each. The others make larger cells.
 _MAX_CROWDED = 2**20
 # A longer prefix is named by this many of its bytes and a hash of all.
@@ -114,7 +114,8 @@ def flag_copies(rows: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
         "CAST(coalesce(text, '') AS BINARY) AS text",
         "CAST(NULL AS BINARY) AS cell",
     )
-    schema, cell_bytes = to_arrow_schema(texts.schema), math.ceil(trie_bytes / _CELLS_PER_TRIE)
+    range_bytes = min(estimated_bytes(texts) // shuffle_width(rows) + 1, trie_bytes)
+    schema, cell_bytes = to_arrow_schema(texts.schema), math.ceil(range_bytes / _CELLS_PER_RANGE)
     sample = _sample_by_size(texts, math.ceil(cell_bytes / _SAMPLES_PER_CELL))
     crowded = rows.sparkSession.sparkContext.broadcast(_crowded_prefixes(sample, cell_bytes))
 
