@@ -127,6 +127,8 @@ class LineIndex:
         return Run(path, level, buckets, batch)
 
     def _read(self, run: Run) -> DataFrame:
+        # Without this setting Spark would sort every run again for the merge join.
+        self.spark.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
         return read_buckets(self.spark, run.path, _RUN_SCHEMA, ["line_hash"], run.buckets)
 
 
