@@ -83,10 +83,11 @@ def parse_elements(text: str) -> str:
     """The elements of the well-formed ``text``, each as a VARIANT; null unless it is a list.
 
     An element is null only if it is above the 128 MiB that a VARIANT holds: a JSON null is a VARIANT too. In an element
-    with a key that the parser refuses for its length, keys above 25,000 characters read as empty.
+    that the parser refuses for a long number or key, long numbers read as strings and keys above 25,000 characters as
+    empty.
     """
-    shortened = f"""regexp_replace(alone, r'{_STRING_UNLESS_LONG_KEY}', '"$1$2"')"""
-    parsed = f"coalesce({_from_json('alone', 'ARRAY<VARIANT>')}, {_from_json(shortened, 'ARRAY<VARIANT>')})[0]"
+    eased = f"""regexp_replace({with_exact_numbers("alone")}, r'{_STRING_UNLESS_LONG_KEY}', '"$1$2"')"""
+    parsed = f"coalesce({_from_json('alone', 'ARRAY<VARIANT>')}, {_from_json(eased, 'ARRAY<VARIANT>')})[0]"
     one_by_one = f"""transform({element_texts("list")}, one -> {let(parsed, alone="concat('[', one, ']')")})"""
     at_once = _from_json("list", "ARRAY<VARIANT>")
     return let(f"IF({is_list('list')}, coalesce({at_once}, {one_by_one}), NULL)", list=text)
@@ -97,16 +98,17 @@ def with_exact_numbers(body: str) -> str:
     return f"""IF({body} RLIKE r'{_TOO_LONG}', regexp_replace({body}, r'{_NEXT_LONG_NUMBER}', '$1"$2"'), {body})"""
 
 
-def _from_json(text: str, schema: str, depth: int = _NO_LIMIT) -> str:
-    strict = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
-    limits = f"'maxStringLen', '{_NO_LIMIT}', 'maxNumLen', '{_NO_LIMIT}', 'maxNestingDepth', '{depth}'"
-    return f"from_json({text}, '{schema}', map({strict}, {limits}))"
+def _from_json(text: str, schema: str, **limits: int) -> str:
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": _NO_LIMIT, **limits}
+    listed = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
+    return f"from_json({text}, '{schema}', map({listed}))"
 
 
 def _is_one_value(text: str, depth: int) -> str:
     """Only a single value can stand both as a member and as an element. The parser skips it, without recursion."""
+    limits = {"maxNumLen": _NO_LIMIT, "maxNestingDepth": depth}
     as_member, as_element = (
-        _from_json(f"""concat('{{"skipped":', {value}, ',"done":true}}')""", "STRUCT<done BOOLEAN>", depth)
+        _from_json(f"""concat('{{"skipped":', {value}, ',"done":true}}')""", "STRUCT<done BOOLEAN>", **limits)
         for value in ("value", "'[', value, ']'")
     )
     return let(f"{as_member}.done AND {as_element}.done", value=text)

@@ -24,7 +24,6 @@ from skyledger.sources.folders import committed_versions, new_version, qualified
 from skyledger.sources.listing import FILE_COLUMNS, reader_paths
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen"), 2**31 - 1)
 
 # The collector and the name of the snapshot whose folder is ``path``, which are the same in every publication.
 SNAPSHOT_NAME = "regexp_replace(path, '.*/([^/]*)/[^/]*/snapshots/', '$1/')"
@@ -88,7 +87,7 @@ class SnapshotKind:
         """The lines, with their name columns, of the given snapshot folders of this collector."""
         if not paths:
             return empty_frame(spark, {**self.line_columns, **self.name_columns})
-        reader = spark.read.schema(to_ddl(self.line_columns)).options(recursiveFileLookup=True, **_NO_LIMITS)
+        reader = spark.read.schema(to_ddl(self.line_columns)).options(recursiveFileLookup=True, maxStringLen=2**31 - 1)
         names = {
             name: f"try_cast({_name_part('_metadata.file_path', name)} AS {kind})"
             for name, kind in self.name_columns.items()

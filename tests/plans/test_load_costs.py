@@ -38,10 +38,10 @@ def bytes_read(spark):
 
 @pytest.fixture
 def counted_reads(spark):
-    """Hadoop's statistics leave out Parquet's vectored reads, and include the checksums that it reads ahead."""
+    """Hadoop's statistics leave out Parquet's vectored reads, and count a whole buffer for every seek."""
     settings = {
         "parquet.hadoop.vectored.io.enabled": "false",
-        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "io.file.buffer.size": "4096",
         "fs.file.impl.disable.cache": "true",
     }
     for name, value in settings.items():

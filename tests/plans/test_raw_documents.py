@@ -115,7 +115,7 @@ def test_every_block_size_gives_the_items_and_faults_that_python_finds(spark, tm
 
 
 def test_no_length_or_depth_costs_an_entry(spark):
-    extremes = [json.dumps("x" * 21_000_000), "9" * 1200, "[" * 50_000 + "]" * 50_000, json.dumps({"k" * 60_000: 1})]
+    extremes = [json.dumps("x" * 21_000_000), "9" * 10**6, "[" * 50_000 + "]" * 50_000, json.dumps({"k" * 60_000: 1})]
     documents = {
         "neo": ([asteroid("A", extra="here"), asteroid("B")], "document.name"),
         "news": ({"c" * 60_000: [story("A", extra="here"), story("B")]}, "document.title"),
