@@ -38,7 +38,8 @@ NEO_STAR = StarSchema(
     fact_table="fact_asteroid",
     dimensions=(TIME, MAGNITUDE, ORBIT_TYPE, DIAMETER, DETAIL),
     period=Period("approach_decade", "INT", decade("minute_ts")),
-    locality="xxhash64(asteroid_name)",
+    # A daily batch holds the asteroids whose orbits have just been fitted again.
+    locality="coalesce(unix_seconds(orbit_determination_date) DIV 60, 0)",
     own_columns={"asteroid_name": "STRING"},
 )
 

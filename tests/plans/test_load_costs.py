@@ -2,24 +2,33 @@
 
 import pytest
 
+from skyledger.plans.neo.records import with_record_arrival
+from skyledger.plans.neo.star import load_records
 from skyledger.plans.news.entries import with_entry_arrival
 from skyledger.plans.news.star import load_items
 from skyledger.plans.weather.star import load_snapshots
 from tests.builders import MAG_HEADER, table
 
 HISTORY = 20_000
+TIME_OF_AGE = "timestampadd(MINUTE, -int(id), TIMESTAMP '2025-01-01')"
+
+
+def neo_records(spark, ages):
+    """Made-up records, each with an orbit that was fitted so many minutes before 2025."""
+    orbit = f"struct(string({TIME_OF_AGE}) AS orbit_determination_date) AS orbital_data"
+    filled = ages.selectExpr("id AS record_id", "string(id) AS name", orbit)
+    return with_record_arrival(table(spark, "neo_records", []).unionByName(filled, allowMissingColumns=True))
 
 
 def news_items(spark, ages):
     """Made-up entries, each of which was published so many minutes before 2025. Every 50th has no valid time."""
-    published = "timestampadd(MINUTE, -int(id), TIMESTAMP '2025-01-01')"
     items = ages.selectExpr(
         "id AS entry_id",
-        f"{published} AS fetched_at",
+        f"{TIME_OF_AGE} AS fetched_at",
         "'articles' AS category",
         "'Site' AS news_site",
         *(f"md5(string(id)) AS {name}" for name in ("title", "summary", "url", "image_url")),
-        f"""IF(id % 50 = 0, '?', date_format({published}, "yyyy-MM-dd'T'HH:mm:ss'Z'")) AS published_at""",
+        f"""IF(id % 50 = 0, '?', date_format({TIME_OF_AGE}, "yyyy-MM-dd'T'HH:mm:ss'Z'")) AS published_at""",
     )
     return with_entry_arrival(items)
 
@@ -52,9 +61,11 @@ def counted_reads(spark):
 
 
 @pytest.mark.usefixtures("no_broadcast", "counted_reads")
-@pytest.mark.parametrize("star", ["news", "weather"])
+@pytest.mark.parametrize("star", ["neo", "news", "weather"])
 def test_a_batch_reads_little_more_from_a_history_ten_times_larger(spark, tmp_path, scorer, star):
     def load(ages, folder):
+        if star == "neo":
+            return load_records(neo_records(spark, ages), folder)
         if star == "news":
             return load_items(news_items(spark, ages), scorer, folder)
         return load_snapshots(weather_snapshots(spark, ages), folder)
@@ -67,5 +78,4 @@ def test_a_batch_reads_little_more_from_a_history_ten_times_larger(spark, tmp_pa
         load(batch, str(tmp_path / str(size)))
         costs.append(bytes_read(spark) - start)
         assert stored.read().count() - before == (196 if star == "news" else 200)
-    print(star, costs)
     assert costs[1] < 1.5 * costs[0]
