@@ -41,7 +41,9 @@ _MAX_WORD_WEIGHT = 7
 # These are written without spaces, so a run of them is a whole clause rather than a word.
 _IDEOGRAPH = r"\p{Han}"
 # Windows are fingerprinted this many at a time, which keeps their counters in the processor's cache.
-_WINDOWS_AT_ONCE = 8192
+_WINDOWS_AT_ONCE = 2048
+# Their fingerprints are looked up this many at a time.
+_QUERIES_AT_ONCE = 2**16
 # However many candidates there are, about this many fingerprints or shingles are compared at a time.
 _COMPARISONS_AT_ONCE = 2**20
 
@@ -134,42 +136,46 @@ class HashedWords:
         bits = np.unpackbits(self.hashes.view(np.uint8)).reshape(-1, 64)
         votes = (_MAX_WORD_WEIGHT - self.weights)[:, None] + bits * (2 * self.weights)[:, None]
         counter = np.promote_types(np.uint16, np.min_scalar_type(2 * _MAX_WORD_WEIGHT * max(sizes)))
-        for block in blocks(len(self.ids), _WINDOWS_AT_ONCE):
-            packed = votes.take(self.ids[block.start : block.stop + max(sizes) - 1], axis=0).astype(counter).view("<u8")
+
+        def fingerprints_from(first: int) -> Iterator[np.ndarray]:
+            ids = self.ids[first : first + _WINDOWS_AT_ONCE + max(sizes) - 1]
+            packed = votes.take(ids, axis=0).astype(counter).view("<u8")
             sums = np.zeros((len(packed) + 1, packed.shape[1]), "<u8")
             np.cumsum(packed, axis=0, out=sums[1:])
             for size in sizes:
                 ends = sums[size : size + _WINDOWS_AT_ONCE]
-                window_votes = (ends - sums[: len(ends)]).view(counter)
-                yield size, block.start, np.packbits(window_votes > _MAX_WORD_WEIGHT * size).view("<u8")
+                yield np.packbits((ends - sums[: len(ends)]).view(counter) > _MAX_WORD_WEIGHT * size).view("<u8")
+
+        for block in blocks(len(self.ids), _QUERIES_AT_ONCE):
+            parts = [list(fingerprints_from(first)) for first in range(block.start, block.stop, _WINDOWS_AT_ONCE)]
+            yield from ((size, block.start, np.concatenate(prints)) for size, prints in zip(sizes, zip(*parts)))
 
 
 class HammingIndex:
     """Finds all stored 64-bit fingerprints within ``radius`` bits of a query."""
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self.fingerprints, self.radius = fingerprints, radius
+        self.radius = radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(2**16)) <= radius // 4).astype(np.uint16)
         self.tables = []
         for block in fingerprints.view(np.uint16).reshape(-1, 4).T:
             values = (block[:, None] ^ flips).ravel()
             counts = np.bincount(values, minlength=2**16)
             listed = np.argsort(values, kind="stable") // len(flips)
-            self.tables.append((counts > 0, bounds_of(counts).astype(np.int32), listed.astype(np.int32)))
+            self.tables.append((counts > 0, bounds_of(counts), listed.astype(np.int32), fingerprints[listed]))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the numbers of queries and of the stored fingerprints that match, once per block that finds them."""
-        for block, (is_used, bounds, listed) in zip(queries.view(np.uint16).reshape(-1, 4).T, self.tables):
-            asking = np.flatnonzero(is_used.take(block))
-            values = block[asking].astype(np.intp)
-            starts = bounds.take(values)
-            counts = bounds.take(values + 1) - starts
+        values_by_block = queries.view(np.uint16).reshape(-1, 4).T.astype(np.intp, order="C")
+        for values, (is_used, bounds, listed, fingerprints) in zip(values_by_block, self.tables):
+            asking = np.flatnonzero(is_used.take(values))
+            starts, stops = (edge.take(values.take(asking)) for edge in (bounds[:-1], bounds[1:]))
+            counts = stops - starts
             for some in slices_by_weight(counts, _COMPARISONS_AT_ONCE):
                 owners, entries = ranges(starts[some], counts[some])
-                query, stored = asking[some][owners], listed[entries]
-                is_near = np.bitwise_count(queries[query] ^ self.fingerprints.take(stored)) <= self.radius
-                if is_near.any():
-                    yield query[is_near], stored[is_near]
+                differing = queries.take(asking[some]).take(owners) ^ fingerprints.take(entries)
+                if len(near := np.flatnonzero(np.bitwise_count(differing) <= self.radius)):
+                    yield asking[some][owners[near]], listed[entries[near]]
 
 
 class BenchmarkIndex:
