@@ -33,7 +33,8 @@ class Dimension:
     With ``optional``, a row whose first key column is null has a null id and no dimension row. ``derived`` columns
     are INT expressions over the key. ``first_wins`` and ``last_wins`` columns follow arrival order. A ``large``
     dimension grows with the facts. It is merged on reading, within buckets, so a load does not read it and a view does
-    not shuffle it. A ``tracked`` one remembers the ``last_wins`` values that each load brought.
+    not shuffle it. A ``tracked`` one remembers the ``last_wins`` values that each load brought. Any other whose rows
+    never change may have a ``locality``, by which a load finds its stored keys.
     """
 
     table: str

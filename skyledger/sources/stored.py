@@ -19,8 +19,9 @@ from skyledger.operators.joins import fits_broadcast, narrow_to_batch
 from skyledger.sources.buckets import append_buckets, declare_buckets, read_buckets, stored_buckets
 from skyledger.sources.folders import committed_versions, exists, new_version, own_staging, stored_bytes
 
-# When a bucketed table is stored whole, it gets a bucket for at most this many bytes.
-BUCKET_BYTES = 128 * 2**20
+# A table starts with a bucket per shuffle partition. When it is merged whole, it gets one for this many bytes if that
+# is more, up to the number that Spark allows.
+BUCKET_BYTES, _MAX_BUCKETS = 128 * 2**20, 100_000
 
 _MAX_LISTED_PERIODS = 10_000
 # The localities of a batch are covered by at most this many ranges, unless it has too many to list.
@@ -199,7 +200,7 @@ class MergeTable(_TypedTable):
         if kept:
             return stored_buckets(self.spark, kept[0])
         size = sum(stored_bytes(self.spark, version) for version in replaced)
-        return max(math.ceil(size / BUCKET_BYTES), shuffle_width(rows))
+        return min(max(math.ceil(size / BUCKET_BYTES), shuffle_width(rows)), _MAX_BUCKETS)
 
     def _read(self, versions: Sequence[str]) -> DataFrame:
         rows = self._scan(versions)
