@@ -169,5 +169,5 @@ def _train(
             best, best_loss, kept_at, stale_rounds = network, loss, max(losses.items()), 0
         if stale_rounds == settings.patience:
             break
-    log.info("training loss at the end, after %d passes: %.4f", *kept_at)
+    log.info("ended after %d passes; kept the network of pass %d, with training loss %.4f", max(losses), *kept_at)
     return best
