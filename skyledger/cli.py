@@ -23,6 +23,7 @@ from skyledger.operators.star import Star
 from skyledger.plans.collect import live, neo, news, weather
 from skyledger.plans.lake.backfill import import_neo_dumps, import_news_dumps
 from skyledger.plans.lake.reconciliation import reconcile
+from skyledger.plans.lake.triage import triage_faults
 from skyledger.plans.neo.catalogue import StoredCatalogue
 from skyledger.plans.neo.positions import earth_centred_positions, solar_positions
 from skyledger.plans.neo.records import with_record_arrival
@@ -121,6 +122,7 @@ _OUTPUT = _option("--output", help="new Parquet folder for the result")
 _RAW_FILES = _option("--raw-files", help="landing folder of JSON files to use for lake_files")
 _DUMPS = _option("path", help="JSON file, folder or pattern")
 _STAR = _option("star", choices=list(refresh.STARS))
+_SINCE = _option("--since", type=int, default=-1, help="last load seen, from 0")
 _BACKFILL = _option("--backfill", action="store_true", help="land everything, not only what is recent")
 _SERVICE = (
     _option("--connections", type=int, default=WebService.connections),
@@ -229,13 +231,37 @@ def _import_news_dump(spark: SparkSession, options: argparse.Namespace) -> DataF
 
 @_command("load", _STAR, _DATA, _WAREHOUSE, _RAW_FILES)
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load the raw documents that are waiting into a star and show the sizes of its tables."""
+    """Load the raw documents that are waiting into a star and show what this has entered in its journal."""
     files = options.raw_files or stream_table(spark, options.data, "lake_files")
+    star = _star(spark, options)
+    last_load = star.last_load()
     if options.star == "neo":
-        return star_loads.load_neo_documents(files, options.warehouse).row_counts()
-    if options.star == "news":
-        return star_loads.load_news_documents(files, read_scorer(spark, options.data), options.warehouse).row_counts()
-    return star_loads.load_weather_documents(files, options.warehouse).row_counts()
+        star_loads.load_neo_documents(files, options.warehouse)
+    elif options.star == "news":
+        star_loads.load_news_documents(files, read_scorer(spark, options.data), options.warehouse)
+    else:
+        star_loads.load_weather_documents(files, options.warehouse)
+    return star.journal.read(last_load)
+
+
+@_command("journal", _STAR, _WAREHOUSE, _SINCE, _OUTPUT)
+def _journal(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List a star's loads, with when they finished, the attempts that they took and the facts that they added."""
+    return _star(spark, options).journal.read(options.since)
+
+
+@_command("export", _STAR, _WAREHOUSE, _option("--as-of", type=int, help="a load's number; default the last"), _OUTPUT)
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Give a star's facts with their dimension values as they were after a finished load, even while another runs."""
+    star = _star(spark, options)
+    return star.view(star.last_load() if options.as_of is None else options.as_of)
+
+
+@_command("triage", _WAREHOUSE, _option("--data", help="folder with lake_files, unless raw files were loaded"), _OUTPUT)
+def _triage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the quarantined faults of each loaded file, and whether a later write of its name has mended them."""
+    files = read_table(spark, options.data, "lake_files") if options.data else None
+    return triage_faults(spark, options.warehouse, files)
 
 
 @_command("reconcile", _DATA, _WAREHOUSE, _RAW_FILES, _OUTPUT)
@@ -246,7 +272,7 @@ def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return reconcile(spark, options.raw_files or read_table(spark, options.data, "lake_files"), options.warehouse)
 
 
-@_command("news-changes", _WAREHOUSE, _option("--since", type=int, default=-1, help="last load seen, from 0"), _OUTPUT)
+@_command("news-changes", _WAREHOUSE, _SINCE, _OUTPUT)
 def _news_changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List the stories that later loads of the news star have inserted, updated or given more facts."""
     return Star(spark, options.warehouse, NEWS_STAR).changes(STORY, options.since)
@@ -275,7 +301,7 @@ def _collect_and_load(spark: SparkSession, options: argparse.Namespace) -> DataF
 @_command("compact", _STAR, _WAREHOUSE)
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite a star's tables into few files, and list the folders that may then be expired."""
-    print(*Star(spark, options.warehouse, refresh.STARS[options.star]).compact(), sep="\n")
+    print(*_star(spark, options).compact(), sep="\n")
 
 
 @_command("superseded-snapshots", _LANDING)
@@ -288,7 +314,7 @@ def _superseded_snapshots(spark: SparkSession, options: argparse.Namespace) -> N
 @_command("verify", _STAR, _WAREHOUSE)
 def _verify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fail unless a star's keys are unique and its links hold."""
-    return refresh.verify(Star(spark, options.warehouse, refresh.STARS[options.star])).row_counts()
+    return refresh.verify(_star(spark, options)).row_counts()
 
 
 @_command(
@@ -304,7 +330,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     lines = options.properties.read_text().splitlines() if options.properties else []
     properties = dict(line.split("=", 1) for line in lines if "=" in line)
     database = Database(spark, options.jdbc_url, properties, options.connections)
-    publish.publish_star(Star(spark, options.warehouse, refresh.STARS[options.star]), database)
+    publish.publish_star(_star(spark, options), database)
 
 
 @_command("merge-catalogue", _DATA, _FOLDER)
@@ -407,6 +433,10 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return forecasting.forecast(models, SERIES_KEY, options.horizon)
 
 
+def _star(spark: SparkSession, options: argparse.Namespace) -> Star:
+    return Star(spark, options.warehouse, refresh.STARS[options.star])
+
+
 def _service(options: argparse.Namespace) -> WebService:
     return WebService(
         connections=options.connections, requests_per_hour=options.requests_per_hour, max_attempts=options.max_attempts

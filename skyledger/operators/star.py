@@ -2,7 +2,7 @@
 
 Ids are hashes of natural keys, so a fact gets its dimension ids without a join and a row keeps its id for ever.
 Dimensions are written before facts and every write is idempotent: running a stopped load again repairs it.
-Loads are numbered from 0, and one that was stopped keeps its number until it has succeeded.
+A journal numbers the loads from 0, and a star can be read as it was after any of them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from skyledger.operators.frames import aliased, to_ddl
 from skyledger.operators.joins import join_dimensions
 from skyledger.operators.quarantine import open_quarantine, set_aside
 from skyledger.session import run_together
-from skyledger.sources.folders import create_marker, glob
+from skyledger.sources.journal import LoadJournal
 from skyledger.sources.stored import InsertOnlyTable, MergeTable
 
 FACT_ID = "fact_sheet_id"
@@ -89,6 +89,12 @@ class Dimension:
         present = rows.where(f"{next(iter(self.key))} IS NOT NULL") if self.optional else rows
         return present.selectExpr("*", *aliased(added))
 
+    def as_of(self, stored: DataFrame, load_no: int) -> DataFrame:
+        """The ``stored`` rows of a tracked dimension as they were after that load. They stay in their buckets."""
+        then = stored.selectExpr("*", f"array_max(filter(history, entry -> entry.load_no <= {load_no})) AS winner")
+        columns = (f"winner.{name}" if name in self.last_wins else name for name in self.columns)
+        return then.where("winner IS NOT NULL").selectExpr(*columns)
+
     def upsert(self, rows: DataFrame, folder: str) -> DataFrame:
         """Load this dimension alone into ``folder`` and return the stored table."""
         table = self.open(rows.sparkSession, folder)
@@ -166,7 +172,7 @@ class StarSchema:
 
 
 class Star:
-    """The stored tables of one star, in ``<warehouse>/<star name>/<table name>``, and its quarantine."""
+    """The stored tables of one star, in ``<warehouse>/<star name>/<table name>``, its quarantine and its journal."""
 
     def __init__(self, spark: SparkSession, warehouse: str, schema: StarSchema) -> None:
         folder = f"{warehouse}/{schema.name}"
@@ -178,11 +184,11 @@ class Star:
             spark, f"{folder}/{schema.fact_table}", fact_columns, [FACT_ID], schema.period.name, schema.locality
         )
         self.quarantine = open_quarantine(spark, folder)
-        self._load_markers = f"{folder}/loads"
+        self.journal = LoadJournal(spark, f"{folder}/journal")
 
     def last_load(self) -> int:
         """The number of the last load that succeeded, or -1."""
-        return len(glob(self.spark, f"{self._load_markers}/[0-9]*")) - 1
+        return self.journal.last().load_no
 
     def load(self, facts: DataFrame, rejects: DataFrame, records: DataFrame | None = None) -> None:
         """Store one batch. The frames are read several times, so they should come from a cached one.
@@ -190,19 +196,22 @@ class Star:
         ``facts`` has one row per fact, repeats allowed, with all dimension values as columns. ``records`` may give
         the rows that the facts were unnested from; dimensions are then taken from these fewer rows where possible.
         """
-        facts, load_no = self.schema.with_ids(facts), self.last_load() + 1
+        facts, period = self.schema.with_ids(facts), self.schema.period
         record_columns = set() if records is None else set(records.columns)
 
-        def store(dimension: Dimension) -> None:
+        def store(dimension: Dimension, load_no: int) -> None:
             rows = records if record_columns >= dimension.key.keys() else facts
             self.dimensions[dimension.table].upsert(dimension.members(rows, load_no))
 
-        writes = [partial(store, dimension) for dimension in self.schema.dimensions]
-        run_together(self.spark, [*writes, partial(self.set_aside, rejects)])
-        period = self.schema.period
-        keyed = aliased({FACT_ID: self.schema.fact_id, period.name: period.expression, "load_no": str(load_no)})
-        self.facts.upsert(facts.selectExpr("*", *keyed))
-        create_marker(self.spark, f"{self._load_markers}/{load_no}")
+        def store_all(load_no: int, is_resumed: bool) -> int:
+            writes = [partial(store, dimension, load_no) for dimension in self.schema.dimensions]
+            run_together(self.spark, [*writes, partial(self.set_aside, rejects)])
+            keyed = aliased({FACT_ID: self.schema.fact_id, period.name: period.expression, "load_no": str(load_no)})
+            added = self.facts.upsert(facts.selectExpr("*", *keyed))
+            # A stopped attempt may have stored facts under this number, and from another batch.
+            return self.facts.read().where(f"load_no = {load_no}").count() if is_resumed else added
+
+        self.journal.record(store_all)
 
     def set_aside(self, rejects: DataFrame) -> None:
         """Quarantine rows of ``arrival``, ``reason`` and ``payload``, the refused input as text."""
@@ -254,9 +263,23 @@ class Star:
         }
         return {**dimensions, self.schema.fact_table: facts}
 
-    def view(self) -> DataFrame:
-        """Every stored fact with the values of its dimensions."""
-        return self.schema.join(self.tables())
+    def view(self, as_of: int | None = None) -> DataFrame:
+        """Every stored fact with the values of its dimensions, or the view as it was after the load ``as_of``.
+
+        Later loads, running and stopped ones included, change no fact and no tracked dimension of that. A changing
+        dimension that is not tracked shows its present values.
+        """
+        if as_of is None:
+            return self.schema.join(self.tables())
+        if not 0 <= as_of <= self.last_load():
+            raise ValueError(f"the {self.schema.name} star has no finished load {as_of}")
+        earlier = {
+            dimension.table: dimension.as_of(self.dimensions[dimension.table].read(), as_of)
+            for dimension in self.schema.dimensions
+            if dimension.tracked
+        }
+        facts = self.facts.read().where(f"load_no <= {as_of}").drop("load_no")
+        return self.schema.join({**self.tables(), **earlier, self.schema.fact_table: facts})
 
     def row_counts(self) -> DataFrame:
         """``star``, ``table_name`` and ``row_count`` of the six tables."""

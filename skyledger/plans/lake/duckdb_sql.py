@@ -142,6 +142,17 @@ FILE_CONTENTS = f"""
     LEFT JOIN (SELECT file_id, count(*) AS lists, sum(size) AS size FROM ({_SECTIONS}) GROUP BY ALL) USING (file_id)
 """
 
+FILE_AND_SECTION_FAULTS = f"""
+    SELECT file_id, if(dataset IN ('neo', 'news', 'weather'), status, 'unknown_dataset') AS reason
+    FROM ({FILE_CONTENTS}) WHERE status != 'loaded'
+    UNION ALL SELECT file_id, 'not_a_list'
+    FROM (SELECT file_id, unnest(json_type(body, '$.*')) AS kind FROM ({_readable("news")})) WHERE kind != 'ARRAY'
+    UNION ALL SELECT file_id, if(kind IS NULL, 'absent_section', 'not_a_list')
+    FROM (SELECT file_id, unnest(json_type(body, ['$.mag', '$.plasma', '$.magnetometers', '$.protons'])) AS kind
+          FROM ({_readable("weather")}))
+    WHERE kind IS DISTINCT FROM 'ARRAY'
+"""
+
 
 def _midpoint(unit: str) -> str:
     bounds = (decimal(f"coalesce(estimated_diameter.{unit}.estimated_diameter_{end}, '0')") for end in ("min", "max"))

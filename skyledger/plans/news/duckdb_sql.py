@@ -83,6 +83,14 @@ NEWS_STAR_CHANGE_FEED = f"""
     FROM compared WHERE action IS NOT NULL
 """
 
+NEWS_LOAD_JOURNAL = f"""
+    SELECT *, (sum(facts_added) OVER (ORDER BY load_no))::BIGINT AS facts
+    FROM (SELECT load_no::INT AS load_no, 1 AS attempts, coalesce(sum(facts_added), 0)::BIGINT AS facts_added
+          FROM range(4) AS loads(load_no) LEFT JOIN ({NEWS_STAR_CHANGE_FEED}) USING (load_no) GROUP BY ALL)
+"""
+
+NEWS_STAR_AS_OF = star_facts(f"FROM ({VALID_ENTRIES}) WHERE fetched_at < TIMESTAMP '2024-12-31'")
+
 NEWS_QUARANTINE = f"""
     SELECT DISTINCT entry_id, category, news_site, published_at,
         if(coalesce(published_at, '') = '', 'missing', 'invalid') AS reason

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.quarantine import split_rejected
-from skyledger.operators.star import Dimension
+from skyledger.operators.star import Dimension, Star
 from skyledger.plans.news import numbered_warehouse, reports, star
 from skyledger.plans.news.entries import accepted_entries, with_entry_arrival, with_verdict
 from skyledger.session import scratch_folder
 from skyledger.sources.tables import read_scorer, read_spread, read_table
 
-# The change feed loads the history before the first of these days, and then the entries from each of them on.
+# Daily loads take the history before the first of these days, and then the entries from each of them on.
 DAILY_LOADS = ("2024-12-31", "2025-01-01", "2025-01-02")
 
 
@@ -23,12 +23,17 @@ def news_star_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_star_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a long history and then three daily batches, and read from the star which stories each load changed."""
-    items, scorer = with_entry_arrival(read_spread(spark, data_dir, "news_items")), read_scorer(spark, data_dir)
-    warehouse = scratch_folder(spark, "warehouse")
-    days_begun = " + ".join(f"int(fetched_at >= TIMESTAMP '{day}')" for day in DAILY_LOADS)
-    for load_no in range(len(DAILY_LOADS) + 1):
-        loaded = star.load_items(items.where(f"{days_begun} = {load_no}"), scorer, warehouse)
-    return loaded.changes(star.STORY)
+    return _load_daily(spark, data_dir).changes(star.STORY)
+
+
+def news_load_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a long history and then three daily batches, and read from the journal how the star has grown."""
+    return _load_daily(spark, data_dir).journal.read().drop("finished_at")
+
+
+def news_star_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a long history and then three daily batches, and reproduce the facts as a report saw them before these."""
+    return star.news_facts(_load_daily(spark, data_dir), as_of=0)
 
 
 def news_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +129,15 @@ def news_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _load_daily(spark: SparkSession, data_dir: str) -> Star:
+    items, scorer = with_entry_arrival(read_spread(spark, data_dir, "news_items")), read_scorer(spark, data_dir)
+    warehouse = scratch_folder(spark, "warehouse")
+    days_begun = " + ".join(f"int(fetched_at >= TIMESTAMP '{day}')" for day in DAILY_LOADS)
+    for load_no in range(len(DAILY_LOADS) + 1):
+        loaded = star.load_items(items.where(f"{days_begun} = {load_no}"), scorer, warehouse)
+    return loaded
+
+
 def _load_dimension(entries: DataFrame, dimension: Dimension) -> DataFrame:
     stored = dimension.upsert(entries, scratch_folder(entries.sparkSession, "dimension"))
     return stored.selectExpr(*dimension.key, *dimension.last_wins)

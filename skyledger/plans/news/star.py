@@ -39,8 +39,8 @@ def load_items(items: DataFrame, scorer: SentimentScorer, warehouse: str) -> Sta
     return star
 
 
-def news_facts(star: Star) -> DataFrame:
-    """The stored facts with their dimension values and without ids."""
-    return star.view().selectExpr(
+def news_facts(star: Star, as_of: int | None = None) -> DataFrame:
+    """The stored facts with their dimension values and without ids, now or after the load ``as_of``."""
+    return star.view(as_of).selectExpr(
         "title", "summary", "source_name", "category_name", "minute_ts AS published_minute", "url", "img_url", "score"
     )

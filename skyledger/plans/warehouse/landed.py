@@ -2,6 +2,7 @@
 
 Each star keeps a ledger of the snapshots that it has loaded, and finds new ones in the collectors' manifests. A batch
 enters the ledger only after its facts are stored, and loading is idempotent, so a stopped run is simply started again.
+The numbers of facts come from the stars' journals, so a run with nothing new neither lists nor reads a fact table.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from skyledger.plans.weather.feeds import entry_verdicts
 from skyledger.plans.weather.star import WEATHER_STAR, load_snapshots
 from skyledger.session import cached, run_together
 from skyledger.sources.landing import SNAPSHOT_NAME, SnapshotKind
-from skyledger.sources.ledger import FileLedger
+from skyledger.sources.ledger import star_ledger
 from skyledger.sources.listing import reader_paths
 
 
@@ -67,8 +68,8 @@ def load_landed(spark: SparkSession, scorer: SentimentScorer, landing: str, ware
 
 def _load_waiting(spark: SparkSession, route: _Route, landing: str, warehouse: str) -> DataFrame:
     star = Star(spark, warehouse, route.schema)
-    ledger = FileLedger(spark, f"{warehouse}/{route.schema.name}/loaded_files")
-    facts_before, totals = star.facts.read().count(), Counter()
+    ledger = star_ledger(spark, warehouse, route.schema.name)
+    facts_before, totals = star.journal.last().facts, Counter()
     for kind in route.kinds:
         for batch in ledger.waiting_snapshots(kind, landing):
             names, loaded_names = (folders.selectExpr(SNAPSHOT_NAME) for folders in (batch, ledger.loaded.read()))
@@ -79,7 +80,7 @@ def _load_waiting(spark: SparkSession, route: _Route, landing: str, warehouse: s
                 totals.update(counts.first().asDict())
     if not star.facts.exists():
         route.load(route.unpack(route.kinds[0].read_paths(spark, [])), warehouse=warehouse)
-    facts = star.facts.read().count()
+    facts = star.journal.last().facts
     totals.update(facts_added=facts - facts_before, facts=facts)
     return star.dimensions[TIME.table].read().selectExpr(
         f"'{route.schema.name}' AS star",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +53,16 @@ def committed_versions(spark: SparkSession, folder: str) -> list[str]:
     return [marker.rpartition("/")[0] for marker in glob(spark, f"{folder}/[0-9]*/{_COMMIT_MARKER}")]
 
 
+def started_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all versions in ``folder``, finished or not, oldest first."""
+    return glob(spark, f"{folder}/{'[0-9]' * _DIGITS}-*")
+
+
+def is_committed(spark: SparkSession, version: str) -> bool:
+    """Whether the version at this path is finished."""
+    return exists(spark, f"{version}/{_COMMIT_MARKER}")
+
+
 def latest_version(spark: SparkSession, folder: str) -> str:
     """The path of the newest finished version in ``folder``."""
     versions = committed_versions(spark, folder)
@@ -67,17 +77,25 @@ def new_version(spark: SparkSession, folder: str, label: str = "full") -> Iterat
 
     Nothing is overwritten, so a stopped writer leaves the previous version readable. A folder has one writer.
     """
-    names = [path.rpartition("/")[2] for path in glob(spark, f"{folder}/{'[0-9]' * _DIGITS}-*")]
+    names = [path.rpartition("/")[2] for path in started_versions(spark, folder)]
     number = int(names[-1][:_DIGITS]) + 1 if names else 0
     path = f"{folder}/{number:0{_DIGITS}d}-{label}"
     yield path
     create_marker(spark, f"{path}/{_COMMIT_MARKER}")
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
+def create_marker(spark: SparkSession, path: str, note: str = "") -> None:
+    """Create a file, which must not exist yet, that is empty or holds a short ``note``."""
+    file_system, marker = _locate(spark, path)
+    with closing(file_system.create(marker, False)) as stream:
+        stream.write(note.encode())
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The note in a marker."""
     file_system, marker = _locate(spark, path)
-    file_system.create(marker, False).close()
+    with closing(file_system.open(marker)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def own_staging() -> dict[str, int]:

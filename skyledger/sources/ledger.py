@@ -48,3 +48,8 @@ class FileLedger:
             if count := files.count():
                 yield files
                 self.loaded.upsert(files)
+
+
+def star_ledger(spark: SparkSession, warehouse: str, star: str) -> FileLedger:
+    """The ledger of the files and snapshots that have been loaded into the star of this name."""
+    return FileLedger(spark, f"{warehouse}/{star}/loaded_files")

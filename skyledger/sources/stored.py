@@ -9,9 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.frames import aliased, empty_frame, shuffle_width, to_ddl
@@ -24,6 +25,8 @@ from skyledger.sources.folders import committed_versions, exists, new_version, o
 BUCKET_BYTES, _MAX_BUCKETS = 128 * 2**20, 100_000
 
 _MAX_LISTED_PERIODS = 10_000
+# What Spark calls the folder of a null period.
+_NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 # The localities of a batch are covered by at most this many ranges, unless it has too many to list.
 _MAX_RANGES, _MAX_LISTED_LOCALITIES = 256, 2**20
 # Parquet skips whole pages, so this is the least that is read to look up one key.
@@ -41,9 +44,11 @@ class _TypedTable:
         typed = {name: f"CAST(`{name}` AS {kind})" for name, kind in self.columns.items()}
         return rows.selectExpr(*aliased(typed), *added)
 
-    def _scan(self, paths: Sequence[str], **added: str) -> DataFrame:
+    def _scan(self, paths: Sequence[str], base: str | None = None, **added: str) -> DataFrame:
         columns = {**self.columns, **added}
-        return self.spark.read.schema(to_ddl(columns)).parquet(*paths) if paths else empty_frame(self.spark, columns)
+        if not paths:
+            return empty_frame(self.spark, columns)
+        return self.spark.read.load(list(paths), "parquet", to_ddl(columns), **({"basePath": base} if base else {}))
 
 
 @dataclass(frozen=True)
@@ -51,9 +56,9 @@ class InsertOnlyTable(_TypedTable):
     """A Parquet folder that gains a row only if its non-null key is absent.
 
     Both options spare a write the history, and the key must determine both. ``partition`` names a calendar period, and
-    only the periods that a write touches are read. ``locality`` is a BIGINT expression over the written rows in which
-    those of one batch lie close together. Files are sorted by it, so their minima and maxima, which Parquet keeps for
-    every page, summarize where a key can be; only such pages are read.
+    only the periods that a write touches are listed and read. ``locality`` is a BIGINT expression over the written rows
+    in which those of one batch lie close together. Files are sorted by it, so their minima and maxima, which Parquet
+    keeps for every page, summarize where a key can be; only such pages are read.
     """
 
     partition: str | None = None
@@ -73,7 +78,7 @@ class InsertOnlyTable(_TypedTable):
 
     def read_periods_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into, or of all if those are very many."""
-        return self._in_periods_of(self.read(), rows)
+        return self._periods_of(rows).drop("locality")
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """One of ``rows`` for each key that is not stored. Rows with equal keys must be interchangeable."""
@@ -81,20 +86,22 @@ class InsertOnlyTable(_TypedTable):
         distinct = rows.dropDuplicates(list(self.key))
         if not self.exists():
             return distinct
-        stored = self._in_periods_of(self._read(self.location()), rows)
+        stored = self._periods_of(rows)
         if self.locality and not fits_broadcast(stored):
             stored = stored.where(_covering_ranges(rows))
         return distinct.join(narrow_to_batch(stored.select(*self.key), rows, self.key), list(self.key), "left_anti")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Append the :meth:`absent` rows."""
-        absent = self.absent(rows)
+    def upsert(self, rows: DataFrame) -> int:
+        """Append the :meth:`absent` rows, and return their number."""
+        absent, written = self.absent(rows), Observation()
         if self.partition:
             # Rebalancing splits a busy period over many tasks and gives a quiet one a single file.
             absent = absent.hint("rebalance", self.partition)
         elif self.locality:
             absent = absent.repartitionByRange("locality", *self.key)
-        self._append(absent, self.location())
+        # Rows are counted after the last shuffle, because there a task that is run again counts only once.
+        self._append(absent.observe(written, F.count("*").alias("rows")), self.location())
+        return written.get["rows"]
 
     def compact(self) -> list[str]:
         """Rewrite the table into few files, and return the folders that are no longer read and may be expired.
@@ -119,15 +126,17 @@ class InsertOnlyTable(_TypedTable):
     def _read(self, folder: str) -> DataFrame:
         return self._scan([folder] if exists(self.spark, folder) else [], **self._locality("BIGINT"))
 
-    def _in_periods_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    def _periods_of(self, rows: DataFrame) -> DataFrame:
+        """The periods' folders are named one by one. With a filter, Spark would first list every file of the table."""
+        folder = self.location()
         if self.partition is None:
-            return stored
-        periods = {period for (period,) in rows.select(self.partition).distinct().take(_MAX_LISTED_PERIODS)}
+            return self._read(folder)
+        period = F.col(self.partition).cast(self.columns[self.partition]).cast("string")
+        periods = rows.select(period).distinct().take(_MAX_LISTED_PERIODS)
         if len(periods) == _MAX_LISTED_PERIODS:
-            return stored
-        column = F.col(self.partition)
-        wanted = column.isin(sorted(periods - {None}))
-        return stored.where(wanted | column.isNull() if None in periods else wanted)
+            return self._read(folder)
+        paths = sorted(f"{folder}/{self.partition}={quote(name or _NULL_PERIOD, safe=' +')}" for (name,) in periods)
+        return self._scan([path for path in paths if exists(self.spark, path)], folder, **self._locality("BIGINT"))
 
     def _append(self, rows: DataFrame, folder: str) -> None:
         options = own_staging()

@@ -1,7 +1,13 @@
 """The final tables of the streaming jobs, stated in DuckDB SQL over the whole input."""
 
-from skyledger.functions.duckdb_sql import utc
-from skyledger.plans.lake.duckdb_sql import DOCUMENT_ITEMS, DOCUMENT_RECORDS, DOCUMENT_SNAPSHOTS, FILE_CONTENTS
+from skyledger.functions.duckdb_sql import publication_time, utc
+from skyledger.plans.lake.duckdb_sql import (
+    DOCUMENT_ITEMS,
+    DOCUMENT_RECORDS,
+    DOCUMENT_SNAPSHOTS,
+    FILE_AND_SECTION_FAULTS,
+    FILE_CONTENTS,
+)
 from skyledger.plans.neo import duckdb_sql as neo
 from skyledger.plans.news import duckdb_sql as news
 from skyledger.plans.weather import duckdb_sql as weather
@@ -38,6 +44,32 @@ LAKE_LOAD_RECONCILIATION = f"""
     LEFT JOIN (SELECT giver AS file_id, count(*) AS n_facts FROM first_givers GROUP BY ALL) USING (file_id)
 """
 
+LAKE_FAULT_TRIAGE = f"""
+    WITH refusals AS (
+        FROM ({FILE_AND_SECTION_FAULTS})
+        UNION ALL SELECT arrival[2], reason FROM ({neo.checked_records(DOCUMENT_RECORDS, scheduled=True)})
+        WHERE reason IS NOT NULL
+        UNION ALL SELECT arrival[2], if(coalesce(published_at, '') = '', 'missing', 'invalid') FROM ({DOCUMENT_ITEMS})
+        WHERE {publication_time("published_at")} IS NULL),
+    readings AS (
+        SELECT snapshot_id AS file_id, count(*) AS accepted
+        FROM ({weather.readings(DOCUMENT_SNAPSHOTS, full_precision=True)}) GROUP BY ALL),
+    faults AS MATERIALIZED (
+        SELECT file_id, reason, count(*) AS refused FROM refusals GROUP BY ALL
+        UNION ALL SELECT file_id, 'time_tag', entries - coalesce(accepted, 0) AS refused
+        FROM ({FILE_CONTENTS}) LEFT JOIN readings USING (file_id) WHERE dataset = 'weather' AND refused > 0),
+    writes AS (
+        SELECT dataset, collector_id || '/' || file_name AS name, file_id,
+            arg_max(file_id, (fetched_at, file_id)) OVER (PARTITION BY dataset, name) AS current_file_id
+        FROM lake_files)
+    SELECT dataset, name, file_id, reason, refused, current_file_id,
+        CASE WHEN file_id = current_file_id THEN 'open'
+            WHEN EXISTS (FROM faults AS later WHERE later.file_id = current_file_id
+                AND later.reason IN (own.reason, 'empty', 'malformed', 'wrong_shape')) THEN 'recurring'
+            ELSE 'mended' END AS state
+    FROM faults AS own JOIN writes USING (file_id)
+"""
+
 WEATHER_STREAM_DEDUP = f"""
     SELECT DISTINCT station_id, feed, time_tag, {weather.READING_COLUMNS} FROM ({weather.READINGS})
     WHERE time_tag >= fetched_at - INTERVAL 26 HOURS

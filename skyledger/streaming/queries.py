@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.lake.reconciliation import reconcile
+from skyledger.plans.lake.triage import triage_faults
 from skyledger.plans.neo.star import asteroid_facts
 from skyledger.plans.news.star import news_facts
 from skyledger.plans.threat.model import train
@@ -40,6 +41,13 @@ def lake_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(spark, read_table(spark, data_dir, "lake_files"), warehouse, sole_source=True)
 
 
+def lake_fault_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed documents, and tell the quarantined faults that are still open from those a rewrite mended."""
+    warehouse, scorer = scratch_folder(spark, "warehouse"), read_scorer(spark, data_dir)
+    star_loads.load_all_documents(spark, stream_table(spark, data_dir, "lake_files"), scorer, warehouse)
+    return triage_faults(spark, warehouse, read_table(spark, data_dir, "lake_files"))
+
+
 def weather_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn overlapping one-day snapshots into a table in which each reading appears once."""
     snapshots = stream_table(spark, data_dir, "weather_snapshots")

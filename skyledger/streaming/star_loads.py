@@ -24,7 +24,7 @@ from skyledger.plans.weather.feeds import FULL_PRECISION
 from skyledger.plans.weather.star import WEATHER_STAR, load_snapshots
 from skyledger.session import cached, run_together
 from skyledger.sources.json_dumps import BLOCK_BYTES
-from skyledger.sources.ledger import FileLedger
+from skyledger.sources.ledger import star_ledger
 from skyledger.streaming.runner import drain
 
 
@@ -73,12 +73,12 @@ def _load_waiting(
             load(documents).set_aside(document_faults(documents))
 
     spark = SparkSession.active() if isinstance(files, str) else files.sparkSession
-    folder = f"{warehouse}/{schema.name}"
+    checkpoint = f"{warehouse}/{schema.name}/checkpoint"
     if isinstance(files, str):
-        for batch in FileLedger(spark, f"{folder}/loaded_files").waiting([f"{files}/dataset={schema.name}"]):
+        for batch in star_ledger(spark, warehouse, schema.name).waiting([f"{files}/dataset={schema.name}"]):
             for outlines in outline_files(batch, block_bytes):
                 load_outlines(outlines)
     else:
         own = files.where(f"dataset = '{schema.name}'")
-        drain(own, f"{folder}/checkpoint", lambda batch: load_outlines(outline_documents(spread(batch))))
+        drain(own, checkpoint, lambda batch: load_outlines(outline_documents(spread(batch))))
     return Star(spark, warehouse, schema)

@@ -38,6 +38,20 @@ def test_an_insert_reads_only_the_periods_that_it_touches(spark, tmp_path):
     assert rows(stored.read_periods_of(added)) == [(3, "new", 20)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "period"),
+    [("INT", "id - 2"), ("DATE", "date_from_unix_date(id * 999999 - 999999)"), ("TIMESTAMP", "timestamp_millis(id)")],
+)
+def test_an_insert_lists_only_the_periods_that_it_touches_and_counts_what_it_adds(spark, tmp_path, kind, period):
+    def numbered(*bounds):
+        return spark.range(*bounds).selectExpr("id", "'' AS value", f"IF(id = 3, NULL, {period}) AS period")
+
+    stored = InsertOnlyTable(spark, str(tmp_path / "table"), {**COLUMNS, "period": kind}, ["id"], "period")
+    assert [stored.upsert(numbered(size)) for size in (0, 5, 6, 6, 0)] == [0, 5, 1, 0, 0]
+    assert len(stored.read().inputFiles()) == 6
+    assert len(stored.absent(numbered(3, 9)).inputFiles()) == 3
+
+
 @pytest.mark.parametrize("locality", [None, "id"])
 def test_files_that_a_killed_write_left_behind_are_never_published(spark, tmp_path, locality):
     added = batch(spark, (1, "once", 10))

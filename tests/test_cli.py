@@ -35,6 +35,8 @@ SEVEN_PASSES = cli.NetworkSettings(max_passes=7, validation_share=0)
         ("load news --warehouse W --data {data}", cli.star_loads, "load_news_documents", "W"),
         ("load weather --warehouse W --data {data}", cli.star_loads, "load_weather_documents", "W"),
         ("news-changes --warehouse W --since 3", cli.Star, "changes", 3),
+        ("export news --warehouse W --as-of 0", cli.Star, "view", 0),
+        ("triage --warehouse W", cli, "triage_faults", "W"),
         ("refresh --warehouse W --data {data}", cli.refresh, "refresh", "W"),
         ("append-news --folder F --data {data}", cli, "append_facts", "F"),
         ("stream radiation-alerts --folder F --data {data}", cli.weather_streams, "radiation_alerts", "F"),
@@ -65,6 +67,8 @@ def test_import_verify_publish_and_report_from_the_command_line(spark, tmp_path,
         f"collect-and-load --data {tmp_path} --landing {tmp_path}/landing --warehouse {tmp_path}/stars",
         f"reconcile --data {tmp_path} --raw-files {tmp_path}/raw --warehouse {tmp_path}/stars",
         f"superseded-snapshots --landing {tmp_path}/landing",
+        f"journal neo --warehouse {tmp_path}/stars --output {tmp_path}/journal",
+        f"export neo --warehouse {tmp_path}/stars --output {tmp_path}/exported",
         f"compact neo --warehouse {tmp_path}/stars",
         f"verify neo --warehouse {tmp_path}/stars",
         f"publish neo --warehouse {tmp_path}/stars --jdbc-url {url} --properties {settings} --connections 1",
@@ -74,7 +78,8 @@ def test_import_verify_publish_and_report_from_the_command_line(spark, tmp_path,
     ):
         cli.main(shlex.split(command))
     assert "fact_asteroid" in capsys.readouterr().out
-    assert spark.read.jdbc(url, "fact_asteroid").count() == 2
+    assert spark.read.jdbc(url, "fact_asteroid").count() == spark.read.parquet(f"{tmp_path}/exported").count() == 2
+    assert rows(spark.read.parquet(f"{tmp_path}/journal").select("load_no", "facts")) == [(0, 2)]
     assert rows(spark.read.parquet(f"{tmp_path}/located")) == rows(spark.read.parquet(f"{tmp_path}/queried"))
 
 
