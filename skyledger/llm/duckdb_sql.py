@@ -59,3 +59,73 @@ DEDUPLICATED_LINES = rf"""
         sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
     FROM judged GROUP BY row_no, doc_id
 """
+
+# DuckDB has no CRC-32, so this takes in the bits of a word one at a time. 3988292384 is the reversed polynomial.
+_CRC32 = """xor(4294967295, list_reduce(
+    [4294967295] || flatten(
+        [[('0x' || pair)::BIGINT >> shift & 1 FOR shift IN range(8)] FOR pair IN regexp_extract_all(hex(word), '..')]),
+    lambda crc, next_bit: xor(crc >> 1, xor(crc & 1, next_bit) * 3988292384)))"""
+_FEATURES = rf"regexp_extract_all({_LOWERED.format('text')}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+IMPORTANCE_SAMPLE = f"""
+    WITH texts AS MATERIALIZED ({_TEXTS}),
+    features AS MATERIALIZED (
+        SELECT row_no, unnest({_FEATURES}) AS word
+        FROM (SELECT row_no, text FROM texts UNION ALL SELECT NULL, text FROM benchmark)
+    ),
+    hashed AS MATERIALIZED (
+        FROM features
+        JOIN (SELECT word, {_CRC32} % 10000 AS bucket FROM (SELECT DISTINCT word FROM features)) USING (word)
+    ),
+    gains AS (
+        SELECT bucket, floor(1000 * ln(
+            (in_target + 1) * (sum(in_source) OVER () + 10000) / ((in_source + 1) * (sum(in_target) OVER () + 10000))
+        )) AS gain
+        FROM (SELECT bucket, count(row_no) AS in_source, count(*) - in_source AS in_target FROM hashed GROUP BY bucket)
+    ),
+    scored AS (
+        SELECT doc_id, count(gain) AS n_features, coalesce(floor(sum(gain) / count(gain)), 0)::BIGINT AS weight,
+            weight + floor(-1000 * ln(-ln(
+                (('0x' || left(sha256(concat('2024:', doc_id)), 8))::BIGINT + 0.5::DOUBLE) / 4294967296
+            )))::BIGINT AS score
+        FROM texts LEFT JOIN (hashed JOIN gains USING (bucket)) USING (row_no) GROUP BY row_no, doc_id
+    )
+    SELECT * EXCLUDE (place, drawn), if(n_features >= 20 AND place <= drawn, place, NULL) AS rank, n_features AS n_words
+    FROM (SELECT *, row_number() OVER (alike ORDER BY score DESC, doc_id) AS place, count(*) OVER alike // 10 AS drawn
+          FROM scored WINDOW alike AS (PARTITION BY n_features >= 20))
+"""
+
+FILTER_INTERACTIONS = f"""
+    WITH RECURSIVE orders(filter_order) AS (
+        SELECT '' UNION ALL SELECT filter_order || letter
+        FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter) WHERE NOT contains(filter_order, letter)
+    ),
+    judged AS (
+        SELECT doc_id, part, concat(
+            if(len(words) < 100, 'A', ''),
+            if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(text, '[A-Z]')) > 10 * length(text), 'C', ''),
+            if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+            if(doc_id IS DISTINCT FROM min(doc_id) OVER (PARTITION BY text), 'E', '')) AS failed
+        FROM (SELECT *, {_WORDS.format("text")} AS words
+              FROM (SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS text FROM documents))
+    ),
+    steps AS (
+        SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+            translate(failed, left(filter_order, step - 1), '') != failed AS is_gone, fails AND NOT is_gone AS goes
+        FROM (FROM judged LEFT JOIN labels USING (doc_id)), orders, range(1, 6) AS numbers(step)
+        WHERE length(filter_order) = 5
+    )
+    SELECT
+        part,
+        filter_order,
+        step::INT AS step,
+        count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+        count(*) FILTER (goes) AS removed,
+        count(*) FILTER (fails AND is_gone) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (goes AND quality = 1) AS good_lost,
+        count(*) FILTER (goes AND toxic = 1) AS toxic_lost,
+        (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+    FROM steps GROUP BY part, filter_order, step, letter
+"""

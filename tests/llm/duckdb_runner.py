@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 def run_on(sql: str, data_dir: str | None = None, **tables: pa.Table) -> pa.Table:
     """Run ``sql`` on the given ``tables``, or on those of ``data_dir``."""
     if data_dir:
-        tables = {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in ("documents", "pages", "conversations")}
+        names = "documents", "benchmark", "labels", "pages", "conversations"
+        tables = {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in names}
     with duckdb.connect(config={"threads": 2}) as connection:
         for name, table in tables.items():
             connection.register(name, table)

@@ -11,10 +11,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skyledger.llm import queries
+from skyledger.llm import duckdb_sql, queries
 from skyledger.llm.filter_audit import audit_filters
 from skyledger.llm.text_tries import RadixTrie, flag_copies
+from tests.comparison import assert_same
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.duckdb_runner import run_on
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -93,6 +95,8 @@ def test_other_filters_and_parts(spark):
     assert audit_filters(documents(spark, []), labels).isEmpty()
 
 
-def test_the_query_equals_the_plain_version(spark, sample_dir):
+def test_the_query_equals_the_plain_version_and_its_sql(spark, sample_dir):
     stored = (pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in ("documents", "labels"))
-    assert sorted(queries.filter_interactions(spark, sample_dir).collect()) == plain_audit(*stored)
+    audit = queries.filter_interactions(spark, sample_dir)
+    assert sorted(audit.collect()) == plain_audit(*stored)
+    assert_same(audit, run_on(duckdb_sql.FILTER_INTERACTIONS, sample_dir))

@@ -10,10 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import queries
+from skyledger.llm import duckdb_sql, queries
 from skyledger.llm.ranking import choose_splitters, with_ranks
 from skyledger.llm.resampling import MEASURES, ResamplingRules, resample
+from tests.comparison import assert_same
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.duckdb_runner import run_on
 
 
 def plain_resample(rows, target_texts, rules=ResamplingRules()):
@@ -81,7 +83,9 @@ def test_regular_splitters_give_no_segment_twice_its_share(spark, key):
     assert sizes.keys() == set(range(20)) and max(sizes.values()) < 2000
 
 
-def test_the_query_equals_the_plain_version(spark, sample_dir):
+def test_the_query_equals_the_plain_version_and_its_sql(spark, sample_dir):
     stored, target = (pq.read_table(f"{sample_dir}/{name}.parquet").to_pydict() for name in ("documents", "benchmark"))
     expected = plain_resample(list(zip(stored["doc_id"], stored["text"])), target["text"])
-    assert Counter(map(tuple, queries.importance_sample(spark, sample_dir).collect())) == expected
+    drawn = queries.importance_sample(spark, sample_dir)
+    assert Counter(map(tuple, drawn.collect())) == expected
+    assert_same(drawn, run_on(duckdb_sql.IMPORTANCE_SAMPLE, sample_dir))
