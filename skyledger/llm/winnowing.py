@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.rows import pack, unpack
 
-# Thai, Lao, kana and the common Han ideographs, which are written without spaces.
-_UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
-WORDS = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+WORDS = r"\S+"
 CHARACTERS = r"\S"
 
+# Thai, Lao, kana and the common Han ideographs, which are written without spaces. They get some in a pass of their
+# own, which is several times faster than excluding them in the pattern of a word.
+_UNSPACED = r"[\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF]"
 # Appending to an array copies it, so the rolling hash starts afresh after this many grams.
 _GRAMS_PER_STRETCH = 16
 
@@ -31,6 +32,7 @@ class WinnowingRules:
     """Grams of ``gram_tokens`` tokens in windows of ``window`` grams.
 
     Tokens are the matches of the pattern ``token`` in the lower-cased text, such as ``WORDS`` or ``CHARACTERS``.
+    Each character of a script that is written without spaces stands alone in that text.
     """
 
     gram_tokens: int = 5
@@ -57,7 +59,8 @@ def fingerprint_documents(
     taken alone, so equal texts get equal marks and ids do not matter. An input column called ``output`` is replaced and
     all others are kept. An empty table gives an empty one.
     """
-    tokens = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(rules.token), 0)
+    spaced = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), _UNSPACED, " $0 ")
+    tokens = F.regexp_extract_all(spaced, F.lit(rules.token), 0)
     token_hashes = F.transform(tokens, lambda token: F.xxhash64(token))
     gram_hashes = _given(token_hashes, lambda hashes: _rolling_hashes(hashes, rules.gram_tokens))
     marks = _given(gram_hashes, lambda hashes: _window_minima(hashes, rules.window))

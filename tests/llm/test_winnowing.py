@@ -23,7 +23,8 @@ def plain_marks(text, rules=WinnowingRules()):
     def starts(items, size):
         return range(max(len(items) - size + 1, 1) if items else 0)
 
-    tokens = re.findall(rules.token, (text or "").lower(), re.ASCII)
+    pieces = re.split("([\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF])", (text or "").lower())
+    tokens = [token for piece in pieces for token in re.findall(rules.token, piece, re.ASCII)]
     hashes = [gram_hash(tokens[start : start + rules.gram_tokens]) for start in starts(tokens, rules.gram_tokens)]
     windows = (range(start, min(start + rules.window, len(hashes))) for start in starts(hashes, rules.window))
     return [(hashes[at], at) for at in sorted({min(reversed(window), key=hashes.__getitem__) for window in windows})]
@@ -69,6 +70,13 @@ def test_likeness_ignores_case_and_spacing_and_falls_with_the_share_that_differs
     assert found == [1, 1, pytest.approx(1 / 3, abs=0.04), 0, 0]
 
 
+def test_a_shared_passage_is_found_in_a_script_without_spaces(spark):
+    # The passage is made up of consecutive ideographs.
+    passage = "".join(map(chr, range(0x4E00, 0x4E00 + WinnowingRules().guaranteed_tokens)))
+    [(_, matches)] = compared(spark, [(f"one{passage}two", f"あい{passage}う")])
+    assert {other_at - at for at, other_at in matches} == {1}
+
+
 def test_a_text_of_a_million_words_has_a_mark_in_every_window(spark):
     text = spark.range(1, 2).selectExpr("array_join(sequence(id, 1000000), ' ') AS text")
     (positions,) = fingerprint_documents(text).select("marks.position").first()
