@@ -26,13 +26,13 @@ from skyledger.plans.lake.reconciliation import reconcile
 from skyledger.plans.lake.triage import triage_faults
 from skyledger.plans.neo.catalogue import StoredCatalogue
 from skyledger.plans.neo.positions import earth_centred_positions, solar_positions
-from skyledger.plans.neo.records import with_record_arrival
+from skyledger.plans.neo.records import IMPORT_RULES, SCHEDULED_RULES, with_record_arrival
 from skyledger.plans.neo.star import load_records
 from skyledger.plans.news.entries import with_entry_arrival
 from skyledger.plans.news.numbered_warehouse import append_facts
 from skyledger.plans.news.star import NEWS_STAR, STORY, load_items
 from skyledger.plans.threat import model
-from skyledger.plans.warehouse import landed, publish, refresh, repair
+from skyledger.plans.warehouse import landed, publish, recovery, refresh, repair, upkeep
 from skyledger.plans.weather.feeds import FEEDS
 from skyledger.plans.weather.series import SERIES_KEY, long_series
 from skyledger.plans.weather.star import load_snapshots
@@ -264,6 +264,23 @@ def _triage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return triage_faults(spark, options.warehouse, files)
 
 
+@_command(
+    "recover-neo",
+    _WAREHOUSE,
+    _option("--scheduled", action="store_true", help="keep missing values null, as load does, instead of 0"),
+    _OUTPUT,
+)
+def _recover_neo(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the quarantined asteroid records whose notation can be mended, and list what is left."""
+    return recovery.recover_records(spark, options.warehouse, SCHEDULED_RULES if options.scheduled else IMPORT_RULES)
+
+
+@_command("recover-news", _DATA, _WAREHOUSE, _OUTPUT)
+def _recover_news(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the quarantined news items whose publication time can be mended, and list what is left."""
+    return recovery.recover_items(spark, read_scorer(spark, options.data), options.warehouse)
+
+
 @_command("reconcile", _DATA, _WAREHOUSE, _RAW_FILES, _OUTPUT)
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the raw documents that are waiting, then account for every file; fail if anything is lost unreported."""
@@ -301,7 +318,19 @@ def _collect_and_load(spark: SparkSession, options: argparse.Namespace) -> DataF
 @_command("compact", _STAR, _WAREHOUSE)
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite a star's tables into few files, and list the folders that may then be expired."""
-    print(*_star(spark, options).compact(), sep="\n")
+    print(*upkeep.compact(_star(spark, options)), sep="\n")
+
+
+@_command("expirable", _STAR, _WAREHOUSE)
+def _expirable(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List a star's folders that have been replaced or left unfinished, without rewriting anything."""
+    print(*upkeep.expirable(_star(spark, options)), sep="\n")
+
+
+@_command("storage", _STAR, _WAREHOUSE, _OUTPUT)
+def _storage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Show how many files and bytes of each of a star's tables are read, and how many may be expired."""
+    return upkeep.storage(_star(spark, options))
 
 
 @_command("superseded-snapshots", _LANDING)

@@ -56,3 +56,13 @@ def round_reading(value: str, places: int | None) -> str:
 def double_literal(number: float | None) -> str:
     """``number`` as a SQL double with all its digits."""
     return "CAST(NULL AS DOUBLE)" if number is None else f"CAST('{number!r}' AS DOUBLE)"
+
+
+def with_decimal_point(text: str) -> str:
+    """Rewrite ``1,25`` as ``1.25``. Other text stays, and so does ``1,250``, whose comma may group thousands."""
+    return rf"regexp_replace({text}, r'^( *+[+-]?[0-9]++),(?![0-9]{{3}} *+\z)([0-9]++ *+)\z', '$1.$2')"
+
+
+def without_placeholder(text: str) -> str:
+    """Null for the texts by which feeds say that they have no value; other text stays."""
+    return f"IF(lower(trim({text})) IN ('', 'nan', 'n/a', '--', '?'), NULL, {text})"

@@ -43,6 +43,19 @@ def tag_minute(text: str) -> str:
     return _if_form(text, _TIME_TAG, f"try_cast(left({text}, 16) AS TIMESTAMP)")
 
 
+def as_approach_time(text: str) -> str:
+    """Rewrite ``2024-03-05 07:30`` as an approach time. Other text stays."""
+    moment = _if_form(text, f"{_DATE}[ T]{_CLOCK}", f"try_cast({text} AS TIMESTAMP)")
+    return f"coalesce(date_format({moment}, 'yyyy-MMM-dd HH:mm'), {text})"
+
+
+def as_publication_time(text: str) -> str:
+    """Rewrite a time with an offset, which is applied, or without a zone as a publication time. Other text stays."""
+    form = rf"{_DATE}[ T]{_CLOCK}{_SECONDS}(?:\.[0-9]{{1,6}})?(?:[+-](?:0[0-9]|1[0-4]):[0-5][0-9])?"
+    moment = _if_form(text, form, f"try_cast({text} AS TIMESTAMP)")
+    return f"coalesce(concat(replace(string({moment}), ' ', 'T'), 'Z'), {text})"
+
+
 def calendar_fields(moment: str) -> dict[str, str]:
     """Calendar fields by name. ``week`` is the ISO week while ``year`` stays the calendar year."""
     return {

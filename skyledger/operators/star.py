@@ -74,7 +74,7 @@ class Dimension:
         if self.tracked:
             columns["history"] = f"ARRAY<STRUCT<arrival {ARRIVAL_TYPE}, {to_ddl(self.last_wins)}, load_no INT>>"
             batch_rules["history"] = "max(history)"
-            rules["history"] = "array_distinct(flatten(collect_list(history)))"
+            rules["history"] = "sort_array(array_distinct(flatten(collect_list(history))))"
         return MergeTable(spark, path, columns, key, rules, bucketed=self.large, batch_rules=batch_rules)
 
     def members(self, rows: DataFrame, load_no: int = 0) -> DataFrame:
@@ -177,6 +177,7 @@ class Star:
     def __init__(self, spark: SparkSession, warehouse: str, schema: StarSchema) -> None:
         folder = f"{warehouse}/{schema.name}"
         self.spark = spark
+        self.warehouse = warehouse
         self.schema = schema
         self.dimensions = {dimension.table: dimension.open(spark, folder) for dimension in schema.dimensions}
         fact_columns = {"load_no": "INT", **schema.fact_columns}
@@ -184,6 +185,7 @@ class Star:
             spark, f"{folder}/{schema.fact_table}", fact_columns, [FACT_ID], schema.period.name, schema.locality
         )
         self.quarantine = open_quarantine(spark, folder)
+        self.recovered = InsertOnlyTable(spark, f"{folder}/recovered", {"reject_id": "BINARY"}, ["reject_id"])
         self.journal = LoadJournal(spark, f"{folder}/journal")
 
     def last_load(self) -> int:
@@ -217,6 +219,10 @@ class Star:
         """Quarantine rows of ``arrival``, ``reason`` and ``payload``, the refused input as text."""
         set_aside(rejects, self.quarantine)
 
+    def open_rejects(self) -> DataFrame:
+        """The rows of the quarantine that have not been recovered from it."""
+        return self.quarantine.read().join(self.recovered.read(), "reject_id", "left_anti")
+
     def changes(self, dimension: Dimension, since: int = -1) -> DataFrame:
         """One row for each successful load after ``since`` and each row of the tracked ``dimension`` that it changed.
 
@@ -251,9 +257,14 @@ class Star:
 
     def compact(self) -> list[str]:
         """Merge the small files that loads have left, and return the folders that may now be expired."""
-        compactions = (table.compact for table in (*self.dimensions.values(), self.facts, self.quarantine))
+        compactions = (table.compact for table in self.stored_tables().values())
         return [folder for superseded in run_together(self.spark, compactions) for folder in superseded]
 
+    def stored_tables(self) -> dict[str, InsertOnlyTable | MergeTable]:
+        """The six tables and the two that are about refused rows, by name."""
+        refused = {"quarantine": self.quarantine, "recovered": self.recovered}
+        return {**self.dimensions, self.schema.fact_table: self.facts, **refused}
+
     def tables(self) -> dict[str, DataFrame]:
         """The six tables by name. Facts are listed first, so a load that runs meanwhile makes none an orphan."""
         facts = self.facts.read().drop("load_no")

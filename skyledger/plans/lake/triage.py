@@ -36,7 +36,7 @@ def triage_faults(spark: SparkSession, warehouse: str, files: DataFrame | None =
     * ``recurring``: it is a later one, which is unreadable or has the same fault, and is listed as open in turn;
     * ``mended``: it is a later, readable one without that fault.
 
-    Any of ``files`` that no load takes is listed too, as ``unknown_dataset``.
+    Any of ``files`` that no load takes is listed too, as ``unknown_dataset``. Recovered entries are left out.
     """
     writes = _ledger_writes(spark, warehouse) if files is None else _table_writes(files)
     strays = writes.where(f"dataset NOT IN {tuple(STARS)}").selectExpr("*", "'unknown_dataset' reason", "1L refused")
@@ -60,7 +60,7 @@ def triage_faults(spark: SparkSession, warehouse: str, files: DataFrame | None =
 def _fault_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     columns = "arrival.origin_id AS file_id", "arrival.fetched_at", "reason"
     quarantines = (
-        Star(spark, warehouse, schema).quarantine.read().selectExpr(f"'{name}' AS dataset", *columns)
+        Star(spark, warehouse, schema).open_rejects().selectExpr(f"'{name}' AS dataset", *columns)
         for name, schema in STARS.items()
     )
     return reduce(DataFrame.union, quarantines).groupBy(*_WRITE, "reason").agg(F.count("*").alias("refused"))

@@ -27,6 +27,9 @@ CLASS_FIELDS = {
     "description": "orbital_data.orbit_class.orbit_class_description",
 }
 
+# Why a record can be refused.
+REASONS = ("approach_time", "magnitude", "diameter", "arc", "orbital_number", "determination_time")
+
 _MAGNITUDE = "absolute_magnitude_h"
 _ARC = "orbital_data.data_arc_in_days"
 _DETERMINED = "orbital_data.orbit_determination_date"

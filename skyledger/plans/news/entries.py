@@ -20,6 +20,9 @@ TEXT_COLUMNS = {
     "source_name": "news_site",
 }
 
+# Why an entry can be refused.
+REASONS = ("invalid", "missing")
+
 # A story is an exact title and summary. Shuffles carry this key in place of the text.
 STORY_KEY = surrogate_key("coalesce(title, '')", "coalesce(summary, '')")
 

@@ -6,7 +6,7 @@ from skyledger.plans.lake.duckdb_sql import NEO_RECORD_STRUCTURE, WEATHER_STRUCT
 from skyledger.plans.neo import duckdb_sql as neo
 from skyledger.plans.news import duckdb_sql as news
 from skyledger.plans.weather import duckdb_sql as weather
-from skyledger.schemas import ORBITAL_NUMBERS
+from skyledger.schemas import DIAMETER_UNITS, ORBITAL_NUMBERS
 
 # The columns of each star's facts that a table holds; a dimension has no row where the first of them is null.
 _TABLE_COLUMNS = {
@@ -47,6 +47,63 @@ WAREHOUSE_REFRESH_ALL = f"""
     for (star, table), columns in _TABLE_COLUMNS.items()
 )
 
+COMPACTED_ROWS = f"""
+    SELECT table_name, row_count AS rows_before, row_count AS rows_after, 0::BIGINT AS rows_changed,
+        0::BIGINT AS rows_added
+    FROM ({WAREHOUSE_REFRESH_ALL}) WHERE star = 'weather'
+"""
+
+
+def _known(text: str) -> str:
+    return f"CASE WHEN lower(trim({text})) NOT IN ('', 'nan', 'n/a', '--', '?') THEN {text} END"
+
+
+def _mended_number(text: str) -> str:
+    has_comma = rf"regexp_full_match({text}, ' *[+-]?\d+,(\d\d?|\d{{4,}}) *')"
+    return f"if({has_comma}, replace({text}, ',', '.'), {_known(text)})"
+
+
+def _mended_numbers(struct: str, *names: str) -> str:
+    return ", ".join(f"{name} := {_mended_number(f'{struct}.{name}')}" for name in names)
+
+
+_BOUNDS = "estimated_diameter_min", "estimated_diameter_max"
+_MENDED_DIAMETERS = ", ".join(
+    f"{unit} := struct_pack({_mended_numbers(f'estimated_diameter.{unit}', *_BOUNDS)})" for unit in DIAMETER_UNITS
+)
+_MENDED_APPROACH = r"""coalesce(
+    CASE WHEN regexp_full_match(a.close_approach_date_full, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d')
+        AND a.close_approach_date_full NOT LIKE '0000%'
+    THEN strftime(try_cast(a.close_approach_date_full || ':00' AS TIMESTAMP), '%Y-%b-%d %H:%M') END,
+    a.close_approach_date_full)
+"""
+_MENDED_RECORDS = f"""
+    SELECT (fetched_at, record_id) AS arrival, name, is_potentially_hazardous_asteroid, is_sentry_object,
+        {_mended_number("absolute_magnitude_h")} AS absolute_magnitude_h,
+        struct_pack({_MENDED_DIAMETERS}) AS estimated_diameter,
+        [{{close_approach_date_full: {_MENDED_APPROACH}}} FOR a IN close_approach_data] AS close_approach_data,
+        struct_pack({_mended_numbers("orbital_data", "data_arc_in_days", *ORBITAL_NUMBERS)},
+            orbit_determination_date := {_known("orbital_data.orbit_determination_date")},
+            orbit_class := orbital_data.orbit_class) AS orbital_data
+    FROM neo_records
+"""
+
+NEO_QUARANTINE_RECOVERY = f"""
+    WITH mended AS MATERIALIZED ({_MENDED_RECORDS}) {neo.star_facts(neo.checked_records("FROM mended"))}
+"""
+
+_LOCAL_TIME = r"^(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):\d\d:[0-5]\d(?:\.\d{1,6})?)(?:([+-])(0\d|1[0-4]):([0-5]\d))?$"
+_MENDED_ITEMS = f"""
+    SELECT (fetched_at, entry_id) AS arrival, category, title, summary, url, image_url, news_site,
+        coalesce(strftime(moment, '%Y-%m-%dT%H:%M:%S.%fZ'), published_at) AS published_at
+    FROM (SELECT *, if(parts.sign = '-', -1, 1) * (('0' || parts.hh)::INT * 60 + ('0' || parts.mm)::INT) AS ahead,
+              if(published_at LIKE '0000%', NULL, try_cast(parts.clock AS TIMESTAMP)) - to_minutes(ahead) AS moment
+          FROM (SELECT *, regexp_extract(published_at, '{_LOCAL_TIME}', ['clock', 'sign', 'hh', 'mm']) AS parts
+                FROM news_items))
+"""
+
+NEWS_QUARANTINE_RECOVERY = news.star_facts(news.valid_entries(_MENDED_ITEMS))
+
 _LANDED_RECORDS = f"""
     SELECT (fetched_at, response_id, pos) AS arrival, unnest(from_json(record, '{NEO_RECORD_STRUCTURE}'))
     FROM ({collect.DAILY_RECORDS})

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.plans.neo.records import with_record_arrival
+from skyledger.plans.neo.star import asteroid_facts, load_records
 from skyledger.plans.news.entries import with_entry_arrival
-from skyledger.plans.news.star import load_items
-from skyledger.plans.warehouse import audits, landed, publish, refresh, repair, reports
+from skyledger.plans.news.star import load_items, news_facts
+from skyledger.plans.warehouse import audits, landed, publish, recovery, refresh, repair, reports, upkeep
+from skyledger.plans.weather.star import load_snapshots
 from skyledger.schemas import RESPONSE_LOGS, STAR_INPUTS, STORED_NEWS
-from skyledger.session import scratch_folder
+from skyledger.session import materialize, scratch_folder
 from skyledger.sources.database import Database
 from skyledger.sources.tables import read_scorer, read_spread, read_table
 
+# Successive weather loads: all before a day, that day, and all after it.
+WEATHER_LOADS = tuple(f"to_date(fetched_at) {sign} DATE '2024-12-31'" for sign in "<=>")
+
 
 def warehouse_refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and verify all 18 warehouse tables in one run, and report their sizes."""
@@ -41,6 +47,36 @@ def warehouse_database_publish(spark: SparkSession, data_dir: str, database: Dat
     return publish.published_news(database)
 
 
+def neo_quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the asteroid records, recover the refused ones that can be mended, and return all stored facts."""
+    warehouse = scratch_folder(spark, "warehouse")
+    star = load_records(with_record_arrival(read_spread(spark, data_dir, "neo_records")), warehouse)
+    recovery.recover_records(spark, warehouse)
+    return asteroid_facts(star)
+
+
+def news_quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the news entries, recover the refused ones that can be mended, and return all stored facts."""
+    warehouse, scorer = scratch_folder(spark, "warehouse"), read_scorer(spark, data_dir)
+    star = load_items(with_entry_arrival(read_spread(spark, data_dir, "news_items")), scorer, warehouse)
+    recovery.recover_items(spark, scorer, warehouse)
+    return news_facts(star)
+
+
+def weather_star_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the weather star day by day, compact it and repeat the last load; show what that does to rows and files."""
+    snapshots, warehouse = read_spread(spark, data_dir, "weather_snapshots"), scratch_folder(spark, "warehouse")
+    for load in WEATHER_LOADS:
+        star = load_snapshots(snapshots.where(load), warehouse)
+    tables, scattered = star.tables(), upkeep.storage(star).selectExpr("table_name", "live_files AS live_files_before")
+    upkeep.compact(star)
+    rows = materialize(upkeep.compare_tables(tables, star.tables()), "compared-tables")
+    merged = upkeep.storage(star).selectExpr("table_name", "live_files AS live_files_after", "expirable_files")
+    reloaded = load_snapshots(snapshots.where(WEATHER_LOADS[-1]), warehouse).row_counts()
+    added = rows.join(reloaded, "table_name").selectExpr(*rows.columns, "row_count - rows_after AS rows_added")
+    return added.join(scattered, "table_name").join(merged, "table_name")
+
+
 def warehouse_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored facts whose story or source id points to no dimension row."""
     return audits.orphan_facts(*(read_table(spark, data_dir, name) for name in STORED_NEWS))

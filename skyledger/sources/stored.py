@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from skyledger.operators.frames import aliased, empty_frame, shuffle_width, to_ddl
 from skyledger.operators.joins import fits_broadcast, narrow_to_batch
 from skyledger.sources.buckets import append_buckets, declare_buckets, read_buckets, stored_buckets
-from skyledger.sources.folders import committed_versions, exists, new_version, own_staging, stored_bytes
+from skyledger.sources.folders import (
+    committed_versions,
+    exists,
+    new_version,
+    own_staging,
+    started_versions,
+    stored_bytes,
+)
 
 # A table starts with a bucket per shuffle partition. When it is merged whole, it gets one for this many bytes if that
 # is more, up to the number that Spark allows.
@@ -117,6 +124,17 @@ class InsertOnlyTable(_TypedTable):
                 raise RuntimeError(f"{superseded} changed while it was being compacted")
         return [superseded]
 
+    def live_versions(self) -> list[str]:
+        """The one folder that is read."""
+        return [self.location()]
+
+    def expirable(self) -> list[str]:
+        """The folders that compactions have replaced or left unfinished, but none that may still be being written."""
+        if (live := self.location()) == self.path:
+            return []
+        copies = [path for path in started_versions(self.spark, f"{self.path}-compacted") if path < live]
+        return [self.path, *copies] if exists(self.spark, self.path) else copies
+
     def _locality(self, value: str) -> dict[str, str]:
         return {"locality": value} if self.locality else {}
 
@@ -177,8 +195,11 @@ class MergeTable(_TypedTable):
             self._merge_from(next((age for age, size in enumerate(sizes) if size <= sum(sizes[age + 1 :])), len(sizes)))
 
     def compact(self) -> list[str]:
-        """Store the whole table again, and return the folders that are no longer read and may be expired."""
-        return self._merge_from(0)
+        """Store the whole table again, and return the folders that are no longer read and may be expired.
+
+        The copy takes their place only once it is seen to hold the same rows.
+        """
+        return self._merge_from(0, verify=True)
 
     def live_versions(self) -> list[str]:
         """The versions that no later one has replaced, oldest first. Other folders may be expired."""
@@ -189,14 +210,20 @@ class MergeTable(_TypedTable):
             live = [*live[:kept], path]
         return live
 
-    def _merge_from(self, start: int) -> list[str]:
+    def expirable(self) -> list[str]:
+        """The versions that have been replaced or left unfinished, but none that may still be being written."""
+        live = self.live_versions()
+        earlier = (path for path in started_versions(self.spark, self.path) if live and path < live[-1])
+        return [path for path in earlier if path not in live]
+
+    def _merge_from(self, start: int, verify: bool = False) -> list[str]:
         versions = self.live_versions()
         if len(versions) - start < 2:
             return []
-        self._write(self._read(versions[start:]), versions[:start], versions[start:])
+        self._write(self._read(versions[start:]), versions[:start], versions[start:], verify)
         return versions[start:]
 
-    def _write(self, rows: DataFrame, kept: Sequence[str], replaced: Sequence[str]) -> None:
+    def _write(self, rows: DataFrame, kept: Sequence[str], replaced: Sequence[str], verify: bool = False) -> None:
         label = "full" if not kept else f"after{len(kept)}" if replaced else "changes"
         with new_version(self.spark, self.path, label) as path:
             if buckets := self.bucketed and self._buckets(rows, kept, replaced):
@@ -204,6 +231,8 @@ class MergeTable(_TypedTable):
                 append_buckets(rows, path, self.key, buckets)
             else:
                 rows.write.parquet(path)
+            if verify and checksum(self._scan([path])) != checksum(self.read()):
+                raise RuntimeError(f"{self.path} changed while it was being compacted")
 
     def _buckets(self, rows: DataFrame, kept: Sequence[str], replaced: Sequence[str]) -> int | None:
         if kept:
@@ -224,7 +253,8 @@ class MergeTable(_TypedTable):
 
 def checksum(rows: DataFrame) -> tuple:
     """The number of ``rows`` and a sum of their hashes, which does not depend on their order."""
-    return rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS DECIMAL(38)))").first()
+    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in rows.columns)
+    return rows.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS DECIMAL(38)))").first()
 
 
 def _covering_ranges(rows: DataFrame) -> str:

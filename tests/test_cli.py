@@ -37,6 +37,9 @@ SEVEN_PASSES = cli.NetworkSettings(max_passes=7, validation_share=0)
         ("news-changes --warehouse W --since 3", cli.Star, "changes", 3),
         ("export news --warehouse W --as-of 0", cli.Star, "view", 0),
         ("triage --warehouse W", cli, "triage_faults", "W"),
+        ("recover-neo --warehouse W", cli.recovery, "recover_records", cli.IMPORT_RULES),
+        ("recover-neo --warehouse W --scheduled", cli.recovery, "recover_records", cli.SCHEDULED_RULES),
+        ("recover-news --warehouse W --data {data}", cli.recovery, "recover_items", "W"),
         ("refresh --warehouse W --data {data}", cli.refresh, "refresh", "W"),
         ("append-news --folder F --data {data}", cli, "append_facts", "F"),
         ("stream radiation-alerts --folder F --data {data}", cli.weather_streams, "radiation_alerts", "F"),

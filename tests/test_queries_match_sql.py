@@ -22,6 +22,7 @@ OTHER_STATEMENTS = {
     "news_detail_upsert": "MERGED_STORIES_WITHOUT_NEW_IDS",
     "news_source_key_lookup": "STORED_SOURCE_IDS",
     "forecast_model_fit": "MODELS_WITHOUT_LOSS",
+    "weather_star_compaction": "COMPACTED_ROWS",
 }
 
 
