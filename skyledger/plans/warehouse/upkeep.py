@@ -42,7 +42,7 @@ def storage(star: Star) -> DataFrame:
     folders = [
         {"table_name": name, "folder": qualified(spark, folder).removeprefix(root), "is_live": is_live}
         for name, table in _tables(star).items()
-        for is_live, paths in ((True, table.live_versions()), (False, table.expirable()))
+        for is_live, paths in ((True, table.live_versions() or [table.path]), (False, table.expirable()))
         for folder in paths
     ]
     files = list_files(spark, [root + entry["folder"] for entry in folders])

@@ -4,7 +4,8 @@ import shutil
 
 import pytest
 
-from skyledger.plans.news.star import news_facts
+from skyledger.operators.star import Star
+from skyledger.plans.news.star import NEWS_STAR, news_facts
 from skyledger.plans.warehouse import upkeep
 from skyledger.sources.ledger import star_ledger
 from skyledger.sources.stored import InsertOnlyTable, MergeTable, checksum
@@ -67,6 +68,12 @@ def test_every_earlier_copy_of_an_insert_only_table_is_expirable(spark, tmp_path
     assert stored.expirable() == replaced[1:] and rows(stored.read()) == [(1, "kept", 1)]
 
 
+def test_a_star_without_loads_has_zeros_for_every_table(spark, tmp_path):
+    star = Star(spark, str(tmp_path), NEWS_STAR)
+    assert upkeep.compact(star) == []
+    assert set(rows(upkeep.storage(star))) == {(name, 0, 0, 0, 0) for name in (*star.stored_tables(), "loaded_files")}
+
+
 def test_storage_counts_every_file_and_a_star_goes_on_after_expiry(spark, tmp_path, scorer):
     warehouse = tmp_path / "a warehouse"
     ledger = star_ledger(spark, str(warehouse), "news").loaded
