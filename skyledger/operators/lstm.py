@@ -1,11 +1,12 @@
 """The arithmetic of a small stacked LSTM with a linear head, for use inside Spark tasks.
 
-All weights are one flat float32 vector. Arrays are laid out as (units, windows), so that each gate is contiguous;
-``gates`` are the input, forget and output gate.
+All weights are one flat float32 vector. Arrays are laid out as (units, models, windows), so that each gate is
+contiguous; ``gates`` are the input, forget and output gate.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Windows are processed this many at a time, which bounds the memory for activations.
 WINDOWS_AT_ONCE = 1024
 
+_CACHE_LINE_BYTES = 64
+
 
 @dataclass(frozen=True)
 class Network:
@@ -43,7 +46,9 @@ class Network:
 
     def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The next value after each row of ``windows``. Both may have a leading axis, to run many models at once."""
-        return self._forward(self._matrices(weights), windows)[0]
+        tape = _Tape(self, (math.prod(weights.shape[:-1]), windows.shape[-2]), weights.dtype)
+        matrices = self._matrices(np.atleast_2d(weights))
+        return tape.forward(matrices, windows.reshape(*tape.shape, self.inputs))[0].reshape(windows.shape[:-1])
 
     def extend(self, weights: np.ndarray, starts: np.ndarray, steps: int) -> np.ndarray:
         """For each row of ``weights``, the ``steps`` values after its row of ``starts``, each fed back as an input."""
@@ -57,17 +62,8 @@ class Network:
 
         Both may have a leading axis, to run many models at once. Shorter series are then padded with NaN at the end.
         """
-        counts = ~np.isnan(values[..., self.inputs + 1 :])
-        windows = sliding_window_view(np.nan_to_num(values[..., :-1]).astype(weights.dtype), self.inputs + 1, axis=-1)
-        gradient, squared_error = np.zeros_like(weights), np.zeros(weights.shape[:-1])
-        matrices, gradients = self._matrices(weights), self._matrices(gradient)
-        for start in range(0, windows.shape[-2], WINDOWS_AT_ONCE):
-            chunk = windows[..., start : start + WINDOWS_AT_ONCE, :]
-            predicted, top, tapes = self._forward(matrices, chunk[..., :-1])
-            error = (predicted - chunk[..., -1]) * counts[..., start : start + WINDOWS_AT_ONCE]
-            squared_error += (error * error).sum(axis=-1)
-            self._backward(matrices, gradients, 2 * error[..., None, :], top, tapes)
-        return squared_error, gradient
+        squared_error, gradient = self._measure(np.atleast_2d(weights), self._chunks(values, weights.dtype))
+        return squared_error.reshape(weights.shape[:-1]), gradient.reshape(weights.shape)
 
     def train(
         self, weights: np.ndarray, series: list[np.ndarray], rates: list[float]
@@ -80,9 +76,9 @@ class Network:
         for row, own in zip(values, series):
             row[: len(own)] = own
         windows = np.array([len(own) - self.inputs - 1 for own in series], weights.dtype)
-        state, errors = initial_state(weights), []
+        chunks, state, errors = self._chunks(values, weights.dtype), initial_state(weights), []
         for epoch, rate in enumerate([*rates, 0.0], start=1):
-            error, gradient = self.error_and_gradient(state[0], values)
+            error, gradient = self._measure(state[0], chunks)
             state = adam_step(state, gradient / windows[:, None], epoch, rate)
             errors.append(error)
         return state[0], (np.stack(errors) / windows).T
@@ -99,53 +95,135 @@ class Network:
             start += rows * columns
         return views
 
-    def _forward(self, matrices: list[np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-        """The predictions, the input of the head, and per layer and step what :meth:`_backward` needs."""
-        *layers, head = matrices
+    def _chunks(self, values: np.ndarray, dtype: np.dtype) -> list[tuple[np.ndarray, np.ndarray, _Tape]]:
+        """The windows of ``values`` in chunks, which of them are no padding, and a tape that equal sizes share."""
+        values = np.atleast_2d(values)
+        counts = ~np.isnan(values[:, self.inputs + 1 :])
+        windows = sliding_window_view(np.nan_to_num(values[:, :-1]).astype(dtype), self.inputs + 1, axis=-1)
+        cuts = range(WINDOWS_AT_ONCE, windows.shape[1], WINDOWS_AT_ONCE)
+        chunks = list(zip(np.split(windows, cuts, axis=1), np.split(counts, cuts, axis=1)))
+        tapes = {shape: _Tape(self, shape, dtype) for shape in {counted.shape for _, counted in chunks}}
+        return [(chunk, counted, tapes[counted.shape]) for chunk, counted in chunks]
+
+    def _measure(self, weights: np.ndarray, chunks: list) -> tuple[np.ndarray, np.ndarray]:
+        gradient, squared_error = np.zeros_like(weights), np.zeros(len(weights))
+        matrices, gradients = self._matrices(weights), self._matrices(gradient)
+        for windows, counted, tape in chunks:
+            predicted, top = tape.forward(matrices, windows[..., :-1])
+            error = (predicted - windows[..., -1]) * counted
+            squared_error += (error * error).sum(axis=-1)
+            tape.backward(matrices, gradients, 2 * error[:, None, :], top)
+        return squared_error, gradient
+
+
+class _Tape:
+    """The activations of a network on ``shape``, so many models and windows.
+
+    They are allocated once and overwritten by every epoch, because getting fresh memory costs more than the arithmetic.
+    """
+
+    def __init__(self, network: Network, shape: tuple[int, int], dtype: np.dtype) -> None:
+        widths = [1] + [network.units] * (network.layers - 1)
+        self.shape, self.units = shape, network.units
+        self.layers = [_Layer(network.inputs, network.units, width, shape, dtype) for width in widths]
+
+    def forward(self, matrices: list[np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The predictions, and the input of the head."""
         # Scaled values lie in [0, 1]; centring and stretching them lets the gates learn in far fewer epochs.
-        signals = [(4 * windows[..., None, :, step] - 2).astype(head.dtype) for step in range(self.inputs)]
-        ones, tapes = np.ones_like(signals[0]), []
-        for matrix in layers:
-            state = cell = np.zeros_like(ones).repeat(self.units, axis=-2)
-            outputs, tape = [], []
-            for signal in signals:
-                stacked = np.concatenate([state, signal, ones], axis=-2)
-                sums = (matrix @ stacked).reshape(*state.shape[:-2], 4, self.units, -1).swapaxes(0, -3)
-                gates, candidate = 0.5 + 0.5 * np.tanh(0.5 * sums[:3]), np.tanh(sums[3])
-                earlier_cell, cell = cell, gates[0] * candidate + gates[1] * cell
-                squashed = np.tanh(cell)
-                state = gates[2] * squashed
-                outputs.append(state)
-                tape.append((stacked, gates, candidate, earlier_cell, squashed))
-            signals = outputs
-            tapes.append(tape)
-        top = np.concatenate([signals[-1], windows[..., None, :, -1], ones], axis=-2)
-        return (head @ top)[..., 0, :], top, tapes
-
-    def _backward(
-        self,
-        matrices: list[np.ndarray],
-        gradients: list[np.ndarray],
-        d_output: np.ndarray,
-        top: np.ndarray,
-        tapes: list,
+        signals = 4 * windows.transpose(2, 0, 1)[:, None] - 2
+        for layer, matrix in zip(self.layers, matrices):
+            signals = layer.forward(matrix, signals)
+        last = windows[:, None, :, -1]
+        top = np.empty((len(last), self.units + 2, last.shape[-1]), np.result_type(signals, last))
+        top[:, :-2], top[:, -2:-1], top[:, -1] = _by_model(signals[-1]), last, 1
+        return (matrices[-1] @ top)[:, 0], top
+
+    def backward(
+        self, matrices: list[np.ndarray], gradients: list[np.ndarray], d_output: np.ndarray, top: np.ndarray
     ) -> None:
-        """Add to ``gradients`` what the derivative ``d_output`` of the predictions gives, back through time."""
+        """Add to ``gradients`` what the derivative ``d_output`` of the last predictions gives, back through time."""
         gradients[-1] += d_output @ top.mT
-        from_above = [0.0] * (self.inputs - 1) + [matrices[-1][..., : self.units].mT * d_output]
-        for layer in reversed(range(self.layers)):
-            d_state = d_cell = 0.0
-            for step in reversed(range(self.inputs)):
-                stacked, gates, candidate, earlier_cell, squashed = tapes[layer][step]
-                d_state = d_state + from_above[step]
-                d_cell = d_cell + d_state * gates[2] * (1 - squashed * squashed)
-                d_gates = d_cell * candidate, d_cell * earlier_cell, d_state * squashed
-                by_gate = map(np.multiply, d_gates, gates - gates * gates)
-                d_sums = np.concatenate([*by_gate, d_cell * gates[0] * (1 - candidate * candidate)], axis=-2)
-                gradients[layer] += d_sums @ stacked.mT
-                d_stacked = matrices[layer].mT @ d_sums
-                d_state, from_above[step] = d_stacked[..., : self.units, :], d_stacked[..., self.units : -1, :]
-                d_cell = d_cell * gates[1]
+        from_above = _by_model(matrices[-1][..., : self.units].mT * d_output)[None]
+        for depth, layer in reversed(list(enumerate(self.layers))):
+            from_above = layer.backward(matrices[depth], gradients[depth], from_above, passes_down=depth > 0)
+
+
+class _Layer:
+    """One layer's arrays for all steps. ``stacked`` is what its matrix multiplies: the state, the input and a 1."""
+
+    def __init__(self, steps: int, units: int, width: int, shape: tuple[int, int], dtype: np.dtype) -> None:
+        self.units = units
+        self.one, self.half = np.array(1, dtype), np.array(0.5, dtype)
+        self.stacked = _aligned_zeros((steps + 1, units + width + 1, *shape), dtype)
+        self.stacked[:, -1] = 1
+        self.d_signals = np.empty((steps, width, *shape), dtype)
+        # The derivatives of the four sums, of the state and of the cell, and room for three intermediate results.
+        self.work = _aligned_zeros((9, units * math.prod(shape)), dtype)
+        self.d_sums = _by_model(self.work[:4].reshape(-1, *shape))
+        self.d_state = _by_model(self.work[4].reshape(-1, *shape))
+        # Per step: the three gates, the candidate, the earlier cell, and the squashed new cell.
+        kept = _aligned_zeros((steps + 1, 6, units * math.prod(shape)), dtype)
+        self.steps = [
+            (_by_model(stacked), _by_model(own[:4].reshape(-1, *shape)), own[:4], own[:3], *own, cell, state.ravel())
+            for stacked, own, cell, state in zip(self.stacked, kept, kept[1:, 4], self.stacked[1:, :units])
+        ]
+
+    def forward(self, matrix: np.ndarray, signals: np.ndarray) -> np.ndarray:
+        """The state after each step of ``signals``."""
+        self.stacked[:-1, self.units : -1] = signals
+        # A sigmoid is the shifted tanh of half the sum, so one call serves the gates and the candidate.
+        halved, half, spare = matrix.copy(), self.half, self.work[6]
+        halved[:, : 3 * self.units] *= half
+        for stacked, sums, active, gates, admit, keep, show, candidate, earlier, squashed, cell, state in self.steps:
+            np.matmul(halved, stacked, sums)
+            np.tanh(active, active)
+            gates *= half
+            gates += half
+            np.multiply(admit, candidate, cell)
+            cell += np.multiply(keep, earlier, spare)
+            np.multiply(show, np.tanh(cell, squashed), state)
+        return self.stacked[1:, : self.units]
+
+    def backward(
+        self, matrix: np.ndarray, gradient: np.ndarray, from_above: np.ndarray, passes_down: bool
+    ) -> np.ndarray:
+        """Add to ``gradient``, given the derivatives of the last states. Returns the inputs' if it ``passes_down``."""
+        d_admit, d_keep, d_show, d_candidate, d_state, d_cell, spare, slope, _ = self.work
+        d_gates, slopes, one, waiting = self.work[:3], self.work[6:], self.one, list(from_above)
+        to_state, to_signal = matrix[..., : self.units].mT, matrix[..., self.units : -1].mT
+        self.work[4:6] = 0
+        for step in reversed(range(len(self.steps))):
+            stacked, _, _, gates, admit, keep, show, candidate, earlier, squashed, _, _ = self.steps[step]
+            if waiting:
+                d_state += waiting.pop().ravel()
+            np.multiply(d_state, show, spare)
+            spare *= np.subtract(one, np.square(squashed, slope), slope)
+            d_cell += spare
+            np.multiply(d_state, squashed, d_show)
+            np.multiply(d_cell, earlier, d_keep)
+            np.multiply(d_cell, candidate, d_admit)
+            np.multiply(d_cell, admit, d_candidate)
+            d_candidate *= np.subtract(one, np.square(candidate, slope), slope)
+            d_cell *= keep
+            d_gates *= np.subtract(gates, np.square(gates, slopes), slopes)
+            gradient += self.d_sums @ stacked.mT
+            if step:
+                np.matmul(to_state, self.d_sums, self.d_state)
+            if passes_down:
+                np.matmul(to_signal, self.d_sums, _by_model(self.d_signals[step]))
+        return self.d_signals
+
+
+def _by_model(array: np.ndarray) -> np.ndarray:
+    """Turn (units, models, windows) into one matrix per model, or back, without copying."""
+    return array.swapaxes(0, 1)
+
+
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that begin at a cache line, so that no vector instruction straddles two."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.zeros(size + _CACHE_LINE_BYTES, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE_BYTES :][:size].view(dtype).reshape(shape)
 
 
 def adam_step(state: np.ndarray, gradient: np.ndarray, epoch: int, learning_rate: float) -> np.ndarray:

@@ -1,12 +1,13 @@
 """The recurrent network, and fitting it to series of any length."""
 
+import tracemalloc
 from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
 import pytest
 
-from skyledger.operators import forecasting, timeseries
+from skyledger.operators import forecasting, lstm, timeseries
 from skyledger.operators.lstm import Network
 from skyledger.operators.series_training import ForecastSettings
 from skyledger.plans.weather.series import SERIES_KEY, long_series
@@ -127,6 +128,25 @@ def test_series_trained_side_by_side_get_the_models_that_they_get_alone():
         assert losses[row] == pytest.approx(alone[1][0], rel=1e-3)
 
 
+def test_an_epoch_takes_no_fresh_memory_for_its_activations(monkeypatch):
+    network, step, taken = SETTINGS.network, lstm.adam_step, []
+
+    def measured_step(*arguments):
+        held, peak = tracemalloc.get_traced_memory()
+        taken.append(peak - held)
+        tracemalloc.reset_peak()
+        return step(*arguments)
+
+    monkeypatch.setattr(lstm, "adam_step", measured_step)
+    tracemalloc.start()
+    try:
+        network.train(network.initial_weights(1)[None], [np.tile(WAVE, 3)], SETTINGS.rates[:3])
+    finally:
+        tracemalloc.stop()
+    states_bytes = 4 * 3 * len(WAVE) * network.inputs * network.units
+    assert len(taken) == 4 and max(taken) < states_bytes
+
+
 def test_the_default_model_beats_the_best_straight_line_on_the_sample_series(spark, sample_dir, tmp_path):
     series = long_series(read_table(spark, sample_dir, "weather_snapshots"))
     fitted = forecasting.fit_models(series, SERIES_KEY, SETTINGS, str(tmp_path)).where("baseline_loss > 0")
