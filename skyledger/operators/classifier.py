@@ -1,19 +1,24 @@
-"""A binary neural classifier on standardised features, trained by MLlib over the whole table."""
+"""A binary neural classifier on standardised features: MLlib's perceptron, trained over the whole table."""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
+import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.keys import stable_fraction
 from skyledger.functions.numbers import double_literal
+from skyledger.operators import lbfgs, perceptron
 from skyledger.operators.frames import shuffle_width
 from skyledger.session import cached, run_together
 from skyledger.sources.folders import latest_version, new_version
@@ -23,6 +28,12 @@ log = logging.getLogger(__name__)
 _SCALING_SCHEMA = "place INT, feature STRING, mean DOUBLE, scale DOUBLE"
 _REPORT_EVERY = 100
 _MIN_ROWS_PER_TASK = 8000
+# A task in Python starts more slowly than one in MLlib, and makes up for that from about this many rows on.
+_MIN_ROWS_PER_PYTHON_TASK = 20_000
+_PROBABILITY_FLOOR = 1e-15
+
+# From weights and a number of passes to the new weights, the training losses on the way, and the validation loss.
+_Round = Callable[[np.ndarray, int], tuple[np.ndarray, list[float], float]]
 
 
 @dataclass(frozen=True)
@@ -105,11 +116,12 @@ class Classifier:
         if scaling.means[0] is None:
             log.warning("there are no rows to train on")
             undecided = (f"id AS {key}", f"id AS {label}", *(f"0D AS {name}" for name in features))
-            rows, tasks = rows.sparkSession.range(2).selectExpr(*undecided), 1
+            rows, count = rows.sparkSession.range(2).selectExpr(*undecided), 2
             settings = replace(settings, validation_share=0)
         else:
-            # A pass is bound by arithmetic, not by bytes, so rows are dealt to more cores than their size would get.
-            tasks = min(counted.get["rows"] // _MIN_ROWS_PER_TASK + 1, shuffle_width(rows))
+            count = counted.get["rows"]
+        # A pass is bound by arithmetic, not by bytes, so rows are dealt to more cores than their size would get.
+        tasks = min(count // _MIN_ROWS_PER_TASK + 1, shuffle_width(rows))
         validates = F.expr(f"{stable_fraction(f'{key}, 1', settings.seed)} < {settings.validation_share}D AS validates")
         examples = (
             rows.repartition(tasks, key)
@@ -117,7 +129,7 @@ class Classifier:
             .select(scaling.vector().alias("network_input"), F.col(label).alias("label"), validates)
         )
         with cached(examples):
-            network = _train(examples, [len(features), *settings.hidden_layers, 2], settings)
+            network = _train(examples, count, [len(features), *settings.hidden_layers, 2], settings)
         return cls(scaling, network.setRawPredictionCol("").setPredictionCol(""))
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
@@ -142,7 +154,7 @@ class Classifier:
 
 
 def _train(
-    examples: DataFrame, layers: list[int], settings: NetworkSettings
+    examples: DataFrame, count: int, layers: list[int], settings: NetworkSettings
 ) -> MultilayerPerceptronClassificationModel:
     """Train in rounds, each from the weights of the one before. If either part has no rows, all are fitted in one."""
     fitted, validation = examples.where("NOT validates"), examples.where("validates")
@@ -152,22 +164,60 @@ def _train(
         layers=layers,
         tol=settings.tolerance,
         seed=settings.seed,
+        blockSize=perceptron.STACK_ROWS,
         featuresCol="network_input",
         probabilityCol="network_output",
     )
-    cross_entropy = F.avg(-F.log(vector_to_array("network_output")[F.col("label")] + 1e-15))
+    weights = _untrained(examples.sparkSession, trainer).weights.toArray()
     best, best_loss, kept_at, stale_rounds = None, math.inf, (0, math.inf), 0
-    for done in range(0, settings.max_passes, settings.passes_per_round):
-        network = trainer.setMaxIter(min(settings.passes_per_round, settings.max_passes - done)).fit(fitted)
-        trainer.setInitialWeights(network.weights)
-        losses = dict(enumerate(network.summary().objectiveHistory, start=done))
-        for passes in range(_REPORT_EVERY * (done // _REPORT_EVERY + 1), max(losses) + 1, _REPORT_EVERY):
-            log.info("training loss after %d passes: %.4f", passes, losses[passes])
-        (loss,) = network.transform(validation).select(cross_entropy).first()
-        stale_rounds += 1
-        if loss < best_loss:
-            best, best_loss, kept_at, stale_rounds = network, loss, max(losses.items()), 0
-        if stale_rounds == settings.patience:
-            break
+    with _rounds(trainer, fitted, validation, count) as run_round:
+        for done in range(0, settings.max_passes, settings.passes_per_round):
+            weights, history, loss = run_round(weights, min(settings.passes_per_round, settings.max_passes - done))
+            losses = dict(enumerate(history, start=done))
+            for passes in range(_REPORT_EVERY * (done // _REPORT_EVERY + 1), max(losses) + 1, _REPORT_EVERY):
+                log.info("training loss after %d passes: %.4f", passes, losses[passes])
+            stale_rounds += 1
+            if loss < best_loss:
+                best, best_loss, kept_at, stale_rounds = weights, loss, max(losses.items()), 0
+            if stale_rounds == settings.patience:
+                break
+    if best is None:
+        raise ValueError("no network has a finite loss on these features")
     log.info("ended after %d passes; kept the network of pass %d, with training loss %.4f", max(losses), *kept_at)
-    return best
+    return _untrained(examples.sparkSession, trainer.setInitialWeights(Vectors.dense(best)))
+
+
+@contextmanager
+def _rounds(
+    trainer: MultilayerPerceptronClassifier, fitted: DataFrame, validation: DataFrame, count: int
+) -> Iterator[_Round]:
+    """The faster way to run a round over ``count`` rows. Both read every row and, but for rounding, step alike."""
+
+    def in_mllib(weights: np.ndarray, passes: int) -> tuple[np.ndarray, list[float], float]:
+        network = trainer.setInitialWeights(Vectors.dense(weights)).setMaxIter(passes).fit(fitted)
+        cross_entropy = F.avg(-F.log(vector_to_array("network_output")[F.col("label")] + _PROBABILITY_FLOOR))
+        (loss,) = network.transform(validation).select(cross_entropy).first()
+        return network.weights.toArray(), network.summary().objectiveHistory, loss
+
+    def in_python(weights: np.ndarray, passes: int) -> tuple[np.ndarray, list[float], float]:
+        layers = trainer.getLayers()
+        measure = partial(perceptron.loss_and_gradient, fitted_blocks, layers)
+        weights, losses = lbfgs.minimize(measure, weights, passes, trainer.getTol())
+        return weights, losses, perceptron.mean_cross_entropy(validation_blocks, layers, weights, _PROBABILITY_FLOOR)
+
+    if count < _MIN_ROWS_PER_PYTHON_TASK:
+        yield in_mllib
+        return
+    tasks = min(count // _MIN_ROWS_PER_PYTHON_TASK, fitted.sparkSession.sparkContext.defaultParallelism)
+    columns = vector_to_array("network_input"), "label"
+    with (
+        perceptron.cached_blocks(fitted.select(*columns), tasks) as fitted_blocks,
+        perceptron.cached_blocks(validation.select(*columns), tasks) as validation_blocks,
+    ):
+        yield in_python
+
+
+def _untrained(spark: SparkSession, trainer: MultilayerPerceptronClassifier) -> MultilayerPerceptronClassificationModel:
+    """The network with the initial weights of ``trainer``. MLlib makes one only by fitting, here for no passes."""
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), trainer.getLayers()[0])).alias("network_input")
+    return trainer.setMaxIter(0).fit(spark.range(0, 2, numPartitions=1).select(zeros, F.col("id").alias("label")))
