@@ -22,6 +22,8 @@ REPORT_EVERY = 10
 
 # The shards of a long series are dealt to this many lanes, each of which gets a copy of the weights every epoch.
 _LANES = 256
+# Series with one shard are dealt to so many tasks that each trains on about this many windows at most.
+_WINDOWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,9 @@ def train_networks(shards: DataFrame, keys: list[str], settings: ForecastSetting
     ``shards`` is a stored table of the series that have ``windows``. The baseline is to predict the mean target.
     """
     first_shards = shards.where("shard = 0").join(_straight_lines(shards, keys, settings.window), keys)
-    trained = _train_within_tasks(first_shards.where("last_shard = 0"), keys, settings)
+    (windows,) = shards.where("last_shard = 0").selectExpr("coalesce(sum(windows), 0)").first()
+    tasks = max(windows // _WINDOWS_PER_TASK + 1, shuffle_width(shards))
+    trained = _train_within_tasks(first_shards.where("last_shard = 0"), keys, settings, tasks)
     long_shards = shards.where("last_shard > 0")
     if long_shards.isEmpty():
         return trained
@@ -82,7 +86,7 @@ def _straight_lines(shards: DataFrame, keys: list[str], window: int) -> DataFram
     )
 
 
-def _train_within_tasks(shards: DataFrame, keys: list[str], settings: ForecastSettings) -> DataFrame:
+def _train_within_tasks(shards: DataFrame, keys: list[str], settings: ForecastSettings, tasks: int) -> DataFrame:
     network, rates, seed = settings.network, settings.rates, settings.seed
 
     @F.pandas_udf("weights array<float>, loss double, loss_history array<double>")
@@ -97,7 +101,8 @@ def _train_within_tasks(shards: DataFrame, keys: list[str], settings: ForecastSe
                 models[row] = weights, losses[-1], losses[REPORT_EVERY - 1 : -1 : REPORT_EVERY]
         return pd.DataFrame(models, columns=["weights", "loss", "loss_history"])
 
-    dealt = shards.repartition(shuffle_width(shards), *keys)
+    # Spark may drop a repartitioning by the keys after a join on them, and then merge the tasks for their few bytes.
+    dealt = shards.repartitionById(tasks, F.pmod(F.hash(*keys), F.lit(tasks)))
     return dealt.withColumn("model", train("values", "windows", "line")).selectExpr(*keys, "baseline_loss", "model.*")
 
 
