@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Spark does not cut a file scan into splits smaller than this (the default of spark.sql.files.openCostInBytes).
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Raw text grows when it is parsed, so a task gets less of it than of a stored table.
+_PARSED_BYTES_PER_TASK = 16 * 2**20
 
 
 def aliased(expressions: Mapping[str, str]) -> list[str]:
@@ -53,6 +55,18 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores)
 
 
+def spread_files(frame: DataFrame, files: int) -> DataFrame:
+    """Deal what was read from so many ``files`` out by its bytes, ahead of parsing it and caching the result.
+
+    Spark gives a task only a few dozen files, however small, and every job on the cache would have as many tasks.
+    """
+    size = estimated_bytes(frame)
+    if size >= files * _SMALLEST_SPLIT_BYTES:
+        return spread(frame)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores * (size // (cores * _PARSED_BYTES_PER_TASK) + 1))
+
+
 def shuffle_width(frame: DataFrame) -> int:
     """A partition count for steps whose cost is not in their bytes, and which Spark should therefore not coalesce."""
     spark = frame.sparkSession

@@ -25,7 +25,7 @@ from skyledger.functions.json_text import (
     well_formed,
     written_members,
 )
-from skyledger.operators.frames import evaluate_once, named_struct, spread
+from skyledger.operators.frames import evaluate_once, named_struct, spread, spread_files
 from skyledger.plans.weather.feeds import FEED_NAMES, FEEDS
 from skyledger.session import materialize
 from skyledger.sources.json_dumps import BLOCK_BYTES, read_dump_pieces
@@ -74,7 +74,7 @@ def outline_files(batch: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[
     is_small = F.col("length") <= WHOLE_FILE_BLOCKS * block_bytes
     n_small, n_large = batch.agg(F.count_if(is_small), F.count_if(~is_small)).first()
     if n_small:
-        yield outline_documents(spread(read_listed_files(batch.where(is_small))))
+        yield outline_documents(spread_files(read_listed_files(batch.where(is_small)), n_small))
     if n_large:
         yield outline_pieces(read_dump_pieces(batch.where(~is_small), block_bytes))
 

@@ -36,6 +36,9 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# By default Spark lists each of up to 10,000 paths in a task of its own, which takes far longer than the listing.
+_LISTING_TASKS, _LISTING_TASKS_PER_CORE = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 4
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -46,9 +49,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a session started elsewhere."""
+    """Apply the settings that results depend on to a session started elsewhere, and fit listings to its cores."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     return spark
 
 
