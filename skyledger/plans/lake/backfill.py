@@ -17,7 +17,7 @@ from skyledger.plans.neo.star import load_records
 from skyledger.plans.news.star import load_items
 from skyledger.session import materialize
 from skyledger.sources.folders import glob
-from skyledger.sources.json_dumps import BLOCK_BYTES, read_dump_pieces
+from skyledger.sources.json_dumps import BLOCK_BYTES, TEXT_COMPRESSION, read_dump_pieces
 from skyledger.sources.listing import list_files
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ def _import(spark: SparkSession, path: str, dataset: str, block_bytes: int, load
     if not (matches := glob(spark, path)):
         raise FileNotFoundError(f"nothing matches {path}")
     pieces = read_dump_pieces(list_files(spark, matches), block_bytes).withColumn("dataset", F.lit(dataset))
-    documents = materialize(parse_outlines(outline_pieces(pieces), dataset), "parsed-pieces")
+    documents = materialize(parse_outlines(outline_pieces(pieces), dataset), "parsed-pieces", TEXT_COMPRESSION)
     for name, reason in documents.where("reason IS NOT NULL").select("payload", "reason").toLocalIterator():
         log.warning("nothing of %s was loaded as %s: %s", name, dataset, reason)
     star = load(document_rows(spread(documents)))

@@ -28,7 +28,7 @@ from skyledger.functions.json_text import (
 from skyledger.operators.frames import evaluate_once, named_struct, spread, spread_files
 from skyledger.plans.weather.feeds import FEED_NAMES, FEEDS
 from skyledger.session import materialize
-from skyledger.sources.json_dumps import BLOCK_BYTES, read_dump_pieces
+from skyledger.sources.json_dumps import BLOCK_BYTES, TEXT_COMPRESSION, read_dump_pieces
 from skyledger.sources.raw_files import DOCUMENT_COLUMNS, read_listed_files
 
 # Only a file that is read in pieces can be too large: it then has a stretch of over 1 GiB without a second record.
@@ -85,7 +85,7 @@ def outline_pieces(pieces: DataFrame) -> DataFrame:
     A file has one row with its ``reason``, its path as ``payload`` and its absent feeds. If it is readable, it has a
     further row for each part of a section, and every part of a matrix begins with the header.
     """
-    parts = materialize(_section_parts(pieces), "section-parts")
+    parts = materialize(_section_parts(pieces), "section-parts", TEXT_COMPRESSION)
     places = materialize(_places(parts.drop("text")), "section-places")
 
     absent = f"array_except(IF(dataset = 'weather' AND reason IS NULL, array({FEED_NAMES}), array()), feeds)"

@@ -73,11 +73,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``frame`` to the scratch folder and read it back: computed once, and safe from executor loss."""
     spark = frame.sparkSession
     path = scratch_folder(spark, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -31,6 +31,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_BYTES = 2**20
 # No value can hold a longer stretch without a cut, such as the rest of a file after a stray quote.
 _MAX_PIECE_BYTES = 2**30
+# For the scratch tables that hold the whole text of the files.
+TEXT_COMPRESSION = "zstd"
+# The numbers of up to this many blocks are broadcast to their texts, which then need not be shuffled to meet them.
+_BROADCAST_BLOCKS = 2**17
 
 # Nesting is one number, in which an open bracket counts 1 and an open brace this much.
 _BRACE = 2**32
@@ -52,9 +56,10 @@ def read_dump_pieces(batch: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     file has a piece, even an empty one. A piece that no longer ``fits`` into a value has lost its text.
     """
     files = batch.selectExpr("xxhash64(path) AS path_hash", "path", "length", *aliased(DOCUMENT_COLUMNS))
-    blocks = materialize(_measured_blocks(files, block_bytes), "dump-blocks")
-    cuts = materialize(_cuts(blocks).join(files, "path_hash"), "dump-cuts")
-    return _join_at_cuts(blocks.join(cuts, _BLOCK_KEY))
+    blocks = materialize(_measured_blocks(files, block_bytes), "dump-blocks", TEXT_COMPRESSION)
+    strategy = "broadcast" if blocks.count() <= _BROADCAST_BLOCKS else "shuffle_hash"
+    cuts = materialize(_cuts(blocks, strategy).join(files, "path_hash"), "dump-cuts")
+    return _join_at_cuts(blocks.join(cuts.hint(strategy), _BLOCK_KEY))
 
 
 def nesting_changes(text: bytes, in_string: bool) -> tuple[np.ndarray, np.ndarray, bool]:
@@ -115,7 +120,7 @@ def _cut_at_commas(stretches: Iterable[bytes], size: int) -> Iterator[bytes]:
     yield rest
 
 
-def _cuts(blocks: DataFrame) -> DataFrame:
+def _cuts(blocks: DataFrame, join_strategy: str) -> DataFrame:
     """Per block: the offset of its ``cut``, if any, the ``piece`` that it starts in, and totals of its file."""
 
     @F.arrow_udf("BIGINT")
@@ -133,7 +138,8 @@ def _cuts(blocks: DataFrame) -> DataFrame:
     )
     nesting = f"coalesce(sum(IF(in_string, if_inside, if_outside)) {_EARLIER}, 0)"
     below_records = f"{nesting} - IF(is_object, {_BRACE + 1}, 1) AS depth"
-    located = blocks.join(quoted.selectExpr(*_BLOCK_KEY, "in_string", "is_object", below_records), _BLOCK_KEY)
+    states = quoted.selectExpr(*_BLOCK_KEY, "in_string", "is_object", below_records)
+    located = blocks.join(states.hint(join_strategy), _BLOCK_KEY)
     cuts = located.withColumn("cut", first_cut("text", "in_string", "depth")).selectExpr(
         *_BLOCK_KEY,
         "is_object",

@@ -92,3 +92,9 @@ def test_a_news_dump_keeps_the_links_that_are_written_last(spark, tmp_path, scor
     facts = news_facts(star).select("category_name", "url", "score")
     assert rows(facts) == [("blogs", "last", 0.7), ("reports", "last", 0.7)]
     assert rows(star.quarantine.read().select("reason")) == [("missing",)]
+
+
+def test_the_text_of_a_dump_is_shuffled_only_into_its_pieces(spark, tmp_path, no_broadcast):
+    (tmp_path / "list.json").write_text(json.dumps(ELEMENTS))
+    plan = read_pieces(spark, tmp_path, "neo", block_bytes=300)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
