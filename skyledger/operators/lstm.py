@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import sys
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -48,7 +49,8 @@ class Network:
         """The next value after each row of ``windows``. Both may have a leading axis, to run many models at once."""
         tape = _Tape(self, (math.prod(weights.shape[:-1]), windows.shape[-2]), weights.dtype)
         matrices = self._matrices(np.atleast_2d(weights))
-        return tape.forward(matrices, windows.reshape(*tape.shape, self.inputs))[0].reshape(windows.shape[:-1])
+        inputs = tape.inputs(windows.reshape(*tape.shape, self.inputs))
+        return tape.forward(matrices, *inputs).reshape(windows.shape[:-1])
 
     def extend(self, weights: np.ndarray, starts: np.ndarray, steps: int) -> np.ndarray:
         """For each row of ``weights``, the ``steps`` values after its row of ``starts``, each fed back as an input."""
@@ -62,8 +64,9 @@ class Network:
 
         Both may have a leading axis, to run many models at once. Shorter series are then padded with NaN at the end.
         """
-        squared_error, gradient = self._measure(np.atleast_2d(weights), self._chunks(values, weights.dtype))
-        return squared_error.reshape(weights.shape[:-1]), gradient.reshape(weights.shape)
+        gradient = np.zeros_like(weights)
+        matrices, gradients = (self._matrices(np.atleast_2d(flat)) for flat in (weights, gradient))
+        return _measure(self._chunks(values, weights.dtype), matrices, gradients).reshape(weights.shape[:-1]), gradient
 
     def train(
         self, weights: np.ndarray, series: list[np.ndarray], rates: list[float]
@@ -77,10 +80,12 @@ class Network:
             row[: len(own)] = own
         windows = np.array([len(own) - self.inputs - 1 for own in series], weights.dtype)
         chunks, state, errors = self._chunks(values, weights.dtype), initial_state(weights), []
+        gradient = np.empty_like(weights)
+        matrices, gradients = self._matrices(state[0]), self._matrices(gradient)
         for epoch, rate in enumerate([*rates, 0.0], start=1):
-            error, gradient = self._measure(state[0], chunks)
-            state = adam_step(state, gradient / windows[:, None], epoch, rate)
-            errors.append(error)
+            gradient.fill(0)
+            errors.append(_measure(chunks, matrices, gradients))
+            state[:] = adam_step(state, gradient / windows[:, None], epoch, rate)
         return state[0], (np.stack(errors) / windows).T
 
     def _shapes(self) -> list[tuple[int, int]]:
@@ -95,25 +100,38 @@ class Network:
             start += rows * columns
         return views
 
-    def _chunks(self, values: np.ndarray, dtype: np.dtype) -> list[tuple[np.ndarray, np.ndarray, _Tape]]:
-        """The windows of ``values`` in chunks, which of them are no padding, and a tape that equal sizes share."""
+    def _chunks(self, values: np.ndarray, dtype: np.dtype) -> list[_Chunk]:
+        """The windows of ``values`` in chunks, of which those of equal size share a tape."""
         values = np.atleast_2d(values)
-        counts = ~np.isnan(values[:, self.inputs + 1 :])
+        counts = (~np.isnan(values[:, self.inputs + 1 :])).astype(dtype)
         windows = sliding_window_view(np.nan_to_num(values[:, :-1]).astype(dtype), self.inputs + 1, axis=-1)
         cuts = range(WINDOWS_AT_ONCE, windows.shape[1], WINDOWS_AT_ONCE)
         chunks = list(zip(np.split(windows, cuts, axis=1), np.split(counts, cuts, axis=1)))
         tapes = {shape: _Tape(self, shape, dtype) for shape in {counted.shape for _, counted in chunks}}
-        return [(chunk, counted, tapes[counted.shape]) for chunk, counted in chunks]
+        return [
+            _Chunk(tapes[counted.shape], *tapes[counted.shape].inputs(chunk[..., :-1]), chunk[..., -1].copy(), counted)
+            for chunk, counted in chunks
+        ]
+
+
+class _Chunk(NamedTuple):
+    """What stays the same for some windows in all epochs. ``counted`` is 0 where a window is padding."""
+
+    tape: _Tape
+    signals: np.ndarray
+    top: np.ndarray
+    targets: np.ndarray
+    counted: np.ndarray
 
-    def _measure(self, weights: np.ndarray, chunks: list) -> tuple[np.ndarray, np.ndarray]:
-        gradient, squared_error = np.zeros_like(weights), np.zeros(len(weights))
-        matrices, gradients = self._matrices(weights), self._matrices(gradient)
-        for windows, counted, tape in chunks:
-            predicted, top = tape.forward(matrices, windows[..., :-1])
-            error = (predicted - windows[..., -1]) * counted
-            squared_error += (error * error).sum(axis=-1)
-            tape.backward(matrices, gradients, 2 * error[:, None, :], top)
-        return squared_error, gradient
+
+def _measure(chunks: list[_Chunk], matrices: list[np.ndarray], gradients: list[np.ndarray]) -> np.ndarray:
+    """Each model's summed squared error, whose derivatives are added to ``gradients``."""
+    squared_error = np.zeros(len(matrices[0]))
+    for tape, signals, top, targets, counted in chunks:
+        error = (tape.forward(matrices, signals, top) - targets) * counted
+        squared_error += (error * error).sum(axis=-1)
+        tape.backward(matrices, gradients, 2 * error[:, None, :], top)
+    return squared_error
 
 
 class _Tape:
@@ -124,19 +142,22 @@ class _Tape:
 
     def __init__(self, network: Network, shape: tuple[int, int], dtype: np.dtype) -> None:
         widths = [1] + [network.units] * (network.layers - 1)
-        self.shape, self.units = shape, network.units
+        self.shape, self.units, self.dtype = shape, network.units, dtype
         self.layers = [_Layer(network.inputs, network.units, width, shape, dtype) for width in widths]
 
-    def forward(self, matrices: list[np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The predictions, and the input of the head."""
+    def inputs(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The input of the first layer, and that of the head with room for the last state."""
+        top = np.ones((len(windows), self.units + 2, windows.shape[1]), np.result_type(self.dtype, windows))
+        top[:, -2] = windows[..., -1]
         # Scaled values lie in [0, 1]; centring and stretching them lets the gates learn in far fewer epochs.
-        signals = 4 * windows.transpose(2, 0, 1)[:, None] - 2
+        return np.ascontiguousarray(4 * windows.transpose(2, 0, 1)[:, None] - 2), top
+
+    def forward(self, matrices: list[np.ndarray], signals: np.ndarray, top: np.ndarray) -> np.ndarray:
+        """The predictions from what :meth:`inputs` gave."""
         for layer, matrix in zip(self.layers, matrices):
             signals = layer.forward(matrix, signals)
-        last = windows[:, None, :, -1]
-        top = np.empty((len(last), self.units + 2, last.shape[-1]), np.result_type(signals, last))
-        top[:, :-2], top[:, -2:-1], top[:, -1] = _by_model(signals[-1]), last, 1
-        return (matrices[-1] @ top)[:, 0], top
+        top[:, :-2] = _by_model(signals[-1])
+        return (matrices[-1] @ top)[:, 0]
 
     def backward(
         self, matrices: list[np.ndarray], gradients: list[np.ndarray], d_output: np.ndarray, top: np.ndarray
@@ -157,30 +178,35 @@ class _Layer:
         self.stacked = _aligned_zeros((steps + 1, units + width + 1, *shape), dtype)
         self.stacked[:, -1] = 1
         self.d_signals = np.empty((steps, width, *shape), dtype)
-        # The derivatives of the four sums, of the state and of the cell, and room for three intermediate results.
-        self.work = _aligned_zeros((9, units * math.prod(shape)), dtype)
-        self.d_sums = _by_model(self.work[:4].reshape(-1, *shape))
+        # The four sums or their derivatives, those of the state and of the cell, and five intermediate results.
+        self.work = _aligned_zeros((11, units * math.prod(shape)), dtype)
+        self.rows = tuple(self.work)
+        self.sums = _by_model(self.work[:4].reshape(-1, *shape))
         self.d_state = _by_model(self.work[4].reshape(-1, *shape))
-        # Per step: the three gates, the candidate, the earlier cell, and the squashed new cell.
+        self.d_matrix = np.empty((steps + 1, shape[0], 4 * units, units + width + 1), dtype)
+        # Per step: the three gates, the candidate, the squashed new cell, and the earlier cell.
         kept = _aligned_zeros((steps + 1, 6, units * math.prod(shape)), dtype)
         self.steps = [
-            (_by_model(stacked), _by_model(own[:4].reshape(-1, *shape)), own[:4], own[:3], *own, cell, state.ravel())
-            for stacked, own, cell, state in zip(self.stacked, kept, kept[1:, 4], self.stacked[1:, :units])
+            (_by_model(stacked), own[:5], own[:4], own[:3], *own, cell, state.ravel())
+            for stacked, own, cell, state in zip(self.stacked, kept, kept[1:, 5], self.stacked[1:, :units])
         ]
 
     def forward(self, matrix: np.ndarray, signals: np.ndarray) -> np.ndarray:
         """The state after each step of ``signals``."""
         self.stacked[:-1, self.units : -1] = signals
         # A sigmoid is the shifted tanh of half the sum, so one call serves the gates and the candidate.
-        halved, half, spare = matrix.copy(), self.half, self.work[6]
+        halved, half, sums, spare = matrix.copy(), self.half, self.work[:4], self.rows[0]
         halved[:, : 3 * self.units] *= half
-        for stacked, sums, active, gates, admit, keep, show, candidate, earlier, squashed, cell, state in self.steps:
-            np.matmul(halved, stacked, sums)
-            np.tanh(active, active)
+        for step, arrays in enumerate(self.steps):
+            stacked, _, active, gates, admit, keep, show, candidate, squashed, earlier, cell, state = arrays
+            # A product is fastest into memory that is in the cache, so all steps share the room for their sums.
+            np.matmul(halved, stacked, self.sums)
+            np.tanh(sums, active)
             gates *= half
             gates += half
             np.multiply(admit, candidate, cell)
-            cell += np.multiply(keep, earlier, spare)
+            if step:
+                cell += np.multiply(keep, earlier, spare)
             np.multiply(show, np.tanh(cell, squashed), state)
         return self.stacked[1:, : self.units]
 
@@ -188,29 +214,32 @@ class _Layer:
         self, matrix: np.ndarray, gradient: np.ndarray, from_above: np.ndarray, passes_down: bool
     ) -> np.ndarray:
         """Add to ``gradient``, given the derivatives of the last states. Returns the inputs' if it ``passes_down``."""
-        d_admit, d_keep, d_show, d_candidate, d_state, d_cell, spare, slope, _ = self.work
-        d_gates, slopes, one, waiting = self.work[:3], self.work[6:], self.one, list(from_above)
+        d_admit, d_keep, d_show, d_candidate, d_state, d_cell, *_, squashed_slope = self.rows
+        d_sums, slopes, gate_slopes, tanh_slopes = self.work[:4], self.work[6:], self.work[6:9], self.work[9:]
         to_state, to_signal = matrix[..., : self.units].mT, matrix[..., self.units : -1].mT
-        self.work[4:6] = 0
-        for step in reversed(range(len(self.steps))):
-            stacked, _, _, gates, admit, keep, show, candidate, earlier, squashed, _, _ = self.steps[step]
+        self.work[4:6], self.d_matrix[0], waiting = 0, gradient, list(from_above)
+        for step, d_matrix in zip(reversed(range(len(self.steps))), self.d_matrix[1:]):
+            stacked, outputs, _, gates, admit, keep, show, candidate, squashed, earlier, _, _ = self.steps[step]
             if waiting:
                 d_state += waiting.pop().ravel()
-            np.multiply(d_state, show, spare)
-            spare *= np.subtract(one, np.square(squashed, slope), slope)
-            d_cell += spare
+            np.square(outputs, slopes)
+            np.subtract(self.one, tanh_slopes, tanh_slopes)
+            np.subtract(gates, gate_slopes, gate_slopes)
             np.multiply(d_state, squashed, d_show)
+            d_state *= show
+            d_state *= squashed_slope
+            d_cell += d_state
             np.multiply(d_cell, earlier, d_keep)
             np.multiply(d_cell, candidate, d_admit)
             np.multiply(d_cell, admit, d_candidate)
-            d_candidate *= np.subtract(one, np.square(candidate, slope), slope)
-            d_cell *= keep
-            d_gates *= np.subtract(gates, np.square(gates, slopes), slopes)
-            gradient += self.d_sums @ stacked.mT
+            d_sums *= slopes[:4]
+            np.matmul(self.sums, stacked.mT, d_matrix)
             if step:
-                np.matmul(to_state, self.d_sums, self.d_state)
+                d_cell *= keep
+                np.matmul(to_state, self.sums, self.d_state)
             if passes_down:
-                np.matmul(to_signal, self.d_sums, _by_model(self.d_signals[step]))
+                np.matmul(to_signal, self.sums, _by_model(self.d_signals[step]))
+        gradient[:] = self.d_matrix.sum(axis=0)
         return self.d_signals
 
 
@@ -232,7 +261,7 @@ def adam_step(state: np.ndarray, gradient: np.ndarray, epoch: int, learning_rate
     mean = 0.9 * mean + 0.1 * gradient
     square = 0.999 * square + 0.001 * gradient * gradient
     step = mean / (1 - 0.9**epoch) / (np.sqrt(square / (1 - 0.999**epoch)) + 1e-8)
-    return np.stack([weights - learning_rate * step, mean, square])
+    return np.array([weights - learning_rate * step, mean, square])
 
 
 def initial_state(weights: np.ndarray) -> np.ndarray:

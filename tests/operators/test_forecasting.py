@@ -147,6 +147,19 @@ def test_an_epoch_takes_no_fresh_memory_for_its_activations(monkeypatch):
     assert len(taken) == 4 and max(taken) < states_bytes
 
 
+def test_what_all_epochs_share_is_prepared_once(monkeypatch):
+    network, matrices, calls = SETTINGS.network, Network._matrices, []
+    monkeypatch.setattr(Network, "_matrices", lambda *arguments: calls.append(1) or matrices(*arguments))
+    start = network.initial_weights(1)[None]
+    weights, _ = network.train(start, [WAVE], SETTINGS.rates[:5])
+    assert len(calls) == 2
+    state = lstm.initial_state(start)
+    for epoch, rate in enumerate(SETTINGS.rates[:5], start=1):
+        _, gradient = network.error_and_gradient(state[0], WAVE[None])
+        state = lstm.adam_step(state, gradient / (len(WAVE) - SETTINGS.window), epoch, rate)
+    assert np.array_equal(weights, state[0])
+
+
 def test_the_default_model_beats_the_best_straight_line_on_the_sample_series(spark, sample_dir, tmp_path):
     series = long_series(read_table(spark, sample_dir, "weather_snapshots"))
     fitted = forecasting.fit_models(series, SERIES_KEY, SETTINGS, str(tmp_path)).where("baseline_loss > 0")
