@@ -31,7 +31,9 @@ def collect_asteroids(
     """
 
     def fetch(table: DataFrame, first: int, last: int | str) -> DataFrame:
-        pages = table.selectExpr(*runs.columns, f"explode(sequence({first}, CAST({last} AS INT))) AS page_no")
+        # Runs are few bytes, so Spark would otherwise leave all their pages to one task.
+        dealt = table.repartition(service.connections)
+        pages = dealt.selectExpr(*runs.columns, f"explode(sequence({first}, CAST({last} AS INT))) AS page_no")
         return service.fetch(pages.withColumn("url", _fill(url)), dict)
 
     if not backfill:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.arrival import last_per_key
 from skyledger.operators.frames import aliased, empty_frame, shuffle_width, to_ddl
 from skyledger.sources.folders import committed_versions, new_version, qualified
+from skyledger.sources.json_folders import write_json_folders
 from skyledger.sources.listing import FILE_COLUMNS, reader_paths
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -51,8 +52,8 @@ class SnapshotKind:
         counted = grouped.observe(observation, *map(F.expr, aliased(sums)))
         # The random label keeps the publications of collectors apart that start at the same time.
         with new_version(lines.sparkSession, f"{landing}/{self.sub_folder}", secrets.token_hex(4)) as publication:
-            writer = counted.selectExpr(*self.line_columns, *self.name_columns).write.partitionBy(*self.name_columns)
-            writer.json(f"{publication}/snapshots", timestampFormat=_TIME_FORMAT)
+            written = counted.selectExpr(*self.line_columns, *self.name_columns)
+            write_json_folders(written, f"{publication}/snapshots", [*self.name_columns], timestampFormat=_TIME_FORMAT)
             self._manifest(lines.sparkSession, publication).write.parquet(f"{publication}/manifest")
         return observation.get
 

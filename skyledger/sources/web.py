@@ -39,6 +39,8 @@ _ATTEMPT_COLUMNS = """
 """
 _RESPONSES_PER_BATCH = 256
 _TIMEOUT_SECONDS = 60
+# A shorter sleep would last many times as long as asked, so such a wait is spent watching the clock.
+_SHORTEST_SLEEP_SECONDS = 1e-4
 
 
 def http_get(url: str, request: Mapping[str, Any]) -> tuple[int, str | None]:
@@ -73,15 +75,20 @@ class WebService:
         done with them causes another request.
         """
         schema = StructType([*requests.schema, *StructType.fromDDL(_ATTEMPT_COLUMNS)])
-        arrow_schema = to_arrow_schema(schema)
+        arrow_schema, new_columns = to_arrow_schema(schema), ["url", *schema.names[len(requests.columns) :]]
         pause = 3600 * self.connections / self.requests_per_hour if self.requests_per_hour else 0.0
         connection = Connection(self.transport, top_level, pause, self.max_attempts, self.retry_seconds)
 
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (request for batch in batches for request in batch.to_pylist())
-            responses = (response for request in rows for response in connection.crawl(request, follow_next))
-            while chunk := list(islice(responses, _RESPONSES_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+            for batch in batches:
+                rows = enumerate(_as_rows(batch))
+                attempts = ((row, made) for row, request in rows for made in connection.crawl(request, follow_next))
+                while chunk := list(islice(attempts, _RESPONSES_PER_BATCH)):
+                    asked, responses = zip(*chunk)
+                    # The columns of the requests are copied within Arrow, and only what is new is converted.
+                    kept = dict(zip(batch.schema.names, batch.take(pa.array(asked, pa.int64())).columns))
+                    new = {name: [response[name] for response in responses] for name in new_columns}
+                    yield pa.RecordBatch.from_pydict(kept | new, arrow_schema)
 
         queues = requests.repartition(self.connections).sortWithinPartitions(*requests.columns)
         responses = queues.mapInArrow(fetch_partition, schema)
@@ -130,8 +137,11 @@ class Connection:
 
     def _get(self, url: str, request: Mapping[str, Any], backoff_seconds: float) -> tuple[int, str | None]:
         wait = max(backoff_seconds, self._ready_at - time.monotonic())
-        if wait > 0:
+        if backoff_seconds or wait > _SHORTEST_SLEEP_SECONDS:
             time.sleep(wait)
+        else:
+            while time.monotonic() < self._ready_at:
+                pass
         self._ready_at = time.monotonic() + self.pause_seconds
         try:
             return self.transport(url, request)
@@ -146,6 +156,20 @@ class Connection:
         return document if isinstance(document, self.top_level) else None
 
 
+def _as_rows(batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:
+    names = batch.schema.names
+    return (dict(zip(names, row)) for row in zip(*map(_as_values, batch.columns)))
+
+
+def _as_values(column: pa.Array) -> list:
+    """Times are slow to convert and many requests share one, so each distinct time is converted once."""
+    if not pa.types.is_timestamp(column.type):
+        return column.to_pylist()
+    coded = column.dictionary_encode(null_encoding="encode")
+    times = coded.dictionary.to_pylist()
+    return [times[place] for place in coded.indices.to_numpy()]
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 

@@ -4,6 +4,7 @@ import io
 import json
 import urllib.error
 import urllib.request
+from itertools import pairwise
 
 import pytest
 
@@ -78,6 +79,37 @@ def test_links_are_followed_at_the_allowed_pace_until_they_loop(crawl):
     assert sent == [0, 30, 60]
 
 
+def test_a_high_quota_is_kept_but_not_slowed_by_coarse_sleeps(monkeypatch):
+    class CoarseTime(FakeTime):
+        def monotonic(self):
+            self.now += 1e-6
+            return self.now
+
+        def sleep(self, seconds):
+            self.now += max(seconds, 1e-3)
+
+    clock, sent = CoarseTime(), []
+    monkeypatch.setattr(web, "time", clock)
+    connection = Connection(lambda url, request: sent.append(clock.now) or (404, None), dict, 2e-5, 5, 5)
+    for number in range(50):
+        list(connection.crawl({"url": f"{HOST}/{number}"}, follow_next=False))
+    assert len(sent) == 50 and all(2e-5 <= later - earlier < 4e-5 for earlier, later in pairwise(sent))
+
+
+def test_every_attempt_keeps_the_columns_of_its_request(spark):
+    def transport(url, request):
+        return 200, json.dumps([request["at"].timestamp()]) if request["at"] else "no time"
+
+    at = "timestamp_seconds(nullif(id % 3, 0)) AS at"
+    requests = spark.range(600).selectExpr("id", at, f"concat('{HOST}/', id) AS url", "array(id) AS tags")
+    responses = WebService(transport, connections=1, max_attempts=2, retry_seconds=0).fetch(requests, list)
+    assert rows(responses.selectExpr("id", "attempt", "tags[0]", "unix_seconds(at)", "body")) == [
+        (n, attempt, n, n % 3 or None, f"[{n % 3}.0]" if n % 3 else "no time")
+        for n in range(600)
+        for attempt in range(1 if n % 3 else 2)
+    ]
+
+
 @pytest.mark.parametrize("link", ["", 7, "file:///etc/hostname", "https://elsewhere.example/1", "https://["])
 def test_links_that_leave_the_service_are_not_followed(crawl, link):
     assert [row["link_refused"] for row in crawl([page(link)])[0]] == [link != ""]
