@@ -7,7 +7,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import lru_cache
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
@@ -192,6 +192,7 @@ def _rounds(
     trainer: MultilayerPerceptronClassifier, fitted: DataFrame, validation: DataFrame, count: int
 ) -> Iterator[_Round]:
     """The faster way to run a round over ``count`` rows. Both read every row and, but for rounding, step alike."""
+    layers = trainer.getLayers()
 
     def in_mllib(weights: np.ndarray, passes: int) -> tuple[np.ndarray, list[float], float]:
         network = trainer.setInitialWeights(Vectors.dense(weights)).setMaxIter(passes).fit(fitted)
@@ -199,10 +200,13 @@ def _rounds(
         (loss,) = network.transform(validation).select(cross_entropy).first()
         return network.weights.toArray(), network.summary().objectiveHistory, loss
 
+    # A round begins at the weights that the one before measured last, which need no second pass.
+    @lru_cache(maxsize=1)
+    def measure(weights: bytes) -> tuple[float, np.ndarray]:
+        return perceptron.loss_and_gradient(fitted_blocks, layers, np.frombuffer(weights))
+
     def in_python(weights: np.ndarray, passes: int) -> tuple[np.ndarray, list[float], float]:
-        layers = trainer.getLayers()
-        measure = partial(perceptron.loss_and_gradient, fitted_blocks, layers)
-        weights, losses = lbfgs.minimize(measure, weights, passes, trainer.getTol())
+        weights, losses = lbfgs.minimize(lambda tried: measure(tried.tobytes()), weights, passes, trainer.getTol())
         return weights, losses, perceptron.mean_cross_entropy(validation_blocks, layers, weights, _PROBABILITY_FLOOR)
 
     if count < _MIN_ROWS_PER_PYTHON_TASK:

@@ -1,20 +1,24 @@
 """Passes of MLlib's perceptron over a large table, as matrix products inside Spark tasks.
 
 Weights are laid out, and the loss is averaged, as in MLlib, which needs several times as long for a row. A pass is one
-job, and only the sums of each task leave it.
+job, and only the sums of each task leave it. A row of the table is a column of the matrices, and each layer's input
+ends in a row of ones, so that the products add the biases too.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from itertools import batched, pairwise
 
 import numpy as np
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
+from skyledger.session import allow_checkpoints
+
 # The task code of this module travels with the tasks, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,17 +30,22 @@ _BLOCK_ROWS = 4 * STACK_ROWS
 
 @contextmanager
 def cached_blocks(examples: DataFrame, tasks: int) -> Iterator[RDD]:
-    """Keep rows of an input array and a label as matrices, for ``tasks`` tasks at most. Lost ones are recomputed.
+    """Keep rows of an input array and a label as matrices, dealt evenly to ``tasks``. Lost ones are read again.
 
-    They are an RDD because planning a query for each of a thousand passes would take longer than the passes.
+    They are an RDD because planning a query for each of a thousand passes would take longer than the passes, and a
+    checkpoint because every task would otherwise be sent the plan that made them.
     """
 
-    def pack(rows: Iterable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for block in batched(rows, _BLOCK_ROWS):
+    def pack(partition: int, rows: Iterable) -> Iterator[tuple]:
+        for number, block in enumerate(batched(rows, _BLOCK_ROWS)):
             inputs, labels = zip(*block)
-            yield np.array(inputs, np.float64), np.array(labels, np.int8)
+            signals = np.array([*zip(*inputs), np.ones(len(block))], np.float64)
+            yield (partition, number), (signals, 2 * np.array(labels, np.int8) - 1)
 
-    blocks = examples.rdd.mapPartitions(pack).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    allow_checkpoints(examples.sparkSession)
+    dealt = examples.rdd.mapPartitionsWithIndex(pack).repartitionAndSortWithinPartitions(tasks, sum)
+    blocks = dealt.values().persist(StorageLevel.MEMORY_AND_DISK)
+    blocks.checkpoint()
     try:
         yield blocks
     finally:
@@ -48,22 +57,20 @@ def loss_and_gradient(blocks: RDD, layers: Sequence[int], weights: np.ndarray) -
 
     def add_up(own: Iterable) -> Iterator[np.ndarray]:
         stacks, loss, gradient = 0, 0.0, np.zeros_like(weights)
-        matrices, gradients, deltas = _matrices(weights, layers), _matrices(gradient, layers), _room(layers)
-        for signals, labelled in _forward(own, layers, matrices):
-            stack = np.arange(len(signals[0])) // STACK_ROWS
+        matrices, gradients, room = _matrices(weights, layers), _matrices(gradient, layers), _room(layers)
+        for signals, signs, losses in _forward(own, layers, matrices):
+            stack = np.arange(len(signs)) // STACK_ROWS
             shares = 1 / np.bincount(stack)[stack]
             stacks += stack[-1] + 1
-            loss -= signals[-1][labelled] @ shares
-            delta = np.exp(signals[-1])
-            delta[labelled] -= 1
-            delta *= shares[:, None]
-            for depth, signal in reversed(list(enumerate(signals[:-1]))):
-                gradients[depth][:-1] += signal.T @ delta
-                gradients[depth][-1] += np.ones(len(delta)) @ delta
+            loss += losses @ shares
+            delta = np.expm1(-losses) * shares * signs
+            delta = np.array([-delta, delta])
+            for depth, signal in reversed(list(enumerate(signals))):
+                gradients[depth] += signal @ delta.T
                 if depth:
-                    delta = np.matmul(delta, matrices[depth][:-1].T, deltas[depth - 1][: len(delta)])
-                    delta *= signal
-                    delta *= np.subtract(1, signal, signal)
+                    delta = np.matmul(matrices[depth][:-1], delta, room(len(signs))[depth - 1][:-1])
+                    delta *= signal[:-1]
+                    delta *= np.subtract(1, signal[:-1], signal[:-1])
         yield np.append([stacks, loss], gradient)
 
     sums = blocks.mapPartitions(add_up).reduce(np.add)
@@ -74,29 +81,25 @@ def mean_cross_entropy(blocks: RDD, layers: Sequence[int], weights: np.ndarray,
     """The mean of minus the logarithm of ``floor`` plus the probability that a row's label gets."""
 
     def add_up(own: Iterable) -> Iterator[np.ndarray]:
-        for signals, labelled in _forward(own, layers, _matrices(weights, layers)):
-            yield np.array([len(signals[0]), -np.log(np.exp(signals[-1][labelled]) + floor).sum()])
+        for _, _, losses in _forward(own, layers, _matrices(weights, layers)):
+            yield np.array([len(losses), -np.log(np.exp(-losses) + floor).sum()])
 
     rows, loss = blocks.mapPartitions(add_up).reduce(np.add)
     return float(loss / rows)
 
 
-def _forward(blocks: Iterable, layers: Sequence[int], matrices: list[np.ndarray]) -> Iterator[tuple[list, tuple]]:
-    """Per block: the input of each layer and then the log probabilities, and where the labels' are among these."""
-    outputs = _room(layers)
-    for inputs, labels in blocks:
-        signals = [inputs]
-        for matrix, output in zip(matrices, outputs):
-            sums = np.matmul(signals[-1], matrix[:-1], output[: len(inputs)])
-            sums += matrix[-1]
-            if output is outputs[-1]:
-                sums -= np.logaddexp(*sums.T)[:, None]
-            else:
-                with np.errstate(over="ignore"):
-                    np.exp(np.negative(sums, sums), sums)
-                np.divide(1, np.add(sums, 1, sums), sums)
-            signals.append(sums)
-        yield signals, (np.arange(len(labels)), labels)
+def _forward(blocks: Iterable, layers: Sequence[int], matrices: list[np.ndarray]) -> Iterator[tuple]:
+    """Per block: the input of each layer, the labels as -1 or 1, and the cross-entropy of each row."""
+    # The factor turns the sigmoid's power of e into one of two, which is cheaper.
+    hidden, room = [matrix.T / -np.log(2) for matrix in matrices[:-1]], _room(layers)
+    against_one = matrices[-1][:, 0] - matrices[-1][:, 1]
+    for inputs, signs in blocks:
+        signals = [inputs, *room(len(signs))]
+        with np.errstate(over="ignore"):
+            for matrix, (signal, output) in zip(hidden, pairwise(signals)):
+                sums = np.matmul(matrix, signal, output[:-1])
+                np.reciprocal(np.add(np.exp2(sums, sums), 1, sums), sums)
+        yield signals, signs, np.logaddexp(0, against_one @ signals[-1] * signs)
 
 
 def _matrices(flat: np.ndarray, layers: Sequence[int]) -> list[np.ndarray]:
@@ -105,5 +108,6 @@ def _matrices(flat: np.ndarray, layers: Sequence[int]) -> list[np.ndarray]:
     return [part.reshape(-1, outputs) for part, outputs in zip(np.split(flat, stops), layers[1:])]
 
 
-def _room(layers: Sequence[int]) -> list[np.ndarray]:
-    return [np.empty((_BLOCK_ROWS, outputs)) for outputs in layers[1:]]
+def _room(layers: Sequence[int]) -> Callable[[int], list[np.ndarray]]:
+    """From a number of rows to one matrix of ones per hidden layer, which blocks of that size use again."""
+    return cache(lambda rows: [np.ones((units + 1, rows)) for units in layers[1:-1]])

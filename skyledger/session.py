@@ -67,12 +67,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Cut the lineage of the state of a loop. Unlike a table, it is cleared away by Spark when the loop moves on."""
-    context = frame.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(_scratch_root(frame.sparkSession))
+    allow_checkpoints(frame.sparkSession)
     return frame.checkpoint()
 
 
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Let checkpoints go to the scratch folder, unless the session has a folder for them."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_scratch_root(spark))
+
+
 def materialize(frame: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``frame`` to the scratch folder and read it back: computed once, and safe from executor loss."""
     spark = frame.sparkSession

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
-from skyledger.operators import classifier
+from skyledger.operators import classifier, perceptron
 from skyledger.operators.classifier import Classifier, NetworkSettings
 
 
@@ -33,3 +33,24 @@ def test_a_large_table_gets_the_network_of_mllib_without_its_passes(spark, monke
     monkeypatch.setattr(classifier, "_MIN_ROWS_PER_PYTHON_TASK", 10**9)
     assert found == pytest.approx(weights(), abs=1e-6)
     assert sum(passes) == settings.max_passes
+
+
+def test_passes_read_even_shares_of_the_rows_without_their_plan(spark):
+    examples = spark.range(0, 4 * 3072, numPartitions=4).selectExpr("array(1D * id)", "id % 2")
+    with perceptron.cached_blocks(examples, 3) as blocks:
+        assert blocks.mapPartitions(lambda own: [sum(len(labels) for _, labels in own)]).collect() == [4096] * 3
+        assert blocks.isCheckpointed()
+
+
+def test_no_weights_get_two_passes(spark, monkeypatch):
+    measure, measured = perceptron.loss_and_gradient, []
+
+    def recorded(blocks, layers, weights):
+        measured.append(weights.tobytes())
+        return measure(blocks, layers, weights)
+
+    monkeypatch.setattr(perceptron, "loss_and_gradient", recorded)
+    monkeypatch.setattr(classifier, "_MIN_ROWS_PER_PYTHON_TASK", 500)
+    rows = spark.range(600).selectExpr("id", "sin(id) AS x", "CAST(sin(id) > cos(id * id) AS INT) AS flag")
+    Classifier.fit(rows, "id", ["x"], "flag", NetworkSettings(max_passes=6, passes_per_round=2))
+    assert len(measured) == len(set(measured)) > 6
