@@ -30,6 +30,9 @@ _REPORT_EVERY = 100
 _MIN_ROWS_PER_TASK = 8000
 # A task in Python starts more slowly than one in MLlib, and makes up for that from about this many rows on.
 _MIN_ROWS_PER_PYTHON_TASK = 20_000
+# Single precision halves the arithmetic. From about this many rows on, that is most of a pass, and the rounding of
+# single rows averages out to far less than a pass gains.
+_MIN_ROWS_FOR_SINGLE_PRECISION = 100_000
 _PROBABILITY_FLOOR = 1e-15
 
 # From weights and a number of passes to the new weights, the training losses on the way, and the validation loss.
@@ -214,9 +217,10 @@ def _rounds(
         return
     tasks = min(count // _MIN_ROWS_PER_PYTHON_TASK, fitted.sparkSession.sparkContext.defaultParallelism)
     columns = vector_to_array("network_input"), "label"
+    dtype = np.float32 if count >= _MIN_ROWS_FOR_SINGLE_PRECISION else np.float64
     with (
-        perceptron.cached_blocks(fitted.select(*columns), tasks) as fitted_blocks,
-        perceptron.cached_blocks(validation.select(*columns), tasks) as validation_blocks,
+        perceptron.cached_blocks(fitted.select(*columns), tasks, dtype) as fitted_blocks,
+        perceptron.cached_blocks(validation.select(*columns), tasks, dtype) as validation_blocks,
     ):
         yield in_python
 

@@ -2,11 +2,13 @@
 
 Weights are laid out, and the loss is averaged, as in MLlib, which needs several times as long for a row. A pass is one
 job, and only the sums of each task leave it. A row of the table is a column of the matrices, and each layer's input
-ends in a row of ones, so that the products add the biases too.
+ends in a row of ones, so that the products add the biases too. A block is worked on in the precision of its inputs;
+weights, losses and the sums over blocks are always doubles.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -29,7 +31,7 @@ _BLOCK_ROWS = 4 * STACK_ROWS
 
 
 @contextmanager
-def cached_blocks(examples: DataFrame, tasks: int) -> Iterator[RDD]:
+def cached_blocks(examples: DataFrame, tasks: int, dtype: type = np.float64) -> Iterator[RDD]:
     """Keep rows of an input array and a label as matrices, dealt evenly to ``tasks``. Lost ones are read again.
 
     They are an RDD because planning a query for each of a thousand passes would take longer than the passes, and a
@@ -39,7 +41,7 @@ def cached_blocks(examples: DataFrame, tasks: int) -> Iterator[RDD]:
     def pack(partition: int, rows: Iterable) -> Iterator[tuple]:
         for number, block in enumerate(batched(rows, _BLOCK_ROWS)):
             inputs, labels = zip(*block)
-            signals = np.array([*zip(*inputs), np.ones(len(block))], np.float64)
+            signals = np.array([*zip(*inputs), np.ones(len(block))], dtype)
             yield (partition, number), (signals, 2 * np.array(labels, np.int8) - 1)
 
     allow_checkpoints(examples.sparkSession)
@@ -57,18 +59,18 @@ def loss_and_gradient(blocks: RDD, layers: Sequence[int], weights: np.ndarray) -
 
     def add_up(own: Iterable) -> Iterator[np.ndarray]:
         stacks, loss, gradient = 0, 0.0, np.zeros_like(weights)
-        matrices, gradients, room = _matrices(weights, layers), _matrices(gradient, layers), _room(layers)
-        for signals, signs, losses in _forward(own, layers, matrices):
+        gradients, room = _matrices(gradient, layers), _room(layers)
+        for matrices, signals, signs, losses in _forward(own, layers, weights):
             stack = np.arange(len(signs)) // STACK_ROWS
             shares = 1 / np.bincount(stack)[stack]
             stacks += stack[-1] + 1
             loss += losses @ shares
             delta = np.expm1(-losses) * shares * signs
-            delta = np.array([-delta, delta])
+            delta = np.array([-delta, delta], signals[0].dtype)
             for depth, signal in reversed(list(enumerate(signals))):
                 gradients[depth] += signal @ delta.T
                 if depth:
-                    delta = np.matmul(matrices[depth][:-1], delta, room(len(signs))[depth - 1][:-1])
+                    delta = np.matmul(matrices[depth][:-1], delta, room(len(signs), delta.dtype)[depth - 1][:-1])
                     delta *= signal[:-1]
                     delta *= np.subtract(1, signal[:-1], signal[:-1])
         yield np.append([stacks, loss], gradient)
@@ -81,25 +83,31 @@ def mean_cross_entropy(blocks: RDD, layers: Sequence[int], weights: np.ndarray,
     """The mean of minus the logarithm of ``floor`` plus the probability that a row's label gets."""
 
     def add_up(own: Iterable) -> Iterator[np.ndarray]:
-        for _, _, losses in _forward(own, layers, _matrices(weights, layers)):
+        for *_, losses in _forward(own, layers, weights):
             yield np.array([len(losses), -np.log(np.exp(-losses) + floor).sum()])
 
     rows, loss = blocks.mapPartitions(add_up).reduce(np.add)
     return float(loss / rows)
 
 
-def _forward(blocks: Iterable, layers: Sequence[int], matrices: list[np.ndarray]) -> Iterator[tuple]:
-    """Per block: the input of each layer, the labels as -1 or 1, and the cross-entropy of each row."""
-    # The factor turns the sigmoid's power of e into one of two, which is cheaper.
-    hidden, room = [matrix.T / -np.log(2) for matrix in matrices[:-1]], _room(layers)
-    against_one = matrices[-1][:, 0] - matrices[-1][:, 1]
+def _forward(blocks: Iterable, layers: Sequence[int], weights: np.ndarray) -> Iterator[tuple]:
+    """Per block: the matrix and the input of each layer, the labels as -1 or 1, and the cross-entropy of each row."""
+
+    @cache
+    def network(dtype: np.dtype) -> tuple:
+        *earlier, last = matrices = _matrices(weights.astype(dtype), layers)
+        # The factor turns the sigmoid's power of e into one of two, which is cheaper.
+        return matrices, [matrix.T / -math.log(2) for matrix in earlier], last[:, 0] - last[:, 1]
+
+    room = _room(layers)
     for inputs, signs in blocks:
-        signals = [inputs, *room(len(signs))]
+        matrices, hidden, against_one = network(inputs.dtype)
+        signals = [inputs, *room(len(signs), inputs.dtype)]
         with np.errstate(over="ignore"):
             for matrix, (signal, output) in zip(hidden, pairwise(signals)):
                 sums = np.matmul(matrix, signal, output[:-1])
                 np.reciprocal(np.add(np.exp2(sums, sums), 1, sums), sums)
-        yield signals, signs, np.logaddexp(0, against_one @ signals[-1] * signs)
+        yield matrices, signals, signs, np.logaddexp(0, against_one @ signals[-1] * signs, dtype=np.float64)
 
 
 def _matrices(flat: np.ndarray, layers: Sequence[int]) -> list[np.ndarray]:
@@ -108,6 +116,6 @@ def _matrices(flat: np.ndarray, layers: Sequence[int]) -> list[np.ndarray]:
     return [part.reshape(-1, outputs) for part, outputs in zip(np.split(flat, stops), layers[1:])]
 
 
-def _room(layers: Sequence[int]) -> Callable[[int], list[np.ndarray]]:
-    """From a number of rows to one matrix of ones per hidden layer, which blocks of that size use again."""
-    return cache(lambda rows: [np.ones((units + 1, rows)) for units in layers[1:-1]])
+def _room(layers: Sequence[int]) -> Callable[[int, np.dtype], list[np.ndarray]]:
+    """From a number of rows and a type to one matrix of ones per hidden layer, which such blocks use again."""
+    return cache(lambda rows, dtype: [np.ones((units + 1, rows), dtype) for units in layers[1:-1]])

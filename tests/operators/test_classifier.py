@@ -1,5 +1,6 @@
 """A large table is trained by matrix products, to the network that MLlib's own passes give."""
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
@@ -54,3 +55,33 @@ def test_no_weights_get_two_passes(spark, monkeypatch):
     rows = spark.range(600).selectExpr("id", "sin(id) AS x", "CAST(sin(id) > cos(id * id) AS INT) AS flag")
     Classifier.fit(rows, "id", ["x"], "flag", NetworkSettings(max_passes=6, passes_per_round=2))
     assert len(measured) == len(set(measured)) > 6
+
+
+def test_a_very_large_table_is_passed_in_single_precision_to_the_same_network(spark, monkeypatch):
+    measure, types = perceptron.loss_and_gradient, {}
+
+    def recorded(blocks, layers, weights):
+        if blocks.id() not in types:
+            types[blocks.id()] = blocks.first()[0].dtype
+        return measure(blocks, layers, weights)
+
+    def weights(single_from):
+        monkeypatch.setattr(classifier, "_MIN_ROWS_FOR_SINGLE_PRECISION", single_from, raising=False)
+        return Classifier.fit(rows, "id", ["x"], "flag", NetworkSettings(max_passes=4)).network.weights.toArray()
+
+    monkeypatch.setattr(perceptron, "loss_and_gradient", recorded)
+    monkeypatch.setattr(classifier, "_MIN_ROWS_PER_PYTHON_TASK", 500)
+    rows = spark.range(600).selectExpr("id", "sin(id) AS x", "CAST(sin(id) > cos(id * id) AS INT) AS flag")
+    assert weights(single_from=600) == pytest.approx(weights(single_from=601), abs=1e-4)
+    assert list(types.values()) == [np.float32, np.float64]
+
+
+def test_single_precision_keeps_the_loss_and_the_gradient_of_all_rows(spark):
+    examples = spark.range(20_001).selectExpr("array(sin(id), IF(id = 7, 1e4, cos(id * id)))", "id % 2")
+    layers, weights = [2, 64, 32, 2], np.random.default_rng(0).normal(0, 0.5, 3 * 64 + 65 * 32 + 33 * 2)
+
+    def measured(dtype):
+        with perceptron.cached_blocks(examples, 3, dtype) as blocks:
+            return np.append(*perceptron.loss_and_gradient(blocks, layers, weights))
+
+    assert measured(np.float32) == pytest.approx(measured(np.float64), abs=2e-7)
