@@ -8,6 +8,7 @@ weights, losses and the sums over blocks are always doubles.
 
 from __future__ import annotations
 
+import gc
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -99,6 +100,7 @@ def _forward(blocks: Iterable, layers: Sequence[int], weights: np.ndarray) -> It
         # The factor turns the sigmoid's power of e into one of two, which is cheaper.
         return matrices, [matrix.T / -math.log(2) for matrix in earlier], last[:, 0] - last[:, 1]
 
+    _freeze_modules()
     room = _room(layers)
     for inputs, signs in blocks:
         matrices, hidden, against_one = network(inputs.dtype)
@@ -110,6 +112,15 @@ def _forward(blocks: Iterable, layers: Sequence[int], weights: np.ndarray) -> It
         yield matrices, signals, signs, np.logaddexp(0, against_one @ signals[-1] * signs, dtype=np.float64)
 
 
+def _freeze_modules() -> None:
+    """Take a worker's modules out of the garbage collection that follows each task, which rivals a pass in time.
+
+    This happens once in a worker's life, so what later tasks leave behind is still collected.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _matrices(flat: np.ndarray, layers: Sequence[int]) -> list[np.ndarray]:
     """Views of ``flat``: per layer, one row for each input and one for the biases."""
     stops = np.cumsum([(inputs + 1) * outputs for inputs, outputs in pairwise(layers)])

@@ -1,5 +1,7 @@
 """A large table is trained by matrix products, to the network that MLlib's own passes give."""
 
+import gc
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -85,3 +87,16 @@ def test_single_precision_keeps_the_loss_and_the_gradient_of_all_rows(spark):
             return np.append(*perceptron.loss_and_gradient(blocks, layers, weights))
 
     assert measured(np.float32) == pytest.approx(measured(np.float64), abs=2e-7)
+
+
+def test_the_garbage_collection_after_a_pass_skips_modules_but_not_new_objects(spark):
+    def collected(blocks):
+        blocks, weights = list(blocks), np.zeros(10)
+        list(perceptron._forward(blocks, [1, 2, 2], weights))
+        later = []
+        list(perceptron._forward(blocks, [1, 2, 2], weights))
+        tracked = set(map(id, gc.get_objects()))
+        yield id(gc) in tracked, id(later) in tracked
+
+    with perceptron.cached_blocks(spark.range(8).selectExpr("array(1D * id)", "id % 2"), 1) as blocks:
+        assert blocks.mapPartitions(collected).collect() == [(False, True)]
