@@ -11,7 +11,9 @@ from __future__ import annotations
 import gc
 import math
 import sys
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from itertools import batched, pairwise
@@ -29,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STACK_ROWS = 128
 # The activations of a block stay within a core's cache.
 _BLOCK_ROWS = 4 * STACK_ROWS
+# A task fetches this many blocks at a time, and holds this many such groups beyond the one that it works on.
+_GROUP_BLOCKS, _GROUPS_AHEAD = 16, 8
 
 
 @contextmanager
@@ -102,7 +106,7 @@ def _forward(blocks: Iterable, layers: Sequence[int], weights: np.ndarray) -> It
 
     _freeze_modules()
     room = _room(layers)
-    for inputs, signs in blocks:
+    for inputs, signs in _read_ahead(blocks):
         matrices, hidden, against_one = network(inputs.dtype)
         signals = [inputs, *room(len(signs), inputs.dtype)]
         with np.errstate(over="ignore"):
@@ -112,6 +116,16 @@ def _forward(blocks: Iterable, layers: Sequence[int], weights: np.ndarray) -> It
         yield matrices, signals, signs, np.logaddexp(0, against_one @ signals[-1] * signs, dtype=np.float64)
 
 
+def _read_ahead(blocks: Iterable) -> Iterator:
+    """``blocks`` in their order, fetched by a second thread so that waiting for them overlaps with the arithmetic."""
+    groups = batched(blocks, _GROUP_BLOCKS)
+    with ThreadPoolExecutor(max_workers=1) as reader:
+        fetches = deque(reader.submit(next, groups, ()) for _ in range(_GROUPS_AHEAD))
+        while group := fetches.popleft().result():
+            fetches.append(reader.submit(next, groups, ()))
+            yield from group
+
+
 def _freeze_modules() -> None:
     """Take a worker's modules out of the garbage collection that follows each task, which rivals a pass in time.
 

@@ -1,6 +1,7 @@
 """A large table is trained by matrix products, to the network that MLlib's own passes give."""
 
 import gc
+import threading
 
 import numpy as np
 import pytest
@@ -100,3 +101,23 @@ def test_the_garbage_collection_after_a_pass_skips_modules_but_not_new_objects(s
 
     with perceptron.cached_blocks(spark.range(8).selectExpr("array(1D * id)", "id % 2"), 1) as blocks:
         assert blocks.mapPartitions(collected).collect() == [(False, True)]
+
+
+def test_a_bounded_number_of_blocks_is_fetched_while_the_first_is_worked_on():
+    fetched, is_ahead = [], threading.Event()
+
+    def blocks():
+        for number in range(1000):
+            fetched.append(number)
+            if number == 100:
+                is_ahead.set()
+            yield number
+
+    ahead = perceptron._read_ahead(blocks())
+    assert next(ahead) == 0 and is_ahead.wait(30) and len(fetched) < 200
+    assert list(ahead) == list(range(1, 1000))
+
+
+def test_a_failed_fetch_fails_the_pass():
+    with pytest.raises(ZeroDivisionError):
+        list(perceptron._read_ahead(1 / (number - 300) for number in range(1000)))
