@@ -63,6 +63,11 @@ def spread_files(frame: DataFrame, files: int) -> DataFrame:
     size = estimated_bytes(frame)
     if size >= files * _SMALLEST_SPLIT_BYTES:
         return spread(frame)
+    return spread_bytes(frame, size)
+
+
+def spread_bytes(frame: DataFrame, size: int) -> DataFrame:
+    """Deal rows that stand for ``size`` bytes of raw text to as many tasks as parsing it needs, one a core at least."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores * (size // (cores * _PARSED_BYTES_PER_TASK) + 1))
 

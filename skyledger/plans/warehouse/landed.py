@@ -14,7 +14,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.frames import spread_files
 from skyledger.operators.sentiment import SentimentScorer
 from skyledger.operators.star import TIME, Star, StarSchema
 from skyledger.plans.collect import neo, news, weather
@@ -27,7 +26,6 @@ from skyledger.plans.weather.star import WEATHER_STAR, load_snapshots
 from skyledger.session import cached, run_together
 from skyledger.sources.landing import SNAPSHOT_NAME, SnapshotKind
 from skyledger.sources.ledger import star_ledger
-from skyledger.sources.listing import reader_paths
 
 
 @dataclass(frozen=True)
@@ -75,8 +73,7 @@ def _load_waiting(spark: SparkSession, route: _Route, landing: str, warehouse: s
         for batch in ledger.waiting_snapshots(kind, landing):
             names, loaded_names = (folders.selectExpr(SNAPSHOT_NAME) for folders in (batch, ledger.loaded.read()))
             totals["replaced"] += loaded_names.intersect(names).count()
-            paths = reader_paths(batch)
-            with cached(route.unpack(spread_files(kind.read_paths(spark, paths), len(paths)))) as rows:
+            with cached(route.unpack(kind.read_folders(batch))) as rows:
                 route.load(rows, warehouse=warehouse)
                 counts = route.judge(rows).selectExpr("count(*) AS loaded", "count(reason) AS rejected")
                 totals.update(counts.first().asDict())

@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.arrival import last_per_key
-from skyledger.operators.frames import aliased, empty_frame, shuffle_width, to_ddl
+from skyledger.operators.frames import aliased, empty_frame, shuffle_width, spread_bytes, spread_files, to_ddl
 from skyledger.sources.folders import committed_versions, new_version, qualified
 from skyledger.sources.json_folders import write_json_folders
-from skyledger.sources.listing import FILE_COLUMNS, reader_paths
+from skyledger.sources.listing import FILE_COLUMNS, folder_lines, in_reach_of_tasks, reader_paths
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_READ_OPTIONS = {"timestampFormat": _TIME_FORMAT, "mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+# A snapshot of up to this size is read whole by one task. A larger one is left to Spark's reader, which splits it.
+_SMALL_SNAPSHOT_BYTES = 2**20
 
 # The collector and the name of the snapshot whose folder is ``path``, which are the same in every publication.
 SNAPSHOT_NAME = "regexp_replace(path, '.*/([^/]*)/[^/]*/snapshots/', '$1/')"
@@ -84,23 +87,42 @@ class SnapshotKind:
         folders = self.latest_folders(spark, landing, publications).where(f"{day} >= '{since or ''}'")
         return self.read_paths(spark, reader_paths(folders))
 
+    def read_folders(self, folders: DataFrame) -> DataFrame:
+        """The lines, with their name columns, of a stored batch of :meth:`latest_folders`, dealt out by their bytes.
+
+        Tasks list and read the small ones themselves where they can. Spark's reader takes longer to open such a file
+        than to parse it, and while its rows are cached, every write of the session goes through all its paths.
+        """
+        spark, is_small = folders.sparkSession, F.col("length") <= _SMALL_SNAPSHOT_BYTES
+        size, example = folders.where(is_small).selectExpr("sum(length)", "min(path)").first()
+        by_tasks = example is not None and in_reach_of_tasks([example])
+        paths = reader_paths(folders.where(~is_small) if by_tasks else folders)
+        others = spread_files(self.read_paths(spark, paths), len(paths))
+        if not by_tasks:
+            return others
+        lines = folder_lines(spread_bytes(folders.where(is_small), size))
+        parsed = F.inline(F.array(F.from_json("line", to_ddl(self.line_columns), _READ_OPTIONS)))
+        small = lines.select(parsed, *map(F.expr, self._names("path")))
+        return small.union(others) if paths else small
+
     def read_paths(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         """The lines, with their name columns, of the given snapshot folders of this collector."""
         if not paths:
             return empty_frame(spark, {**self.line_columns, **self.name_columns})
-        reader = spark.read.schema(to_ddl(self.line_columns)).options(recursiveFileLookup=True, maxStringLen=2**31 - 1)
-        names = {
-            name: f"try_cast({_name_part('_metadata.file_path', name)} AS {kind})"
-            for name, kind in self.name_columns.items()
-        }
-        return reader.json(paths, timestampFormat=_TIME_FORMAT, mode="FAILFAST").selectExpr("*", *aliased(names))
+        reader = spark.read.schema(to_ddl(self.line_columns)).options(recursiveFileLookup=True, **_READ_OPTIONS)
+        return reader.json(paths).selectExpr("*", *self._names("_metadata.file_path"))
+
+    def _names(self, path: str) -> list[str]:
+        """The name columns of the snapshot that ``path`` lies in."""
+        kinds = self.name_columns.items()
+        return aliased({name: f"try_cast({_name_part(path, name)} AS {kind})" for name, kind in kinds})
 
     def _manifest(self, spark: SparkSession, publication: str) -> DataFrame:
         """One row per snapshot. Paths start at the publication, so the landing folder can be moved."""
         files = spark.read.load(f"{publication}/snapshots", "binaryFile", recursiveFileLookup=True)
         folder = f"regexp_extract(path, '((?:/[^/]*){{{len(self.name_columns) + 2}}})/[^/]*$', 1) AS path"
         totals = F.max("modificationTime").alias("modified_at"), F.sum("length").alias("length")
-        return files.groupBy(F.expr(folder)).agg(*totals)
+        return files.coalesce(spark.sparkContext.defaultParallelism).groupBy(F.expr(folder)).agg(*totals)
 
 
 def _name_part(path: str, column: str) -> str:

@@ -31,6 +31,7 @@ FILE_COLUMNS = {"path": "STRING", "modified_at": "TIMESTAMP", "length": "BIGINT"
 BATCH_FILES = 50_000
 
 _ENTRY = pa.schema({"path": pa.string(), "millis": pa.int64(), "length": pa.int64()})
+_LINE = pa.schema({"path": pa.string(), "line": pa.binary()})
 # Spark reads no file with such a name, or below such a folder: they are markers, checksums and unfinished copies.
 _HIDDEN = re.compile(r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|$)")
 
@@ -38,7 +39,7 @@ _HIDDEN = re.compile(r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|$)")
 def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """The ``FILE_COLUMNS`` of each file at or under those of ``roots`` that exist, as a stored table."""
     present = [qualified(spark, root) for root in roots if exists(spark, root)]
-    parts = _list_on_executors(spark, present) if all(map(_tasks_reach, present)) else _list_on_driver(spark, present)
+    parts = _list_on_executors(spark, present) if in_reach_of_tasks(present) else _list_on_driver(spark, present)
     files = (part.selectExpr("path", "timestamp_millis(millis) AS modified_at", "length") for part in parts)
     return reduce(DataFrame.union, files, empty_frame(spark, FILE_COLUMNS))
 
@@ -54,6 +55,23 @@ def reader_paths(batch: DataFrame) -> list[str]:
     return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in batch.select("path").collect()]
 
 
+def in_reach_of_tasks(addresses: Sequence[str]) -> bool:
+    """Whether tasks can open all ``addresses`` themselves, and not only through Spark's readers."""
+    return all(map(_tasks_reach, addresses))
+
+
+def folder_lines(folders: DataFrame) -> DataFrame:
+    """Each ``line`` that is not blank, of the files under each ``path``. Folders must be small and in tasks' reach."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for address in (path for batch in batches for path in batch["path"].to_pylist()):
+            if lines := list(filter(bytes.strip, _lines(address))):
+                yield pa.record_batch([[address] * len(lines), lines], _LINE)
+
+    lines = folders.select("path").mapInArrow(read, from_arrow_schema(_LINE))
+    return lines.selectExpr("path", "string(line) AS line")
+
+
 def _list_on_executors(spark: SparkSession, roots: list[str]) -> Iterator[DataFrame]:
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = (path for batch in batches for path in batch["path"].to_pylist())
@@ -84,6 +102,15 @@ def _entries(address: str) -> Iterator[tuple]:
             yield (location, entry.mtime_ns // 10**6, entry.size) if entry.is_file else (location, None, None)
 
 
+def _lines(address: str) -> Iterator[bytes]:
+    """The lines of all files that Spark would read under the folder at ``address``."""
+    file_system, path = _open(address)
+    for entry in file_system.get_file_info(FileSelector(path, recursive=True)):
+        if entry.is_file and not _HIDDEN.search(entry.path.removeprefix(path)):
+            with file_system.open_input_stream(entry.path) as file:
+                yield from file.read().splitlines()
+
+
 def _tasks_reach(address: str) -> bool:
     try:
         file_system, path = _open(address)

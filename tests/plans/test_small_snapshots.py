@@ -1,10 +1,11 @@
 """A load of many small snapshots reads them once, and goes on in as few tasks as their bytes need."""
 
 import json
+from contextlib import nullcontext
 
-from skyledger.plans.collect import news
+from skyledger.plans.collect import news, weather
 from skyledger.plans.warehouse import landed
-from tests.builders import story
+from tests.builders import feeds, story, table, weather_run
 from tests.comparison import rows
 
 
@@ -30,3 +31,18 @@ def test_many_small_snapshots_are_loaded_in_one_task_per_core(spark, tmp_path, s
     figures = landed.load_landed(spark, scorer, str(tmp_path / "landing"), str(tmp_path / "stars"))
     assert rows(figures.where("star = 'news'").select("loaded", "rejected", "facts")) == [(200, 0, 1)]
     assert tasks == [spark.sparkContext.defaultParallelism]
+
+
+def test_the_plan_of_a_load_holds_no_path_of_a_small_snapshot(spark, tmp_path, scorer, monkeypatch):
+    weather.collect_snapshots(table(spark, "weather_responses", weather_run(10, 1, 0, feeds([0]))), str(tmp_path))
+    load, files = landed.load_snapshots, []
+
+    def watched_load(snapshots, **arguments):
+        files.extend(snapshots.inputFiles())
+        return load(snapshots, **arguments)
+
+    monkeypatch.setattr(landed, "load_snapshots", watched_load)
+    monkeypatch.setattr(landed, "cached", nullcontext)
+    figures = landed.load_landed(spark, scorer, str(tmp_path), str(tmp_path / "stars"))
+    assert rows(figures.where("star = 'weather'").select("loaded", "rejected", "facts")) == [(4, 0, 1)]
+    assert [path for path in files if "/snapshots/" in path] == []
