@@ -84,7 +84,7 @@ class Network:
         matrices, gradients = self._matrices(state[0]), self._matrices(gradient)
         for epoch, rate in enumerate([*rates, 0.0], start=1):
             gradient.fill(0)
-            errors.append(_measure(chunks, matrices, gradients))
+            errors.append(_measure(chunks, matrices, gradients if epoch <= len(rates) else None))
             state[:] = adam_step(state, gradient / windows[:, None], epoch, rate)
         return state[0], (np.stack(errors) / windows).T
 
@@ -124,13 +124,14 @@ class _Chunk(NamedTuple):
     counted: np.ndarray
 
 
-def _measure(chunks: list[_Chunk], matrices: list[np.ndarray], gradients: list[np.ndarray]) -> np.ndarray:
-    """Each model's summed squared error, whose derivatives are added to ``gradients``."""
+def _measure(chunks: list[_Chunk], matrices: list[np.ndarray], gradients: list[np.ndarray] | None) -> np.ndarray:
+    """Each model's summed squared error, whose derivatives are added to ``gradients`` if these are given."""
     squared_error = np.zeros(len(matrices[0]))
     for tape, signals, top, targets, counted in chunks:
         error = (tape.forward(matrices, signals, top) - targets) * counted
         squared_error += (error * error).sum(axis=-1)
-        tape.backward(matrices, gradients, 2 * error[:, None, :], top)
+        if gradients:
+            tape.backward(matrices, gradients, 2 * error[:, None, :], top)
     return squared_error
 
 
@@ -183,7 +184,8 @@ class _Layer:
         self.rows = tuple(self.work)
         self.sums = _by_model(self.work[:4].reshape(-1, *shape))
         self.d_state = _by_model(self.work[4].reshape(-1, *shape))
-        self.d_matrix = np.empty((steps + 1, shape[0], 4 * units, units + width + 1), dtype)
+        # The gradient so far and each step's share of it, transposed because that is the faster product.
+        self.d_matrix = np.zeros((steps + 1, shape[0], units + width + 1, 4 * units), dtype)
         # Per step: the three gates, the candidate, the squashed new cell, and the earlier cell.
         kept = _aligned_zeros((steps + 1, 6, units * math.prod(shape)), dtype)
         self.steps = [
@@ -200,8 +202,14 @@ class _Layer:
         for step, arrays in enumerate(self.steps):
             stacked, _, active, gates, admit, keep, show, candidate, squashed, earlier, cell, state = arrays
             # A product is fastest into memory that is in the cache, so all steps share the room for their sums.
-            np.matmul(halved, stacked, self.sums)
-            np.tanh(sums, active)
+            if step:
+                np.matmul(halved, stacked, self.sums)
+                np.tanh(sums, active)
+            else:
+                # The state and the cell start at zero, so neither the state's weights nor the forget gate matter yet.
+                np.matmul(halved[..., self.units :], stacked[:, self.units :], self.sums)
+                np.tanh(sums[0], admit)
+                np.tanh(sums[2:], active[2:])
             gates *= half
             gates += half
             np.multiply(admit, candidate, cell)
@@ -217,7 +225,7 @@ class _Layer:
         d_admit, d_keep, d_show, d_candidate, d_state, d_cell, *_, squashed_slope = self.rows
         d_sums, slopes, gate_slopes, tanh_slopes = self.work[:4], self.work[6:], self.work[6:9], self.work[9:]
         to_state, to_signal = matrix[..., : self.units].mT, matrix[..., self.units : -1].mT
-        self.work[4:6], self.d_matrix[0], waiting = 0, gradient, list(from_above)
+        self.work[4:6], self.d_matrix[0], waiting = 0, gradient.mT, list(from_above)
         for step, d_matrix in zip(reversed(range(len(self.steps))), self.d_matrix[1:]):
             stacked, outputs, _, gates, admit, keep, show, candidate, squashed, earlier, _, _ = self.steps[step]
             if waiting:
@@ -233,13 +241,15 @@ class _Layer:
             np.multiply(d_cell, candidate, d_admit)
             np.multiply(d_cell, admit, d_candidate)
             d_sums *= slopes[:4]
-            np.matmul(self.sums, stacked.mT, d_matrix)
             if step:
+                np.matmul(stacked, self.sums.mT, d_matrix)
                 d_cell *= keep
                 np.matmul(to_state, self.sums, self.d_state)
+            else:
+                np.matmul(stacked[:, self.units :], self.sums.mT, d_matrix[:, self.units :])
             if passes_down:
                 np.matmul(to_signal, self.sums, _by_model(self.d_signals[step]))
-        gradient[:] = self.d_matrix.sum(axis=0)
+        gradient[:] = self.d_matrix.sum(axis=0).mT
         return self.d_signals
 
 

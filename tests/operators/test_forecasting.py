@@ -160,6 +160,22 @@ def test_what_all_epochs_share_is_prepared_once(monkeypatch):
     assert np.array_equal(weights, state[0])
 
 
+def test_the_final_loss_is_measured_without_a_backward_pass(monkeypatch):
+    network, backward, calls = SETTINGS.network, lstm._Tape.backward, []
+    monkeypatch.setattr(lstm._Tape, "backward", lambda *arguments: calls.append(1) or backward(*arguments))
+    weights, losses = network.train(network.initial_weights(1)[None], [WAVE], SETTINGS.rates[:3])
+    assert len(calls) == 3
+    error, _ = network.error_and_gradient(weights[0], WAVE)
+    assert losses[0, -1] == error / (len(WAVE) - SETTINGS.window)
+
+
+def test_no_forget_gate_is_evaluated_before_there_is_a_cell(monkeypatch):
+    network, tanh, sizes = SETTINGS.network, np.tanh, []
+    monkeypatch.setattr(np, "tanh", lambda sums, out: sizes.append(sums.size) or tanh(sums, out))
+    network.predict(network.initial_weights(1), WAVE[None, : network.inputs])
+    assert sum(sizes) == (5 * network.inputs - 1) * network.units
+
+
 def test_the_default_model_beats_the_best_straight_line_on_the_sample_series(spark, sample_dir, tmp_path):
     series = long_series(read_table(spark, sample_dir, "weather_snapshots"))
     fitted = forecasting.fit_models(series, SERIES_KEY, SETTINGS, str(tmp_path)).where("baseline_loss > 0")
