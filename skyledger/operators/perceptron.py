@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from itertools import batched, pairwise
+from pickle import loads
 
 import numpy as np
 from pyspark import RDD, StorageLevel, cloudpickle
@@ -61,38 +62,58 @@ def cached_blocks(examples: DataFrame, tasks: int, dtype: type = np.float64) ->
 
 def loss_and_gradient(blocks: RDD, layers: Sequence[int], weights: np.ndarray) -> tuple[float, np.ndarray]:
     """The training loss over all rows of ``blocks``, and its gradient."""
-
-    def add_up(own: Iterable) -> Iterator[np.ndarray]:
-        stacks, loss, gradient = 0, 0.0, np.zeros_like(weights)
-        gradients, room = _matrices(gradient, layers), _room(layers)
-        for matrices, signals, signs, losses in _forward(own, layers, weights):
-            stack = np.arange(len(signs)) // STACK_ROWS
-            shares = 1 / np.bincount(stack)[stack]
-            stacks += stack[-1] + 1
-            loss += losses @ shares
-            delta = np.expm1(-losses) * shares * signs
-            delta = np.array([-delta, delta], signals[0].dtype)
-            for depth, signal in reversed(list(enumerate(signals))):
-                gradients[depth] += signal @ delta.T
-                if depth:
-                    delta = np.matmul(matrices[depth][:-1], delta, room(len(signs), delta.dtype)[depth - 1][:-1])
-                    delta *= signal[:-1]
-                    delta *= np.subtract(1, signal[:-1], signal[:-1])
-        yield np.append([stacks, loss], gradient)
-
-    sums = blocks.mapPartitions(add_up).reduce(np.add)
+    sums = _add_up(blocks, _stack_sums, layers, weights)
     return float(sums[1] / sums[0]), sums[2:] / sums[0]
 
 
 def mean_cross_entropy(blocks: RDD, layers: Sequence[int], weights: np.ndarray, floor: float) -> float:
     """The mean of minus the logarithm of ``floor`` plus the probability that a row's label gets."""
+    rows, loss = _add_up(blocks, _row_sums, layers, weights, floor)
+    return float(loss / rows)
 
-    def add_up(own: Iterable) -> Iterator[np.ndarray]:
-        for *_, losses in _forward(own, layers, weights):
-            yield np.array([len(losses), -np.log(np.exp(-losses) + floor).sum()])
 
-    rows, loss = blocks.mapPartitions(add_up).reduce(np.add)
-    return float(loss / rows)
+def _add_up(blocks: RDD, task: Callable[..., Iterator[np.ndarray]], *arguments: object) -> np.ndarray:
+    """The sum of what ``task`` yields for each partition's blocks and the ``arguments``."""
+    code = _pickled(task)
+    return blocks.mapPartitions(lambda own: loads(code)(own, *arguments)).reduce(np.add)
+
+
+@cache
+def _pickled(task: Callable) -> bytes:
+    """``task`` with all that it calls. This is done once for all passes, because every executor waits for it."""
+    return cloudpickle.dumps(task)
+
+
+def _stack_sums(blocks: Iterable, layers: Sequence[int], weights: np.ndarray) -> Iterator[np.ndarray]:
+    """The number of stacks in ``blocks``, the sum of their mean losses, and the gradient of that sum."""
+    stacks, loss, gradient = 0, 0.0, np.zeros_like(weights)
+    gradients, room, shares_of = _matrices(gradient, layers), _room(layers), cache(_shares)
+    for matrices, signals, signs, losses in _forward(blocks, layers, weights):
+        shares = shares_of(len(signs))
+        stacks += math.ceil(len(signs) / STACK_ROWS)
+        loss += losses @ shares
+        delta = np.expm1(-losses) * shares * signs
+        delta = np.array([-delta, delta], signals[0].dtype)
+        for depth, signal in reversed(list(enumerate(signals))):
+            gradients[depth] += signal @ delta.T
+            if depth:
+                delta = np.matmul(matrices[depth][:-1], delta, room(len(signs), delta.dtype)[depth - 1][:-1])
+                outputs = signal[:-1]
+                delta *= outputs
+                delta *= np.subtract(1, outputs, outputs)
+    yield np.append([stacks, loss], gradient)
+
+
+def _row_sums(blocks: Iterable, layers: Sequence[int], weights: np.ndarray, floor: float) -> Iterator[np.ndarray]:
+    """Per block: the number of rows, and the sum of their cross-entropies with ``floor`` added to the probability."""
+    for *_, losses in _forward(blocks, layers, weights):
+        yield np.array([len(losses), -np.log(np.exp(-losses) + floor).sum()])
+
+
+def _shares(rows: int) -> np.ndarray:
+    """For each of a block's ``rows``, its share in the mean of its stack."""
+    stack = np.arange(rows) // STACK_ROWS
+    return 1 / np.bincount(stack)[stack]
 
 
 def _forward(blocks: Iterable, layers: Sequence[int], weights: np.ndarray) -> Iterator[tuple]:

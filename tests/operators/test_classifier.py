@@ -5,6 +5,7 @@ import threading
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 
 from skyledger.operators import classifier, perceptron
@@ -90,6 +91,19 @@ def test_single_precision_keeps_the_loss_and_the_gradient_of_all_rows(spark):
     assert measured(np.float32) == pytest.approx(measured(np.float64), abs=2e-7)
 
 
+def test_later_passes_do_not_pickle_the_task_code_again(spark, monkeypatch):
+    reduce, pickled = cloudpickle.Pickler.reducer_override, []
+    layers, weights = [1, 2, 2], np.zeros(10)
+    with perceptron.cached_blocks(spark.range(700).selectExpr("array(sin(id))", "1"), 2) as blocks:
+        assert perceptron.loss_and_gradient(blocks, layers, weights)[0] == pytest.approx(np.log(2))
+        monkeypatch.setattr(
+            cloudpickle.Pickler, "reducer_override", lambda self, part: pickled.append(id(part)) or reduce(self, part)
+        )
+        weights[-1] = np.log(3)
+        assert perceptron.loss_and_gradient(blocks, layers, weights)[0] == pytest.approx(np.log(4 / 3))
+    assert id(weights) in pickled and id(perceptron._forward) not in pickled
+
+
 def test_the_garbage_collection_after_a_pass_skips_modules_but_not_new_objects(spark):
     def collected(blocks):
         blocks, weights = list(blocks), np.zeros(10)
